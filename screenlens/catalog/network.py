@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screenlens.catalog.works import WORK, named_credits, number_works
 from screenlens.operators.columns import fill_missing
-from screenlens.operators.graph import connected_components, hop_distances
+from screenlens.operators.graph import connected_components, find_communities, hop_distances
 from screenlens.operators.joins import attach
 from screenlens.operators.overlap import pairs_sharing, similar_sets
 from screenlens.operators.solver import solve_two_sided
@@ -56,9 +56,14 @@ class CastNetwork:
         """Each person's group of people connected by chains of shared works, named after its least name."""
         # A person and a work with the same id share that credit, so both can be the same node.
         roots = connected_components(self.links.selectExpr("person_id AS a", "work_id AS b"))
-        rooted = self.people.join(roots.withColumnRenamed("node", "person_id"), "person_id")
-        groups = rooted.groupBy("root").agg(F.expr("min(person) component"), F.expr("count(*) component_size"))
-        return attach(rooted, groups, ["root"]).select("person", "component", "component_size")
+        return self._in_named_groups(roots, "root", "component").select("person", "component", "component_size")
+
+    def communities(self) -> DataFrame:
+        """Each person's circle, named after its least name, and the share of their works that belong to it."""
+        links = self._two_sided().withColumnsRenamed({"n_works": "node_degree", "cast_size": "hub_degree"})
+        return self._in_named_groups(find_communities(links), "label", "community").selectExpr(
+            "person", "community", "community_size", "n_works", "n_inside / n_works AS inside_share"
+        )
 
     def degrees_of_separation(self) -> DataFrame:
         """Each person's fewest shared-work steps from the person with the most works; null if unconnected."""
@@ -82,5 +87,10 @@ class CastNetwork:
             "person", "diagonal AS n_works", f"greatest(diagonal * solution, {base}) AS influence"
         )
 
+    def _in_named_groups(self, nodes: DataFrame, group_id: str, name: str) -> DataFrame:
+        members = self.people.join(nodes.withColumnRenamed("node", "person_id"), "person_id")
+        groups = members.groupBy(group_id).agg(F.expr(f"min(person) AS {name}"), F.expr(f"count(*) AS {name}_size"))
+        return attach(members, groups, [group_id])
+
     def _two_sided(self) -> DataFrame:
         return self.links.withColumnsRenamed({"person_id": "node", "work_id": "hub"})

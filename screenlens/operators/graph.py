@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenlens.operators.groups import keep_first, keep_last
 from screenlens.operators.joins import attach
 from screenlens.sources.workspace import Scratch, checkpoint
 
@@ -71,6 +72,54 @@ def walk_chains(chain: DataFrame) -> DataFrame:
                 return checkpoint(state.select("node", "best.start", "best.hops"))
 
 
+def find_communities(links: DataFrame, n_passes: int = 4) -> DataFrame:
+    """A ``label`` for each node that it shares with its community, and ``n_inside``, its hubs with that label.
+
+    ``links`` also holds ``node_degree`` and ``hub_degree``. Each node starts with the label of its smallest hub.
+    In a pass, hubs and then nodes adopt the label that is most over-represented among their links, which keeps
+    one label from swallowing everything. In between, small communities join larger ones where that raises
+    modularity, which moves of single nodes cannot bring about (Liu and Murata, "Advanced modularity-specialized
+    label propagation algorithm for detecting communities in networks", Physica A 389, 2010).
+    """
+    with Scratch(links.sparkSession) as scratch:
+        links, size = scratch.save_measured(links, n_links=F.count("*"))
+        n_links = size.get("n_links") or 1
+        nodes = keep_first(links, ["node"], ["hub_degree = 1", "hub_degree", "hub"])
+        nodes = nodes.selectExpr("node", "hub AS label", "node_degree AS degree")
+        for _ in range(n_passes):
+            hubs = scratch.save(_adopt_labels(links, "hub", nodes, n_links))
+            ties = scratch.save(_ties_between_labels(links, nodes, hubs))
+            hubs = scratch.save(_renamed(hubs, "label", _label_merges(ties, n_links)))
+            nodes = scratch.save(_adopt_labels(links, "node", hubs, n_links))
+        return checkpoint(nodes.select("node", "label", "n_inside"))
+
+
+def _adopt_labels(links: DataFrame, side: str, voters: DataFrame, n_links: int) -> DataFrame:
+    """For each end on one side, the label that most exceeds its chance share among the voters at the other."""
+    volumes = voters.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+    votes = attach(links, voters, ["hub" if side == "node" else "node"])
+    counted = votes.groupBy(side, F.expr(f"{side}_degree AS degree"), "label").agg(F.expr("count(*) AS n_inside"))
+    surplus = f"n_inside - degree * (volume / {n_links})"
+    return keep_last(attach(counted, volumes, ["label"]), [side], [surplus, "xxhash64(label)"]).drop("volume")
+
+
+def _ties_between_labels(links: DataFrame, nodes: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The ``count`` of links between labels ``a`` and ``b``, in both directions and within a label too."""
+    ends = attach(links, nodes.selectExpr("node", "label AS a"), ["node"])
+    ends = attach(ends, hubs.selectExpr("hub", "label AS b"), ["hub"])
+    return ends.selectExpr("stack(2, a, b, b, a) AS (a, b)").groupBy("a", "b").count()
+
+
+def _label_merges(ties: DataFrame, n_links: int) -> DataFrame:
+    """Each label, as ``node``, whose best partner is larger, with the ``root`` that this partner ends up as."""
+    volumes = ties.groupBy("a").agg(F.expr("sum(count) AS volume_a"))
+    sized = attach(attach(ties.where("a != b"), volumes, ["a"]), volumes.toDF("b", "volume_b"), ["b"])
+    gains = sized.selectExpr("*", f"count - volume_a * (volume_b / {2 * n_links}) AS gain").where("gain > 0")
+    best = keep_last(gains, ["a"], ["gain", "xxhash64(b)"])
+    merges = best.where("array(volume_a, a) < array(volume_b, b)").selectExpr("a AS node", "b AS root")
+    return _renamed(merges, "root", merges)
+
+
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column with the roots they merged into; the others stay."""
     joined = attach(rows, merges.selectExpr(f"node AS {column}", "root AS _root"), [column], "left")

@@ -4,18 +4,20 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.sources.workspace import checkpoint
 
 
-def sort_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sort_by_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Sort over range partitions; text sorts by code point."""
     return rows.orderBy(*keys)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_index", start: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "row_index", start: int = 0
+) -> DataFrame:
     """Add a gap-free row number as the first column. The order must have no ties.
 
     Rows are sorted over range partitions and counted within each; only one count per partition is collected.

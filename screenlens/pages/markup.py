@@ -31,11 +31,15 @@ _BLOCKS = _HEADINGS | set(
 )
 _SCOPES = {"table", "caption", "td", "th"}
 _ITEM_SCOPES = (_SCOPES | _BLOCKS) - {"address", "div", "p"}
-_TABLE_DEPTH = {"table": 0, "caption": 1, "colgroup": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
+_TABLE_DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
+
+# Browsers stop nesting at this depth too. It bounds the work per tag.
+_MAX_DEPTH = 512
 
 # For a start tag and for an end tag: the open elements that it closes, and those that it does not look beyond.
 _START_CLOSES = {
     "a": ({"a"}, _SCOPES),
+    "table": ({"table"}, _SCOPES),
     "li": ({"li"}, _ITEM_SCOPES),
     "dd": ({"dd", "dt"}, _ITEM_SCOPES),
     "dt": ({"dd", "dt"}, _ITEM_SCOPES),
@@ -98,7 +102,7 @@ class _Tree:
                 self._close_nearest(*_START_CLOSES[tag])
             if tag in _BLOCKS:
                 self._close_nearest({"p"}, _SCOPES)
-            if tag in _HEADINGS and self._open[-1] in _HEADINGS:
+            if (tag in _HEADINGS and self._open[-1] in _HEADINGS) or len(self._open) > _MAX_DEPTH:
                 self._close()
         self._builder.start(tag, attributes)
         self._open.append(tag)

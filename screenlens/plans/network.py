@@ -21,6 +21,11 @@ def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _network(spark, data_dir).components()
 
 
+def cast_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circles of people who work with one another far more than chance would have it."""
+    return _network(spark, data_dir).communities()
+
+
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared-work steps between the busiest person and everyone else."""
     return _network(spark, data_dir).degrees_of_separation()

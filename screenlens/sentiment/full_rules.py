@@ -101,7 +101,7 @@ def _word_value() -> str:
         return is_any(offset, ["never so", "never this"], offset + 1)
 
     step = f"""
-        if(role <=> 'word', value,
+        if(role <=> 'word' OR distance > i, value,
            CASE role WHEN 'booster' THEN {modified(1)} WHEN 'dampener' THEN {modified(-1)} ELSE value END
            * CASE WHEN distance = 2 AND {never_so(-2)} THEN {NEVER_SO_FACTOR}D
                   WHEN distance = 3 AND ({never_so(-3)} OR {is_any(-1, ['so', 'this'])}) THEN {SO_FACTOR}D

@@ -29,7 +29,7 @@ class CrawlHealth(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         counts = [F.expr(f"count_if({OUTCOME} = '{outcome}') AS n_{outcome}") for outcome in ("ok", "missing", "failed")]
         hours = arrivals.groupBy(host_of("url").alias("host"), slot_start("fetched_at", 60).alias("hour_start"))
-        return hours.agg(*counts).writeStream.outputMode("update").foreachBatch(self._hours.write)
+        return _updates_into(self._hours, hours.agg(*counts))
 
     def result(self) -> DataFrame:
         return self._hours.read().selectExpr("*", "n_failed / (n_ok + n_missing + n_failed) AS failure_share")
@@ -64,7 +64,7 @@ class BlockEpisodes(StreamJob):
                 F.expr("count_if(status = 429) AS n_rate_limited"),
             )
         )
-        return slots.writeStream.outputMode("update").foreachBatch(self._slots.write)
+        return _updates_into(self._slots, slots)
 
     def result(self) -> DataFrame:
         by_slot = Window.partitionBy("host").orderBy("slot")
@@ -136,3 +136,15 @@ def match_review_fetches(fetches: DataFrame) -> DataFrame:
         f"if({lag} <= {max_lag}, next.page_id, NULL) AS reviews_page_id",
         f"if({lag} <= {max_lag}, {lag}, NULL) AS lag_micros",
     )
+
+
+def _updates_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
+    """Store the rows of a streaming aggregate that each batch changes."""
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        if batch_no < table.next_version():
+            # The table got this batch just before a stop. It must still be computed, or the state would lack it.
+            changed.write.mode("append").format("noop").save()
+        table.write(changed, batch_no)
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(store)

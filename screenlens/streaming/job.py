@@ -6,7 +6,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from screenlens.sources.tables import SCHEMAS, read_table
+from screenlens.sources.tables import SCHEMAS, read_table, write_table
+from screenlens.sources.workspace import finished_subfolders, mark_finished
+
+N_DELIVERIES = 2
 
 
 class StreamJob(ABC):
@@ -30,19 +33,26 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Process the inbox's new files and stop, or with ``every='5 minutes'`` keep looking for more."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.table])
+        reader = self.spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(inbox).select(*self.columns))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.folder}/progress")
 
-    def backfill(self, data_dir: str, n_deliveries: int = 2) -> DataFrame:
-        """Feed a whole stored table to a new stream, stopping after each delivery and restarting for the next."""
+    def backfill(self, data_dir: str) -> DataFrame:
+        """Feed the whole stored table to the stream through ``<folder>/inbox``, and return the result.
+
+        The rows come in several deliveries; the stream stops after each and resumes from its saved progress for
+        the next. Finished deliveries are not repeated, so a backfill that was interrupted can simply be run again.
+        """
         rows = read_table(self.spark, data_dir, self.table).select(*self.columns)
         inbox = f"{self.folder}/inbox"
-        delivery_of_row = f"width_bucket(hash({self.columns[0]}), {-(2**31)}, {2**31}, {n_deliveries})"
-        for delivery in range(1, n_deliveries + 1):
-            rows.where(f"{delivery_of_row} = {delivery}").write.mode("append").parquet(inbox)
+        delivered = finished_subfolders(self.spark, inbox)
+        delivery_of_row = f"width_bucket(hash({self.columns[0]}), {-(2**31)}, {2**31}, {N_DELIVERIES})"
+        for number in range(1, N_DELIVERIES + 1):
+            if (name := f"backfill-{number}") not in delivered:
+                write_table(rows.where(f"{delivery_of_row} = {number}"), f"{inbox}/{name}")
+                mark_finished(self.spark, f"{inbox}/{name}")
             self.start(inbox).awaitTermination()
         return self.result()
