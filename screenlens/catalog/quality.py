@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.catalog.works import WORK, named_credits
-from screenlens.functions.numbers import parse_dollars, parse_percent, parse_year
+from screenlens.functions.numbers import is_percent, parse_dollars, parse_year, starts_with_year
 
 
 def check_credits(credits: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def check_credits(credits: DataFrame) -> DataFrame:
     """
 
     def garbled(score: str) -> Column:
-        return F.expr(f"{score} != 'No Score Yet'") & F.isnull(parse_percent(score))
+        return F.expr(f"{score} != 'No Score Yet'") & ~is_percent(score)
 
-    no_year = F.isnull(parse_year("release_year"))
+    no_year = F.isnull("release_year") | ~starts_with_year("release_year")
     no_amount = F.expr("box_office IS DISTINCT FROM '-'") & F.isnull(parse_dollars("box_office"))
     reason = (
         F.when(F.isnull("person") & no_year, "shifted")

@@ -24,17 +24,19 @@ def review_worklist(titles: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFr
 
 
 def resolve_titles(worklist: DataFrame, title_index: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``title_url`` of the best hit for exactly that title and lead; ``how='left'`` keeps misses."""
-    best = keep_first(_hits(title_index), _SEARCH, _BEST_HIT).drop("hit_rank")
-    return attach(worklist, best, _SEARCH, how)
+    """Add the ``title_url`` of the best hit for exactly that title and lead; ``how='left'`` keeps misses.
+
+    The index lists whole casts, so most of it is dropped before hits are compared. That reads the work list twice.
+    """
+    wanted = attach(_hits(title_index), worklist.select(*_SEARCH).distinct(), _SEARCH, "left_semi")
+    return attach(worklist, keep_first(wanted, _SEARCH, _BEST_HIT).drop("hit_rank"), _SEARCH, how)
 
 
 def fuzzy_title_matches(worklist: DataFrame, title_index: DataFrame, max_edits: int = MAX_TITLE_EDITS) -> DataFrame:
     """The closest hit for titles without an exact one: the same lead, and nearly the same letters and digits."""
-    hits = _hits(title_index)
-    missed = attach(worklist, hits.select(*_SEARCH).distinct(), _SEARCH, "left_anti")
+    missed = resolve_titles(worklist, title_index, "left").where("title_url IS NULL").drop("title_url")
     missed = checkpoint(missed.withColumn("plain", _plain_form("title")).where("plain != ''"))
-    of_leads = attach(hits, missed.select("lead_name").distinct(), ["lead_name"], "left_semi")
+    of_leads = attach(_hits(title_index), missed.select("lead_name").distinct(), ["lead_name"], "left_semi")
     spellings = of_leads.withColumnRenamed("title", "matched_title").withColumn("form", _plain_form("matched_title"))
     spellings = keep_first(spellings, ["lead_name", "form"], [*_BEST_HIT, "matched_title"])
     searches = missed.select("lead_name", "plain").distinct()

@@ -5,30 +5,39 @@ from pyspark.sql import functions as F
 
 from screenlens.functions.text import NON_SPACE, remove_literal
 
-MAX_DOLLARS = 10**15
+_EXPONENTS = {"K": "e3", "M": "e6", "B": "e9"}
+
+# An amount of more than fifteen digits is garbled.
+_WHOLE_DOLLARS = "decimal(15, 0)"
+
+
+def is_percent(text: Column | str) -> Column:
+    """Whether the text is one to three digits and a percent sign, and at most 100."""
+    return F.rlike(text, F.lit(r"\A(100|0?[0-9]{1,2})%\z"))
 
 
 def parse_percent(text: Column | str) -> Column:
     """``90%`` as 90; anything above 100 is garbled and gives null."""
-    value = _number_in(text, r"\A([0-9]{1,3})%\z", "int")
-    return F.when(value <= 100, value)
+    return F.when(is_percent(text), F.substring_index(text, "%", 1).cast("int"))
 
 
 def parse_dollars(text: Column | str) -> Column:
     """``$5.2M`` or ``$4,210`` in whole dollars, rounded half-up."""
     is_amount = F.rlike(text, F.lit(r"\A\$[0-9][0-9,]*+(?<!,)(\.[0-9]++)?[KMB]?\z"))
-    # A tenth decimal decides the rounding even of billions, and a sixteenth digit is over the limit anyway.
-    digits = r"\A\$0*([0-9]{1,15}(?![0-9])(?:\.[0-9]{1,10})?)"
-    number = _number_in(remove_literal(text, ","), digits, "decimal(25,10)")
-    suffix = F.substring(text, -1, 1)
-    unit = F.when(suffix == "K", 10**3).when(suffix == "M", 10**6).when(suffix == "B", 10**9).otherwise(1)
-    dollars = F.round(number * unit, 0)
-    return F.when(is_amount & (dollars < MAX_DOLLARS), dollars).cast("bigint")
+    scientific = F.translate(text, "$,", "")
+    for suffix, exponent in _EXPONENTS.items():
+        scientific = F.replace(scientific, F.lit(suffix), F.lit(exponent))
+    return F.when(is_amount, scientific.try_cast(_WHOLE_DOLLARS).cast("bigint"))
+
+
+def starts_with_year(text: Column | str) -> Column:
+    """Whether the text starts with four digits."""
+    return F.rlike(text, F.lit(r"\A[0-9]{4}"))
 
 
 def parse_year(text: Column | str) -> Column:
     """The four digits that a year text starts with: ``2015-2016`` gives 2015."""
-    return _number_in(text, r"\A([0-9]{4})", "int")
+    return F.when(starts_with_year(text), F.substring(text, 1, 4).cast("int"))
 
 
 def parse_review_count(text: Column | str) -> Column:
@@ -42,8 +51,5 @@ def parse_range_end(text: Column | str) -> Column:
 
 
 def _count(word: Column) -> Column:
-    return _number_in(remove_literal(word, ","), r"\A([0-9]{1,18})\z", "bigint")
-
-
-def _number_in(text: Column | str, pattern: str, number_type: str) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).cast(number_type)
+    digits = remove_literal(word, ",")
+    return F.when(digits.rlike(r"\A[0-9]{1,18}\z"), digits.cast("bigint"))

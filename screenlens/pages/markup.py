@@ -6,6 +6,7 @@ content out of tables or reopen misnested formatting.
 """
 
 import re
+from functools import cache
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -16,7 +17,7 @@ LINE_BREAK = "\0"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     rf"<(?:((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</(?i:\1)(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"
+    rf"|(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|/?[a-zA-Z].*|[!?/][^>]*+>?)",
     re.DOTALL | re.ASCII,
 )
@@ -30,19 +31,22 @@ _BLOCKS = _HEADINGS | set(
     "header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
 _SCOPES = {"table", "caption", "td", "th"}
-_ITEM_SCOPES = (_SCOPES | _BLOCKS) - {"address", "div", "p"}
+_INLINE_LIMITS = _SCOPES | _BLOCKS
+_ITEM_LIMITS = _INLINE_LIMITS - {"address", "div", "p"}
 _TABLE_DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 
 # Browsers stop nesting at this depth too. It bounds the work per tag.
 _MAX_DEPTH = 512
 
 # For a start tag and for an end tag: the open elements that it closes, and those that it does not look beyond.
+_PARAGRAPH = ({"p"}, _SCOPES)
 _START_CLOSES = {
-    "a": ({"a"}, _SCOPES),
-    "table": ({"table"}, _SCOPES),
-    "li": ({"li"}, _ITEM_SCOPES),
-    "dd": ({"dd", "dt"}, _ITEM_SCOPES),
-    "dt": ({"dd", "dt"}, _ITEM_SCOPES),
+    **{tag: [_PARAGRAPH] for tag in _BLOCKS},
+    **{tag: [_PARAGRAPH, (_HEADINGS, _INLINE_LIMITS)] for tag in _HEADINGS},
+    **{tag: [({"dd", "dt"}, _ITEM_LIMITS), _PARAGRAPH] for tag in ("dd", "dt")},
+    "li": [({"li"}, _ITEM_LIMITS), _PARAGRAPH],
+    "table": [({"table"}, _SCOPES), _PARAGRAPH],
+    "a": [({"a"}, _SCOPES)],
 }
 _END_CLOSES = {
     **{tag: ({tag}, _SCOPES) for tag in _BLOCKS | set("a b button em font i small strong u".split())},
@@ -54,14 +58,14 @@ _END_CLOSES = {
 
 def parse(html: str) -> Element:
     """The page's element tree. Each class ``x`` also appears as an attribute ``class.x``, for paths to test."""
-    tree = _Tree()
+    tree, attributes_of = _Tree(), cache(_attributes)
     parts = iter(_MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace(LINE_BREAK, "")))
     tree.add_text(unescape(next(parts)))
-    for literal_tag, literal, tag, attributes, text in zip(*[parts] * 5):
-        if tag and tag[0] == "/":
-            tree.end(tag[1:].lower())
+    for literal_tag, literal, is_end, tag, attributes, text in zip(*[parts] * 6):
+        if is_end:
+            tree.end(tag.lower())
         elif tag:
-            tree.start(tag.lower(), _attributes(attributes))
+            tree.start(tag.lower(), attributes_of(attributes))
         elif literal and literal_tag.lower() in ("title", "textarea"):
             tree.add_text(unescape(literal))
         if text:
@@ -91,29 +95,24 @@ class _Tree:
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if depth := _TABLE_DEPTH.get(tag):
-            if "table" not in self._open:
+            if _TABLE_DEPTH.get(self._open[-1]) != depth - 1 and not self._reach_table_depth(depth - 1):
                 return
-            while _TABLE_DEPTH.get(self._open[-1], depth) >= depth:
-                self._close()
-            if _TABLE_DEPTH[self._open[-1]] < depth - 1:
-                self.start("tr" if depth == 3 else "tbody", {})
-        else:
-            if tag in _START_CLOSES:
-                self._close_nearest(*_START_CLOSES[tag])
-            if tag in _BLOCKS:
-                self._close_nearest({"p"}, _SCOPES)
-            if (tag in _HEADINGS and self._open[-1] in _HEADINGS) or len(self._open) > _MAX_DEPTH:
-                self._close()
+        elif tag in _START_CLOSES:
+            for tags, limits in _START_CLOSES[tag]:
+                if not tags.isdisjoint(self._open):
+                    self._close_nearest(tags, limits)
         self._builder.start(tag, attributes)
         self._open.append(tag)
-        if tag in _VOID:
+        if tag in _VOID or len(self._open) > _MAX_DEPTH:
             self._close()
 
     def end(self, tag: str) -> None:
         if tag == self._open[-1]:
             self._close()
-        elif tag in ("body", "html") or self._close_nearest(*_END_CLOSES.get(tag, ({tag}, _SCOPES | _BLOCKS))):
-            return
+        elif tag in self._open and tag not in ("body", "html"):
+            self._close_nearest(*_END_CLOSES.get(tag, ({tag}, _INLINE_LIMITS)))
+        elif tag in _HEADINGS:
+            self._close_nearest(_HEADINGS, _SCOPES)
         elif tag in ("br", "p"):
             self.add_text(LINE_BREAK)
 
@@ -129,19 +128,24 @@ class _Tree:
         self._builder.end(tag)
         return tag
 
-    def _close_nearest(self, tags: set[str], limits: set[str]) -> bool:
-        if tags.isdisjoint(self._open):
-            return False
-        if next(tag for tag in reversed(self._open) if tag in tags or tag in limits) not in tags:
+    def _close_nearest(self, tags: set[str], limits: set[str]) -> None:
+        if next((tag for tag in reversed(self._open) if tag in tags or tag in limits), None) in tags:
+            while self._close() not in tags:
+                pass
+
+    def _reach_table_depth(self, depth: int) -> bool:
+        """Close or imply elements until a table, section or row is the innermost; false outside any table."""
+        if "table" not in self._open:
             return False
-        while self._close() not in tags:
-            pass
+        while _TABLE_DEPTH.get(self._open[-1], depth + 1) > depth:
+            self._close()
+        for implied in ("tbody", "tr")[_TABLE_DEPTH[self._open[-1]] : depth]:
+            self._builder.start(implied, {})
+            self._open.append(implied)
         return True
 
 
 def _attributes(source: str) -> dict[str, str]:
-    if not source:
-        return {}
     values = {}
     for name, *quoted in _ATTRIBUTE.findall(source):
         value = "".join(quoted)

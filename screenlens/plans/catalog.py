@@ -55,7 +55,8 @@ def filter_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The malformed credits, with reasons. Writes them to ``quarantine`` and the others to ``clean``."""
-    checked, folder = quality.check_credits(read_table(spark, data_dir, "credits")), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    checked = quality.check_credits(read_table(spark, data_dir, "credits"))
     write_table(checked.where("reason IS NULL").drop("reason"), f"{folder}/clean")
     failed = write_table(checked.where("reason IS NOT NULL"), f"{folder}/quarantine")
     return failed.select("seq", "reason", "title", "person")

@@ -1,6 +1,6 @@
 """The complete rule set: the standard rules, and the special cases that they leave out.
 
-* An emoticon, or any other token that is listed with its punctuation, is looked up as written.
+* An emoticon is a token, and has a valence.
 * A booster or dampener in capitals is stressed too.
 * "kind of", "sort of" and "just enough" dampen, and the "kind" of "kind of" is no praise.
 * "never so" and "never this" stress a word instead of negating it, and so do "so" and "this" just before it.
@@ -12,11 +12,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from screenlens.functions.text import NON_SPACE
+from screenlens.functions.text import NON_SPACE, SPACE
 from screenlens.sentiment import rules
-from screenlens.sentiment.lexicon import LOOKUP, Lexicon, entry_of
-from screenlens.sentiment.rules import word_at
-from screenlens.sentiment.tokens import TOKEN_PATTERN, let, lowered, words_of
+from screenlens.sentiment.lexicon import Lexicon, valence_of
+from screenlens.sentiment.rules import MODIFIER_STEP, NEGATION_FACTOR, UNIT, word_at
+from screenlens.sentiment.tokens import TOKEN_PATTERN, let, lowered, tokens_of
 
 # Phrases that mean something other than their words, with their valences, and two-word dampeners.
 IDIOMS = {
@@ -34,95 +34,91 @@ EMOTICONS = {
     ":(": -1.9, ":-(": -1.5, ":/": -1.4, ":-/": -1.2, "</3": -3.0,
 }
 
+# A face or a heart that stands alone is a token as written; everything else is split as usual.
+_FACE = r"[:;=]-?[()\[\]/|*DdPpOo]|</?3"
+_TOKEN_OR_FACE = rf"(?=[:;=<])(?<!{NON_SPACE})(?:{_FACE})(?={SPACE}|\z)|{TOKEN_PATTERN}"
+
 # Where an idiom may lie, as offsets from the word being valued; the first that matches counts.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 
 
 def with_emoticons(lexicon: DataFrame) -> DataFrame:
     """The lexicon table, extended by the emoticons that it does not list."""
-    emoticons = lexicon.sparkSession.sql(f"SELECT 'word' AS kind, explode({_sql_map(EMOTICONS)}) AS (token, valence)")
-    return lexicon.unionByName(emoticons.join(lexicon, "token", "left_anti"))
+    faces = lexicon.sparkSession.sql(f"SELECT 'word' AS kind, explode({_sql_map(EMOTICONS)}) AS (token, valence)")
+    return lexicon.unionByName(faces.join(lexicon, "token", "left_anti"))
 
 
 def score_texts_fully(
     rows: DataFrame, lexicon: Lexicon, results: Mapping[str, str], ids: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Add a struct for each text: its ``score``, and its ``positive``, ``neutral`` and ``negative`` shares."""
-    all_text = f"concat_ws(' ', {', '.join(results.values())})"
-    with_lookup = lexicon.attach(rows, list(ids), f"{words_of(all_text)} || {lowered(_as_written(all_text))}")
-    scores = [f"if({text} IS NULL, NULL, {_scores_sql(text)}) AS {name}" for name, text in results.items()]
-    return with_lookup.selectExpr(f"* EXCEPT ({LOOKUP})", *scores)
+    all_tokens = tokens_of(f"concat_ws(' ', {', '.join(results.values())})", _TOKEN_OR_FACE)
+    expressions = [f"if({text} IS NULL, NULL, {_scores_sql(text)}) AS {name}" for name, text in results.items()]
+    return lexicon.evaluate(rows, ids, lowered(all_tokens), expressions)
 
 
 def _scores_sql(text: str) -> str:
     def total(term: str) -> str:
         return f"aggregate(units, 0L, (so_far, unit) -> so_far + {term})"
 
-    # In the shares a neutral token weighs one, and any other token one more than its value.
     def mass(sign: str) -> str:
-        words = total(f"if(unit {sign} 0, abs(unit) + bigint({rules.UNIT}), 0)")
-        return f"{words} / {rules.UNIT} + if(score {sign} 0, {rules.punctuation_gain(text)}, 0)"
+        """In the shares a neutral token weighs one, and any other token one more than its value."""
+        words = total(f"if(unit {sign} 0, abs(unit) + bigint({UNIT}), 0)")
+        return f"{words} / {UNIT} + if(score {sign} 0, {rules.punctuation_gain(text)}, 0)"
+
+    def share(part: str) -> str:
+        return f"round(ifnull(try_divide({part}, positive + neutral + negative), 0), 3) AS {part}"
 
-    shares = [f"round(ifnull(try_divide({part}, whole), 0), 3) AS {part}" for part in ("positive", "neutral", "negative")]
-    is_opinion = f"{entry_of(word_at(0))}.valence IS NOT NULL AND {_phrase(0, 1)} IS DISTINCT FROM 'kind of'"
-    values = f"transform(filter(sequence(0, size(words)), i -> {is_opinion}), i -> {rules.in_units(_word_value())})"
+    is_opinion = f"{valence_of(word_at(0))} IS NOT NULL AND NOT {_is_any(['kind of'], 0, 1)}"
+    places = f"filter(sequence(0, size(words)), i -> {is_opinion})"
     result = let(
-        f"struct(score AS score, {', '.join(shares)})",
-        units=f"array_remove({values}, 0L)",
+        f"struct(score AS score, {share('positive')}, {share('neutral')}, {share('negative')})",
+        units=f"array_remove(transform({places}, i -> {rules.in_units(_word_value())}), 0L)",
         score=rules.normalised(total("unit"), text),
         positive=mass(">"),
         negative=mass("<"),
         neutral="size(words) - size(units)",
-        whole="positive + neutral + negative",
     )
-    return rules.over_tokens(_tokens(text), result)
-
-
-def _as_written(text: str) -> str:
-    return f"regexp_extract_all({text}, r'{NON_SPACE}{{2,}}', 0)"
-
-
-def _tokens(text: str) -> str:
-    stripped = f"regexp_extract(written, r'{TOKEN_PATTERN}', 0)"
-    token = f"if({entry_of('lower(written)')} IS NULL, {stripped}, written)"
-    return f"array_remove(transform({_as_written(text)}, written -> {token}), '')"
+    return rules.over_tokens(tokens_of(text, _TOKEN_OR_FACE), result)
 
 
 def _word_value() -> str:
-    def is_any(offset: int, words: Iterable[str], last: int | None = None) -> str:
-        listed = ", ".join(f"'{word}'" for word in words)
-        return f"ifnull({_phrase(offset, offset if last is None else last)} IN ({listed}), false)"
-
-    def modified(direction: int) -> str:
-        step = f"({direction * rules.MODIFIER_STEP}D + {rules.capitals_gain('-distance')})"
-        return f"value + signum(value) * {step} * {rules.modifier_weight('distance')}"
-
-    def never_so(offset: int) -> str:
-        return is_any(offset, ["never so", "never this"], offset + 1)
-
-    step = f"""
-        if(role <=> 'word' OR distance > i, value,
-           CASE role WHEN 'booster' THEN {modified(1)} WHEN 'dampener' THEN {modified(-1)} ELSE value END
-           * CASE WHEN distance = 2 AND {never_so(-2)} THEN {NEVER_SO_FACTOR}D
-                  WHEN distance = 3 AND ({never_so(-3)} OR {is_any(-1, ['so', 'this'])}) THEN {SO_FACTOR}D
-                  WHEN role = 'negator' THEN {rules.NEGATION_FACTOR}D
-                  ELSE 1D END)"""
-    idioms = [f"try_element_at({_sql_map(IDIOMS)}, {_phrase(*span)})" for span in _IDIOM_SPANS]
-    dampened = f"{is_any(-2, DAMPENING_PHRASES, -1)} OR {is_any(-3, DAMPENING_PHRASES, -2)}"
-    after_least = f"{is_any(-1, ['least'])} AND NOT {is_any(-2, ['at', 'very'])}"
+    idioms = [f"{_sql_map(IDIOMS)}[{_phrase(*span)}]" for span in _IDIOM_SPANS]
+    dampened = f"{_is_any(DAMPENING_PHRASES, -2, -1)} OR {_is_any(DAMPENING_PHRASES, -3, -2)}"
+    after_least = f"{_is_any(['least'], -1, -1)} AND NOT {_is_any(['at', 'very'], -2, -2)}"
     return let(
-        f"(plain - if({dampened}, signum(plain) * {rules.MODIFIER_STEP}D, 0D)) * if({after_least}, {rules.NEGATION_FACTOR}D, 1D)",
-        valence=f"{entry_of(word_at(0))}.valence",
-        plain=f"""coalesce({', '.join(idioms)},
-                           aggregate(array(1, 2, 3), valence + signum(valence) * {rules.capitals_gain()},
-                                     (value, distance) -> {let(step, role=rules.role_of(word_at('-distance')))}))""",
+        f"softened * if({after_least}, {NEGATION_FACTOR}D, 1D)",
+        plain=f"coalesce({', '.join(idioms)}, {rules.in_context(_after_preceding_token())})",
+        softened=f"plain - if({dampened}, signum(plain) * {MODIFIER_STEP}D, 0D)",
     )
 
 
+def _after_preceding_token() -> str:
+    def modified(step: float) -> str:
+        stressed_step = f"({step}D + {rules.capitals_gain('-distance')})"
+        return f"value + signum(value) * {stressed_step} * {rules.modifier_weight('distance')}"
+
+    never_so = ["never so", "never this"]
+    after_so = f"{_is_any(never_so, -3, -2)} OR {_is_any(['so', 'this'], -1, -1)}"
+    return f"""
+        if(distance > i OR {valence_of(word_at('-distance'))} IS NOT NULL, value,
+           CASE role WHEN 'booster' THEN {modified(MODIFIER_STEP)}
+                     WHEN 'dampener' THEN {modified(-MODIFIER_STEP)}
+                     ELSE value END
+           * CASE WHEN distance = 2 AND {_is_any(never_so, -2, -1)} THEN {NEVER_SO_FACTOR}D
+                  WHEN distance = 3 AND ({after_so}) THEN {SO_FACTOR}D
+                  WHEN role = 'negator' THEN {NEGATION_FACTOR}D
+                  ELSE 1D END)"""
+
+
 def _phrase(first: int, last: int) -> str:
     """The tokens between two offsets from the current one, joined by spaces; null if any is beyond the text."""
     return "(" + " || ' ' || ".join(word_at(offset) for offset in range(first, last + 1)) + ")"
 
 
+def _is_any(phrases: Iterable[str], first: int, last: int) -> str:
+    return f"ifnull({_phrase(first, last)} IN ({', '.join(map(repr, phrases))}), false)"
+
+
 def _sql_map(valences: Mapping[str, float]) -> str:
     return "map(" + ", ".join(f"'{key}', {valence}D" for key, valence in valences.items()) + ")"

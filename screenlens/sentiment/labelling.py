@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from screenlens.functions.text import VOTE_FOOTER_WITH_COMMAS, expand_negations, strip_vote_footer
 from screenlens.operators.columns import drop_incomplete
-from screenlens.sentiment.lexicon import LOOKUP, Lexicon
+from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sentiment.rules import score_sql
 from screenlens.sentiment.tokens import words_of
 from screenlens.sources.csv_files import write_csv
@@ -25,10 +25,8 @@ def score_texts(
 ) -> DataFrame:
     """Add a score from -1 to 1 for each text; ``scores`` maps each new column to the text column it scores."""
     all_text = f"concat_ws(' ', {', '.join(scores.values())})"
-    with_lookup = lexicon.attach(rows, list(ids), words_of(all_text))
-    return with_lookup.selectExpr(
-        f"* EXCEPT ({LOOKUP})", *(f"{score_sql(text)} AS {name}" for name, text in scores.items())
-    )
+    expressions = [f"{score_sql(text)} AS {name}" for name, text in scores.items()]
+    return lexicon.evaluate(rows, ids, words_of(all_text), expressions)
 
 
 def label_polarity(score: str, threshold: float = POLARITY_THRESHOLD) -> Column:

@@ -1,8 +1,14 @@
-"""Making the lexicon available to an expression, so that a text is scored in the task that reads it."""
+"""Making the lexicon available to an expression, so that a text is scored in the task that reads it.
+
+Spark searches a map entry by entry, which is far too slow for every token of every text. Each lookup column is
+therefore an array of small maps, chosen by the token's hash.
+"""
 
 import json
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from screenlens.operators.joins import attach
@@ -10,45 +16,69 @@ from screenlens.operators.joins import attach
 # Up to this many entries the lexicon travels with the plan. Published lexicons have some thousands.
 MAX_INLINE_ENTRIES = 50_000
 
-LOOKUP = "_lexicon"
+# The lookup columns, with the type of their values.
+LOOKUPS = {"_valences": "double", "_modifiers": "string"}
 
 _N_BUCKETS = 1024
-_LOOKUP_TYPE = "array<map<string, struct<kind: string, valence: double>>>"
-_VALENCE = "if(kind = 'word', double(ifnull(valence, 0)), NULL) AS valence"
 
 
-def entry_of(word: str) -> str:
-    """SQL for a lower-cased token's ``kind`` and ``valence``; null if it is not listed.
+def valence_of(word: str) -> str:
+    """SQL for a lower-cased token's valence; null unless it is of kind ``word``."""
+    return _look_up("_valences", word)
+
 
-    Spark searches a map entry by entry, so the lookup is an array of small maps, chosen by the token's hash.
-    """
-    return f"try_element_at({LOOKUP}[hash({word}) & (size({LOOKUP}) - 1)], {word})"
+def modifier_of(word: str) -> str:
+    """SQL for a lower-cased token's kind; null if it is a word or is not listed."""
+    return _look_up("_modifiers", word)
 
 
 class Lexicon:
     """A table of ``token``, ``kind`` (word, booster, dampener or negator) and, for words, ``valence``."""
 
     def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
-        self._entries = table.selectExpr("token", "kind", _VALENCE)
-        bucketed = self._entries.selectExpr("*", f"hash(token) & {_N_BUCKETS - 1}")
-        entries = bucketed.limit(max_inline_entries + 1).collect()
-        self._inline = _as_json(entries) if len(entries) <= max_inline_entries else None
+        self._entries = table.selectExpr(
+            "token",
+            "if(kind = 'word', double(ifnull(valence, 0)), NULL) AS _valences",
+            "nullif(kind, 'word') AS _modifiers",
+            f"hash(token) & {_N_BUCKETS - 1} AS _bucket",
+        )
+        entries = self._entries.limit(max_inline_entries + 1).collect()
+        fits = len(entries) <= max_inline_entries
+        self._inline = {lookup: _as_json(entries, lookup) for lookup in LOOKUPS} if fits else None
+
+    def evaluate(self, rows: DataFrame, ids: Sequence[str], words: str, expressions: Sequence[str]) -> DataFrame:
+        """Add SQL expressions that look tokens up; the SQL array ``words`` holds every token they ask for.
+
+        Normally the lookups are constants, and nothing is shuffled. A lexicon too large for that is joined with
+        the tokens instead, and each row, identified by ``ids``, gets the entries of its own text.
+        """
+        prepared = self._inlined(rows) if self._inline else self._joined(rows, ids, words)
+        return prepared.selectExpr(f"* EXCEPT ({', '.join(LOOKUPS)})", *expressions)
 
-    def attach(self, rows: DataFrame, ids: list[str], words: str) -> DataFrame:
-        """Add the column that ``entry_of`` reads, covering at least the tokens in the SQL array ``words``.
+    def _inlined(self, rows: DataFrame) -> DataFrame:
+        constants = {
+            lookup: F.from_json(F.lit(self._inline[lookup]), f"array<map<string, {value_type}>>")
+            for lookup, value_type in LOOKUPS.items()
+        }
+        return rows.withColumns(constants)
 
-        Normally it is one constant for all rows, and nothing is shuffled. A lexicon too large for that is joined
-        with the tokens instead, and each row, identified by ``ids``, gets the entries of its own text.
-        """
-        if self._inline is not None:
-            return rows.withColumn(LOOKUP, F.from_json(F.lit(self._inline), _LOOKUP_TYPE))
+    def _joined(self, rows: DataFrame, ids: Sequence[str], words: str) -> DataFrame:
         tokens = rows.selectExpr(*ids, f"explode(array_distinct({words})) AS token")
-        own_entries = f"array(map_from_entries(collect_list(struct(token, struct(kind, valence))))) AS {LOOKUP}"
-        return rows.join(attach(tokens, self._entries, ["token"]).groupBy(*ids).agg(F.expr(own_entries)), ids, "left")
+        own_entries = [
+            F.expr(f"array(map_from_entries(collect_list(struct(token, {lookup})))) AS {lookup}")
+            for lookup in LOOKUPS
+        ]
+        lookups = attach(tokens, self._entries, ["token"]).groupBy(*ids).agg(*own_entries)
+        return rows.join(lookups, list(ids), "left")
+
+
+def _look_up(lookup: str, word: str) -> str:
+    return f"{lookup}[hash({word}) & (size({lookup}) - 1)][{word}]"
 
 
-def _as_json(entries: list) -> str:
-    buckets = [{} for _ in range(_N_BUCKETS)]
-    for token, kind, valence, bucket in entries:
-        buckets[bucket][token] = {"kind": kind, "valence": valence}
-    return json.dumps(buckets, separators=(",", ":"))
+def _as_json(entries: list[Row], lookup: str) -> str:
+    buckets = defaultdict(dict)
+    for entry in entries:
+        if entry[lookup] is not None:
+            buckets[entry["_bucket"]][entry["token"]] = entry[lookup]
+    return json.dumps([buckets.get(bucket) for bucket in range(_N_BUCKETS)], separators=(",", ":"))

@@ -7,6 +7,7 @@ from screenlens.catalog.reports import DECADE
 from screenlens.catalog.works import WORK, cast_members, number_works, typed_works
 from screenlens.collection.search import resolve_titles
 from screenlens.operators.joins import attach
+from screenlens.sources.workspace import checkpoint
 
 MEASURES = ["critic_pct", "audience_pct", "box_office_usd"]
 
@@ -25,7 +26,8 @@ def score_correlations(credits: DataFrame, title_index: DataFrame, summary: Data
 
     It is null for fewer than three works, or where either side does not vary.
     """
-    works = _with_summary(resolve_titles(typed_works(credits), title_index), summary)
+    works = checkpoint(typed_works(credits).select("title", "lead_name", "title_year", *MEASURES))
+    works = _with_summary(resolve_titles(works, title_index), summary)
     values = works.unpivot(["title_year", "mean_score"], MEASURES, "measure", "value").where("value IS NOT NULL")
     by_period = values.selectExpr("*", f"explode(array_compact(array('all', concat({DECADE}, 's')))) AS period")
     defined = "count(*) >= 3 AND min(value) < max(value) AND min(mean_score) < max(mean_score)"
@@ -37,7 +39,7 @@ def score_correlations(credits: DataFrame, title_index: DataFrame, summary: Data
 
 def person_sentiment(credits: DataFrame, title_index: DataFrame, summary: DataFrame) -> DataFrame:
     """How the reviewed titles of each person are received; every title weighs the same in the mean."""
-    addresses = resolve_titles(typed_works(credits), title_index).select(*WORK, "title_url")
+    addresses = resolve_titles(checkpoint(typed_works(credits).select(*WORK, "lead_name")), title_index)
     titles = attach(cast_members(credits), addresses, WORK).select("person", "title_url").distinct()
     return _with_summary(titles, summary).groupBy("person").agg(
         F.expr("count(*) AS n_titles"),

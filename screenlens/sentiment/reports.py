@@ -39,10 +39,10 @@ def title_sentiment_summary(labelled: DataFrame) -> DataFrame:
 
 def headline_body_agreement(labelled: DataFrame) -> DataFrame:
     """All nine pairs of headline and body label, each with its share of that headline label."""
-    counted = labelled.groupBy("title_polarity", "text_polarity").agg(F.expr("count(*) AS n_reviews"))
-    labels = F.lit(list(POLARITIES))
-    pairs = labelled.sparkSession.tvf.explode(labels).toDF("title_polarity").withColumn("text_polarity", F.explode(labels))
-    table = pairs.join(counted, pairs.columns, "left").fillna(0)
+    pair, label = ["title_polarity", "text_polarity"], f"explode(array{POLARITIES})"
+    every_pair = labelled.sparkSession.sql(f"SELECT {label} AS title_polarity").selectExpr("*", label, "0L")
+    counted = labelled.selectExpr(*pair, "1L AS n").union(every_pair)
+    table = counted.groupBy(*pair).agg(F.sum("n").alias("n_reviews"))
     headline_total = F.sum("n_reviews").over(Window.partitionBy("title_polarity"))
     return table.withColumn("share_of_headline", F.try_divide("n_reviews", headline_total))
 

@@ -8,8 +8,8 @@ exclamation and question marks, is squeezed into the range from -1 to 1.
 The fragments below refer to ``tokens``, their lower-cased ``words`` and the place ``i`` of the current one.
 """
 
-from screenlens.sentiment.lexicon import entry_of
-from screenlens.sentiment.tokens import let, lowered, tokens_of
+from screenlens.sentiment.lexicon import modifier_of, valence_of
+from screenlens.sentiment.tokens import CONTRACTION, let, lowered, tokens_of
 
 # The model's empirical constants.
 CAPITALS_GAIN = 0.733
@@ -27,7 +27,7 @@ UNIT = "1e10D"
 
 def score_sql(text: str) -> str:
     """SQL for the score of a text column, rounded to four places; null for a null text."""
-    add_word = f"if({entry_of(word_at(0))}.valence IS NULL, units, units + {in_units(_word_value())})"
+    add_word = f"if({valence_of(word_at(0))} IS NULL, units, units + {in_units(_word_value())})"
     total = f"aggregate(sequence(0, size(words)), 0L, (units, i) -> {add_word})"
     return over_tokens(tokens_of(text), normalised(total, text))
 
@@ -54,8 +54,9 @@ def capitals_gain(offset: int | str = 0) -> str:
 
 
 def role_of(word: str) -> str:
-    """A token's kind in the lexicon. An unlisted contraction with n't is a negator."""
-    return f"""coalesce({entry_of(word)}.kind, if(contains({word}, 'n\\'t'), 'negator', NULL))"""
+    """``booster``, ``dampener``, ``negator`` or null. An unlisted contraction with n't is a negator."""
+    is_contraction = f"contains({word}, {CONTRACTION}) AND {valence_of(word)} IS NULL"
+    return f"coalesce({modifier_of(word)}, if({is_contraction}, 'negator', NULL))"
 
 
 def modifier_weight(distance: str) -> str:
@@ -63,6 +64,16 @@ def modifier_weight(distance: str) -> str:
     return f"element_at(array({', '.join(f'{weight}D' for weight in MODIFIER_WEIGHTS)}), {distance})"
 
 
+def in_context(modified: str) -> str:
+    """The current word's value after its three preceding tokens, nearest first, have each had their effect.
+
+    ``modified`` gives the new value from ``value`` and the preceding token's ``distance`` and ``role``.
+    """
+    start = let(f"valence + signum(valence) * {capitals_gain()}", valence=valence_of(word_at(0)))
+    step = let(modified, role=role_of(word_at("-distance")))
+    return f"aggregate(array(1, 2, 3), {start}, (value, distance) -> {step})"
+
+
 def in_units(value: str) -> str:
     """The current token's value, weighted by its side of the first "but", as a whole number of units."""
     weight = f"CASE WHEN but_at IN (-1, i) THEN 1D WHEN i < but_at THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END"
@@ -100,7 +111,4 @@ def _word_value() -> str:
                   WHEN 'dampener' THEN value - {step}
                   WHEN 'negator' THEN value * {NEGATION_FACTOR}D
                   ELSE value END"""
-    in_context = f"""
-        aggregate(array(1, 2, 3), valence + signum(valence) * {capitals_gain()},
-                  (value, distance) -> {let(modified, role=role_of(word_at('-distance')))})"""
-    return let(in_context, valence=f"{entry_of(word_at(0))}.valence")
+    return in_context(modified)

@@ -6,10 +6,12 @@ from screenlens.functions.text import NON_SPACE, SPACE
 _EDGE = rf"[^{SPACE}\p{{Punct}}]"
 TOKEN_PATTERN = f"{_EDGE}{NON_SPACE}*{_EDGE}"
 
+CONTRACTION = r"'n\'t'"
 
-def tokens_of(text: str) -> str:
+
+def tokens_of(text: str, pattern: str = TOKEN_PATTERN) -> str:
     """The array of a text's tokens, as written."""
-    return f"regexp_extract_all({text}, r'{TOKEN_PATTERN}', 0)"
+    return f"regexp_extract_all({text}, r'{pattern}', 0)"
 
 
 def lowered(tokens: str) -> str:

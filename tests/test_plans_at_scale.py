@@ -8,10 +8,10 @@ from screenlens.operators.groups import top_per_group
 from screenlens.operators.joins import attach
 from screenlens.operators.overlap import pairs_sharing
 from screenlens.operators.partitions import spread
-from screenlens.plans import collection, pages
+from screenlens.plans import collection, pages, sentiment
 from screenlens.sentiment.labelling import label_reviews
-from screenlens.sentiment.lexicon import LOOKUP, Lexicon
-from screenlens.sentiment.reports import title_sentiment_summary
+from screenlens.sentiment.lexicon import LOOKUPS, Lexicon
+from screenlens.sentiment.tokens import TOKEN_PATTERN
 from screenlens.sources.tables import read_table, read_tables
 
 
@@ -54,12 +54,21 @@ def test_a_work_with_everyone_in_it_is_not_paired_up(spark):
 def test_labelling_needs_no_shuffle_and_no_python(spark, built, plan_of):
     reviews, lexicon = read_tables(spark, built.folder, "reviews", "lexicon")
     plan = plan_of(label_reviews(reviews, Lexicon(lexicon)))
-    assert not any(marker in plan for marker in ("Exchange", "Python", "Arrow", LOOKUP))
-
-
-def test_a_report_tokenises_each_body_once_and_no_headline(spark, built, plan_of):
-    reviews, lexicon = read_tables(spark, built.folder, "reviews", "lexicon")
-    assert plan_of(title_sentiment_summary(label_reviews(reviews, Lexicon(lexicon)))).count("regexp_extract_all") == 1
+    assert not any(marker in plan for marker in ("Exchange", "Python", "Arrow", *LOOKUPS))
+
+
+@pytest.mark.parametrize(
+    ("job", "n_texts"),
+    [
+        (sentiment.title_sentiment_summary, 1),
+        (sentiment.negative_review_bursts, 1),
+        (sentiment.score_correlations, 1),
+        (sentiment.headline_body_agreement, 2),
+        (sentiment.lexicon_accuracy, 2),
+    ],
+)
+def test_a_report_tokenises_only_the_texts_it_needs_and_each_once(spark, built, plan_of, job, n_texts):
+    assert plan_of(job(spark, built.folder)).count(TOKEN_PATTERN) == n_texts
 
 
 @pytest.mark.parametrize("job", [pages.route_by_status, collection.profile_worklist])
