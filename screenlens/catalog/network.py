@@ -25,31 +25,36 @@ class CastNetwork:
     """
 
     def __init__(self, credits: DataFrame):
+        members = named_credits(credits).groupBy(*WORK, "person").agg(F.expr("min(seq) AS seq"))
+        members = checkpoint(members)
         self._credits = credits
-        members = checkpoint(named_credits(credits).groupBy(*WORK, "person").agg(F.expr("min(seq) AS seq")))
-        self.people = members.groupBy("person").agg(F.expr("min(seq) person_id"), F.expr("count(*) n_works"))
-        self.works = members.groupBy(*WORK).agg(F.expr("min(seq) work_id"), F.expr("count(*) cast_size"))
+        self.people = members.groupBy("person").agg(F.expr("min(seq) AS person_id"), F.expr("count(*) AS n_works"))
+        self.works = members.groupBy(*WORK).agg(F.expr("min(seq) AS work_id"), F.expr("count(*) AS cast_size"))
         linked = attach(attach(members, self.works, WORK), self.people, ["person"])
-        self.links = checkpoint(linked.select("person_id", "work_id", "n_works", "cast_size"))
+        self.links = checkpoint(linked.select("person_id", "n_works", "work_id", "cast_size"))
 
     def frequent_costars(self, min_shared: int = 3) -> DataFrame:
         """All pairs of people who share at least ``min_shared`` works, the lesser name first."""
-        members = self.links.selectExpr("person_id set_id", "work_id item", "n_works set_size", "cast_size item_count")
-        pairs = pairs_sharing(members, min_shared)
-        for side in ("a", "b"):
-            pairs = attach(pairs, self.people.selectExpr(f"person_id AS {side}", f"person AS name_{side}"), [side])
-        return pairs.selectExpr("least(name_a, name_b) person_a", "greatest(name_a, name_b) person_b", "n_shared")
+        filmographies = self.links.withColumnsRenamed(
+            {"person_id": "set_id", "n_works": "set_size", "work_id": "item", "cast_size": "item_count"}
+        )
+        pairs = _in_order(pairs_sharing(filmographies, min_shared), self.people.select("person_id", "person"))
+        return pairs.selectExpr("a AS person_a", "b AS person_b", "n_shared")
 
     def similar_casts(self, threshold: Fraction = Fraction(7, 10), min_cast: int = 5) -> DataFrame:
         """All pairs of works, by catalog row, whose casts have at least that share of their people in common."""
-        members = self.links.selectExpr("work_id set_id", "person_id item", "cast_size set_size", "n_works item_count")
-        pairs = similar_sets(members.where(f"set_size >= {min_cast}"), threshold)
-        catalog = number_works(fill_missing(self._credits).select(*WORK).distinct()).join(self.works, WORK)
-        for side in ("a", "b"):
-            pairs = attach(pairs, catalog.selectExpr(f"work_id {side}", f"struct(row_index, title) row_{side}"), [side])
-        ordered = pairs.selectExpr("least(row_a, row_b) AS a", "greatest(row_a, row_b) AS b", "n_shared", "similarity")
-        return ordered.selectExpr(
-            "a.row_index work_a", "b.row_index work_b", "a.title title_a", "b.title title_b", "n_shared", "similarity"
+        casts = self.links.where(f"cast_size >= {min_cast}").withColumnsRenamed(
+            {"work_id": "set_id", "cast_size": "set_size", "person_id": "item", "n_works": "item_count"}
+        )
+        catalog = number_works(fill_missing(self._credits).select(*WORK).distinct())
+        catalog_rows = self.works.join(catalog, WORK).select("work_id", F.struct("row_index", "title"))
+        return _in_order(similar_sets(casts, threshold), catalog_rows).selectExpr(
+            "a.row_index AS work_a",
+            "b.row_index AS work_b",
+            "a.title AS title_a",
+            "b.title AS title_b",
+            "n_shared",
+            "similarity",
         )
 
     def components(self) -> DataFrame:
@@ -60,37 +65,51 @@ class CastNetwork:
 
     def communities(self) -> DataFrame:
         """Each person's circle, named after its least name, and the share of their works that belong to it."""
-        links = self._two_sided().withColumnsRenamed({"n_works": "node_degree", "cast_size": "hub_degree"})
-        return self._in_named_groups(find_communities(links), "label", "community").selectExpr(
+        circles = self._in_named_groups(find_communities(self._two_sided()), "label", "community")
+        return circles.selectExpr(
             "person", "community", "community_size", "n_works", "n_inside / n_works AS inside_share"
         )
 
     def degrees_of_separation(self) -> DataFrame:
         """Each person's fewest shared-work steps from the person with the most works; null if unconnected."""
-        hub = checkpoint(self.people.orderBy(F.desc("n_works"), "person").limit(1))
-        distances = hop_distances(self._two_sided(), hub.selectExpr("person_id AS node"))
+        busiest = checkpoint(self.people.orderBy(F.desc("n_works"), "person").limit(1))
+        distances = hop_distances(self._two_sided(), busiest.selectExpr("person_id AS node"))
         reached = self.people.join(distances.withColumnRenamed("node", "person_id"), "person_id", "left")
-        return reached.select("person", hub.select("person").scalar().alias("hub_person"), "distance")
+        return reached.select("person", busiest.select("person").scalar().alias("hub_person"), "distance")
 
-    def influence(self, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    def influence(self, damping: float = 0.85, base: float = 0.15, tolerance: float = 5e-4) -> DataFrame:
         """PageRank over shared works: influence flows equally to a person's works, and from each to its cast.
 
-        The unknown is influence per work, which makes the system symmetric. A residual of at most ``tolerance``
-        times the base value keeps every value within that share of the exact one.
+        A person's value is ``base`` plus ``damping`` times what flows to them. The unknown is influence per work,
+        which makes the system symmetric. A residual of at most ``tolerance`` times the base keeps every value
+        within that share of the exact one.
         """
-        base = f"{1 - damping!r}D"
         nodes = self.people.selectExpr(
-            "person_id node", "person", "n_works diagonal", f"{base} target", f"{base} * {tolerance}D allowed"
+            "person",
+            "person_id AS node",
+            "n_works AS diagonal",
+            f"{base}D AS target",
+            f"{base * tolerance}D AS allowed",
         )
-        links = self._two_sided().selectExpr("*", "1 AS weight", f"{damping}D / cast_size AS hub_factor")
+        links = self._two_sided().selectExpr("*", "1 AS weight", f"{damping}D / hub_degree AS hub_factor")
         return solve_two_sided(nodes, links).selectExpr(
-            "person", "diagonal AS n_works", f"greatest(diagonal * solution, {base}) AS influence"
+            "person", "diagonal AS n_works", f"greatest(diagonal * solution, {base}D) AS influence"
+        )
+
+    def _two_sided(self) -> DataFrame:
+        return self.links.withColumnsRenamed(
+            {"person_id": "node", "n_works": "node_degree", "work_id": "hub", "cast_size": "hub_degree"}
         )
 
     def _in_named_groups(self, nodes: DataFrame, group_id: str, name: str) -> DataFrame:
         members = self.people.join(nodes.withColumnRenamed("node", "person_id"), "person_id")
-        groups = members.groupBy(group_id).agg(F.expr(f"min(person) AS {name}"), F.expr(f"count(*) AS {name}_size"))
+        groups = members.groupBy(group_id).agg(F.min("person").alias(name), F.count("*").alias(f"{name}_size"))
         return attach(members, groups, [group_id])
 
-    def _two_sided(self) -> DataFrame:
-        return self.links.withColumnsRenamed({"person_id": "node", "work_id": "hub"})
+
+def _in_order(pairs: DataFrame, value_of_id: DataFrame) -> DataFrame:
+    """Replace the ids ``a`` and ``b`` with their values from a two-column table, the lesser value in ``a``."""
+    for side in ("a", "b"):
+        pairs = attach(pairs, value_of_id.toDF(side, f"value_{side}"), [side])
+    values = ["value_a", "value_b"]
+    return pairs.withColumns({"a": F.least(*values), "b": F.greatest(*values)}).drop(*values)

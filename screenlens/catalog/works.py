@@ -17,8 +17,7 @@ from screenlens.sources.layouts import TITLES, data_columns
 
 WORK = ["title", "critic_score", "box_office"]
 CATALOG_COLUMNS = data_columns(TITLES)
-
-_SINGLE_VALUES = ["critic_score", "audience_score", "box_office", "release_year"]
+SINGLE_VALUES = ["critic_score", "audience_score", "box_office", "release_year"]
 
 
 def first_credits(credits: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def join_casts(kept_credits: DataFrame, for_sorting: bool = False) -> DataFrame:
 
 def cut_to_single_values(works: DataFrame) -> DataFrame:
     """Reduce values like ``2019, 2017`` to their first item. This changes the keys, so it has to come last."""
-    return works.withColumns({name: first_item(name) for name in _SINGLE_VALUES})
+    return works.withColumns({name: first_item(name) for name in SINGLE_VALUES})
 
 
 def title_catalog(credits: DataFrame) -> DataFrame:

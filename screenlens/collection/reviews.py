@@ -33,7 +33,6 @@ _STOPS = {
     "no_reviews_page": "page_id",
     "no_reviews": "n_reviews",
 }
-_OUTCOME = f"CASE {' '.join(f'WHEN {column} IS NULL THEN {stop!r}' for stop, column in _STOPS.items())} ELSE 'completed' END"
 
 
 def reviews_from_pages(pages: DataFrame, keys: Sequence[str], limit: int = MAX_REVIEWS_PER_TITLE) -> DataFrame:
@@ -58,43 +57,40 @@ class ReviewRun:
     def __init__(
         self, titles: DataFrame, title_index: DataFrame, captures: DataFrame, limit: int = MAX_REVIEWS_PER_TITLE
     ):
-        current = current_page_ids(captures)
         resolved = resolve_titles(review_worklist(titles), title_index, "left")
-        title_ids = current.selectExpr("url AS title_url", "page_id AS title_page_id")
-        visits = checkpoint(attach(resolved, title_ids, ["title_url"], "left"))
-
-        title_pages = pages_with_ids(captures, visits.selectExpr("title_page_id AS page_id").distinct(), "title")
-        links = locate(title_pages, ["url"], ["reviews"]).select("url", link_target("reviews"))
-        review_ids = current.where("page_kind = 'reviews'").selectExpr("url AS page_url", "page_id")
-        links = attach(links.toDF("title_url", "page_url"), review_ids, ["page_url"], "left")
-        self._visits = checkpoint(attach(visits, links, ["title_url"], "left"))
-
-        review_pages = pages_with_ids(captures, self._visits.select("page_id").distinct(), "reviews")
-        self.reviews = checkpoint(reviews_from_pages(review_pages.selectExpr("*", "url AS page_url"), ["page_url"], limit))
+        self._visits = _follow_to_reviews_pages(resolved, captures)
+        pages = pages_with_ids(captures, self._visits.select("page_id").distinct(), "reviews")
+        self.reviews = checkpoint(reviews_from_pages(pages.selectExpr("*", "url AS page_url"), ["page_url"], limit))
 
     def outcomes(self) -> DataFrame:
         """Each work-list row with the addresses it reached, its page's ``n_reviews`` and its ``outcome``."""
         counts = self.reviews.groupBy("page_url").agg(F.expr("count(*) AS n_reviews"))
-        return attach(self._visits, counts, ["page_url"], "left").selectExpr("*", f"{_OUTCOME} AS outcome")
+        stops = [F.when(F.isnull(column), stop) for stop, column in _STOPS.items()]
+        visits = attach(self._visits, counts, ["page_url"], "left")
+        return visits.withColumn("outcome", F.coalesce(*stops, F.lit("completed")))
 
     def totals(self) -> DataFrame:
         """Titles, reviews pages and reviews for every outcome, zeros included; a shared page counts once."""
-        pages = self.outcomes().groupBy("outcome", "page_id", "n_reviews").count()
+        pages = self.outcomes().groupBy("outcome", "page_id", "n_reviews").agg(F.expr("count(*) AS n_titles"))
         every_outcome = pages.sparkSession.tvf.explode(F.lit([*_STOPS, "completed"])).toDF("outcome")
-        return (
-            pages.unionByName(every_outcome, allowMissingColumns=True)
-            .groupBy("outcome")
-            .agg(F.expr("sum(count) n_titles"), F.expr("count(page_id) n_pages"), F.expr("sum(n_reviews) n_reviews"))
-            .fillna(0)
+        totals = pages.unionByName(every_outcome, allowMissingColumns=True).groupBy("outcome").agg(
+            F.expr("sum(n_titles) AS n_titles"),
+            F.expr("count(page_id) AS n_pages"),
+            F.expr("sum(n_reviews) AS n_reviews"),
         )
+        return totals.fillna(0)
 
     def export(self, folder: str) -> DataFrame:
         """Write ``reviews`` as CSV, the titles without any to ``rejects`` and a ``report``; returns the reviews."""
         write_csv(self.reviews, f"{folder}/reviews", layouts.REVIEWS)
+
         failed = self.outcomes().where("outcome != 'completed'")
-        write_table(failed.selectExpr("seq", "title", "lead_name", "title_url", "outcome AS reason"), f"{folder}/rejects")
-        produced = self.reviews.select(F.count("*")).scalar().alias("reviews_produced")
-        write_report(self._visits.selectExpr("count(*) AS titles_read").select("*", produced), f"{folder}/report")
+        rejects = failed.selectExpr("seq", "title", "lead_name", "title_url", "outcome AS reason")
+        write_table(rejects, f"{folder}/rejects")
+
+        produced = self.reviews.select(F.count("*")).scalar()
+        report = self._visits.selectExpr("count(*) AS titles_read").withColumn("reviews_produced", produced)
+        write_report(report, f"{folder}/report")
         return self.reviews
 
 
@@ -107,3 +103,16 @@ def cap_reviews(reviews: DataFrame, limit: int = MAX_REVIEWS_PER_TITLE) -> DataF
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """The first saved copy of each review, with ``n_copies``."""
     return keep_first(reviews, SAME_REVIEW, ["seq"], count_as="n_copies")
+
+
+def _follow_to_reviews_pages(resolved: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add each title's ``title_page_id``, the ``page_url`` that page links to, and that reviews page's ``page_id``."""
+    current = current_page_ids(captures)
+    title_ids = current.selectExpr("url AS title_url", "page_id AS title_page_id")
+    review_ids = current.where("page_kind = 'reviews'").selectExpr("url AS page_url", "page_id")
+
+    visits = checkpoint(attach(resolved, title_ids, ["title_url"], "left"))
+    title_pages = pages_with_ids(captures, visits.selectExpr("title_page_id AS page_id").distinct(), "title")
+    links = locate(title_pages, ["url"], ["reviews"]).select("url", link_target("reviews"))
+    targets = attach(links.toDF("title_url", "page_url"), review_ids, ["page_url"], "left")
+    return checkpoint(attach(visits, targets, ["title_url"], "left"))

@@ -34,7 +34,8 @@ def predict_audience_scores(works: DataFrame, first_test_year: int = FIRST_TEST_
     if train.isEmpty():
         predicted = examples.withColumn("prediction", F.lit(DEFAULT_PCT))
     else:
-        predicted = LinearRegression(labelCol="audience_pct", regParam=0.1, solver="normal").fit(train).transform(examples)
+        regression = LinearRegression(labelCol="audience_pct", regParam=0.1, solver="normal")
+        predicted = regression.fit(train).transform(examples)
     return predicted.selectExpr(*works.columns, "split_name", "greatest(0D, least(100D, prediction)) AS predicted_pct")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.sentiment.labelling import clean_reviews, with_judgements
-from screenlens.sentiment.tokens import let, words_of
+from screenlens.sentiment.tokens import CONTRACTION, let, words_of
 from screenlens.sources.workspace import checkpoint
 
 VOCABULARY_SIZE = 1 << 18
@@ -73,7 +73,7 @@ def _terms() -> str:
 
 
 def _marked_words(text: str) -> str:
-    negates = f"""word IN {NEGATIONS!r} OR endswith(word, 'n\\'t') OR endswith(word, 'n’t')"""
+    negates = f"word IN {NEGATIONS!r} OR endswith(word, {CONTRACTION}) OR endswith(word, 'n’t')"
     negated = " OR ".join(f"get(negations, i - {distance})" for distance in (1, 2, 3))
     return let(
         f"transform(words, (word, i) -> if({negated}, 'not ' || word, word))",

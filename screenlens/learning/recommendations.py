@@ -29,15 +29,15 @@ _PAIR = ["review_author", "url"]
 
 def split_pairs(reviews: DataFrame, min_titles: int = MIN_TITLES) -> DataFrame:
     """Each author and title once, at its latest date. A regular author's latest title is ``held_out``."""
-    pairs = reviews.dropna(subset=[*_PAIR, "review_date"]).groupBy(*_PAIR).agg(F.expr("max(review_date) review_date"))
+    dated = reviews.dropna(subset=[*_PAIR, "review_date"])
+    pairs = dated.groupBy(*_PAIR).agg(F.expr("max(review_date) AS review_date"))
     authors = pairs.groupBy("review_author").agg(
-        F.expr("count(*) AS n_titles"), F.expr("max_by(url, struct(review_date, url)) AS latest_url")
-    )
-    return checkpoint(
-        attach(pairs, authors, ["review_author"]).selectExpr(
-            "* EXCEPT (latest_url)", f"n_titles >= {min_titles} is_regular", "is_regular AND url = latest_url held_out"
-        )
+        F.expr("count(*) AS n_titles"),
+        F.expr(f"count(*) >= {min_titles} AS is_regular"),
+        F.expr("max_by(url, struct(review_date, url)) AS latest_url"),
     )
+    flagged = attach(pairs, authors, ["review_author"]).selectExpr("*", "is_regular AND url = latest_url AS held_out")
+    return checkpoint(flagged.drop("latest_url"))
 
 
 def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
@@ -59,7 +59,9 @@ def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
 def held_out_hit_rate(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:
     """The share of regular authors who find their held-out title among their suggestions."""
     found = pairs.where("held_out").join(suggestions, _PAIR, "left")
-    return found.selectExpr("count(*) AS n_authors", "count(place) AS n_hits", "try_divide(n_hits, n_authors) hit_rate")
+    return found.selectExpr(
+        "count(*) AS n_authors", "count(place) AS n_hits", "try_divide(count(place), count(*)) AS hit_rate"
+    )
 
 
 def _related_titles(ranked: DataFrame) -> DataFrame:
@@ -88,4 +90,5 @@ def _popular_candidates(own: DataFrame, n: int) -> DataFrame:
     """
     before_first = own.selectExpr("review_author", "-1L AS rank").distinct()
     in_the_way = own.where(f"rank < n_titles + {n}").select("review_author", "rank")
-    return before_first.union(in_the_way).selectExpr("review_author", f"explode(sequence(rank + 1, rank + {n})) rank")
+    following = f"explode(sequence(rank + 1, rank + {n})) AS rank"
+    return before_first.union(in_the_way).selectExpr("review_author", following)

@@ -25,6 +25,10 @@ VOCABULARY_SIZE = 20_000
 MIN_TITLES = 3
 MIN_LIFT = 2.5
 
+# Every review counts as using this word, so that one pass also counts each title's reviews.
+_ANY_WORD = "*"
+_IS_TITLE_TOTAL = f"word = '{_ANY_WORD}'"
+
 
 def review_topics(reviews: DataFrame, n_topics: int = N_TOPICS, n_passes: int = 15, seed: int = 42) -> DataFrame:
     """One row per ``url`` and ``topic``, with its ``share`` of the title's talk and the topic's ``top_words``.
@@ -34,7 +38,7 @@ def review_topics(reviews: DataFrame, n_topics: int = N_TOPICS, n_passes: int =
     counts = checkpoint(_word_counts(reviews))
     vocabulary = _theme_words(counts)
     if not vocabulary:
-        return counts.where("word IS NULL").selectExpr("url", "0 AS topic", "1D AS share", "'' AS top_words")
+        return counts.where(_IS_TITLE_TOTAL).selectExpr("url", "0 AS topic", "1D AS share", "'' AS top_words")
 
     documents = checkpoint(_documents(counts, vocabulary))
     lda = LDA(k=n_topics, maxIter=n_passes, seed=seed, subsamplingRate=1.0, learningOffset=0.1, learningDecay=0.1)
@@ -49,21 +53,21 @@ def review_topics(reviews: DataFrame, n_topics: int = N_TOPICS, n_passes: int =
 
 
 def _word_counts(reviews: DataFrame) -> DataFrame:
-    """Per title and word, the reviews that use it. The null word stands for all of the title's reviews."""
+    """Per title and word, the reviews that use it."""
     bodies = drop_incomplete(reviews, ["url", "review_text"]).select(
         "url", F.lower(strip_vote_footer("review_text", VOTE_FOOTER_WITH_COMMAS)).alias("body")
     )
-    words = r"array_append(array_distinct(regexp_extract_all(body, r'\p{L}{3,}', 0)), string(NULL))"
+    words = rf"array_union(regexp_extract_all(body, r'\p{{L}}{{3,}}', 0), array('{_ANY_WORD}'))"
     return bodies.selectExpr("url", f"explode({words}) AS word").groupBy("url", "word").agg(F.expr("count(*) AS n"))
 
 
 def _theme_words(counts: DataFrame) -> list[str]:
     """The words that cluster by title. Function words and stock praise do not, so no stop list is needed."""
-    titles = counts.where("word IS NULL").selectExpr("url", "n AS n_reviews")
+    titles = counts.where(_IS_TITLE_TOTAL).selectExpr("url", "n AS n_reviews")
     n_reviews, n_titles = titles.selectExpr("sum(n_reviews)", "count(*)").first()
     if not n_titles:
         return []
-    usage = attach(counts.where("word IS NOT NULL"), titles, ["url"]).groupBy("word").agg(
+    usage = attach(counts.where(f"NOT {_IS_TITLE_TOTAL}"), titles, ["url"]).groupBy("word").agg(
         F.expr("count(*) AS n_titles"),
         F.expr("sum(n / n_reviews * (n - 1)) AS shared"),
         F.expr(f"pow(sum(n) / {n_reviews}, 2) * {n_reviews - n_titles} AS by_chance"),
@@ -74,9 +78,9 @@ def _theme_words(counts: DataFrame) -> list[str]:
 
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """A vector per title. Counts are damped by a logarithm, so that one talk show does not define every topic."""
-    known = counts.sparkSession.tvf.explode(F.split(F.lit(" ".join(vocabulary)), " ")).selectExpr("col word", "col known")
-    repeated = attach(counts, known, ["word"], "left").where("word IS NULL OR known IS NOT NULL").selectExpr(
-        "url", "if(known IS NULL, array(), array_repeat(known, int(log2(n)) + 1)) AS words"
+    listed = counts.sparkSession.tvf.explode(F.split(F.lit(" ".join([_ANY_WORD, *vocabulary])), " ")).toDF("word")
+    repeated = attach(counts, listed, ["word"], "left_semi").selectExpr(
+        "url", "array_repeat(word, int(log2(n)) + 1) AS words"
     )
     bags = repeated.groupBy("url").agg(F.flatten(F.collect_list("words")).alias("words"))
     return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags).drop("words")

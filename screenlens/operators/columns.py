@@ -40,10 +40,6 @@ def zip_by_position(rows: DataFrame, lists: Sequence[str]) -> DataFrame:
     """
     sizes = F.array(*(F.greatest(F.array_size(name), F.lit(0)) for name in lists))
     others = [name for name in rows.columns if name not in lists]
-    return rows.select(
-        *others,
-        (F.array_min(sizes) == F.array_max(sizes)).alias("aligned"),
-        F.slice(F.arrays_zip(*lists), 1, F.array_min(sizes)).alias("_items"),
-    ).select(*others, "aligned", F.posexplode("_items").alias("pos", "_item")).select(
-        *others, "pos", "_item.*", "aligned"
-    )
+    items = F.posexplode(F.slice(F.arrays_zip(*lists), 1, F.array_min(sizes))).alias("pos", "_item")
+    flagged = rows.withColumn("aligned", F.array_min(sizes) == F.array_max(sizes))
+    return flagged.select(*others, "aligned", items).select(*others, "pos", "_item.*", "aligned")

@@ -25,30 +25,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         merges = []
         for seed in count():
-            lower_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS root"
-            offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-            merges.append(scratch.save(offers.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {seed})) root"))))
-            merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-            remaining = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-            edges, left = scratch.save_measured(remaining, n_edges=F.count("*"))
-            if not left.get("n_edges"):
+            merges.append(scratch.save(_lowest_neighbours(edges, seed)))
+            merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
+            remaining = merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges, n_edges = scratch.save_counted(remaining)
+            if n_edges == 0:
                 break
-        return checkpoint(reduce(lambda later, earlier: _renamed(earlier, "root", later), reversed(merges)))
+        roots = merges.pop()
+        for earlier in reversed(merges):
+            roots = _renamed(earlier, "root", roots)
+        return checkpoint(roots)
 
 
 def hop_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node`` and ``distance``, the fewest shared hubs from any source, for the nodes that can be reached."""
+    """``node`` and ``distance``, the fewest shared hubs from any source, for the nodes that can be reached.
+
+    It is a breadth-first search. Each time the distance doubles, the links of the nodes left behind are dropped,
+    so following a long, thin tail does not mean reading the whole graph for every step.
+    """
     with Scratch(links.sparkSession) as scratch:
-        links = scratch.save(links.select("node", "hub"))
         levels = [scratch.save(sources.selectExpr("node", "0 AS distance"))]
         for distance in count(1):
+            if distance >= 4 and distance.bit_count() == 1:
+                links = scratch.save(attach(links, _union(levels[:-1]), ["node"], "left_anti"))
             hubs = attach(links, levels[-1], ["node"], "left_semi").select("hub").distinct()
             neighbours = attach(links, hubs, ["hub"], "left_semi").select("node").distinct()
             # A neighbour of the newest level that is not new lies in that level or in the one before.
-            fresh = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-            level, found = scratch.save_measured(fresh.withColumn("distance", F.lit(distance)), n=F.count("*"))
-            if not found.get("n"):
-                return checkpoint(reduce(DataFrame.union, levels))
+            fresh = neighbours.join(_union(levels[-2:]), "node", "left_anti")
+            level, n_found = scratch.save_counted(fresh.withColumn("distance", F.lit(distance)))
+            if n_found == 0:
+                return checkpoint(_union(levels))
             levels.append(level)
 
 
@@ -59,31 +65,35 @@ def walk_chains(chain: DataFrame) -> DataFrame:
     reach, so a chain of thousands takes a dozen passes, and cycles need no special care.
     """
     with Scratch(chain.sparkSession) as scratch:
-        state = scratch.save(chain.selectExpr("node", "next", "if(is_start, struct(0L hops, node start), NULL) best"))
-        for doubling in count():
-            offer = F.expr(f"min(struct(best.hops + {2**doubling} AS hops, best.start)) AS offer")
+        at_start = "if(is_start, struct(0L AS hops, node AS start), NULL) AS best"
+        state = scratch.save(chain.selectExpr("node", "next", at_start))
+        reach = 1
+        while True:
+            # Every node fewer than ``reach`` hops from a start is known, and ``next`` points that far ahead.
+            offer = F.expr(f"min(struct(best.hops + {reach} AS hops, best.start)) AS offer")
             offers = state.dropna().groupBy(F.expr("next AS node")).agg(offer)
             onward = state.selectExpr("node AS next", "next AS after_next")
-            stepped = attach(state.join(offers, "node", "left"), onward, ["next"], "left").selectExpr(
-                "node", "after_next AS next", "ifnull(best, offer) AS best"
+            stepped = attach(state.join(offers, "node", "left"), onward, ["next"], "left")
+            reach *= 2
+            state, n_at_the_edge = scratch.save_counted(
+                stepped.selectExpr("node", "after_next AS next", "ifnull(best, offer) AS best"),
+                condition=f"best.hops = {reach - 1}",
             )
-            state, reached = scratch.save_measured(stepped, n=F.expr(f"count_if(best.hops = {2 * 2**doubling - 1})"))
-            if not reached.get("n"):
+            if n_at_the_edge == 0:
                 return checkpoint(state.select("node", "best.start", "best.hops"))
 
 
 def find_communities(links: DataFrame, n_passes: int = 4) -> DataFrame:
     """A ``label`` for each node that it shares with its community, and ``n_inside``, its hubs with that label.
 
-    ``links`` also holds ``node_degree`` and ``hub_degree``. Each node starts with the label of its smallest hub.
+    ``links`` also holds ``node_degree`` and ``hub_degree``. Each node starts with its smallest shared hub as label.
     In a pass, hubs and then nodes adopt the label that is most over-represented among their links, which keeps
     one label from swallowing everything. In between, small communities join larger ones where that raises
     modularity, which moves of single nodes cannot bring about (Liu and Murata, "Advanced modularity-specialized
     label propagation algorithm for detecting communities in networks", Physica A 389, 2010).
     """
     with Scratch(links.sparkSession) as scratch:
-        links, size = scratch.save_measured(links, n_links=F.count("*"))
-        n_links = size.get("n_links") or 1
+        links, n_links = scratch.save_counted(links)
         nodes = keep_first(links, ["node"], ["hub_degree = 1", "hub_degree", "hub"])
         nodes = nodes.selectExpr("node", "hub AS label", "node_degree AS degree")
         for _ in range(n_passes):
@@ -94,6 +104,13 @@ def find_communities(links: DataFrame, n_passes: int = 4) -> DataFrame:
         return checkpoint(nodes.select("node", "label", "n_inside"))
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``root`` that has the lowest hash among its neighbours and itself."""
+    lower_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS root"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
+    return offers.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"))
+
+
 def _adopt_labels(links: DataFrame, side: str, voters: DataFrame, n_links: int) -> DataFrame:
     """For each end on one side, the label that most exceeds its chance share among the voters at the other."""
     volumes = voters.groupBy("label").agg(F.expr("sum(degree) AS volume"))
@@ -124,3 +141,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column with the roots they merged into; the others stay."""
     joined = attach(rows, merges.selectExpr(f"node AS {column}", "root AS _root"), [column], "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from screenlens.functions.text import LIST_SEPARATOR, first_item
 from screenlens.operators.joins import attach
@@ -123,7 +123,8 @@ def median_by_group(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     in a running count instead.
     """
     block = f"floor(signum(`{value}`) * log2(1 + abs(double(`{value}`))) * {MEDIAN_BLOCKS_PER_DOUBLING})"
-    counts = checkpoint(rows.dropna(subset=[value]).groupBy(*keys, value).count().selectExpr("*", f"{block} _block"))
+    counts = rows.dropna(subset=[value]).groupBy(*keys, value).count()
+    counts = checkpoint(counts.selectExpr("*", f"{block} AS _block"))
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("_size"))
     placed = attach(running_total(counts, keys, "_block", [value], "count", "_up_to"), sizes, keys)
     middle = placed.where("2 * _up_to >= _size AND 2 * (_up_to - count) <= _size")
@@ -143,7 +144,7 @@ def _keep_one(
 def _order_block(rows: DataFrame, order: str) -> str:
     """SQL for a coarser value that sorts like the order column: a number, a text, or a struct ending in one."""
 
-    def coarser(path: str, data_type) -> str:
+    def coarser(path: str, data_type: DataType) -> str:
         if isinstance(data_type, StructType):
             *leading, last = data_type.fields
             parts = [f"{path}.{field.name}" for field in leading] + [coarser(f"{path}.{last.name}", last.dataType)]

@@ -20,7 +20,9 @@ def solve_two_sided(nodes: DataFrame, links: DataFrame, max_iterations: int = 10
     """
     with Scratch(nodes.sparkSession) as scratch:
         links = scratch.save(links.select("node", "hub", "weight", "hub_factor"))
-        state = scratch.save(nodes.selectExpr("*", "0D solution", "target residual", "target / diagonal direction"))
+        state = scratch.save(
+            nodes.selectExpr("*", "0D AS solution", "target AS residual", "target / diagonal AS direction")
+        )
         for _ in range(max_iterations):
             probed = state.join(_received(links, state.select("node", "direction")), "node", "left")
             state, sums = scratch.save_measured(
@@ -31,14 +33,15 @@ def solve_two_sided(nodes: DataFrame, links: DataFrame, max_iterations: int = 10
                 effect_size=F.expr("sum(effect * effect / diagonal)"),
                 curvature=F.expr("sum(direction * effect)"),
             )
-            if not sums.get("n_unsettled"):
+            if sums["n_unsettled"] == 0:
                 return checkpoint(state.select(*nodes.columns, "solution"))
             state = _advance(state, sums)
     raise ArithmeticError(f"The system did not settle within {max_iterations} iterations.")
 
 
 def _received(links: DataFrame, directions: DataFrame) -> DataFrame:
-    hubs = attach(links, directions, ["node"]).groupBy("hub").agg(F.expr("sum(weight * direction * hub_factor) sent"))
+    gathered = attach(links, directions, ["node"]).groupBy("hub")
+    hubs = gathered.agg(F.expr("sum(weight * direction * hub_factor) AS sent"))
     return attach(links, hubs, ["hub"]).groupBy("node").agg(F.expr("sum(weight * sent) AS received"))
 
 

@@ -1,6 +1,7 @@
 """All five stages in one restartable run: listings to people, credits, catalog, reviews and labels."""
 
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,8 @@ from screenlens.sources.workspace import finished_subfolders, mark_finished, out
 def listing_to_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From captured pages to labelled reviews, each stage fed by the one before.
 
-    Every stage has its own folder under ``output_dir``, with its CSV files, its rejects and the table that it
-    hands on. Running again on the same folder keeps the finished stages and redoes the rest.
+    Every stage has its own folder under ``output_dir``, with its CSV files and its rejects; what it hands on
+    lies in ``tables``. Running again on the same folder keeps the finished stages and redoes the rest.
     """
     folder = output_folder(spark, output_dir)
     captures, title_index = read_tables(spark, data_dir, "captured_pages", "title_index")
@@ -56,13 +57,11 @@ def listing_to_sentiment(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _resume(spark: SparkSession, folder: str, stages: dict[str, Callable[..., DataFrame]]) -> DataFrame:
     """Run the stages from the first unfinished one on, and return the last one's table."""
-    finished = set(finished_subfolders(spark, folder))
-    table = None
-    for name, stage in stages.items():
-        target = f"{folder}/{name}"
-        if name in finished:
-            table = spark.read.parquet(f"{target}/table")
-        else:
-            table = write_table(stage(table, target).withColumnRenamed("row_index", "seq"), f"{target}/table")
-            mark_finished(spark, target)
+    finished = finished_subfolders(spark, f"{folder}/tables")
+    kept = list(takewhile(finished.__contains__, stages))
+    table = spark.read.parquet(f"{folder}/tables/{kept[-1]}") if kept else None
+    for name in list(stages)[len(kept) :]:
+        result = stages[name](table, f"{folder}/{name}")
+        table = write_table(result.withColumnRenamed("row_index", "seq"), f"{folder}/tables/{name}")
+        mark_finished(spark, f"{folder}/tables/{name}")
     return table

@@ -27,7 +27,9 @@ def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_filmography_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every profile's film and TV tables, with their cells joined by newlines."""
     rows = extraction.extract_filmography_rows(read_current_pages(spark, data_dir, "profile"))
-    return rows.selectExpr("url", "section", "pos", "name", "size(cells) n_cells", r"array_join(cells, '\n') cells")
+    return rows.selectExpr(
+        "url", "section", "pos", "name", "size(cells) AS n_cells", r"array_join(cells, '\n') AS cells"
+    )
 
 
 def shape_credit_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -47,7 +47,8 @@ def _scores(table: str, text: str, name: str) -> str:
         SELECT seq, length({text}) - length(replace({text}, '!', '')) AS bangs,
                length({text}) - length(replace({text}, '?', '')) AS questions, coalesce(total, 0) AS plain,
                (plain + sign(plain) * (if(bangs > 4, 4, bangs) * 0.292
-                   + CASE WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN questions * 0.18 ELSE 0 END))::DOUBLE AS s
+                   + CASE WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN questions * 0.18 ELSE 0 END)
+               )::DOUBLE AS s
         FROM {table} LEFT JOIN (SELECT seq, sum(v3 * weight) AS total FROM valued GROUP BY seq) USING (seq))
     SELECT seq, round(s / sqrt(s * s + 15), 4) + 0 AS {name}_score,
            CASE WHEN {name}_score >= 0.05 THEN 'positive' WHEN {name}_score <= -0.05 THEN 'negative'

@@ -7,7 +7,7 @@ trace a surprising value in a finished table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.catalog.works import CATALOG_COLUMNS, WORK, first_credits, join_casts
+from screenlens.catalog.works import CATALOG_COLUMNS, SINGLE_VALUES, WORK, first_credits, join_casts
 from screenlens.collection import people
 from screenlens.functions import dates, names, numbers, text, urls
 from screenlens.operators import columns, groups, ordering
@@ -88,8 +88,8 @@ def concat_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_token_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's key beside the single score, amount and year that stand for it."""
-    values = ("critic_score", "audience_score", "box_office", "release_year")
-    return groups.first_item_by_group(fill_missing(spark, data_dir), WORK, "seq", {f"first_{name}": name for name in values})
+    firsts = {f"first_{name}": name for name in SINGLE_VALUES}
+    return groups.first_item_by_group(fill_missing(spark, data_dir), WORK, "seq", firsts)
 
 
 def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

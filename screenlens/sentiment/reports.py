@@ -4,7 +4,7 @@ Every report aggregates before it joins or opens a window, so a title with a thi
 or one row per day, by the time that matters.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.operators.joins import attach
@@ -20,7 +20,7 @@ _POINTS = f"sum(bigint(rint(text_score * {POINTS_PER_SCORE})))"
 QUANTILE_ACCURACY = 1000
 
 
-def polarity_counts() -> list:
+def polarity_counts() -> list[Column]:
     """Aggregates for the number of reviews and its split by the body's polarity."""
     by_polarity = [f"count_if(text_polarity = '{polarity}') AS n_{polarity}" for polarity in POLARITIES]
     return [F.expr(count) for count in ("count(*) AS n_reviews", *by_polarity)]
@@ -75,14 +75,16 @@ def negative_review_bursts(labelled: DataFrame, min_authors: int = 5, days: int
         F.expr("count(*) AS n_authors"), F.expr("count_if(is_negative) AS n_negative")
     )
     before = Window.partitionBy("url").orderBy(F.unix_date("review_date")).rangeBetween(-days, -1)
-    return daily.withColumn("prior_negative", F.zeroifnull(F.sum("n_negative").over(before))).where(
-        f"n_negative >= {min_authors} AND 2 * n_negative > n_authors AND {days} * n_negative >= {factor} * prior_negative"
+    return (
+        daily.withColumn("prior_negative", F.zeroifnull(F.sum("n_negative").over(before)))
+        .where(f"n_negative >= {min_authors} AND 2 * n_negative > n_authors")
+        .where(f"{days} * n_negative >= {factor} * prior_negative")
     )
 
 
 def reviewer_summary(labelled: DataFrame) -> DataFrame:
     """Per author: activity, and ``mean_gap``, how far their scores lie above other authors' on the same titles."""
-    own = checkpoint(_by_author_and_title(labelled, "min(review_date) first_date", "max(review_date) last_date"))
+    own = checkpoint(_by_author_and_title(labelled, "min(review_date) AS first_date", "max(review_date) AS last_date"))
     titles = own.groupBy("url").agg(F.expr("sum(n) AS title_n"), F.expr("sum(points) AS title_points"))
     gap = "points - n * try_divide(title_points - points, title_n - n) AS gap_points"
     return attach(own, titles, ["url"]).selectExpr("*", gap).groupBy("review_author").agg(

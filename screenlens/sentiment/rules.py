@@ -28,7 +28,7 @@ UNIT = "1e10D"
 def score_sql(text: str) -> str:
     """SQL for the score of a text column, rounded to four places; null for a null text."""
     add_word = f"if({valence_of(word_at(0))} IS NULL, units, units + {in_units(_word_value())})"
-    total = f"aggregate(sequence(0, size(words)), 0L, (units, i) -> {add_word})"
+    total = f"aggregate(sequence(0, array_size(words)), 0L, (units, i) -> {add_word})"
     return over_tokens(tokens_of(text), normalised(total, text))
 
 

@@ -39,11 +39,11 @@ def learned_lexicon(judged: DataFrame, lexicon: DataFrame, min_reviews: int = 10
     tokens = judged.where("polarity IN ('positive', 'negative')").selectExpr(
         "polarity", f"explode(array_append(array_distinct({_WORDS}), string(NULL))) AS token"
     )
-    counts = checkpoint(
-        tokens.groupBy("token")
-        .agg(F.expr("count_if(polarity = 'positive') n_positive"), F.expr("count_if(polarity = 'negative') n_negative"))
-        .where(f"token IS NULL OR n_positive + n_negative >= {min_reviews}")
+    counts = tokens.groupBy("token").agg(
+        F.expr("count_if(polarity = 'positive') AS n_positive"),
+        F.expr("count_if(polarity = 'negative') AS n_negative"),
     )
+    counts = checkpoint(counts.where(f"token IS NULL OR n_positive + n_negative >= {min_reviews}"))
     prior_odds = counts.where("token IS NULL").selectExpr("(n_positive + 2) / (n_negative + 2)").scalar()
     unlisted = counts.where("token IS NOT NULL").join(lexicon, "token", "left_anti")
     return unlisted.withColumn("learned_valence", F.ln(F.expr("(n_positive + 1) / (n_negative + 1)") / prior_odds))

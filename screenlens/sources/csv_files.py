@@ -48,7 +48,7 @@ def read_written_csv(
 
 
 def scan_records(spark: SparkSession, folder: str, layout: Layout, name_by: str = "file_path") -> DataFrame:
-    """Read every record of every file under the folder as text, and judge it against the layout.
+    """Read every record of every file under the folder as text, and check it against the layout.
 
     Besides the layout's columns, where empty fields are null, each record gets:
 

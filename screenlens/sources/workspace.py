@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from screenlens.sources.tables import write_table
 
@@ -72,6 +73,11 @@ class Scratch:
         saved = self.save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
         return saved, observation.get
 
+    def save_counted(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Like ``save``, and also count the rows that meet an SQL condition."""
+        saved, measures = self.save_measured(rows, n_rows=F.count_if(F.expr(condition)))
+        return saved, measures["n_rows"]
+
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents on any file system that Spark can reach."""

@@ -27,7 +27,7 @@ class CrawlHealth(StreamJob):
         self._hours = KeyedTable(spark, f"{folder}/hours", schema, ["host", "hour_start"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        counts = [F.expr(f"count_if({OUTCOME} = '{outcome}') AS n_{outcome}") for outcome in ("ok", "missing", "failed")]
+        counts = [F.expr(f"count_if({OUTCOME} = '{name}') AS n_{name}") for name in ("ok", "missing", "failed")]
         hours = arrivals.groupBy(host_of("url").alias("host"), slot_start("fetched_at", 60).alias("hour_start"))
         return _updates_into(self._hours, hours.agg(*counts))
 
@@ -96,8 +96,9 @@ class ReviewFetchLag(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fetch = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
+        lag = f"{fetch}, reviews_page_id BIGINT, lag_micros BIGINT"
         self._fetches = AppendedTable(spark, f"{folder}/fetches", f"{fetch}, is_title BOOLEAN")
-        self._lags = KeyedTable(spark, f"{folder}/lags", f"{fetch}, reviews_page_id BIGINT, lag_micros BIGINT", ["page_id"])
+        self._lags = KeyedTable(spark, f"{folder}/lags", lag, ["page_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         fetches = arrivals.where("status = 200 AND page_kind IN ('title', 'reviews')").selectExpr(

@@ -49,10 +49,12 @@ class StreamJob(ABC):
         rows = read_table(self.spark, data_dir, self.table).select(*self.columns)
         inbox = f"{self.folder}/inbox"
         delivered = finished_subfolders(self.spark, inbox)
+        pending = [number for number in range(1, N_DELIVERIES + 1) if f"backfill-{number}" not in delivered]
         delivery_of_row = f"width_bucket(hash({self.columns[0]}), {-(2**31)}, {2**31}, {N_DELIVERIES})"
-        for number in range(1, N_DELIVERIES + 1):
-            if (name := f"backfill-{number}") not in delivered:
-                write_table(rows.where(f"{delivery_of_row} = {number}"), f"{inbox}/{name}")
-                mark_finished(self.spark, f"{inbox}/{name}")
+        for number in pending:
+            write_table(rows.where(f"{delivery_of_row} = {number}"), f"{inbox}/backfill-{number}")
+            mark_finished(self.spark, f"{inbox}/backfill-{number}")
+            self.start(inbox).awaitTermination()
+        if not pending:
             self.start(inbox).awaitTermination()
         return self.result()

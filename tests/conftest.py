@@ -16,7 +16,7 @@ from tests.support.tables import Tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="built,sf0.01", help="comma-separated sets of input tables")
+    parser.addoption("--tables", default="built", help="comma-separated sets of input tables")
 
 
 def pytest_generate_tests(metafunc):

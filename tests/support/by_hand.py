@@ -222,7 +222,8 @@ def review_run(tables: Tables, **replaced: list[tuple]) -> tuple[list[dict], lis
             "no_reviews": reviews.get(target),
             "completed": False,
         }
-        visits.append((next(step for step, passed in steps.items() if not passed), target if target in reviews else None))
+        outcome = next(step for step, passed in steps.items() if not passed)
+        visits.append((outcome, target if target in reviews else None))
     return [row for url in {url for _, url in visits if url} for row in reviews[url]], visits
 
 
@@ -237,7 +238,8 @@ def merged(stored: dict, incoming: dict, values: tuple[str, ...]) -> list[dict]:
 
 def current_files(tables: Tables) -> list[dict]:
     """The latest save of each path, in path order, with its ``records`` and its data set's ``header``."""
-    saves = grouped(sorted(tables.rows("csv_exports"), key=itemgetter("written_at", "file_id")), itemgetter("file_path"))
+    oldest_first = sorted(tables.rows("csv_exports"), key=itemgetter("written_at", "file_id"))
+    saves = grouped(oldest_first, itemgetter("file_path"))
     return [
         file | {
             "n_saves": len(earlier) + 1,
@@ -251,8 +253,9 @@ def current_files(tables: Tables) -> list[dict]:
 def sound_records(tables: Tables, dataset: str, missing: Iterable[str] = ()) -> list[dict]:
     rows = []
     for file in current_files(tables):
-        if file["dataset"] == dataset and file["records"][:1] == [file["header"]]:
-            sound = [record for record in file["records"] if len(record) == len(file["header"]) and record != file["header"]]
+        header = file["header"]
+        if file["dataset"] == dataset and file["records"][:1] == [header]:
+            sound = [record for record in file["records"] if len(record) == len(header) and record != header]
             for pos, record in enumerate(sound):
                 values = [None if field in missing else field for field in record]
                 rows.append({"file_path": file["file_path"], "pos": pos} | dict(zip(BY_DATASET[dataset], values)))

@@ -8,8 +8,10 @@ import io
 import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from html import escape
 
+from screenlens.functions.urls import PROFILE_BASE_URL
 from screenlens.sources.layouts import BY_DATASET
 
 FOOTER = "found this helpful. Was this review helpful? Sign in to vote. Permalink"
@@ -20,7 +22,11 @@ NAMES = [
     "Di Poe", "Ed Orr", "Flo Ash", "None",
 ]
 SLUGS = ["ann_lee", "zoë_weiß", "søren_þór", "ann_jr.", "bo__ray", "анна_ли", "ann_o’day", "vệ_ann", "Æon_Ø", "cy", ""]
-PROFILE_PATHS = ["ann_lee", "zoe_weiss", "soren_thor", "ann_jr.", "bo__ray", "анна_ли", "ve_ann", "Æon_Ø", "", "unlisted"]
+PROFILE_PATHS = [
+    "ann_lee", "zoe_weiss", "soren_thor", "ann_jr.", "bo__ray", "анна_ли", "ve_ann", "Æon_Ø", "", "unlisted",
+]
+PICTURES = ["a.png", "", "Not Available", None]
+CAST_LISTS = ["Ann Lee, Cy", "Al Roe, Jr.", "Cy", ", Cy", None]
 TITLES = ["Harbor", "HARBOR", " Harbor", "Harbour!", "Café, Night", 'The "Lantern"', "Lantern 2", "映画", "?!", "", None]
 SCORES = ["90%", "90%", "45%", "100%", "101%", "007%", "No Score Yet", "9%\n", "80%, 70%", "80%", "", None]
 AMOUNTS = [
@@ -48,7 +54,8 @@ WORDS = [
 GAPS = [" "] * 8 + ["  ", "\n", "\t", "\xa0", "\r\n", "\N{EM SPACE}"]
 
 START = datetime(2024, 3, 1, 22, tzinfo=UTC)
-TITLE_URLS = [f"https://films.example/title/t{number}" for number in range(9)]
+FILMS = "https://films.example"
+TITLE_URLS = [f"{FILMS}/title/t{number}" for number in range(9)]
 
 
 def odd_tables(seed: int = 20) -> dict[str, list[tuple]]:
@@ -59,11 +66,9 @@ def odd_tables(seed: int = 20) -> dict[str, list[tuple]]:
         "captured_pages": builder.captured_pages(),
         "csv_exports": builder.csv_exports(),
         "people": builder.with_ids([(slug,) for slug in [*SLUGS, *SLUGS[:3], "gone", "blocked", "new", None]]),
-        "person_profiles": builder.draw(60, ["a.png", "", "Not Available", None], [*NAMES, "", None], BIRTHDAYS, PLACES),
+        "person_profiles": builder.draw(60, PICTURES, [*NAMES, "", None], BIRTHDAYS, PLACES),
         "credits": builder.credits(),
-        "titles": builder.draw(
-            45, TITLES, ["Ann Lee, Cy", "Al Roe, Jr.", "Cy", ", Cy", None], SCORES[:3], SCORES, ["A", None], AMOUNTS[:3], YEARS
-        ),
+        "titles": builder.draw(45, TITLES, CAST_LISTS, SCORES[:3], SCORES, ["A", None], AMOUNTS[:3], YEARS),
         "title_index": [
             row[1:]
             for row in builder.draw(
@@ -125,22 +130,23 @@ class _Builder(random.Random):
         return self.with_ids(rows + rows[:15] + [(None,) * 6])
 
     def captured_pages(self) -> list[tuple]:
-        pages = [(f"https://films.example/list?page={page}", "listing", lambda page=page: self.listing(page)) for page in range(9)]
-        pages += [(f"https://critics.example/celebrity/{path}", "profile", self.profile) for path in PROFILE_PATHS]
-        pages += [(url, "search", self.search) for url in ("https://films.example/find?a", "https://films.example", "local")]
+        pages = [(f"{FILMS}/list?page={page}", "listing", partial(self.listing, page)) for page in range(9)]
+        pages += [(PROFILE_BASE_URL + path, "profile", self.profile) for path in PROFILE_PATHS]
+        pages += [(url, "search", self.search) for url in (f"{FILMS}/find?a", FILMS, "local")]
         for url in TITLE_URLS[:-1]:
             reviews_url = url + self.choice(["/reviews/?ref_=tt_ql_urv", "/reviews/?ref_=tt_ql_urv", "/reviews"])
-            pages += [(url, "title", lambda link=reviews_url: self.title(link)), (reviews_url, "reviews", self.reviews_page)]
+            pages += [(url, "title", partial(self.title, reviews_url)), (reviews_url, "reviews", self.reviews_page)]
         rows = []
         for url, kind, render in pages:
             html = render()
             for status in [200, *self.choices([200, 200, 200, 404, 429, 503, None], k=self.randrange(7))]:
                 html = render() if self.random() < 0.4 else html
-                delivered = self.choices([html, html[: html.rfind(">", 0, len(html) * 2 // 3) + 1], "", None], [30, 2, 1, 1])[0]
+                cut_off = html[: html.rfind(">", 0, len(html) * 2 // 3) + 1]
+                delivered = self.choices([html, cut_off, "", None], [30, 2, 1, 1])[0]
                 moment = START + timedelta(minutes=10 * self.randrange(16), microseconds=self.choice([0, 0, 1]))
                 rows.append((url, status, delivered, kind if self.random() < 0.97 else "search", moment))
-        rows += [("https://critics.example/celebrity/gone", status, "", "profile", START) for status in (404, 500)]
-        rows += [("https://critics.example/celebrity/blocked", status, None, "profile", START) for status in (429, None)]
+        rows += [(PROFILE_BASE_URL + "gone", status, "", "profile", START) for status in (404, 500)]
+        rows += [(PROFILE_BASE_URL + "blocked", status, None, "profile", START) for status in (429, None)]
         return self.with_ids(rows + rows[:5])
 
     def page(self, decoy: str, body: str) -> str:
@@ -163,17 +169,19 @@ class _Builder(random.Random):
         def table(section: str) -> str:
             rows = ""
             for _ in range(self.randrange(6)):
-                cells = [self.choice(values) or "" for values in (SCORES[:3], SCORES, TITLES, ["Mia", "A,\n B"], AMOUNTS, YEARS, ["x"])]
+                columns = (SCORES[:3], SCORES, TITLES, ["Mia", "A,\n B"], AMOUNTS, YEARS, ["x"])
+                cells = [self.choice(values) or "" for values in columns]
                 end = self.choice(["</td>", "</TD>", ""])
                 kept = self.choice([cells[:6], cells[:6], cells[:4] + cells[5:6], cells, cells[:2], []])
                 rows += "<tr><th>#</th>" + "".join(f"<td>\n&nbsp;<b>{escape(cell)}</b> {end}" for cell in kept)
             body = self.choice(["<thead><tr><td>Head</thead><tbody>{}</tbody><tbody><tr><td>Second</tbody>", "{}"])
             return f'<TABLE DATA-QA="celebrity-filmography-{section}">{body.format(rows)}</table>'
 
+        names, gaps = ["Ann Lee", "Cy", "Al Roe, Jr.", "Zoë Weiß", ""], [" ", "\n  ", "\n"]
         parts = [
             f"<img class='lazy celebrity-bio__hero-img' {self.sometimes('data-src="/a.png?x=1&amp;y=2"')}>",
-            f"<h1 class='wide celebrity-bio__h1'>\n {escape(self.choice(['Ann Lee', 'Cy', 'Al Roe, Jr.', 'Zoë Weiß', '']))} </h1>",
-            f"<div><p data-qa=celebrity-bio-bday>\n Birthday:{self.choice([' ', '\n  ', '\n'])}{self.choice(BIRTHDAYS[:6])}",
+            f"<h1 class='wide celebrity-bio__h1'>\n {escape(self.choice(names))} </h1>",
+            f"<div><p data-qa=celebrity-bio-bday>\n Birthday:{self.choice(gaps)}{self.choice(BIRTHDAYS[:6])}",
             f"<p data-qa='celebrity-bio-birthplace'><b>Birthplace:</b>\n {self.choice(PLACES[:3])}<br></p></div>",
             table("movies"),
             table("tv"),
@@ -187,15 +195,17 @@ class _Builder(random.Random):
         return self.page("<p>", self.sometimes(person) + self.sometimes(title))
 
     def title(self, reviews_url: str) -> str:
-        href = self.choice([reviews_url, reviews_url.removeprefix("https://films.example")] * 4 + ["/nowhere", ""])
+        href = self.choice([reviews_url, reviews_url.removeprefix(FILMS)] * 4 + ["/nowhere", ""])
         items = f'<li><a href="/cast">Cast</a><li><a href="{href}">Reviews</a><li><a href="/notes">Notes</a>'
         return self.page("<p>", self.sometimes(f'<div class="sc-f4578077-5 cOGCSE"><ul>{items}</ul></div>'))
 
     def reviews_page(self) -> str:
+        authors = ["author1", "author2", "newcomer", "NA", ""]
+
         def review() -> str:
             parts = [
                 f'<a class="title"> {escape(self.prose(3))}<br>{self.sometimes("too", 0.3)}</a>',
-                f'<span class="display-name-link"><a>{self.choice(["author1", "author2", "newcomer", "NA", ""])}</a></span>',
+                f'<span class="display-name-link"><a>{self.choice(authors)}</a></span>',
                 f'<span class="review-date">{self.choice(REVIEW_DATES)}</span>',
                 f'<div class="content"><p>{escape(self.prose(8))} <br/> <br/><p>good<script>bad</script></div>',
             ]
@@ -205,7 +215,8 @@ class _Builder(random.Random):
         head = self.sometimes('<div class="parent"><h3><a> Harbor\n</a></h3></div>')
         head += self.sometimes(f'<div class="list header"><div><span>{counter}</span></div></div>')
         listed = "".join(review() for _ in range(self.choice([0, 2, 4, 6, 6, 8, 270])))
-        return self.page('<a class="title">Decoy</a>', f'<div id="main">{head}{listed}</div><div class="review-container"></div>')
+        body = f'<div id="main">{head}{listed}</div><div class="review-container"></div>'
+        return self.page('<a class="title">Decoy</a>', body)
 
     def csv_exports(self) -> list[tuple]:
         fields = ["", "None", " None", "nan", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "#1", " zoë_weiß "]
@@ -223,7 +234,8 @@ class _Builder(random.Random):
                     quoting = self.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL])
                     csv.writer(text, lineterminator=self.choice(["\n", "\r\n"]), quoting=quoting).writerow(record)
                 whole = text.getvalue()
-                saved = [whole, "", "\n" + whole, whole.rstrip("\r\n"), whole + "1," * (len(header) - 1) + '"open\nend', whole, whole]
+                open_quote = whole + "1," * (len(header) - 1) + '"open\nend'
+                saved = [whole, "", "\n" + whole, whole.rstrip("\r\n"), open_quote, whole, whole]
                 path = f"saved/{dataset}/{['é 1', '_2', '3%', '10', 'a/4', '5', '6'][number]}.csv"
                 rows += [(dataset, path, START, saved[number]), (dataset, path, START - timedelta(number), "earlier")]
         return self.with_ids(rows + [("people", "saved/reviews/6.csv", START + timedelta(1), ",actors\n1,moved\n")])

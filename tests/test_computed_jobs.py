@@ -32,7 +32,8 @@ def test_components(spark, tables):
     for person in sorted(set().union(*casts)):
         if person not in expected:
             members = distances_from(person, casts)
-            expected |= {name: {"person": name, "component": person, "component_size": len(members)} for name in members}
+            for name in members:
+                expected[name] = {"person": name, "component": person, "component_size": len(members)}
     assert_same_rows(network.costar_components(spark, tables.folder), list(expected.values()))
 
 
@@ -90,8 +91,8 @@ def test_fuzzy_title_matches(spark, tables):
 def test_bias_adjusted_scores(spark, tables):
     reviews = tables.query(SCORED_REVIEWS_SQL).to_pylist()
     overall = sum(row["text_score"] for row in reviews) / max(len(reviews), 1)
-    place = {}
-    effects = [[place.setdefault((side, row[side]), len(place)) for side in ("url", "review_author")] for row in reviews]
+    place, sides = {}, ("url", "review_author")
+    effects = [[place.setdefault((side, row[side]), len(place)) for side in sides] for row in reviews]
     normal, target = 5 * np.eye(len(place)), np.zeros(len(place))
     for pair, row in zip(effects, reviews):
         normal[np.ix_(pair, pair)] += 1
@@ -114,7 +115,8 @@ def test_bias_adjusted_scores(spark, tables):
 def test_score_quantiles(spark, tables):
     reviews = grouped(tables.query(SCORED_REVIEWS_SQL).to_pylist(), itemgetter("url"))
     rows = rows_of(sentiment.approx_sentiment_quantiles(spark, tables.folder))
-    assert sorted((row["url"], row["n_reviews"]) for row in rows) == sorted((url, len(own)) for url, own in reviews.items())
+    counts = [(url, len(own)) for url, own in reviews.items()]
+    assert sorted(map(itemgetter("url", "n_reviews"), rows)) == sorted(counts)
     for row in rows:
         scores = sorted(review["text_score"] for review in reviews[row["url"]])
         for percent in (10, 50, 90):

@@ -15,7 +15,8 @@ def test_reviews_with_missing_values_as_null(spark, tables):
 
 
 def test_catalog_columns_as_raw_text(spark, tables):
-    expected = [row | {"lead_name": row["cast_list"].partition(", ")[0]} for row in by_hand.sound_records(tables, "titles")]
+    records = by_hand.sound_records(tables, "titles")
+    expected = [row | {"lead_name": row["cast_list"].partition(", ")[0]} for row in records]
     assert_same_rows(files.scan_csv_columns(spark, tables.folder), expected)
 
 

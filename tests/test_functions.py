@@ -24,7 +24,9 @@ CASES = {
         "Jul 9, 1956": date(1956, 7, 9), " jul\xa0 09,\n1956": date(1956, 7, 9), "1956-07-09": None,
         "July 9, 1956": None, "Feb 30, 1956": None, "Not Available": None, "Jul 9,1956": None,
     },
-    dates.parse_stored_birth_date: {" 1956-07-09\t": date(1956, 7, 9), "Jul 9, 1956": date(1956, 7, 9), "1956-07": None},
+    dates.parse_stored_birth_date: {
+        " 1956-07-09\t": date(1956, 7, 9), "Jul 9, 1956": date(1956, 7, 9), "1956-07": None,
+    },
     numbers.parse_percent: {"90%": 90, "0%": 0, "100%": 100, "101%": None, "90": None, " 90%": None, "0090%": None},
     numbers.parse_dollars: {
         "$5.2M": 5_200_000, "$4,210": 4210, "$1.1B": 1_100_000_000, "$0.5": 1, "$0.49999999999999": 0,
@@ -48,7 +50,9 @@ CASES = {
         f"12 out of 34 {FOOTER.replace('.', '!')}5 out of 6 {FOOTER}": "  ",
         f"3 out of 4 {FOOTER.replace('.', chr(10))}": f"3 out of 4 {FOOTER.replace('.', chr(10))}",
     },
-    urls.canonical_title_url: {"/title/t1/reviews/?ref_=tt_ql_urv": "/title/t1", "/title/t1/reviews": "/title/t1/reviews"},
+    urls.canonical_title_url: {
+        "/title/t1/reviews/?ref_=tt_ql_urv": "/title/t1", "/title/t1/reviews": "/title/t1/reviews",
+    },
     urls.host_of: {"https://A.example:80/x://y": "A.example:80", "http://a?b": "a?b", "a.example/x": ""},
 }
 

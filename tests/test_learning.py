@@ -37,7 +37,8 @@ class TestClassifier:
         majority = max(Counter(row["label_polarity"] for row in tested).values()) / len(tested)
         assert accuracy > majority + 0.1
         assert report_in(tmp_path) == {"n_test": len(tested), "accuracy": accuracy, "majority_share": majority}
-        again = PipelineModel.load(f"{tmp_path}/model").transform(clean_reviews(read_table(spark, sample.folder, "reviews")))
+        cleaned = clean_reviews(read_table(spark, sample.folder, "reviews"))
+        again = PipelineModel.load(f"{tmp_path}/model").transform(cleaned)
         assert_same_rows(again.select("seq", "predicted_polarity"), rows)
 
     def test_every_complete_review_gets_a_split_and_a_label(self, spark, built):
@@ -45,7 +46,8 @@ class TestClassifier:
         expected = built.query(
             f"""SELECT seq, polarity AS label_polarity,
                        CASE held_out WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'unlabelled' END AS split_name
-                FROM ({COMPLETE_REVIEWS_SQL}) LEFT JOIN review_labels ON seq = review_seq AND polarity IN {POLARITIES}"""
+                FROM ({COMPLETE_REVIEWS_SQL})
+                     LEFT JOIN review_labels ON seq = review_seq AND polarity IN {POLARITIES}"""
         )
         assert_same_rows(result.drop("predicted_polarity"), expected.to_pylist())
         assert {row["predicted_polarity"] for row in rows_of(result)} <= set(POLARITIES)
@@ -56,12 +58,14 @@ class TestClassifier:
     )
     def test_held_out_labels_are_never_learned(self, spark, make_tables, judgements, expected):
         tables = make_tables(reviews=[review(1, "dull dull"), review(2, "?")], review_labels=judgements)
-        assert [row.predicted_polarity for row in learning.sentiment_classifier(spark, tables.folder).collect()] == [expected] * 2
+        rows = learning.sentiment_classifier(spark, tables.folder).collect()
+        assert [row.predicted_polarity for row in rows] == [expected] * 2
 
 
 class TestAudienceModel:
     def test_it_beats_the_training_mean(self, spark, sample, tmp_path):
-        splits = grouped(rows_of(learning.audience_score_model(spark, sample.folder, tmp_path)), itemgetter("split_name"))
+        rows = rows_of(learning.audience_score_model(spark, sample.folder, tmp_path))
+        splits = grouped(rows, itemgetter("split_name"))
         mean = sum(row["audience_pct"] for row in splits["train"]) / len(splits["train"])
         actual, predicted = zip(*map(itemgetter("audience_pct", "predicted_pct"), splits["test"]))
         rmse, baseline = (math.dist(actual, guess) / len(actual) ** 0.5 for guess in (predicted, [mean] * len(actual)))
@@ -70,7 +74,8 @@ class TestAudienceModel:
 
     def test_every_work_gets_a_split_and_a_percentage(self, spark, built):
         result = learning.audience_score_model(spark, built.folder)
-        split = "CASE WHEN audience_pct + title_year IS NULL THEN 'unlabelled' WHEN title_year < 2015 THEN 'train' ELSE 'test' END"
+        split = """CASE WHEN audience_pct + title_year IS NULL THEN 'unlabelled'
+                        WHEN title_year < 2015 THEN 'train' ELSE 'test' END"""
         expected = built.query(f"SELECT *, {split} AS split_name FROM ({TYPED_TITLES_SQL})")
         assert_same_rows(result.drop("predicted_pct"), expected.to_pylist())
         assert all(0 <= row["predicted_pct"] <= 100 for row in rows_of(result))
@@ -109,7 +114,8 @@ class TestRecommendations:
     def test_it_beats_the_most_popular_titles(self, spark, sample, tmp_path):
         held_out, learned, counts = self.split(sample)
         popular = sorted(counts, key=lambda url: (-counts[url], url))
-        baseline = sum(url in [other for other in popular if other not in learned[author]][:10] for author, url in held_out.items())
+        unseen = {author: [url for url in popular if url not in learned[author]] for author in held_out}
+        baseline = sum(url in unseen[author][:10] for author, url in held_out.items())
         rows = rows_of(learning.title_recommendations(spark, sample.folder, tmp_path))
         hits = sum(held_out[row["review_author"]] == row["url"] for row in rows)
         assert hits > 1.3 * baseline
@@ -123,7 +129,8 @@ class TestTopics:
         draw = random.Random(1)
         texts = [" ".join(["the film was about", *draw.sample(sorted(themes[n % 4]), 3)]) for n in range(400)]
         tables = make_tables(reviews=[review(n, text, url=str(n % 40)) for n, text in enumerate(texts)])
-        mixes = grouped(rows_of(review_topics(read_table(spark, tables.folder, "reviews"), n_topics=8)), itemgetter("url"))
+        reviews = read_table(spark, tables.folder, "reviews")
+        mixes = grouped(rows_of(review_topics(reviews, n_topics=8)), itemgetter("url"))
         assert len(mixes) == 40
         for url, mix in mixes.items():
             leading = max(mix, key=itemgetter("share"))

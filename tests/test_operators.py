@@ -67,9 +67,9 @@ def test_first_row_and_top_rows_of_each_group(frame, rows):
 
 def test_lists_keep_their_order_across_blocks(frame, rows):
     joined = concat_by_group(frame, ["key"], "seq", {"listed": "string(value)"}, ["value"], {"n": "1"}, "|")
-    assert set(joined.select("seq", "key", "value", "listed", "n").collect()) == {
-        (*own[0], "|".join(str(row[2]) for row in own), len(own)) for own in grouped(sorted(rows), itemgetter(1)).values()
-    }
+    groups = grouped(sorted(rows), itemgetter(1)).values()
+    expected = {(*own[0], "|".join(str(row[2]) for row in own), len(own)) for own in groups}
+    assert set(joined.select("seq", "key", "value", "listed", "n").collect()) == expected
 
 
 @pytest.mark.parametrize(("column", "place"), [("seq", 0), ("value", 2)])
@@ -79,8 +79,9 @@ def test_median_is_exact(frame, rows, column, place):
 
 
 def test_parallel_lists_stop_at_the_shortest(spark):
-    lists = spark.createDataFrame([(1, [1, 2], [3, 4]), (2, [5, 6], [7]), (3, None, [8])], "id INT, a ARRAY<INT>, b ARRAY<INT>")
-    assert sorted(zip_by_position(lists, ["a", "b"]).collect()) == [(1, 0, 1, 3, True), (1, 1, 2, 4, True), (2, 0, 5, 7, False)]
+    lists = [(1, [1, 2], [3, 4]), (2, [5, 6], [7]), (3, None, [8])]
+    zipped = zip_by_position(spark.createDataFrame(lists, "id INT, a ARRAY<INT>, b ARRAY<INT>"), ["a", "b"])
+    assert sorted(zipped.collect()) == [(1, 0, 1, 3, True), (1, 1, 2, 4, True), (2, 0, 5, 7, False)]
 
 
 def test_merge_actions(spark):
@@ -138,18 +139,24 @@ class TestOverlap:
 
 
 class TestGraphs:
+    @staticmethod
+    def members(groups):
+        return sorted(sorted(row.node for row in group) for group in groups)
+
     def test_components_of_long_chains(self, spark):
         chains = spark.range(300).where("id != 199").selectExpr("id AS a", "id + 1 AS b")
         components = grouped(connected_components(chains).collect(), itemgetter(1)).values()
-        assert sorted(sorted(node for node, _ in own) for own in components) == [list(range(200)), list(range(200, 301))]
+        assert self.members(components) == [list(range(200)), list(range(200, 301))]
 
     def test_distances_around_a_ring(self, spark):
-        links = spark.range(13).selectExpr("id AS hub", "explode(array(id, (id + 1) % 13)) AS node")
+        links = spark.range(19).selectExpr("id AS hub", "explode(array(id, (id + 1) % 19)) AS node")
         distances = hop_distances(links, spark.range(1).toDF("node"))
-        assert dict(distances.collect()) == {node: min(node, 13 - node) for node in range(13)}
+        assert dict(distances.collect()) == {node: min(node, 19 - node) for node in range(19)}
 
     def test_a_walk_of_thousands_that_ends_in_a_cycle(self, spark):
-        chain = spark.range(3000).selectExpr("id AS node", "if(id = 2999, 1500, id + 1) AS next", "id IN (2, 2900) is_start")
+        chain = spark.range(3000).selectExpr(
+            "id AS node", "if(id = 2999, 1500, id + 1) AS next", "id IN (2, 2900) AS is_start"
+        )
         expected = [(0, None, None), (1, None, None)]
         expected += [(node, 2, node - 2) for node in range(2, 1500)]
         expected += [(node, 2900, (node - 2900) % 1500) for node in range(1500, 3000)]
@@ -158,9 +165,10 @@ class TestGraphs:
     def test_planted_circles_survive_a_hub_that_spans_them(self, spark):
         draw = random.Random(2)
         pairs = {(node, 0) for node in draw.sample(range(120), 50)}
-        pairs |= {(node, 1 + hub) for hub in range(120) for node in draw.sample(range(hub % 8 * 15, hub % 8 * 15 + 15), 7)}
+        planted = [list(range(first, first + 15)) for first in range(0, 120, 15)]
+        pairs |= {(node, 1 + hub) for hub in range(120) for node in draw.sample(planted[hub % 8], 7)}
         node_degree, hub_degree = Counter(node for node, _ in pairs), Counter(hub for _, hub in pairs)
         rows = [(node, hub, node_degree[node], hub_degree[hub]) for node, hub in pairs]
         found = find_communities(spark.createDataFrame(rows, ["node", "hub", "node_degree", "hub_degree"]))
         circles = grouped(found.collect(), itemgetter("label")).values()
-        assert sorted(sorted(row.node for row in own) for own in circles) == [list(range(n, n + 15)) for n in range(0, 120, 15)]
+        assert self.members(circles) == planted

@@ -84,7 +84,8 @@ def test_every_credit_is_clean_or_quarantined(spark, built, tmp_path):
 
 def test_bad_files_and_records_are_quarantined(spark, make_tables, tmp_path):
     # Deliberately damaged files, made up for this test.
-    texts = {"joined": f"{CREDITS}\n0,a,b,T,c,d,e,P\n1,short\n{CREDITS}\n{',' * 8}\n", "wrong": ",0,1\n0,a,b\n", "empty": ""}
+    joined = f"{CREDITS}\n0,a,b,T,c,d,e,P\n1,short\n{CREDITS}\n{',' * 8}\n"
+    texts = {"joined": joined, "wrong": ",0,1\n0,a,b\n", "empty": ""}
     exports = [(number, "credits", path, 0, text) for number, (path, text) in enumerate(texts.items())]
     assert files.title_catalog_from_csv(spark, make_tables(csv_exports=exports).folder, tmp_path).count() == 1
     assert set(spark.read.parquet(f"{tmp_path}/quarantine").select("file_path", "record_no", "verdict").collect()) == {
@@ -98,7 +99,8 @@ def test_scanning_a_plain_folder_with_huge_records(spark, tmp_path):
     quoted = '"' + cast.replace('"', '""') + '"'
     (tmp_path / "people.csv").write_text(f"{PEOPLE}\n1,{quoted}\n2,{cast}\n{quoted}\n4,last")
     records = scan_records(spark, str(tmp_path), layouts.PEOPLE)
-    assert [row.verdict for row in records.orderBy("record_no").collect()] == ["header", "sound", "wide", "short", "sound"]
+    verdicts = [row.verdict for row in records.orderBy("record_no").collect()]
+    assert verdicts == ["header", "sound", "wide", "short", "sound"]
     assert sorted(sound_rows(records, layouts.PEOPLE).select("pos", "slug").collect()) == [(0, cast), (1, "last")]
 
 

@@ -27,9 +27,9 @@ def test_people_directory(spark, tables):
 def test_slug_collisions(spark, tables):
     names = [row["name"] for row in by_hand.listing_names(tables)]
     expected = [
-        {"slug": slug, "n_names": len(set(listed)), "n_listed": len(listed), "name_list": " | ".join(sorted(set(listed)))}
+        {"slug": slug, "n_names": len(distinct), "n_listed": len(listed), "name_list": " | ".join(distinct)}
         for slug, listed in grouped(names, lambda name: by_hand.folded(by_hand.slug_of(name))).items()
-        if len(set(listed)) > 1
+        if len(distinct := sorted(set(listed))) > 1
     ]
     assert_same_rows(pages.slug_collisions(spark, tables.folder), expected)
 
@@ -111,8 +111,9 @@ def test_authors_and_dates_by_place(spark, tables):
     expected = []
     for page in current(tables, "reviews"):
         authors, dates = page["tree"].select(by_hand.AUTHORS), page["tree"].select(by_hand.DATES)
+        aligned = len(authors) == len(dates)
         expected += [
-            page | {"pos": pos, "review_author": author.shown(), "date_text": day.shown(), "aligned": len(authors) == len(dates)}
+            page | {"pos": pos, "review_author": author.shown(), "date_text": day.shown(), "aligned": aligned}
             for pos, (author, day) in enumerate(zip(authors, dates))
         ]
     assert_same_rows(steps.zip_by_position(spark, tables.folder), expected)
@@ -157,10 +158,11 @@ def test_layout_drift(spark, tables):
         return not all(map(page["tree"].first, required[page["page_kind"]]))
 
     expected = []
-    for (kind, day), seen in grouped(fetched(tables), lambda page: (page["page_kind"], page["fetched_at"].date())).items():
-        if kind != "search":
-            counts = {"n_pages": len(seen), "n_broken": sum(map(is_broken, seen))}
-            expected.append({"page_kind": kind, "fetch_date": day, "broken_share": counts["n_broken"] / len(seen)} | counts)
+    watched = [page for page in fetched(tables) if page["page_kind"] != "search"]
+    for (kind, day), seen in grouped(watched, lambda page: (page["page_kind"], page["fetched_at"].date())).items():
+        n_broken = sum(map(is_broken, seen))
+        counts = {"n_pages": len(seen), "n_broken": n_broken, "broken_share": n_broken / len(seen)}
+        expected.append({"page_kind": kind, "fetch_date": day} | counts)
     assert_same_rows(pages.layout_drift_report(spark, tables.folder), expected)
 
 
@@ -177,13 +179,15 @@ def test_review_merge(spark, tables, tmp_path):
     saved = sorted(tables.rows("reviews"), key=itemgetter("seq"))
     collected = sorted(by_hand.review_run(tables)[0], key=itemgetter("page_url", "pos"), reverse=True)
     stored, incoming = ({key(row): row for row in rows if all(key(row))} for rows in (saved, collected))
-    assert_same_rows(merges.upsert_reviews(spark, tables.folder, tmp_path), by_hand.merged(stored, incoming, by_hand.REVIEW))
+    expected = by_hand.merged(stored, incoming, by_hand.REVIEW)
+    assert_same_rows(merges.upsert_reviews(spark, tables.folder, tmp_path), expected)
     keyless = [row for row in saved + collected if not all(key(row))]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select(*by_hand.REVIEW), keyless)
 
 
 def test_streamed_reviews(spark, tables):
-    expected = [row for page in fetched(tables) if page["page_kind"] == "reviews" for row in by_hand.stored_reviews_of(page)]
+    captures = [page for page in fetched(tables) if page["page_kind"] == "reviews"]
+    expected = [row for page in captures for row in by_hand.stored_reviews_of(page)]
     assert_same_rows(streams.ingest_incremental(spark, tables.folder), expected)
 
 

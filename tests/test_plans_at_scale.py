@@ -46,7 +46,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, p
 def test_a_work_with_everyone_in_it_is_not_paired_up(spark):
     """Pairing the casts of the two shows would make forty billion rows."""
     people = 200_000
-    works = f"inline(array(struct(-1L item, {people} item_count), struct(-2L item, {people} item_count), struct(id DIV 2 item, 2 item_count)))"
+    works = f"stack(3, -1L, {people}, -2L, {people}, id DIV 2, 2) AS (item, item_count)"
     members = spark.range(people).selectExpr("id AS set_id", "3 AS set_size", works)
     assert pairs_sharing(members, 3).count() == people // 2
 

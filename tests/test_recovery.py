@@ -130,8 +130,8 @@ def test_a_restarted_run_keeps_finished_stages(spark, built, tmp_path, monkeypat
         end_to_end.listing_to_sentiment(spark, built.folder, tmp_path)
     assert_same_rows(end_to_end.listing_to_sentiment(spark, built.folder, tmp_path), unbroken)
     assert [Path(folder).name[0] for _, folder in commits] == list("123345")
-    assert unbroken and {folder.name for folder in tmp_path.glob("*/*/")} == {
-        "table", "people", "profiles", "credits", "titles", "reviews", "labelled_reviews", "rejects", "report",
+    assert unbroken and {folder.name for folder in tmp_path.glob("[1-5]*/*/")} == {
+        "people", "profiles", "credits", "titles", "reviews", "labelled_reviews", "rejects", "report",
     }
 
 

@@ -79,7 +79,8 @@ def test_full_rules_add_special_cases_to_the_standard_ones(spark, lexicon_table,
     scored = score_texts_fully(as_rows(spark, cases), lexicon, {"result": "text"})
     results = dict(scored.select("text", "result").collect())
     assert results.pop(None) is None
-    assert {text: result.score for text, result in results.items()} == {text: score_of(total) for text, total in cases.items()}
+    expected = {text: score_of(total) for text, total in cases.items()}
+    assert {text: result.score for text, result in results.items()} == expected
     assert results["at least good"] == (score_of(2), 0.6, 0.4, 0.0)
     assert results["good bad!!"] == (0.0, 0.5, 0.0, 0.5)
 
