@@ -1,12 +1,11 @@
 """Suggesting further titles to regular authors, from who reviewed what.
 
-Two titles are related when an author reviewed them close together. The model is each title's most related
-titles; an author's score for a title adds up its relatedness to the titles that they have reviewed, and whatever
-that leaves undecided is ranked by popularity. Every step is linear in the number of reviews: neither an author's
-titles nor a title's authors are ever all paired.
+Two titles are related when authors reviewed them close together. A title's score for an author is its strongest
+relation to one of their latest titles, and popularity decides the rest. Every step is linear in the number of
+reviews: neither an author's titles nor a title's authors are ever all paired.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.operators.groups import top_per_group
@@ -17,11 +16,13 @@ from screenlens.sources.workspace import checkpoint
 MIN_TITLES = 3
 N_SUGGESTIONS = 10
 
-# The model's settings: how many reviews apart still counts as close, and related titles per title.
+# The model's memory: a title is taken to influence this many of the author's next ones.
 CONTEXT = 3
-N_RELATED = 20
 
-# An author's history is ordered in lanes of about this many titles, so a bot's does not fill one task.
+# Most titles meet only once, so a mild preference for popular ones decides between them.
+POPULARITY_EXPONENT = 0.35
+
+# An author's titles are handled in lanes of about this many, so that a bot's do not fill one task.
 _LANE_SIZE = 10_000
 
 _PAIR = ["review_author", "url"]
@@ -43,17 +44,11 @@ def split_pairs(reviews: DataFrame, min_titles: int = MIN_TITLES) -> DataFrame:
 def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
     """For each regular author, the best ``n`` titles that they have not reviewed, learned without held-out pairs."""
     learning = pairs.where("NOT held_out")
-    counts = learning.groupBy("url").agg(F.expr("count(*) AS n_authors"))
-    popularity = number_rows(counts, [F.desc("n_authors"), "url"], "rank")
-    ranked = checkpoint(attach(learning, popularity, ["url"]).drop("url"))
-    own = ranked.where("is_regular")
-
-    related = attach(own, _related_titles(ranked), ["rank"]).selectExpr("review_author", "other AS rank", "strength")
-    candidates = related.unionByName(_popular_candidates(own, n), allowMissingColumns=True)
-    scores = candidates.groupBy("review_author", "rank").agg(F.expr("ifnull(sum(strength), 0) AS score"))
-    unseen = scores.join(own, ["review_author", "rank"], "left_anti")
-    best = top_per_group(unseen, ["review_author"], [F.desc("score"), "rank"], n)
-    return attach(best, popularity, ["rank"]).select("review_author", "place", "url")
+    rankings = _rankings(learning)
+    candidates = attach(_entries_to_read(learning, rankings, n), rankings, ["entry"])
+    scores = candidates.groupBy(*_PAIR, "n_authors").agg(F.expr("max(strength) AS strength"))
+    best = top_per_group(scores.join(learning, _PAIR, "left_anti"), ["review_author"], _best_first(), n)
+    return best.select("review_author", "place", "url")
 
 
 def held_out_hit_rate(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:
@@ -64,31 +59,43 @@ def held_out_hit_rate(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _related_titles(ranked: DataFrame) -> DataFrame:
-    """For each title ``rank``, the ``other`` titles that its authors most often reviewed just before or after it.
-
-    Most pairs meet only once, so a mild preference for popular titles decides between them. Strengths are whole
-    numbers, which makes their sums independent of row order.
-    """
-    lane = F.expr(f"pmod(rank, n_titles DIV {_LANE_SIZE} + 1)")
-    ahead = Window.partitionBy("review_author", lane).orderBy("review_date", "rank").rowsBetween(1, CONTEXT)
-    title = F.struct("rank", "n_authors")
-    meetings = (
-        ranked.select(title.alias("earlier"), F.collect_list(title).over(ahead).alias("ahead"))
+def _rankings(learning: DataFrame) -> DataFrame:
+    """For each ``source`` title all related titles, and for the null source all titles, best first by ``entry``."""
+    titles = learning.groupBy("url").agg(F.expr("count(*) AS n_authors"))
+    lane = F.expr(f"pmod(xxhash64(url), n_titles DIV {_LANE_SIZE} + 1)")
+    ahead = Window.partitionBy("review_author", lane).orderBy("review_date", "url").rowsBetween(1, CONTEXT)
+    title = F.struct("url", "n_authors")
+    strength = f"count / (source.n_authors + 5) * pow(other.n_authors, {POPULARITY_EXPONENT}) AS strength"
+    related = (
+        attach(learning, titles, ["url"])
+        .select(title.alias("earlier"), F.collect_list(title).over(ahead).alias("ahead"))
         .selectExpr("earlier", "explode(ahead) AS later")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (this, other)")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (source, other)")
+        .groupBy("source", "other")
+        .count()
+        .selectExpr("source.url AS source", "other.*", strength)
     )
-    strength = "bigint(1e6 * count / (this.n_authors + 5) * pow(other.n_authors, 0.25)) AS strength"
-    related = meetings.groupBy("this", "other").count().selectExpr("this.rank", "other.rank AS other", strength)
-    return top_per_group(related, ["rank"], [F.desc("strength"), "other"], N_RELATED).drop("place")
+    unrelated = titles.selectExpr("string(NULL) AS source", "*", "0D AS strength")
+    return number_rows(related.union(unrelated), ["source", *_best_first()], "entry")
 
 
-def _popular_candidates(own: DataFrame, n: int) -> DataFrame:
-    """Ranks that include each author's ``n`` most popular unseen titles.
+def _entries_to_read(learning: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
+    """For each regular author, enough entries of each of their rankings to hold its best ``n`` unseen titles.
 
-    Each of those is among the first ``n`` ranks, or at most ``n`` after a title that the author has reviewed.
+    That is ``n`` more than they have reviewed, so the result is the same as from scoring every title.
     """
-    before_first = own.selectExpr("review_author", "-1L AS rank").distinct()
-    in_the_way = own.where(f"rank < n_titles + {n}").select("review_author", "rank")
-    following = f"explode(sequence(rank + 1, rank + {n})) AS rank"
-    return before_first.union(in_the_way).selectExpr("review_author", following)
+    newest_first = [F.desc("review_date"), F.desc("url")]
+    latest = top_per_group(learning.where("is_regular"), ["review_author"], newest_first, CONTEXT)
+    sources = latest.selectExpr("*", "explode(if(place = 1, array(url, NULL), array(url))) AS source")
+    extents = rankings.groupBy("source").agg(F.expr("min(entry) AS head"), F.expr("max(entry) AS tail"))
+    return (
+        attach(sources, extents, ["source"])
+        .selectExpr("review_author", "head", f"least(tail, head + n_titles + {n}) AS tail")
+        .selectExpr("review_author", f"explode(sequence(head, tail, {_LANE_SIZE})) AS head", "tail")
+        .repartition("review_author", "head")
+        .selectExpr("review_author", f"explode(sequence(head, least(tail, head + {_LANE_SIZE - 1}))) AS entry")
+    )
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("strength"), F.desc("n_authors"), F.asc("url")]

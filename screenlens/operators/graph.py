@@ -14,6 +14,10 @@ from screenlens.operators.groups import keep_first, keep_last
 from screenlens.operators.joins import attach
 from screenlens.sources.workspace import Scratch, checkpoint
 
+# While the hash stays the same, a node that has absorbed many keeps absorbing, which finishes dense graphs quickly.
+# It is changed now and then because the bound on the number of passes rests on fresh hashes.
+_PASSES_PER_HASH = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every end of the edges ``a``-``b``: ``node`` and ``root``, some node that stands for its component.
@@ -24,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         merges = []
-        for seed in count():
-            merges.append(scratch.save(_lowest_neighbours(edges, seed)))
+        for pass_no in count():
+            merges.append(scratch.save(_lowest_neighbours(edges, seed=pass_no // _PASSES_PER_HASH)))
             merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
             remaining = merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
             edges, n_edges = scratch.save_counted(remaining)

@@ -1,5 +1,6 @@
 """The shared folder where intermediate results are kept, so that losing an executor loses no work."""
 
+import logging
 import tempfile
 import uuid
 
@@ -32,7 +33,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job writes: the folder that its caller chose, or else a fresh one."""
-    return str(chosen) if chosen else fresh_folder(spark, "output")
+    folder = str(chosen) if chosen else fresh_folder(spark, "output")
+    logging.getLogger(__name__).info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

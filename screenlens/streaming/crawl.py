@@ -20,6 +20,7 @@ class CrawlHealth(StreamJob):
 
     table = "captured_pages"
     columns = ["page_id", "url", "status", "fetched_at"]
+    n_state_partitions = 8
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -44,6 +45,7 @@ class BlockEpisodes(StreamJob):
 
     table = "captured_pages"
     columns = ["page_id", "url", "status", "fetched_at"]
+    n_state_partitions = 8
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

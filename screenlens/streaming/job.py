@@ -1,6 +1,8 @@
 """What all streams share: a file source with a declared schema, saved progress, and a result that can be read."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ class StreamJob(ABC):
     table: ClassVar[str]
     columns: ClassVar[list[str]]
 
+    # For a stream with little state: its partitions, in place of the session's, each of which costs files per batch.
+    n_state_partitions: ClassVar[int | None] = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -38,7 +43,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(inbox).select(*self.columns))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        with _shuffle_partitions(self.spark, self.n_state_partitions) if self.n_state_partitions else nullcontext():
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def backfill(self, data_dir: str) -> DataFrame:
         """Feed the whole stored table to the stream through ``<folder>/inbox``, and return the result.
@@ -58,3 +64,15 @@ class StreamJob(ABC):
         if not pending:
             self.start(inbox).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and offers no other way to choose this one."""
+    setting = "spark.sql.shuffle.partitions"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)

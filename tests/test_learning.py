@@ -10,6 +10,7 @@ from operator import itemgetter
 import pytest
 from pyspark.ml import PipelineModel
 
+from screenlens.learning.recommendations import recommend, split_pairs
 from screenlens.learning.topics import review_topics
 from screenlens.plans import learning
 from screenlens.plans.catalog_sql import TYPED_TITLES_SQL
@@ -111,6 +112,25 @@ class TestRecommendations:
             assert suggested <= eligible and len(suggested) == min(10, len(eligible))
             assert sorted(row["place"] for row in lists[author]) == list(range(1, len(suggested) + 1))
 
+    def test_the_lists_equal_those_from_scoring_every_title(self, spark, sample):
+        pairs = split_pairs(read_table(spark, sample.folder, "reviews"))
+        learned = sorted(pairs.where("NOT held_out").select("review_author", "review_date", "url").collect())
+        histories = {author: [row.url for row in own] for author, own in grouped(learned, itemgetter(0)).items()}
+        counts, met = Counter(row.url for row in learned), Counter()
+        for urls in histories.values():
+            met.update(frozenset(pair) for gap in (1, 2, 3) for pair in zip(urls, urls[gap:]))
+
+        def standing(url, latest):
+            strengths = [met[frozenset((own, url))] / (counts[own] + 5) * counts[url] ** 0.35 for own in latest]
+            return -max(strengths), -counts[url], url
+
+        expected = []
+        for author in self.split(sample)[0]:
+            urls = histories[author]
+            best = sorted(standing(url, urls[-3:]) for url in counts.keys() - urls)[:10]
+            expected += [{"review_author": author, "place": n, "url": url} for n, (*_, url) in enumerate(best, 1)]
+        assert_same_rows(recommend(pairs), expected)
+
     def test_it_beats_the_most_popular_titles(self, spark, sample, tmp_path):
         held_out, learned, counts = self.split(sample)
         popular = sorted(counts, key=lambda url: (-counts[url], url))
