@@ -12,7 +12,8 @@ from screenlens.functions.numbers import parse_dollars, parse_percent, parse_yea
 from screenlens.functions.text import first_item
 from screenlens.operators.columns import count_non_null, fill_missing
 from screenlens.operators.groups import concat_by_group, keep_first
-from screenlens.operators.ordering import number_rows
+from screenlens.operators.joins import attach
+from screenlens.operators.ordering import number_rows, sample_rows
 from screenlens.sources.layouts import TITLES, data_columns
 
 WORK = ["title", "critic_score", "box_office"]
@@ -43,6 +44,20 @@ def title_catalog(credits: DataFrame) -> DataFrame:
     return cut_to_single_values(numbered).select("row_index", *CATALOG_COLUMNS)
 
 
+def catalog_sample(credits: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` rows of the catalog, drawn as ``sample_rows`` does. Lists are built only for the works drawn."""
+    filled = fill_missing(credits)
+    drawn = sample_rows(number_works(filled.select(*WORK).distinct()), n, "row_index", seed)
+    casts = join_casts(first_credits(attach(filled, drawn, WORK, "left_semi")))
+    return cut_to_single_values(casts.join(drawn, WORK)).select("row_index", *CATALOG_COLUMNS)
+
+
+def catalog_by_key(credits: DataFrame) -> DataFrame:
+    """The catalog without numbers; of works whose keys become equal when they are cut, only the first."""
+    works = join_casts(first_credits(credits)).withColumn("uncut_key", F.struct(*WORK))
+    return keep_first(cut_to_single_values(works), WORK, ["uncut_key"]).select(*CATALOG_COLUMNS)
+
+
 def cast_by_title(credits: DataFrame) -> DataFrame:
     """Everyone credited under each title text, once for each of its works that they are in."""
     kept = first_credits(credits.select("seq", *WORK, "person"))

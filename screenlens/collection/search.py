@@ -26,10 +26,11 @@ def review_worklist(titles: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFr
 def resolve_titles(worklist: DataFrame, title_index: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``title_url`` of the best hit for exactly that title and lead; ``how='left'`` keeps misses.
 
-    The index lists whole casts, so most of it is dropped before hits are compared. That reads the work list twice.
+    The index lists whole casts, so most of it is not wanted. Spark moves the semi-join down to the scan if the
+    work list is small; otherwise hits are reduced to the best before they are shuffled.
     """
-    wanted = attach(_hits(title_index), worklist.select(*_SEARCH).distinct(), _SEARCH, "left_semi")
-    return attach(worklist, keep_first(wanted, _SEARCH, _BEST_HIT).drop("hit_rank"), _SEARCH, how)
+    best = keep_first(_hits(title_index), _SEARCH, _BEST_HIT).drop("hit_rank")
+    return attach(worklist, best.join(worklist.select(*_SEARCH).distinct(), _SEARCH, "left_semi"), _SEARCH, how)
 
 
 def fuzzy_title_matches(worklist: DataFrame, title_index: DataFrame, max_edits: int = MAX_TITLE_EDITS) -> DataFrame:

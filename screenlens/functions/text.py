@@ -1,6 +1,8 @@
 """White space, missing values, joined lists and the vote footer of a review."""
 
+import json
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,14 +60,14 @@ def first_item(joined: Column | str) -> Column:
     return F.substring_index(joined, LIST_SEPARATOR, 1)
 
 
-def is_present(text: Column) -> Column:
+def is_present(text: Column, na_tokens: Sequence[str] = NA_TOKENS) -> Column:
     """False or null where the text is null, empty or exactly an NA token."""
-    return ~F.array_contains(F.split(F.lit("|".join(("", *NA_TOKENS))), r"\|"), text)
+    return ~F.array_contains(F.from_json(F.lit(json.dumps(["", *na_tokens])), "array<string>"), text)
 
 
-def missing_as_null(text: Column) -> Column:
+def missing_as_null(text: Column, na_tokens: Sequence[str] = NA_TOKENS) -> Column:
     """Null for an empty text or an exact NA token, the text itself otherwise."""
-    return F.when(is_present(text), text)
+    return F.when(is_present(text, na_tokens), text)
 
 
 def strip_vote_footer(text: Column | str, pattern: str = VOTE_FOOTER) -> Column:

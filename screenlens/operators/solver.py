@@ -24,18 +24,17 @@ def solve_two_sided(nodes: DataFrame, links: DataFrame, max_iterations: int = 10
             nodes.selectExpr("*", "0D AS solution", "target AS residual", "target / diagonal AS direction")
         )
         for _ in range(max_iterations):
+            if state.where("abs(residual) > allowed").isEmpty():
+                return checkpoint(state.select(*nodes.columns, "solution"))
             probed = state.join(_received(links, state.select("node", "direction")), "node", "left")
-            state, sums = scratch.save_measured(
+            saved, sums = scratch.save_measured(
                 probed.selectExpr("* EXCEPT (received)", "diagonal * direction - ifnull(received, 0) AS effect"),
-                n_unsettled=F.expr("count_if(abs(residual) > allowed)"),
                 size=F.expr("sum(residual * residual / diagonal)"),
                 overlap=F.expr("sum(residual * effect / diagonal)"),
                 effect_size=F.expr("sum(effect * effect / diagonal)"),
                 curvature=F.expr("sum(direction * effect)"),
             )
-            if sums["n_unsettled"] == 0:
-                return checkpoint(state.select(*nodes.columns, "solution"))
-            state = _advance(state, sums)
+            state = _advance(saved, sums)
     raise ArithmeticError(f"The system did not settle within {max_iterations} iterations.")
 
 

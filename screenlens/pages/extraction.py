@@ -92,6 +92,23 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return links.where("target_url != ''").withColumn("target_url", link_target("target_url"))
 
 
+def extract_search_hits(pages: DataFrame) -> DataFrame:
+    """Rows for the title index: the title searched for, the person chosen, and each hit with its rank from 1.
+
+    The title comes from the page's address. A page without it, such as the empty form, gives no rows.
+    """
+    searched = F.try_url_decode(F.regexp_extract("url", "[?&]title=([^&#]+)", 1))
+    result_pages = pages.withColumn("title", searched).where("title != ''")
+    results = locate(result_pages, ["url", "title"], ["person", "title_hits"])
+    hits = results.selectExpr("*", "posexplode(title_hits) AS (pos, href)").where("href != ''")
+    return hits.select(
+        "title",
+        shown_text("person").alias("person"),
+        F.expr("pos + 1 AS hit_rank"),
+        link_target("href").alias("title_url"),
+    )
+
+
 def review_page_coverage(pages: DataFrame) -> DataFrame:
     """Per reviews page: the reviews loaded, the number it advertises, and whether some are still missing."""
     return (

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from screenlens.functions.text import collapse_space, remove_literal
+from screenlens.functions.text import collapse_space
 from screenlens.pages import markup
 
+_LINE_BREAK = rf"\x{ord(markup.LINE_BREAK):02x}"
+
 
 class Field(NamedTuple):
     """A value on one kind of page: an ElementTree path, and what to read from the elements it matches."""
@@ -48,6 +50,11 @@ def link(page_kind: str, path: str) -> Field:
     return attribute(page_kind, path, "href", default="")
 
 
+def links(page_kind: str, path: str) -> Field:
+    """The ``href`` of each match."""
+    return Field(page_kind, path, lambda found: [match.get("href", "") for match in found], pa.list_(pa.string()))
+
+
 def table_cells(page_kind: str, path: str) -> Field:
     """The cell texts of each row in the first body of the first matching table."""
 
@@ -59,6 +66,9 @@ def table_cells(page_kind: str, path: str) -> Field:
 
 
 # [@class='x'] tests the whole attribute, and [@class.x] any one of the element's classes.
+_PERSON_HITS = ".//a[@class='search_item']"
+_TITLE_HITS = ".//div[@class='lister-item-content']/h3/a"
+
 SITE_FIELDS = {
     "names": texts("listing", ".//h3[@class='lister-item-header']/a"),
     "range_text": text("listing", ".//div[@class='desc']/span"),
@@ -69,8 +79,10 @@ SITE_FIELDS = {
     "birthplace": text("profile", ".//p[@data-qa='celebrity-bio-birthplace']"),
     "film": table_cells("profile", ".//table[@data-qa='celebrity-filmography-movies']"),
     "tv": table_cells("profile", ".//table[@data-qa='celebrity-filmography-tv']"),
-    "person_hit": link("search", ".//a[@class='search_item']"),
-    "title_hit": link("search", ".//div[@class='lister-item-content']/h3/a"),
+    "person_hit": link("search", _PERSON_HITS),
+    "person": text("search", _PERSON_HITS),
+    "title_hit": link("search", _TITLE_HITS),
+    "title_hits": links("search", _TITLE_HITS),
     "reviews": link("title", ".//div[@class='sc-f4578077-5 cOGCSE']/ul/li[2]/a"),
     "title": text("reviews", ".//div[@class='parent']/h3/a"),
     "counter": text("reviews", ".//*[@class.header]//span"),
@@ -114,9 +126,9 @@ def locate_fields(pages: DataFrame, names: Sequence[str], fields: Mapping[str, F
 
 def raw_text(located: Column | str) -> Column:
     """All text inside an element, as it stands in the page."""
-    return remove_literal(located, markup.LINE_BREAK)
+    return F.regexp_replace(located, _LINE_BREAK, "")
 
 
 def shown_text(located: Column | str) -> Column:
     """An element's text as a browser shows it: white space collapsed, line breaks as newlines, trimmed."""
-    return F.btrim(F.regexp_replace(collapse_space(located), f" ?{markup.LINE_BREAK} ?", "\n"), F.lit(" \n"))
+    return F.btrim(F.regexp_replace(collapse_space(located), f" ?{_LINE_BREAK} ?", "\n"), F.lit(" \n"))

@@ -15,12 +15,12 @@ from xml.etree.ElementTree import Element, TreeBuilder
 LINE_BREAK = "\0"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_MARKUP = re.compile(
-    rf"<(?:((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</(?i:\1)(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|/?[a-zA-Z].*|[!?/][^>]*+>?)",
-    re.DOTALL | re.ASCII,
-)
+_LITERAL_ELEMENT = rf"((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:(?=</(?i:\1)[\s/>])|\Z)"
+_TAG = rf"(/?)([a-zA-Z][^\s/>]*+)(|{_ATTRIBUTES})>"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
+_CUT_OFF_TAG = r"/?[a-zA-Z].*"
+_DECLARATION = r"[!?/][^>]*+>?"
+_MARKUP = re.compile(f"<(?:{_LITERAL_ELEMENT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
@@ -59,7 +59,7 @@ _END_CLOSES = {
 def parse(html: str) -> Element:
     """The page's element tree. Each class ``x`` also appears as an attribute ``class.x``, for paths to test."""
     tree, attributes_of = _Tree(), cache(_attributes)
-    parts = iter(_MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace(LINE_BREAK, "")))
+    parts = iter(_MARKUP.split(_normalised(html)))
     tree.add_text(unescape(next(parts)))
     for literal_tag, literal, is_end, tag, attributes, text in zip(*[parts] * 6):
         if is_end:
@@ -145,6 +145,12 @@ class _Tree:
         return True
 
 
+def _normalised(html: str) -> str:
+    """One kind of line end, no ``LINE_BREAK``, and no character number too long for Python to convert."""
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace(LINE_BREAK, "")
+    return re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html)
+
+
 def _attributes(source: str) -> dict[str, str]:
     values = {}
     for name, *quoted in _ATTRIBUTE.findall(source):

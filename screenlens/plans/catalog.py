@@ -43,8 +43,7 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty catalog rows for checking by eye, the same ones on any cluster."""
-    catalog = works.title_catalog(read_table(spark, data_dir, "credits"))
-    return ordering.sample_rows(catalog, SAMPLE_SIZE, "row_index", SAMPLE_SEED)
+    return works.catalog_sample(read_table(spark, data_dir, "credits"), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def filter_roles(spark: SparkSession, data_dir: str) -> DataFrame:

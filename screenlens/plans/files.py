@@ -1,7 +1,6 @@
 """Jobs from and to CSV files. Those that read start from the current files of the export archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from screenlens.catalog.works import title_catalog
 from screenlens.functions.text import first_item
@@ -65,9 +64,8 @@ def union_ordered(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def title_catalog_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The catalog of the saved credit files, as read back. Writes ``titles`` as CSV, and ``quarantine``."""
     folder = output_folder(spark, output_dir)
-    # A saved index restarts in every file, so the order is that of the paths and of the records in each file.
-    credits = _screened(spark, data_dir, "credits", folder).withColumn("seq", F.struct("file_path", "pos"))
-    csv_files.write_csv(title_catalog(credits.drop("file_path", "pos")), f"{folder}/titles", layouts.TITLES)
+    credits = csv_files.in_file_order(_screened(spark, data_dir, "credits", folder))
+    csv_files.write_csv(title_catalog(credits), f"{folder}/titles", layouts.TITLES)
     return fill_missing(csv_files.read_written_csv(spark, f"{folder}/titles", layouts.TITLES))
 
 

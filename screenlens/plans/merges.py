@@ -5,7 +5,7 @@ The table lies under ``output_dir``. The first run loads it from the input table
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlens.catalog.works import WORK, title_catalog
+from screenlens.catalog.works import WORK, catalog_by_key
 from screenlens.collection.reviews import ReviewRun
 from screenlens.operators.columns import fill_missing
 from screenlens.operators.groups import keep_first, keep_last
@@ -21,7 +21,7 @@ def upsert_title_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge a freshly built catalog into the stored ``titles``; a changed critic score makes a new work."""
     titles, credits = read_tables(spark, data_dir, "titles", "credits")
     stored = keep_last(fill_missing(titles), WORK, ["seq"]).drop("seq")
-    incoming = keep_first(title_catalog(credits), WORK, ["row_index"])
+    incoming = catalog_by_key(credits)
     return load_and_merge(f"{output_folder(spark, output_dir)}/titles", stored, incoming, WORK)
 
 

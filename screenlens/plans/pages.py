@@ -51,6 +51,11 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_links(read_current_pages(spark, data_dir, "listing", "search", "title"))
 
 
+def extract_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked hits on the captured search pages, as rows for the title index."""
+    return extraction.extract_search_hits(read_current_pages(spark, data_dir, "search"))
+
+
 def review_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews present on each reviews page, against the number that it advertises."""
     return extraction.review_page_coverage(read_current_pages(spark, data_dir, "reviews"))

@@ -76,7 +76,8 @@ def negative_review_bursts(labelled: DataFrame, min_authors: int = 5, days: int
     )
     before = Window.partitionBy("url").orderBy(F.unix_date("review_date")).rangeBetween(-days, -1)
     return (
-        daily.withColumn("prior_negative", F.zeroifnull(F.sum("n_negative").over(before)))
+        daily.where("n_negative > 0")
+        .withColumn("prior_negative", F.zeroifnull(F.sum("n_negative").over(before)))
         .where(f"n_negative >= {min_authors} AND 2 * n_negative > n_authors")
         .where(f"{days} * n_negative >= {factor} * prior_negative")
     )

@@ -94,6 +94,16 @@ def sound_rows(records: DataFrame, layout: Layout) -> DataFrame:
     return records.where("verdict = 'sound'").select("file_path", "pos", *values)
 
 
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Replace ``file_path`` and ``pos`` with a ``seq`` that sorts by both; a saved index restarts in every file."""
+    return rows.selectExpr("struct(file_path, pos) AS seq", "* EXCEPT (file_path, pos)")
+
+
+def read_csv_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The sound rows of a CSV file or a folder of them, with a ``seq``, ready to stand in for an input table."""
+    return in_file_order(sound_rows(scan_records(spark, folder, layout), layout))
+
+
 def raw_columns(records: DataFrame, layout: Layout, headers: Sequence[str]) -> DataFrame:
     """The fields of sound records under the given headers, as raw text: nothing becomes null."""
     column_of = {header: column for column, header in layout.items()}

@@ -109,15 +109,16 @@ def people_directory(tables: Tables) -> list[dict]:
     return [{"row_index": index, "slug": slug_of(row["name"])} for index, row in enumerate(names, 1)]
 
 
+def target_of(page: dict, link: Node | None) -> str:
+    href = link.attributes.get("href", "") if link else ""
+    from_root = href.startswith("/") and not href.startswith("//")
+    return "/".join(page["url"].split("/")[:3]) + href if from_root else href
+
+
 def links(tables: Tables, link_kind: str) -> dict[str, str]:
     kind, selector = LINKS[link_kind]
-    targets = {}
-    for page in current(tables, kind):
-        node = page["tree"].first(selector)
-        if href := node and node.attributes.get("href"):
-            from_root = href.startswith("/") and not href.startswith("//")
-            targets[page["url"]] = "/".join(page["url"].split("/")[:3]) + href if from_root else href
-    return targets
+    targets = {page["url"]: target_of(page, page["tree"].first(selector)) for page in current(tables, kind)}
+    return {url: target for url, target in targets.items() if target}
 
 
 def profile_of(page: dict) -> dict:

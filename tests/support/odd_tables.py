@@ -51,10 +51,12 @@ WORDS = [
     "film", "plot", "story", "?", "!", "??", "«good»", "good。", "🎬🎬", "İ", '"', "\\", "3 out of 4 " + FOOTER,
     "1,200 out of 1,300 " + FOOTER, "1,200 out of 950 " + FOOTER,
 ]
+SPECIAL_WORDS = [":)", ":D", "<3", "=|", "least", "at least", "kind of", "sort of", "never so", "this", "bad ass"]
 GAPS = [" "] * 8 + ["  ", "\n", "\t", "\xa0", "\r\n", "\N{EM SPACE}"]
 
 START = datetime(2024, 3, 1, 22, tzinfo=UTC)
 FILMS = "https://films.example"
+SEARCH_URLS = [f"{FILMS}/find?title=Caf%C3%A9+Night&role=p1", f"{FILMS}?a&title=Harbor", "local?title=100%"]
 TITLE_URLS = [f"{FILMS}/title/t{number}" for number in range(9)]
 
 
@@ -132,7 +134,7 @@ class _Builder(random.Random):
     def captured_pages(self) -> list[tuple]:
         pages = [(f"{FILMS}/list?page={page}", "listing", partial(self.listing, page)) for page in range(9)]
         pages += [(PROFILE_BASE_URL + path, "profile", self.profile) for path in PROFILE_PATHS]
-        pages += [(url, "search", self.search) for url in (f"{FILMS}/find?a", FILMS, "local")]
+        pages += [(url, "search", self.search) for url in SEARCH_URLS]
         for url in TITLE_URLS[:-1]:
             reviews_url = url + self.choice(["/reviews/?ref_=tt_ql_urv", "/reviews/?ref_=tt_ql_urv", "/reviews"])
             pages += [(url, "title", partial(self.title, reviews_url)), (reviews_url, "reviews", self.reviews_page)]

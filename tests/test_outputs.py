@@ -4,9 +4,13 @@ import json
 
 import pytest
 
+from screenlens.catalog.works import title_catalog
 from screenlens.plans import catalog, collection, files, merges, sentiment
+from screenlens.sentiment.labelling import label_reviews
+from screenlens.sentiment.lexicon import Lexicon
+from screenlens.sentiment.word_list import read_word_list
 from screenlens.sources import layouts
-from screenlens.sources.csv_files import scan_records, sound_rows
+from screenlens.sources.csv_files import read_csv_table, scan_records, sound_rows
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, csv_files_in, rows_of
 
@@ -104,6 +108,22 @@ def test_scanning_a_plain_folder_with_huge_records(spark, tmp_path):
     assert sorted(sound_rows(records, layouts.PEOPLE).select("pos", "slug").collect()) == [(0, cast), (1, "last")]
 
 
+def test_plain_files_stand_in_for_input_tables(spark, tmp_path):
+    # Files made up for this test.
+    (tmp_path / "credits").mkdir()
+    (tmp_path / "credits" / "a.csv").write_text(f"{CREDITS}\n7,90%,NA,Harbor,Mia,-,2019,Zed Fox\n")
+    (tmp_path / "credits" / "b.csv").write_text(f"{CREDITS}\n0,90%,80%,Harbor,Tom,-,2020,Ann Lee\n")
+    credits = read_csv_table(spark, f"{tmp_path}/credits", layouts.CREDITS)
+    assert title_catalog(credits).collect() == [(0, "Harbor", "Zed Fox, Ann Lee", "90%", "", "Mia, Tom", "-", "2019")]
+
+    (tmp_path / "reviews.csv").write_text(f"{REVIEWS}\nu,t,Good,not good,a,2020-01-01\nu,t,None,good,a,2020-01-01\n")
+    (tmp_path / "words.txt").write_text('":(\t-1\ngood\t1.9\t0.9\t[2, 1]\nGOOD\t2.1\nnot\t-1\nbroken\n')
+    words = read_word_list(spark, f"{tmp_path}/words.txt")
+    assert sorted(words.where("kind = 'word'").select("token", "valence").collect()) == [('":(', -1), ("good", 2)]
+    labelled = label_reviews(read_csv_table(spark, f"{tmp_path}/reviews.csv", layouts.REVIEWS), Lexicon(words))
+    assert labelled.select("title_polarity", "text_polarity").collect() == [("positive", "negative")]
+
+
 def test_merging_again_changes_no_value(spark, built, tmp_path):
     first = rows_of(merges.upsert_title_catalog(spark, built.folder, tmp_path))
     settled = [row | {"merge_action": "kept" if row["merge_action"] == "kept" else "unchanged"} for row in first]

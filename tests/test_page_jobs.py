@@ -2,6 +2,7 @@
 
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import parse_qs, urlsplit
 
 from screenlens.plans import collection, end_to_end, merges, pages, steps, streams
 from screenlens.plans.catalog_sql import TITLE_CATALOG_SQL
@@ -59,6 +60,18 @@ def test_links(spark, tables):
     assert_same_rows(pages.extract_links(spark, tables.folder), expected)
 
 
+def test_search_hits(spark, tables):
+    expected = []
+    for page in current(tables, "search"):
+        (title,) = parse_qs(urlsplit(page["url"]).query).get("title", [None])
+        person = page["tree"].first(by_hand.LINKS["person_hit"][1])
+        for rank, hit in enumerate(page["tree"].select(by_hand.LINKS["title_hit"][1]), 1):
+            if title and not page["url"].endswith("%") and (url := by_hand.target_of(page, hit)):
+                name = person and person.shown()
+                expected.append({"title": title, "person": name, "hit_rank": rank, "title_url": url})
+    assert_same_rows(pages.extract_search_hits(spark, tables.folder), expected)
+
+
 def test_profiles(spark, tables):
     expected = [by_hand.profile_of(page) for page in current(tables, "profile")]
     assert_same_rows(pages.extract_profiles(spark, tables.folder), expected)

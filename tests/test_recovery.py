@@ -137,11 +137,13 @@ def test_a_restarted_run_keeps_finished_stages(spark, built, tmp_path, monkeypat
 
 def test_a_loop_removes_its_own_scratch_tables_only(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.glob("[!r]*"))
-    with Scratch(spark) as scratch:
-        assert scratch.save(spark.range(3)).count() == 3
-        assert len(set(shared.glob("[!r]*")) - before) == 1
-    assert set(shared.glob("[!r]*")) == before
+    with Scratch(spark) as outer:
+        kept = outer.save(spark.range(3))
+        with Scratch(spark) as inner:
+            assert inner.save_counted(spark.range(5), "id > 0")[1] == 4
+            assert len(list(shared.glob("scratch-*"))) == 2
+        assert kept.count() == 3
+    assert not list(shared.glob("scratch-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

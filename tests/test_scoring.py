@@ -1,14 +1,18 @@
 """The scoring rules, on sums worked out by hand."""
 
 import math
+import random
 
 import pytest
 
+from screenlens.plans.sentiment import score_sentiment_full_rules
 from screenlens.sentiment.full_rules import score_texts_fully, with_emoticons
 from screenlens.sentiment.labelling import label_polarity, label_reviews, score_texts
 from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.odd_tables import SPECIAL_WORDS, WORDS
+from tests.support.word_by_word import full_sum
 
 # Texts with the sum of their values, where good is 2 and bad is -2.
 STANDARD = {
@@ -85,6 +89,19 @@ def test_full_rules_add_special_cases_to_the_standard_ones(spark, lexicon_table,
     assert results["good bad!!"] == (0.0, 0.5, 0.0, 0.5)
 
 
+def test_full_rules_match_a_word_by_word_version(spark, built, make_tables):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(WORDS + SPECIAL_WORDS * 2, k=draw.randrange(12))) for _ in range(800)]
+    lexicon = [tuple(row.values()) for row in built.rows("lexicon")]
+    reviews = [(seq, None, None, text.upper(), text, None, None) for seq, text in enumerate(texts)]
+    scores = {text: score_of(full_sum(text, lexicon)) for text in texts + [text.upper() for text in texts]}
+    expected = [
+        {"seq": seq, "title_score": scores[text.upper()], "text_score": scores[text]} for seq, text in enumerate(texts)
+    ]
+    result = score_sentiment_full_rules(spark, make_tables(reviews=reviews, lexicon=lexicon).folder)
+    assert_same_rows(result.select("seq", "title_score", "text_score"), expected)
+
+
 def test_the_end_of_a_very_long_text_counts(spark, lexicon_table):
     rows = as_rows(spark, ["GOOD BAD " * 100_000 + "NOT GOOD"]).dropna()
     assert score_texts(rows, Lexicon(lexicon_table), {"score": "text"}).first().score == score_of(2 * -0.74)
