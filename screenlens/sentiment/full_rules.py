@@ -69,11 +69,10 @@ def _scores_sql(text: str) -> str:
     def share(part: str) -> str:
         return f"round(ifnull(try_divide({part}, positive + neutral + negative), 0), 3) AS {part}"
 
-    is_opinion = f"{valence_of(word_at(0))} IS NOT NULL AND NOT {_is_any(['kind of'], 0, 1)}"
-    places = f"filter(sequence(0, size(words)), i -> {is_opinion})"
+    value = f"if({_is_any(['kind of'], 0, 1)}, 0D, {_word_value()})"
     result = let(
         f"struct(score AS score, {share('positive')}, {share('neutral')}, {share('negative')})",
-        units=f"array_remove(transform({places}, i -> {rules.in_units(_word_value())}), 0L)",
+        units=f"array_remove({rules.token_units(value)}, 0L)",
         score=rules.normalised(total("unit"), text),
         positive=mass(">"),
         negative=mass("<"),

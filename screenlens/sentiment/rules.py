@@ -27,8 +27,7 @@ UNIT = "1e10D"
 
 def score_sql(text: str) -> str:
     """SQL for the score of a text column, rounded to four places; null for a null text."""
-    add_word = f"if({valence_of(word_at(0))} IS NULL, units, units + {in_units(_word_value())})"
-    total = f"aggregate(sequence(0, array_size(words)), 0L, (units, i) -> {add_word})"
+    total = f"aggregate({token_units(_word_value())}, 0L, (so_far, units) -> so_far + units)"
     return over_tokens(tokens_of(text), normalised(total, text))
 
 
@@ -74,10 +73,11 @@ def in_context(modified: str) -> str:
     return f"aggregate(array(1, 2, 3), {start}, (value, distance) -> {step})"
 
 
-def in_units(value: str) -> str:
-    """The current token's value, weighted by its side of the first "but", as a whole number of units."""
+def token_units(value: str) -> str:
+    """An array of whole units for the tokens: a word's ``value`` weighted by its side of the first "but", else 0."""
     weight = f"CASE WHEN but_at IN (-1, i) THEN 1D WHEN i < but_at THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END"
-    return f"bigint(rint({value} * {weight} * {UNIT}))"
+    units = f"bigint(rint({value} * {weight} * {UNIT}))"
+    return f"transform(words, (word, i) -> if({valence_of('word')} IS NULL, 0L, {units}))"
 
 
 def punctuation_gain(text: str) -> str:

@@ -27,9 +27,9 @@ def words_of(text: str) -> str:
 def let(body: str, **values: str) -> str:
     """Evaluate each value once, in order, and make it known by name to later values and to the body.
 
-    A value kept in a helper column would not do: the optimizer may inline it into a lambda, where it would be
-    computed again for every token.
+    A helper column would not do: the optimizer may inline it into a lambda, where it would be computed again for
+    every token. A fold over nothing is the cheapest way to hand a value, as its start, to a lambda, its finish.
     """
     for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (start, nothing) -> start, {name} -> {body})"
     return body

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoint files go away once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same plans again and again, with more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

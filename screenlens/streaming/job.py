@@ -51,6 +51,7 @@ class StreamJob(ABC):
 
         The rows come in several deliveries; the stream stops after each and resumes from its saved progress for
         the next. Finished deliveries are not repeated, so a backfill that was interrupted can simply be run again.
+        To catch up without a copy, ``start`` the stream on the table's own folder instead.
         """
         rows = read_table(self.spark, data_dir, self.table).select(*self.columns)
         inbox = f"{self.folder}/inbox"

@@ -89,6 +89,12 @@ def test_full_rules_add_special_cases_to_the_standard_ones(spark, lexicon_table,
     assert results["good bad!!"] == (0.0, 0.5, 0.0, 0.5)
 
 
+def test_the_kind_of_kind_of_is_no_praise(spark):
+    lexicon = Lexicon(spark.createDataFrame([("kind", "word", 2.0)], ["token", "kind", "valence"]))
+    scored = score_texts_fully(as_rows(spark, ["kind words", "kind of long"]).dropna(), lexicon, {"result": "text"})
+    assert dict(scored.select("text", "result.score").collect()) == {"kind words": score_of(2), "kind of long": 0}
+
+
 def test_full_rules_match_a_word_by_word_version(spark, built, make_tables):
     draw = random.Random(4)
     texts = [" ".join(draw.choices(WORDS + SPECIAL_WORDS * 2, k=draw.randrange(12))) for _ in range(800)]
