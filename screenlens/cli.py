@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result is saved as Parquet in ``<output>/result``, or previewed if there is no output."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("screenlens").setLevel(logging.INFO)
     job = jobs()[options.job]
     writes = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
     result = job(build_session(f"screenlens {options.job}", options.master), options.data, **writes)

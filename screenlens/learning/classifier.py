@@ -33,8 +33,7 @@ def split_reviews(reviews: DataFrame, judgements: DataFrame) -> DataFrame:
 def train_classifier(judged: DataFrame) -> PipelineModel:
     """Learn from cleaned reviews with a ``polarity``. The model adds ``predicted_polarity`` to cleaned reviews.
 
-    It holds all of its steps, so ``PipelineModel.load`` is all that a later run needs. Without any judged review
-    it predicts ``neutral``.
+    It holds all of its steps, so it can be saved as one. Without any judged review it predicts ``neutral``.
     """
     to_terms = SQLTransformer(statement=f"SELECT *, {_terms()} AS terms FROM __THIS__")
     examples = checkpoint(to_terms.transform(judged).select("polarity", "terms"))
@@ -51,6 +50,12 @@ def train_classifier(judged: DataFrame) -> PipelineModel:
     return PipelineModel([to_terms, to_features, bayes, to_polarity])
 
 
+def classify_reviews(reviews: DataFrame, model_folder: str) -> DataFrame:
+    """The cleaned reviews with the ``predicted_polarity`` that a saved model gives them; nothing is trained."""
+    labelled = PipelineModel.load(model_folder).transform(clean_reviews(reviews))
+    return labelled.select(*reviews.columns, "predicted_polarity")
+
+
 def held_out_accuracy(predicted: DataFrame) -> DataFrame:
     """Accuracy on the test reviews, beside that of always guessing their most common label."""
     by_label = predicted.where("split_name = 'test'").groupBy("label_polarity").agg(

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -34,7 +35,7 @@ def restore_files(files: DataFrame, folder_uri: str) -> DataFrame:
     file. A file gets its name only when it is complete, so a repeated task does no harm.
     """
     make_folder(files.sparkSession, folder_uri)
-    arrow_uri = re.sub(r"^s3[an]:", "s3:", folder_uri)
+    arrow_uri = re.sub(r"^s3[an]:", "s3:", quote(folder_uri, safe=":/@"))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(arrow_uri)

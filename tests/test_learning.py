@@ -8,14 +8,14 @@ from datetime import date
 from operator import itemgetter
 
 import pytest
-from pyspark.ml import PipelineModel
 
+from screenlens.learning.classifier import classify_reviews
 from screenlens.learning.recommendations import recommend, split_pairs
 from screenlens.learning.topics import review_topics
 from screenlens.plans import learning
 from screenlens.plans.catalog_sql import TYPED_TITLES_SQL
 from screenlens.plans.sentiment_sql import COMPLETE_REVIEWS_SQL
-from screenlens.sentiment.labelling import POLARITIES, clean_reviews
+from screenlens.sentiment.labelling import POLARITIES
 from screenlens.sources.tables import read_table
 from tests.support.by_hand import grouped
 from tests.support.compare import assert_same_rows, rows_of
@@ -38,8 +38,7 @@ class TestClassifier:
         majority = max(Counter(row["label_polarity"] for row in tested).values()) / len(tested)
         assert accuracy > majority + 0.1
         assert report_in(tmp_path) == {"n_test": len(tested), "accuracy": accuracy, "majority_share": majority}
-        cleaned = clean_reviews(read_table(spark, sample.folder, "reviews"))
-        again = PipelineModel.load(f"{tmp_path}/model").transform(cleaned)
+        again = classify_reviews(read_table(spark, sample.folder, "reviews"), f"{tmp_path}/model")
         assert_same_rows(again.select("seq", "predicted_polarity"), rows)
 
     def test_every_complete_review_gets_a_split_and_a_label(self, spark, built):
