@@ -60,7 +60,9 @@ def scan_dataset(exports: DataFrame, dataset: str) -> DataFrame:
     """
     spark = exports.sparkSession
     folder = fresh_folder(spark, dataset)
-    restored = restore_files(current_files(exports, dataset), folder)
+    # The parser takes a quote that opens a field at the very end of a file for text. Such a quote adds nothing.
+    text = F.expr("""if(endswith(csv_text, ',"'), trim(TRAILING '"' FROM csv_text), csv_text)""")
+    restored = restore_files(current_files(exports, dataset).withColumn("csv_text", text), folder)
     records = scan_records(spark, folder, BY_DATASET[dataset], name_by="file_name")
     by_name = records.withColumnRenamed("file_path", "file_name")
     return by_name.join(restored, "file_name", "right").drop("file_name").fillna({"verdict": "empty_file"})

@@ -17,7 +17,14 @@ from screenlens.sources.layouts import INDEX, Layout, data_columns
 # One field: an optional quoted part, whose closing quote may be missing, then text up to a comma or line end.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
-_DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd"}
+_DIALECT = {
+    "escape": '"',
+    # By default this is NUL, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+    "dateFormat": "yyyy-MM-dd",
+}
 _WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A long cast list that lost its quotes becomes one field per name, more than the parser expects by default.
 _READING = {"multiLine": True, "maxColumns": 1 << 17}

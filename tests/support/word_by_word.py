@@ -9,6 +9,10 @@ from screenlens.sentiment.full_rules import DAMPENING_PHRASES, EMOTICONS, IDIOMS
 FACE = re.compile(r"[:=][)D|]|<3")
 
 
+def score_of(total: float) -> float:
+    return round(total / math.sqrt(total * total + 15), 4)
+
+
 def away_from_zero(value: float, amount: float) -> float:
     return value + math.copysign(1, value) * amount if value else 0.0
 

@@ -1,6 +1,5 @@
 """The scoring rules, on sums worked out by hand."""
 
-import math
 import random
 
 import pytest
@@ -12,7 +11,7 @@ from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import SPECIAL_WORDS, WORDS
-from tests.support.word_by_word import full_sum
+from tests.support.word_by_word import full_sum, score_of
 
 # Texts with the sum of their values, where good is 2 and bad is -2.
 STANDARD = {
@@ -57,10 +56,6 @@ SPECIAL = {
 }
 
 
-def score_of(total):
-    return round(total / math.sqrt(total * total + 15), 4)
-
-
 @pytest.fixture
 def lexicon_table(spark, built):
     return read_table(spark, built.folder, "lexicon")
