@@ -42,14 +42,17 @@ class ProfileRun:
     """One pass over the people work list.
 
     Each wanted page is parsed once, however many people lead to it, and the outcome is checkpointed; profiles,
-    credits and rejects are all read from that. A bad page becomes a reject and never stops the run.
+    credits and rejects are all read from that. A bad page becomes a reject and never stops the run. A run
+    without ``with_credits`` leaves the tables unread, and offers only profiles and rejected people.
     """
 
-    def __init__(self, people: DataFrame, captures: DataFrame, base_url: str = PROFILE_BASE_URL):
+    def __init__(
+        self, people: DataFrame, captures: DataFrame, base_url: str = PROFILE_BASE_URL, with_credits: bool = True
+    ):
         worklist = profile_worklist(people, captures, base_url)
         worklist = checkpoint(worklist.selectExpr("seq AS person_seq", "url", "page_id", "outcome"))
         pages = pages_with_ids(captures, worklist.select("page_id").distinct(), "profile")
-        visits = attach(worklist, extract_profiles(pages, with_filmography=True), ["url"], "left")
+        visits = attach(worklist, extract_profiles(pages, with_filmography=with_credits), ["url"], "left")
         self._visits = checkpoint(visits.selectExpr("* EXCEPT (page_id, outcome)", f"{_REJECT_REASON} AS reason"))
         self._accepted = self._visits.where("reason IS NULL")
 

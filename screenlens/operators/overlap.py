@@ -28,6 +28,7 @@ def pairs_sharing(members: DataFrame, min_shared: int) -> DataFrame:
 
     A set's prefix is all but its ``min_shared - 1`` commonest items, its tail. Of two sets, let ``a`` be the one
     whose tail starts at the rarer item: all that they share lies in both prefixes or in the tail of ``a``.
+    A common item thus brings together only sets that also hold ``min_shared - 1`` still commoner ones.
     """
     tail_size = min_shared - 1
     members = members.where(f"set_size >= {min_shared} AND item_count > 1").selectExpr(

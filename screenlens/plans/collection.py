@@ -27,7 +27,7 @@ def profile_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profiles of the listed people. Writes ``profiles`` as CSV and the others to ``rejects``."""
-    run, folder = _profile_run(spark, data_dir), output_folder(spark, output_dir)
+    run, folder = _profile_run(spark, data_dir, with_credits=False), output_folder(spark, output_dir)
     write_table(run.rejected_people(), f"{folder}/rejects")
     return run.export_profiles(f"{folder}/profiles")
 
@@ -111,8 +111,8 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.distinct_reviewers(read_table(spark, data_dir, "reviews"))
 
 
-def _profile_run(spark: SparkSession, data_dir: str) -> profiles.ProfileRun:
-    return profiles.ProfileRun(*read_tables(spark, data_dir, "people", "captured_pages"))
+def _profile_run(spark: SparkSession, data_dir: str, with_credits: bool = True) -> profiles.ProfileRun:
+    return profiles.ProfileRun(*read_tables(spark, data_dir, "people", "captured_pages"), with_credits=with_credits)
 
 
 def _review_run(spark: SparkSession, data_dir: str) -> reviews.ReviewRun:

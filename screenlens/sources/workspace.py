@@ -18,11 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir() or ""
+    if named := spark.conf.get("spark.checkpoint.dir", None):
+        filesystem, path = _hadoop_path(spark, named)
+        if not in_use.startswith(f"{filesystem.makeQualified(path).toString()}/"):
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="screenlens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="screenlens-"))
     return context.getCheckpointDir()
 
 

@@ -146,6 +146,15 @@ def test_a_loop_removes_its_own_scratch_tables_only(spark):
     assert not list(shared.glob("scratch-*"))
 
 
+def test_the_session_setting_names_the_shared_folder(spark, tmp_path):
+    earlier, session = shared_folder(spark), spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/")
+    first, second = shared_folder(session), shared_folder(session)
+    spark.sparkContext.setCheckpointDir(earlier)
+    assert first == second and Path(urlparse(first).path).parent == tmp_path
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
