@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenlens.functions.dates import slot_start, utc_date
+from screenlens.functions.dates import utc_date
 from screenlens.operators.joins import attach
 from screenlens.pages.captures import CAPTURE_ORDER, usable_captures
 from screenlens.pages.extraction import PROFILE_FIELDS, extract_profiles
@@ -36,51 +36,51 @@ def layout_drift_report(captures: DataFrame) -> DataFrame:
 def profile_change_history(captures: DataFrame) -> DataFrame:
     """The versions of each profile: runs of consecutive complete captures with equal fields.
 
-    Runs are found within each clock hour, and only a summary of each hour is ordered per address, so a profile
-    that is fetched all the time is still shared between tasks.
+    The ordered captures are cut into blocks of about equal size. Runs are found within each block, and only a
+    summary of each block is ordered per address, so even one profile with most of the captures is shared out.
     """
     profiles = extract_profiles(usable_captures(captures, "profile"), ["url", *CAPTURE_ORDER])
-    hourly = profiles.dropna(subset=PROFILE_FIELDS).select(
-        "url", slot_start("fetched_at", 60).alias("hour"), *CAPTURE_ORDER, F.struct(*PROFILE_FIELDS).alias("profile")
-    )
-    runs = checkpoint(_runs_within_hours(hourly))
-    numbered = attach(runs, _hour_summaries(runs), ["url", "hour"])
+    complete = profiles.dropna(subset=PROFILE_FIELDS)
+    parsed = checkpoint(complete.select("url", *CAPTURE_ORDER, F.struct(*PROFILE_FIELDS).alias("profile")))
+    blocked = parsed.repartitionByRange("url", *CAPTURE_ORDER).withColumn("block", F.spark_partition_id())
+    runs = checkpoint(_runs_within_blocks(blocked))
     return (
-        numbered.groupBy("url", F.expr("int(versions_before + run_no) AS version_no"), "profile")
+        attach(runs, _block_summaries(runs), ["url", "block"])
+        .groupBy("url", F.expr("int(versions_before + run_no) AS version_no"), "profile")
         .agg(
             F.expr("min(valid_from) AS valid_from"),
-            F.expr("max_by(coalesce(valid_to, next_hour_from), hour) AS valid_to"),
+            F.expr("max_by(coalesce(valid_to, next_block_from), block) AS valid_to"),
             F.expr("sum(n_captures) AS n_captures"),
         )
         .select("url", "version_no", "profile.*", "valid_from", "valid_to", "n_captures")
     )
 
 
-def _runs_within_hours(hourly: DataFrame) -> DataFrame:
-    in_hour = Window.partitionBy("url", "hour")
-    by_time = in_hour.orderBy(*CAPTURE_ORDER)
+def _runs_within_blocks(blocked: DataFrame) -> DataFrame:
+    in_block = Window.partitionBy("url", "block")
+    by_time = in_block.orderBy(*CAPTURE_ORDER)
     return (
-        hourly.withColumn("changed", ~F.equal_null("profile", F.lag("profile").over(by_time)))
+        blocked.withColumn("changed", ~F.equal_null("profile", F.lag("profile").over(by_time)))
         .withColumn("run_no", F.count_if("changed").over(by_time))
-        .groupBy("url", "hour", "run_no", "profile")
+        .groupBy("url", "block", "run_no", "profile")
         .agg(F.expr("min(fetched_at) AS valid_from"), F.expr("count(*) AS n_captures"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_hour.orderBy("run_no")))
+        .withColumn("valid_to", F.lead("valid_from").over(in_block.orderBy("run_no")))
     )
 
 
-def _hour_summaries(runs: DataFrame) -> DataFrame:
-    """Per address and hour: the versions that ended before its first run, and when the next hour's first began."""
-    hours = runs.groupBy("url", "hour").agg(
+def _block_summaries(runs: DataFrame) -> DataFrame:
+    """Per address and block: the versions that ended before its first run, and when the next block began."""
+    blocks = runs.groupBy("url", "block").agg(
         F.expr("count(*) AS n_runs"),
-        F.expr("min(valid_from) AS hour_from"),
+        F.expr("min(valid_from) AS block_from"),
         F.expr("min_by(profile, run_no) AS opening"),
         F.expr("max_by(profile, run_no) AS closing"),
     )
-    by_hour = Window.partitionBy("url").orderBy("hour")
-    continued = F.equal_null("opening", F.lag("closing").over(by_hour)).cast("int")
-    return hours.withColumn("n_new", F.col("n_runs") - continued).select(
+    by_block = Window.partitionBy("url").orderBy("block")
+    continued = F.equal_null("opening", F.lag("closing").over(by_block)).cast("int")
+    return blocks.withColumn("n_new", F.col("n_runs") - continued).select(
         "url",
-        "hour",
-        (F.sum("n_new").over(by_hour) - F.col("n_runs")).alias("versions_before"),
-        F.lead("hour_from").over(by_hour).alias("next_hour_from"),
+        "block",
+        (F.sum("n_new").over(by_block) - F.col("n_runs")).alias("versions_before"),
+        F.lead("block_from").over(by_block).alias("next_block_from"),
     )

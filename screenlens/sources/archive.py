@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from screenlens.operators.groups import keep_last
 from screenlens.operators.partitions import spread
-from screenlens.sources.csv_files import FIELD_PATTERN, count_fields, scan_records
+from screenlens.sources.csv_files import FIELD_PATTERN, MAX_FIELDS, count_fields, scan_records
 from screenlens.sources.layouts import BY_DATASET, Layout
 from screenlens.sources.workspace import checkpoint, fresh_folder, make_folder
 
@@ -29,7 +29,7 @@ def current_files(exports: DataFrame, dataset: str | None = None) -> DataFrame:
 
 
 def restore_files(files: DataFrame, folder_uri: str) -> DataFrame:
-    """Write each archived text as a file under the folder; returns ``file_name`` and ``file_path``.
+    """Write each archived text as a file under the folder; returns the rows with ``file_name`` for ``csv_text``.
 
     Tasks write the files directly, because Spark's text writer appends a line end and needs a folder for each
     file. A file gets its name only when it is complete, so a repeated task does no harm.
@@ -47,10 +47,10 @@ def restore_files(files: DataFrame, folder_uri: str) -> DataFrame:
                 with filesystem.open_output_stream(unfinished) as stream:
                     stream.write(text.as_buffer())
                 filesystem.move(unfinished, f"{subfolder}/{name}")
-            yield batch.select(["file_name", "file_path"])
+            yield batch.drop_columns("csv_text")
 
-    named = files.selectExpr("concat(file_id, '.csv') AS file_name", "file_path", "csv_text")
-    return checkpoint(named.mapInArrow(write_files, "file_name STRING, file_path STRING"))
+    named = files.selectExpr("*", "concat(file_id, '.csv') AS file_name")
+    return checkpoint(named.mapInArrow(write_files, named.drop("csv_text").schema))
 
 
 def scan_dataset(exports: DataFrame, dataset: str) -> DataFrame:
@@ -60,12 +60,15 @@ def scan_dataset(exports: DataFrame, dataset: str) -> DataFrame:
     """
     spark = exports.sparkSession
     folder = fresh_folder(spark, dataset)
-    # The parser takes a quote that opens a field at the very end of a file for text. Such a quote adds nothing.
-    text = F.expr("""if(endswith(csv_text, ',"'), trim(TRAILING '"' FROM csv_text), csv_text)""")
-    restored = restore_files(current_files(exports, dataset).withColumn("csv_text", text), folder)
-    records = scan_records(spark, folder, BY_DATASET[dataset], name_by="file_name")
-    by_name = records.withColumnRenamed("file_path", "file_name")
-    return by_name.join(restored, "file_name", "right").drop("file_name").fillna({"verdict": "empty_file"})
+    restored = restore_files(_ready_to_parse(current_files(exports, dataset)), folder)
+    max_fields = restored.selectExpr(f"greatest(max(n_fields), {MAX_FIELDS})").first()[0]
+    records = scan_records(spark, folder, BY_DATASET[dataset], "file_name", max_fields)
+    return (
+        records.withColumnRenamed("file_path", "file_name")
+        .join(restored.select("file_name", "file_path"), "file_name", "right")
+        .drop("file_name")
+        .fillna({"verdict": "empty_file"})
+    )
 
 
 def validate_exports(exports: DataFrame) -> DataFrame:
@@ -73,7 +76,6 @@ def validate_exports(exports: DataFrame) -> DataFrame:
 
     The texts are checked where they lie, so nothing has to be restored first.
     """
-    records = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD_PATTERN), 1), "")
     shapes = F.transform("records", lambda record: F.lit("unknown"))
     for dataset, layout in BY_DATASET.items():
         shapes = F.when(F.col("dataset") == dataset, _record_shapes(layout)).otherwise(shapes)
@@ -83,7 +85,7 @@ def validate_exports(exports: DataFrame) -> DataFrame:
 
     return (
         current_files(exports)
-        .withColumn("records", records)
+        .withColumn("records", _records())
         .withColumn("shapes", shapes)
         .selectExpr(
             "file_path",
@@ -99,6 +101,21 @@ def validate_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def _records() -> Column:
+    return F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD_PATTERN), 1), "")
+
+
+def _ready_to_parse(files: DataFrame) -> DataFrame:
+    """Allow for two limits of the CSV parser, so that no file can mislead or stop it.
+
+    It takes a quote that opens a field at the very end of a file for text, though such a quote adds nothing. And
+    it must be told the widest record, ``n_fields``, which is counted only for files long enough to exceed its room.
+    """
+    text = F.expr("""if(endswith(csv_text, ',"'), trim(TRAILING '"' FROM csv_text), csv_text) AS csv_text""")
+    widest = F.when(F.octet_length("csv_text") >= MAX_FIELDS, F.array_max(F.transform(_records(), count_fields)))
+    return files.select("file_id", "file_path", text, widest.alias("n_fields"))
+
+
 def _record_shapes(layout: Layout) -> Column:
     header = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in layout.values())
     by_width = F.expr("array('short', 'sound', 'wide')")

@@ -26,8 +26,9 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 _WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A long cast list that lost its quotes becomes one field per name, more than the parser expects by default.
-_READING = {"multiLine": True, "maxColumns": 1 << 17}
+
+# The parser sets aside room for this many fields in a record, and stops at a record with more.
+MAX_FIELDS = 1 << 17
 
 
 def write_csv(rows: DataFrame, folder: str, layout: Layout, split_by: Sequence[str] = ()) -> None:
@@ -51,10 +52,12 @@ def read_written_csv(
     """Read what ``write_csv`` wrote. Empty fields are null, and columns without a given type are text."""
     types = {INDEX: "BIGINT", **(types or {})}
     schema = ", ".join(f"`{header}` {types.get(column, 'STRING')}" for column, header in layout.items())
-    return spark.read.schema(schema).options(header=True, **_DIALECT, **_READING).csv(folder).toDF(*layout)
+    return spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT).csv(folder).toDF(*layout)
 
 
-def scan_records(spark: SparkSession, folder: str, layout: Layout, name_by: str = "file_path") -> DataFrame:
+def scan_records(
+    spark: SparkSession, folder: str, layout: Layout, name_by: str = "file_path", max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Read every record of every file under the folder as text, and check it against the layout.
 
     Besides the layout's columns, where empty fields are null, each record gets:
@@ -68,7 +71,12 @@ def scan_records(spark: SparkSession, folder: str, layout: Layout, name_by: str
     """
     schema = ", ".join(f"{column} STRING" for column in (*layout, "unparsed"))
     reader = spark.read.schema(schema).options(
-        columnNameOfCorruptRecord="unparsed", columnPruning=False, recursiveFileLookup=True, **_DIALECT, **_READING
+        multiLine=True,
+        maxColumns=max_fields,
+        columnNameOfCorruptRecord="unparsed",
+        columnPruning=False,
+        recursiveFileLookup=True,
+        **_DIALECT,
     )
     # Records are cut at LF so that one file may mix line ends; a CRLF leaves its CR in the last field.
     *leading, last = layout

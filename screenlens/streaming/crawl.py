@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from screenlens.functions.dates import MICROS_PER_MINUTE, slot_start
 from screenlens.functions.urls import host_of
+from screenlens.operators.joins import attach
 from screenlens.pages.captures import CAPTURE_ORDER, OUTCOME
 from screenlens.sources.stored_tables import AppendedTable, KeyedTable
 from screenlens.streaming.job import StreamJob
@@ -121,24 +122,23 @@ class ReviewFetchLag(StreamJob):
 def match_review_fetches(fetches: DataFrame) -> DataFrame:
     """For each title fetch, the earliest reviews fetch of its ``url`` within the allowed lag, if any.
 
-    This is an as-of join, done as a running minimum per address and clock slot rather than by pairing fetches.
-    A reviews fetch also appears in the slot before its own, where it may serve that slot's last title fetches.
+    This is an as-of join, done as a running minimum over the distinct instants of each address and clock slot. A
+    reviews fetch also appears in the slot before its own, where it may serve that slot's last title fetches.
     """
     max_lag = MAX_LAG_MINUTES * MICROS_PER_MINUTE
-    slotted = fetches.withColumn("own_slot", F.unix_micros(slot_start("fetched_at", MAX_LAG_MINUTES))).selectExpr(
+    instants = fetches.groupBy("url", "fetched_at", "is_title").agg(F.expr("min(page_id) AS page_id"))
+    slotted = instants.withColumn("own_slot", F.unix_micros(slot_start("fetched_at", MAX_LAG_MINUTES))).selectExpr(
         "*", f"explode(if(is_title, array(own_slot), array(own_slot, own_slot - {max_lag}))) AS slot"
     )
     not_earlier = Window.partitionBy("url", "slot").orderBy(F.desc("fetched_at"), "is_title")
     earliest = F.expr("min(if(is_title, NULL, struct(fetched_at, page_id)))")
-    matched = slotted.withColumn("next", earliest.over(not_earlier.rowsBetween(Window.unboundedPreceding, 0)))
     lag = "unix_micros(next.fetched_at) - unix_micros(fetched_at)"
-    return matched.where("is_title").selectExpr(
-        "page_id",
-        "url",
-        "fetched_at",
-        f"if({lag} <= {max_lag}, next.page_id, NULL) AS reviews_page_id",
-        f"if({lag} <= {max_lag}, {lag}, NULL) AS lag_micros",
+    matches = (
+        slotted.withColumn("next", earliest.over(not_earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(f"is_title AND {lag} <= {max_lag}")
+        .selectExpr("url", "fetched_at", "next.page_id AS reviews_page_id", f"{lag} AS lag_micros")
     )
+    return attach(fetches.where("is_title").drop("is_title"), matches, ["url", "fetched_at"], "left")
 
 
 def _updates_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:

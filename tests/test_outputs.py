@@ -88,12 +88,12 @@ def test_every_credit_is_clean_or_quarantined(spark, built, tmp_path):
 
 def test_bad_files_and_records_are_quarantined(spark, make_tables, tmp_path):
     # Deliberately damaged files, made up for this test.
-    joined = f"{CREDITS}\n0,a,b,T,c,d,e,P\n1,short\n{CREDITS}\n{',' * 8}\n"
+    joined = f"{CREDITS}\n0,a,b,T,c,d,e,P\n1,short\n{CREDITS}\n{',' * 8}\n{',' * 300_000}\n"
     texts = {"joined": joined, "wrong": ",0,1\n0,a,b\n", "empty": ""}
     exports = [(number, "credits", path, 0, text) for number, (path, text) in enumerate(texts.items())]
     assert files.title_catalog_from_csv(spark, make_tables(csv_exports=exports).folder, tmp_path).count() == 1
     assert set(spark.read.parquet(f"{tmp_path}/quarantine").select("file_path", "record_no", "verdict").collect()) == {
-        ("joined", 2, "short"), ("joined", 3, "repeated_header"), ("joined", 4, "wide"),
+        ("joined", 2, "short"), ("joined", 3, "repeated_header"), ("joined", 4, "wide"), ("joined", 5, "wide"),
         ("wrong", 0, "wrong_header"), ("wrong", 1, "wrong_header"), ("empty", None, "empty_file"),
     }
 

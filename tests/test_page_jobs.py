@@ -101,7 +101,9 @@ def test_profile_run(spark, tables):
     assert_same_rows(collection.split_rejects(spark, tables.folder), rejects)
 
 
-def test_profile_change_history(spark, tables):
+def test_profile_change_history(spark, tables, settings):
+    # Many small blocks, so that versions reach across them.
+    settings({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     profiles = [by_hand.profile_of(page) for page in fetched(tables) if page["page_kind"] == "profile"]
     expected = []
     for captures in grouped(filter(by_hand.is_complete, profiles), itemgetter("url")).values():
