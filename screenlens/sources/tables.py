@@ -37,9 +37,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Save the rows as Parquet in place of the folder's earlier table, and return the saved table."""
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

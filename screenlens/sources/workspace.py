@@ -1,6 +1,7 @@
 """The shared folder where intermediate results are kept, so that losing an executor loses no work."""
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not in_use.startswith(f"{filesystem.makeQualified(path).toString()}/"):
             context.setCheckpointDir(named)
     elif not in_use:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="screenlens-"))
     return context.getCheckpointDir()
@@ -36,8 +37,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job writes: the folder that its caller chose, or else a fresh one."""
-    folder = str(chosen) if chosen else fresh_folder(spark, "output")
+    """Where a job writes: the folder that its caller chose, or else a fresh one that is safe from expiry.
+
+    Fresh ones lie under ``spark.screenlens.output.dir``. Without that setting they lie in the warehouse on a
+    cluster, and in a temporary folder on a single machine.
+    """
+    folder = str(chosen) if chosen else f"{_output_root(spark)}/screenlens-output-{uuid.uuid4().hex}"
     logging.getLogger(__name__).info("Writing to %s", folder)
     return folder
 
@@ -69,10 +74,10 @@ class Scratch:
         filesystem, path = _hadoop_path(self._spark, self._folder)
         filesystem.delete(path, True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as a table without lineage."""
+    def save(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Write the rows, with any options for the Parquet writer, and return them as a table without lineage."""
         self._n_tables += 1
-        return write_table(rows, f"{self._folder}/{self._n_tables}")
+        return write_table(rows, f"{self._folder}/{self._n_tables}", **options)
 
     def save_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``save``, and also compute the named aggregates while the rows are being written."""
@@ -92,6 +97,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at this place."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full address of a folder as Spark understands it, for libraries with another default file system."""
+    filesystem, path = _hadoop_path(spark, folder)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written. Call it last: it is the commit."""
     filesystem, marker = _hadoop_path(spark, f"{folder}/{_FINISHED_MARKER}")
@@ -104,6 +121,15 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or [])
 
 
+def _output_root(spark: SparkSession) -> str:
+    default = tempfile.gettempdir() if _on_one_machine(spark) else spark.conf.get("spark.sql.warehouse.dir")
+    return spark.conf.get("spark.screenlens.output.dir", default)
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
