@@ -1,11 +1,12 @@
 """The one step that built-in functions cannot do: finding elements in markup that is not well-formed.
 
 ``parse`` repairs a page the way a browser does in the cases that sites rely on: omitted end tags, implied table
-sections, any letter case, markup inside scripts and comments, and pages that break off. It does not move stray
-content out of tables or reopen misnested formatting.
+sections, any letter case, markup inside scripts, templates and comments, and pages that break off. It does not move
+stray content out of tables or reopen misnested formatting. The work per tag does not grow with the depth.
 """
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from html import unescape
 from html.entities import html5
@@ -21,6 +22,7 @@ _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _CUT_OFF_TAG = r"/?[a-zA-Z].*"
 _DECLARATION = r"[!?/][^>]*+>?"
 _MARKUP = re.compile(f"<(?:{_LITERAL_ELEMENT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})", re.DOTALL | re.ASCII)
+_TEMPLATE = re.compile("<template", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
@@ -30,14 +32,12 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _SCOPES = {"table", "caption", "td", "th"}
 _INLINE_LIMITS = _SCOPES | _BLOCKS
 _ITEM_LIMITS = _INLINE_LIMITS - {"address", "div", "p"}
 _TABLE_DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 
-# Browsers stop nesting at this depth too. It bounds the work per tag.
-_MAX_DEPTH = 512
-
 # For a start tag and for an end tag: the open elements that it closes, and those that it does not look beyond.
 _PARAGRAPH = ({"p"}, _SCOPES)
 _START_CLOSES = {
@@ -49,7 +49,7 @@ _START_CLOSES = {
     "a": [({"a"}, _SCOPES)],
 }
 _END_CLOSES = {
-    **{tag: ({tag}, _SCOPES) for tag in _BLOCKS | set("a b button em font i small strong u".split())},
+    **{tag: ({tag}, _SCOPES) for tag in _BLOCKS | {"button"}},
     **{tag: (_HEADINGS, _SCOPES) for tag in _HEADINGS},
     **{tag: ({tag}, {"table"}) for tag in _TABLE_DEPTH},
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
@@ -61,12 +61,16 @@ def parse(html: str) -> Element:
     tree, attributes_of = _Tree(), cache(_attributes)
     parts = iter(_MARKUP.split(_normalised(html)))
     tree.add_text(unescape(next(parts)))
-    for literal_tag, literal, is_end, tag, attributes, text in zip(*[parts] * 6):
+    tokens = zip(*[parts] * 6)
+    if _TEMPLATE.search(html):
+        tokens = _outside_templates(tokens)
+    for literal_tag, literal, is_end, tag, attributes, text in tokens:
         if is_end:
             tree.end(tag.lower())
         elif tag:
             tree.start(tag.lower(), attributes_of(attributes))
         elif literal and literal_tag.lower() in ("title", "textarea"):
+            tree.start(literal_tag.lower(), {})
             tree.add_text(unescape(literal))
         if text:
             tree.add_text(unescape(text) if "&" in text else text)
@@ -91,6 +95,11 @@ class _Tree:
         self._builder = TreeBuilder()
         self._builder.start("page", {})
         self._open = [""]
+        # Where in ``_open`` each tag's innermost element is, and for each element the next one out with its tag.
+        self._innermost: dict[str, int] = {}
+        self._next_out: list[int] = []
+        # Formatting whose end tag came inside a block. It ends when that block does.
+        self._overdue: set[int] = set()
         self.add_text = self._builder.data
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
@@ -99,18 +108,23 @@ class _Tree:
                 return
         elif tag in _START_CLOSES:
             for tags, limits in _START_CLOSES[tag]:
-                if not tags.isdisjoint(self._open):
+                if any(map(self._innermost.get, tags)):
                     self._close_nearest(tags, limits)
         self._builder.start(tag, attributes)
+        self._next_out.append(self._innermost.get(tag, 0))
+        self._innermost[tag] = len(self._open)
         self._open.append(tag)
-        if tag in _VOID or len(self._open) > _MAX_DEPTH:
+        if tag in _VOID:
             self._close()
 
     def end(self, tag: str) -> None:
         if tag == self._open[-1]:
             self._close()
-        elif tag in self._open and tag not in ("body", "html"):
-            self._close_nearest(*_END_CLOSES.get(tag, ({tag}, _INLINE_LIMITS)))
+        elif (place := self._innermost.get(tag)) and tag not in ("body", "html"):
+            if tag in _FORMATTING and self._nearest(_BLOCKS) > place > self._nearest(_SCOPES):
+                self._overdue.add(place)
+            else:
+                self._close_nearest(*_END_CLOSES.get(tag, ({tag}, _INLINE_LIMITS)))
         elif tag in _HEADINGS:
             self._close_nearest(_HEADINGS, _SCOPES)
         elif tag in ("br", "p"):
@@ -121,30 +135,50 @@ class _Tree:
             self._close()
         return self._builder.end("page")
 
-    def _close(self) -> str:
-        tag = self._open.pop()
-        if tag in ("br", "div", "p"):
-            self.add_text(LINE_BREAK)
-        self._builder.end(tag)
-        return tag
+    def _close(self) -> None:
+        while True:
+            tag = self._open.pop()
+            self._innermost[tag] = self._next_out.pop()
+            if tag in ("br", "div", "p"):
+                self.add_text(LINE_BREAK)
+            self._builder.end(tag)
+            if not self._overdue or len(self._open) - 1 not in self._overdue:
+                return
+            self._overdue.remove(len(self._open) - 1)
+
+    def _nearest(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of these tags, or 0."""
+        return max(filter(None, map(self._innermost.get, tags)), default=0)
 
     def _close_nearest(self, tags: set[str], limits: set[str]) -> None:
-        if next((tag for tag in reversed(self._open) if tag in tags or tag in limits), None) in tags:
-            while self._close() not in tags:
-                pass
+        if self._open[-1] in tags:
+            self._close()
+        elif (place := self._nearest(tags)) and place >= self._nearest(limits):
+            while len(self._open) > place:
+                self._close()
 
     def _reach_table_depth(self, depth: int) -> bool:
         """Close or imply elements until a table, section or row is the innermost; false outside any table."""
-        if "table" not in self._open:
+        if not self._innermost.get("table"):
             return False
         while _TABLE_DEPTH.get(self._open[-1], depth + 1) > depth:
             self._close()
         for implied in ("tbody", "tr")[_TABLE_DEPTH[self._open[-1]] : depth]:
-            self._builder.start(implied, {})
-            self._open.append(implied)
+            self.start(implied, {})
         return True
 
 
+def _outside_templates(tokens: Iterator[tuple]) -> Iterator[tuple]:
+    """What a template holds is not part of the page."""
+    n_open = 0
+    for token in tokens:
+        _, _, is_end, tag, *_ = token
+        if tag and tag.lower() == "template":
+            n_open = max(n_open - 1, 0) if is_end else n_open + 1
+        if not n_open:
+            yield token
+
+
 def _normalised(html: str) -> str:
     """One kind of line end, no ``LINE_BREAK``, and no character number too long for Python to convert."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace(LINE_BREAK, "")
