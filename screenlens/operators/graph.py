@@ -30,14 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         for pass_no in count():
             merges.append(scratch.save(_lowest_neighbours(edges, seed=pass_no // _PASSES_PER_HASH)))
-            merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
+            merged = renamed(renamed(edges, "a", merges[-1]), "b", merges[-1])
             remaining = merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
             edges, n_edges = scratch.save_counted(remaining)
             if n_edges == 0:
                 break
         roots = merges.pop()
         for earlier in reversed(merges):
-            roots = _renamed(earlier, "root", roots)
+            roots = renamed(earlier, "root", roots)
         return checkpoint(roots)
 
 
@@ -103,11 +103,17 @@ def find_communities(links: DataFrame, n_passes: int = 4) -> DataFrame:
         for _ in range(n_passes):
             hubs = scratch.save(_adopt_labels(links, "hub", nodes, n_links))
             ties = scratch.save(_ties_between_labels(links, nodes, hubs))
-            hubs = scratch.save(_renamed(hubs, "label", _label_merges(ties, n_links)))
+            hubs = scratch.save(renamed(hubs, "label", _label_merges(ties, n_links)))
             nodes = scratch.save(_adopt_labels(links, "node", hubs, n_links))
         return checkpoint(nodes.select("node", "label", "n_inside"))
 
 
+def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in a column with the roots they merged into; the others stay."""
+    joined = attach(rows, merges.selectExpr(f"node AS {column}", "root AS _root"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``root`` that has the lowest hash among its neighbours and itself."""
     lower_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS root"
@@ -138,13 +144,7 @@ def _label_merges(ties: DataFrame, n_links: int) -> DataFrame:
     gains = sized.selectExpr("*", f"count - volume_a * (volume_b / {2 * n_links}) AS gain").where("gain > 0")
     best = keep_last(gains, ["a"], ["gain", "xxhash64(b)"])
     merges = best.where("array(volume_a, a) < array(volume_b, b)").selectExpr("a AS node", "b AS root")
-    return _renamed(merges, "root", merges)
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column with the roots they merged into; the others stay."""
-    joined = attach(rows, merges.selectExpr(f"node AS {column}", "root AS _root"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return renamed(merges, "root", merges)
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

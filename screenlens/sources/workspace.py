@@ -1,9 +1,12 @@
 """The shared folder where intermediate results are kept, so that losing an executor loses no work."""
 
+import io
 import logging
 import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from screenlens.sources.tables import write_table
 
 _FINISHED_MARKER = "_FINISHED"
+_LIBRARY_ARCHIVE = "screenlens-library.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +57,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let tasks import this package, whether or not it is installed on the executors. It is sent once."""
+    package = Path(__file__).resolve().parents[1]
+    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    with zipfile.ZipFile(packed := io.BytesIO(), "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{shared_folder(spark)}/{_LIBRARY_ARCHIVE}"
+    filesystem, path = _hadoop_path(spark, location)
+    file = filesystem.create(path)
+    file.write(packed.getvalue())
+    file.close()
+    spark.sparkContext.addPyFile(location)
+
+
 class Scratch:
     """A fresh folder for the tables that an iterative job writes on its way, removed when the block ends.
 
