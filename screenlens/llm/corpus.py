@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from screenlens.llm.ragged import bounds_of, even_cuts
 from screenlens.operators.partitions import spread
+from screenlens.sources.workspace import share_library
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -41,15 +42,22 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of one column. Rows are never split."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, last in even_cuts(bounds_of(sizes), max_bytes):
             yield batch.slice(first, last - first)
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: StructType | str, column: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    schema: StructType | str,
+    column: str = "text",
+    spread_first: bool = True,
 ) -> DataFrame:
-    """Run ``compute`` on slices of bounded size, on all cores. It returns the columns of ``schema`` in order."""
+    """Run ``compute`` on slices of bounded size. It returns the columns of ``schema`` in order.
+
+    ``spread_first`` gives every core a share of a scan with few splits. Rows that come from a shuffle do not need it.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types)
@@ -58,4 +66,5 @@ def map_texts(
         for batch in slices(batches, column, SLICE_BYTES):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
-    return spread(rows).mapInArrow(run, schema)
+    share_library(rows.sparkSession)
+    return (spread(rows) if spread_first else rows).mapInArrow(run, schema)

@@ -3,20 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenlens.llm.backoff import score_with_backoff
+from screenlens.llm.compression_quality import score_quality, train_quality_model
 from screenlens.llm.corpus import read_corpus_table
+from screenlens.llm.decontamination import flag_contaminated
+from screenlens.llm.labelled import is_held_out, training_labels
 from screenlens.llm.line_rules import clean_lines
+from screenlens.llm.main_text import extract_main_text, train_block_labeller
+from screenlens.llm.near_duplicates import Similarity, find_near_duplicates
 from screenlens.llm.packing import pack_documents
 from screenlens.llm.secret_scan import find_secrets
 from screenlens.llm.token_files import read_token_files, write_token_files
 from screenlens.llm.tokenizing import TokenizerFile
+from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
 from screenlens.sources.workspace import output_folder
 
 STORAGE_TOKENIZER = TokenizerFile("byte_bpe_50k.json", end_id=2)
 PACKING_TOKENIZER = TokenizerFile("word_bpe_49k.json", end_id=1)
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
 _GENERAL_SECRETS = ("assign", "access", "hex")
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without menus, adverts, comments and the like."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_block_labeller(pages))
+
+
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as entropy-coded token files, and report each one's place and checksum as read back."""
     folder = f"{output_folder(spark, output_dir)}/tokens"
@@ -29,6 +45,24 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_corpus_table(spark, data_dir, "documents")).drop("clean_text")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how predictable each document is from the trigram counts of all the others."""
+    return score_with_backoff(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what is toxic from the labels that are not held out, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, training_labels(read_corpus_table(spark, data_dir, "labels"), "toxic"))
+    return _with_verdicts(score_toxicity(docs, model), TOXIC_FROM)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, and mark the one to keep of each group."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=3, min_percent=85))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in each document by kind and place, with counts and a digest of the three general kinds."""
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
@@ -47,6 +81,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, word for word or with other numbers, names and units."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what good text compresses like from the labels that are not held out, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, training_labels(read_corpus_table(spark, data_dir, "labels"), "quality"))
+    return _with_verdicts(score_quality(docs, model), GOOD_FROM)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece lies."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), PACKING_TOKENIZER).drop("ids")
+
+
+def _with_verdicts(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -5,10 +5,9 @@ depends only on how many pieces have each length, so its size is bounded by the
 """
 
 import heapq
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import map_texts, texts_of
-from screenlens.llm.ragged import bounds_of, list_array, owners_of, ranges
+from screenlens.llm.ragged import binary_array, bounds_of, owners_of, ranges
 from screenlens.llm.tokenizing import TokenizerFile
 from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import fresh_folder
 
-_PIECE_COLUMNS = "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, ids ARRAY<INT>"
+_PIECE_COLUMNS = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 # The pieces of one length are ranked in this many lanes, so that a very common length is not sorted in one task.
@@ -39,9 +38,9 @@ class Pattern(NamedTuple):
 def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, max_length: int = 2048) -> DataFrame:
     """Cut every document's ids into pieces of at most ``max_length`` and give each a place in a sequence.
 
-    Returns one row per piece: ``doc_id``, ``start`` within the document, ``length``, the checksum ``ids_crc32`` (over
-    little-endian unsigned 32-bit ids), ``doc_tokens``, ``sequence_id`` from 0, ``offset`` within the sequence, and
-    ``ids``. A document is only cut where it is longer than a sequence. The result does not depend on partitioning.
+    Returns one row per piece: ``doc_id``, ``start`` within the document, ``length``, the checksum ``ids_crc32``,
+    ``doc_tokens``, ``sequence_id`` from 0, ``offset`` within the sequence, and ``ids`` as little-endian unsigned 32-bit
+    integers. A document is only cut where it is longer than a sequence. The result does not depend on partitioning.
 
     A null or empty text is the end id alone. Every row is packed, so repeated rows are packed as often as they occur
     and null ids stay null. Pieces of equal length are ranked by a hash of their id. No rows give no rows. Columns
@@ -49,7 +48,7 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, max_length: int =
     """
     spark = docs.sparkSession
     cut = map_texts(texts_of(docs), lambda batch: _cut_into_pieces(batch, tokenizer, max_length), _PIECE_COLUMNS)
-    pieces = write_table(cut, fresh_folder(spark, "pieces"))
+    pieces = write_table(cut.withColumn("ids_crc32", F.crc32("ids")), fresh_folder(spark, "pieces"))
     histogram = dict(pieces.groupBy("length").count().collect())
     planned = np.array(list(_slots(plan_patterns(histogram, max_length))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, planned.T))))
@@ -69,12 +68,13 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, max_length: int = 2048) -
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
-    padding = f"array_repeat({pad_id}, if(bit_count(n_tokens) = 1, 0, int({max_length} - n_tokens)))"
+    n_padding = f"if(bit_count(n_tokens) = 1, 0, int({max_length} - n_tokens))"
+    padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', {n_padding}))"
     return joined.selectExpr(
         "sequence_id",
         "pieces.doc_id AS doc_ids",
         "pieces.length AS lengths",
-        f"concat(flatten(pieces.ids), {padding}) AS ids",
+        f"aggregate(pieces.ids, X'', (earlier, piece) -> earlier || piece) || {padding} AS ids",
     )
 
 
@@ -133,6 +133,4 @@ def _cut_into_pieces(batch: pa.RecordBatch, tokenizer: TokenizerFile, max_length
     rows = owners_of(bounds_of(n_pieces))
     starts = ranges(np.zeros_like(n_pieces), n_pieces) * max_length
     bounds = np.append(doc_bounds[rows] + starts, len(ids))
-    stored = ids.astype("<u4")
-    checksums = [zlib.crc32(stored[first:last]) for first, last in pairwise(bounds)]
-    return [batch["doc_id"].take(rows), starts, np.diff(bounds), checksums, doc_tokens[rows], list_array(ids, bounds)]
+    return [batch["doc_id"].take(rows), starts, np.diff(bounds), doc_tokens[rows], binary_array(ids, bounds)]

@@ -68,3 +68,30 @@ def list_array(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def row_lists(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one list."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of non-negative integers as one binary value, seven bits to a byte, so that small numbers are short."""
+    values = values.astype(np.uint64, copy=False)
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << shift
+    places = bounds_of(sizes)
+    packed, unwritten = np.empty(places[-1], np.uint8), places[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        packed[unwritten] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
+        unwritten, values = unwritten[goes_on] + 1, values[goes_on] >> 7
+    return binary_array(packed, places[bounds]).cast(pa.binary())
+
+
+def unpack_numbers(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``pack_numbers``: the unsigned 64-bit integers and their bounds."""
+    data, byte_bounds = bytes_of(packed.combine_chunks())
+    lasts = np.flatnonzero(data <= 0x7F)
+    sizes = np.diff(lasts, prepend=-1)
+    values = data[lasts].astype(np.uint64)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 0x7F
+    return values, np.searchsorted(lasts, byte_bounds)

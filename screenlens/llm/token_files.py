@@ -30,7 +30,7 @@ from screenlens.llm.corpus import map_texts, slices, texts_of
 from screenlens.llm.ragged import binary_array, bounds_of, bytes_of
 from screenlens.llm.rans import FrequencyTable
 from screenlens.llm.tokenizing import TokenizerFile
-from screenlens.sources.workspace import Scratch, exists, folder_uri, make_folder
+from screenlens.sources.workspace import Scratch, exists, folder_uri, make_folder, share_library
 
 _MAGIC = b"RNS1"
 _HEADER = struct.Struct("<4s5I")
@@ -86,6 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents, and ``ids`` holds little-endian unsigned 32-bit integers.
     A block that fails a checksum fails the read.
     """
+    share_library(spark)
     blocks = spark.read.schema(_BLOCK_COLUMNS).parquet(f"{folder}/checkpoints")
     n_tasks = max(blocks.count() // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
     read = partial(_read_blocks, folder=folder_uri(spark, folder))

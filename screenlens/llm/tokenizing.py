@@ -3,21 +3,20 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, even_cuts, ranges
+from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, even_cuts
 from screenlens.llm.words import WordMemo
 
-# A text may be cut before a space unless white space can follow: an ASCII control or space, or the first byte of
-# U+0085, U+00A0, U+1680, U+2000 to U+205F or U+3000.
-_BEGINS_WORD = np.ones(256, bool)
-_BEGINS_WORD[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-
-_PROBE = "It's 1 of the  2,024 cases:\n \tcafé ́x ΟΔΟΣ   (in New York) . "
-_BYTES_PER_CALL = 1 << 14
+_ID = np.dtype("<u4")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PROBE = f"It's 1 of the  2,024 cases:\n \tcafé ́x ΟΔΟΣ   (in New York).\nSo-so,\n\nno . {_LATIN_LETTERS} "
+_BYTES_PER_CALL = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -33,56 +32,89 @@ class TokenizerFile:
     special_as_text: bool = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and their bounds by text."""
-        ids, bounds = _encoder(self.path, self.special_as_text).encode(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        """The little-endian unsigned 32-bit ids of all texts, each followed by the end id, and their bounds by text."""
+        return _encoder(self).encode(texts)
 
     def n_ids(self) -> int:
         """One more than the greatest id that ``encode`` can give."""
-        return max(*_encoder(self.path, self.special_as_text).tokenizer.get_vocab().values(), self.end_id) + 1
+        return max(*_encoder(self).tokenizer.get_vocab().values(), self.end_id) + 1
 
 
 class _Encoder:
-    """Encodes word by word where the tokenizer never joins across the start of a word, and text by text otherwise."""
+    """Encodes word by word if a probe shows that this gives the tokenizer's own ids, and text by text otherwise."""
 
-    def __init__(self, path: str, special_as_text: bool):
-        self.tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
+    def __init__(self, file: TokenizerFile):
+        self.tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), file.path))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = special_as_text
-        self._ids_of_words = WordMemo(self._encode_each)
-        expected = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._words_are_independent = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == expected
+        self.tokenizer.encode_special_tokens = file.special_as_text
+        self._end = binary_array(np.array([file.end_id], _ID), np.array([0, 1]))
+        self._spelling = {ord(character): self._as_model_sees(character) for character in f" {_LATIN_LETTERS}"}
+        self._ids_of_words = WordMemo(self._encode_words)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words_are_independent:
-            return self._encode_by_word(texts)
-        encoded = self._encode_each(texts)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        probe = _PROBE + "x".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self._by_word = True
+        found = self.encode(pa.array([probe]))[0][:-1].tolist()
+        self._by_word = found == self.tokenizer.encode(probe, add_special_tokens=False).ids
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = bytes_of(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = is_cut[text_bounds] = True
+        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded, codes = self._ids_of_words(words.dictionary), words.indices.to_numpy()
-        offsets = encoded.offsets.to_numpy()
-        sizes = np.diff(offsets)[codes]
-        ids = encoded.values.to_numpy()[ranges(offsets[codes], sizes)]
-        return ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-
-    def _encode_each(self, strings: pa.Array) -> pa.Array:
-        """The list of ids of each string, encoded on its own."""
-        ids, sizes = [np.empty(0, np.int32)], np.zeros(len(strings), np.int64)
+        parts = binary_array(data, cuts).dictionary_encode()
+        distinct = parts.dictionary.cast(pa.large_string())
+        encoded = self._ids_of_words(distinct) if self._by_word else self._encode_any(distinct)
+
+        part_bounds = np.searchsorted(cuts, text_bounds)
+        codes = np.insert(parts.indices.to_numpy(), part_bounds[1:], len(encoded))
+        ids, byte_bounds = bytes_of(pa.concat_arrays([encoded, self._end]).take(codes))
+        return ids.view(_ID), byte_bounds[part_bounds + np.arange(len(part_bounds))] // _ID.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words of Latin letters need no normalising or splitting, which is most of the tokenizer's work."""
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = pa.concat_arrays([self._encode_plain(words.take(plain)), self._encode_any(words.take(other))])
+        return encoded.take(np.argsort(np.concatenate([plain, other]), kind="stable"))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
+        ids = [
+            [token.id for token in tokenize(word.translate(spelling))] for word in words.to_numpy(zero_copy_only=False)
+        ]
+        return binary_array(np.fromiter(chain.from_iterable(ids), _ID), bounds_of(list(map(len, ids))))
+
+    def _encode_any(self, strings: pa.Array) -> pa.Array:
+        ids, sizes = [np.empty(0, _ID)], np.zeros(len(strings), np.int64)
         for first, last in even_cuts(bytes_of(strings)[1], _BYTES_PER_CALL):
             some = strings[first:last].to_numpy(zero_copy_only=False).tolist()
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
+            ids.append(np.array(encoding.ids, _ID))
             sizes[first:last] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        return pa.LargeListArray.from_arrays(bounds_of(sizes), np.concatenate(ids))
+        return binary_array(np.concatenate(ids), bounds_of(sizes))
+
+    def _as_model_sees(self, text: str) -> str:
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer is not None:
+            text = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a tokenizer that splits off words, numbers and marks must start anew there.
+
+    That holds at a space before anything but white space, at a mark or white space after a letter, and at a letter
+    after a single line break. 0xC2 and 0xE1 to 0xE3 begin Unicode's further kinds of white space.
+    """
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_visible = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+    starts[1:-1] |= is_letter[:-1] & (data[1:] < ord("0"))
+    starts[2:-1] |= (data[:-2] - 0x21 < 0x5E) & (data[1:-1] == ord("\n")) & is_letter[2:]
+    return starts

@@ -1,6 +1,6 @@
 """The words of many texts as arrays, so that work is done once per distinct word and not once per occurrence."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,10 +70,13 @@ class WordMemo:
         return values.take(places)
 
 
-def replace_in_mixed_words(words: pa.Array, pattern: str, replacement: str) -> pa.Array:
-    """Replace a pattern in the words that hold anything but letters. Skipping the rest saves most of the work."""
-    mixed = pc.invert(pc.utf8_is_alpha(words))
-    return pc.replace_with_mask(words, mixed, pc.replace_substring_regex(words.filter(mixed), pattern, replacement))
+def replace_in_mixed_words(words: pa.Array, replacements: Mapping[str, str]) -> pa.Array:
+    """Replace patterns in the words that hold anything but letters. Skipping the rest saves most of the work."""
+    is_mixed = pc.invert(pc.utf8_is_alpha(words))
+    mixed = words.filter(is_mixed)
+    for pattern, replacement in replacements.items():
+        mixed = pc.replace_substring_regex(mixed, pattern, replacement)
+    return pc.replace_with_mask(words, is_mixed, mixed)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
