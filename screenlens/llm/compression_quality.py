@@ -13,7 +13,7 @@ from screenlens.llm.labelled import Calibration, draw_sample
 _LEVEL = 3
 
 # Added to sizes before dividing, so that a text of a few words cannot look decisive.
-_DAMPING_BYTES = 64
+_DAMPING_BYTES = 24
 
 # One in this many texts of each label is kept out of the dictionaries, to calibrate on texts that they do not hold.
 _CALIBRATION_STRIDE = 2
@@ -29,7 +29,7 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is good."""
-        return self.calibration(_size_differences(texts, self.good, self.bad))
+        return self.calibration(_size_figures(texts, self.good, self.bad))
 
 
 def train_quality_model(
@@ -37,7 +37,7 @@ def train_quality_model(
     labels: DataFrame,
     max_rows: int = 4000,
     max_bytes: int = 12 << 20,
-    dictionary_bytes: int = 64 << 10,
+    dictionary_bytes: int = 256 << 10,
 ) -> QualityModel:
     """Learn from the documents whose ``label`` in ``labels`` is 1 for good or 0 for bad.
 
@@ -53,8 +53,8 @@ def train_quality_model(
     good, bad = (
         _dictionary(sample.texts.take(np.setdiff1d(rows, unseen)), dictionary_bytes) for rows in (good_rows, bad_rows)
     )
-    differences = _size_differences(sample.texts.take(unseen), good, bad)
-    return QualityModel(good, bad, Calibration.fit(differences, sample.labels[unseen], sample.weights[unseen]))
+    figures = _size_figures(sample.texts.take(unseen), good, bad)
+    return QualityModel(good, bad, Calibration.fit(figures, sample.labels[unseen], sample.weights[unseen]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -73,20 +73,20 @@ def _dictionary(texts: pa.Array, size: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
     try:
-        return zstandard.train_dictionary(size, encoded, k=200, d=6, level=_LEVEL, split_point=1.0).as_bytes()
+        return zstandard.train_dictionary(size, encoded, k=50, d=6, level=_LEVEL, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         return b"\n".join(encoded)[-size:]
 
 
-def _size_differences(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
-    """The bytes that the good dictionary saves, as a share of the compressed sizes and of the text's own size.
+def _size_figures(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
+    """The bytes that the good dictionary saves over the bad one as a share of both sizes, and the compression ratio.
 
-    The second share stays near 0 for a text that mostly repeats itself, whichever dictionary suits its few words.
+    The ratio is there for texts that mostly repeat themselves, whose few distinct words may suit the good dictionary.
     """
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    with_good, with_bad = (_compressed_sizes(encoded, dictionary) for dictionary in (good, bad))
-    wholes = np.column_stack([with_good + with_bad, [len(text) for text in encoded]]) + _DAMPING_BYTES
-    return (with_bad - with_good)[:, None] / wholes
+    with_good, with_bad = (_compressed_sizes(encoded, dictionary) + _DAMPING_BYTES for dictionary in (good, bad))
+    plain = np.array([len(text) for text in encoded]) + _DAMPING_BYTES
+    return np.column_stack([(with_bad - with_good) / (with_bad + with_good), np.log(with_good / plain)])
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:

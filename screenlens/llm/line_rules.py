@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import texts_of
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+# In Java's patterns, white space is the space and the control characters from tab to carriage return.
+_WORD = r"\S+"
 _SYMBOLS = "#*$%&|<>"
 
-# What stands between the entries of menus and breadcrumb trails.
-_SEPARATORS = ("|", " > ", " » ", " › ", " • ", " · ", " / ")
+# What stands between the entries of menus and breadcrumb trails, besides the vertical bar.
+_SEPARATORS = ">»›•·/"
 
-# The marks that end a sentence in Latin, Chinese, Arabic and Devanagari writing.
+# The marks that end a sentence in Latin, Chinese, Arabic and Devanagari writing, and what may come after them.
 _SENTENCE_MARKS = ".!?…。！？؟।"
+_CLOSERS = "\"'”’»)] \t\v\f\r"
+
+# A window's key is a hash in the high bits and its place in the low ones.
+_PLACE_BITS = 31
 
 # Wording of legal notices and of a site's messages about itself.
 BOILERPLATE_PHRASES = (
@@ -32,10 +37,10 @@ BOILERPLATE_PHRASES = (
 class LineRules:
     """The thresholds for lines, and then for whole documents."""
 
-    max_separators_per_word: float = 0.15
-    max_symbols_per_word: float = 0.5
-    max_notice_words: int = 30
-    max_fragment_words: int = 5
+    max_separators_per_byte: float = 0.03
+    max_symbols_per_byte: float = 0.08
+    max_notice_bytes: int = 160
+    max_fragment_bytes: int = 30
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -49,8 +54,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     - ``navigation``: it has several menu separators, and many for its length;
     - ``boilerplate``: it is short and holds one of the boilerplate phrases;
-    - ``punctuation``: it is thick with symbols and doubled marks, holds no end of a sentence, or is a fragment of
-      a few words that does not finish with one.
+    - ``punctuation``: it is thick with symbols and doubled marks, holds no end of a sentence, or is a short fragment
+      that does not finish with one.
 
     ``clean_text`` is what remains, ``n_<rule>_lines`` count what went, and ``lost_share`` is the share of the lines'
     characters that went. The text as it came gives ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
@@ -59,24 +64,17 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     and has not lost too much.
 
     A null text is empty: its counts are 0 and it is not kept. Blank lines are dropped and count for nothing. Long
-    texts are read whole, at the cost of sorting their words. Repeated rows and null ids are judged like any other,
+    texts are read whole, at the cost of sorting their windows. Repeated rows and null ids are judged like any other,
     no rows give no rows, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     split = _computed_once(
         texts_of(docs),
-        words=_words(F.col("text")),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]")),
-    )
-    judged = _computed_once(
-        split,
-        windows=_sorted_windows(F.col("words")),
-        faults=F.transform("lines", lambda line: _broken_rule(line, rules)),
-    )
-    counted = _computed_once(
-        judged,
-        n_repeat_words=_n_repeat_words(F.col("windows")).cast("long"),
-        prose=F.filter("lines", lambda _, place: F.col("faults")[place].isNull()),
+        words=F.regexp_extract_all("text", F.lit(_WORD), 0),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
     )
+    faults = F.transform("lines", lambda line: _broken_rule(line, rules))
+    judged = _computed_once(_with_repeat_count(split), faults=faults)
+    counted = _computed_once(judged, prose=F.filter("lines", lambda _, place: F.col("faults")[place].isNull()))
     n_words = F.size("words").cast("long")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     lost_share = F.coalesce(1 - F.try_divide(_n_chars("prose"), _n_chars("lines")), F.lit(0.0))
@@ -84,7 +82,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         "doc_id",
         n_words.alias("n_words"),
         _n_chars("words").alias("word_chars"),
-        _n_occurrences(F.col("text"), _SYMBOLS).alias("n_symbols"),
+        F.regexp_count("text", F.lit(f"[{_SYMBOLS}]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         base_failed.alias("base_failed"),
@@ -96,49 +94,38 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def _broken_rule(line: Column, rules: LineRules) -> Column:
-    """The first rule that a line breaks, or null."""
-    n_words = F.size(_words(line))
-    n_separators = _n_occurrences(line, _SEPARATORS)
-    navigation = (n_separators >= 2) & (n_separators > rules.max_separators_per_word * n_words)
+    """The first rule that a line breaks, or null. Cheap tests come first, and settle most lines."""
+    n_bytes = F.octet_length(line)
 
+    def thick_with(characters: str, pattern: str, per_byte: float) -> Column:
+        return line.rlike(f"[{characters}]") & (F.regexp_count(line, F.lit(pattern)) > 1 + per_byte * n_bytes)
+
+    navigation = thick_with(f"|{_SEPARATORS}", rf"\|| [{_SEPARATORS}] ", rules.max_separators_per_byte)
     phrases = "|".join(map(re.escape, rules.boilerplate_phrases)) or "(?!)"
-    boilerplate = (n_words <= rules.max_notice_words) & line.rlike(f"(?iu){phrases}")
+    boilerplate = (n_bytes <= rules.max_notice_bytes) & F.lower(line).rlike(phrases)
 
-    n_symbols = _n_occurrences(line, [*_SYMBOLS, "!!", "??"])
-    noisy = (n_symbols >= 2) & (n_symbols > rules.max_symbols_per_word * n_words)
-    unfinished = ~line.rlike(f"[{_SENTENCE_MARKS}][\"'”’»)\\]{_WHITE_SPACE}]*+$")
-    fragment = unfinished & ((n_words <= rules.max_fragment_words) | ~line.rlike(f"[{_SENTENCE_MARKS}]"))
+    noisy = thick_with(f"{_SYMBOLS}!?", rf"[{_SYMBOLS}]|!!|\?\?", rules.max_symbols_per_byte)
+    unfinished = ~F.contains(F.lit(_SENTENCE_MARKS), F.right(F.rtrim(line, F.lit(_CLOSERS)), F.lit(1)))
+    fragment = unfinished & ((n_bytes <= rules.max_fragment_bytes) | ~line.rlike(f"[{_SENTENCE_MARKS}]"))
     return F.when(navigation, "navigation").when(boilerplate, "boilerplate").when(noisy | fragment, "punctuation")
 
 
-def _words(text: Column) -> Column:
-    """Replacing and splitting at one plain character is several times faster than matching a pattern."""
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
-
-
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its place, sorted so that equal windows are neighbours."""
-    n_windows = F.greatest(F.size(words) - 2, F.lit(0))
-
-    def window(word: Column, place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[place + 1], words[place + 2]).alias("words"), place.alias("place"))
-
-    return F.sort_array(F.transform(F.slice(words, 1, n_windows), window))
-
-
-def _n_repeat_words(windows: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        return (window.words == F.get(windows, rank - 1).words) | (window.words == F.get(windows, rank + 1).words)
-
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window.place, window.place + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+def _with_repeat_count(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``. Sorting numbers is far cheaper than sorting texts, so hashes pick the suspects first."""
+    three_words, place_mask = "words[place], words[place + 1], words[place + 2]", (1 << _PLACE_BITS) - 1
+    key = f"xxhash64({three_words}) & {~place_mask}L | place"
+    keys = f"transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, place) -> {key})"
+    ordered = _computed_once(rows, keys=F.expr(keys)).withColumn("keys", F.sort_array("keys"))
 
+    twins = f"array_compact(transform(keys, (key, i) -> if((key ^ get(keys, i + 1)) >>> {_PLACE_BITS} = 0, i, NULL)))"
+    both_places = f"array(int(keys[i] & {place_mask}), int(keys[i + 1] & {place_mask}))"
+    places = f"array_distinct(flatten(transform({twins}, i -> {both_places})))"
+    window = f"struct(concat_ws(' ', {three_words}) AS three, place AS place)"
+    suspected = _computed_once(ordered, windows=F.expr(f"sort_array(transform({places}, place -> {window}))"))
 
-def _n_occurrences(text: Column, marks) -> Column:
-    removed = [(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(m)))) / len(m.encode()) for m in marks]
-    return sum(removed).cast("long")
+    repeated = "filter(windows, (one, i) -> one.three IN (get(windows, i - 1).three, get(windows, i + 1).three))"
+    covered = f"array_distinct(flatten(transform({repeated}, one -> array(one.place, one.place + 1, one.place + 2))))"
+    return _computed_once(suspected, n_repeat_words=F.expr(f"bigint(size({covered}))"))
 
 
 def _n_chars(strings: str) -> Column:

@@ -48,7 +48,7 @@ _INLINE_TAGS = set(
 _UNSHOWN_TAGS = set("title textarea noscript select datalist svg iframe object canvas audio video".split())
 
 # Unicode's white space apart from the plain space, and the parser's mark for a line break.
-_ODD_SPACE = f"{markup.LINE_BREAK}\t-\r\x85\xa0  -     　"
+_ODD_SPACE = f"{markup.LINE_BREAK}\t-\r\x85\xa0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 _SPACE_TO_MEND = re.compile(f"[{_ODD_SPACE}][ {_ODD_SPACE}]*| [ {_ODD_SPACE}]+")
 _VISIBLE = re.compile(f"[^ {_ODD_SPACE}]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -15,7 +15,7 @@ from screenlens.llm.words import WordMemo
 
 _ID = np.dtype("<u4")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-_PROBE = f"It's 1 of the  2,024 cases:\n \tcafé ́x ΟΔΟΣ   (in New York).\nSo-so,\n\nno . {_LATIN_LETTERS} "
+_PROBE = f"It's 1 of the  2,024 cases:\n \tcafé \u0301x ΟΔΟΣ   (in New York).\nSo-so,\n\nno . {_LATIN_LETTERS} "
 _BYTES_PER_CALL = 1 << 12
 
 

@@ -7,6 +7,7 @@ once per distinct word. A document's score comes from the margins of all its sen
 
 from dataclasses import dataclass
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,14 @@ _FRAGMENT_CHARS = range(4, 9)
 _MIN_ODDS_RATIO = 8.0
 _MIN_GAIN = 12.0
 
-_FIT_SENTENCES = 8000
+_FIT_SENTENCES = 4000
 _FIT_PASSES = 3
 _N_FIGURES = 2
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """Lower-case words without punctuation. Sentence ``i`` is ``words.codes[bounds[i]:bounds[i + 1]]``."""
+    """Lower-case words without punctuation or direct repeats; ``bounds`` cuts ``words.codes`` into sentences."""
 
     words: Words
     bounds: np.ndarray
@@ -53,12 +54,13 @@ class Sentences:
         is_last = pc.match_substring_regex(written.vocabulary, r"[.!?][^\pL\pN]*$").to_numpy(zero_copy_only=False)
         cuts = np.union1d(written.bounds, np.flatnonzero(is_last[written.codes]) + 1)
 
-        by_sentence = Words(written.vocabulary, written.codes, cuts)
-        by_sentence = _with_spaced_letters_joined(by_sentence.respelled(pc.replace_with_mask(plain, too_long, pieces)))
-        text_bounds = by_sentence.bounds[np.searchsorted(cuts, written.bounds)]
-        n_pieces = -(-np.diff(by_sentence.bounds) // _SENTENCE_WORDS)
-        starts = np.repeat(by_sentence.bounds[:-1], n_pieces) + ranges(0 * n_pieces, n_pieces) * _SENTENCE_WORDS
-        return cls(Words(by_sentence.vocabulary, by_sentence.codes, text_bounds), np.append(starts, text_bounds[-1]))
+        words = Words(written.vocabulary, written.codes, cuts).respelled(pc.replace_with_mask(plain, too_long, pieces))
+        words, first_sentences = _with_spaced_letters_joined(words), np.searchsorted(cuts, written.bounds)
+        kept = equal_runs(words.codes, owners_of(words.bounds[first_sentences]))[:-1]
+        bounds = np.searchsorted(kept, words.bounds)
+        n_pieces = -(-np.diff(bounds) // _SENTENCE_WORDS)
+        starts = np.repeat(bounds[:-1], n_pieces) + ranges(0 * n_pieces, n_pieces) * _SENTENCE_WORDS
+        return cls(Words(words.vocabulary, words.codes[kept], bounds[first_sentences]), np.append(starts, len(kept)))
 
     def by_text(self) -> np.ndarray:
         """The bounds of each text's sentences."""
@@ -68,6 +70,10 @@ class Sentences:
         """For each sentence, the sum of a figure given per vocabulary entry."""
         return sums_of(per_word[self.words.codes], self.bounds)
 
+    def margins(self, pulls: np.ndarray, bias: float) -> np.ndarray:
+        """Each sentence's margin, or that of its worst word alone, so that harmless words cannot hide an insult."""
+        return np.maximum(self.sums(pulls), np.maximum.reduceat(pulls[self.words.codes], self.bounds[:-1])) + bias
+
 
 @dataclass(frozen=True)
 class SentenceMachine:
@@ -96,7 +102,7 @@ class ToxicityModel:
             return self.calibration(np.zeros((len(texts), _N_FIGURES)))
         sentences = Sentences.split(texts)
         pulls = _remembered_pulls(self.machine)(sentences.words.vocabulary).to_numpy()
-        return self.calibration(_evidence(sentences, sentences.sums(pulls) + self.machine.bias))
+        return self.calibration(_evidence(sentences, sentences.margins(pulls, self.machine.bias)))
 
 
 def train_toxicity_model(
@@ -156,34 +162,47 @@ def _fit_machine(
 
     Half of the landmarks are the commonest suspects. After each pass, the clean words and sentences that the machine
     finds most toxic join the landmarks and the training rows, because they are the ones that decide the margin.
+    Suspects with a letter slipped in are among the toxic rows, so that the margin leaves room for such spellings.
     """
     vocabulary, codes, sizes = sentences.words.vocabulary, sentences.words.codes, np.diff(sentences.bounds)
     n_toxic, n_clean = (
         np.bincount(codes[ranges(sentences.bounds[rows], sizes[rows])], minlength=len(vocabulary))
         for rows in (toxic, clean)
     )
-    shuffled = np.random.default_rng(0).permutation
-    positives, negatives = shuffled(toxic)[:_FIT_SENTENCES], shuffled(clean)[: _FIT_SENTENCES // 2]
-    chosen = _greatest(n_toxic * is_suspect, n_landmarks // 2)
+    random = np.random.default_rng(0)
+    positives, negatives = (random.permutation(rows)[:_FIT_SENTENCES] for rows in (toxic, clean))
+    disguised = _disguised(vocabulary, n_toxic * is_suspect, _FIT_SENTENCES // 8, random)
+    chosen, lookalikes = _greatest(n_toxic * is_suspect, n_landmarks // 2), np.empty(0, np.int64)
     for _ in range(_FIT_PASSES):
         landmarks = Landmarks(kernel, tuple(vocabulary.take(chosen).to_pylist()))
+        toxic_rows, clean_rows = (
+            np.concatenate([_similarities(sentences, rows, landmarks), *landmarks.similarities(lone_words)])
+            for rows, lone_words in ((positives, disguised), (negatives, vocabulary.take(lookalikes)))
+        )
         whitening = landmarks.whitening()
-        points = _similarities(sentences, np.concatenate([positives, negatives]), landmarks) @ whitening
-        weights, bias = _maximum_margin(points, np.repeat([1.0, -1.0], [len(positives), len(negatives)]))
+        weights, bias = _maximum_margin(toxic_rows @ whitening, clean_rows @ whitening)
         machine = SentenceMachine(landmarks, tuple(whitening @ weights), bias)
 
         pulls = machine.pulls(vocabulary)
-        margins = sentences.sums(pulls) + bias
+        margins = sentences.margins(pulls, bias)
         harm = n_clean * np.maximum(pulls, 0) ** 2
+        lookalikes = np.union1d(lookalikes, _greatest(harm, _FIT_SENTENCES // 2))
         harm[chosen] = 0
         chosen = np.append(chosen, _greatest(harm, n_landmarks // 2 // (_FIT_PASSES - 1)))
         negatives = np.union1d(negatives, clean[_greatest(margins[clean] + 1, _FIT_SENTENCES // 2)])
     return machine, margins
 
 
-def _maximum_margin(points: np.ndarray, signs: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
+def _disguised(vocabulary: pa.Array, counts: np.ndarray, n: int, random: np.random.Generator) -> pa.Array:
+    """``n`` words drawn by their counts, each with one letter inserted."""
+    words = vocabulary.take(random.choice(len(counts), n, p=counts / counts.sum())).to_pylist()
+    places, letters = random.integers([len(word) + 1 for word in words]), random.choice([*ascii_lowercase], n)
+    return pa.array([word[:place] + letter + word[place:] for word, place, letter in zip(words, places, letters)])
+
+
+def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    signed = np.column_stack([points, np.ones(len(points))]) * signs[:, None]
+    signed = np.block([[toxic, np.ones((len(toxic), 1))], [-clean, -np.ones((len(clean), 1))]])
     solution = np.zeros(signed.shape[1])
     step = np.ones_like(solution)
 
@@ -238,7 +257,7 @@ def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
     """Per text, how far its sentences reach towards the toxic side: in all, and for its length."""
-    reach = sums_of(np.maximum(margins + 0.5, 0), sentences.by_text())
+    reach = sums_of(np.clip(margins + 0.5, 0, 2), sentences.by_text())
     return np.log1p(np.column_stack([reach, 100 * reach / (100 + np.diff(sentences.words.bounds))]))
 
 
