@@ -72,7 +72,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES,
     date. All other rows, those with a null text included, pass as they are.
     """
     scanner = _scanner(tuple(rules))
-    readable = docs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    plain_names = [name if name in ("text", "n_chars") else f"_{place}" for place, name in enumerate(docs.columns)]
+    readable = docs.toDF(*plain_names).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
     def redact(batch: pa.RecordBatch) -> list:
         found = scanner.scan(batch["text"].fill_null(""))
@@ -84,7 +85,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES,
             for name, old in zip(batch.schema.names, batch.columns)
         ]
 
-    return map_texts(readable, redact, readable.schema)
+    return map_texts(readable, redact, readable.schema).toDF(*docs.columns)
 
 
 class SecretScanner:

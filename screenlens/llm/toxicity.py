@@ -175,12 +175,11 @@ def _fit_machine(
     chosen, lookalikes = _greatest(n_toxic * is_suspect, n_landmarks // 2), np.empty(0, np.int64)
     for _ in range(_FIT_PASSES):
         landmarks = Landmarks(kernel, tuple(vocabulary.take(chosen).to_pylist()))
-        toxic_rows, clean_rows = (
-            np.concatenate([_similarities(sentences, rows, landmarks), *landmarks.similarities(lone_words)])
-            for rows, lone_words in ((positives, disguised), (negatives, vocabulary.take(lookalikes)))
-        )
         whitening = landmarks.whitening()
-        weights, bias = _maximum_margin(toxic_rows @ whitening, clean_rows @ whitening)
+        weights, bias = _maximum_margin(
+            _points(sentences, positives, disguised, landmarks, whitening),
+            _points(sentences, negatives, vocabulary.take(lookalikes), landmarks, whitening),
+        )
         machine = SentenceMachine(landmarks, tuple(whitening @ weights), bias)
 
         pulls = machine.pulls(vocabulary)
@@ -202,7 +201,9 @@ def _disguised(vocabulary: pa.Array, counts: np.ndarray, n: int, random: np.rand
 
 def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    signed = np.block([[toxic, np.ones((len(toxic), 1))], [-clean, -np.ones((len(clean), 1))]])
+    signed = np.ones((len(toxic) + len(clean), toxic.shape[1] + 1))
+    signed[: len(toxic), :-1], signed[len(toxic) :, :-1] = toxic, clean
+    signed[len(toxic) :] *= -1
     solution = np.zeros(signed.shape[1])
     step = np.ones_like(solution)
 
@@ -218,16 +219,21 @@ def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) ->
     return solution[:-1], float(solution[-1])
 
 
-def _similarities(sentences: Sentences, rows: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-    """The kernel between the chosen sentences and each landmark."""
+def _points(
+    sentences: Sentences, rows: np.ndarray, lone_words: pa.Array, landmarks: Landmarks, whitening: np.ndarray
+) -> np.ndarray:
+    """The Nyström coordinates of the chosen sentences, and then of some words that stand as sentences of their own."""
+
+    def coordinates(words: pa.Array) -> list[np.ndarray]:
+        return [chunk.astype(np.float32) @ whitening.astype(np.float32) for chunk in landmarks.similarities(words)]
+
     starts, sizes, codes = sentences.bounds[rows], np.diff(sentences.bounds)[rows], sentences.words.codes
-    used = np.unique(codes[ranges(starts, sizes)])
-    chunks = landmarks.similarities(sentences.words.vocabulary.take(used))
-    of_words = np.concatenate([chunk.astype(np.float32) for chunk in chunks])
-    sums = np.zeros((len(rows), len(landmarks.words)))
+    used = np.flatnonzero(np.bincount(codes[ranges(starts, sizes)]))
+    of_words = np.concatenate(coordinates(sentences.words.vocabulary.take(used)))
+    sums = np.zeros((len(rows), whitening.shape[1]), np.float32)
     for place in range(sizes.max()):
         sums[sizes > place] += of_words[np.searchsorted(used, codes[starts[sizes > place] + place])]
-    return sums
+    return np.concatenate([sums, *coordinates(lone_words)])
 
 
 def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
@@ -256,9 +262,13 @@ def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Per text, how far its sentences reach towards the toxic side: in all, and for its length."""
+    """Per text, how far its sentences reach towards the toxic side, against its length and the root of its length.
+
+    Stray likenesses add up in a long text, so the plain total would condemn any text that is long enough.
+    """
     reach = sums_of(np.clip(margins + 0.5, 0, 2), sentences.by_text())
-    return np.log1p(np.column_stack([reach, 100 * reach / (100 + np.diff(sentences.words.bounds))]))
+    length = 1 + np.diff(sentences.words.bounds) / 100
+    return np.log1p(np.column_stack([reach / length, reach / np.sqrt(length)]))
 
 
 def _with_spaced_letters_joined(words: Words) -> Words:
