@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("--data", required=True, help="folder that holds the input tables as <name>.parquet")
+    parser.add_argument("--data", required=True, help="folder that holds the input tables as <name>.parquet or .csv")
     parser.add_argument("--output", help="folder for the job's files and its result")
     parser.add_argument("--master", help="Spark master, if not run through spark-submit")
     return parser

@@ -8,17 +8,15 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.operators.groups import keep_last
 from screenlens.operators.partitions import spread
-from screenlens.sources.csv_files import FIELD_PATTERN, MAX_FIELDS, count_fields, scan_records
-from screenlens.sources.layouts import BY_DATASET, Layout
+from screenlens.sources.csv_files import header_of, records_of, scan_records
+from screenlens.sources.layouts import BY_DATASET
 from screenlens.sources.workspace import checkpoint, fresh_folder, make_folder
 
-_RECORD_PATTERN = rf"({FIELD_PATTERN}(?:,{FIELD_PATTERN})*+)(?:\r?\n|\z)"
-
 
 def current_files(exports: DataFrame, dataset: str | None = None) -> DataFrame:
     """The latest save of each path, with ``n_saves``. It is chosen without reading any text."""
@@ -60,9 +58,8 @@ def scan_dataset(exports: DataFrame, dataset: str) -> DataFrame:
     """
     spark = exports.sparkSession
     folder = fresh_folder(spark, dataset)
-    restored = restore_files(_ready_to_parse(current_files(exports, dataset)), folder)
-    max_fields = restored.selectExpr(f"greatest(max(n_fields), {MAX_FIELDS})").first()[0]
-    records = scan_records(spark, folder, BY_DATASET[dataset], "file_name", max_fields)
+    restored = restore_files(current_files(exports, dataset).select("file_id", "file_path", "csv_text"), folder)
+    records = scan_records(spark, folder, BY_DATASET[dataset], "file_name")
     return (
         records.withColumnRenamed("file_path", "file_name")
         .join(restored.select("file_name", "file_path"), "file_name", "right")
@@ -74,19 +71,16 @@ def scan_dataset(exports: DataFrame, dataset: str) -> DataFrame:
 def validate_exports(exports: DataFrame) -> DataFrame:
     """For each current file, whether it starts with its data set's header and how many records are sound.
 
-    The texts are checked where they lie, so nothing has to be restored first.
+    The texts are checked where they lie, by the same rules as a scan, so nothing has to be restored first.
     """
-    shapes = F.transform("records", lambda record: F.lit("unknown"))
-    for dataset, layout in BY_DATASET.items():
-        shapes = F.when(F.col("dataset") == dataset, _record_shapes(layout)).otherwise(shapes)
+    headers = [F.when(F.col("dataset") == dataset, header_of(layout)) for dataset, layout in BY_DATASET.items()]
 
     def count(shape: str) -> str:
         return f"if(header_ok, size(filter(shapes, (shape, i) -> i > 0 AND shape = '{shape}')), 0L)"
 
     return (
         current_files(exports)
-        .withColumn("records", _records())
-        .withColumn("shapes", shapes)
+        .withColumn("shapes", records_of("csv_text", F.coalesce(*headers))["shape"])
         .selectExpr(
             "file_path",
             "dataset",
@@ -99,29 +93,3 @@ def validate_exports(exports: DataFrame) -> DataFrame:
             f"{count('header')} AS n_header_repeats",
         )
     )
-
-
-def _records() -> Column:
-    return F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD_PATTERN), 1), "")
-
-
-def _ready_to_parse(files: DataFrame) -> DataFrame:
-    """Allow for two limits of the CSV parser, so that no file can mislead or stop it.
-
-    It takes a quote that opens a field at the very end of a file for text, though such a quote adds nothing. And
-    it must be told the widest record, ``n_fields``, which is counted only for files long enough to exceed its room.
-    """
-    text = F.expr("""if(endswith(csv_text, ',"'), trim(TRAILING '"' FROM csv_text), csv_text) AS csv_text""")
-    widest = F.when(F.octet_length("csv_text") >= MAX_FIELDS, F.array_max(F.transform(_records(), count_fields)))
-    return files.select("file_id", "file_path", text, widest.alias("n_fields"))
-
-
-def _record_shapes(layout: Layout) -> Column:
-    header = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in layout.values())
-    by_width = F.expr("array('short', 'sound', 'wide')")
-
-    def shape(record: Column) -> Column:
-        excess = F.signum(count_fields(record) - len(layout)).cast("int")
-        return F.when(record.rlike(rf"\A{header}\z"), "header").otherwise(by_width[excess + 1])
-
-    return F.transform("records", shape)

@@ -1,12 +1,13 @@
 """CSV that spreadsheets and data-frame tools read without loss, and a reader that survives damaged files.
 
 Quotes are doubled, a backslash is plain text and a quoted field may hold line breaks. Such files cannot be
-split, so a file is the unit of work: one task reads it and one task numbers its records.
+split, so a file is the unit of work. The checking reader holds one file at a time in a task, and cuts, judges and
+numbers its records there without a shuffle. ``read_written_csv`` streams files of any size that need no checks.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.functions.text import missing_as_null
@@ -14,8 +15,10 @@ from screenlens.operators.columns import fill_missing
 from screenlens.operators.ordering import number_rows
 from screenlens.sources.layouts import INDEX, Layout, data_columns
 
-# One field: an optional quoted part, whose closing quote may be missing, then text up to a comma or line end.
-FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A field is an optional quoted part, whose closing quote may be missing, then text up to a comma or line end.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 _DIALECT = {
     "escape": '"',
@@ -27,9 +30,6 @@ _DIALECT = {
 }
 _WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# The parser sets aside room for this many fields in a record, and stops at a record with more.
-MAX_FIELDS = 1 << 17
-
 
 def write_csv(rows: DataFrame, folder: str, layout: Layout, split_by: Sequence[str] = ()) -> None:
     """Replace the folder's content with CSV files that each start with the layout's header.
@@ -55,52 +55,66 @@ def read_written_csv(
     return spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT).csv(folder).toDF(*layout)
 
 
-def scan_records(
-    spark: SparkSession, folder: str, layout: Layout, name_by: str = "file_path", max_fields: int = MAX_FIELDS
-) -> DataFrame:
+def scan_records(spark: SparkSession, folder: str, layout: Layout, name_by: str = "file_path") -> DataFrame:
     """Read every record of every file under the folder as text, and check it against the layout.
 
     Besides the layout's columns, where empty fields are null, each record gets:
 
     * ``file_path``: its file's full path, or only its name with ``name_by='file_name'``;
     * ``record_no``: its place in the file, from 0; blank lines are no records;
-    * ``verdict``: ``header``, ``sound``, ``short``, ``wide``, ``repeated_header``, or ``wrong_header`` for
-      all records of a file that does not start with the layout's header;
+    * ``verdict``: its shape as in ``records_of``, except ``repeated_header`` for a later header, and
+      ``wrong_header`` for all records of a file that does not start with the layout's header;
     * ``pos``: its place among the file's sound records, from 0;
     * ``unparsed``: its whole text, if it has the wrong number of fields.
     """
-    schema = ", ".join(f"{column} STRING" for column in (*layout, "unparsed"))
-    reader = spark.read.schema(schema).options(
-        multiLine=True,
-        maxColumns=max_fields,
-        columnNameOfCorruptRecord="unparsed",
-        columnPruning=False,
-        recursiveFileLookup=True,
-        **_DIALECT,
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = texts.select(
+        F.col(f"_metadata.{name_by}").alias("file_path"), records_of("value", header_of(layout)).alias("records")
     )
-    # Records are cut at LF so that one file may mix line ends; a CRLF leaves its CR in the last field.
-    *leading, last = layout
-    records = (
-        reader.csv(folder)
-        .select(
-            F.col(f"_metadata.{name_by}").alias("file_path"),
-            F.monotonically_increasing_id().alias("record_no"),
-            *leading,
-            F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
-            "unparsed",
-        )
-        .where("unparsed IS DISTINCT FROM ''")
-        .withColumn("verdict", _shape(layout))
+    sound_first = "filter(records, one -> one.shape = 'sound') || filter(records, one -> one.shape != 'sound')"
+    records = files.selectExpr("*", "get(records, 0).shape AS opening").selectExpr(
+        "file_path", "opening", f"posexplode({sound_first}) AS (pos, record)"
     )
-    so_far = Window.partitionBy("file_path").orderBy("record_no").rowsBetween(Window.unboundedPreceding, 0)
-    shape, record_no = F.col("verdict"), F.row_number().over(so_far) - 1
-    verdict = (
-        F.when(F.first(shape).over(so_far) != "header", "wrong_header")
-        .when((shape == "header") & (record_no > 0), "repeated_header")
-        .otherwise(shape)
+    return records.selectExpr(
+        "file_path",
+        "record.record_no",
+        *(f"nullif(get(record.fields, {place}), '') AS {column}" for place, column in enumerate(layout)),
+        "record.unparsed",
+        """CASE WHEN opening != 'header' THEN 'wrong_header'
+                WHEN record.shape = 'header' AND record.record_no > 0 THEN 'repeated_header'
+                ELSE record.shape END AS verdict""",
+        "pos",
     )
-    pos = (F.count_if(shape == "sound").over(so_far) - 1).cast("int")
-    return records.withColumns({"record_no": record_no, "verdict": verdict, "pos": pos})
+
+
+def records_of(text: str, header: Column) -> Column:
+    """The records in a column of whole files, each with ``record_no``, ``fields``, ``unparsed`` and ``shape``.
+
+    The shape is ``header``, ``sound``, ``short`` or ``wide``. Records end in LF or CRLF outside quotes, any other CR
+    is text, and a byte-order mark at the very start is skipped.
+    """
+
+    def with_fields(record: Column) -> Column:
+        written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+        return F.struct(record.alias("text"), F.transform(written, _unquoted).alias("fields"))
+
+    def judged(record: Column, number: Column) -> Column:
+        excess = F.size(record.fields) - F.size(header)
+        shape = F.when(record.fields == header, "header").when(excess == 0, "sound").when(excess < 0, "short")
+        return F.struct(
+            number.alias("record_no"),
+            record.fields.alias("fields"),
+            F.when(excess != 0, record.text).alias("unparsed"),
+            shape.otherwise("wide").alias("shape"),
+        )
+
+    texts = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    return F.transform(F.transform(texts, with_fields), judged)
+
+
+def header_of(layout: Layout) -> Column:
+    """The fields of a layout's header."""
+    return F.lit(list(layout.values()))
 
 
 def sound_rows(records: DataFrame, layout: Layout) -> DataFrame:
@@ -131,17 +145,7 @@ def unsound_records(records: DataFrame) -> DataFrame:
     return records.where("verdict NOT IN ('sound', 'header')").drop("pos")
 
 
-def count_fields(record: Column) -> Column:
-    """The number of fields in one record's text."""
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{FIELD_PATTERN}"))
-
-
-def _shape(layout: Layout) -> Column:
-    fields = F.array(*layout)
-    header = F.array(*(F.lit(name or None).cast("string") for name in layout.values()))
-    unparsed = F.col("unparsed")
-    return (
-        F.when(unparsed.isNull(), F.when(fields == header, "header").otherwise("sound"))
-        .when(count_fields(unparsed) < len(layout), "short")
-        .otherwise("wide")
-    )
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, f'(?s)^"{_INSIDE_QUOTES}"?(.*)', 1)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -2,6 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenlens.operators.ordering import number_rows
+from screenlens.sentiment.word_list import read_word_list
+from screenlens.sources import layouts
+from screenlens.sources.csv_files import read_csv_table
+from screenlens.sources.workspace import exists
+
 SCHEMAS = {
     "captured_pages": (
         "page_id BIGINT, url STRING, status INT, html STRING, page_kind STRING, fetched_at TIMESTAMP"
@@ -24,12 +30,36 @@ SCHEMAS = {
     ),
     "review_labels": "review_seq BIGINT, polarity STRING, held_out BOOLEAN",
     "lexicon": "token STRING, kind STRING, valence DECIMAL(4,2)",
+    "lexicon_phrases": "phrase STRING, kind STRING, valence DECIMAL(4,2)",
+}
+SCHEMAS["casual_reviews"] = SCHEMAS["reviews"]
+
+# The tables that may come as CSV, with the layouts in which the jobs write them.
+CSV_LAYOUTS = {
+    "people": layouts.PEOPLE,
+    "person_profiles": layouts.PROFILES,
+    "credits": layouts.CREDITS,
+    "titles": layouts.TITLES,
+    "reviews": layouts.REVIEWS,
+    "casual_reviews": layouts.REVIEWS,
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    Where that is missing, the sound records of ``<name>.csv`` stand in for it, numbered in file order, and so does
+    a word list ``lexicon.txt`` for the lexicon.
+    """
+    stem = f"{data_dir}/{name}"
+    if name in CSV_LAYOUTS and exists(spark, f"{stem}.csv") and not exists(spark, f"{stem}.parquet"):
+        rows = read_csv_table(spark, f"{stem}.csv", CSV_LAYOUTS[name]).withColumnRenamed("seq", "place")
+        declared = map(str.split, SCHEMAS[name].split(", "))
+        typed = [f"try_cast({column} AS {kind}) AS {column}" for column, kind in declared]
+        return number_rows(rows, ["place"], "seq").selectExpr(*typed)
+    if name == "lexicon" and exists(spark, f"{stem}.txt") and not exists(spark, f"{stem}.parquet"):
+        return read_word_list(spark, f"{stem}.txt")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -11,8 +11,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.sources.tables import write_table
-
 _FINISHED_MARKER = "_FINISHED"
 _LIBRARY_ARCHIVE = "screenlens-library.zip"
 
@@ -97,7 +95,9 @@ class Scratch:
     def save(self, rows: DataFrame, **options: str) -> DataFrame:
         """Write the rows, with any options for the Parquet writer, and return them as a table without lineage."""
         self._n_tables += 1
-        return write_table(rows, f"{self._folder}/{self._n_tables}", **options)
+        folder = f"{self._folder}/{self._n_tables}"
+        rows.write.options(**options).parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
 
     def save_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``save``, and also compute the named aggregates while the rows are being written."""
@@ -123,6 +123,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at this place."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.isDirectory(path)
+
+
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The full address of a folder as Spark understands it, for libraries with another default file system."""
     filesystem, path = _hadoop_path(spark, folder)

@@ -15,6 +15,12 @@ from tests.support.odd_tables import odd_tables
 from tests.support.tables import Tables
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", default="built", help="comma-separated sets of input tables")
 
@@ -40,7 +46,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +62,7 @@ def tables(request, tmp_path_factory):
         return Tables.write(tmp_path_factory.mktemp("built"), **odd_tables(int(request.param.removeprefix("built-"))))
     if request.param == "empty":
         return Tables.write(tmp_path_factory.mktemp("empty"))
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return sample_tables(request.param)
 
 
 @pytest.fixture

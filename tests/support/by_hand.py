@@ -209,7 +209,7 @@ def stored_reviews_of(page: dict) -> list[dict]:
 
 def review_run(tables: Tables, **replaced: list[tuple]) -> tuple[list[dict], list[tuple[str, str | None]]]:
     """The reviews, and for each title its outcome and the reviews page it reached."""
-    sql = f"SELECT title_url FROM titles LEFT JOIN ({RESOLVE_TITLES_SQL}) USING (seq)"
+    sql = f"SELECT title_url FROM titles LEFT JOIN ({RESOLVE_TITLES_SQL}) USING (seq) ORDER BY seq"
     captured, targets = {page["url"] for page in fetched(tables)}, links(tables, "reviews")
     reviews = {page["url"]: stored_reviews_of(page) for page in current(tables, "reviews")}
     visits = []
@@ -244,7 +244,7 @@ def current_files(tables: Tables) -> list[dict]:
     return [
         file | {
             "n_saves": len(earlier) + 1,
-            "records": list(filter(None, csv.reader(io.StringIO(file["csv_text"], newline="")))),
+            "records": list(filter(None, csv.reader(io.StringIO(file["csv_text"].removeprefix("\N{BOM}"), newline="")))),
             "header": list(BY_DATASET.get(file["dataset"], {}).values()),
         }
         for _, (*earlier, file) in sorted(saves.items())

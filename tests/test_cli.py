@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from screenlens import cli
@@ -18,6 +20,17 @@ def test_a_job_saves_its_files_and_its_result(spark, built, tmp_path):
     assert csv_files_in(tmp_path / "titles")
 
 
+def test_a_job_starts_from_plain_files(spark, tmp_path):
+    # Files made up for this test.
+    header = "url,movieName,review_title,review_text,review_author,review_date"
+    (tmp_path / "reviews.csv").write_text(f"{header}\nu,t,None,good,a,2020-01-01\nu,t,Good,not good,a,2020-01-02\n")
+    (tmp_path / "lexicon.txt").write_text("good\t1.9\n")
+    cli.main(["review_sentiment", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/result").collect() == [
+        (1, "u", "t", "Good", "not good", "a", date(2020, 1, 2), "positive", "negative")
+    ]
+
+
 def test_without_an_output_the_result_is_previewed(built, capsys):
     cli.main(["head_rows", "--data", built.folder])
     assert "critic_score" in capsys.readouterr().out

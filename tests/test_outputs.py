@@ -11,6 +11,7 @@ from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sentiment.word_list import read_word_list
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import read_csv_table, scan_records, sound_rows
+from screenlens.sources.workspace import output_folder, shared_folder
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, csv_files_in, rows_of
 
@@ -108,6 +109,11 @@ def test_scanning_a_plain_folder_with_huge_records(spark, tmp_path):
     assert sorted(sound_rows(records, layouts.PEOPLE).select("pos", "slug").collect()) == [(0, cast), (1, "last")]
 
 
+def test_a_record_of_any_width_does_not_stop_a_plain_read(spark, tmp_path):
+    (tmp_path / "people.csv").write_bytes(f'{PEOPLE}\r\n{"," * 200_000}\r\n1,"kept\r"\r\n'.encode())
+    assert [row.slug for row in read_csv_table(spark, str(tmp_path), layouts.PEOPLE).collect()] == ["kept\r"]
+
+
 def test_plain_files_stand_in_for_input_tables(spark, tmp_path):
     # Files made up for this test.
     (tmp_path / "credits").mkdir()
@@ -124,6 +130,13 @@ def test_plain_files_stand_in_for_input_tables(spark, tmp_path):
     assert labelled.select("title_polarity", "text_polarity").collect() == [("positive", "negative")]
 
 
+def test_outputs_without_a_folder_do_not_go_among_the_checkpoints(spark, tmp_path):
+    assert not output_folder(spark, None).startswith(shared_folder(spark))
+    session = spark.newSession()
+    session.conf.set("spark.screenlens.output.dir", str(tmp_path))
+    assert output_folder(session, None).startswith(f"{tmp_path}/")
+
+
 def test_merging_again_changes_no_value(spark, built, tmp_path):
     first = rows_of(merges.upsert_title_catalog(spark, built.folder, tmp_path))
     settled = [row | {"merge_action": "kept" if row["merge_action"] == "kept" else "unchanged"} for row in first]
