@@ -1,22 +1,22 @@
 """A three-way sentiment classifier learned from readers' judgements.
 
-It is naive Bayes over the words of headline and body. Training is two aggregates of whole-number counts, one for
-the vocabulary and one for the model, whose size the vocabulary's limit fixes.
+It is naive Bayes over the words of headline and body. The model is a table with a row per term, so it has room for
+any vocabulary: training is one aggregate, and labelling joins a review's terms with the table.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlens.sentiment.labelling import clean_reviews, with_judgements
+from screenlens.operators.joins import attach
+from screenlens.sentiment.labelling import POLARITIES, clean_reviews, with_judgements
 from screenlens.sentiment.tokens import CONTRACTION, let, words_of
 from screenlens.sources.workspace import checkpoint
 
-VOCABULARY_SIZE = 1 << 18
 MIN_REVIEWS_PER_TERM = 3
 
+# Logarithms are kept as whole numbers of this unit, so that their sum does not depend on the order of addition.
+_UNIT = "1e9D"
+
 # A word counts as a feature of its own when one of these stands at most three tokens before it.
 NEGATIONS = ("not", "no", "never", "neither", "nor", "nothing", "nowhere", "cannot", "without", "dont", "isnt")
 
@@ -30,30 +30,35 @@ def split_reviews(reviews: DataFrame, judgements: DataFrame) -> DataFrame:
     )
 
 
-def train_classifier(judged: DataFrame) -> PipelineModel:
-    """Learn from cleaned reviews with a ``polarity``. The model adds ``predicted_polarity`` to cleaned reviews.
+def train_classifier(judged: DataFrame) -> DataFrame:
+    """Learn from cleaned reviews with a ``polarity``. Returns each ``term`` with its log-likelihood for each label.
 
-    It holds all of its steps, so it can be saved as one. Without any judged review it predicts ``neutral``.
+    The empty term also carries the labels' prior shares. A label that no review has gets nulls.
     """
-    to_terms = SQLTransformer(statement=f"SELECT *, {_terms()} AS terms FROM __THIS__")
-    examples = checkpoint(to_terms.transform(judged).select("polarity", "terms"))
-    sizes = dict(examples.groupBy("polarity").count().collect())
-    if not sizes:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 'neutral' AS predicted_polarity FROM __THIS__")])
-    min_reviews = min(MIN_REVIEWS_PER_TERM, sum(sizes.values()))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_reviews)
-    to_features = counter.setBinary(True).fit(examples)
-    labels = sorted(sizes)
-    numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("polarity")) - 1)
-    bayes = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(to_features.transform(numbered))
-    to_polarity = IndexToString(inputCol="prediction", outputCol="predicted_polarity", labels=labels)
-    return PipelineModel([to_terms, to_features, bayes, to_polarity])
+    counts = [F.expr(f"count_if(polarity = '{label}') AS {label}") for label in POLARITIES]
+    uses = judged.selectExpr("polarity", f"explode({_terms()}) AS term").groupBy("term").agg(*counts)
+    uses = checkpoint(uses.where(f"term = '' OR {' + '.join(POLARITIES)} >= {MIN_REVIEWS_PER_TERM}"))
+    totals = [f"struct(sum({label}) + count(*), max(if(term = '', {label}, 0))) AS {label}" for label in POLARITIES]
+
+    def weight(label: str, n_uses: int, n_reviews: int) -> str:
+        likelihood = f"({label} + 1) / {n_uses} * if(term = '', {n_reviews}, 1)" if n_reviews else "NULL"
+        return f"bigint(ln({likelihood}) * {_UNIT}) AS {label}"
+
+    sizes = uses.selectExpr(*totals).first()
+    return uses.selectExpr("term", *(weight(label, *sizes[label]) for label in POLARITIES))
+
+
+def predict(cleaned: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_polarity`` to cleaned reviews. A model that saw no judged review predicts ``neutral``."""
+    known = attach(cleaned.selectExpr("seq", f"explode({_terms()}) AS term"), model, ["term"])
+    votes = ", ".join(f"struct(sum({label}) AS total, '{label}' AS label)" for label in POLARITIES)
+    predicted = known.groupBy("seq").agg(F.expr(f"greatest({votes}).label AS predicted_polarity"))
+    return cleaned.join(predicted, "seq", "left").fillna({"predicted_polarity": "neutral"})
 
 
 def classify_reviews(reviews: DataFrame, model_folder: str) -> DataFrame:
     """The cleaned reviews with the ``predicted_polarity`` that a saved model gives them; nothing is trained."""
-    labelled = PipelineModel.load(model_folder).transform(clean_reviews(reviews))
-    return labelled.select(*reviews.columns, "predicted_polarity")
+    return predict(clean_reviews(reviews), reviews.sparkSession.read.parquet(model_folder))
 
 
 def held_out_accuracy(predicted: DataFrame) -> DataFrame:
@@ -69,11 +74,12 @@ def held_out_accuracy(predicted: DataFrame) -> DataFrame:
 def _terms() -> str:
     """Headline words appear twice, once marked as such, because a headline says more per word than a body.
 
-    Every review also has the empty term, so that the vocabulary is never empty.
+    Every review also has the empty term, and each term counts once per review.
     """
     return let(
-        f"array('') || headline || transform(headline, term -> 'headline ' || term) || {_marked_words('review_text')}",
+        "array_distinct(array('') || headline || transform(headline, term -> 'headline ' || term) || said)",
         headline=_marked_words("review_title"),
+        said=_marked_words("review_text"),
     )
 
 

@@ -1,11 +1,11 @@
 """Suggesting further titles to regular authors, from who reviewed what.
 
 Two titles are related when authors reviewed them close together. A title's score for an author is its strongest
-relation to one of their latest titles, and popularity decides the rest. Every step is linear in the number of
-reviews: neither an author's titles nor a title's authors are ever all paired.
+relation to any of their titles, weighted by how recent that one is, and popularity decides the rest. Neither an
+author's titles nor a title's authors are ever all paired.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.operators.groups import top_per_group
@@ -22,8 +22,11 @@ CONTEXT = 3
 # Most titles meet only once, so a mild preference for popular ones decides between them.
 POPULARITY_EXPONENT = 0.35
 
-# An author's titles are handled in lanes of about this many, so that a bot's do not fill one task.
-_LANE_SIZE = 10_000
+# Beyond an author's latest titles, each older one counts for this share of the one after it.
+RECENCY_DECAY = 0.5
+
+# A long stretch of a ranking is read in pieces of this many entries, so that a bot's do not fill one task.
+ENTRIES_PER_PIECE = 10_000
 
 _PAIR = ["review_author", "url"]
 
@@ -41,14 +44,32 @@ def split_pairs(reviews: DataFrame, min_titles: int = MIN_TITLES) -> DataFrame:
     return checkpoint(flagged.drop("latest_url"))
 
 
-def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
-    """For each regular author, the best ``n`` titles that they have not reviewed, learned without held-out pairs."""
+def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS, entries_per_piece: int = ENTRIES_PER_PIECE) -> DataFrame:
+    """For each regular author, the best ``n`` titles that they have not reviewed, learned without held-out pairs.
+
+    The result is the same as from scoring every title. The top of each of an author's rankings is read first. Only
+    a ranking whose next entry could still beat their ``n``-th best is read on, as far as unseen titles can lie.
+    """
     learning = pairs.where("NOT held_out")
-    rankings = _rankings(learning)
-    candidates = attach(_entries_to_read(learning, rankings, n), rankings, ["entry"])
-    scores = candidates.groupBy(*_PAIR, "n_authors").agg(F.expr("max(strength) AS strength"))
-    best = top_per_group(scores.join(learning, _PAIR, "left_anti"), ["review_author"], _best_first(), n)
-    return best.select("review_author", "place", "url")
+    titles = learning.groupBy("url").agg(F.expr("count(*) AS n_authors"))
+    history = number_rows(attach(learning, titles, ["url"]), ["review_author", "review_date", "url"], "step")
+    rankings = _rankings(history, titles)
+    sources = checkpoint(_sources(history, rankings).withColumn("next", F.col("head") + n + 2 * CONTEXT))
+
+    def read(stretches: DataFrame, first: str, last: str) -> DataFrame:
+        entries = attach(_entries(stretches, first, f"least(tail, {last})", entries_per_piece), rankings, ["entry"])
+        return entries.selectExpr(*_PAIR, "n_authors", "strength * weight AS strength")
+
+    def best_unseen(candidates: DataFrame) -> DataFrame:
+        scores = candidates.groupBy(*_PAIR, "n_authors").agg(F.expr("max(strength) AS strength"))
+        return top_per_group(scores.join(learning, _PAIR, "left_anti"), ["review_author"], _best_first(), n)
+
+    so_far = checkpoint(best_unseen(read(sources, "head", "next - 1")))
+    bars = so_far.where(f"place = {n}").selectExpr("review_author", "strength AS bar")
+    unread = attach(sources.where("next <= tail"), rankings.selectExpr("entry AS next", "strength AS hope"), ["next"])
+    promising = attach(unread, bars, ["review_author"], "left").where("hope * weight >= ifnull(bar, 0)")
+    further = read(promising, "next", f"greatest(next, head + n_titles + {n})")
+    return best_unseen(further.unionByName(so_far.drop("place"))).select("review_author", "place", "url")
 
 
 def held_out_hit_rate(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:
@@ -59,17 +80,14 @@ def held_out_hit_rate(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _rankings(learning: DataFrame) -> DataFrame:
+def _rankings(history: DataFrame, titles: DataFrame) -> DataFrame:
     """For each ``source`` title all related titles, and for the null source all titles, best first by ``entry``."""
-    titles = learning.groupBy("url").agg(F.expr("count(*) AS n_authors"))
-    lane = F.expr(f"pmod(xxhash64(url), n_titles DIV {_LANE_SIZE} + 1)")
-    ahead = Window.partitionBy("review_author", lane).orderBy("review_date", "url").rowsBetween(1, CONTEXT)
-    title = F.struct("url", "n_authors")
+    title, following = "struct(url, n_authors)", f"sequence(step + 1, step + {CONTEXT})"
+    earlier = history.selectExpr("review_author", f"{title} AS earlier", f"explode({following}) AS step")
+    later = history.selectExpr("review_author", f"{title} AS later", "step")
     strength = f"count / (source.n_authors + 5) * pow(other.n_authors, {POPULARITY_EXPONENT}) AS strength"
     related = (
-        attach(learning, titles, ["url"])
-        .select(title.alias("earlier"), F.collect_list(title).over(ahead).alias("ahead"))
-        .selectExpr("earlier", "explode(ahead) AS later")
+        earlier.join(later, ["review_author", "step"])
         .selectExpr("stack(2, earlier, later, later, earlier) AS (source, other)")
         .groupBy("source", "other")
         .count()
@@ -79,22 +97,27 @@ def _rankings(learning: DataFrame) -> DataFrame:
     return number_rows(related.union(unrelated), ["source", *_best_first()], "entry")
 
 
-def _entries_to_read(learning: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
-    """For each regular author, enough entries of each of their rankings to hold its best ``n`` unseen titles.
-
-    That is ``n`` more than they have reviewed, so the result is the same as from scoring every title.
-    """
-    newest_first = [F.desc("review_date"), F.desc("url")]
-    latest = top_per_group(learning.where("is_regular"), ["review_author"], newest_first, CONTEXT)
-    sources = latest.selectExpr("*", "explode(if(place = 1, array(url, NULL), array(url))) AS source")
+def _sources(history: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each regular author's rankings, from ``head`` to ``tail``, with the ``weight`` of the title behind each."""
+    regular = history.where("is_regular")
+    newest = regular.groupBy("review_author").agg(F.expr("max(step) AS newest"))
+    sources = attach(regular, newest, ["review_author"]).selectExpr(
+        "review_author",
+        "n_titles",
+        f"pow({RECENCY_DECAY}D, greatest(newest - step - {CONTEXT - 1}, 0)) AS weight",
+        "explode(if(step = newest, array(url, NULL), array(url))) AS source",
+    )
     extents = rankings.groupBy("source").agg(F.expr("min(entry) AS head"), F.expr("max(entry) AS tail"))
-    return (
-        attach(sources, extents, ["source"])
-        .selectExpr("review_author", "head", f"least(tail, head + n_titles + {n}) AS tail")
-        .selectExpr("review_author", f"explode(sequence(head, tail, {_LANE_SIZE})) AS head", "tail")
-        .repartition("review_author", "head")
-        .selectExpr("review_author", f"explode(sequence(head, least(tail, head + {_LANE_SIZE - 1}))) AS entry")
+    return attach(sources.where("weight > 0"), extents, ["source"])
+
+
+def _entries(stretches: DataFrame, first: str, last: str, per_piece: int) -> DataFrame:
+    """Every ``entry`` from the first to the last of each stretch, which are SQL expressions."""
+    pieces = stretches.selectExpr(
+        "review_author", "weight", f"explode(sequence({first}, {last}, {per_piece})) AS low", f"{last} AS high"
     )
+    entries = f"explode(sequence(low, least(high, low + {per_piece - 1}))) AS entry"
+    return pieces.repartition("review_author", "low").selectExpr("review_author", "weight", entries)
 
 
 def _best_first() -> list[Column]:

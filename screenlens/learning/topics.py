@@ -1,55 +1,70 @@
-"""The themes that review bodies talk about, and each title's mix of them, by latent Dirichlet allocation.
+"""The themes that review bodies talk about, and each title's mix of them.
 
-A title's reviews together are one document. It is built from word counts, so the most reviewed title is no
-larger than the vocabulary.
+A title's reviews together are one document of word counts. The model is probabilistic latent semantic analysis
+(Hofmann, 1999), fitted by passes over all titles until the likelihood stops rising.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.functions.text import VOTE_FOOTER_WITH_COMMAS, strip_vote_footer
 from screenlens.operators.columns import drop_incomplete
+from screenlens.operators.groups import top_per_group
 from screenlens.operators.joins import attach
-from screenlens.operators.partitions import spread
-from screenlens.sources.workspace import checkpoint
+from screenlens.operators.ordering import number_rows
+from screenlens.sources.workspace import checkpoint, share_library
 
 N_TOPICS = 16
 N_TOP_WORDS = 8
-VOCABULARY_SIZE = 20_000
+
+# The model has this many rows at most. Further theme words share rows, so that none is left out.
+MAX_FEATURES = 1 << 18
 
 # A theme word is used for several titles, and two reviews of one title share it this many times as often as chance.
 MIN_TITLES = 3
 MIN_LIFT = 2.5
 
+# The fit has settled when a pass raises the log-likelihood by less than this share of it.
+MIN_GAIN = 1e-3
+MAX_PASSES = 200
+
+_MIX_STEPS = 12
+_SMOOTHING = 0.01
+_TITLES_PER_CHUNK = 256
+
 # Every review counts as using this word, so that one pass also counts each title's reviews.
 _ANY_WORD = "*"
 _IS_TITLE_TOTAL = f"word = '{_ANY_WORD}'"
 
 
-def review_topics(reviews: DataFrame, n_topics: int = N_TOPICS, n_passes: int = 15, seed: int = 42) -> DataFrame:
+def review_topics(
+    reviews: DataFrame, n_topics: int = N_TOPICS, max_features: int = MAX_FEATURES, seed: int = 42
+) -> DataFrame:
     """One row per ``url`` and ``topic``, with its ``share`` of the title's talk and the topic's ``top_words``.
 
     A title's shares add up to 1; they are equal where its reviews use no theme word.
     """
     counts = checkpoint(_word_counts(reviews))
-    vocabulary = _theme_words(counts)
-    if not vocabulary:
-        return counts.where(_IS_TITLE_TOTAL).selectExpr("url", "0 AS topic", "1D AS share", "'' AS top_words")
-
-    documents = checkpoint(_documents(counts, vocabulary))
-    lda = LDA(k=n_topics, maxIter=n_passes, seed=seed, subsamplingRate=1.0, learningOffset=0.1, learningDecay=0.1)
-    model = lda.setOptimizeDocConcentration(False).fit(spread(documents))
-    strongest = np.argsort(-model.topicsMatrix().toArray(), axis=0)[:N_TOP_WORDS].T
-    top_words = F.lit([", ".join(vocabulary[word] for word in words) for words in strongest])
-
-    mixes = model.transform(spread(documents))
-    shares = mixes.select("url", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"))
-    evened = shares.withColumn("share", F.expr(f"if(share = 0, 1 / {n_topics}, share)"))
-    return evened.withColumn("top_words", F.get(top_words, "topic"))
+    titles = counts.where(_IS_TITLE_TOTAL).selectExpr("url", "n AS n_reviews")
+    vocabulary = number_rows(_theme_words(counts, titles), [F.desc("n_titles"), "word"], "number")
+    n_features = min(vocabulary.count(), max_features)
+    if not n_features:
+        return titles.selectExpr("url", "0 AS topic", "1D AS share", "'' AS top_words")
+
+    # Counts are damped by a logarithm, so that one talk show does not define every topic.
+    uses = attach(counts, vocabulary, ["word"]).selectExpr(
+        "url", "word", f"number % {n_features} AS feature", "floor(log2(n)) + 1D AS weight"
+    )
+    mixes = checkpoint(_fitted_mixes(checkpoint(_documents(uses)), n_features, n_topics, seed))
+    top_words = F.lit(_top_words(attach(uses, mixes, ["url"]), n_topics))
+    mix = f"ifnull(mix, array_repeat(1D / {n_topics}, {n_topics}))"
+    shares = titles.join(mixes, "url", "left").selectExpr("url", f"posexplode({mix}) AS (topic, share)")
+    return shares.withColumn("top_words", F.get(top_words, "topic"))
 
 
 def _word_counts(reviews: DataFrame) -> DataFrame:
@@ -61,26 +76,84 @@ def _word_counts(reviews: DataFrame) -> DataFrame:
     return bodies.selectExpr("url", f"explode({words}) AS word").groupBy("url", "word").agg(F.expr("count(*) AS n"))
 
 
-def _theme_words(counts: DataFrame) -> list[str]:
+def _theme_words(counts: DataFrame, titles: DataFrame) -> DataFrame:
     """The words that cluster by title. Function words and stock praise do not, so no stop list is needed."""
-    titles = counts.where(_IS_TITLE_TOTAL).selectExpr("url", "n AS n_reviews")
-    n_reviews, n_titles = titles.selectExpr("sum(n_reviews)", "count(*)").first()
-    if not n_titles:
-        return []
+    n_reviews, n_titles = titles.selectExpr("ifnull(sum(n_reviews), 1)", "count(*)").first()
     usage = attach(counts.where(f"NOT {_IS_TITLE_TOTAL}"), titles, ["url"]).groupBy("word").agg(
         F.expr("count(*) AS n_titles"),
         F.expr("sum(n / n_reviews * (n - 1)) AS shared"),
         F.expr(f"pow(sum(n) / {n_reviews}, 2) * {n_reviews - n_titles} AS by_chance"),
     )
-    themed = usage.where(f"n_titles >= {MIN_TITLES} AND shared >= {MIN_LIFT} * by_chance")
-    return [row.word for row in themed.orderBy(F.desc("n_titles"), "word").limit(VOCABULARY_SIZE).collect()]
-
-
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A vector per title. Counts are damped by a logarithm, so that one talk show does not define every topic."""
-    listed = counts.sparkSession.tvf.explode(F.split(F.lit(" ".join([_ANY_WORD, *vocabulary])), " ")).toDF("word")
-    repeated = attach(counts, listed, ["word"], "left_semi").selectExpr(
-        "url", "array_repeat(word, int(log2(n)) + 1) AS words"
-    )
-    bags = repeated.groupBy("url").agg(F.flatten(F.collect_list("words")).alias("words"))
-    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags).drop("words")
+    return usage.where(f"n_titles >= {MIN_TITLES} AND shared >= {MIN_LIFT} * by_chance").select("word", "n_titles")
+
+
+def _documents(uses: DataFrame) -> DataFrame:
+    """Each title's ``features`` and their ``weights``; the number of features bounds both."""
+    summed = uses.groupBy("url", "feature").agg(F.expr("sum(weight) AS weight"))
+    bags = summed.groupBy("url").agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS bag"))
+    return bags.selectExpr("url", "bag.feature AS features", "bag.weight AS weights")
+
+
+def _fitted_mixes(documents: DataFrame, n_features: int, n_topics: int, seed: int) -> DataFrame:
+    """Each title's ``mix`` under topics that have settled. One row per feature reaches the caller in each pass."""
+    spark = documents.sparkSession
+    share_library(spark)
+    expected, likelihood = np.random.default_rng(seed).exponential(size=(n_features, n_topics)), -np.inf
+    for _ in range(MAX_PASSES):
+        topics = spark.sparkContext.broadcast((expected + _SMOOTHING) / (expected + _SMOOTHING).sum(axis=0))
+        sums = _expected_counts(documents, topics)
+        earlier, likelihood, expected = likelihood, sums[:, -1].sum(), sums[:, :-1]
+        if likelihood - earlier <= MIN_GAIN * abs(likelihood):
+            break
+        topics.destroy()
+    else:
+        raise RuntimeError(f"The topics did not settle in {MAX_PASSES} passes.")
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, mixes, _, _ in _explained(batches, topics.value):
+            yield pa.record_batch({"url": chunk["url"], "mix": mixes.tolist()})
+
+    return documents.mapInArrow(mix, "url STRING, mix ARRAY<DOUBLE>")
+
+
+def _expected_counts(documents: DataFrame, topics: Broadcast) -> np.ndarray:
+    """Per feature: the weight that each topic accounts for, and in the last column its log-likelihood."""
+    n_features, n_topics = topics.value.shape
+    names = [f"sum_{place}" for place in range(n_topics + 1)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_features, len(names)))
+        for _, _, features, parts in _explained(batches, topics.value):
+            np.add.at(sums, features, parts)
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch([seen, *sums[seen].T], names=["feature", *names])
+
+    per_task = documents.mapInArrow(add_up, ", ".join(["feature BIGINT", *(f"{name} DOUBLE" for name in names)]))
+    totals = per_task.groupBy("feature").sum(*names).toArrow().sort_by("feature")
+    return np.column_stack(totals.columns[1:])
+
+
+def _explained(batches: Iterator[pa.RecordBatch], topics: np.ndarray) -> Iterator[tuple]:
+    """Chunks of titles with their mixes, their features, and each feature's weight by topic and log-likelihood."""
+    for batch in batches:
+        for first in range(0, len(batch), _TITLES_PER_CHUNK):
+            chunk = batch.slice(first, _TITLES_PER_CHUNK)
+            features, weights = (chunk[name].flatten().to_numpy() for name in ("features", "weights"))
+            sizes = chunk["features"].value_lengths().to_numpy()
+            mixes, in_topics = np.ones((len(chunk), topics.shape[1])), topics[features]
+            for _ in range(_MIX_STEPS):
+                parts = np.repeat(mixes, sizes, axis=0) * in_topics
+                chances = parts.sum(axis=1)
+                parts *= (weights / chances)[:, None]
+                mixes = np.add.reduceat(parts, np.cumsum(sizes) - sizes) + _SMOOTHING
+                mixes /= mixes.sum(axis=1, keepdims=True)
+            yield chunk, mixes, features, np.column_stack([parts, weights * np.log(chances)])
+
+
+def _top_words(uses: DataFrame, n_topics: int) -> list[str]:
+    """For each topic, the words used most by the titles that it dominates."""
+    strengths = F.array(*(F.expr(f"sum(weight * pow(mix[{topic}], 2))") for topic in range(n_topics)))
+    per_topic = uses.groupBy("word").agg(strengths.alias("all")).selectExpr("word", "posexplode(all) AS (topic, n)")
+    ranked = top_per_group(per_topic, ["topic"], [F.desc("n"), "word"], N_TOP_WORDS)
+    best = sorted(ranked.select("place", "topic", "word").collect())
+    return [", ".join(row.word for row in best if row.topic == topic) for topic in range(n_topics)]

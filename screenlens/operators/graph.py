@@ -87,7 +87,7 @@ def walk_chains(chain: DataFrame) -> DataFrame:
                 return checkpoint(state.select("node", "best.start", "best.hops"))
 
 
-def find_communities(links: DataFrame, n_passes: int = 4) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 1e-3, max_passes: int = 100) -> DataFrame:
     """A ``label`` for each node that it shares with its community, and ``n_inside``, its hubs with that label.
 
     ``links`` also holds ``node_degree`` and ``hub_degree``. Each node starts with its smallest shared hub as label.
@@ -95,17 +95,26 @@ def find_communities(links: DataFrame, n_passes: int = 4) -> DataFrame:
     one label from swallowing everything. In between, small communities join larger ones where that raises
     modularity, which moves of single nodes cannot bring about (Liu and Murata, "Advanced modularity-specialized
     label propagation algorithm for detecting communities in networks", Physica A 389, 2010).
+
+    Passes go on until one raises modularity by less than ``min_gain``, and the best labels found are returned.
     """
     with Scratch(links.sparkSession) as scratch:
         links, n_links = scratch.save_counted(links)
         nodes = keep_first(links, ["node"], ["hub_degree = 1", "hub_degree", "hub"])
         nodes = nodes.selectExpr("node", "hub AS label", "node_degree AS degree")
-        for _ in range(n_passes):
+        modularity = -1.0
+        for _ in range(max_passes):
             hubs = scratch.save(_adopt_labels(links, "hub", nodes, n_links))
             ties = scratch.save(_ties_between_labels(links, nodes, hubs))
             hubs = scratch.save(renamed(hubs, "label", _label_merges(ties, n_links)))
-            nodes = scratch.save(_adopt_labels(links, "node", hubs, n_links))
-        return checkpoint(nodes.select("node", "label", "n_inside"))
+            moved, measures = scratch.save_measured(
+                _adopt_labels(links, "node", hubs, n_links), surplus=F.zeroifnull(F.sum("surplus"))
+            )
+            gain = measures["surplus"] / max(n_links, 1) - modularity
+            if gain < min_gain:
+                return checkpoint((moved if gain > 0 else nodes).select("node", "label", "n_inside"))
+            nodes, modularity = moved, modularity + gain
+    raise RuntimeError(f"The communities did not settle in {max_passes} passes.")
 
 
 def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -122,12 +131,16 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _adopt_labels(links: DataFrame, side: str, voters: DataFrame, n_links: int) -> DataFrame:
-    """For each end on one side, the label that most exceeds its chance share among the voters at the other."""
+    """For each end on one side, the label that most exceeds its chance share among the voters at the other.
+
+    The sum of that ``surplus`` over one side, divided by the number of links, is the modularity (Barber, 2007).
+    """
     volumes = voters.groupBy("label").agg(F.expr("sum(degree) AS volume"))
     votes = attach(links, voters, ["hub" if side == "node" else "node"])
     counted = votes.groupBy(side, F.expr(f"{side}_degree AS degree"), "label").agg(F.expr("count(*) AS n_inside"))
-    surplus = f"n_inside - degree * (volume / {n_links})"
-    return keep_last(attach(counted, volumes, ["label"]), [side], [surplus, "xxhash64(label)"]).drop("volume")
+    surplus = F.expr(f"n_inside - degree * (volume / {n_links})")
+    offers = attach(counted, volumes, ["label"]).withColumn("surplus", surplus).drop("volume")
+    return keep_last(offers, [side], ["surplus", "xxhash64(label)"])
 
 
 def _ties_between_labels(links: DataFrame, nodes: DataFrame, hubs: DataFrame) -> DataFrame:

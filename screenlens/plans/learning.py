@@ -6,7 +6,7 @@ from screenlens.learning import audience, classifier, recommendations, topics
 from screenlens.plans.catalog import typed_titles
 from screenlens.plans.inputs import read_reviews
 from screenlens.sentiment.labelling import clean_reviews, with_judgements
-from screenlens.sources.tables import read_table, write_report
+from screenlens.sources.tables import read_table, write_report, write_table
 from screenlens.sources.workspace import checkpoint, output_folder
 
 
@@ -15,8 +15,8 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     reviews, judgements = read_reviews(spark, data_dir), read_table(spark, data_dir, "review_labels")
     model = classifier.train_classifier(clean_reviews(with_judgements(reviews, judgements.where("NOT held_out"))))
-    model.write().overwrite().save(f"{folder}/model")
-    predicted = model.transform(classifier.split_reviews(reviews, judgements))
+    model = write_table(model, f"{folder}/model")
+    predicted = classifier.predict(classifier.split_reviews(reviews, judgements), model)
     predicted = checkpoint(predicted.select("seq", "split_name", "label_polarity", "predicted_polarity"))
     write_report(classifier.held_out_accuracy(predicted), f"{folder}/report")
     return predicted

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 from operator import itemgetter
 
 import pytest
@@ -111,7 +112,8 @@ class TestRecommendations:
             assert suggested <= eligible and len(suggested) == min(10, len(eligible))
             assert sorted(row["place"] for row in lists[author]) == list(range(1, len(suggested) + 1))
 
-    def test_the_lists_equal_those_from_scoring_every_title(self, spark, sample):
+    @pytest.mark.parametrize("entries_per_piece", [10_000, 2])
+    def test_the_lists_equal_those_from_scoring_every_title(self, spark, sample, entries_per_piece):
         pairs = split_pairs(read_table(spark, sample.folder, "reviews"))
         learned = sorted(pairs.where("NOT held_out").select("review_author", "review_date", "url").collect())
         histories = {author: [row.url for row in own] for author, own in grouped(learned, itemgetter(0)).items()}
@@ -119,16 +121,19 @@ class TestRecommendations:
         for urls in histories.values():
             met.update(frozenset(pair) for gap in (1, 2, 3) for pair in zip(urls, urls[gap:]))
 
-        def standing(url, latest):
-            strengths = [met[frozenset((own, url))] / (counts[own] + 5) * counts[url] ** 0.35 for own in latest]
+        def standing(url, history):
+            strengths = [
+                met[frozenset((own, url))] / (counts[own] + 5) * counts[url] ** 0.35 * 0.5 ** max(age - 2, 0)
+                for age, own in enumerate(reversed(history))
+            ]
             return -max(strengths), -counts[url], url
 
         expected = []
         for author in self.split(sample)[0]:
             urls = histories[author]
-            best = sorted(standing(url, urls[-3:]) for url in counts.keys() - urls)[:10]
+            best = sorted(standing(url, urls) for url in counts.keys() - urls)[:10]
             expected += [{"review_author": author, "place": n, "url": url} for n, (*_, url) in enumerate(best, 1)]
-        assert_same_rows(recommend(pairs), expected)
+        assert_same_rows(recommend(pairs, entries_per_piece=entries_per_piece), expected)
 
     def test_it_beats_the_most_popular_titles(self, spark, sample, tmp_path):
         held_out, learned, counts = self.split(sample)
@@ -155,6 +160,16 @@ class TestTopics:
             leading = max(mix, key=itemgetter("share"))
             assert set(leading["top_words"].split(", ")[:4]) == themes[int(url) % 4]
 
+    def test_the_rarest_theme_is_found_among_more_words_than_the_model_has_rows(self, spark, make_tables):
+        common = ["".join(letters) for letters in product("abcdefgh", repeat=5)][:21_000]
+        rare = [f"zz{letter}" for letter in "abcdefgh"]
+        bodies = {f"common {n}": common[n % 7 :: 7] for n in range(28)} | {f"rare {n}": rare for n in range(3)}
+        copies = [(url, " ".join(words)) for url, words in bodies.items() for _ in range(2 if words != rare else 8)]
+        tables = make_tables(reviews=[review(seq, text, url) for seq, (url, text) in enumerate(copies)])
+        mixes = rows_of(review_topics(read_table(spark, tables.folder, "reviews"), n_topics=24, max_features=20_000))
+        leading = max((row for row in mixes if row["url"] == "rare 0"), key=itemgetter("share"))
+        assert leading["share"] > 0.5 and set(leading["top_words"].split(", ")) == set(rare)
+
     def test_every_title_with_a_body_gets_shares_that_add_up(self, spark, tables):
         mixes = grouped(rows_of(learning.review_topics(spark, tables.folder)), itemgetter("url"))
         assert mixes.keys() >= set(tables.query(COMPLETE_REVIEWS_SQL)["url"].to_pylist())
