@@ -1,6 +1,6 @@
 """Jobs that start a stream in a new folder and backfill it from the stored table.
 
-Afterwards the stream can be started again on ``output_dir``, and goes on with the files that reach its ``inbox``.
+Running one again on the same ``output_dir`` resumes the stream, and takes in what the table has gained since.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,19 +1,36 @@
 """A title catalog that follows arriving credits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from screenlens.catalog.works import CATALOG_COLUMNS, WORK, cut_to_single_values, first_credits, join_casts
+from screenlens.catalog.works import CATALOG_COLUMNS, WORK, cut_to_single_values, first_credits
 from screenlens.collection.credits import CREDIT_COLUMNS
+from screenlens.functions.text import LIST_SEPARATOR
+from screenlens.operators.groups import concat_by_group
+from screenlens.operators.joins import attach
 from screenlens.sources.stored_tables import KeyedTable
 from screenlens.sources.tables import SCHEMAS
+from screenlens.sources.workspace import checkpoint
 from screenlens.streaming.job import StreamJob
 
+# A work's lists are stored in blocks, each for a stretch of 2 ** BLOCK_BITS values of ``seq``.
+BLOCK_BITS = 16
+
+_MEMBER = [*WORK, "person"]
+_BLOCK = [*WORK, "block"]
+_ENTRY = ["seq", "person", "role_name", "audience_score", "release_year"]
+_BLOCK_SCHEMA = (
+    f"{SCHEMAS['titles']}, block BIGINT, entries ARRAY<STRUCT<seq: BIGINT, person: STRING, role_name: STRING, "
+    "audience_score: STRING, release_year: STRING>>"
+)
+
 
 class TitleCatalog(StreamJob):
-    """Keeps each person's first credit per work, and rebuilds only the works that a batch touches.
+    """Keeps each work's cast and role lists as finished blocks, and redoes only the blocks that a batch touches.
 
-    First means the lowest ``seq``, not the first to arrive, so a late credit takes its proper place in the lists.
+    A person's credit with the lowest ``seq`` counts, not the first to arrive. So a late credit takes its proper place
+    in one block, and the credit that it displaces leaves another.
     """
 
     table = "credits"
@@ -21,15 +38,28 @@ class TitleCatalog(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._credits = KeyedTable(spark, f"{folder}/credits", SCHEMAS["credits"], [*WORK, "person"], ["~seq"])
-        self._works = KeyedTable(spark, f"{folder}/works", SCHEMAS["titles"], WORK)
+        self._credits = KeyedTable(spark, f"{folder}/credits", SCHEMAS["credits"], ["seq"], lookup=_MEMBER)
+        self._blocks = KeyedTable(spark, f"{folder}/works", _BLOCK_SCHEMA, _BLOCK, lookup=_BLOCK)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return cut_to_single_values(self._works.read()).selectExpr("seq AS first_seq", *CATALOG_COLUMNS)
+        lists = {name: name for name in ("cast_list", "role_list")}
+        blocks = self._blocks.read().where("seq IS NOT NULL")
+        works = concat_by_group(blocks, WORK, "seq", lists, ["audience_score", "release_year"])
+        return cut_to_single_values(works).selectExpr("seq AS first_seq", *CATALOG_COLUMNS)
 
     def _store(self, credits: DataFrame, batch_no: int) -> None:
         added = self._credits.write(first_credits(credits), batch_no)
-        self._works.write(join_casts(self._credits.read(matching=added.select(*WORK))), batch_no)
+        rivals = checkpoint(self._credits.look_up(added).withColumn("block", F.shiftright("seq", BLOCK_BITS)))
+        stored = self._blocks.look_up(rivals).select(*_BLOCK, F.inline("entries"))
+        members = attach(stored, rivals.select(*_MEMBER), _MEMBER, "left_anti").unionByName(first_credits(rivals))
+        filled = members.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("entries"))
+        blocks = rivals.select(*_BLOCK).distinct().join(filled, _BLOCK, "left").selectExpr(
+            "*",
+            *(f"entries[0].{name} AS {name}" for name in ("seq", "audience_score", "release_year")),
+            f"array_join(entries.person, '{LIST_SEPARATOR}') AS cast_list",
+            f"array_join(entries.role_name, '{LIST_SEPARATOR}') AS role_list",
+        )
+        self._blocks.write(blocks, batch_no)

@@ -1,6 +1,6 @@
 """Streams that watch the fetching itself. They never read a page's markup."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,13 +8,15 @@ from screenlens.functions.dates import MICROS_PER_MINUTE, slot_start
 from screenlens.functions.urls import host_of
 from screenlens.operators.joins import attach
 from screenlens.pages.captures import CAPTURE_ORDER, OUTCOME
-from screenlens.sources.stored_tables import AppendedTable, KeyedTable
+from screenlens.sources.stored_tables import KeyedTable
 from screenlens.streaming.job import StreamJob
 
 # How long the collector pauses when a site refuses it, and how long it may take from a title to its reviews.
 PAUSE_MINUTES = 10
 MAX_LAG_MINUTES = 10
 
+_MAX_LAG = MAX_LAG_MINUTES * MICROS_PER_MINUTE
+
 
 class CrawlHealth(StreamJob):
     """Counts successes, 404s and failures per host and UTC hour. The state is one row per host and hour."""
@@ -46,6 +48,7 @@ class BlockEpisodes(StreamJob):
 
     table = "captured_pages"
     columns = ["page_id", "url", "status", "fetched_at"]
+    wanted = f"{OUTCOME} = 'failed'"
     n_state_partitions = 8
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -57,15 +60,12 @@ class BlockEpisodes(StreamJob):
         self._slots = KeyedTable(spark, f"{folder}/slots", schema, ["host", "slot"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        slots = (
-            arrivals.where(f"{OUTCOME} = 'failed'")
-            .groupBy(host_of("url").alias("host"), slot_start("fetched_at", PAUSE_MINUTES).alias("slot"))
-            .agg(
-                F.expr("min(fetched_at) AS started_at"),
-                F.expr("max(fetched_at) AS ended_at"),
-                F.expr("count(*) AS n_failures"),
-                F.expr("count_if(status = 429) AS n_rate_limited"),
-            )
+        slot = slot_start("fetched_at", PAUSE_MINUTES)
+        slots = arrivals.groupBy(host_of("url").alias("host"), slot.alias("slot")).agg(
+            F.expr("min(fetched_at) AS started_at"),
+            F.expr("max(fetched_at) AS ended_at"),
+            F.expr("count(*) AS n_failures"),
+            F.expr("count_if(status = 429) AS n_rate_limited"),
         )
         return _updates_into(self._slots, slots)
 
@@ -90,33 +90,37 @@ class BlockEpisodes(StreamJob):
 class ReviewFetchLag(StreamJob):
     """Matches each title capture with the next capture of its reviews page, whichever of them arrives first.
 
-    Both kinds of fetch are stored. Each batch matches again only the addresses that it touches.
+    Both kinds of fetch are stored. Each batch matches again only the clock slots of an address that it can affect.
     """
 
     table = "captured_pages"
     columns = ["page_id", "url", "status", "page_kind", "fetched_at"]
+    wanted = "status = 200 AND page_kind IN ('title', 'reviews')"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fetch = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
         lag = f"{fetch}, reviews_page_id BIGINT, lag_micros BIGINT"
-        self._fetches = AppendedTable(spark, f"{folder}/fetches", f"{fetch}, is_title BOOLEAN")
+        slotted = f"{fetch}, is_title BOOLEAN, slot BIGINT"
+        self._fetches = KeyedTable(spark, f"{folder}/fetches", slotted, ["page_id"], lookup=["url", "slot"])
         self._lags = KeyedTable(spark, f"{folder}/lags", lag, ["page_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        fetches = arrivals.where("status = 200 AND page_kind IN ('title', 'reviews')").selectExpr(
+        fetches = arrivals.selectExpr(
             *CAPTURE_ORDER,
             "page_kind = 'title' AS is_title",
             "if(is_title, url, substring_index(url, '/reviews', 1)) AS url",
         )
-        return fetches.writeStream.foreachBatch(self._store)
+        return fetches.withColumn("slot", _own_slot()).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._lags.read()
 
     def _store(self, fetches: DataFrame, batch_no: int) -> None:
-        added = self._fetches.write(fetches, batch_no)
-        self._lags.write(match_review_fetches(self._fetches.read(matching=added.select("url"))), batch_no)
+        affected = self._fetches.write(fetches, batch_no).select("url", _slots_served()).distinct()
+        nearby = self._fetches.look_up(affected.selectExpr("url", f"explode(array(slot, slot + {_MAX_LAG})) AS slot"))
+        lags = match_review_fetches(nearby.drop("slot")).withColumn("slot", _own_slot())
+        self._lags.write(attach(lags, affected, ["url", "slot"], "left_semi"), batch_no)
 
 
 def match_review_fetches(fetches: DataFrame) -> DataFrame:
@@ -125,22 +129,29 @@ def match_review_fetches(fetches: DataFrame) -> DataFrame:
     This is an as-of join, done as a running minimum over the distinct instants of each address and clock slot. A
     reviews fetch also appears in the slot before its own, where it may serve that slot's last title fetches.
     """
-    max_lag = MAX_LAG_MINUTES * MICROS_PER_MINUTE
     instants = fetches.groupBy("url", "fetched_at", "is_title").agg(F.expr("min(page_id) AS page_id"))
-    slotted = instants.withColumn("own_slot", F.unix_micros(slot_start("fetched_at", MAX_LAG_MINUTES))).selectExpr(
-        "*", f"explode(if(is_title, array(own_slot), array(own_slot, own_slot - {max_lag}))) AS slot"
-    )
+    slotted = instants.select("*", _slots_served())
     not_earlier = Window.partitionBy("url", "slot").orderBy(F.desc("fetched_at"), "is_title")
     earliest = F.expr("min(if(is_title, NULL, struct(fetched_at, page_id)))")
     lag = "unix_micros(next.fetched_at) - unix_micros(fetched_at)"
     matches = (
         slotted.withColumn("next", earliest.over(not_earlier.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(f"is_title AND {lag} <= {max_lag}")
+        .where(f"is_title AND {lag} <= {_MAX_LAG}")
         .selectExpr("url", "fetched_at", "next.page_id AS reviews_page_id", f"{lag} AS lag_micros")
     )
     return attach(fetches.where("is_title").drop("is_title"), matches, ["url", "fetched_at"], "left")
 
 
+def _own_slot() -> Column:
+    return F.unix_micros(slot_start("fetched_at", MAX_LAG_MINUTES))
+
+
+def _slots_served() -> Column:
+    """A row for each ``slot`` whose title fetches a fetch bears on."""
+    own = _own_slot()
+    return F.explode(F.when(F.col("is_title"), F.array(own)).otherwise(F.array(own, own - _MAX_LAG))).alias("slot")
+
+
 def _updates_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
     """Store the rows of a streaming aggregate that each batch changes."""
 

@@ -1,17 +1,21 @@
 """What all streams share: a file source with a declared schema, saved progress, and a result that can be read."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from screenlens.sources.tables import SCHEMAS, read_table, write_table
-from screenlens.sources.workspace import finished_subfolders, mark_finished
+from screenlens.operators.partitions import spread
+from screenlens.sources.tables import SCHEMAS, read_table
+from screenlens.sources.workspace import is_folder
 
-N_DELIVERIES = 2
+# A batch takes whole files up to this size for each core, so that a failure repeats a few minutes of work at most.
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class StreamJob(ABC):
@@ -21,6 +25,9 @@ class StreamJob(ABC):
     table: ClassVar[str]
     columns: ClassVar[list[str]]
 
+    # The rows that the stream has any use for, as an SQL condition.
+    wanted: ClassVar[str] = "true"
+
     # For a stream with little state: its partitions, in place of the session's, each of which costs files per batch.
     n_state_partitions: ClassVar[int | None] = None
 
@@ -36,36 +43,50 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Process the inbox's new files and stop, or with ``every='5 minutes'`` keep looking for more."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.writer(reader.parquet(inbox).select(*self.columns))
+    def start(
+        self, inbox: str, every: str | None = None, files_per_batch: int | None = None, file_names: str = "*"
+    ) -> StreamingQuery:
+        """Process the inbox's new files and stop, or with ``every='5 minutes'`` keep looking for more.
+
+        ``file_names`` is a glob. No file is too old to count.
+        """
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(
+            recursiveFileLookup=True, pathGlobFilter=file_names, maxFileAge="36500d", **bound
+        )
+        writer = self.writer(reader.parquet(inbox).where(self.wanted).select(*self.columns))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _shuffle_partitions(self.spark, self.n_state_partitions) if self.n_state_partitions else nullcontext():
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def backfill(self, data_dir: str) -> DataFrame:
-        """Feed the whole stored table to the stream through ``<folder>/inbox``, and return the result.
+        """Bring the stream up to date with the stored table, and return the result. Run it again when the table grows.
 
-        The rows come in several deliveries; the stream stops after each and resumes from its saved progress for
-        the next. Finished deliveries are not repeated, so a backfill that was interrupted can simply be run again.
-        To catch up without a copy, ``start`` the stream on the table's own folder instead.
+        A table that is a folder is streamed where it lies, each file once. The stream takes one file first and stops,
+        then resumes from its saved progress for the rest, so a folder that cannot be resumed from fails early.
         """
-        rows = read_table(self.spark, data_dir, self.table).select(*self.columns)
-        inbox = f"{self.folder}/inbox"
-        delivered = finished_subfolders(self.spark, inbox)
-        pending = [number for number in range(1, N_DELIVERIES + 1) if f"backfill-{number}" not in delivered]
-        delivery_of_row = f"width_bucket(hash({self.columns[0]}), {-(2**31)}, {2**31}, {N_DELIVERIES})"
-        for number in pending:
-            write_table(rows.where(f"{delivery_of_row} = {number}"), f"{inbox}/backfill-{number}")
-            mark_finished(self.spark, f"{inbox}/backfill-{number}")
-            self.start(inbox).awaitTermination()
-        if not pending:
-            self.start(inbox).awaitTermination()
+        source = f"{data_dir}/{self.table}.parquet"
+        if not is_folder(self.spark, source):
+            source = self._deliver_new_rows(read_table(self.spark, data_dir, self.table))
+        if files := self._files_in(source).inputFiles():
+            first_name = unquote(min(files).rpartition("/")[2])
+            self.start(source, file_names=re.sub(r"[^\w.-]", "?", first_name)).awaitTermination()
+        self.start(source).awaitTermination()
         return self.result()
 
+    def _deliver_new_rows(self, rows: DataFrame) -> str:
+        """A single file would be a single batch, so copy the wanted rows that the ``inbox`` lacks into several files."""
+        inbox = f"{self.folder}/inbox"
+        fresh = spread(rows.where(self.wanted).select(*self.columns))
+        if is_folder(self.spark, inbox):
+            fresh = fresh.join(self._files_in(inbox), self.columns[0], "left_anti")
+        fresh.write.mode("append").parquet(inbox)
+        return inbox
+
+    def _files_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[self.table]).parquet(folder, recursiveFileLookup=True)
+
 
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:

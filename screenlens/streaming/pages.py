@@ -19,6 +19,7 @@ class ReviewIngestion(StreamJob):
 
     table = "captured_pages"
     columns = _PAGE_COLUMNS
+    wanted = "status = 200 AND page_kind = 'reviews'"
 
     _SCHEMA = (
         "page_id BIGINT, pos INT, url STRING, title STRING, review_title STRING, review_text STRING, "
@@ -42,6 +43,7 @@ class ProfileCredits(StreamJob):
 
     table = "captured_pages"
     columns = _PAGE_COLUMNS
+    wanted = "status = 200 AND page_kind = 'profile'"
 
     _SCHEMA = (
         "url STRING, fetched_at TIMESTAMP, page_id BIGINT, name STRING, "
@@ -53,7 +55,7 @@ class ProfileCredits(StreamJob):
         self._profiles = KeyedTable(spark, f"{folder}/filmographies", self._SCHEMA, ["url"], CAPTURE_ORDER)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.where("status = 200 AND page_kind = 'profile'").writeStream.foreachBatch(self._store)
+        return arrivals.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         rows = self._profiles.read().select("url", F.inline("filmography"), "page_id", "name")

@@ -55,7 +55,9 @@ class WeeklySentiment(StreamJob):
         week = "url STRING, week_start DATE"
         review = "review_author STRING, review_date DATE, review_title STRING, seq BIGINT, text_polarity STRING"
         counts = "n_reviews BIGINT, n_positive BIGINT, n_neutral BIGINT, n_negative BIGINT"
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", f"{week}, {review}", SAME_REVIEW, ["~seq"])
+        self._reviews = KeyedTable(
+            spark, f"{folder}/reviews", f"{week}, {review}", SAME_REVIEW, ["~seq"], lookup=self._WEEK
+        )
         self._weeks = KeyedTable(spark, f"{folder}/weeks", f"{week}, {counts}", self._WEEK)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -68,5 +70,5 @@ class WeeklySentiment(StreamJob):
         labelled = label_reviews(spread(reviews), self._lexicon).select(*SAME_REVIEW, "seq", "text_polarity")
         firsts = keep_first(labelled, SAME_REVIEW, ["seq"]).withColumn("week_start", F.trunc("review_date", "week"))
         added = self._reviews.write(firsts, batch_no)
-        touched = self._reviews.read(matching=added.select(*self._WEEK))
+        touched = self._reviews.look_up(added)
         self._weeks.write(touched.groupBy(*self._WEEK).agg(*polarity_counts()), batch_no)

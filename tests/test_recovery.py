@@ -123,6 +123,20 @@ def test_repeating_a_backfill_doubles_nothing(spark, built, tmp_path):
     assert_same_rows(streams.stream_crawl_health(spark, built.folder, tmp_path), first)
 
 
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_running_again_takes_in_what_the_table_has_gained(spark, built, tmp_path, as_folder):
+    captures, table = built.arrow("captured_pages"), tmp_path / "captured_pages.parquet"
+    if as_folder:
+        deliver(captures[:9], table, 2)
+    else:
+        pq.write_table(captures[:9], table)
+    streams.stream_crawl_health(spark, str(tmp_path), tmp_path / "out")
+    pq.write_table(*((captures[9:], table / "later.parquet") if as_folder else (captures, table)))
+    result = streams.stream_crawl_health(spark, str(tmp_path), tmp_path / "out")
+    assert_same_rows(result, built.query(streams_sql.CRAWL_HEALTH_SQL).to_pylist())
+    assert (tmp_path / "out" / "inbox").exists() != as_folder
+
+
 def test_a_restarted_run_keeps_finished_stages(spark, built, tmp_path, monkeypatch):
     unbroken = rows_of(end_to_end.listing_to_sentiment(spark, built.folder))
     commits = fail_on_call(monkeypatch, end_to_end, "mark_finished", 3)
