@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenlens.operators.partitions import spread
 from screenlens.plans.inputs import read_lexicon, read_reviews
-from screenlens.sentiment import full_rules, labelling, reception, reports, words
+from screenlens.sentiment import aspects, full_rules, labelling, reception, reports, words
 from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sources.tables import read_table, read_tables
 from screenlens.sources.workspace import output_folder
@@ -17,15 +18,18 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and labels by the complete rules, with each body's positive, neutral and negative share."""
-    lexicon = Lexicon(full_rules.with_emoticons(read_table(spark, data_dir, "lexicon")))
-    texts = {"headline": "review_title", "body": "review_text"}
-    scored = full_rules.score_texts_fully(read_reviews(spark, data_dir), lexicon, texts).selectExpr(
-        "seq",
-        "headline.score AS title_score",
-        "body.score AS text_score",
-        *(f"body.{polarity} AS text_{polarity}_share" for polarity in labelling.POLARITIES),
-    )
-    return labelling.with_polarities(scored)
+    return _scored_fully(read_reviews(spark, data_dir), full_rules.with_phrases(read_table(spark, data_dir, "lexicon")))
+
+
+def score_casual_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chattier reviews, scored by the complete rules with the stored emoticons, idioms and hedges."""
+    reviews, lexicon, phrases = read_tables(spark, data_dir, "casual_reviews", "lexicon", "lexicon_phrases")
+    return _scored_fully(spread(reviews), full_rules.with_phrases(lexicon, phrases))
+
+
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers praise and blame in each title: its plot, acting, music and more."""
+    return aspects.aspect_sentiment(read_reviews(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 def review_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,3 +130,14 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog_and_summary(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [*read_tables(spark, data_dir, "credits", "title_index"), title_sentiment_summary(spark, data_dir)]
+
+
+def _scored_fully(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    texts = {"headline": "review_title", "body": "review_text"}
+    scored = full_rules.score_texts_fully(reviews, Lexicon(lexicon), texts).selectExpr(
+        "seq",
+        "headline.score AS title_score",
+        "body.score AS text_score",
+        *(f"body.{polarity} AS text_{polarity}_share" for polarity in labelling.POLARITIES),
+    )
+    return labelling.with_polarities(scored)

@@ -1,6 +1,6 @@
 """The complete rule set: the standard rules, and the special cases that they leave out.
 
-* An emoticon is a token, and has a valence.
+* Whatever stands between white space is a token as written if the lexicon lists it, so emoticons have valences.
 * A booster or dampener in capitals is stressed too.
 * "kind of", "sort of" and "just enough" dampen, and the "kind" of "kind of" is no praise.
 * "never so" and "never this" stress a word instead of negating it, and so do "so" and "this" just before it.
@@ -12,13 +12,13 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from screenlens.functions.text import NON_SPACE, SPACE
+from screenlens.functions.text import NON_SPACE
 from screenlens.sentiment import rules
-from screenlens.sentiment.lexicon import Lexicon, valence_of
+from screenlens.sentiment.lexicon import Lexicon, modifier_of, valence_of
 from screenlens.sentiment.rules import MODIFIER_STEP, NEGATION_FACTOR, UNIT, word_at
 from screenlens.sentiment.tokens import TOKEN_PATTERN, let, lowered, tokens_of
 
-# Phrases that mean something other than their words, with their valences, and two-word dampeners.
+# Common phrases that mean something other than their words, with their valences, and two-word dampeners.
 IDIOMS = {
     "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0,
     "cut the mustard": 2.0, "kiss of death": -1.5, "hand to mouth": -2.0,
@@ -34,27 +34,46 @@ EMOTICONS = {
     ":(": -1.9, ":-(": -1.5, ":/": -1.4, ":-/": -1.2, "</3": -3.0,
 }
 
-# A face or a heart that stands alone is a token as written; everything else is split as usual.
-_FACE = r"[:;=]-?[()\[\]/|*DdPpOo]|</?3"
-_TOKEN_OR_FACE = rf"(?=[:;=<])(?<!{NON_SPACE})(?:{_FACE})(?={SPACE}|\z)|{TOKEN_PATTERN}"
+_PIECE = f"{NON_SPACE}+"
 
 # Where an idiom may lie, as offsets from the word being valued; the first that matches counts.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 
 
-def with_emoticons(lexicon: DataFrame) -> DataFrame:
-    """The lexicon table, extended by the emoticons that it does not list."""
-    faces = lexicon.sparkSession.sql(f"SELECT 'word' AS kind, explode({_sql_map(EMOTICONS)}) AS (token, valence)")
-    return lexicon.unionByName(faces.join(lexicon, "token", "left_anti"))
+def with_phrases(lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+    """The lexicon table, extended by emoticons, idioms and hedges that it does not list.
+
+    Those in a table of ``phrase``, ``kind`` and ``valence`` come first, and then the common ones above.
+    """
+    if phrases is not None:
+        listed = phrases.selectExpr("phrase AS token", "if(kind = 'hedge', 'dampener', 'word') AS kind", "valence")
+        lexicon = lexicon.unionByName(listed.join(lexicon, "token", "left_anti"))
+    common = lexicon.sparkSession.sql(
+        f"""SELECT 'word' AS kind, explode({_sql_map(EMOTICONS | IDIOMS)}) AS (token, valence)
+            UNION ALL SELECT 'dampener', explode({_sql_map(dict.fromkeys(DAMPENING_PHRASES, 0))})"""
+    )
+    return lexicon.unionByName(common.join(lexicon, "token", "left_anti"))
 
 
 def score_texts_fully(
     rows: DataFrame, lexicon: Lexicon, results: Mapping[str, str], ids: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """Add a struct for each text: its ``score``, and its ``positive``, ``neutral`` and ``negative`` shares."""
-    all_tokens = tokens_of(f"concat_ws(' ', {', '.join(results.values())})", _TOKEN_OR_FACE)
+    """Add a struct for each text: its ``score``, and its ``positive``, ``neutral`` and ``negative`` shares.
+
+    Emoticons, idioms and hedges are looked up in the lexicon; see ``with_phrases``.
+    """
     expressions = [f"if({text} IS NULL, NULL, {_scores_sql(text)}) AS {name}" for name, text in results.items()]
-    return lexicon.evaluate(rows, ids, lowered(all_tokens), expressions)
+    return lexicon.evaluate(rows, ids, _possible_entries(f"concat_ws(' ', {', '.join(results.values())})"), expressions)
+
+
+def _tokens(text: str) -> str:
+    token = f"if({valence_of('lower(piece)')} IS NULL, regexp_extract(piece, r'{TOKEN_PATTERN}', 0), piece)"
+    return f"array_remove(transform({tokens_of(text, _PIECE)}, piece -> {token}), '')"
+
+
+def _possible_entries(text: str) -> str:
+    """Everything that scoring the text could look up, whichever pieces turn out to be listed; phrases by first word."""
+    return lowered(f"{tokens_of(text, _PIECE)} || {tokens_of(text)}")
 
 
 def _scores_sql(text: str) -> str:
@@ -78,12 +97,12 @@ def _scores_sql(text: str) -> str:
         negative=mass("<"),
         neutral="size(words) - size(units)",
     )
-    return rules.over_tokens(tokens_of(text, _TOKEN_OR_FACE), result)
+    return rules.over_tokens(_tokens(text), result)
 
 
 def _word_value() -> str:
-    idioms = [f"{_sql_map(IDIOMS)}[{_phrase(*span)}]" for span in _IDIOM_SPANS]
-    dampened = f"{_is_any(DAMPENING_PHRASES, -2, -1)} OR {_is_any(DAMPENING_PHRASES, -3, -2)}"
+    idioms = [valence_of(_phrase(*span)) for span in _IDIOM_SPANS]
+    dampened = " OR ".join(f"{modifier_of(_phrase(*span))} <=> 'dampener'" for span in ((-2, -1), (-3, -2)))
     after_least = f"{_is_any(['least'], -1, -1)} AND NOT {_is_any(['at', 'very'], -2, -2)}"
     return let(
         f"softened * if({after_least}, {NEGATION_FACTOR}D, 1D)",

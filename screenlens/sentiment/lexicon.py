@@ -50,7 +50,7 @@ class Lexicon:
         """Add SQL expressions that look tokens up; the SQL array ``words`` holds every token they ask for.
 
         Normally the lookups are constants, and nothing is shuffled. A lexicon too large for that is joined with
-        the tokens instead, and each row, identified by ``ids``, gets the entries of its own text.
+        the tokens instead, and each row, identified by ``ids``, gets the entries that start with one of them.
         """
         prepared = self._inlined(rows) if self._inline else self._joined(rows, ids, words)
         return prepared.selectExpr(f"* EXCEPT ({', '.join(LOOKUPS)})", *expressions)
@@ -63,12 +63,13 @@ class Lexicon:
         return rows.withColumns(constants)
 
     def _joined(self, rows: DataFrame, ids: Sequence[str], words: str) -> DataFrame:
-        tokens = rows.selectExpr(*ids, f"explode(array_distinct({words})) AS token")
+        tokens = rows.selectExpr(*ids, f"explode(array_distinct({words})) AS first_word")
+        entries = self._entries.withColumn("first_word", F.substring_index("token", " ", 1))
         own_entries = [
             F.expr(f"array(map_from_entries(collect_list(struct(token, {lookup})))) AS {lookup}")
             for lookup in LOOKUPS
         ]
-        lookups = attach(tokens, self._entries, ["token"]).groupBy(*ids).agg(*own_entries)
+        lookups = attach(tokens, entries, ["first_word"]).groupBy(*ids).agg(*own_entries)
         return rows.join(lookups, list(ids), "left")
 
 

@@ -1,13 +1,10 @@
 """The complete scoring rules as a plain loop over one text."""
 
 import math
-import re
 import string
 
 from screenlens.sentiment.full_rules import DAMPENING_PHRASES, EMOTICONS, IDIOMS
 
-FACE = re.compile(r"[:=][)D|]|<3")
-
 
 def score_of(total: float) -> float:
     return round(total / math.sqrt(total * total + 15), 4)
@@ -17,12 +14,12 @@ def away_from_zero(value: float, amount: float) -> float:
     return value + math.copysign(1, value) * amount if value else 0.0
 
 
-def full_sum(text: str, lexicon: list[tuple]) -> float:
-    """The text's sum of values, stressed by its punctuation."""
+def full_sum(text: str, lexicon: list[tuple], keeps_listed: bool = True) -> float:
+    """The text's sum of values, stressed by its punctuation. Only the complete rules keep listed single characters."""
     valences = EMOTICONS | {token: float(valence or 0) for token, kind, valence in lexicon if kind == "word"}
     kinds = {token: kind for token, kind, _ in lexicon}
-    chunks = [chunk if FACE.fullmatch(chunk) else chunk.strip(string.punctuation) for chunk in text.split()]
-    tokens = [chunk for chunk in chunks if len(chunk) > 1]
+    chunks = [chunk if chunk.lower() in valences else chunk.strip(string.punctuation) for chunk in text.split()]
+    tokens = [chunk for chunk in chunks if len(chunk) > 1 or chunk.lower() in valences and keeps_listed]
     words = [token.lower() for token in tokens]
     stress = [0.733 * (token.isupper() and not all(map(str.isupper, tokens))) for token in tokens]
 

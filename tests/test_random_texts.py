@@ -87,7 +87,8 @@ def test_scores_with_unusual_letters_and_spaces(spark, make_tables):
     bodies = random_texts(pieces, 8000, 12)
     reviews = [(seq, None, None, None, body, None, None) for seq, body in enumerate(bodies)]
     result = sentiment.score_sentiment(spark, make_tables(reviews=reviews, lexicon=lexicon).folder)
-    expected = [{"seq": seq, "text_score": score_of(full_sum(body, lexicon))} for seq, body in enumerate(bodies)]
+    sums = [full_sum(body, lexicon, keeps_listed=False) for body in bodies]
+    expected = [{"seq": seq, "text_score": score_of(total)} for seq, total in enumerate(sums)]
     assert_same_rows(result.drop("title_score"), expected)
 
 
@@ -99,7 +100,7 @@ def test_written_csv_comes_back_unchanged(spark, make_tables):
 
 
 def test_files_that_break_off_anywhere(spark, make_tables):
-    draw, fields, exports = random.Random(3), random_texts(FIELD_PIECES, 2000, 4), []
+    draw, fields, exports = random.Random(3), random_texts([*FIELD_PIECES, "\r"], 2000, 4), []
     for number in range(600):
         saved = io.StringIO()
         records = [draw.choices(fields, k=draw.choice([6, 6, 6, 6, 5, 7, 1, 0])) for _ in range(draw.randrange(6))]
@@ -108,7 +109,7 @@ def test_files_that_break_off_anywhere(spark, make_tables):
             csv.writer(saved, lineterminator=draw.choice(["\n", "\r\n"]), quoting=quoting).writerow(record)
         # Half a CRLF is left out: Python takes it for a line end, which the layout does not.
         cut_off = saved.getvalue()[: saved.tell() - draw.randrange(10)].removesuffix("\r")
-        exports.append((number, "reviews", str(number), 0, cut_off))
+        exports.append((number, "reviews", str(number), 0, draw.choice(["", "", "\N{BOM}"]) + cut_off))
     tables = make_tables(csv_exports=exports)
     expected = by_hand.sound_records(tables, "reviews", {"", *text.NA_TOKENS})
     assert_same_rows(files.scan_csv(spark, tables.folder), expected)

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from screenlens.plans.sentiment import score_sentiment_full_rules
-from screenlens.sentiment.full_rules import score_texts_fully, with_emoticons
+from screenlens.plans.sentiment import score_casual_reviews, score_sentiment_full_rules
+from screenlens.sentiment.full_rules import score_texts_fully, with_phrases
 from screenlens.sentiment.labelling import label_polarity, label_reviews, score_texts
 from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sources.tables import read_table, read_tables
@@ -74,7 +74,7 @@ def test_standard_rules(spark, lexicon_table):
 
 @pytest.mark.parametrize("max_inline_entries", [1000, 0])
 def test_full_rules_add_special_cases_to_the_standard_ones(spark, lexicon_table, max_inline_entries):
-    cases, lexicon = STANDARD | SPECIAL, Lexicon(with_emoticons(lexicon_table), max_inline_entries)
+    cases, lexicon = STANDARD | SPECIAL, Lexicon(with_phrases(lexicon_table), max_inline_entries)
     scored = score_texts_fully(as_rows(spark, cases), lexicon, {"result": "text"})
     results = dict(scored.select("text", "result").collect())
     assert results.pop(None) is None
@@ -84,6 +84,24 @@ def test_full_rules_add_special_cases_to_the_standard_ones(spark, lexicon_table,
     assert results["good bad!!"] == (0.0, 0.5, 0.0, 0.5)
 
 
+@pytest.mark.parametrize("max_inline_entries", [1000, 0])
+def test_any_face_that_the_lexicon_lists_has_its_valence(spark, max_inline_entries):
+    faces = {":'(": -2.2, "^_^": 1.5, "(:": 2.1, ">:(": -2.7, ":-))": 2.8, "-_-": -0.6, "🎬": 0.5}
+    table = spark.createDataFrame([(face, "word", value) for face, value in faces.items()], ["token", "kind", "valence"])
+    cases = {f"it was {face} then": value for face, value in faces.items()} | {"unlisted o.O face": 0}
+    scored = score_texts_fully(as_rows(spark, cases).dropna(), Lexicon(table, max_inline_entries), {"result": "text"})
+    assert dict(scored.select("text", "result.score").collect()) == {text: score_of(n) for text, n in cases.items()}
+
+
+def test_stored_faces_idioms_and_hedges_count(spark, make_tables):
+    phrases = [(":)", "emoticon", 1), ("slow burn", "idiom", 3), ("pretty much", "hedge", 0)]
+    cases = {"well :)": 1, "one slow burn": 3, "slow": -1, "pretty much slow": -1 + 0.293}
+    reviews = [(seq, None, None, None, text, None, None) for seq, text in enumerate(cases)]
+    tables = make_tables(casual_reviews=reviews, lexicon=[("slow", "word", -1)], lexicon_phrases=phrases)
+    expected = [{"seq": seq, "text_score": score_of(total)} for seq, total in enumerate(cases.values())]
+    assert_same_rows(score_casual_reviews(spark, tables.folder).select("seq", "text_score"), expected)
+
+
 def test_the_kind_of_kind_of_is_no_praise(spark):
     lexicon = Lexicon(spark.createDataFrame([("kind", "word", 2.0)], ["token", "kind", "valence"]))
     scored = score_texts_fully(as_rows(spark, ["kind words", "kind of long"]).dropna(), lexicon, {"result": "text"})
