@@ -1,5 +1,7 @@
 """From the people work list to profiles and credits."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ class ProfileRun:
         """One row per person whose page has all four fields; an unreadable birthday is no reason to reject."""
         return self._accepted.select("person_seq", *PROFILE_FIELDS, "birth_date")
 
+    @cached_property
+    def numbered_profiles(self) -> DataFrame:
+        """The profiles with a ``row_index`` in work-list order."""
+        return number_rows(self.profiles(), ["person_seq"])
+
     def credits(self) -> DataFrame:
         """The accepted people's credits, each with its section and place in the table."""
         return credits_from_cells(self._accepted.select("person_seq", "name", F.inline("filmography")))
@@ -75,17 +82,22 @@ class ProfileRun:
         wide_rows = rows.selectExpr("* EXCEPT (cells)", "'too_many_cells' AS reason")
         return self.rejected_people().unionByName(wide_rows)
 
-    def export_profiles(self, folder: str) -> DataFrame:
-        """Number the profiles in work-list order, write them as CSV and return them."""
-        profiles = number_rows(self.profiles(), ["person_seq"])
-        write_csv(profiles, folder, layouts.PROFILES)
-        return profiles
+    def credit_counts(self) -> DataFrame:
+        """How many credits each accepted person has."""
+        return self._accepted.select(
+            "person_seq", F.expr(f"bigint(size(filter(filmography.cells, cells -> NOT {TOO_MANY_CELLS}))) AS n_credits")
+        )
+
+    def export_profiles(self, folder: str, layout: layouts.Layout = layouts.PROFILES) -> DataFrame:
+        """Write the numbered profiles as CSV and return them."""
+        write_csv(self.numbered_profiles, folder, layout)
+        return self.numbered_profiles
 
-    def export(self, folder: str) -> DataFrame:
+    def export(self, folder: str, profile_layout: layouts.Layout = layouts.PROFILES) -> DataFrame:
         """Write ``profiles`` and ``credits`` as CSV and ``rejects`` as a table; returns the numbered credits."""
         credits = number_rows(self.credits(), ["person_seq", "section", "pos"])
         write_csv(credits, f"{folder}/credits", layouts.CREDITS)
-        self.export_profiles(f"{folder}/profiles")
+        self.export_profiles(f"{folder}/profiles", profile_layout)
         write_table(self.rejects(), f"{folder}/rejects")
         return credits.select("row_index", "person_seq", *CREDIT_COLUMNS)
 

@@ -69,6 +69,12 @@ class ReviewRun:
         visits = attach(self._visits, counts, ["page_url"], "left")
         return visits.withColumn("outcome", F.coalesce(*stops, F.lit("completed")))
 
+    def reviews_by_title(self) -> DataFrame:
+        """Each work-list row with its reviews, or once with its ``outcome`` if it has none."""
+        visits = self.outcomes().select("seq", "outcome", "title_url", "page_url")
+        listed = attach(visits, self.reviews, ["page_url"], "left")
+        return listed.selectExpr("seq", "ifnull(pos, 0) AS pos", "outcome", "title_url", *REVIEW_COLUMNS)
+
     def totals(self) -> DataFrame:
         """Titles, reviews pages and reviews for every outcome, zeros included; a shared page counts once."""
         pages = self.outcomes().groupBy("outcome", "page_id", "n_reviews").agg(F.expr("count(*) AS n_titles"))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlens.catalog import quality, reports, roles, works
+from screenlens.catalog import quality, repair, reports, roles, works
 from screenlens.operators import ordering
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
 from screenlens.sources.tables import read_table, read_tables, write_table
-from screenlens.sources.workspace import output_folder
+from screenlens.sources.workspace import checkpoint, output_folder
 
 SAMPLE_SIZE, SAMPLE_SEED = 50, 42
 
@@ -19,6 +19,14 @@ def title_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return catalog
 
 
+def catalog_without_crew(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The catalog of who performed in each work, without crew credits. Writes ``titles`` as CSV."""
+    performances = roles.filter_roles(read_table(spark, data_dir, "credits"), roles.CREW_TERMS, exact=False, keep=False)
+    catalog = works.title_catalog(performances)
+    write_csv(catalog, f"{output_folder(spark, output_dir)}/titles", layouts.TITLES)
+    return catalog
+
+
 def cast_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone credited under each title text, whatever the score or box office."""
     return works.cast_by_title(read_table(spark, data_dir, "credits"))
@@ -61,6 +69,15 @@ def validate_credits(spark: SparkSession, data_dir: str, output_dir: str | None
     return failed.select("seq", "reason", "title", "person")
 
 
+def repair_shifted_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The shifted credits, put back into their columns. Writes all ``credits``, and the hopeless to ``quarantine``."""
+    folder, credits = output_folder(spark, output_dir), read_table(spark, data_dir, "credits")
+    repairs = checkpoint(repair.repair_shifted(credits))
+    write_table(repair.with_repairs(credits, repairs), f"{folder}/credits")
+    write_table(repairs.where("NOT repaired").drop("repaired"), f"{folder}/quarantine")
+    return repairs
+
+
 def title_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title texts that the catalog splits into several works, with evidence for why."""
     return quality.title_identity_conflicts(read_table(spark, data_dir, "credits"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlens.collection import activity, people, profiles, reviews, search
 from screenlens.operators.ordering import split_evenly
-from screenlens.plans.pages import extract_listing_names
+from screenlens.plans.pages import extract_listing_names, extract_search_hits
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
 from screenlens.sources.tables import read_table, read_tables, write_table
@@ -84,6 +84,14 @@ def review_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _review_run(spark, data_dir).export(output_folder(spark, output_dir))
 
 
+def reviews_from_search_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each catalog title's reviews by way of the captured search pages. Writes what ``review_dataset`` writes."""
+    titles, captures = read_tables(spark, data_dir, "titles", "captured_pages")
+    run = reviews.ReviewRun(titles, extract_search_hits(spark, data_dir), captures)
+    run.export(output_folder(spark, output_dir))
+    return run.reviews_by_title()
+
+
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many titles of a review run stopped at each step, and how many reviews came out."""
     return _review_run(spark, data_dir).totals()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from screenlens.catalog.works import title_catalog
+from screenlens.collection.profiles import ProfileRun
 from screenlens.functions.text import first_item
 from screenlens.functions.urls import profile_url
 from screenlens.operators import ordering
@@ -61,6 +62,23 @@ def union_ordered(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return combined
 
 
+def profiles_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The profiles of the people in the saved lists, with ISO birthdays. Writes ``profiles`` and ``credits`` as CSV.
+
+    Unsound records go to ``quarantine``, and people and rows that are set aside to ``rejects``, whose ``person_seq``
+    is the ``seq`` in ``worklist``.
+    """
+    folder = output_folder(spark, output_dir)
+    listed = csv_files.raw_columns(_quarantined(spark, data_dir, "people", folder), layouts.PEOPLE, ["actors"])
+    people = write_table(ordering.number_rows(listed, ["file_path", "pos"], "seq"), f"{folder}/worklist")
+    run = ProfileRun(people, read_table(spark, data_dir, "captured_pages"))
+    run.export(folder, layouts.DATED_PROFILES)
+    profiles = run.numbered_profiles.join(run.credit_counts(), "person_seq")
+    return profiles.join(people.withColumnRenamed("seq", "person_seq"), "person_seq").selectExpr(
+        "row_index", "file_path", "pos", "picture", "name", "string(birth_date) AS birthday", "birthplace", "n_credits"
+    )
+
+
 def title_catalog_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The catalog of the saved credit files, as read back. Writes ``titles`` as CSV, and ``quarantine``."""
     folder = output_folder(spark, output_dir)
@@ -82,6 +100,11 @@ def _records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 def _screened(spark: SparkSession, data_dir: str, dataset: str, folder: str) -> DataFrame:
     """A data set's sound rows, after everything else has been written to the folder's ``quarantine``."""
+    return csv_files.sound_rows(_quarantined(spark, data_dir, dataset, folder), layouts.BY_DATASET[dataset])
+
+
+def _quarantined(spark: SparkSession, data_dir: str, dataset: str, folder: str) -> DataFrame:
+    """All of a data set's records, after the unsound ones have been written to the folder's ``quarantine``."""
     records = checkpoint(_records(spark, data_dir, dataset))
     write_table(csv_files.unsound_records(records), f"{folder}/quarantine")
-    return csv_files.sound_rows(records, layouts.BY_DATASET[dataset])
+    return records

@@ -17,6 +17,9 @@ PROFILES: Layout = {
     "birthplace": "Birthplace",
 }
 
+# The same file with birthdays as ISO dates, and an empty field where the page's date cannot be read.
+DATED_PROFILES: Layout = {column.replace("birthday_raw", "birth_date"): header for column, header in PROFILES.items()}
+
 CREDITS: Layout = {
     INDEX: "",
     "critic_score": "Tomatometer",

@@ -100,3 +100,9 @@ def test_job_matches_its_sql(spark, tables, job):
     result, expected = job(spark, tables.folder), tables.query(JOBS_AND_SQL[job])
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
+
+
+def test_sorted_titles_come_in_the_order_of_their_keys(spark, tables):
+    rows = steps.sort_by_keys(spark, tables.folder).collect()
+    keys = [[(row[key] is not None, row[key]) for key in ("title", "critic_score", "box_office")] for row in rows]
+    assert keys == sorted(keys)
