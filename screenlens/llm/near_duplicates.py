@@ -45,8 +45,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     that share an id are meant to be one document: each gets a result row, and equal rows get equal ones. No rows give
     no rows, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    texts = texts_of(docs)
-    banding = Banding.for_similarity(similarity.min_percent / 100, similarity.miss_chance)
+    texts, min_percent = texts_of(docs), similarity.min_percent
+    banding = Banding.for_similarity(min_percent / 100, similarity.miss_chance)
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.save(_sketches(texts, similarity.shingle_words, banding))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -54,19 +54,24 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.any_value("halves").alias("halves"))
         )
         members = scratch.save(_bucket_members(scratch.save(_shared_halves(distinct, banding))))
-        sets = scratch.save(_sets(texts, scratch.save(members.select("node").distinct()), similarity.shingle_words))
+        candidates = scratch.save(members.select("node").distinct().sortWithinPartitions("node"), compression="zstd")
+        sets = scratch.save(_sets(texts, candidates, similarity.shingle_words))
 
-        links = scratch.save(_confirmed(_leader_pairs(members), sets, similarity.min_percent))
-        groups = scratch.save(connected_components(links))
+        groups = _components(scratch, _confirmed(_leader_pairs(members), sets, min_percent))
         unsettled = scratch.save(attach(sets, _unsettled(members, groups), ["node"]))
-        prefixes = scratch.save(_prefixes(unsettled, similarity.min_percent))
-        further = _confirmed(_prefix_pairs(prefixes, similarity.min_percent), sets, similarity.min_percent)
-        merges = scratch.save(connected_components(scratch.save(renamed(renamed(further, "a", groups), "b", groups))))
+        pairs = _prefix_pairs(scratch.save(_prefixes(unsettled, min_percent)), min_percent)
+        further = _confirmed(pairs, unsettled.drop("label"), min_percent)
+        merges = _components(scratch, renamed(renamed(further, "a", groups), "b", groups))
 
         roots = renamed(groups, "root", merges).union(merges).distinct()
         return checkpoint(_labelled(sketches, distinct, scratch.save(roots)))
 
 
+def _components(scratch: Scratch, links: DataFrame) -> DataFrame:
+    saved, n_links = scratch.save_counted(links)
+    return scratch.save(connected_components(saved)) if n_links else saved.toDF("node", "root")
+
+
 def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> list:
         sets = list(shingle_sets(batch["text"], shingle_words))

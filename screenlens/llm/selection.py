@@ -31,7 +31,7 @@ def one_of_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _saved(ids: DataFrame) -> DataFrame:
-    return write_table(ids, fresh_folder(ids.sparkSession, "verdicts"), compression="zstd")
+    return write_table(ids.sortWithinPartitions("doc_id"), fresh_folder(ids.sparkSession, "verdicts"), compression="zstd")
 
 
 def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
