@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +17,22 @@ from screenlens.sources.tables import write_table
 _GROUPS = (end_to_end, pages, collection, catalog, sentiment, files, merges, network, learning, streams, steps)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the modules in ``screenlens.plans``."""
+def jobs(groups: Sequence[ModuleType] = _GROUPS) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the given modules, by default those in ``screenlens.plans``."""
     return {
         name: function
-        for group in _GROUPS
+        for group in groups
         for name, function in vars(group).items()
         if inspect.isfunction(function) and function.__module__ == group.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, groups: Sequence[ModuleType] = _GROUPS) -> None:
     """Run one job. Its result is saved as Parquet in ``<output>/result``, or previewed if there is no output."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs(groups)).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("screenlens").setLevel(logging.INFO)
-    job = jobs()[options.job]
+    job = jobs(groups)[options.job]
     writes = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
     result = job(build_session(f"screenlens {options.job}", options.master), options.data, **writes)
     if options.output:
@@ -40,15 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = [f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()]
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    summaries = [f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in offered.items()]
     parser = argparse.ArgumentParser(
         prog="screenlens",
-        description="Run a job over a folder of film and TV tables.",
+        description="Run a job over a folder of tables.",
         epilog="\n".join(["jobs:", *summaries]).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=offered, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--data", required=True, help="folder that holds the input tables as <name>.parquet or .csv")
     parser.add_argument("--output", help="folder for the job's files and its result")
     parser.add_argument("--master", help="Spark master, if not run through spark-submit")

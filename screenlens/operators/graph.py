@@ -19,14 +19,14 @@ from screenlens.sources.workspace import Scratch, checkpoint
 _PASSES_PER_HASH = 6
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_files: int | None = None) -> DataFrame:
     """For every end of the edges ``a``-``b``: ``node`` and ``root``, some node that stands for its component.
 
     In each pass every node merges into its neighbour with the lowest hash. That removes a fixed share of the
     nodes whatever the graph's shape, so passes get cheaper and their number is logarithmic even for one long
     chain (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    with Scratch(edges.sparkSession) as scratch:
+    with Scratch(edges.sparkSession, max_files) as scratch:
         merges = []
         for pass_no in count():
             merges.append(scratch.save(_lowest_neighbours(edges, seed=pass_no // _PASSES_PER_HASH)))
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = merges.pop()
         for earlier in reversed(merges):
             roots = renamed(earlier, "root", roots)
-        return checkpoint(roots)
+        return checkpoint(scratch.save(roots))
 
 
 def hop_distances(links: DataFrame, sources: DataFrame) -> DataFrame:

@@ -77,9 +77,12 @@ class Scratch:
     Written tables suit loops better than checkpoints. Spark knows their true size, so it broadcasts a small
     frontier by itself, whereas a checkpoint inherits a size estimate that every join multiplies. Checkpoint
     the final result before leaving the block.
+
+    ``max_files`` is for tables far smaller than the session's largest shuffle, which would lie in many tiny files.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
+        self.max_files = max_files
         self._spark = spark
         self._folder = fresh_folder(spark, "scratch")
         self._n_tables = 0
@@ -96,7 +99,7 @@ class Scratch:
         """Write the rows, with any options for the Parquet writer, and return them as a table without lineage."""
         self._n_tables += 1
         folder = f"{self._folder}/{self._n_tables}"
-        rows.write.options(**options).parquet(folder)
+        (rows.coalesce(self.max_files) if self.max_files else rows).write.options(**options).parquet(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def save_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -76,7 +76,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _deliver_new_rows(self, rows: DataFrame) -> str:
-        """A single file would be a single batch, so copy the wanted rows that the ``inbox`` lacks into several files."""
+        """One file would be one batch, so copy the wanted rows that the ``inbox`` lacks into several files."""
         inbox = f"{self.folder}/inbox"
         fresh = spread(rows.where(self.wanted).select(*self.columns))
         if is_folder(self.spark, inbox):

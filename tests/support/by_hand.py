@@ -237,6 +237,10 @@ def merged(stored: dict, incoming: dict, values: tuple[str, ...]) -> list[dict]:
     return [row | {"merge_action": action(key)} for key, row in (stored | incoming).items()]
 
 
+def records_in(text: str) -> list[list[str]]:
+    return list(filter(None, csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline=""))))
+
+
 def current_files(tables: Tables) -> list[dict]:
     """The latest save of each path, in path order, with its ``records`` and its data set's ``header``."""
     oldest_first = sorted(tables.rows("csv_exports"), key=itemgetter("written_at", "file_id"))
@@ -244,7 +248,7 @@ def current_files(tables: Tables) -> list[dict]:
     return [
         file | {
             "n_saves": len(earlier) + 1,
-            "records": list(filter(None, csv.reader(io.StringIO(file["csv_text"].removeprefix("\N{BOM}"), newline="")))),
+            "records": records_in(file["csv_text"]),
             "header": list(BY_DATASET.get(file["dataset"], {}).values()),
         }
         for _, (*earlier, file) in sorted(saves.items())

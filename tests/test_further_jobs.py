@@ -24,7 +24,8 @@ def as_tuples(rows):
 class TestAspects:
     def test_sentences_worked_out_by_hand(self, spark, make_tables):
         bodies = ["Good PLOT, plot and music.\xa0Bad plot!  Subplot good. 3.5 for (acting)", "plot", "good cast"]
-        reviews = [(seq, "u", "t", "h", body, "a" if seq < 2 else None, date(2020, 1, 1)) for seq, body in enumerate(bodies)]
+        authors = ["a", "a", None]
+        reviews = [(seq, "u", "t", "h", body, authors[seq], date(2020, 1, 1)) for seq, body in enumerate(bodies)]
         tables = make_tables(reviews=reviews, lexicon=[("good", "word", 2), ("bad", "word", -2)])
         result = sentiment.aspect_sentiment(spark, tables.folder)
         expected = [
@@ -45,8 +46,12 @@ class TestAspects:
         scores = tables.query(SCORE_SENTIMENT_SQL, reviews=as_reviews).sort_by("seq")["text_score"].to_pylist()
         expected = [
             {
-                "url": url, "aspect": aspect, "n_reviews": len({mention[2] for mention, _ in own}), "n_sentences": len(own),
-                "n_positive": sum(score >= 0.05 for _, score in own), "n_negative": sum(score <= -0.05 for _, score in own),
+                "url": url,
+                "aspect": aspect,
+                "n_reviews": len({mention[2] for mention, _ in own}),
+                "n_sentences": len(own),
+                "n_positive": sum(score >= 0.05 for _, score in own),
+                "n_negative": sum(score <= -0.05 for _, score in own),
                 "mean_score": fmean(score for _, score in own),
             }
             for (url, aspect), own in by_hand.grouped(zip(mentions, scores), lambda pair: pair[0][:2]).items()
@@ -64,7 +69,7 @@ def test_shifted_credits_worked_out_by_hand(spark, make_tables, tmp_path):
     # Damaged rows made up for this test, each with what it should become.
     sound = ("90%", "80%", "Harbor", "Mia", "-", "2019", "Ann")
     cases = [
-        (("90%", "80%", "Harbor", "$5M", "2019, 2017", "Bo"), ("90%", "80%", "Harbor", None, "$5M", "2019, 2017", "Bo")),
+        (("90%", "80%", "Harbor", "$5M", "2019-21", "Bo"), ("90%", "80%", "Harbor", None, "$5M", "2019-21", "Bo")),
         (("90%", "Harbor", "Tom", "-", "2019", "Cy"), ("90%", None, "Harbor", "Tom", "-", "2019", "Cy")),
         (("80%", "Harbor", "Tom", "-", "2019", "Di"), (None, "80%", "Harbor", "Tom", "-", "2019", "Di")),
         (("No Score Yet", "7%", "99%", None, "-", "Ed"), ("No Score Yet", "7%", "99%", None, "-", None, "Ed")),
@@ -102,7 +107,8 @@ def test_profiles_from_saved_people_lists(spark, tables, tmp_path):
 
 def test_reviews_by_way_of_captured_searches(spark, tables):
     hits = as_tuples(rows_of(pages.extract_search_hits(spark, tables.folder)))
-    resolved = tables.query(f"SELECT seq, title_url FROM titles LEFT JOIN ({RESOLVE_TITLES_SQL}) USING (seq)", title_index=hits)
+    with_urls = f"SELECT seq, title_url FROM titles LEFT JOIN ({RESOLVE_TITLES_SQL}) USING (seq)"
+    resolved = tables.query(with_urls, title_index=hits)
     reviews, visits = by_hand.review_run(tables, title_index=hits)
     of_page = by_hand.grouped(reviews, lambda row: row["page_url"])
     expected = [

@@ -87,7 +87,7 @@ def test_full_rules_add_special_cases_to_the_standard_ones(spark, lexicon_table,
 @pytest.mark.parametrize("max_inline_entries", [1000, 0])
 def test_any_face_that_the_lexicon_lists_has_its_valence(spark, max_inline_entries):
     faces = {":'(": -2.2, "^_^": 1.5, "(:": 2.1, ">:(": -2.7, ":-))": 2.8, "-_-": -0.6, "🎬": 0.5}
-    table = spark.createDataFrame([(face, "word", value) for face, value in faces.items()], ["token", "kind", "valence"])
+    table = spark.createDataFrame([(face, "word", faces[face]) for face in faces], ["token", "kind", "valence"])
     cases = {f"it was {face} then": value for face, value in faces.items()} | {"unlisted o.O face": 0}
     scored = score_texts_fully(as_rows(spark, cases).dropna(), Lexicon(table, max_inline_entries), {"result": "text"})
     assert dict(scored.select("text", "result.score").collect()) == {text: score_of(n) for text, n in cases.items()}
