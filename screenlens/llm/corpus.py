@@ -52,6 +52,7 @@ def map_texts(
     compute: Callable[[pa.RecordBatch], Sequence],
     schema: StructType | str,
     column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
     spread_first: bool = True,
 ) -> DataFrame:
     """Run ``compute`` on slices of bounded size. It returns the columns of ``schema`` in order.
@@ -63,7 +64,7 @@ def map_texts(
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column, SLICE_BYTES):
+        for batch in slices(batches, column, slice_bytes):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
     share_library(rows.sparkSession)

@@ -13,6 +13,7 @@ import numpy as np
 
 SCALE_BITS = 20
 
+_N_SLOTS = 1 << SCALE_BITS
 _WORD_BITS = np.uint64(32)
 _LOWEST_STATE = np.uint64(1 << 32)
 _SYMBOLS_PER_LANE = 1024
@@ -27,11 +28,11 @@ class FrequencyTable:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "FrequencyTable":
         """Give each symbol that occurs one slot, and share out the others in proportion to the counts."""
-        spare = (1 << SCALE_BITS) - np.count_nonzero(counts)
+        spare = _N_SLOTS - np.count_nonzero(counts)
         if spare < 0:
-            raise ValueError(f"A table holds {1 << SCALE_BITS} different symbols at most.")
+            raise ValueError(f"A table holds {_N_SLOTS} different symbols at most.")
         frequencies = (counts / max(counts.sum(), 1) * spare).astype(np.int64) + (counts > 0)
-        frequencies[counts.argmax()] += (1 << SCALE_BITS) - frequencies.sum()
+        frequencies[counts.argmax()] += _N_SLOTS - frequencies.sum()
         return cls(frequencies.astype(np.uint64))
 
     @classmethod
@@ -50,19 +51,17 @@ class FrequencyTable:
 
     def encode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lanes' final states, from which decoding starts, and the words in the order it reads them."""
-        frequencies, first_slots = self.frequencies[symbols], self._first_slots[symbols]
-        if not frequencies.all():
-            raise ValueError("A symbol has no slot in the frequency table.")
         n_lanes = len(symbols) // _SYMBOLS_PER_LANE + 1
         states, words = np.full(n_lanes, _LOWEST_STATE), [np.empty(0, np.uint64)]
         for start in reversed(range(0, len(symbols), n_lanes)):
-            frequency = frequencies[start : start + n_lanes]
-            lanes = states[: len(frequency)]
+            due = symbols[start : start + n_lanes].astype(np.intp)
+            lanes, frequency = states[: len(due)], self.frequencies.take(due)
+            if not frequency.min():
+                raise ValueError("A symbol has no slot in the frequency table.")
             full = np.flatnonzero(lanes >> np.uint64(64 - SCALE_BITS) >= frequency)
             words.append(lanes[full])
             lanes[full] = words[-1] >> _WORD_BITS
-            quotient, remainder = np.divmod(lanes, frequency)
-            lanes[:] = (quotient << np.uint64(SCALE_BITS)) + remainder + first_slots[start : start + n_lanes]
+            lanes += lanes // frequency * (_N_SLOTS - frequency) + self._first_slots.take(due)
         return states, np.concatenate(words[::-1]).astype(np.uint32)
 
     def decode(self, states: np.ndarray, words: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -70,9 +69,9 @@ class FrequencyTable:
         states, symbols, n_read = states.astype(np.uint64), np.empty(n_symbols, np.int32), 0
         for start in range(0, n_symbols, len(states)):
             lanes = states[: n_symbols - start]
-            slots = lanes & np.uint64((1 << SCALE_BITS) - 1)
-            symbols[start : start + len(lanes)] = found = self._symbol_of_slot[slots.view(np.int64)]
-            lanes[:] = self.frequencies[found] * (lanes >> np.uint64(SCALE_BITS)) + slots - self._first_slots[found]
+            found = self._symbol_of_slot.take(lanes.view(np.int64) & _N_SLOTS - 1).astype(np.intp)
+            symbols[start : start + len(lanes)] = found
+            lanes -= (lanes >> SCALE_BITS) * (_N_SLOTS - self.frequencies.take(found)) + self._first_slots.take(found)
             low = np.flatnonzero(lanes < _LOWEST_STATE)
             lanes[low] = lanes[low] << _WORD_BITS | words[n_read : n_read + len(low)]
             n_read += len(low)
@@ -84,4 +83,5 @@ class FrequencyTable:
 
     @cached_property
     def _symbol_of_slot(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.frequencies), dtype=np.int32), self.frequencies.astype(np.int64))
+        symbols = np.arange(len(self.frequencies), dtype=np.min_scalar_type(len(self.frequencies)))
+        return np.repeat(symbols, self.frequencies.astype(np.int64))

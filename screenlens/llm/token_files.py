@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from screenlens.llm.corpus import map_texts, slices, texts_of
 from screenlens.llm.ragged import binary_array, bounds_of, bytes_of
 from screenlens.llm.rans import FrequencyTable
-from screenlens.llm.tokenizing import TokenizerFile
+from screenlens.llm.tokenizing import ENCODING_BYTES, TokenizerFile
 from screenlens.sources.workspace import Scratch, exists, folder_uri, make_folder, share_library
 
 _MAGIC = b"RNS1"
@@ -40,6 +40,7 @@ _BLOCK_COLUMNS = (
     "n_tokens BIGINT"
 )
 _BLOCKS_PER_TASK = 16
+_LIGHT_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def write_token_files(
@@ -65,7 +66,8 @@ def write_token_files(
         return [batch["doc_id"], binary_array(ids.astype(id_type), bounds)]
 
     with Scratch(spark) as scratch:
-        tokens = scratch.save(map_texts(texts_of(docs), tokenize, "doc_id BIGINT, ids BINARY"), compression="zstd")
+        tokens = map_texts(texts_of(docs), tokenize, "doc_id BIGINT, ids BINARY", slice_bytes=ENCODING_BYTES)
+        tokens = scratch.save(tokens, **_LIGHT_COMPRESSION)
         counts = _count_ids(tokens, id_type, n_ids)
         table = FrequencyTable.from_counts(counts)
         filesystem, path = FileSystem.from_uri(uri)

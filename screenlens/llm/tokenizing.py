@@ -3,7 +3,6 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,9 @@ from tokenizers import Tokenizer
 from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, even_cuts
 from screenlens.llm.words import WordMemo
 
+# Text to encode at once. The more there is, the smaller the share of its words that are distinct.
+ENCODING_BYTES = 16 << 20
+
 _ID = np.dtype("<u4")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PROBE = f"It's 1 of the  2,024 cases:\n \tcafé \u0301x ΟΔΟΣ   (in New York).\nSo-so,\n\nno . {_LATIN_LETTERS} "
@@ -80,10 +82,12 @@ class _Encoder:
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
-        ids = [
-            [token.id for token in tokenize(word.translate(spelling))] for word in words.to_numpy(zero_copy_only=False)
-        ]
-        return binary_array(np.fromiter(chain.from_iterable(ids), _ID), bounds_of(list(map(len, ids))))
+        ids, bounds = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            for token in tokenize(word.translate(spelling)):
+                ids.append(token.id)
+            bounds.append(len(ids))
+        return binary_array(np.array(ids, _ID), np.array(bounds))
 
     def _encode_any(self, strings: pa.Array) -> pa.Array:
         ids, sizes = [np.empty(0, _ID)], np.zeros(len(strings), np.int64)
