@@ -7,6 +7,7 @@ depends only on how many pieces have each length, so its size is bounded by the
 import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import map_texts, texts_of
 from screenlens.llm.ragged import binary_array, bounds_of, owners_of, ranges
-from screenlens.llm.tokenizing import TokenizerFile
+from screenlens.llm.tokenizing import ENCODING_BYTES, TokenizerFile
 from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import fresh_folder
 
@@ -47,8 +48,9 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, max_length: int =
     other than ``doc_id`` and ``text`` are ignored. The result reads the pieces from the shared folder.
     """
     spark = docs.sparkSession
-    cut = map_texts(texts_of(docs), lambda batch: _cut_into_pieces(batch, tokenizer, max_length), _PIECE_COLUMNS)
-    pieces = write_table(cut.withColumn("ids_crc32", F.crc32("ids")), fresh_folder(spark, "pieces"))
+    cut = partial(_cut_into_pieces, tokenizer=tokenizer, max_length=max_length)
+    pieces = map_texts(texts_of(docs), cut, _PIECE_COLUMNS, slice_bytes=ENCODING_BYTES)
+    pieces = write_table(pieces.withColumn("ids_crc32", F.crc32("ids")), fresh_folder(spark, "pieces"))
     histogram = dict(pieces.groupBy("length").count().collect())
     planned = np.array(list(_slots(plan_patterns(histogram, max_length))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, planned.T))))
