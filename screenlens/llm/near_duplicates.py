@@ -6,7 +6,8 @@ No bucket is ever paired up, because one may hold a third of the corpus:
 2. Each document is compared with the leaders of its buckets, their most central members. That links most of a large
    group at the cost of a few comparisons per member.
 3. Some buckets then still hold several groups. Among their members, a prefix filter finds every remaining link
-   exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+   exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Where many of
+   them crowd one shingle, they are compared with the most typical one first, which leaves few for the filter.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ from screenlens.operators.graph import connected_components, renamed
 from screenlens.operators.joins import attach
 from screenlens.sources.workspace import Scratch, checkpoint
 
+_DOCUMENTS_PER_TASK = 100_000
+_CROWD = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,28 +52,31 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts, min_percent = texts_of(docs), similarity.min_percent
     banding = Banding.for_similarity(min_percent / 100, similarity.miss_chance)
     with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.save(_sketches(texts, similarity.shingle_words, banding))
-        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        distinct = scratch.save(
-            linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.any_value("halves").alias("halves"))
-        )
+        sketches, n_documents = scratch.save_counted(_sketches(texts, similarity.shingle_words, banding))
+        scratch.max_files = docs.sparkSession.sparkContext.defaultParallelism + n_documents // _DOCUMENTS_PER_TASK
+        distinct = scratch.save(_distinct_sets(sketches))
         members = scratch.save(_bucket_members(scratch.save(_shared_halves(distinct, banding))))
         candidates = scratch.save(members.select("node").distinct().sortWithinPartitions("node"), compression="zstd")
         sets = scratch.save(_sets(texts, candidates, similarity.shingle_words))
 
-        groups = _components(scratch, _confirmed(_leader_pairs(members), sets, min_percent))
-        unsettled = scratch.save(attach(sets, _unsettled(members, groups), ["node"]))
-        pairs = _prefix_pairs(scratch.save(_prefixes(unsettled, min_percent)), min_percent)
-        further = _confirmed(pairs, unsettled.drop("label"), min_percent)
-        merges = _components(scratch, renamed(renamed(further, "a", groups), "b", groups))
-
-        roots = renamed(groups, "root", merges).union(merges).distinct()
-        return checkpoint(_labelled(sketches, distinct, scratch.save(roots)))
+        groups = _merged(scratch, None, _confirmed(_leader_pairs(members), sets, min_percent))
+        unsettled = scratch.save(sets.join(_unsettled(members, groups), "node", "left_semi"))
+        prefixes = scratch.save(_prefixes(unsettled, min_percent))
+        for find_pairs in (_crowd_pairs, _prefix_pairs):
+            pairs = find_pairs(renamed(prefixes.withColumn("label", F.col("node")), "label", groups), min_percent)
+            groups = _merged(scratch, groups, _confirmed(pairs, unsettled, min_percent))
+        return checkpoint(scratch.save(_labelled(sketches, distinct, groups)))
 
 
-def _components(scratch: Scratch, links: DataFrame) -> DataFrame:
-    saved, n_links = scratch.save_counted(links)
-    return scratch.save(connected_components(saved)) if n_links else saved.toDF("node", "root")
+def _merged(scratch: Scratch, groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its group, once the links have joined the groups found so far."""
+    if groups is None:
+        return scratch.save(connected_components(scratch.save(links), scratch.max_files))
+    bridges, n_bridges = scratch.save_counted(renamed(renamed(links, "a", groups), "b", groups))
+    if n_bridges == 0:
+        return groups
+    merges = scratch.save(connected_components(bridges, scratch.max_files))
+    return scratch.save(renamed(groups, "root", merges).union(merges).distinct())
 
 
 def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
@@ -81,18 +88,26 @@ def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFra
     return map_texts(texts, sketch, "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, halves ARRAY<BIGINT>")
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One ``node`` for each set that can be linked, named by its least id."""
+    return sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n_copies"), F.any_value("halves").alias("halves")
+    )
+
+
 def _shared_halves(distinct: DataFrame, banding: Banding) -> DataFrame:
     """Each node's ``lefts`` and ``rights`` that another node has too; only those can make a shared table key.
 
     ``centrality`` counts the nodes that share them, and so is greatest for the text that others were copied from.
+    Exact copies break ties.
     """
-    halves = distinct.select("node", F.posexplode("halves").alias("place", "half"))
+    halves = distinct.select("node", "n_copies", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").count().where("count > 1")
     is_left = F.col("place") < banding.n_halves
     return attach(halves, shared, ["half"]).groupBy("node").agg(
         F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
         F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
-        F.sum("count").alias("centrality"),
+        (F.sum("count") - 1 / (1 + F.max("n_copies"))).alias("centrality"),
     )
 
 
@@ -117,7 +132,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each node with the leader of most of its buckets, that of its largest bucket, and its partner in buckets of two."""
+    """Each node with the leader of most of its buckets, that of its largest, and its partners in buckets of two."""
     votes = members.where("node != leader").groupBy("node", "leader").agg(
         F.count("*").alias("n_buckets"), F.max("size").alias("largest"), F.min("size").alias("smallest")
     )
@@ -136,20 +151,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each ``node``, with its ``label`` so far, in a bucket where two labels meet that may not have been compared."""
+    """Each ``node`` in a bucket where two groups meet that may not have been compared."""
     labelled = renamed(members.where("size > 2").selectExpr("bucket", "node", "node AS label"), "label", groups)
     mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_mixed")).where("is_mixed")
-    return attach(labelled, mixed, ["bucket"], "left_semi").select("node", "label").distinct()
+    return attach(labelled, mixed, ["bucket"], "left_semi").select("node").distinct()
 
 
 def _prefixes(unsettled: DataFrame, min_percent: int) -> DataFrame:
     """Each node's rarest shingles with their ``rank``: so many that a similar set must share one of them."""
-    held = unsettled.selectExpr("node", "label", "explode(shingles) AS shingle")
+    held = unsettled.selectExpr("node", "explode(shingles) AS shingle")
     counted = attach(held, held.groupBy("shingle").count(), ["shingle"])
-    ranked = counted.groupBy("node", "label").agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS ranked"))
+    ranked = counted.groupBy("node").agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS ranked"))
     prefix = f"slice(ranked, 1, int(size(ranked) * {100 - min_percent}L DIV 100) + 1)"
-    exploded = ranked.selectExpr("node", "label", "size(ranked) AS size", f"posexplode({prefix}) AS (rank, entry)")
-    return exploded.where("entry.count > 1").select("node", "label", "size", "rank", "entry.shingle")
+    exploded = ranked.selectExpr("node", "size(ranked) AS size", f"posexplode({prefix}) AS (rank, entry)")
+    return exploded.where("entry.count > 1").select("node", "size", "rank", "entry.shingle")
+
+
+def _crowd_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """Nodes paired with the centre of each crowded shingle of theirs: its holder with the fewest rarer shingles."""
+    centre = F.min(F.struct("rank", "size", "node", "label")).alias("centre")
+    crowds = prefixes.groupBy("shingle").agg(F.count("*").alias("n"), centre).where(f"n > {_CROWD}")
+    hopeful = f"label != centre.label AND {_has_room('size', 'rank', 'centre.size', min_percent)}"
+    return attach(prefixes, crowds, ["shingle"]).where(hopeful).selectExpr("node AS a", "centre.node AS b").distinct()
 
 
 def _prefix_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
@@ -158,18 +181,21 @@ def _prefix_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
     Nodes first meet the distinct sizes and labels that a shingle occurs with, and only then the nodes behind them, so
     the members of one large group are never set against each other.
     """
-
-    def has_room(size: str, rank: str, partner_size: str) -> str:
-        return f"{100 + min_percent}L * ({size} - {rank}) >= {min_percent}L * ({size} + {partner_size})"
-
-    smaller = prefixes.where(has_room("size", "rank", "size")).toDF("b", "b_label", "b_size", "b_rank", "shingle")
+    smaller = prefixes.where(_has_room("size", "rank", "size", min_percent)).selectExpr(
+        "shingle", "node AS b", "label AS b_label", "size AS b_size", "rank AS b_rank"
+    )
     cell = ["shingle", "b_size", "b_label"]
     offers = attach(prefixes, smaller.select(cell).distinct(), ["shingle"])
-    offers = offers.where(f"label != b_label AND b_size <= size AND {has_room('size', 'rank', 'b_size')}")
-    pairs = attach(offers, smaller, cell).where(has_room("b_size", "b_rank", "size"))
+    offers = offers.where(f"label != b_label AND b_size <= size AND {_has_room('size', 'rank', 'b_size', min_percent)}")
+    pairs = attach(offers, smaller, cell).where(_has_room("b_size", "b_rank", "size", min_percent))
     return pairs.selectExpr("least(node, b) AS a", "greatest(node, b) AS b").distinct()
 
 
+def _has_room(size: str, rank: str, partner_size: str, min_percent: int) -> str:
+    """SQL for whether a set could be similar enough if it shares none of its shingles before ``rank``."""
+    return f"{100 + min_percent}L * ({size} - {rank}) >= {min_percent}L * ({size} + {partner_size})"
+
+
 def _labelled(sketches: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
     least = attach(roots, roots.groupBy("root").agg(F.min("node").alias("least")), ["root"])
     by_set = distinct.join(least, "node", "left").select("fingerprint", F.coalesce("least", "node").alias("least"))
