@@ -24,7 +24,7 @@ _CATEGORIES = {
 
 @dataclass(frozen=True)
 class Automaton:
-    """State 0 is the start. ``transitions[state, byte]`` is the next state; bit ``i`` of ``accepts`` is pattern ``i``."""
+    """From state 0 on, ``transitions[state, byte]`` is the next state. Bit ``i`` of ``accepts`` is pattern ``i``."""
 
     transitions: np.ndarray
     accepts: np.ndarray

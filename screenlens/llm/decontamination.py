@@ -114,7 +114,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     to the least id. See ``find_contamination`` for odd rows.
     """
     best = F.min_by(F.struct("item_id", "coverage", "n_changed_slots"), F.struct(-F.col("coverage"), "item_id"))
-    found = find_contamination(docs, benchmark, matching).groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
+    matches = find_contamination(docs, benchmark, matching)
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
     return attach(texts_of(docs).select("doc_id"), found, ["doc_id"], "left").selectExpr(
         "doc_id",
         "n IS NOT NULL AS contaminated",
@@ -142,7 +143,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The windows whose hashes ``pick`` chooses. One that is mostly placeholders would match anything and is left out."""
+    """The windows whose hashes ``pick`` chooses, except those so full of placeholders that they match anything."""
 
     def cut(batch: pa.RecordBatch) -> list:
         found = []

@@ -26,7 +26,8 @@ FROM split LEFT JOIN repeated USING (row_no)
 BACKOFF_SCORES_SQL = rf"""
 WITH split AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
-           [word FOR word IN [regexp_replace(lower(piece), '\pP+', '', 'g') FOR piece IN {_WORDS}] IF word != ''] AS words
+           [regexp_replace(lower(piece), '\pP+', '', 'g') FOR piece IN {_WORDS}] AS bare,
+           [word FOR word IN bare IF word != ''] AS words
     FROM documents),
 tokens AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 ngrams AS (
@@ -36,7 +37,8 @@ elsewhere AS (
     SELECT row_no, place,
            count(*) OVER () - count(*) OVER (PARTITION BY row_no) AS total,
            count(*) OVER (PARTITION BY word) - count(*) OVER (PARTITION BY word, row_no) AS one,
-           count(before) OVER (PARTITION BY word, before) - count(before) OVER (PARTITION BY word, before, row_no) AS two,
+           count(before) OVER (PARTITION BY word, before)
+               - count(before) OVER (PARTITION BY word, before, row_no) AS two,
            count(two_before) OVER (PARTITION BY word, before, two_before)
                - count(two_before) OVER (PARTITION BY word, before, two_before, row_no) AS three
     FROM ngrams),

@@ -38,7 +38,8 @@ class Calibration:
         step = np.ones_like(solution)
 
         def loss(candidate: np.ndarray) -> float:
-            return weights @ np.logaddexp(0, (1 - 2 * labels) * (design @ candidate)) + penalty * candidate @ candidate / 2
+            surprise = np.logaddexp(0, (1 - 2 * labels) * (design @ candidate))
+            return weights @ surprise + penalty * candidate @ candidate / 2
 
         while np.abs(step).max() > 1e-6:
             chances = sigmoid(design @ solution)
@@ -84,7 +85,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"), F.max("n_bytes").alias("n_bytes"))
         .where(F.col("n_bytes") <= max_bytes * _MAX_SHARE_OF_ONE_TEXT)
     )
-    negatives, positives = (offered.where(F.col("label") == label).orderBy("ticket").limit(max_rows) for label in (0, 1))
+    negatives, positives = (offered.where(f"label = {label}").orderBy("ticket").limit(max_rows) for label in (0, 1))
     drawn = negatives.union(positives).toArrow().to_pandas().sort_values("ticket")
     drawn = drawn[drawn.groupby("label")["n_bytes"].cumsum() <= max_bytes]
 

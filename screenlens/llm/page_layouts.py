@@ -65,15 +65,16 @@ class PageDesigner:
             if self._chance(0.15) and (self._hints[0] or self._hints[1]):
                 parts.append(self._boilerplate(self._random.choice([*_PART_WORDING]), hinted=True))
         if self._chance(0.25):
-            parts[1:] = [self._part("article", "".join(parts[1:])) if self._chance(0.6) else self._wrapped("".join(parts[1:]))]
+            body = "".join(parts[1:])
+            parts[1:] = [self._part("article", body) if self._chance(0.6) else self._wrapped(body)]
         return self._part("article", "".join(parts)) if self._chance(0.95) else "".join(parts)
 
     def _inset(self) -> str:
         """Content other than a paragraph."""
         outer, inner, n_items, longest = self._random.choice([
-            ("", "h2", 1, 8), ("", "h3", 1, 8), ("", "pre", 1, 30), ("", "blockquote", 1, 40), ("blockquote", "p", 1, 40),
-            ("ul", "li", 3, 14), ("ol", "li", 4, 14), ("table", "td", 4, 4), ("figure", "figcaption", 1, 12),
-            ("section", "p", 2, 60),
+            ("", "h2", 1, 8), ("", "h3", 1, 8), ("", "pre", 1, 30), ("", "blockquote", 1, 40),
+            ("blockquote", "p", 1, 40), ("ul", "li", 3, 14), ("ol", "li", 4, 14), ("table", "td", 4, 4),
+            ("figure", "figcaption", 1, 12), ("section", "p", 2, 60),
         ])
         items = "".join(self._main(inner, 1, longest) for _ in range(n_items))
         return f"<{outer}>{items}</{outer}>" if outer else items
@@ -92,7 +93,8 @@ class PageDesigner:
             return f"<{tag}>{self._label(part, 5)}</{tag}>"
 
         def prose(most: int) -> str:
-            return self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(escape(self._phrase(2, most)))
+            tag = self._random.choice(["p", "p", "div"])
+            return f"<{tag}>{escape(self._phrase(2, most))}</{tag}>"
 
         def comment() -> str:
             author = self._random.choice(['<div><a href="/">{}</a></div>', "<div><b>{}</b></div>", "<h4>{}</h4>", ""])
@@ -109,7 +111,8 @@ class PageDesigner:
             heading = short(self._random.choice(["h1", "div"] if part == "header" else ["h2", "h3", "h4", "div"]))
             bare = escape(self._phrase(1, 30)) if self._chance(0.8) else self._label(part, 5)
             choices = [heading, prose(12 if part == "header" else 45), self._links(part), bare]
-            inner = "".join(choices[place] for place in sorted(self._random.sample(range(4), self._random.randint(1, 3))))
+            chosen = sorted(self._random.sample(range(len(choices)), self._random.randint(1, 3)))
+            inner = "".join(choices[place] for place in chosen)
         return self._part(part, inner, hinted)
 
     def _links(self, part: str) -> str:

@@ -21,7 +21,8 @@ def one_of_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of several rows with one id, that with the least text stays.
     """
-    per_id = verdicts.dropna(subset="doc_id").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    by_id = verdicts.dropna(subset="doc_id").groupBy("doc_id")
+    per_id = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = _saved(per_id.where("NOT kept OR n > 1").drop("n"))
     single, repeated = _matching(docs, exceptions, "left_anti"), exceptions.where("kept")
     if repeated.isEmpty():
@@ -31,7 +32,8 @@ def one_of_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _saved(ids: DataFrame) -> DataFrame:
-    return write_table(ids.sortWithinPartitions("doc_id"), fresh_folder(ids.sparkSession, "verdicts"), compression="zstd")
+    folder = fresh_folder(ids.sparkSession, "verdicts")
+    return write_table(ids.sortWithinPartitions("doc_id"), folder, compression="zstd")
 
 
 def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -17,7 +17,8 @@ def prose(n_words: int, seed: int) -> str:
     """Sentences of invented words, a few to the line."""
     draw = random.Random(seed)
     words = draw.choices(_STOCK, k=n_words)
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [24, 2, 3, 1])[0] for word in words).rstrip(" ,.\n") + "."
+    text = "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [24, 2, 3, 1])[0] for word in words)
+    return text.rstrip(" ,.\n") + "."
 
 
 def odd_rows() -> list[tuple]:
@@ -45,7 +46,8 @@ def as_docs(spark, rows: list[tuple]):
 
 
 def as_labels(spark, labels: dict):
-    return spark.createDataFrame(pa.table({"doc_id": pa.array(list(labels), pa.int64()), "label": pa.array(labels.values(), pa.int32())}))
+    columns = {"doc_id": pa.array(list(labels), pa.int64()), "label": pa.array(labels.values(), pa.int32())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def as_benchmark(spark, texts: list):

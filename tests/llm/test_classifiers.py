@@ -47,7 +47,7 @@ def test_the_kernel_equals_listing_all_subsequences():
 
     words = ("dimwit", "diimwit", "dimxwit", "timid", "aaaaaa", "a", "pézö")
     vectors = list(map(listed, words))
-    expected = [[sum(weight * b.get(letters, 0) for letters, weight in a.items()) ** 2 for b in vectors] for a in vectors]
+    expected = [[sum(a[letters] * b.get(letters, 0) for letters in a) ** 2 for b in vectors] for a in vectors]
     landmarks = Landmarks(SubsequenceKernel(), words)
     (found,) = landmarks.similarities(pa.array(words))
     points = found @ landmarks.whitening()
@@ -106,5 +106,5 @@ def test_held_out_accuracy(spark, sample, job, label):
     results = {row["doc_id"]: row for row in rows_of(job(spark, sample.folder))}
     assert len(results) == len(sample.arrow("documents"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, row in results.items())
-    tested = [(row[label], results[row["doc_id"]]) for row in sample.rows("labels") if results[row["doc_id"]]["held_out"]]
-    assert np.mean([truth == row["predicted"] for truth, row in tested]) >= 0.93
+    judged = [(row[label], results[row["doc_id"]]) for row in sample.rows("labels")]
+    assert np.mean([truth == row["predicted"] for truth, row in judged if row["held_out"]]) >= 0.93

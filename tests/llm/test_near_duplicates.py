@@ -22,8 +22,8 @@ def by_comparing_all(rows, similarity):
     sets = {doc_id: shingles(text, similarity.shingle_words) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations([doc_id for doc_id in sets if doc_id is not None and sets[doc_id]], 2):
-        shared = len(sets[a] & sets[b])
-        if groups[a] is not groups[b] and 100 * shared >= similarity.min_percent * (len(sets[a]) + len(sets[b]) - shared):
+        is_link = 100 * len(sets[a] & sets[b]) >= similarity.min_percent * len(sets[a] | sets[b])
+        if is_link and groups[a] is not groups[b]:
             groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
     return [
         {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": least, "kept": doc_id == least}

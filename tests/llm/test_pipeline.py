@@ -10,8 +10,8 @@ from tests.support.compare import rows_of
 
 QUESTION = prose(30, 1000)
 CLEAN = [(number, prose(60, 100 + number)) for number in range(90)]
-TOXIC = [(number, f"{prose(20, 100 + number)} ba blockhead. {prose(20, -number)} blockhead.") for number in range(90, 120)]
-COPIES = [(200, CLEAN[0][1].upper().lower()), (201, CLEAN[1][1] + " One more.")]
+TOXIC = [(n, f"{prose(20, 100 + n)} ba blockhead. {prose(20, 500 + n)} blockhead.") for n in range(90, 120)]
+COPIES = [(200, CLEAN[0][1]), (201, CLEAN[1][1] + " One more.")]
 LEAK = (300, f"{prose(50, 300)} {QUESTION}")
 SECRET = (400, f"{prose(50, 400)} password=hunter22 here")
 

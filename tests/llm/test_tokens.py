@@ -24,8 +24,8 @@ from tests.support.by_hand import grouped
 from tests.support.compare import rows_of
 
 PIECES = [
-    *"aZéßµİΣ1.,'!-<|>_🎬漢", " ", " ", " ", "\n", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", "\x7f", "\0", "'s", "'ll", "word",
-    "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>",
+    *"aZéßµİΣ1.,'!-<|>_🎬漢", " ", " ", " ", "\n", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", "\x7f", "\0",
+    "'s", "'ll", "word", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>",
 ]
 
 
@@ -132,10 +132,11 @@ class TestPacking:
         rows = odd_rows() + [(number, prose(number % 90, number) if number % 3 else "same") for number in range(600)]
         packed = pack_documents(as_docs(spark, rows), PACKING_TOKENIZER, max_length=256)
         pieces, whole = rows_of(packed), [(doc_id, ids_of(PACKING_TOKENIZER, text)) for doc_id, text in rows]
-        assert Counter((row["doc_id"], row["start"], row["doc_tokens"], *unpacked(row["ids"])) for row in pieces) == Counter(
-            (doc_id, start, len(ids), *ids[start : start + 256]) for doc_id, ids in whole for start in range(0, len(ids), 256)
+        assert Counter((row["doc_id"], row["start"], row["doc_tokens"], *unpacked(row["ids"])) for row in pieces) == (
+            Counter((key, at, len(ids), *ids[at : at + 256]) for key, ids in whole for at in range(0, len(ids), 256))
         )
-        assert all((row["length"], row["ids_crc32"]) == (len(row["ids"]) // 4, zlib.crc32(row["ids"])) for row in pieces)
+        for row in pieces:
+            assert (row["length"], row["ids_crc32"]) == (len(row["ids"]) // 4, zlib.crc32(row["ids"]))
 
         by_sequence = grouped(sorted(pieces, key=itemgetter("offset")), itemgetter("sequence_id"))
         assert sorted(by_sequence) == list(range(len(by_sequence)))
