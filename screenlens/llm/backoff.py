@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import texts_of
-from screenlens.llm.ragged import equal_runs, owners_of, pack_numbers, ranges, sums_of, unpack_numbers
+from screenlens.llm.ragged import equal_runs, owners_of, pack_numbers, ranges, stable_order, sums_of, unpack_numbers
 from screenlens.llm.words import Words, chain, replace_in_mixed_words
 from screenlens.sources.workspace import share_library
 
@@ -152,12 +152,12 @@ def _score_block(
 
 
 def _counts_at_each_word(words: Words, found: np.ndarray, order: int, n_parts: int, without_own: bool) -> np.ndarray:
-    """``[n, i]`` is the count of the ``n`` words that end with word ``i``. ``found`` follows the block's sorted keys."""
+    """``[n, i]`` is the count of the ``n`` words that end with word ``i``. ``found`` is in the order of the keys."""
     n_words, texts = len(words.codes), owners_of(words.bounds)
     ends, keys = zip(*_ngrams(words, order, n_parts))
     cells = np.concatenate([n * n_words + places for n, places in enumerate(ends, 1)])
     keys = np.concatenate([_EMPTY_NGRAM, *keys])
-    by_key = np.argsort(keys, kind="stable")
+    by_key = stable_order(keys)
     numbers, cells = owners_of(equal_runs(keys[by_key]))[1:], cells[by_key[1:] - 1]
 
     counts = np.zeros((order + 1, n_words), np.int64)

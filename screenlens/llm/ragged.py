@@ -37,6 +37,14 @@ def equal_runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit keys. Sorting them with their places packed in is much faster."""
+    place_bits = max(len(keys).bit_length(), 1)
+    order = np.sort(keys << place_bits | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << place_bits) - 1
+    pushed_out = keys >> (64 - place_bits)
+    return order[np.argsort(pushed_out.astype(np.min_scalar_type(pushed_out.max(initial=0)))[order], kind="stable")]
+
+
 def even_cuts(bounds: np.ndarray, max_size: int) -> Iterator[tuple[int, int]]:
     """Half-open ranges of runs that hold at most ``max_size`` elements. A longer run stands alone."""
     first = 0
@@ -81,7 +89,8 @@ def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     while len(values):
         goes_on = values > 0x7F
         packed[unwritten] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
-        unwritten, values = unwritten[goes_on] + 1, values[goes_on] >> 7
+        longer = slice(None) if goes_on.all() else np.flatnonzero(goes_on)
+        unwritten, values = unwritten[longer] + 1, values[longer] >> 7
     return binary_array(packed, places[bounds]).cast(pa.binary())
 
 
@@ -92,6 +101,6 @@ def unpack_numbers(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(lasts, prepend=-1)
     values = data[lasts].astype(np.uint64)
     for back in range(1, sizes.max(initial=0)):
-        longer = np.flatnonzero(sizes > back)
+        longer = slice(None) if sizes.min() > back else np.flatnonzero(sizes > back)
         values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 0x7F
     return values, np.searchsorted(lasts, byte_bounds)

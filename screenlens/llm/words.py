@@ -26,14 +26,18 @@ class Words:
         """Split at spaces and at the control characters from tab to carriage return."""
         pieces = pc.ascii_split_whitespace(texts)
         encoded = pieces.flatten().dictionary_encode()
-        codes, bounds = encoded.indices.to_numpy(), bounds_of(pieces.value_lengths().to_numpy())
-        blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-        return cls(encoded.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
+        words = cls(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(pieces.value_lengths().to_numpy()))
+        return words._without(pc.index(encoded.dictionary, "").as_py())
 
     def respelled(self, spellings: pa.Array) -> "Words":
         """Write each vocabulary entry as given. An entry that now holds spaces gives several words, a blank none."""
         parts = Words.split(spellings)
-        sizes = np.diff(parts.bounds)[self.codes]
+        sizes = np.diff(parts.bounds)
+        if sizes.max(initial=0) <= 1:
+            renumbered = np.full(len(sizes), -1, np.int32)
+            renumbered[sizes == 1] = parts.codes
+            return Words(parts.vocabulary, renumbered[self.codes], self.bounds)._without(-1)
+        sizes = sizes[self.codes]
         codes = parts.codes[ranges(parts.bounds[self.codes], sizes)]
         return Words(parts.vocabulary, codes, bounds_of(sizes)[self.bounds])
 
@@ -41,6 +45,10 @@ class Words:
         """A 64-bit hash for every word."""
         return hash_strings(self.vocabulary)[self.codes]
 
+    def _without(self, code: int) -> "Words":
+        places = np.flatnonzero(self.codes == code)
+        return Words(self.vocabulary, np.delete(self.codes, places), self.bounds - np.searchsorted(places, self.bounds))
+
 
 class WordMemo:
     """Remembers a costly function of words between batches, for ``max_words`` words at most."""
