@@ -201,17 +201,20 @@ def _disguised(vocabulary: pa.Array, counts: np.ndarray, n: int, random: np.rand
 
 def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    signed = np.ones((len(toxic) + len(clean), toxic.shape[1] + 1))
+    signed = np.ones((len(toxic) + len(clean), toxic.shape[1] + 1), np.float32)
     signed[: len(toxic), :-1], signed[len(toxic) :, :-1] = toxic, clean
     signed[len(toxic) :] *= -1
     solution = np.zeros(signed.shape[1])
     step = np.ones_like(solution)
 
+    def shortfalls(candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signed @ candidate.astype(np.float32), 0).astype(float)
+
     def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate + cost * np.sum(np.maximum(1 - signed @ candidate, 0) ** 2)
+        return candidate @ candidate + cost * np.sum(shortfalls(candidate) ** 2)
 
     while np.abs(step).max() > 1e-3:
-        support = signed[signed @ solution < 1]
+        support = signed[shortfalls(solution) > 0]
         step = np.linalg.solve(support.T @ support + np.eye(len(solution)) / cost, support.sum(axis=0)) - solution
         while loss(solution + step) > loss(solution):
             step /= 2
@@ -239,15 +242,15 @@ def _points(
 def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
     """Which vocabulary entries hold a fragment that marks toxic texts.
 
-    A word counts once for each different word that it follows, so near copies and repetition add almost nothing.
+    A word counts once for each different set of neighbours, so near copies and repetition add almost nothing.
     """
-    n_entries, codes = len(words.vocabulary), words.codes.astype(np.int64)
-    pairs, in_toxic_text = np.roll(codes, 1) * n_entries + codes, labels[owners_of(words.bounds)] == 1
-    gains = np.zeros(n_entries)
+    gains, in_toxic_text = np.zeros(len(words.vocabulary)), np.repeat(labels == 1, np.diff(words.bounds))
     if in_toxic_text.all() or not in_toxic_text.any():
         return gains > 0
+    settings = window_hashes(np.pad(words.hashes(), (2, 1)), 4)
     per_word = [
-        np.bincount(np.unique(pairs[side]) % n_entries, minlength=n_entries) for side in (in_toxic_text, ~in_toxic_text)
+        np.bincount(words.codes[side][np.unique(settings[side], return_index=True)[1]], minlength=len(gains))
+        for side in (in_toxic_text, ~in_toxic_text)
     ]
     share = per_word[0].sum() / (per_word[0].sum() + per_word[1].sum())
     characters, bounds = marked_characters(words.vocabulary)
