@@ -36,12 +36,15 @@ class Pattern(NamedTuple):
     n_sequences: int
 
 
-def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, max_length: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: TokenizerFile, max_length: int = 2048, slice_bytes: int = ENCODING_BYTES
+) -> DataFrame:
     """Cut every document's ids into pieces of at most ``max_length`` and give each a place in a sequence.
 
     Returns one row per piece: ``doc_id``, ``start`` within the document, ``length``, the checksum ``ids_crc32``,
     ``doc_tokens``, ``sequence_id`` from 0, ``offset`` within the sequence, and ``ids`` as little-endian unsigned 32-bit
     integers. A document is only cut where it is longer than a sequence. The result does not depend on partitioning.
+    A task tokenizes ``slice_bytes`` of text at once; less takes less memory and more time.
 
     A null or empty text is the end id alone. Every row is packed, so repeated rows are packed as often as they occur
     and null ids stay null. Pieces of equal length are ranked by a hash of their id. No rows give no rows. Columns
@@ -49,7 +52,7 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, max_length: int =
     """
     spark = docs.sparkSession
     cut = partial(_cut_into_pieces, tokenizer=tokenizer, max_length=max_length)
-    pieces = map_texts(texts_of(docs), cut, _PIECE_COLUMNS, slice_bytes=ENCODING_BYTES)
+    pieces = map_texts(texts_of(docs), cut, _PIECE_COLUMNS, slice_bytes=slice_bytes)
     pieces = write_table(pieces.withColumn("ids_crc32", F.crc32("ids")), fresh_folder(spark, "pieces"))
     histogram = dict(pieces.groupBy("length").count().collect())
     planned = np.array(list(_slots(plan_patterns(histogram, max_length))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
