@@ -20,6 +20,9 @@ from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
 from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import fresh_folder
 
+# By the last stage, Python workers still hold what the earlier ones cached, so they tokenize little at a time.
+_PACKING_SLICE_BYTES = 2 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Empty texts stay, and rows that share an id go together."""
@@ -45,7 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and return its pieces, with their ids and their places in sequences of 2,048 tokens."""
-    return pack_documents(docs, PACKING_TOKENIZER)
+    return pack_documents(docs, PACKING_TOKENIZER, slice_bytes=_PACKING_SLICE_BYTES)
 
 
 STAGES = [
