@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from screenlens.llm.ragged import bounds_of, even_cuts
+from screenlens.llm.worker_memory import release_freed_memory
 from screenlens.operators.partitions import spread
 from screenlens.sources.workspace import share_library
 
@@ -66,6 +67,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column, slice_bytes):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
+            release_freed_memory()
 
     share_library(rows.sparkSession)
     return (spread(rows) if spread_first else rows).mapInArrow(run, schema)

@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,7 @@ from tokenizers import Tokenizer
 
 from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, even_cuts
 from screenlens.llm.words import WordMemo
+from screenlens.llm.worker_memory import kept_between_tasks
 
 # Text to encode at once. The more there is, the smaller the share of its words that are distinct.
 ENCODING_BYTES = 16 << 20
@@ -35,11 +35,11 @@ class TokenizerFile:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The little-endian unsigned 32-bit ids of all texts, each followed by the end id, and their bounds by text."""
-        return _encoder(self).encode(texts)
+        return kept_between_tasks(_Encoder, self).encode(texts)
 
     def n_ids(self) -> int:
         """One more than the greatest id that ``encode`` can give."""
-        return max(*_encoder(self).tokenizer.get_vocab().values(), self.end_id) + 1
+        return max(*kept_between_tasks(_Encoder, self).tokenizer.get_vocab().values(), self.end_id) + 1
 
 
 class _Encoder:
@@ -106,9 +106,6 @@ class _Encoder:
         return text
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte and the end, whether a tokenizer that splits off words, numbers and marks must start anew there.
 

@@ -6,7 +6,6 @@ once per distinct word. A document's score comes from the margins of all its sen
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from string import ascii_lowercase
 
 import numpy as np
@@ -19,6 +18,7 @@ from screenlens.llm.labelled import Calibration, Sample, draw_sample
 from screenlens.llm.ragged import bounds_of, equal_runs, owners_of, ranges, sums_of
 from screenlens.llm.string_kernel import Landmarks, SubsequenceKernel, marked_characters
 from screenlens.llm.words import WordMemo, Words, replace_in_mixed_words, window_hashes, window_starts
+from screenlens.llm.worker_memory import kept_between_tasks
 
 # Longer words and sentences are cut into pieces of this size, all of which are scored.
 _WORD_CHARS = 48
@@ -101,7 +101,7 @@ class ToxicityModel:
         if self.machine is None:
             return self.calibration(np.zeros((len(texts), _N_FIGURES)))
         sentences = Sentences.split(texts)
-        pulls = _remembered_pulls(self.machine)(sentences.words.vocabulary).to_numpy()
+        pulls = kept_between_tasks(_remembered_pulls, self.machine)(sentences.words.vocabulary).to_numpy()
         return self.calibration(_evidence(sentences, sentences.margins(pulls, self.machine.bias)))
 
 
@@ -294,6 +294,5 @@ def _greatest(values: np.ndarray, n: int) -> np.ndarray:
     return places[values[places] > 0]
 
 
-@lru_cache(maxsize=1)
 def _remembered_pulls(machine: SentenceMachine) -> WordMemo:
     return WordMemo(lambda words: pa.array(machine.pulls(words)))
