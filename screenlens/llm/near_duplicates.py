@@ -5,7 +5,7 @@ No bucket is ever paired up, because one may hold a third of the corpus:
 1. Documents with equal sets collapse into one.
 2. Each document is compared with the leaders of its buckets, their most central members. That links most of a large
    group at the cost of a few comparisons per member.
-3. Some buckets then still hold several groups. Among their members, a prefix filter finds every remaining link
+3. Some buckets then still hold several groups. Among those groups, a prefix filter finds every remaining link
    exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Where many of
    them crowd one shingle, they are compared with the most typical one first, which leaves few for the filter.
 """
@@ -151,10 +151,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each ``node`` in a bucket where two groups meet that may not have been compared."""
-    labelled = renamed(members.where("size > 2").selectExpr("bucket", "node", "node AS label"), "label", groups)
-    mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_mixed")).where("is_mixed")
-    return attach(labelled, mixed, ["bucket"], "left_semi").select("node").distinct()
+    """Each ``node`` of the groups that meet another in a bucket, and may not have been compared with it.
+
+    Groups meet where a member is not in its leader's group. A node has few leaders however many buckets it is in.
+    """
+    led = members.where("size > 2 AND node != leader").select("node", "leader").distinct()
+    apart = renamed(renamed(led, "node", groups), "leader", groups).where("node != leader")
+    roots = apart.selectExpr("explode(array(node, leader)) AS root").distinct()
+    return attach(groups, roots, ["root"], "left_semi").select("node").union(roots).distinct()
 
 
 def _prefixes(unsettled: DataFrame, min_percent: int) -> DataFrame:
