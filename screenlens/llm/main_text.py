@@ -42,10 +42,7 @@ def train_block_labeller(
     ``html``, as far as their markup says where the article is. It also learns from ``n_layouts`` pages in which the
     sample's words are set in other layouts, and from any ``labelled_pages``: markup with the texts of its main blocks.
     """
-    small = pages.select(whole_text("html").alias("html")).where(F.octet_length("html") <= max_page_bytes)
-    drawn = small.withColumn("ticket", F.xxhash64("html")).orderBy("ticket").limit(max_pages).collect()
-    sample = [leaf_blocks(html) for html in dict.fromkeys(row.html for row in drawn)]
-
+    sample = [leaf_blocks(html) for html in _draw_pages(pages, max_pages, max_page_bytes)]
     words = [word for blocks in sample for block in blocks for word in block.text.split()]
     designer = PageDesigner(words + _FILLER_WORDS)
     known = [*labelled_pages, *(designer.draw() for _ in range(n_layouts))]
@@ -80,6 +77,15 @@ def extract_main_text(pages: DataFrame, labeller: SequenceLabeller) -> DataFrame
     return map_texts(narrow, extract, schema, column="html")
 
 
+def _draw_pages(pages: DataFrame, max_pages: int, max_page_bytes: int) -> list[str]:
+    """The distinct pages with the lowest hashes. Only hashes are ranked, so no task sends a page that is not chosen."""
+    small = pages.select(whole_text("html").alias("html")).where(F.octet_length("html") <= max_page_bytes)
+    offered = small.select(F.xxhash64("html").alias("ticket"), "html")
+    (last_ticket,) = offered.select("ticket").orderBy("ticket").limit(max_pages).agg(F.max("ticket")).first()
+    drawn = offered.where(F.col("ticket") <= F.lit(last_ticket)).distinct().collect()
+    return [html for _, html in sorted(drawn)]
+
+
 def _is_main(labeller: SequenceLabeller, blocks: list[Block], bounds: np.ndarray) -> list[bool]:
     chunks = [blocks[first : first + _BLOCKS_PER_CHUNK] for first in range(0, len(blocks), _BLOCKS_PER_CHUNK)]
     embedded = [labeller.embed(block_vectors(chunk)) for chunk in chunks]
