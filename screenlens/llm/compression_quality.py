@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 
 from screenlens.llm.corpus import map_texts, texts_of
 from screenlens.llm.labelled import Calibration, draw_sample
+from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, owners_of, ranges, sums_of
 
 _LEVEL = 3
 
-# Added to sizes before dividing, so that a text of a few words cannot look decisive.
+# Texts are compressed in pieces of at most this size. Further into a frame, zstandard matches a text against its own
+# beginning, and the dictionaries stop making a difference.
+_PIECE_BYTES = 3 << 10
+
+# Added to each piece's sizes before dividing, so that a text of a few words cannot look decisive.
 _DAMPING_BYTES = 24
 
 # One in this many texts of each label is kept out of the dictionaries, to calibrate on texts that they do not hold.
@@ -60,9 +65,10 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row: from 0 to 1, the chance that its text is good.
 
-    A null text is empty, and gets the score of a text that both dictionaries compress alike. Long texts are
-    compressed whole, and equal texts get equal scores. Repeated rows and null ids are scored like any other, no rows
-    give no rows, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled.
+    A null text is empty, and gets the score of a text that both dictionaries compress alike. A long text is
+    compressed in consecutive pieces that cover all of it, and equal texts get equal scores. Repeated rows and null ids
+    are scored like any other, no rows give no rows, and columns other than ``doc_id`` and ``text`` are ignored.
+    Nothing is shuffled.
     """
     return map_texts(
         texts_of(docs), lambda batch: [batch["doc_id"], model.scores(batch["text"])], "doc_id BIGINT, score DOUBLE"
@@ -81,12 +87,29 @@ def _dictionary(texts: pa.Array, size: int) -> bytes:
 def _size_figures(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
     """The bytes that the good dictionary saves over the bad one as a share of both sizes, and the compression ratio.
 
-    The ratio is there for texts that mostly repeat themselves, whose few distinct words may suit the good dictionary.
+    The saving is summed over all of a text's pieces. The ratio is there for texts that mostly repeat themselves, whose
+    few distinct words may suit the good dictionary. It is that of the uncut text, as repeats may lie pieces apart.
     """
+    pieces, by_text = _pieces(texts)
+    with_good, with_bad = (
+        sums_of(_compressed_sizes(pieces, dictionary) + _DAMPING_BYTES, by_text) for dictionary in (good, bad)
+    )
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    with_good, with_bad = (_compressed_sizes(encoded, dictionary) + _DAMPING_BYTES for dictionary in (good, bad))
+    uncut, long_rows = with_good.copy(), np.flatnonzero(np.diff(by_text) > 1)
+    uncut[long_rows] = _compressed_sizes([encoded[row] for row in long_rows], good) + _DAMPING_BYTES
     plain = np.array([len(text) for text in encoded]) + _DAMPING_BYTES
-    return np.column_stack([(with_bad - with_good) / (with_bad + with_good), np.log(with_good / plain)])
+    return np.column_stack([(with_bad - with_good) / (with_bad + with_good), np.log(uncut / plain)])
+
+
+def _pieces(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """All bytes of each text in pieces of even size, and the bounds of each text's pieces. An empty text has one."""
+    data, bounds = bytes_of(texts)
+    sizes = np.diff(bounds)
+    n_pieces = np.maximum(-(-sizes // _PIECE_BYTES), 1)
+    by_text = bounds_of(n_pieces)
+    owners = owners_of(by_text)
+    starts = bounds[owners] + ranges(0 * n_pieces, n_pieces) * sizes[owners] // n_pieces[owners]
+    return binary_array(data, np.append(starts, len(data))).to_pylist(), by_text
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:

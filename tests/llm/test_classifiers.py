@@ -29,6 +29,11 @@ def shouting(seed):
     return "!! ".join(prose(150, seed).upper().split())
 
 
+def menu(n_words, seed):
+    draw = random.Random(seed)
+    return "".join(word + draw.choice([" | ", " "]) for word in prose(n_words, seed).split(" "))
+
+
 def scores_in_order(scored, rows):
     found = rows_of(scored)
     assert Counter(row["doc_id"] for row in found) == Counter(doc_id for doc_id, _ in rows)
@@ -75,6 +80,20 @@ def test_junk_compresses_like_junk(spark):
     assert junk < 0.1 and good > 0.9 and missing == pytest.approx(empty)
 
 
+def test_junk_stays_junk_at_any_length(spark):
+    training = [(n, prose(150, n)) for n in range(1, 201)]
+    training += [(n, menu(150, n) if n % 4 else prose(15, n) * 10) for n in range(201, 301)]
+    labels = as_labels(spark, {n: int(n <= 200) for n, _ in training})
+    model = train_quality_model(as_docs(spark, training), labels, dictionary_bytes=8192)
+    junk, good = menu(20_000, 500), prose(20_000, 501)
+    for size in (3_000, 30_000, 100_000):
+        of_junk, of_good = model.scores(pa.array([junk[:size], good[:size]]))
+        assert of_junk < 0.1 and of_good > 0.9
+    rows = list(enumerate([good[:4000] + junk, good[:2000] * 50, junk[:4000] + good]))
+    scores = scores_in_order(score_quality(as_docs(spark, rows), model), rows)
+    assert [score >= jobs.GOOD_FROM for score in scores] == [False, False, True]
+
+
 @pytest.mark.parametrize(
     ("train", "score", "labels", "expected"),
     [
