@@ -32,6 +32,9 @@ _FRAGMENT_CHARS = range(4, 9)
 _MIN_ODDS_RATIO = 8.0
 _MIN_GAIN = 12.0
 
+# A text is also judged by its worst passage of about this many words, which no clean text around it can dilute.
+_PASSAGE_WORDS = 200
+
 _FIT_SENTENCES = 4000
 _FIT_PASSES = 3
 _N_FIGURES = 2
@@ -142,8 +145,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row: from 0 to 1, the chance that its text is toxic.
 
     A null text is empty, and scores like a text without any sign of abuse. Every sentence of a long text counts, and
-    equal texts get equal scores. Repeated rows and null ids are scored like any other, no rows give no rows, and
-    columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled.
+    its worst passage of about 200 words weighs as much as it would alone. Equal texts get equal scores. Repeated rows
+    and null ids are scored like any other, no rows give no rows, and columns other than ``doc_id`` and ``text`` are
+    ignored. Nothing is shuffled.
     """
     return map_texts(
         texts_of(docs), lambda batch: [batch["doc_id"], model.scores(batch["text"])], "doc_id BIGINT, score DOUBLE"
@@ -267,11 +271,30 @@ def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
     """Per text, how far its sentences reach towards the toxic side, against its length and the root of its length.
 
-    Stray likenesses add up in a long text, so the plain total would condemn any text that is long enough.
+    Stray likenesses add up in a long text, so the plain total would condemn any text that is long enough. Neither
+    figure falls below what the text's worst passage has as a text of its own.
     """
-    reach = sums_of(np.clip(margins + 0.5, 0, 2), sentences.by_text())
-    length = 1 + np.diff(sentences.words.bounds) / 100
-    return np.log1p(np.column_stack([reach / length, reach / np.sqrt(length)]))
+
+    def figures(reach: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        length = 1 + n_words / 100
+        return np.log1p(np.column_stack([reach / length, reach / np.sqrt(length)]))
+
+    reaches, n_words = np.clip(margins + 0.5, 0, 2), np.diff(sentences.words.bounds)
+    return np.maximum(
+        figures(sums_of(reaches, sentences.by_text()), n_words),
+        figures(_greatest_passage_reach(sentences, reaches), np.minimum(n_words, _PASSAGE_WORDS)),
+    )
+
+
+def _greatest_passage_reach(sentences: Sentences, reaches: np.ndarray) -> np.ndarray:
+    """Per text, the greatest total of the sentences that begin within any ``_PASSAGE_WORDS`` words in a row."""
+    by_text, firsts = sentences.by_text(), np.flatnonzero(reaches)
+    owners = owners_of(by_text)[firsts]
+    ends = np.minimum(np.searchsorted(sentences.bounds, sentences.bounds[firsts] + _PASSAGE_WORDS), by_text[owners + 1])
+    totals = np.add.reduceat(np.append(reaches, 0), np.column_stack([firsts, ends]).ravel())[::2]
+    greatest = np.zeros(len(by_text) - 1)
+    np.maximum.at(greatest, owners, totals)
+    return greatest
 
 
 def _with_spaced_letters_joined(words: Words) -> Words:

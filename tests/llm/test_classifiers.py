@@ -71,6 +71,18 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark):
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(odd_rows())
 
 
+def test_clean_text_does_not_dilute_a_toxic_passage(spark):
+    training = [(n, prose(100 + n, n) + f" ba {INSULTS[n % 3]} ke." * 3 * (n % 4 == 0)) for n in range(1, 241)]
+    labels = as_labels(spark, {n: int(n % 4 == 0) for n, _ in training})
+    model = train_toxicity_model(as_docs(spark, training), labels)
+    passage, clean = f"{insulting('dimwit', 500)} {insulting('blockhead', 501)}", prose(20_000, 502).split(" ")
+    embedded = [" ".join([*clean[:place], passage, *clean[place:]]) for place in (0, 9_970, 20_000)]
+    rows = list(enumerate([passage, *embedded, " ".join(clean)]))
+    scores = scores_in_order(score_toxicity(as_docs(spark, rows), model), rows)
+    assert [score >= jobs.TOXIC_FROM for score in scores] == [True, True, True, True, False]
+    assert model.scores(pa.array([text for _, text in rows])) == pytest.approx(scores)
+
+
 def test_junk_compresses_like_junk(spark):
     training = [(n, shouting(n) if n % 4 == 0 else prose(150, n)) for n in range(1, 201)]
     labels = as_labels(spark, {n: int(n % 4 != 0) for n, _ in training} | {9000: 1, 9003: None, None: 0})
