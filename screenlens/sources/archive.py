@@ -64,6 +64,8 @@ def scan_dataset(exports: DataFrame, dataset: str) -> DataFrame:
         records.withColumnRenamed("file_path", "file_name")
         .join(restored.select("file_name", "file_path"), "file_name", "right")
         .drop("file_name")
+        # An archived file is one value of under 2 GB, so its records can be counted in 32 bits.
+        .withColumns({place: F.col(place).cast("int") for place in ("record_no", "pos")})
         .fillna({"verdict": "empty_file"})
     )
 

@@ -1,12 +1,15 @@
 """CSV that spreadsheets and data-frame tools read without loss, and a reader that survives damaged files.
 
-Quotes are doubled, a backslash is plain text and a quoted field may hold line breaks. Such files cannot be
-split, so a file is the unit of work. The checking reader holds one file at a time in a task, and cuts, judges and
-numbers its records there without a shuffle. ``read_written_csv`` streams files of any size that need no checks.
+Quotes are doubled, a backslash is plain text and a quoted field may hold line breaks. The checking reader cuts,
+judges and numbers the records of a small file in one task, without a shuffle. It streams a large file by lines, and
+deals it out in blocks of whole records that the same rules judge. ``read_written_csv`` streams files without checks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +17,18 @@ from screenlens.functions.text import missing_as_null
 from screenlens.operators.columns import fill_missing
 from screenlens.operators.ordering import number_rows
 from screenlens.sources.layouts import INDEX, Layout, data_columns
+from screenlens.sources.workspace import checkpoint
 
 # A field is an optional quoted part, whose closing quote may be missing, then text up to a comma or line end.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# Text that leaves no quote open, and the end of a record that was broken off inside quotes.
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
+_ALL_CLOSED = rf"\A{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z"
+_REST_OF_RECORD = rf'\A{_INSIDE_QUOTES}"?+[^,\n]*+(?:,{_FIELD})*+(?:\r?\n|\z)'
+
 _DIALECT = {
     "escape": '"',
     # By default this is NUL, which the parser then drops from quoted fields.
@@ -55,7 +64,14 @@ def read_written_csv(
     return spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT).csv(folder).toDF(*layout)
 
 
-def scan_records(spark: SparkSession, folder: str, layout: Layout, name_by: str = "file_path") -> DataFrame:
+def scan_records(
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    name_by: str = "file_path",
+    max_whole_bytes: int = 8 << 20,
+    block_bytes: int = 1 << 20,
+) -> DataFrame:
     """Read every record of every file under the folder as text, and check it against the layout.
 
     Besides the layout's columns, where empty fields are null, each record gets:
@@ -66,24 +82,30 @@ def scan_records(spark: SparkSession, folder: str, layout: Layout, name_by: str
       ``wrong_header`` for all records of a file that does not start with the layout's header;
     * ``pos``: its place among the file's sound records, from 0;
     * ``unparsed``: its whole text, if it has the wrong number of fields.
+
+    Files of more than ``max_whole_bytes`` are worked on in blocks of about ``block_bytes``, with the same results.
     """
+    in_text = records_of("value", header_of(layout)).alias("records")
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    files = texts.select(
-        F.col(f"_metadata.{name_by}").alias("file_path"), records_of("value", header_of(layout)).alias("records")
-    )
+    files = texts.where(~is_large).select(F.col(f"_metadata.{name_by}").alias("file_path"), in_text)
+    blocks = files.selectExpr("*", "get(records, 0).shape AS opening", "0L AS first_no", "0L AS first_pos")
+    if texts.where(is_large).rdd.getNumPartitions():
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        large = _whole_records(_runs_of_lines(lines, block_bytes)).select("file", "block", in_text)
+        blocks = blocks.union(_placed(large).withColumn("file_path", F.col("file")[name_by]).select(blocks.columns))
+
     sound_first = "filter(records, one -> one.shape = 'sound') || filter(records, one -> one.shape != 'sound')"
-    records = files.selectExpr("*", "get(records, 0).shape AS opening").selectExpr(
-        "file_path", "opening", f"posexplode({sound_first}) AS (pos, record)"
-    )
+    records = blocks.selectExpr("* EXCEPT (records)", f"posexplode({sound_first}) AS (pos, record)")
     return records.selectExpr(
         "file_path",
-        "record.record_no",
+        "first_no + record.record_no AS record_no",
         *(f"nullif(get(record.fields, {place}), '') AS {column}" for place, column in enumerate(layout)),
         "record.unparsed",
         """CASE WHEN opening != 'header' THEN 'wrong_header'
-                WHEN record.shape = 'header' AND record.record_no > 0 THEN 'repeated_header'
+                WHEN record.shape = 'header' AND first_no + record.record_no > 0 THEN 'repeated_header'
                 ELSE record.shape END AS verdict""",
-        "pos",
+        "first_pos + pos AS pos",
     )
 
 
@@ -145,6 +167,94 @@ def unsound_records(records: DataFrame) -> DataFrame:
     return records.where("verdict NOT IN ('sound', 'header')").drop("pos")
 
 
+def _runs_of_lines(lines: DataFrame, run_bytes: int) -> DataFrame:
+    """Consecutive lines, each with an LF, as ``text`` of about ``run_bytes``. ``run`` sorts them within a ``file``."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch["file"].field("file_path").dictionary_encode().indices
+            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // run_bytes
+            firsts = np.flatnonzero(np.diff([paths.to_numpy(), batch["split"].to_numpy(), filled], prepend=-1).any(0))
+            runs = pa.LargeListArray.from_arrays(np.append(firsts, len(batch)), batch["text"])
+            joined = pc.binary_join(runs, pa.scalar(b"", batch["text"].type))
+            yield pa.record_batch([*batch.drop_columns("text").take(firsts).columns, joined], schema=batch.schema)
+
+    located = lines.select(
+        F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.file_size").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("text"),
+    )
+    runs = located.mapInArrow(join_lines, located.schema)
+    return checkpoint(
+        runs.selectExpr("file", "struct(split, monotonically_increasing_id()) AS run", "string(text) AS text")
+    )
+
+
+def _whole_records(runs: DataFrame) -> DataFrame:
+    """``file``, ``block`` and ``value``: the runs, with each cut that lies inside quotes moved to its record's end.
+
+    Every run is read both as starting outside quotes and as starting inside, so only a few flags per run have to be
+    followed through a file. Either a run ends alike in both readings, or it keeps or flips the state that it starts in.
+    """
+    text = F.col("text")
+    rest = F.regexp_extract(text, _REST_OF_RECORD, 0)
+    flags = runs.select(
+        "file",
+        "run",
+        F.octet_length("text").alias("n_bytes"),
+        (~text.rlike(_ALL_CLOSED)).alias("opens"),
+        (~F.concat(F.lit('"'), "text").rlike(_ALL_CLOSED)).alias("stays_open"),
+        F.concat(F.lit('"'), rest).rlike(_ALL_CLOSED).alias("ends_record"),
+    )
+    in_order = "OVER (PARTITION BY file ORDER BY run)"
+    states = (
+        flags.selectExpr("*", f"count_if(opens = stays_open) {in_order} AS stretch")
+        .selectExpr("*", "count_if(opens) OVER (PARTITION BY file, stretch ORDER BY run) % 2 = 1 AS ends_open")
+        .selectExpr("*", f"lag(ends_open, 1, false) {in_order} AS starts_open")
+        .selectExpr(
+            "file",
+            "run",
+            "starts_open",
+            "ends_record",
+            f"count_if(NOT starts_open OR ends_record) {in_order} AS block",
+            # An LF that the file's end lacks shows as one byte too many, less the three of a skipped byte-order mark.
+            f"lead(run) {in_order} IS NULL AND sum(n_bytes) {in_order} - file.file_size IN (1, -2) AS has_extra_lf",
+        )
+    )
+    parts = (
+        runs.join(states, ["file", "run"])
+        .withColumn("text", F.when(F.col("has_extra_lf"), F.regexp_replace(text, r"\n\z", "")).otherwise(text))
+        .withColumn("head", F.when(F.col("starts_open") & F.col("ends_record"), rest))
+        .withColumn("tail", F.when(F.isnull("head"), text).otherwise(F.regexp_replace(text, _REST_OF_RECORD, "")))
+        .selectExpr("file", "run", "stack(2, block - 1, head, block, tail) AS (block, part)")
+        .where("part != ''")
+    )
+    in_turn = F.sort_array(F.collect_list(F.struct("run", "part")))
+    # The blank line keeps a U+FEFF at the start of a block from being taken for a byte-order mark.
+    return parts.groupBy("file", "block").agg(F.concat_ws("", F.lit("\n"), in_turn["part"]).alias("value"))
+
+
+def _placed(blocks: DataFrame) -> DataFrame:
+    """Add the shape of each file's first record, and how many records and sound records come before each block."""
+    blocks = checkpoint(blocks)
+    counts = blocks.selectExpr(
+        "file",
+        "block",
+        "get(records, 0).shape AS shape",
+        "size(records) AS n_records",
+        "size(filter(records, one -> one.shape = 'sound')) AS n_sound",
+    )
+    in_order = "OVER (PARTITION BY file ORDER BY block)"
+    places = counts.selectExpr(
+        "file",
+        "block",
+        f"first(shape, true) {in_order} AS opening",
+        f"sum(n_records) {in_order} - n_records AS first_no",
+        f"sum(n_sound) {in_order} - n_sound AS first_pos",
+    )
+    return blocks.join(places, ["file", "block"])
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, f'(?s)^"{_INSIDE_QUOTES}"?(.*)', 1)

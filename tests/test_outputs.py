@@ -1,6 +1,7 @@
 """What the jobs leave in their output folder, as another tool would read it, also after running twice."""
 
 import json
+import random
 
 import pytest
 
@@ -109,6 +110,33 @@ def test_scanning_a_plain_folder_with_huge_records(spark, tmp_path):
     assert sorted(sound_rows(records, layouts.PEOPLE).select("pos", "slug").collect()) == [(0, cast), (1, "last")]
 
 
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    slugs = [f"{number}\n{random.Random(number).randbytes(500).hex()}" for number in range(10_000)]
+    (tmp_path / "people.csv").write_text(PEOPLE + "".join(f'\n0,"{slug}"' for slug in slugs))
+    rows = read_csv_table(spark, f"{tmp_path}/people.csv", layouts.PEOPLE)
+    found = sorted(rows.selectExpr("seq.pos", "slug", "spark_partition_id() AS task").collect())
+    assert [row[:2] for row in found] == list(enumerate(slugs)) and len({row.task for row in found}) > 1
+
+
+@pytest.mark.parametrize("block_bytes", [1, 25])
+def test_blocks_give_the_records_of_whole_files(spark, settings, tmp_path, block_bytes):
+    # Deliberately damaged files, made up for this test.
+    draw, bom = random.Random(block_bytes), "\N{BOM}".encode()
+    pieces = [b'"', b'"', b'""', b",", b',"', b"\n", b"\n", b"\r\n", b"\r", b"a", b"\0", b"\xe2", "é🎬".encode(), bom]
+    for number in range(150):
+        start = draw.choice([b"", bom, b"\n\n"]) + draw.choice([b",actors\n", b",actors\r\n", b""])
+        body = draw.choices([*pieces, b"\n,actors\n", b"\n1,b\n"], k=draw.randrange(90))
+        (tmp_path / f"{number}.csv").write_bytes(start + b"".join(body))
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"})
+    whole, in_blocks = (
+        scan_records(spark, str(tmp_path), layouts.PEOPLE, "file_name", max_whole_bytes, block_bytes).selectExpr(
+            "* EXCEPT (pos)", "if(verdict = 'sound', pos, NULL) AS pos"
+        )
+        for max_whole_bytes in (10_000, 20)
+    )
+    assert_same_rows(in_blocks, rows_of(whole))
+
+
 def test_a_record_of_any_width_does_not_stop_a_plain_read(spark, tmp_path):
     (tmp_path / "people.csv").write_bytes(f'{PEOPLE}\r\n{"," * 200_000}\r\n1,"kept\r"\r\n'.encode())
     assert [row.slug for row in read_csv_table(spark, str(tmp_path), layouts.PEOPLE).collect()] == ["kept\r"]
