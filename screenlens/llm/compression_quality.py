@@ -8,7 +8,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from screenlens.llm.corpus import map_texts, texts_of
-from screenlens.llm.labelled import Calibration, draw_sample
+from screenlens.llm.labelled import MAX_TEXT_SHARE, Calibration, draw_sample
 from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, owners_of, ranges, sums_of
 
 _LEVEL = 3
@@ -43,13 +43,15 @@ def train_quality_model(
     max_rows: int = 4000,
     max_bytes: int = 12 << 20,
     dictionary_bytes: int = 256 << 10,
+    max_text_share: float = MAX_TEXT_SHARE,
 ) -> QualityModel:
     """Learn from the documents whose ``label`` in ``labels`` is 1 for good or 0 for bad.
 
-    At most ``max_rows`` texts and ``max_bytes`` bytes of each label are used; see ``draw_sample``. With fewer than
-    two texts of either label there is nothing to compare, and every score is the smoothed share of good labels.
+    At most ``max_rows`` texts and ``max_bytes`` bytes of each label are used, and no text of more than
+    ``max_text_share`` of those bytes (768 KB by default); see ``draw_sample``. With fewer than two texts of either
+    label there is nothing to compare, and every score is the smoothed share of good labels.
     """
-    sample = draw_sample(docs, labels, max_rows, max_bytes)
+    sample = draw_sample(docs, labels, max_rows, max_bytes, max_text_share)
     bad_rows, good_rows = (np.flatnonzero(sample.labels == label) for label in (0, 1))
     if min(len(bad_rows), len(good_rows)) < _CALIBRATION_STRIDE:
         return QualityModel(b"", b"", Calibration(np.zeros(2), np.log((len(good_rows) + 1) / (len(bad_rows) + 1))))

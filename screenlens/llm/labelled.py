@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import texts_of
 
-# No one text may take more than this share of a sample's bytes.
-_MAX_SHARE_OF_ONE_TEXT = 1 / 16
+# By default, no one text may take more than this share of a label's bytes in a sample.
+MAX_TEXT_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -70,11 +70,16 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, max_text_share: float = MAX_TEXT_SHARE
+) -> Sample:
     """Up to ``max_rows`` whole texts and ``max_bytes`` bytes for each label, picked by a hash of the text.
 
     ``labels`` holds ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and 1 wins where an id has both.
     Copies of a text count once. The choice is made on narrow rows, so only the chosen texts reach the caller.
+
+    A text of more than ``max_bytes * max_text_share`` bytes is never drawn, so that a few long texts cannot crowd out
+    the rest. A share of 1 admits every text that fits in ``max_bytes``.
     """
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
     texts = texts_of(docs).withColumn("ticket", F.xxhash64("text"))
@@ -83,7 +88,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
         .join(known, "doc_id")
         .groupBy("ticket")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"), F.max("n_bytes").alias("n_bytes"))
-        .where(F.col("n_bytes") <= max_bytes * _MAX_SHARE_OF_ONE_TEXT)
+        .where(F.col("n_bytes") <= max_bytes * max_text_share)
     )
     negatives, positives = (offered.where(f"label = {label}").orderBy("ticket").limit(max_rows) for label in (0, 1))
     drawn = negatives.union(positives).toArrow().to_pandas().sort_values("ticket")

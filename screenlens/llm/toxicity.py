@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from screenlens.llm.corpus import map_texts, texts_of
-from screenlens.llm.labelled import Calibration, Sample, draw_sample
+from screenlens.llm.labelled import MAX_TEXT_SHARE, Calibration, Sample, draw_sample
 from screenlens.llm.ragged import bounds_of, equal_runs, owners_of, ranges, sums_of
 from screenlens.llm.string_kernel import Landmarks, SubsequenceKernel, marked_characters
 from screenlens.llm.words import WordMemo, Words, replace_in_mixed_words, window_hashes, window_starts
@@ -35,7 +35,9 @@ _MIN_GAIN = 12.0
 # A text is also judged by its worst passage of about this many words, which no clean text around it can dilute.
 _PASSAGE_WORDS = 200
 
-_FIT_SENTENCES = 4000
+# By default, the machine starts from at most this many toxic sentences and as many clean ones.
+FIT_SENTENCES = 4000
+
 _FIT_PASSES = 3
 _N_FIGURES = 2
 
@@ -115,6 +117,8 @@ def train_toxicity_model(
     max_bytes: int = 4 << 20,
     n_landmarks: int = 384,
     kernel: SubsequenceKernel = SubsequenceKernel(),
+    max_text_share: float = MAX_TEXT_SHARE,
+    fit_sentences: int = FIT_SENTENCES,
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` in ``labels`` is 1 for toxic or 0 for clean.
 
@@ -122,11 +126,18 @@ def train_toxicity_model(
     labelled sentence or a whole document. Every sentence of a clean text is clean. Most sentences of a toxic text are
     too, so only those count as toxic that hold a word fragment which is far more common in toxic texts. If that leaves
     nothing to learn from, every score is the smoothed share of toxic labels, and below one half without any labels.
+
+    No text of more than ``max_text_share`` of ``max_bytes`` is used (256 KB by default). The machine starts from at
+    most ``fit_sentences`` toxic sentences, as many clean ones and an eighth as many disguised words. Each pass adds up
+    to half as many of the hardest clean sentences, and of the hardest clean words. Raise it along with ``max_rows``.
     """
-    return fit_toxicity_model(draw_sample(docs, labels, max_rows, max_bytes), n_landmarks, kernel)
+    sample = draw_sample(docs, labels, max_rows, max_bytes, max_text_share)
+    return fit_toxicity_model(sample, n_landmarks, kernel, fit_sentences)
 
 
-def fit_toxicity_model(sample: Sample, n_landmarks: int, kernel: SubsequenceKernel) -> ToxicityModel:
+def fit_toxicity_model(
+    sample: Sample, n_landmarks: int, kernel: SubsequenceKernel, fit_sentences: int = FIT_SENTENCES
+) -> ToxicityModel:
     """``train_toxicity_model`` for a sample that has been drawn already."""
     sentences = Sentences.split(sample.texts)
     in_toxic_text = sample.labels[owners_of(sentences.by_text())] == 1
@@ -136,7 +147,8 @@ def fit_toxicity_model(sample: Sample, n_landmarks: int, kernel: SubsequenceKern
         odds = (np.sum(sample.labels == 1) + 0.5) / (np.sum(sample.labels == 0) + 1)
         return ToxicityModel(None, Calibration(np.zeros(_N_FIGURES), np.log(odds)))
 
-    machine, margins = _fit_machine(sentences, toxic, np.flatnonzero(~in_toxic_text), is_suspect, n_landmarks, kernel)
+    clean = np.flatnonzero(~in_toxic_text)
+    machine, margins = _fit_machine(sentences, toxic, clean, is_suspect, n_landmarks, kernel, fit_sentences)
     evidence = _evidence(sentences, margins)
     return ToxicityModel(machine, Calibration.fit(evidence, sample.labels, sample.weights, penalty=1.0))
 
@@ -161,6 +173,7 @@ def _fit_machine(
     is_suspect: np.ndarray,
     n_landmarks: int,
     kernel: SubsequenceKernel,
+    fit_sentences: int,
 ) -> tuple[SentenceMachine, np.ndarray]:
     """The machine, and the margins that it gives all sentences.
 
@@ -174,8 +187,8 @@ def _fit_machine(
         for rows in (toxic, clean)
     )
     random = np.random.default_rng(0)
-    positives, negatives = (random.permutation(rows)[:_FIT_SENTENCES] for rows in (toxic, clean))
-    disguised = _disguised(vocabulary, n_toxic * is_suspect, _FIT_SENTENCES // 8, random)
+    positives, negatives = (random.permutation(rows)[:fit_sentences] for rows in (toxic, clean))
+    disguised = _disguised(vocabulary, n_toxic * is_suspect, fit_sentences // 8, random)
     chosen, lookalikes = _greatest(n_toxic * is_suspect, n_landmarks // 2), np.empty(0, np.int64)
     for _ in range(_FIT_PASSES):
         landmarks = Landmarks(kernel, tuple(vocabulary.take(chosen).to_pylist()))
@@ -189,10 +202,10 @@ def _fit_machine(
         pulls = machine.pulls(vocabulary)
         margins = sentences.margins(pulls, bias)
         harm = n_clean * np.maximum(pulls, 0) ** 2
-        lookalikes = np.union1d(lookalikes, _greatest(harm, _FIT_SENTENCES // 2))
+        lookalikes = np.union1d(lookalikes, _greatest(harm, fit_sentences // 2))
         harm[chosen] = 0
         chosen = np.append(chosen, _greatest(harm, n_landmarks // 2 // (_FIT_PASSES - 1)))
-        negatives = np.union1d(negatives, clean[_greatest(margins[clean] + 1, _FIT_SENTENCES // 2)])
+        negatives = np.union1d(negatives, clean[_greatest(margins[clean] + 1, fit_sentences // 2)])
     return machine, margins
 
 

@@ -132,6 +132,22 @@ def test_the_sample_keeps_its_bounds_and_never_holds_a_held_out_row(spark):
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1, abs=0.02)
 
 
+@pytest.mark.parametrize("train", [train_toxicity_model, train_quality_model])
+def test_callers_can_admit_long_texts_to_training(spark, train):
+    rows = [(n, " ".join(insulting("dimwit", 20 * n + k) for k in range(20))) for n in range(4)]
+    rows += [(n, prose(700, 100 + n)) for n in range(4, 8)]
+    docs, labels = as_docs(spark, rows), as_labels(spark, {n: int(n < 4) for n, _ in rows})
+    assert not train(docs, labels, max_bytes=32_000).calibration.slopes.any()
+    assert train(docs, labels, max_bytes=32_000, max_text_share=1).calibration.slopes.any()
+
+
+def test_callers_choose_how_many_sentences_the_machine_starts_from(spark):
+    rows = [(n, insulting(INSULTS[n % 3], n) if n % 4 == 0 else prose(34, n)) for n in range(1, 121)]
+    docs, labels = as_docs(spark, rows), as_labels(spark, {n: int(n % 4 == 0) for n, _ in rows})
+    few, many = (train_toxicity_model(docs, labels, fit_sentences=n).machine for n in (4, 8000))
+    assert few.coefficients != many.coefficients
+
+
 @pytest.mark.parametrize(("job", "label"), [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")])
 def test_held_out_accuracy(spark, sample, job, label):
     results = {row["doc_id"]: row for row in rows_of(job(spark, sample.folder))}
