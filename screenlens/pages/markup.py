@@ -1,8 +1,9 @@
 """The one step that built-in functions cannot do: finding elements in markup that is not well-formed.
 
 ``parse`` repairs a page the way a browser does in the cases that sites rely on: omitted end tags, implied table
-sections, any letter case, markup inside scripts, templates and comments, and pages that break off. It does not move
-stray content out of tables or reopen misnested formatting. The work per tag does not grow with the depth.
+sections, any letter case, markup inside scripts, templates and comments, inline SVG and MathML, and pages that break
+off. It does not move stray content out of tables or reopen misnested formatting. The work per tag does not grow with
+the depth.
 """
 
 import re
@@ -16,13 +17,21 @@ from xml.etree.ElementTree import Element, TreeBuilder
 LINE_BREAK = "\0"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_LITERAL_ELEMENT = rf"((?i:script|style|title|textarea))(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:(?=</(?i:\1)[\s/>])|\Z)"
+_REST_OF_TAG = rf"(?=[\s/>]){_ATTRIBUTES}"
+_LITERAL_ELEMENT = rf"((?i:script|style|title|textarea)){_REST_OF_TAG}>(.*?)(?:</(?i:\1){_REST_OF_TAG}>?|\Z)"
 _TAG = rf"(/?)([a-zA-Z][^\s/>]*+)(|{_ATTRIBUTES})>"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _CUT_OFF_TAG = r"/?[a-zA-Z].*"
 _DECLARATION = r"[!?/][^>]*+>?"
-_MARKUP = re.compile(f"<(?:{_LITERAL_ELEMENT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})", re.DOTALL | re.ASCII)
-_TEMPLATE = re.compile("<template", re.IGNORECASE)
+_CDATA = r"(!)\[CDATA\[(.*?)(?:\]\]>|\Z)"
+
+# In SVG and MathML, which HTML calls foreign, no element holds literal text; CDATA sections do instead.
+_MARKUP, _FOREIGN_MARKUP = (
+    re.compile(f"<(?:{literal}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})", re.DOTALL | re.ASCII)
+    for literal in (_LITERAL_ELEMENT, _CDATA)
+)
+_MARKUP_START = re.compile("<[a-zA-Z!?/]")
+_FOREIGN_ROOT = re.compile("<(?i:svg|math)")
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
@@ -33,7 +42,26 @@ _BLOCKS = _HEADINGS | set(
     "header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
-_SCOPES = {"table", "caption", "td", "th"}
+
+# An open foreign element goes by its language, a space and its tag, so that no rule takes it for its HTML namesake.
+_LANGUAGES = {"svg", "math"}
+_ANNOTATION, _HTML_ANNOTATION = "math annotation-xml", "math html annotation-xml"
+_HOLDS_HTML = {
+    "svg desc", "svg foreignobject", "svg title",
+    "math mi", "math mn", "math mo", "math ms", "math mtext", _HTML_ANNOTATION,
+}
+_HTML_ENCODINGS = {"text/html", "application/xhtml+xml"}
+
+# The tags that end a drawing or formula that was left open.
+_ENDS_FOREIGN = _HEADINGS | set(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strike strong sub sup table tt u ul var".split()
+)
+
+# What these hold is not part of the page.
+_UNSHOWN = {"template", "svg script", "svg style", "math script", "math style"}
+
+_SCOPES = {"table", "caption", "td", "th", "template", *_HOLDS_HTML}
 _INLINE_LIMITS = _SCOPES | _BLOCKS
 _ITEM_LIMITS = _INLINE_LIMITS - {"address", "div", "p"}
 _TABLE_DEPTH = {"table": 0, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
@@ -51,27 +79,27 @@ _START_CLOSES = {
 _END_CLOSES = {
     **{tag: ({tag}, _SCOPES) for tag in _BLOCKS | {"button"}},
     **{tag: (_HEADINGS, _SCOPES) for tag in _HEADINGS},
-    **{tag: ({tag}, {"table"}) for tag in _TABLE_DEPTH},
+    **{tag: ({tag}, {"table", "template"}) for tag in _TABLE_DEPTH},
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
+    "template": ({"template"}, set()),
 }
 
 
 def parse(html: str) -> Element:
     """The page's element tree. Each class ``x`` also appears as an attribute ``class.x``, for paths to test."""
-    tree, attributes_of = _Tree(), cache(_attributes)
-    parts = iter(_MARKUP.split(_normalised(html)))
+    html = _normalised(html)
+    tree = _TreeWithForeign() if _FOREIGN_ROOT.search(html) else _Tree()
+    parts = tree.cut(html)
     tree.add_text(unescape(next(parts)))
-    tokens = zip(*[parts] * 6)
-    if _TEMPLATE.search(html):
-        tokens = _outside_templates(tokens)
-    for literal_tag, literal, is_end, tag, attributes, text in tokens:
+    for literal_tag, literal, is_end, tag, attributes, text in zip(*[parts] * 6):
         if is_end:
             tree.end(tag.lower())
         elif tag:
-            tree.start(tag.lower(), attributes_of(attributes))
-        elif literal and literal_tag.lower() in ("title", "textarea"):
-            tree.start(literal_tag.lower(), {})
-            tree.add_text(unescape(literal))
+            tree.start(tag.lower(), attributes)
+        elif literal_tag == "!":
+            tree.add_text(literal)
+        elif literal_tag:
+            tree.add_literal_element(literal_tag.lower(), literal)
         if text:
             tree.add_text(unescape(text) if "&" in text else text)
     return tree.finish()
@@ -100,9 +128,20 @@ class _Tree:
         self._next_out: list[int] = []
         # Formatting whose end tag came inside a block. It ends when that block does.
         self._overdue: set[int] = set()
+        self._attributes_of = cache(_attributes)
         self.add_text = self._builder.data
 
-    def start(self, tag: str, attributes: dict[str, str]) -> None:
+    def cut(self, html: str) -> Iterator[str | None]:
+        """The page's leading text, then for each piece of markup the pattern's five groups and the text after it."""
+        return iter(_MARKUP.split(html))
+
+    def add_literal_element(self, tag: str, content: str) -> None:
+        if content and tag in ("title", "textarea"):
+            self._builder.start(tag, {})
+            self.add_text(unescape(content))
+            self._builder.end(tag)
+
+    def start(self, tag: str, attributes: str = "") -> None:
         if depth := _TABLE_DEPTH.get(tag):
             if _TABLE_DEPTH.get(self._open[-1]) != depth - 1 and not self._reach_table_depth(depth - 1):
                 return
@@ -110,10 +149,7 @@ class _Tree:
             for tags, limits in _START_CLOSES[tag]:
                 if any(map(self._innermost.get, tags)):
                     self._close_nearest(tags, limits)
-        self._builder.start(tag, attributes)
-        self._next_out.append(self._innermost.get(tag, 0))
-        self._innermost[tag] = len(self._open)
-        self._open.append(tag)
+        self._push(tag, tag, attributes)
         if tag in _VOID:
             self._close()
 
@@ -135,13 +171,21 @@ class _Tree:
             self._close()
         return self._builder.end("page")
 
+    def _push(self, tag: str, name: str, attributes: str) -> None:
+        self._builder.start(tag, self._attributes_of(attributes))
+        self._next_out.append(self._innermost.get(name, 0))
+        self._innermost[name] = len(self._open)
+        self._open.append(name)
+
     def _close(self) -> None:
         while True:
             tag = self._open.pop()
             self._innermost[tag] = self._next_out.pop()
             if tag in ("br", "div", "p"):
                 self.add_text(LINE_BREAK)
-            self._builder.end(tag)
+            element = self._builder.end(tag.rpartition(" ")[2])
+            if tag in _UNSHOWN:
+                element[:], element.text = [], None
             if not self._overdue or len(self._open) - 1 not in self._overdue:
                 return
             self._overdue.remove(len(self._open) - 1)
@@ -159,24 +203,81 @@ class _Tree:
 
     def _reach_table_depth(self, depth: int) -> bool:
         """Close or imply elements until a table, section or row is the innermost; false outside any table."""
-        if not self._innermost.get("table"):
+        if self._innermost.get("table", 0) <= self._innermost.get("template", 0):
             return False
         while _TABLE_DEPTH.get(self._open[-1], depth + 1) > depth:
             self._close()
         for implied in ("tbody", "tr")[_TABLE_DEPTH[self._open[-1]] : depth]:
-            self.start(implied, {})
+            self.start(implied)
         return True
 
 
-def _outside_templates(tokens: Iterator[tuple]) -> Iterator[tuple]:
-    """What a template holds is not part of the page."""
-    n_open = 0
-    for token in tokens:
-        _, _, is_end, tag, *_ = token
-        if tag and tag.lower() == "template":
-            n_open = max(n_open - 1, 0) if is_end else n_open + 1
-        if not n_open:
-            yield token
+class _TreeWithForeign(_Tree):
+    """For a page with SVG or MathML. There ``/>`` closes an element, and the open ones decide what is markup."""
+
+    def __init__(self):
+        super().__init__()
+        # For the place of each open foreign element, where its unbroken run of foreign ancestors starts.
+        self._run_start: dict[int, int] = {}
+
+    def cut(self, html: str) -> Iterator[str | None]:
+        """Like the plain cut, but each piece of markup is read only when the tree has taken in all before it."""
+        done = 0
+        while found := self._next_foreign(html, done) if " " in self._open[-1] else _MARKUP.search(html, done):
+            start, end = found.span()
+            yield html[done:start]
+            yield from found.groups()
+            done = end
+        yield html[done:]
+
+    def start(self, tag: str, attributes: str = "") -> None:
+        if " " not in self._open[-1] and tag not in _LANGUAGES:
+            return super().start(tag, attributes)
+        if tag in _ENDS_FOREIGN or tag == "font" and self._attributes_of(attributes).keys() & {"color", "face", "size"}:
+            self._leave_foreign()
+        takes_html = not self._language() or self._open[-1] in _HOLDS_HTML
+        if takes_html and tag not in _LANGUAGES:
+            return super().start(tag, attributes)
+        is_root = takes_html or (self._open[-1], tag) == (_ANNOTATION, "svg")
+        name = f"{tag if is_root else self._language()} {tag}"
+        if name == _ANNOTATION and self._attributes_of(attributes).get("encoding", "").lower() in _HTML_ENCODINGS:
+            name = _HTML_ANNOTATION
+        place = len(self._open)
+        self._run_start[place] = self._run_start[place - 1] if self._language() else place
+        self._push(tag, name, attributes)
+        if _closes_itself(attributes):
+            self._close()
+
+    def end(self, tag: str) -> None:
+        if tag in ("br", "p"):
+            self._leave_foreign()
+        elif " " in self._open[-1]:
+            place = self._nearest({f"svg {tag}", f"math {tag}", f"math html {tag}"})
+            if place >= self._run_start[len(self._open) - 1]:
+                while len(self._open) > place:
+                    self._close()
+                return
+        super().end(tag)
+
+    def _next_foreign(self, html: str, start: int) -> re.Match | None:
+        if not (opening := _MARKUP_START.search(html, start)):
+            return None
+        is_html = self._open[-1] in _HOLDS_HTML and not html.startswith("<![CDATA[", opening.start())
+        return (_MARKUP if is_html else _FOREIGN_MARKUP).match(html, opening.start())
+
+    def _language(self) -> str:
+        """``svg`` or ``math`` if the innermost open element is foreign, and otherwise ``''``."""
+        language, is_foreign, _ = self._open[-1].partition(" ")
+        return is_foreign and language
+
+    def _leave_foreign(self) -> None:
+        while self._language() and self._open[-1] not in _HOLDS_HTML:
+            self._close()
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in ``/>``. A slash at the end of an unquoted value belongs to the value."""
+    return attributes.endswith("/") and all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
 
 
 def _normalised(html: str) -> str:

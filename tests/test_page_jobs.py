@@ -1,15 +1,18 @@
 """The jobs that read markup, against a row-by-row version with its own page reader."""
 
+import re
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from screenlens.plans import collection, end_to_end, merges, pages, steps, streams
 from screenlens.plans.catalog_sql import TITLE_CATALOG_SQL
 from screenlens.plans.sentiment_sql import REVIEW_SENTIMENT_SQL
 from tests.support import by_hand
 from tests.support.by_hand import current, fetched, grouped
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def filmography(tables):
@@ -77,6 +80,17 @@ def test_profiles(spark, tables):
     assert_same_rows(pages.extract_profiles(spark, tables.folder), expected)
 
 
+@pytest.mark.parametrize("job", [pages.extract_listing_names, pages.extract_profiles, pages.extract_reviews])
+def test_icons_and_formulas_on_every_page_change_no_field(spark, built, make_tables, job):
+    icons = '<svg class="i"/><svg><title/><style/><style>a{}</style><path d="M0 0"/></svg><math><mspace/></math>'
+    captures = [
+        page | {"html": page["html"] and re.sub("(?=<(?:a|h1|p) )", icons, page["html"])}
+        for page in built.rows("captured_pages")
+    ]
+    with_icons = make_tables(captured_pages=[tuple(page.values()) for page in captures])
+    assert_same_rows(job(spark, with_icons.folder), rows_of(job(spark, built.folder)))
+
+
 def test_filmography_rows(spark, tables):
     expected = [row | {"n_cells": len(row["cells"]), "cells": "\n".join(row["cells"])} for row in filmography(tables)]
     assert_same_rows(pages.extract_filmography_rows(spark, tables.folder), expected)
