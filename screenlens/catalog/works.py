@@ -11,7 +11,7 @@ from screenlens.collection.credits import CREDIT_COLUMNS
 from screenlens.functions.numbers import parse_dollars, parse_percent, parse_year
 from screenlens.functions.text import first_item
 from screenlens.operators.columns import count_non_null, fill_missing
-from screenlens.operators.groups import concat_by_group, keep_first
+from screenlens.operators.groups import HEAVY_ROWS, concat_by_group, heavy_groups, keep_first
 from screenlens.operators.joins import attach
 from screenlens.operators.ordering import number_rows, sample_rows
 from screenlens.sources.layouts import TITLES, data_columns
@@ -26,11 +26,16 @@ def first_credits(credits: DataFrame) -> DataFrame:
     return keep_first(fill_missing(credits), [*WORK, "person"], ["seq"])
 
 
-def join_casts(kept_credits: DataFrame, for_sorting: bool = False) -> DataFrame:
-    """One row per work: its people and roles joined in ``seq`` order, and the values of its first credit."""
+def join_casts(credits: DataFrame, for_sorting: bool = False, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """One row per work: the people and roles of its ``first_credits`` joined in order, and the values of the first.
+
+    Credits cross one shuffle. Only those of works with about ``heavy_rows`` or more take the longer way by blocks.
+    """
+    filled = fill_missing(credits)
     lists = {"cast_list": "person", "role_list": "role_name"}
     firsts = ["audience_score", "release_year"]
-    return concat_by_group(kept_credits, WORK, "seq", lists, firsts, for_sorting=for_sorting)
+    heavy = heavy_groups(filled, WORK, heavy_rows)
+    return concat_by_group(filled, WORK, "seq", lists, firsts, for_sorting=for_sorting, once_per="person", heavy=heavy)
 
 
 def cut_to_single_values(works: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def cut_to_single_values(works: DataFrame) -> DataFrame:
 
 def title_catalog(credits: DataFrame) -> DataFrame:
     """The catalog: one row per work with its cast and role lists, numbered from 0 in the order of its keys."""
-    numbered = number_rows(join_casts(first_credits(credits), for_sorting=True).drop("seq"), WORK)
+    numbered = number_rows(join_casts(credits, for_sorting=True).drop("seq"), WORK)
     return cut_to_single_values(numbered).select("row_index", *CATALOG_COLUMNS)
 
 
@@ -48,20 +53,28 @@ def catalog_sample(credits: DataFrame, n: int, seed: int) -> DataFrame:
     """``n`` rows of the catalog, drawn as ``sample_rows`` does. Lists are built only for the works drawn."""
     filled = fill_missing(credits)
     drawn = sample_rows(number_works(filled.select(*WORK).distinct()), n, "row_index", seed)
-    casts = join_casts(first_credits(attach(filled, drawn, WORK, "left_semi")))
+    casts = join_casts(attach(filled, drawn, WORK, "left_semi"))
     return cut_to_single_values(casts.join(drawn, WORK)).select("row_index", *CATALOG_COLUMNS)
 
 
 def catalog_by_key(credits: DataFrame) -> DataFrame:
     """The catalog without numbers; of works whose keys become equal when they are cut, only the first."""
-    works = join_casts(first_credits(credits)).withColumn("uncut_key", F.struct(*WORK))
+    works = join_casts(credits).withColumn("uncut_key", F.struct(*WORK))
     return keep_first(cut_to_single_values(works), WORK, ["uncut_key"]).select(*CATALOG_COLUMNS)
 
 
 def cast_by_title(credits: DataFrame) -> DataFrame:
     """Everyone credited under each title text, once for each of its works that they are in."""
-    kept = first_credits(credits.select("seq", *WORK, "person"))
-    casts = concat_by_group(kept, ["title"], "seq", {"cast_list": "person"}, sums={"n_credits": "1"})
+    filled = fill_missing(credits)
+    casts = concat_by_group(
+        filled,
+        ["title"],
+        "seq",
+        {"cast_list": "person"},
+        sums={"n_credits": "1"},
+        once_per="struct(critic_score, box_office, person)",
+        heavy=heavy_groups(filled, ["title"]),
+    )
     return casts.select("title", "cast_list", "n_credits")
 
 

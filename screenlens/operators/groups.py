@@ -13,6 +13,10 @@ from screenlens.sources.workspace import checkpoint
 # A block is a stretch of 2 ** BLOCK_BITS consecutive order values, and so holds at most that many rows.
 BLOCK_BITS = 18
 
+# A group of this many rows is worth sharing between tasks. A sample holds about HEAVY_DRAWS of them.
+HEAVY_ROWS = 100_000
+HEAVY_DRAWS = 64
+
 # How many tasks share the first pass over one group in a top-n.
 TOP_N_LANES = 256
 
@@ -61,6 +65,22 @@ def top_per_group(
     return cut(cut(dealt, *keys, "_lane").drop("_lane", name), *keys)
 
 
+def heavy_groups(rows: DataFrame, keys: Sequence[str], min_rows: int = HEAVY_ROWS, max_groups: int = 10_000) -> str:
+    """An SQL condition on the keys that holds for the groups of ``min_rows`` rows or more, and for few others.
+
+    It takes one pass over the keys, of which only a thin sample is counted. A group of just that size is missed about
+    once in 250,000 times, and larger ones far less often. The condition lists ``max_groups`` hashes at most; with more
+    heavy groups than that it holds for all rows. Use it to choose between ways to the same result.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    share = min(HEAVY_DRAWS / min_rows, 1.0)
+    drawn = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(digest)).count()
+    found = [f"{key}L" for key, _ in drawn.where(f"2 * count >= {share * min_rows}").take(max_groups + 1)]
+    if len(found) > max_groups:
+        return "true"
+    return f"{digest} IN ({', '.join(sorted(found))})" if found else "false"
+
+
 def concat_by_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,18 +90,25 @@ def concat_by_group(
     sums: Mapping[str, str] | None = None,
     separator: str = LIST_SEPARATOR,
     for_sorting: bool = False,
+    once_per: str | None = None,
+    heavy: str = "true",
 ) -> DataFrame:
     """One row per group, with text columns joined in the order of a column that is unique within the group.
 
     ``lists`` maps each output to the column it joins, ``firsts`` names columns to take from the first row and
-    ``sums`` maps outputs to SQL expressions to add up. ``order`` comes out as the group's least value.
+    ``sums`` maps outputs to SQL expressions to add up. ``order`` comes out as the group's least value. With
+    ``once_per``, only a group's first row for each value of that expression counts.
 
-    A large group is sorted and joined block by block in many tasks. Its last task only puts the finished
-    pieces end to end, which is the least that writing one text takes. With ``for_sorting`` that step runs over
-    range partitions, so sorting the result by its keys needs no further shuffle.
+    The groups that are ``heavy``, a condition such as ``heavy_groups`` gives, are thinned out, sorted and joined
+    block by block in many tasks. Their last task only puts the finished pieces end to end, which is the least that
+    writing one text takes. All other rows go straight to that task, in one shuffle. With ``for_sorting`` it is a
+    shuffle by range, so sorting the result by its keys needs no further one.
     """
     sums = sums or {}
 
+    def thinned(pieces: DataFrame, *group: str) -> DataFrame:
+        return keep_first(pieces, [*group, "_once"], [f"`{order}`"]) if once_per else pieces
+
     def join_in_order(pieces: DataFrame, *group: str) -> DataFrame:
         gathered = pieces.groupBy(*group).agg(
             F.sort_array(F.collect_list(F.struct(order, *lists))).alias("_pieces"),
@@ -91,10 +118,14 @@ def concat_by_group(
         joined = {name: F.array_join(f"_pieces.{name}", separator, "") for name in lists}
         return gathered.withColumns(joined).drop("_pieces")
 
-    inputs = [f"{source} AS `{name}`" for name, source in {**lists, **sums}.items()]
-    blocked = rows.selectExpr(*keys, order, *firsts, *inputs, f"{_order_block(rows, order)} AS _block")
-    blocks = join_in_order(blocked, *keys, "_block")
-    return join_in_order(blocks.repartitionByRange(*keys) if for_sorting else blocks, *keys)
+    sources = {**lists, **sums, "_once": once_per or "true"}
+    inputs = rows.selectExpr(*keys, order, *firsts, *(f"{source} AS `{name}`" for name, source in sources.items()))
+    pieces = inputs.where(f"NOT ({heavy})").withColumn("_block", F.lit(None))
+    if heavy != "false":
+        blocked = thinned(inputs.where(heavy), *keys).withColumn("_block", F.expr(_order_block(rows, order)))
+        pieces = pieces.unionByName(join_in_order(blocked, *keys, "_block"), allowMissingColumns=True)
+    placed = pieces.repartitionByRange(*keys) if for_sorting else pieces.repartition(*keys)
+    return join_in_order(thinned(placed, *keys, "_block"), *keys)
 
 
 def running_total(

@@ -83,7 +83,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's joined cast and role lists, before its values are cut and it is numbered."""
-    return join_casts(dedup_keep_first(spark, data_dir)).selectExpr("seq AS first_seq", *CATALOG_COLUMNS)
+    return join_casts(read_table(spark, data_dir, "credits")).selectExpr("seq AS first_seq", *CATALOG_COLUMNS)
 
 
 def first_token_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from screenlens.catalog.works import WORK, first_credits, join_casts
+from screenlens.catalog.works import WORK, join_casts
 from screenlens.operators.groups import top_per_group
 from screenlens.operators.joins import attach
 from screenlens.operators.overlap import pairs_sharing
@@ -83,7 +83,7 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(spark, built, plan_of):
 
 
 def test_sorting_the_catalog_adds_no_shuffle(spark, built, plan_of):
-    works = join_casts(first_credits(read_table(spark, built.folder, "credits")), for_sorting=True)
+    works = join_casts(read_table(spark, built.folder, "credits"), for_sorting=True)
     assert plan_of(works.orderBy(*WORK)).count("Exchange") == plan_of(works).count("Exchange")
 
 
