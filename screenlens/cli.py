@@ -9,12 +9,15 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from screenlens.plans import (
-    catalog, collection, end_to_end, files, learning, merges, network, pages, sentiment, steps, streams,
+    catalog, collection, end_to_end, files, learning, merges, network, pages, prepared, sentiment, steps, streams,
 )
 from screenlens.session import build_session
+from screenlens.sources.prepared import PREPARED_DIR_SETTING
 from screenlens.sources.tables import write_table
 
-_GROUPS = (end_to_end, pages, collection, catalog, sentiment, files, merges, network, learning, streams, steps)
+_GROUPS = (
+    end_to_end, pages, collection, prepared, catalog, sentiment, files, merges, network, learning, streams, steps,
+)
 
 
 def jobs(groups: Sequence[ModuleType] = _GROUPS) -> dict[str, Callable[..., DataFrame]]:
@@ -34,7 +37,8 @@ def main(arguments: Sequence[str] | None = None, groups: Sequence[ModuleType] =
     logging.getLogger("screenlens").setLevel(logging.INFO)
     job = jobs(groups)[options.job]
     writes = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(f"screenlens {options.job}", options.master), options.data, **writes)
+    settings = {PREPARED_DIR_SETTING: options.prepared} if options.prepared else {}
+    result = job(build_session(f"screenlens {options.job}", options.master, settings), options.data, **writes)
     if options.output:
         write_table(result, f"{options.output}/result")
     else:
@@ -52,5 +56,6 @@ def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argumen
     parser.add_argument("job", choices=offered, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--data", required=True, help="folder that holds the input tables as <name>.parquet or .csv")
     parser.add_argument("--output", help="folder for the job's files and its result")
+    parser.add_argument("--prepared", help="folder in which runs share a page store and a search index")
     parser.add_argument("--master", help="Spark master, if not run through spark-submit")
     return parser

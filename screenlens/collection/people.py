@@ -8,6 +8,7 @@ from screenlens.functions.numbers import parse_range_end
 from screenlens.operators.graph import walk_chains
 from screenlens.operators.groups import concat_by_group
 from screenlens.operators.ordering import number_rows
+from screenlens.pages.captures import Pages
 from screenlens.pages.extraction import link_target, locate
 from screenlens.pages.fields import shown_text
 from screenlens.sources.workspace import checkpoint
@@ -37,7 +38,7 @@ def slug_collisions(names: DataFrame) -> DataFrame:
     return grouped.where("n_names > 1").select("slug", "n_names", "n_listed", "name_list")
 
 
-def listing_chain_walk(pages: DataFrame, stop_rank: int = STOP_RANK) -> DataFrame:
+def listing_chain_walk(pages: Pages, stop_rank: int = STOP_RANK) -> DataFrame:
     """For each listing page, the nearest first page whose next links lead to it, and in how many hops."""
     listings = locate(pages, ["url"], ["range_text", "next"]).withColumn("range_text", shown_text("range_text"))
     chain = listings.select(

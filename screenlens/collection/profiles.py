@@ -10,7 +10,7 @@ from screenlens.functions.dates import parse_stored_birth_date
 from screenlens.functions.urls import PROFILE_BASE_URL, profile_url
 from screenlens.operators.joins import attach
 from screenlens.operators.ordering import number_rows
-from screenlens.pages.captures import attach_pages, pages_with_ids
+from screenlens.pages.captures import Captures, attach_pages, candidate_pages
 from screenlens.pages.extraction import PROFILE_FIELDS, extract_profiles
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
@@ -26,13 +26,13 @@ _REJECT_REASON = """
 """
 
 
-def profile_worklist(people: DataFrame, captures: DataFrame, base_url: str = PROFILE_BASE_URL) -> DataFrame:
+def profile_worklist(people: DataFrame, captures: Captures, base_url: str = PROFILE_BASE_URL) -> DataFrame:
     """Each person's profile address, with its current page if there is one and the outcome of fetching it."""
     attached = attach_pages(people.withColumn("url", profile_url("slug", base_url)), captures)
     return attached.selectExpr("seq", "slug", "url", "page_id", "if(slug IS NULL, 'no_slug', outcome) AS outcome")
 
 
-def remaining_profiles(people: DataFrame, captures: DataFrame, base_url: str = PROFILE_BASE_URL) -> DataFrame:
+def remaining_profiles(people: DataFrame, captures: Captures, base_url: str = PROFILE_BASE_URL) -> DataFrame:
     """The addresses that have neither a page nor a 404 yet, queued in work-list order."""
     urls = people.dropna(subset=["slug"]).groupBy(profile_url("slug", base_url).alias("url"))
     attached = attach_pages(urls.agg(F.expr("min(seq) AS first_seq")), captures)
@@ -49,12 +49,12 @@ class ProfileRun:
     """
 
     def __init__(
-        self, people: DataFrame, captures: DataFrame, base_url: str = PROFILE_BASE_URL, with_credits: bool = True
+        self, people: DataFrame, captures: Captures, base_url: str = PROFILE_BASE_URL, with_credits: bool = True
     ):
         worklist = profile_worklist(people, captures, base_url)
         worklist = checkpoint(worklist.selectExpr("seq AS person_seq", "url", "page_id", "outcome"))
-        pages = pages_with_ids(captures, worklist.select("page_id").distinct(), "profile")
-        visits = attach(worklist, extract_profiles(pages, with_filmography=with_credits), ["url"], "left")
+        pages = candidate_pages(captures, worklist.select("page_id"), "profile")
+        visits = attach(worklist, extract_profiles(pages, ["page_id"], with_credits), ["page_id"], "left")
         self._visits = checkpoint(visits.selectExpr("* EXCEPT (page_id, outcome)", f"{_REJECT_REASON} AS reason"))
         self._accepted = self._visits.where("reason IS NULL")
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlens.collection.search import resolve_titles, review_worklist
+from screenlens.collection.search import TitleIndex, resolve_titles, review_worklist
 from screenlens.functions.dates import parse_review_date
 from screenlens.functions.text import flatten_newlines
 from screenlens.functions.urls import canonical_title_url
-from screenlens.operators.groups import keep_first, top_per_group
+from screenlens.operators.groups import BLOCK_BITS, keep_first, running_total, top_per_group
 from screenlens.operators.joins import attach
-from screenlens.pages.captures import current_page_ids, pages_with_ids
+from screenlens.pages.captures import Captures, Pages, candidate_pages, current_page_ids, pages_with_ids
 from screenlens.pages.extraction import extract_reviews, link_target, locate
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
@@ -35,7 +35,7 @@ _STOPS = {
 }
 
 
-def reviews_from_pages(pages: DataFrame, keys: Sequence[str], limit: int = MAX_REVIEWS_PER_TITLE) -> DataFrame:
+def reviews_from_pages(pages: Pages, keys: Sequence[str], limit: int = MAX_REVIEWS_PER_TITLE) -> DataFrame:
     """The first ``limit`` reviews of each page, cleaned for storage, with the page's key columns and ``pos``."""
     cleaned = {
         "url": canonical_title_url("url"),
@@ -51,16 +51,23 @@ class ReviewRun:
     """One pass over the title work list: search hit, then title page, then reviews page.
 
     Only pages that the work list reaches are parsed, each once. A title that fails at any step is accounted for
-    in ``outcomes`` and never stops the run.
+    in ``outcomes`` and never stops the run. ``ids`` names the columns that identify a row of ``titles``.
     """
 
     def __init__(
-        self, titles: DataFrame, title_index: DataFrame, captures: DataFrame, limit: int = MAX_REVIEWS_PER_TITLE
+        self,
+        titles: DataFrame,
+        title_index: TitleIndex,
+        captures: Captures,
+        limit: int = MAX_REVIEWS_PER_TITLE,
+        ids: Sequence[str] = ("seq",),
     ):
-        resolved = resolve_titles(review_worklist(titles), title_index, "left")
+        self._ids = ids
+        resolved = resolve_titles(review_worklist(titles, ids), title_index, "left")
         self._visits = _follow_to_reviews_pages(resolved, captures)
         pages = pages_with_ids(captures, self._visits.select("page_id").distinct(), "reviews")
-        self.reviews = checkpoint(reviews_from_pages(pages.selectExpr("*", "url AS page_url"), ["page_url"], limit))
+        pages = pages.transform(lambda rows: rows.withColumn("page_url", F.col("url")))
+        self.reviews = checkpoint(reviews_from_pages(pages, ["page_url"], limit))
 
     def outcomes(self) -> DataFrame:
         """Each work-list row with the addresses it reached, its page's ``n_reviews`` and its ``outcome``."""
@@ -71,9 +78,14 @@ class ReviewRun:
 
     def reviews_by_title(self) -> DataFrame:
         """Each work-list row with its reviews, or once with its ``outcome`` if it has none."""
-        visits = self.outcomes().select("seq", "outcome", "title_url", "page_url")
+        visits = self.outcomes().select(*self._ids, "outcome", "title_url", "page_url")
         listed = attach(visits, self.reviews, ["page_url"], "left")
-        return listed.selectExpr("seq", "ifnull(pos, 0) AS pos", "outcome", "title_url", *REVIEW_COLUMNS)
+        return listed.selectExpr(*self._ids, "ifnull(pos, 0) AS pos", "outcome", "title_url", *REVIEW_COLUMNS)
+
+    def rejects(self) -> DataFrame:
+        """The work-list rows that gave no reviews, with their outcome as the ``reason``."""
+        failed = self.outcomes().where("outcome != 'completed'")
+        return failed.selectExpr(*self._ids, "title", "lead_name", "title_url", "outcome AS reason")
 
     def totals(self) -> DataFrame:
         """Titles, reviews pages and reviews for every outcome, zeros included; a shared page counts once."""
@@ -89,10 +101,7 @@ class ReviewRun:
     def export(self, folder: str) -> DataFrame:
         """Write ``reviews`` as CSV, the titles without any to ``rejects`` and a ``report``; returns the reviews."""
         write_csv(self.reviews, f"{folder}/reviews", layouts.REVIEWS)
-
-        failed = self.outcomes().where("outcome != 'completed'")
-        rejects = failed.selectExpr("seq", "title", "lead_name", "title_url", "outcome AS reason")
-        write_table(rejects, f"{folder}/rejects")
+        write_table(self.rejects(), f"{folder}/rejects")
 
         produced = self.reviews.select(F.count("*")).scalar()
         report = self._visits.selectExpr("count(*) AS titles_read").withColumn("reviews_produced", produced)
@@ -100,6 +109,39 @@ class ReviewRun:
         return self.reviews
 
 
+class ShardedReviewRun(ReviewRun):
+    """A run over work-list files, whose rows have ``file_path`` and ``pos``. Each is a shard with its own result.
+
+    All shards share one pass, so a page that several of them reach is still parsed once.
+    """
+
+    def __init__(self, titles: DataFrame, title_index: TitleIndex, captures: Captures):
+        super().__init__(titles, title_index, captures, ids=["file_path", "pos"])
+
+    def progress(self) -> DataFrame:
+        """Each work-list row with its outcome, its ``n_reviews`` and its shard's ``reviews_so_far``."""
+        columns = ["file_path", "pos", "title", "lead_name", "title_url", "outcome"]
+        counted = self.outcomes().selectExpr(
+            *columns, "ifnull(n_reviews, 0) AS n_reviews", f"shiftright(pos, {BLOCK_BITS}) AS block"
+        )
+        return running_total(counted, ["file_path"], "block", ["pos"], "n_reviews", "reviews_so_far").drop("block")
+
+    def export(self, folder: str) -> DataFrame:
+        """Write a CSV folder under ``reviews`` for each shard that has any, and ``rejects``; returns ``progress``.
+
+        The ``report`` has a line for each shard, with the name of its folder and its totals.
+        """
+        readable = "regexp_replace(right(file_path, 80), '[^A-Za-z0-9_-]', '_')"
+        shard = F.expr(f"concat({readable}, '-', left(sha2(file_path, 256), 16)) AS shard")
+        listed = attach(self._visits.select(shard, "page_url"), self.reviews, ["page_url"])
+        write_csv(listed.hint("rebalance", "shard"), f"{folder}/reviews", layouts.REVIEWS, split_by=["shard"])
+        write_table(self.rejects(), f"{folder}/rejects")
+
+        totals = [F.expr("count(*) AS titles_read"), F.expr("ifnull(sum(n_reviews), 0) AS reviews_produced")]
+        write_report(self.outcomes().groupBy("file_path", shard).agg(*totals), f"{folder}/report")
+        return self.progress()
+
+
 def cap_reviews(reviews: DataFrame, limit: int = MAX_REVIEWS_PER_TITLE) -> DataFrame:
     """The first ``limit`` stored reviews of each address, with ``pos``. Only ids are ranked, not texts."""
     kept = top_per_group(reviews.select("url", "seq"), ["url"], ["seq"], limit)
@@ -111,14 +153,14 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return keep_first(reviews, SAME_REVIEW, ["seq"], count_as="n_copies")
 
 
-def _follow_to_reviews_pages(resolved: DataFrame, captures: DataFrame) -> DataFrame:
+def _follow_to_reviews_pages(resolved: DataFrame, captures: Captures) -> DataFrame:
     """Add each title's ``title_page_id``, the ``page_url`` that page links to, and that reviews page's ``page_id``."""
     current = current_page_ids(captures)
     title_ids = current.selectExpr("url AS title_url", "page_id AS title_page_id")
     review_ids = current.where("page_kind = 'reviews'").selectExpr("url AS page_url", "page_id")
 
     visits = checkpoint(attach(resolved, title_ids, ["title_url"], "left"))
-    title_pages = pages_with_ids(captures, visits.selectExpr("title_page_id AS page_id").distinct(), "title")
-    links = locate(title_pages, ["url"], ["reviews"]).select("url", link_target("reviews"))
-    targets = attach(links.toDF("title_url", "page_url"), review_ids, ["page_url"], "left")
-    return checkpoint(attach(visits, targets, ["title_url"], "left"))
+    title_pages = candidate_pages(captures, visits.selectExpr("title_page_id AS page_id"), "title")
+    links = locate(title_pages, ["page_id", "url"], ["reviews"]).select("page_id", link_target("reviews"))
+    targets = attach(links.toDF("title_page_id", "page_url"), review_ids, ["page_url"], "left")
+    return checkpoint(attach(visits, targets, ["title_page_id"], "left"))

@@ -1,8 +1,10 @@
 """Finding a catalog title on the review site, from the site's search hits for a title and a person."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.functions.text import first_item
@@ -10,27 +12,77 @@ from screenlens.operators.columns import fill_missing
 from screenlens.operators.groups import keep_first
 from screenlens.operators.joins import attach, edit_distance_join
 from screenlens.operators.ordering import number_rows
-from screenlens.sources.workspace import checkpoint
+from screenlens.operators.partitions import estimated_bytes
+from screenlens.sources.workspace import checkpoint, qualified_path, read_json, write_json
 
 MAX_TITLE_EDITS = 2
 
+# A bucket of the search index is read by one task.
+BYTES_PER_BUCKET = 256 << 20
+
 _SEARCH = ["title", "lead_name"]
 _BEST_HIT = ["hit_rank IS NULL", "hit_rank", "title_url"]
 
 
+@dataclass(frozen=True)
+class SearchIndex:
+    """The best hit of every search, in a table that is bucketed by title and lead.
+
+    The hits are ranked and shuffled once, when it is written. After that a work list is dealt to the buckets.
+    """
+
+    best_hits: DataFrame
+    n_buckets: int
+
+    @classmethod
+    def write(cls, title_index: DataFrame, folder: str, n_buckets: int | None = None) -> None:
+        """Write the index, one sorted file per bucket. By default the buckets follow the size of the hits."""
+        spark = title_index.sparkSession
+        wanted = max(estimated_bytes(title_index) // BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism)
+        n_buckets = n_buckets or min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        writer = _best_hits(title_index).repartition(n_buckets, *_SEARCH).write
+        bucketed = writer.bucketBy(n_buckets, *_SEARCH).sortBy(*_SEARCH)
+        location = qualified_path(spark, f"{folder}/best_hits")
+        bucketed.saveAsTable(_table_name(location), "parquet", "overwrite", path=location)
+        write_json(spark, f"{folder}/layout.json", {"n_buckets": n_buckets})
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "SearchIndex":
+        """The index in the folder. It is declared to the session's catalog if need be, so no metastore is required."""
+        n_buckets = int(read_json(spark, f"{folder}/layout.json")["n_buckets"])
+        location = qualified_path(spark, f"{folder}/best_hits")
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {_table_name(location)} (title STRING, lead_name STRING, title_url STRING)
+                USING parquet CLUSTERED BY (title, lead_name) SORTED BY (title, lead_name) INTO {n_buckets} BUCKETS
+                LOCATION '{quoted}'"""
+        )
+        return cls(spark.table(_table_name(location)), n_buckets)
+
+    def hits_for(self, searches: DataFrame) -> DataFrame:
+        """The best hits of the given distinct searches."""
+        return self.best_hits.join(searches.repartition(self.n_buckets, *_SEARCH), _SEARCH, "left_semi")
+
+
+TitleIndex = DataFrame | SearchIndex
+
+
 def review_worklist(titles: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """What to search for: each title and the first name in its cast list, with nulls as ``''``."""
     return fill_missing(titles).select(*keep, "title", first_item("cast_list").alias("lead_name"))
 
 
-def resolve_titles(worklist: DataFrame, title_index: DataFrame, how: str = "inner") -> DataFrame:
+def resolve_titles(worklist: DataFrame, title_index: TitleIndex, how: str = "inner") -> DataFrame:
     """Add the ``title_url`` of the best hit for exactly that title and lead; ``how='left'`` keeps misses.
 
-    The index lists whole casts, so most of it is not wanted. Spark moves the semi-join down to the scan if the
-    work list is small; otherwise hits are reduced to the best before they are shuffled.
+    The index lists whole casts, so most of it is not wanted. A ``SearchIndex`` is never shuffled. With a plain table
+    of hits, Spark moves the semi-join down to the scan if the work list is small; otherwise hits are reduced to the
+    best before they are shuffled.
     """
-    best = keep_first(_hits(title_index), _SEARCH, _BEST_HIT).drop("hit_rank")
-    return attach(worklist, best.join(worklist.select(*_SEARCH).distinct(), _SEARCH, "left_semi"), _SEARCH, how)
+    searches = worklist.select(*_SEARCH).distinct()
+    if isinstance(title_index, SearchIndex):
+        return attach(worklist, title_index.hits_for(searches), _SEARCH, how)
+    return attach(worklist, _best_hits(title_index).join(searches, _SEARCH, "left_semi"), _SEARCH, how)
 
 
 def fuzzy_title_matches(worklist: DataFrame, title_index: DataFrame, max_edits: int = MAX_TITLE_EDITS) -> DataFrame:
@@ -62,5 +114,13 @@ def _hits(title_index: DataFrame) -> DataFrame:
     return title_index.dropna(subset=["person", "title_url"]).withColumnRenamed("person", "lead_name")
 
 
+def _best_hits(title_index: DataFrame) -> DataFrame:
+    return keep_first(_hits(title_index), _SEARCH, _BEST_HIT).select(*_SEARCH, "title_url")
+
+
+def _table_name(location: str) -> str:
+    return f"screenlens_search_{sha256(location.encode()).hexdigest()[:16]}"
+
+
 def _plain_form(title: str) -> Column:
     return F.regexp_replace(F.lower(title), r"[^\p{L}0-9]+", "")

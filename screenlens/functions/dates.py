@@ -30,10 +30,14 @@ def parse_birth_date(text: Column | str) -> Column:
     return _date_in_form(tidy, f"{_SHORT_MONTH} [0-9]{{1,2}}, {_YEAR}", "MMM d, yyyy")
 
 
+def parse_iso_date(text: Column | str) -> Column:
+    """Read a whole date like ``1956-07-09``. A cast would also take a bare year for its first of January."""
+    return _date_in_form(trim_space(text), f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", "yyyy-MM-dd")
+
+
 def parse_stored_birth_date(text: Column | str) -> Column:
     """Read a birthday that a run saved either as on the page or as ``1956-07-09``."""
-    iso = _date_in_form(trim_space(text), f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", "yyyy-MM-dd")
-    return F.coalesce(iso, parse_birth_date(text))
+    return F.coalesce(parse_iso_date(text), parse_birth_date(text))
 
 
 def slot_start(moment: Column | str, minutes: int) -> Column:

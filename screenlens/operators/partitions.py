@@ -1,7 +1,11 @@
 """Parallelism for steps whose cost lies in computing rather than reading."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+_MAX_READINGS = 8
+
 
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a scan that comes in fewer splits than there are cores.
@@ -13,3 +17,21 @@ def spread(scanned: DataFrame) -> DataFrame:
     if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
         return scanned
     return scanned.repartition(cores)
+
+
+def spread_in_place(scanned: DataFrame, key: str) -> DataFrame:
+    """Like ``spread``, but without a shuffle: several tasks read each split, and each keeps its own share of the keys.
+
+    Spark makes fewer splits than cores only of a few megabytes to the core, so reading them again costs little.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    n_readings = min(cores, _MAX_READINGS)
+    shares = [scanned.where(f"pmod(hash(`{key}`), {n_readings}) = {share}") for share in range(n_readings)]
+    return reduce(DataFrame.union, shares)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark expects the rows to take, from the sizes of their files. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,41 +1,85 @@
 """Which capture stands for an address, and what became of the attempts to fetch it.
 
 An address's *current page* is its latest capture with status 200; a later failure does not displace it. That is
-decided on the narrow columns by an aggregate, so an address fetched a million times costs one row per task, and
-markup moves only by ``page_id``, which is unique.
+decided on the narrow columns by an aggregate, so an address fetched a million times costs one row per task. Markup is
+parsed where it is scanned, behind a Bloom filter of the wanted ids, and only what was found in it is joined.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.operators.joins import attach
-from screenlens.operators.partitions import spread
+from screenlens.operators.membership import KEYS_PER_WORD, MAX_FILTER_WORDS, possibly_in
+from screenlens.operators.partitions import estimated_bytes, spread_in_place
+from screenlens.pages.store import PageStore
 
 OUTCOME = "CASE status WHEN 200 THEN 'ok' WHEN 404 THEN 'missing' ELSE 'failed' END"
 CAPTURE_ORDER = ["fetched_at", "page_id"]
 
+FILTER_WORDS_SETTING = "spark.screenlens.pageFilter.maxWords"
+
+# Parsing a page takes about as long as shuffling this many.
+_PARSING_COST = 5
+
 _LATEST = "struct(fetched_at, page_id)"
 
 
+@dataclass(frozen=True)
+class WantedPages:
+    """Pages chosen by id. The ``candidates`` may include others, which extraction drops once it has parsed them."""
+
+    candidates: DataFrame
+    page_ids: DataFrame
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "WantedPages":
+        """Filter the pages or add columns, as ``DataFrame.transform`` does."""
+        return WantedPages(step(self.candidates), self.page_ids)
+
+
+Captures = DataFrame | PageStore
+Pages = DataFrame | WantedPages
+
+
 def usable_captures(captures: DataFrame, *kinds: str) -> DataFrame:
     """Every successful capture of the given kinds, older and repeated ones too, spread out for parsing."""
-    return spread(captures.where("status = 200").where(F.col("page_kind").isin(*kinds))).drop("status")
+    usable = captures.where("status = 200").where(F.col("page_kind").isin(*kinds))
+    return spread_in_place(usable.drop("status"), "page_id")
 
 
-def current_page_ids(captures: DataFrame) -> DataFrame:
+def current_page_ids(captures: Captures) -> DataFrame:
     """``url``, ``page_id`` and ``page_kind`` of every current page."""
     latest = [F.expr(f"max_by({name}, {_LATEST}) AS {name}") for name in ("page_id", "page_kind")]
-    return captures.where("status = 200").groupBy("url").agg(*latest)
+    return _fetches(captures).where("status = 200").groupBy("url").agg(*latest)
+
+
+def candidate_pages(captures: Captures, page_ids: DataFrame, *kinds: str) -> DataFrame:
+    """The successful captures of the given kinds whose ``page_id`` is listed, each once, and perhaps some more.
+
+    No markup is shuffled, except where the ids overfill the filter and are yet so few of the pages that parsing all
+    that pass would take longer than joining them first.
+    """
+    max_words = int(page_ids.sparkSession.conf.get(FILTER_WORDS_SETTING, str(MAX_FILTER_WORDS)))
+    is_stored = isinstance(captures, PageStore)
+    scanned = captures.pages_near(page_ids, *kinds) if is_stored else usable_captures(captures, *kinds)
+    candidates = possibly_in(scanned, page_ids, ["page_id"], max_words)
+    # A table has more bytes than rows, so a small one needs no count.
+    if estimated_bytes(_fetches(captures)) > max_words * KEYS_PER_WORD and _too_many_unwanted(candidates, page_ids):
+        return candidates.join(page_ids.distinct(), "page_id", "left_semi")
+    return candidates
 
 
-def pages_with_ids(captures: DataFrame, page_ids: DataFrame, *kinds: str) -> DataFrame:
+def pages_with_ids(captures: Captures, page_ids: DataFrame, *kinds: str) -> WantedPages:
     """The successful captures of the given kinds whose ``page_id`` is listed, at most once, in ``page_ids``."""
-    return usable_captures(captures, *kinds).join(page_ids.select("page_id"), "page_id", "left_semi")
+    page_ids = page_ids.select("page_id")
+    return WantedPages(candidate_pages(captures, page_ids, *kinds), page_ids)
 
 
-def current_pages(captures: DataFrame, *kinds: str) -> DataFrame:
+def current_pages(captures: Captures, *kinds: str) -> WantedPages:
     """The current pages of the given kinds."""
-    return pages_with_ids(captures, current_page_ids(captures), *kinds)
+    return pages_with_ids(captures, current_page_ids(captures).where(F.col("page_kind").isin(*kinds)), *kinds)
 
 
 def route_by_status(captures: DataFrame) -> DataFrame:
@@ -46,9 +90,9 @@ def route_by_status(captures: DataFrame) -> DataFrame:
     )
 
 
-def fetch_history(captures: DataFrame) -> DataFrame:
+def fetch_history(captures: Captures) -> DataFrame:
     """Per address: its current page if any, the best outcome so far, and its attempts."""
-    return captures.groupBy("url").agg(
+    return _fetches(captures).groupBy("url").agg(
         F.expr(f"max_by(page_id, {_LATEST}) FILTER (WHERE status = 200) AS page_id"),
         F.expr("CASE WHEN any(status = 200) THEN 'ok' WHEN any(status = 404) THEN 'missing' ELSE 'failed' END")
         .alias("outcome"),
@@ -58,7 +102,18 @@ def fetch_history(captures: DataFrame) -> DataFrame:
     )
 
 
-def attach_pages(worklist: DataFrame, captures: DataFrame) -> DataFrame:
+def attach_pages(worklist: DataFrame, captures: Captures) -> DataFrame:
     """Add the fetch history of each work-list ``url``; one that was never tried is ``uncaptured``."""
     attached = attach(worklist, fetch_history(captures), ["url"], "left")
     return attached.fillna({"outcome": "uncaptured", "attempts": 0})
+
+
+def _fetches(captures: Captures) -> DataFrame:
+    return captures.fetches if isinstance(captures, PageStore) else captures
+
+
+def _too_many_unwanted(candidates: DataFrame, page_ids: DataFrame) -> bool:
+    """Whether parsing the unwanted candidates costs more than shuffling all of them. Only ids are read."""
+    wanted = page_ids.selectExpr("page_id", "true AS is_wanted").distinct()
+    marked = candidates.select("page_id").join(wanted, "page_id", "left")
+    return marked.selectExpr(f"{_PARSING_COST} * count_if(is_wanted IS NULL) > count(*)").first()[0]

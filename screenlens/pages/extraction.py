@@ -13,6 +13,7 @@ from screenlens.functions.numbers import parse_range_end, parse_review_count
 from screenlens.functions.text import clean_field_text, trim_space
 from screenlens.functions.urls import absolute_url
 from screenlens.operators.columns import zip_by_position
+from screenlens.pages.captures import Pages, WantedPages
 from screenlens.pages.fields import locate_fields, raw_text, shown_text
 
 PROFILE_FIELDS = ["picture", "name", "birthday_raw", "birthplace"]
@@ -22,8 +23,11 @@ _SECTIONS = ["film", "tv"]
 _REVIEW_LISTS = {"headlines": "review_title", "bodies": "review_text", "authors": "review_author", "dates": "date_text"}
 
 
-def locate(pages: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def locate(pages: Pages, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The key columns and the named fields of each page, uncleaned."""
+    if isinstance(pages, WantedPages):
+        located = locate(pages.candidates, list(dict.fromkeys([*keys, "page_id"])), fields)
+        return located.join(pages.page_ids, "page_id", "left_semi").select(*keys, *fields)
     return locate_fields(pages.select(*keys, "page_kind", "html"), fields).drop("page_kind")
 
 
@@ -32,7 +36,7 @@ def link_target(link: str) -> Column:
     return absolute_url("url", F.nullif(link, F.lit("")))
 
 
-def extract_listing_names(pages: DataFrame) -> DataFrame:
+def extract_listing_names(pages: Pages) -> DataFrame:
     """One row per name on a listing page, in page order, with the page's rank range."""
     return (
         locate(pages, ["url"], ["names", "range_text"])
@@ -43,7 +47,7 @@ def extract_listing_names(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_profiles(pages: DataFrame, keys: Sequence[str] = ("url",), with_filmography: bool = False) -> DataFrame:
+def extract_profiles(pages: Pages, keys: Sequence[str] = ("url",), with_filmography: bool = False) -> DataFrame:
     """One row per profile page, with its cleaned fields; a missing one is null.
 
     ``with_filmography`` adds ``filmography``: section, place and cleaned cells of each film row and TV row.
@@ -69,12 +73,12 @@ def extract_profiles(pages: DataFrame, keys: Sequence[str] = ("url",), with_film
     return profiles.withColumn("filmography", filmography).drop(*_SECTIONS)
 
 
-def extract_filmography_rows(pages: DataFrame) -> DataFrame:
+def extract_filmography_rows(pages: Pages) -> DataFrame:
     """One row per row of a profile's film and TV tables, with the page's name and the array ``cells``."""
     return extract_profiles(pages, with_filmography=True).select("url", "name", F.inline("filmography"))
 
 
-def extract_reviews(pages: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
+def extract_reviews(pages: Pages, keys: Sequence[str] = ("url",)) -> DataFrame:
     """One row per review on a page that names its title.
 
     Headlines, bodies, authors and dates are four page-wide lists paired by place, so one missing element shifts
@@ -86,19 +90,19 @@ def extract_reviews(pages: DataFrame, keys: Sequence[str] = ("url",)) -> DataFra
     return zip_by_position(titled, columns).withColumns({name: shown_text(name) for name in columns})
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
+def extract_links(pages: Pages) -> DataFrame:
     """One row per page and kind of link that collection follows, with the address it leads to."""
     links = locate(pages, ["url"], LINK_KINDS).unpivot("url", LINK_KINDS, "link_kind", "target_url")
     return links.where("target_url != ''").withColumn("target_url", link_target("target_url"))
 
 
-def extract_search_hits(pages: DataFrame) -> DataFrame:
+def extract_search_hits(pages: Pages) -> DataFrame:
     """Rows for the title index: the title searched for, the person chosen, and each hit with its rank from 1.
 
     The title comes from the page's address. A page without it, such as the empty form, gives no rows.
     """
     searched = F.try_url_decode(F.regexp_extract("url", "[?&]title=([^&#]+)", 1))
-    result_pages = pages.withColumn("title", searched).where("title != ''")
+    result_pages = pages.transform(lambda rows: rows.withColumn("title", searched).where("title != ''"))
     results = locate(result_pages, ["url", "title"], ["person", "title_hits"])
     hits = results.selectExpr("*", "posexplode(title_hits) AS (pos, href)").where("href != ''")
     return hits.select(
@@ -109,7 +113,7 @@ def extract_search_hits(pages: DataFrame) -> DataFrame:
     )
 
 
-def review_page_coverage(pages: DataFrame) -> DataFrame:
+def review_page_coverage(pages: Pages) -> DataFrame:
     """Per reviews page: the reviews loaded, the number it advertises, and whether some are still missing."""
     return (
         locate(pages, ["url"], ["n_containers", "counter"])

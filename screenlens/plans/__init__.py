@@ -1,7 +1,7 @@
 """The runnable jobs. Each takes a session and the folder of input tables, and returns its result.
 
 A job that writes also takes ``output_dir``. Running it again on the same folder replaces the earlier output;
-without one it writes to a fresh folder under ``spark.checkpoint.dir``.
+without one it writes to a fresh folder under ``spark.screenlens.output.dir``.
 
 A module named ``*_sql`` states the results of its neighbour's jobs in plain DuckDB SQL, which the tests hold the
 jobs to.

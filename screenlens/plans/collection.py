@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlens.collection import activity, people, profiles, reviews, search
 from screenlens.operators.ordering import split_evenly
+from screenlens.plans.inputs import read_captures, read_title_index
 from screenlens.plans.pages import extract_listing_names, extract_search_hits
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
@@ -27,19 +28,22 @@ def profile_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profiles of the listed people. Writes ``profiles`` as CSV and the others to ``rejects``."""
-    run, folder = _profile_run(spark, data_dir, with_credits=False), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    run = _profile_run(spark, data_dir, folder, with_credits=False)
     write_table(run.rejected_people(), f"{folder}/rejects")
     return run.export_profiles(f"{folder}/profiles")
 
 
 def profiles_and_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The credits of the listed people. Writes ``credits`` and ``profiles`` as CSV, and ``rejects``."""
-    return _profile_run(spark, data_dir).export(output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return _profile_run(spark, data_dir, folder).export(folder)
 
 
 def split_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The people and table rows set aside, with reasons. Writes ``profiles``, ``credits`` and ``rejects``."""
-    run, folder = _profile_run(spark, data_dir), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    run = _profile_run(spark, data_dir, folder)
     write_table(run.profiles(), f"{folder}/profiles")
     write_table(run.credits(), f"{folder}/credits")
     return write_table(run.rejects(), f"{folder}/rejects")
@@ -71,7 +75,7 @@ def split_title_worklist(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog title's page on the review site, by exact title and first cast member."""
-    return search.resolve_titles(review_worklist(spark, data_dir), read_table(spark, data_dir, "title_index"))
+    return search.resolve_titles(review_worklist(spark, data_dir), read_title_index(spark, data_dir))
 
 
 def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +85,16 @@ def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Up to 250 reviews for each catalog title. Writes ``reviews`` as CSV, ``rejects`` and a ``report``."""
-    return _review_run(spark, data_dir).export(output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return _review_run(spark, data_dir, folder).export(folder)
 
 
 def reviews_from_search_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each catalog title's reviews by way of the captured search pages. Writes what ``review_dataset`` writes."""
-    titles, captures = read_tables(spark, data_dir, "titles", "captured_pages")
+    folder = output_folder(spark, output_dir)
+    titles, captures = read_table(spark, data_dir, "titles", folder), read_captures(spark, data_dir)
     run = reviews.ReviewRun(titles, extract_search_hits(spark, data_dir), captures)
-    run.export(output_folder(spark, output_dir))
+    run.export(folder)
     return run.reviews_by_title()
 
 
@@ -119,9 +125,11 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.distinct_reviewers(read_table(spark, data_dir, "reviews"))
 
 
-def _profile_run(spark: SparkSession, data_dir: str, with_credits: bool = True) -> profiles.ProfileRun:
-    return profiles.ProfileRun(*read_tables(spark, data_dir, "people", "captured_pages"), with_credits=with_credits)
+def _profile_run(spark: SparkSession, data_dir: str, folder: str, with_credits: bool = True) -> profiles.ProfileRun:
+    listed = read_table(spark, data_dir, "people", folder)
+    return profiles.ProfileRun(listed, read_captures(spark, data_dir), with_credits=with_credits)
 
 
-def _review_run(spark: SparkSession, data_dir: str) -> reviews.ReviewRun:
-    return reviews.ReviewRun(*read_tables(spark, data_dir, "titles", "title_index", "captured_pages"))
+def _review_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> reviews.ReviewRun:
+    titles = read_table(spark, data_dir, "titles", folder)
+    return reviews.ReviewRun(titles, read_title_index(spark, data_dir), read_captures(spark, data_dir))

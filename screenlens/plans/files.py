@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlens.catalog.works import title_catalog
 from screenlens.collection.profiles import ProfileRun
+from screenlens.collection.reviews import ShardedReviewRun
 from screenlens.functions.text import first_item
 from screenlens.functions.urls import profile_url
 from screenlens.operators import ordering
 from screenlens.operators.columns import fill_missing
 from screenlens.operators.partitions import spread
-from screenlens.plans.inputs import read_lexicon
+from screenlens.plans.inputs import read_captures, read_lexicon, read_title_index
 from screenlens.sentiment.labelling import export_labelled, label_reviews
 from screenlens.sources import archive, csv_files, layouts
 from screenlens.sources.tables import read_table, write_table
@@ -71,7 +72,7 @@ def profiles_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     listed = csv_files.raw_columns(_quarantined(spark, data_dir, "people", folder), layouts.PEOPLE, ["actors"])
     people = write_table(ordering.number_rows(listed, ["file_path", "pos"], "seq"), f"{folder}/worklist")
-    run = ProfileRun(people, read_table(spark, data_dir, "captured_pages"))
+    run = ProfileRun(people, read_captures(spark, data_dir))
     run.export(folder, layouts.DATED_PROFILES)
     profiles = run.numbered_profiles.join(run.credit_counts(), "person_seq")
     return profiles.join(people.withColumnRenamed("seq", "person_seq"), "person_seq").selectExpr(
@@ -79,6 +80,17 @@ def profiles_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def reviews_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each row of the saved work-list shards yields, with running totals. Writes each shard's ``reviews`` as CSV.
+
+    The shards are read as raw text. Unsound files and records go to ``quarantine``, titles without reviews to
+    ``rejects``, and each shard's totals to ``report``.
+    """
+    folder = output_folder(spark, output_dir)
+    listed = csv_files.raw_columns(_quarantined(spark, data_dir, "titles", folder), layouts.TITLES, ["Title", "Cast"])
+    return ShardedReviewRun(listed, read_title_index(spark, data_dir), read_captures(spark, data_dir)).export(folder)
+
+
 def title_catalog_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The catalog of the saved credit files, as read back. Writes ``titles`` as CSV, and ``quarantine``."""
     folder = output_folder(spark, output_dir)

@@ -2,13 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenlens.collection.search import SearchIndex, TitleIndex
 from screenlens.operators.partitions import spread
-from screenlens.pages.captures import current_pages
+from screenlens.pages.captures import Captures, WantedPages, current_pages
+from screenlens.pages.store import PageStore
 from screenlens.sentiment.lexicon import Lexicon
+from screenlens.sources.prepared import PREPARED_DIR_SETTING, prepared_copy
 from screenlens.sources.tables import read_table
 
 
-def read_current_pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+def read_captures(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Captures:
+    """The captures: as a page store if the caller or the session names a folder for prepared copies."""
+    if root := prepared_dir or spark.conf.get(PREPARED_DIR_SETTING, None):
+        return PageStore.open(spark, prepared_copy(spark, data_dir, "captured_pages", root, PageStore.write))
+    return read_table(spark, data_dir, "captured_pages")
+
+
+def read_title_index(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> TitleIndex:
+    """The search hits: as a bucketed index if the caller or the session names a folder for prepared copies."""
+    if root := prepared_dir or spark.conf.get(PREPARED_DIR_SETTING, None):
+        return SearchIndex.open(spark, prepared_copy(spark, data_dir, "title_index", root, SearchIndex.write))
+    return read_table(spark, data_dir, "title_index")
+
+
+def read_current_pages(spark: SparkSession, data_dir: str, *kinds: str) -> WantedPages:
     """The latest successful capture of each address, for the given kinds of page."""
     return current_pages(read_table(spark, data_dir, "captured_pages"), *kinds)
 

@@ -1,12 +1,17 @@
 """The input tables and their declared schemas. ``seq`` is always a table's saved row order."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from screenlens.functions.dates import parse_iso_date, parse_review_date
+from screenlens.functions.text import is_present
 from screenlens.operators.ordering import number_rows
 from screenlens.sentiment.word_list import read_word_list
 from screenlens.sources import layouts
-from screenlens.sources.csv_files import read_csv_table
-from screenlens.sources.workspace import exists
+from screenlens.sources.csv_files import raw_columns, scan_records, sound_rows, unsound_records
+from screenlens.sources.workspace import checkpoint, exists, output_folder
 
 SCHEMAS = {
     "captured_pages": (
@@ -44,19 +49,20 @@ CSV_LAYOUTS = {
     "casual_reviews": layouts.REVIEWS,
 }
 
+# Work lists are read as raw text: "None" is a title, and "nan" a slug, like any other.
+_WORK_LISTS = {"people", "titles"}
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
 
     Where that is missing, the sound records of ``<name>.csv`` stand in for it, numbered in file order, and so does
-    a word list ``lexicon.txt`` for the lexicon.
+    a word list ``lexicon.txt`` for the lexicon. If any records are left out, or lose a date that cannot be read, they
+    are saved in ``quarantine/<name>`` under ``output_dir`` or a fresh output folder, and a warning says where.
     """
     stem = f"{data_dir}/{name}"
     if name in CSV_LAYOUTS and exists(spark, f"{stem}.csv") and not exists(spark, f"{stem}.parquet"):
-        rows = read_csv_table(spark, f"{stem}.csv", CSV_LAYOUTS[name]).withColumnRenamed("seq", "place")
-        declared = map(str.split, SCHEMAS[name].split(", "))
-        typed = [f"try_cast({column} AS {kind}) AS {column}" for column, kind in declared]
-        return number_rows(rows, ["place"], "seq").selectExpr(*typed)
+        return _read_csv(spark, f"{stem}.csv", name, output_dir)
     if name == "lexicon" and exists(spark, f"{stem}.txt") and not exists(spark, f"{stem}.parquet"):
         return read_word_list(spark, f"{stem}.txt")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
@@ -76,3 +82,25 @@ def write_table(rows: DataFrame, folder: str, **options: str) -> DataFrame:
 def write_report(figures: DataFrame, folder: str) -> None:
     """Save a run's summary figures as JSON lines, in place of the folder's earlier report."""
     figures.write.mode("overwrite").json(folder, ignoreNullFields=False)
+
+
+def _read_csv(spark: SparkSession, location: str, name: str, output_dir: str | None) -> DataFrame:
+    layout = CSV_LAYOUTS[name]
+    columns = layouts.data_columns(layout)
+    records = checkpoint(scan_records(spark, location, layout))
+    set_aside = unsound_records(records)
+    if name in _WORK_LISTS:
+        rows = raw_columns(records, layout, [layout[column] for column in columns])
+    else:
+        rows = sound_rows(records, layout)
+    if "review_date" in layout:
+        day = F.coalesce(parse_iso_date("review_date"), parse_review_date("review_date"))
+        undated = records.where("verdict = 'sound'").where(is_present(F.col("review_date")) & F.isnull(day))
+        set_aside = set_aside.unionByName(undated.withColumn("verdict", F.lit("bad_date")).drop("pos"))
+        rows = rows.withColumn("review_date", day)
+    is_damaged = not set_aside.isEmpty()
+    if is_damaged or output_dir:
+        write_table(set_aside, quarantine := f"{output_folder(spark, output_dir)}/quarantine/{name}")
+    if is_damaged:
+        logging.getLogger(__name__).warning("Some records of %s cannot be read; see %s", location, quarantine)
+    return number_rows(rows, ["file_path", "pos"], "seq").select(F.col("seq").cast("long"), *columns)

@@ -1,11 +1,13 @@
 """The shared folder where intermediate results are kept, so that losing an executor loses no work."""
 
 import io
+import json
 import logging
 import re
 import tempfile
 import uuid
 import zipfile
+from contextlib import closing
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
     if named := spark.conf.get("spark.checkpoint.dir", None):
-        filesystem, path = _hadoop_path(spark, named)
-        if not in_use.startswith(f"{filesystem.makeQualified(path).toString()}/"):
+        if not in_use.startswith(f"{qualified_path(spark, named)}/"):
             context.setCheckpointDir(named)
     elif not in_use:
         if not _on_one_machine(spark):
@@ -64,10 +65,7 @@ def share_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     location = f"{shared_folder(spark)}/{_LIBRARY_ARCHIVE}"
-    filesystem, path = _hadoop_path(spark, location)
-    file = filesystem.create(path)
-    file.write(packed.getvalue())
-    file.close()
+    _write_bytes(spark, location, packed.getvalue())
     spark.sparkContext.addPyFile(location)
 
 
@@ -132,6 +130,27 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.isDirectory(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    filesystem, path = _hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
+def publish(spark: SparkSession, unfinished: str, location: str) -> None:
+    """Move what has just been written to its place, so that it appears whole. What is there already stays."""
+    filesystem, source = _hadoop_path(spark, unfinished)
+    target = _hadoop_path(spark, location)[1]
+    filesystem.mkdirs(target.getParent())
+    if not (filesystem.exists(target) or filesystem.rename(source, target)):
+        raise OSError(f"Could not move {unfinished} to {location}.")
+
+
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The absolute path, with its file system."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The full address of a folder as Spark understands it, for libraries with another default file system."""
     filesystem, path = _hadoop_path(spark, folder)
@@ -144,12 +163,35 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     filesystem.create(marker).close()
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has been marked as finished."""
+    return exists(spark, f"{folder}/{_FINISHED_MARKER}")
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that are marked as finished."""
     filesystem, markers = _hadoop_path(spark, f"{folder}/*/{_FINISHED_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or [])
 
 
+def write_json(spark: SparkSession, location: str, values: dict) -> None:
+    """Save a few values as one JSON line, without starting a Spark job."""
+    _write_bytes(spark, location, f"{json.dumps(values)}\n".encode())
+
+
+def read_json(spark: SparkSession, location: str) -> dict:
+    """The values that ``write_json`` saved."""
+    filesystem, path = _hadoop_path(spark, location)
+    with closing(filesystem.open(path)) as file:
+        return json.loads(file.readAllBytes())
+
+
+def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    filesystem, path = _hadoop_path(spark, location)
+    with closing(filesystem.create(path)) as file:
+        file.write(content)
+
+
 def _output_root(spark: SparkSession) -> str:
     default = tempfile.gettempdir() if _on_one_machine(spark) else spark.conf.get("spark.sql.warehouse.dir")
     return spark.conf.get("spark.screenlens.output.dir", default)
