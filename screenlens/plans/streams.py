@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlens.plans.inputs import read_lexicon
 from screenlens.sources.workspace import output_folder
-from screenlens.streaming.catalog import TitleCatalog
+from screenlens.streaming.catalog import FirstCredits, TitleCatalog
 from screenlens.streaming.crawl import BlockEpisodes, CrawlHealth, ReviewFetchLag
-from screenlens.streaming.pages import ProfileCredits, ReviewIngestion
+from screenlens.streaming.pages import ProfileCredits, ReviewExport, ReviewIngestion
 from screenlens.streaming.sentiment import ReviewSentiment, WeeklySentiment
 
 
@@ -18,11 +18,28 @@ def ingest_incremental(spark: SparkSession, data_dir: str, output_dir: str | Non
     return ReviewIngestion(spark, output_folder(spark, output_dir)).backfill(data_dir)
 
 
+def ingest_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``ingest_incremental``, and report the pages read and reviews produced in each batch and so far."""
+    ingestion = ReviewIngestion(spark, output_folder(spark, output_dir))
+    ingestion.backfill(data_dir)
+    return ingestion.totals()
+
+
+def stream_review_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the CSV data set ``reviews`` and the daily totals of pages and reviews current as captures arrive."""
+    return ReviewExport(spark, output_folder(spark, output_dir)).backfill(data_dir)
+
+
 def stream_profile_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each profile's credits current as newer captures of it arrive."""
     return ProfileCredits(spark, output_folder(spark, output_dir)).backfill(data_dir)
 
 
+def stream_first_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each person's first credit in each work as credits arrive, in whatever order."""
+    return FirstCredits(spark, output_folder(spark, output_dir)).backfill(data_dir)
+
+
 def stream_title_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the title catalog current as credits arrive."""
     return TitleCatalog(spark, output_folder(spark, output_dir)).backfill(data_dir)

@@ -6,24 +6,16 @@ earlier table readable, and repeating a finished change does nothing. There is o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from screenlens.operators.groups import keep_last
-from screenlens.operators.joins import attach
 from screenlens.operators.merge import merge_rows
-from screenlens.sources.workspace import checkpoint, finished_subfolders, mark_finished
+from screenlens.sources.workspace import checkpoint, finished_subfolders, make_folder, mark_finished, publish
 
 _VERSION = "table_version"
 _SNAPSHOT = "-snapshot"
 
-# Rows that will be looked up are sorted by a hash bucket and written in short Parquet pages. A look-up pushes its
-# buckets into the scan, which then skips all other pages.
-_BUCKET = "lookup_bucket"
-_N_BUCKETS = 1 << 14
-_ROWS_PER_PAGE = 1000
-
 
 class AppendedTable:
     """A table that grows by batches, each added exactly once."""
@@ -54,8 +46,7 @@ class AppendedTable:
         return rows
 
     def _commit(self, rows: DataFrame, step: str) -> None:
-        writer = rows.write.mode("overwrite").option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-        writer.parquet(f"{self._folder}/{step}")
+        rows.write.mode("overwrite").parquet(f"{self._folder}/{step}")
         mark_finished(self._spark, f"{self._folder}/{step}")
 
     def _live_steps(self) -> list[str]:
@@ -63,11 +54,10 @@ class AppendedTable:
         last_snapshot = max((step for step in steps if step.endswith(_SNAPSHOT)), default="")
         return [step for step in steps if step >= last_snapshot]
 
-    def _scan(self, steps: Sequence[str], condition: str = "true") -> DataFrame:
-        schema = StructType(list(self._schema)).add(_VERSION, "long").add(_BUCKET, "integer")
+    def _scan(self, steps: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(_VERSION, "long")
         folders = [f"{self._folder}/{step}" for step in steps]
-        rows = self._spark.read.schema(schema).parquet(*folders) if steps else self._spark.createDataFrame([], schema)
-        return rows.where(condition).drop(_BUCKET)
+        return self._spark.read.schema(schema).parquet(*folders) if steps else self._spark.createDataFrame([], schema)
 
 
 class KeyedTable(AppendedTable):
@@ -77,8 +67,6 @@ class KeyedTable(AppendedTable):
     key's rows, the one with the greatest ``precedence`` (SQL expressions) counts, then the one written last.
     After ``max_steps`` changes the next is saved as a snapshot of the whole table, which keeps reads short;
     the folders before the newest snapshot are never read again and may be left to expire.
-
-    ``lookup`` names the columns by which ``look_up`` finds rows. They must depend on the key alone.
     """
 
     def __init__(
@@ -89,20 +77,11 @@ class KeyedTable(AppendedTable):
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         max_steps: int = 32,
-        lookup: Sequence[str] = (),
     ):
         super().__init__(spark, folder, schema)
         self._keys = list(keys)
         self._precedence = [*precedence, _VERSION]
         self._max_steps = max_steps
-        self._lookup = list(lookup)
-
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a wanted row in the look-up columns. Only their buckets are read."""
-        wanted = wanted.select(*(F.col(name).cast(self._schema[name].dataType) for name in self._lookup)).distinct()
-        buckets = [-1, *wanted.select(F.collect_set(self._bucket())).first()[0]]
-        nearby = self._scan(self._live_steps(), f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
-        return self._current(attach(nearby, wanted, self._lookup, "left_semi")).drop(_VERSION)
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Write the incoming rows that are new or differ; returns the whole table with ``merge_action``."""
@@ -114,19 +93,33 @@ class KeyedTable(AppendedTable):
         steps = self._live_steps()
         if len(steps) >= self._max_steps:
             rows, step = self._current(self._scan(steps).unionByName(rows)), step + _SNAPSHOT
-        if self._lookup:
-            rows = rows.withColumn(_BUCKET, self._bucket())
-            rows = rows.repartitionByRange(_BUCKET, *self._keys) if step.endswith(_SNAPSHOT) else rows
-            rows = rows.sortWithinPartitions(_BUCKET)
         super()._commit(rows, step)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self._lookup), F.lit(_N_BUCKETS))
-
     def _current(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self._keys, self._precedence)
 
 
+class Feed:
+    """The rows that one stream hands to the next. A batch appears in the folder whole, and only once."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark = spark
+        self._folder = folder
+        self.schema = StructType.fromDDL(schema)
+
+    def open(self) -> str:
+        """The folder for the next stream to watch."""
+        make_folder(self._spark, f"{self._folder}/batches")
+        return f"{self._folder}/batches"
+
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Hand on a batch. One that is repeated after a stop is computed, for its stream's state, but not added."""
+        unfinished = f"{self._folder}/unfinished"
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(unfinished)
+        mark_finished(self._spark, unfinished)
+        publish(self._spark, unfinished, f"{self._folder}/batches/{_step_name(batch_no)}")
+
+
 def load_and_merge(folder: str, stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge into the keyed table in the folder, which starts out as ``stored`` if it does not exist yet."""
     table = KeyedTable(stored.sparkSession, folder, stored.schema, keys)

@@ -1,5 +1,5 @@
 """Streams that keep result tables current as Parquet files arrive in an inbox folder.
 
 None of them sets a watermark: rows may arrive days or years late, and every one of them counts. What they keep
-is either bounded by the calendar or lives in stored tables rather than in memory.
+is either bounded by the calendar or lies on disk, in stored tables or Spark's keyed state, rather than in memory.
 """

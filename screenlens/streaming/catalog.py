@@ -1,4 +1,4 @@
-"""A title catalog that follows arriving credits."""
+"""The first credits and the title catalog, kept current as credits arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,59 +7,73 @@ from pyspark.sql.streaming import DataStreamWriter
 from screenlens.catalog.works import CATALOG_COLUMNS, WORK, cut_to_single_values, first_credits
 from screenlens.collection.credits import CREDIT_COLUMNS
 from screenlens.functions.text import LIST_SEPARATOR
+from screenlens.operators.columns import fill_missing
 from screenlens.operators.groups import concat_by_group
-from screenlens.operators.joins import attach
 from screenlens.sources.stored_tables import KeyedTable
 from screenlens.sources.tables import SCHEMAS
-from screenlens.sources.workspace import checkpoint
-from screenlens.streaming.job import StreamJob
+from screenlens.streaming.first_rows import FirstRowStream
+from screenlens.streaming.job import updates_into
 
 # A work's lists are stored in blocks, each for a stretch of 2 ** BLOCK_BITS values of ``seq``.
-BLOCK_BITS = 16
+BLOCK_BITS = 12
 
-_MEMBER = [*WORK, "person"]
-_BLOCK = [*WORK, "block"]
-_ENTRY = ["seq", "person", "role_name", "audience_score", "release_year"]
-_BLOCK_SCHEMA = (
-    f"{SCHEMAS['titles']}, block BIGINT, entries ARRAY<STRUCT<seq: BIGINT, person: STRING, role_name: STRING, "
-    "audience_score: STRING, release_year: STRING>>"
-)
 
+class _CreditStream(FirstRowStream):
+    table = "credits"
+    columns = ["seq", *CREDIT_COLUMNS]
+    keys = [*WORK, "person"]
+    row_schema = SCHEMAS["credits"]
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return fill_missing(batch)
+
+
+class FirstCredits(_CreditStream):
+    """Keeps each person's first credit in each work."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._credits = KeyedTable(spark, f"{folder}/credits", self.row_schema, self.keys, ["~seq"])
+
+    def results_writer(self, changes: DataFrame) -> DataStreamWriter:
+        return changes.where("change = 1").writeStream.foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return self._credits.read()
+
+    def _store(self, credits: DataFrame, batch_no: int) -> None:
+        self._credits.write(first_credits(credits), batch_no)
 
-class TitleCatalog(StreamJob):
+
+class TitleCatalog(_CreditStream):
     """Keeps each work's cast and role lists as finished blocks, and redoes only the blocks that a batch touches.
 
     A person's credit with the lowest ``seq`` counts, not the first to arrive. So a late credit takes its proper place
-    in one block, and the credit that it displaces leaves another.
+    in one block, and the credit that it displaces leaves another. A block's state is the credits that came and went.
     """
 
-    table = "credits"
-    columns = ["seq", *CREDIT_COLUMNS]
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._credits = KeyedTable(spark, f"{folder}/credits", SCHEMAS["credits"], ["seq"], lookup=_MEMBER)
-        self._blocks = KeyedTable(spark, f"{folder}/works", _BLOCK_SCHEMA, _BLOCK, lookup=_BLOCK)
+        self._blocks = KeyedTable(spark, f"{folder}/works", f"{SCHEMAS['titles']}, block BIGINT", [*WORK, "block"])
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._store)
+    def results_writer(self, changes: DataFrame) -> DataStreamWriter:
+        entry = "struct(seq, person, role_name, audience_score, release_year)"
+        blocks = changes.groupBy(*WORK, F.shiftright("seq", BLOCK_BITS).alias("block")).agg(
+            F.expr(f"collect_list(if(change = 1, {entry}, NULL)) AS came"),
+            F.expr("collect_list(if(change = -1, seq, NULL)) AS went"),
+        )
+        entries = F.expr("sort_array(filter(came, credit -> NOT array_contains(went, credit.seq)))")
+        joined = blocks.withColumn("entries", entries).selectExpr(
+            *WORK,
+            "block",
+            *(f"get(entries, 0).{name} AS {name}" for name in ("seq", "audience_score", "release_year")),
+            f"array_join(entries.person, '{LIST_SEPARATOR}') AS cast_list",
+            f"array_join(entries.role_name, '{LIST_SEPARATOR}') AS role_list",
+        )
+        return updates_into(self._blocks, joined)
 
     def result(self) -> DataFrame:
         lists = {name: name for name in ("cast_list", "role_list")}
         blocks = self._blocks.read().where("seq IS NOT NULL")
         works = concat_by_group(blocks, WORK, "seq", lists, ["audience_score", "release_year"])
         return cut_to_single_values(works).selectExpr("seq AS first_seq", *CATALOG_COLUMNS)
-
-    def _store(self, credits: DataFrame, batch_no: int) -> None:
-        added = self._credits.write(first_credits(credits), batch_no)
-        rivals = checkpoint(self._credits.look_up(added).withColumn("block", F.shiftright("seq", BLOCK_BITS)))
-        stored = self._blocks.look_up(rivals).select(*_BLOCK, F.inline("entries"))
-        members = attach(stored, rivals.select(*_MEMBER), _MEMBER, "left_anti").unionByName(first_credits(rivals))
-        filled = members.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("entries"))
-        blocks = rivals.select(*_BLOCK).distinct().join(filled, _BLOCK, "left").selectExpr(
-            "*",
-            *(f"entries[0].{name} AS {name}" for name in ("seq", "audience_score", "release_year")),
-            f"array_join(entries.person, '{LIST_SEPARATOR}') AS cast_list",
-            f"array_join(entries.role_name, '{LIST_SEPARATOR}') AS role_list",
-        )
-        self._blocks.write(blocks, batch_no)

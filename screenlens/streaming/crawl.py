@@ -9,13 +9,18 @@ from screenlens.functions.urls import host_of
 from screenlens.operators.joins import attach
 from screenlens.pages.captures import CAPTURE_ORDER, OUTCOME
 from screenlens.sources.stored_tables import KeyedTable
-from screenlens.streaming.job import StreamJob
+from screenlens.sources.workspace import checkpoint, exists
+from screenlens.streaming.job import StreamJob, updates_into
 
 # How long the collector pauses when a site refuses it, and how long it may take from a title to its reviews.
 PAUSE_MINUTES = 10
 MAX_LAG_MINUTES = 10
 
 _MAX_LAG = MAX_LAG_MINUTES * MICROS_PER_MINUTE
+_DAY = 24 * 60 * MICROS_PER_MINUTE
+
+# Short Parquet pages let a scan skip the slots of a day that it does not want.
+_ROWS_PER_PAGE = 1000
 
 
 class CrawlHealth(StreamJob):
@@ -33,7 +38,7 @@ class CrawlHealth(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         counts = [F.expr(f"count_if({OUTCOME} = '{name}') AS n_{name}") for name in ("ok", "missing", "failed")]
         hours = arrivals.groupBy(host_of("url").alias("host"), slot_start("fetched_at", 60).alias("hour_start"))
-        return _updates_into(self._hours, hours.agg(*counts))
+        return updates_into(self._hours, hours.agg(*counts))
 
     def result(self) -> DataFrame:
         return self._hours.read().selectExpr("*", "n_failed / (n_ok + n_missing + n_failed) AS failure_share")
@@ -67,7 +72,7 @@ class BlockEpisodes(StreamJob):
             F.expr("count(*) AS n_failures"),
             F.expr("count_if(status = 429) AS n_rate_limited"),
         )
-        return _updates_into(self._slots, slots)
+        return updates_into(self._slots, slots)
 
     def result(self) -> DataFrame:
         by_slot = Window.partitionBy("host").orderBy("slot")
@@ -90,19 +95,19 @@ class BlockEpisodes(StreamJob):
 class ReviewFetchLag(StreamJob):
     """Matches each title capture with the next capture of its reviews page, whichever of them arrives first.
 
-    Both kinds of fetch are stored. Each batch matches again only the clock slots of an address that it can affect.
+    Both kinds of fetch are stored, in a folder per day and sorted by clock slot. A batch opens only the days that it
+    bears on, pushes its slots into the scan, and matches again only the addresses that it can affect.
     """
 
     table = "captured_pages"
     columns = ["page_id", "url", "status", "page_kind", "fetched_at"]
     wanted = "status = 200 AND page_kind IN ('title', 'reviews')"
 
+    _FETCH = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fetch = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
-        lag = f"{fetch}, reviews_page_id BIGINT, lag_micros BIGINT"
-        slotted = f"{fetch}, is_title BOOLEAN, slot BIGINT"
-        self._fetches = KeyedTable(spark, f"{folder}/fetches", slotted, ["page_id"], lookup=["url", "slot"])
+        lag = f"{self._FETCH}, reviews_page_id BIGINT, lag_micros BIGINT"
         self._lags = KeyedTable(spark, f"{folder}/lags", lag, ["page_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -116,12 +121,33 @@ class ReviewFetchLag(StreamJob):
     def result(self) -> DataFrame:
         return self._lags.read()
 
-    def _store(self, fetches: DataFrame, batch_no: int) -> None:
-        affected = self._fetches.write(fetches, batch_no).select("url", _slots_served()).distinct()
-        nearby = self._fetches.look_up(affected.selectExpr("url", f"explode(array(slot, slot + {_MAX_LAG})) AS slot"))
+    def fetches_in(self, slots: set[int]) -> DataFrame:
+        """The stored fetches of the clock slots that start at these microseconds; one at least must have any."""
+        folder = f"{self.folder}/fetches"
+        days = [f"{folder}/day={day}" for day in {slot // _DAY for slot in slots}]
+        reader = self.spark.read.schema(f"{self._FETCH}, is_title BOOLEAN, slot BIGINT").option("basePath", folder)
+        stored = reader.parquet(*(day for day in days if exists(self.spark, day))).drop("day", "batch")
+        return stored.where(f"slot IN ({', '.join(f'{slot}L' for slot in slots)})")
+
+    def _store(self, batch: DataFrame, batch_no: int) -> None:
+        fetches = checkpoint(batch)
+        affected = fetches.select("url", _slots_served()).distinct()
+        wanted = affected.selectExpr("url", f"explode(array(slot, slot + {_MAX_LAG})) AS slot")
+        # The calendar bounds the number of slots.
+        if not (slots := set(wanted.select(F.collect_set("slot")).first()[0])):
+            return
+        self._add_fetches(fetches, batch_no)
+        nearby = checkpoint(attach(self.fetches_in(slots), wanted, ["url", "slot"], "left_semi"))
         lags = match_review_fetches(nearby.drop("slot")).withColumn("slot", _own_slot())
         self._lags.write(attach(lags, affected, ["url", "slot"], "left_semi"), batch_no)
 
+    def _add_fetches(self, fetches: DataFrame, batch_no: int) -> None:
+        """Each batch has its own folder within a day, so a repeated batch only replaces itself."""
+        dated = fetches.selectExpr("*", f"(slot - pmod(slot, {_DAY})) DIV {_DAY} AS day", f"{batch_no} AS batch")
+        writer = dated.hint("rebalance", "day").sortWithinPartitions("day", "batch", "slot").write
+        options = {"partitionOverwriteMode": "dynamic", "parquet.page.row.count.limit": _ROWS_PER_PAGE}
+        writer.options(**options).parquet(f"{self.folder}/fetches", "overwrite", partitionBy=["day", "batch"])
+
 
 def match_review_fetches(fetches: DataFrame) -> DataFrame:
     """For each title fetch, the earliest reviews fetch of its ``url`` within the allowed lag, if any.
@@ -150,15 +176,3 @@ def _slots_served() -> Column:
     """A row for each ``slot`` whose title fetches a fetch bears on."""
     own = _own_slot()
     return F.explode(F.when(F.col("is_title"), F.array(own)).otherwise(F.array(own, own - _MAX_LAG))).alias("slot")
-
-
-def _updates_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
-    """Store the rows of a streaming aggregate that each batch changes."""
-
-    def store(changed: DataFrame, batch_no: int) -> None:
-        if batch_no < table.next_version():
-            # The table got this batch just before a stop. It must still be computed, or the state would lack it.
-            changed.write.mode("append").format("noop").save()
-        table.write(changed, batch_no)
-
-    return aggregated.writeStream.outputMode("update").foreachBatch(store)

@@ -2,21 +2,59 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from screenlens.operators.partitions import spread
+from screenlens.sources.stored_tables import KeyedTable
 from screenlens.sources.tables import SCHEMAS, read_table
 from screenlens.sources.workspace import is_folder
 
 # A batch takes whole files up to this size for each core, so that a failure repeats a few minutes of work at most.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# State that grows with the data lies on the executors' disks, and a batch saves only the entries that it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass
+class RunningStream:
+    """The ``queries`` of one run, each feeding the next, under the controls of a single ``StreamingQuery``."""
+
+    queries: list[StreamingQuery] = field(default_factory=list)
+    at_end: Callable[[], None] = lambda: None
+
+    def awaitTermination(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has arrived so far has gone through every query."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries. Finished batches are kept."""
+        for query in self.queries:
+            query.stop()
+        self.at_end()
+
 
 class StreamJob(ABC):
     """A stream whose progress and tables all lie under one folder. Another instance on that folder resumes it."""
@@ -43,22 +81,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def later_writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
+        """Further queries by name, each of which reads what the one before it writes."""
+        yield from ()
+
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None, file_names: str = "*"
-    ) -> StreamingQuery:
+    ) -> RunningStream:
         """Process the inbox's new files and stop, or with ``every='5 minutes'`` keep looking for more.
 
-        ``file_names`` is a glob. No file is too old to count.
+        ``file_names`` is a glob. No file is too old to count. Without ``every``, each query of a stream that has
+        several waits for the one before it to end, so only the last is still running when this returns.
         """
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(
-            recursiveFileLookup=True, pathGlobFilter=file_names, maxFileAge="36500d", **bound
-        )
-        writer = self.writer(reader.parquet(inbox).where(self.wanted).select(*self.columns))
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _shuffle_partitions(self.spark, self.n_state_partitions) if self.n_state_partitions else nullcontext():
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        arrivals = read_arriving(self.spark, inbox, SCHEMAS[self.table], files_per_batch, file_names)
+        writers = {"progress": self.writer(arrivals.where(self.wanted).select(*self.columns))}
+        writers |= {f"progress_of_{name}": writer for name, writer in self.later_writers()}
+        small_state = self.n_state_partitions and {"spark.sql.shuffle.partitions": str(self.n_state_partitions)}
+        running = RunningStream()
+        for progress, writer in writers.items():
+            if not every:
+                running.awaitTermination()
+            timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+            with _settings(self.spark, small_state or _LARGE_STATE):
+                running.queries.append(timed.start(checkpointLocation=f"{self.folder}/{progress}"))
+        return running
 
     def backfill(self, data_dir: str) -> DataFrame:
         """Bring the stream up to date with the stored table, and return the result. Run it again when the table grows.
@@ -88,13 +134,39 @@ class StreamJob(ABC):
         return self.spark.read.schema(SCHEMAS[self.table]).parquet(folder, recursiveFileLookup=True)
 
 
+def read_arriving(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None, names: str = "*"
+) -> DataFrame:
+    """The Parquet files that appear under a folder, as a stream whose batches have a bounded size."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=names, maxFileAge="36500d", **bound)
+    return reader.schema(schema).parquet(folder)
+
+
+def updates_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
+    """Store the rows of a streaming aggregate that each batch changes."""
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        if batch_no < table.next_version():
+            # The table got this batch just before a stop. It must still be computed, or the state would lack it.
+            changed.write.mode("append").format("noop").save()
+        table.write(changed, batch_no)
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(store)
+
+
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and offers no other way to choose this one."""
-    setting = "spark.sql.shuffle.partitions"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, n_partitions)
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and offers no other way to choose these."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, earlier)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

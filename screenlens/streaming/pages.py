@@ -1,21 +1,30 @@
 """Streams that extract reviews and credits from arriving pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from screenlens.collection.credits import credits_from_cells
 from screenlens.collection.reviews import reviews_from_pages
+from screenlens.functions.dates import utc_date
 from screenlens.pages.captures import CAPTURE_ORDER, current_pages, usable_captures
 from screenlens.pages.extraction import PROFILE_FIELDS, extract_profiles
-from screenlens.sources.stored_tables import KeyedTable
-from screenlens.streaming.job import StreamJob
+from screenlens.sources import layouts
+from screenlens.sources.csv_files import write_csv
+from screenlens.sources.stored_tables import AppendedTable, KeyedTable
+from screenlens.sources.tables import SCHEMAS
+from screenlens.sources.workspace import Scratch, publish
+from screenlens.streaming.figures import BatchFigures
+from screenlens.streaming.job import RunningStream, StreamJob
 
 _PAGE_COLUMNS = ["page_id", "url", "status", "html", "page_kind", "fetched_at"]
 
 
 class ReviewIngestion(StreamJob):
-    """Appends the reviews of every arriving reviews page to a table. The file sink adds each batch exactly once."""
+    """Appends the reviews of every arriving reviews page to a table. The file sink adds each batch exactly once.
+
+    The pages read and the reviews produced are counted on their way, without a second pass, and kept in ``totals``.
+    """
 
     table = "captured_pages"
     columns = _PAGE_COLUMNS
@@ -27,12 +36,84 @@ class ReviewIngestion(StreamJob):
     )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        reviews = reviews_from_pages(usable_captures(arrivals, "reviews"), ["page_id"])
-        return reviews.writeStream.format("parquet").option("path", f"{self.folder}/reviews")
+        figures = self._figures()
+        pages = figures.counted(usable_captures(arrivals, "reviews"), "pages_read")
+        reviews = figures.counted(reviews_from_pages(pages, ["page_id"]), "reviews_produced")
+        writer = reviews.writeStream.queryName(figures.query_name)
+        return writer.format("parquet").option("path", f"{self.folder}/reviews")
+
+    def start(
+        self, inbox: str, every: str | None = None, files_per_batch: int | None = None, file_names: str = "*"
+    ) -> RunningStream:
+        self.spark.streams.addListener(figures := self._figures())
+        try:
+            return RunningStream(super().start(inbox, every, files_per_batch, file_names).queries, figures.wait_for_end)
+        except Exception:
+            self.spark.streams.removeListener(figures)
+            raise
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/reviews")
 
+    def totals(self) -> DataFrame:
+        """The pages read and reviews produced in each finished batch and so far. It can be read during a run."""
+        return self._figures().read(self._count_again).select(
+            "*", _so_far("pages_read", "batch_no", "pages"), _so_far("reviews_produced", "batch_no", "reviews")
+        )
+
+    def _figures(self) -> BatchFigures:
+        names = ["pages_read", "reviews_produced"]
+        return BatchFigures(self.spark, f"{self.folder}/totals", f"{self.folder}/progress", names)
+
+    def _count_again(self, files: list[str]) -> dict[str, int]:
+        pages = usable_captures(self.spark.read.schema(SCHEMAS[self.table]).parquet(*files), "reviews")
+        return {"pages_read": pages.count(), "reviews_produced": reviews_from_pages(pages, ["page_id"]).count()}
+
+
+class ReviewExport(StreamJob):
+    """Adds the reviews of each batch to the CSV data set ``reviews``, and keeps totals by day of fetch.
+
+    A batch's files appear together in a folder of their own, so other tools can read the data set at any time. Its
+    totals are stored after that, and a batch that is repeated after a stop adds only what is still missing.
+    """
+
+    table = "captured_pages"
+    columns = _PAGE_COLUMNS
+    wanted = "page_kind = 'reviews'"
+
+    _COUNTS = ["n_pages", "n_ok", "n_completed", "n_reviews"]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
+        self._totals = AppendedTable(spark, f"{folder}/totals", f"batch_no BIGINT, fetch_date DATE, {counts}")
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.withColumn("fetch_date", utc_date("fetched_at")).writeStream.foreachBatch(self._store)
+
+    def batch_totals(self) -> DataFrame:
+        """The counts of each finished batch by day of fetch. They can be read during a run."""
+        return self._totals.read()
+
+    def result(self) -> DataFrame:
+        return self._by_day(self.batch_totals()).select(
+            "*", _so_far("n_pages", "fetch_date", "pages"), _so_far("n_reviews", "fetch_date", "reviews")
+        )
+
+    def _store(self, captures: DataFrame, batch_no: int) -> None:
+        with Scratch(captures.sparkSession) as scratch:
+            reviews = scratch.save(reviews_from_pages(usable_captures(captures, "reviews"), ["fetch_date"]))
+            write_csv(reviews, f"{self.folder}/unfinished", layouts.REVIEWS)
+            publish(self.spark, f"{self.folder}/unfinished", f"{self.folder}/reviews/batch={batch_no:012d}")
+
+            of_pages = captures.selectExpr("fetch_date", "1", "int(status <=> 200)", "0", "0")
+            of_reviews = reviews.selectExpr("fetch_date", "0", "0", "int(pos = 0)", "1")
+            days = self._by_day(of_pages.union(of_reviews).toDF("fetch_date", *self._COUNTS))
+            self._totals.write(days.selectExpr(f"{batch_no}L AS batch_no", "*"), batch_no)
+
+    def _by_day(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy("fetch_date").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+
 
 class ProfileCredits(StreamJob):
     """Keeps the credits of each profile's newest capture.
@@ -65,3 +146,8 @@ class ProfileCredits(StreamJob):
         profiles = extract_profiles(current_pages(captures, "profile"), ["url", *CAPTURE_ORDER], with_filmography=True)
         complete = " AND ".join(f"{field} IS NOT NULL" for field in PROFILE_FIELDS)
         self._profiles.write(profiles.withColumn("filmography", F.expr(f"if({complete}, filmography, NULL)")), batch_no)
+
+
+def _so_far(count: str, order: str, name: str) -> Column:
+    """A running sum over batches or days, of which there are too few to need partitions."""
+    return F.sum(count).over(Window.orderBy(order)).alias(f"{name}_so_far")

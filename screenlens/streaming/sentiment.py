@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from screenlens.collection.reviews import REVIEW_COLUMNS, SAME_REVIEW
-from screenlens.operators.groups import keep_first
 from screenlens.operators.partitions import spread
 from screenlens.sentiment.labelling import label_reviews
 from screenlens.sentiment.lexicon import Lexicon
-from screenlens.sentiment.reports import polarity_counts
 from screenlens.sources.stored_tables import AppendedTable, KeyedTable
 from screenlens.sources.tables import SCHEMAS
-from screenlens.streaming.job import StreamJob
+from screenlens.streaming.first_rows import FirstRowStream
+from screenlens.streaming.job import StreamJob, updates_into
 
 
 class ReviewSentiment(StreamJob):
@@ -37,38 +36,33 @@ class ReviewSentiment(StreamJob):
         self._labelled.write(label_reviews(spread(reviews), self._lexicon), batch_no)
 
 
-class WeeklySentiment(StreamJob):
+class WeeklySentiment(FirstRowStream):
     """Counts each title's reviews per week by polarity; of a review's copies, the one with the lowest ``seq``.
 
-    A copy that arrives later can displace the counted one, so the label of each review is stored, and the weeks
-    that a batch touches are counted again.
+    A copy that arrives later can displace the counted one. Its label is then added and the other's taken off.
     """
 
     table = "reviews"
     columns = ["seq", *REVIEW_COLUMNS]
-
-    _WEEK = ["url", "week_start"]
+    keys = SAME_REVIEW
+    row_schema = (
+        "url STRING, review_author STRING, review_date DATE, review_title STRING, seq BIGINT, text_polarity STRING"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         super().__init__(spark, folder)
         self._lexicon = lexicon
-        week = "url STRING, week_start DATE"
-        review = "review_author STRING, review_date DATE, review_title STRING, seq BIGINT, text_polarity STRING"
-        counts = "n_reviews BIGINT, n_positive BIGINT, n_neutral BIGINT, n_negative BIGINT"
-        self._reviews = KeyedTable(
-            spark, f"{folder}/reviews", f"{week}, {review}", SAME_REVIEW, ["~seq"], lookup=self._WEEK
-        )
-        self._weeks = KeyedTable(spark, f"{folder}/weeks", f"{week}, {counts}", self._WEEK)
+        schema = "url STRING, week_start DATE, n_reviews BIGINT, n_positive BIGINT, n_neutral BIGINT, n_negative BIGINT"
+        self._weeks = KeyedTable(spark, f"{folder}/weeks", schema, ["url", "week_start"])
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._store)
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return label_reviews(spread(batch), self._lexicon).select(*SAME_REVIEW, "seq", "text_polarity")
+
+    def results_writer(self, changes: DataFrame) -> DataStreamWriter:
+        polarities = ("positive", "neutral", "negative")
+        counts = [F.expr(f"sum(if(text_polarity = '{name}', change, 0)) AS n_{name}") for name in polarities]
+        weeks = changes.groupBy("url", F.trunc("review_date", "week").alias("week_start"))
+        return updates_into(self._weeks, weeks.agg(F.expr("sum(change) AS n_reviews"), *counts))
 
     def result(self) -> DataFrame:
         return self._weeks.read()
-
-    def _store(self, reviews: DataFrame, batch_no: int) -> None:
-        labelled = label_reviews(spread(reviews), self._lexicon).select(*SAME_REVIEW, "seq", "text_polarity")
-        firsts = keep_first(labelled, SAME_REVIEW, ["seq"]).withColumn("week_start", F.trunc("review_date", "week"))
-        added = self._reviews.write(firsts, batch_no)
-        touched = self._reviews.look_up(added)
-        self._weeks.write(touched.groupBy(*self._WEEK).agg(*polarity_counts()), batch_no)

@@ -108,6 +108,28 @@ def test_a_stream_that_dies_after_storing_a_batch_keeps_its_counts(spark, built,
     assert_same_rows(stream.result(), built.query(streams_sql.CRAWL_HEALTH_SQL).to_pylist())
 
 
+@pytest.mark.parametrize(("step", "call"), [("publish", 2), ("mark_finished", 3)], ids=["changes", "results"])
+def test_a_later_query_that_dies_after_storing_a_batch_recovers(spark, built, tmp_path, monkeypatch, step, call):
+    reviews = built.arrow("reviews").sort_by([("seq", "descending")])
+    stream = WeeklySentiment(spark, str(tmp_path), read_lexicon(spark, built.folder))
+    inbox, real, calls = deliver(reviews[:200], tmp_path / "inbox", 1), getattr(stored_tables, step), []
+    stream.start(inbox).awaitTermination()
+
+    def commit_and_fail(*arguments):
+        calls.append(real(*arguments))
+        if len(calls) == call:
+            raise OSError("stopped")
+
+    monkeypatch.setattr(stored_tables, step, commit_and_fail)
+    pq.write_table(reviews[200:], f"{inbox}/earlier reviews.parquet")
+    with pytest.raises(StreamingQueryException):
+        stream.start(inbox).awaitTermination()
+    running = stream.start(inbox, every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert_same_rows(stream.result(), built.query(streams_sql.WEEKLY_SENTIMENT_SQL).to_pylist())
+
+
 def test_a_running_stream_reads_each_file_once(spark, built, tmp_path):
     inbox, stream = deliver(built.arrow("captured_pages"), tmp_path / "inbox", 2), ReviewIngestion(spark, str(tmp_path))
     running = stream.start(inbox, every="1 second", files_per_batch=1)

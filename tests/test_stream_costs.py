@@ -1,54 +1,63 @@
-"""A small batch on a large state reads a small part of it. The rows are made up for these tests."""
+"""A thousand new rows on a million stored ones touch under a tenth of them. The rows are made up for these tests."""
 
 import pytest
 
 from screenlens.plans.inputs import read_lexicon
-from screenlens.sources.stored_tables import AppendedTable
 from screenlens.streaming.catalog import TitleCatalog
 from screenlens.streaming.crawl import ReviewFetchLag
 from screenlens.streaming.sentiment import WeeklySentiment
+from tests.support.plans import scanned
 
-N_STORED = 60_000
+N_STORED, N_NEW = 1_000_000, 1000
 
-# Every row belongs to one title, as if it were the talk show.
+# Every row belongs to one title, as if it were the talk show. Half of the new credits and reviews displace stored
+# ones from all over the table, and half of the new fetches are up to two days late.
+EARLIER = f"if(id >= {N_STORED} AND id % 2 = 0, (id - {N_STORED}) * 997, id)"
+SEQ = f"{EARLIER} * 100 - int(id >= {N_STORED}) AS seq"
 ROWS = {
     TitleCatalog: [
-        "id * 1000 AS seq", "'' AS critic_score", "'' AS audience_score", "'Talk' AS title", "'' AS role_name",
-        "'' AS box_office", "'' AS release_year", "string(id) AS person",
+        SEQ, "'' AS critic_score", "'' AS audience_score", "'Talk' AS title", "'' AS role_name",
+        "'' AS box_office", "'' AS release_year", f"string({EARLIER}) AS person",
     ],
     WeeklySentiment: [
-        "id AS seq", "'talk' AS url", "'Talk' AS title", "'ok' AS review_title", "'ok' AS review_text",
-        "string(id) AS review_author", "date_from_unix_date(int(id % 9000)) AS review_date",
+        SEQ, "'talk' AS url", "'Talk' AS title", "'-' AS review_title", "'-' AS review_text",
+        f"string({EARLIER}) AS review_author", f"date_from_unix_date(int({EARLIER} % 90000)) AS review_date",
     ],
     ReviewFetchLag: [
-        "id AS page_id", "'talk' AS url", "200 AS status", "if(id % 2 = 0, 'reviews', 'title') AS page_kind",
-        "timestamp_seconds(id * 60) AS fetched_at",
+        "id AS page_id", "'talk' AS url", "200 AS status", "if(id % 3 = 0, 'reviews', 'title') AS page_kind",
+        f"timestamp_seconds(id * 3 - if(id >= {N_STORED} AND id % 2 = 0, (id - {N_STORED}) * 172, 0)) AS fetched_at",
     ],
 }
 
 
-def rows_read_from_files(scan):
-    """What the Parquet reader hands on before Spark's own filter, which tells whether pages were skipped."""
-    scan.collect()
-    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return leaf.metrics().apply("numOutputRows").value()
+def deliver(job, first, last):
+    rows = job.spark.range(first, last).selectExpr(*ROWS[type(job)])
+    rows.write.mode("append").parquet(f"{job.folder}/inbox")
+    running = job.start(f"{job.folder}/inbox")
+    running.awaitTermination()
+    return running
 
 
-@pytest.mark.parametrize("stream", ROWS, ids=lambda stream: stream.__name__)
-def test_one_more_row_reads_little_of_the_state(spark, built, tmp_path, monkeypatch, stream):
+@pytest.mark.parametrize("stream", [TitleCatalog, WeeklySentiment], ids=lambda stream: stream.__name__)
+def test_a_batch_looks_up_only_its_own_keys(spark, built, tmp_path, stream):
     job = stream(spark, str(tmp_path), *([read_lexicon(spark, built.folder)] if stream.table == "reviews" else []))
+    deliver(job, 0, N_STORED)
+    offers, changes, results = (query.lastProgress for query in deliver(job, N_STORED, N_STORED + N_NEW).queries)
+    assert [batch.numInputRows for batch in (offers, changes, results)] == [N_NEW, N_NEW, N_NEW * 3 // 2]
+    assert changes.stateOperators[0].numRowsTotal == N_STORED + N_NEW // 2
+    for (state,) in (changes.stateOperators, results.stateOperators):
+        assert 0 < state.numRowsUpdated < state.numRowsTotal / 10
+        assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
 
-    def deliver(first, last):
-        spark.range(first, last, 1, 1).selectExpr(*ROWS[stream]).write.mode("append").parquet(f"{tmp_path}/inbox")
-        job.start(f"{tmp_path}/inbox").awaitTermination()
 
-    deliver(0, N_STORED)
-    scans, real_scan = [], AppendedTable._scan
+def test_a_batch_of_fetches_reads_only_its_own_days(spark, tmp_path, monkeypatch):
+    job, scans = ReviewFetchLag(spark, str(tmp_path)), []
+    deliver(job, 0, N_STORED)
 
-    def recorded_scan(*arguments):
-        scans.append(real_scan(*arguments))
+    def recorded(slots):
+        scans.append(ReviewFetchLag.fetches_in(job, slots))
         return scans[-1]
 
-    monkeypatch.setattr(AppendedTable, "_scan", recorded_scan)
-    deliver(N_STORED, N_STORED + 1)
-    assert 0 < sum(map(rows_read_from_files, scans)) < N_STORED / 5
+    monkeypatch.setattr(job, "fetches_in", recorded)
+    deliver(job, N_STORED, N_STORED + N_NEW)
+    assert N_NEW < sum(scanned(scan, "numOutputRows") for scan in scans) < N_STORED / 10
