@@ -1,6 +1,6 @@
 """Exact joins between overlapping sets, without pairing all the sets that hold a common item.
 
-Both take ``members``: one row per ``set_id`` and ``item``, with ``set_size`` and ``item_count``, the number of
+They take ``members``: one row per ``set_id`` and ``item``, with ``set_size`` and ``item_count``, the number of
 sets that hold the item. With items ordered from rare to common, two sets that overlap enough must share one of
 their rarest items, their *prefix* (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in
 Data Cleaning", ICDE 2006). Only prefixes meet; common items are looked up afterwards, for those candidates.
@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenlens.operators.graph import connected_components, renamed
 from screenlens.operators.groups import top_per_group
 from screenlens.operators.joins import attach
 from screenlens.operators.partitions import spread
@@ -53,10 +54,7 @@ def pairs_sharing(members: DataFrame, min_shared: int) -> DataFrame:
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of sets whose Jaccard ``similarity`` reaches the threshold, as ``a``, ``b`` and ``n_shared``."""
-    ranked = members.selectExpr("set_id", "set_size", "item", "item_count + hash(item) / 4294967296 AS rarity")
-    share = min(1.0, float(1 - threshold) + _SKETCH_MARGIN)
-    ends = ranked.groupBy("set_id").agg(F.percentile_approx("rarity", share, _SKETCH_ACCURACY).alias("prefix_end"))
-    prefixes = attach(ranked, ends, ["set_id"]).where("rarity <= prefix_end")
+    prefixes = _prefixes(members, float(1 - threshold))
 
     def reaches(part: str, whole: str) -> str:
         return f"{part} * {threshold.denominator} >= {whole} * {threshold.numerator}"
@@ -67,16 +65,57 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("a.set_id AS a", "b.set_id AS b", "a.set_size + b.set_size AS n_both")
         .distinct()
     )
-    items_of_a = attach(candidates, members.selectExpr("set_id AS a", "item"), ["a"])
-    shared = attach(items_of_a, members.selectExpr("set_id AS b", "item"), ["b", "item"], "left_semi")
     return (
-        shared.groupBy("a", "b", "n_both")
-        .agg(F.expr("count(*) AS n_shared"))
+        _count_shared(candidates, members)
         .where(reaches("n_shared", "(n_both - n_shared)"))
         .selectExpr("a", "b", "n_shared", "n_shared / (n_both - n_shared) AS similarity")
     )
 
 
+def majority_components(members: DataFrame, known_links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the linked sets, where a set links to any larger one that holds more than half of it.
+
+    ``known_links`` are further links ``a``-``b``, and ``members`` needs no ``item_count``. Each set is first compared
+    with the largest holders of its prefix alone, which joins any number of nearly equal sets in linear work. After
+    that, a prefix meets only the holders in other components.
+    """
+    largest = F.expr("max(struct(set_size, set_id)) AS largest")
+    items = members.groupBy("item").agg(F.expr("count(*) AS item_count"), largest)
+    counted = attach(members, items, ["item"])
+    shared = checkpoint(counted.where("item_count > 1").select("set_id", "set_size", "item"))
+    prefixes = checkpoint(_prefixes(counted, 0.5).where("largest.set_id != set_id"))
+
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        return _count_shared(candidates.distinct(), shared).where("2 * n_shared > set_size").select("a", "b")
+
+    def with_root(rows: DataFrame) -> DataFrame:
+        return renamed(rows.selectExpr("item", "set_size", "set_id", "set_id AS root"), "root", roots)
+
+    to_largest = confirmed(prefixes.selectExpr("set_id AS a", "largest.set_id AS b", "set_size"))
+    roots = connected_components(checkpoint(known_links.union(to_largest)))
+
+    holders = with_root(shared).selectExpr("item", "root AS other_root", "struct(set_size, set_id) AS holder")
+    other_roots = attach(with_root(prefixes), holders.select("item", "other_root").distinct(), ["item"])
+    meetings = attach(other_roots.where("root != other_root"), holders, ["item", "other_root"])
+    to_larger = meetings.where("struct(set_size, set_id) < holder")
+    further = checkpoint(confirmed(to_larger.selectExpr("set_id AS a", "holder.set_id AS b", "set_size")))
+    return roots if further.isEmpty() else connected_components(further.union(roots))
+
+
+def _prefixes(members: DataFrame, share: float) -> DataFrame:
+    """The rarest members of each set: at least the given share of them, rounded up."""
+    ranked = members.withColumn("rarity", F.expr("item_count + hash(item) / 4294967296"))
+    end = F.percentile_approx("rarity", min(1.0, share + _SKETCH_MARGIN), _SKETCH_ACCURACY)
+    return attach(ranked, ranked.groupBy("set_id").agg(end.alias("last")), ["set_id"]).where("rarity <= last")
+
+
+def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` that have items in common, with their number as ``n_shared``."""
+    items_of_a = attach(candidates, members.selectExpr("set_id AS a", "item"), ["a"])
+    shared = attach(items_of_a, members.selectExpr("set_id AS b", "item"), ["b", "item"], "left_semi")
+    return shared.groupBy(*candidates.columns).agg(F.expr("count(*) AS n_shared"))
+
+
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """Owners ``a`` below ``b``, once for each item that is in both of their prefixes."""
     prefixes = checkpoint(prefixes)

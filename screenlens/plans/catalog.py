@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlens.catalog import quality, repair, reports, roles, works
+from screenlens.catalog import linked, merging, quality, repair, reports, roles, works
 from screenlens.operators import ordering
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
@@ -83,6 +83,29 @@ def title_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.title_identity_conflicts(read_table(spark, data_dir, "credits"))
 
 
+def merge_split_works(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each work with the group of split works that it belongs to. Writes the catalog of groups as CSV to ``titles``."""
+    credits = read_table(spark, data_dir, "credits")
+    groups = checkpoint(merging.group_split_works(credits))
+    catalog = works.title_catalog(merging.with_merged_works(credits, groups))
+    write_csv(catalog, f"{output_folder(spark, output_dir)}/titles", layouts.TITLES)
+    return groups
+
+
+def publish_linked_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every role with its work and person, from the linked tables ``works``, ``persons`` and ``roles`` that it writes.
+
+    Credits without a person go to ``quarantine``. The run fails if the written tables do not fit together.
+    """
+    folder = output_folder(spark, output_dir)
+    credits, profiles = read_tables(spark, data_dir, "credits", "person_profiles")
+    write_table(credits.where("ifnull(person, '') = ''"), f"{folder}/quarantine")
+    tables = linked.link_tables(credits, profiles).write(folder)
+    if fault := tables.faults().first():
+        raise RuntimeError(f"The tables in {folder} have {fault.n_rows} rows for {fault.id_column} {fault.id}.")
+    return tables.joined()
+
+
 def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's works, active years, mean scores, box office and best-reviewed title."""
     return reports.person_careers(read_table(spark, data_dir, "credits"))

@@ -110,6 +110,40 @@ SELECT title, count(DISTINCT (critic_score, box_office)) AS n_works, count(DISTI
 FROM named GROUP BY title HAVING n_works > 1
 """
 
+MERGED_WORKS_SQL = rf"""
+WITH RECURSIVE {WORKS},
+split AS (
+    SELECT row_number() OVER (ORDER BY title, critic_score, box_office) AS id, title, critic_score, box_office,
+           lower(regexp_replace(title, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS name,
+           list(DISTINCT person) AS persons, list_distinct(list({_year('release_year')})) AS years
+    FROM filled WHERE person <> '' AND title <> '' GROUP BY title, critic_score, box_office),
+links AS (
+    SELECT a.id AS a, b.id AS b FROM split a JOIN split b USING (name)
+    WHERE list_has_any(a.years, b.years) AND split_part(a.box_office, ', ', 1) = split_part(b.box_office, ', ', 1)
+          OR 2 * len(list_intersect(a.persons, b.persons)) > least(len(a.persons), len(b.persons))),
+reached AS (SELECT a, b FROM links UNION SELECT reached.a, links.b FROM reached JOIN links ON links.a = reached.b),
+grouped AS (
+    SELECT a AS id, first(id ORDER BY len(persons) DESC, id) AS leading_id, count(*) AS n_works,
+           len(list_distinct(flatten(list(persons)))) AS n_persons
+    FROM reached JOIN split ON id = b GROUP BY a)
+SELECT own.title, own.critic_score, own.box_office, main.title AS merged_title,
+       main.critic_score AS merged_critic_score, main.box_office AS merged_box_office, n_works, n_persons
+FROM split own JOIN grouped USING (id) JOIN split main ON main.id = leading_id
+"""
+
+LINKED_ROLES_SQL = f"""
+WITH {WORKS},
+names AS (SELECT person FROM credits UNION SELECT name FROM person_profiles),
+persons AS (SELECT row_number() OVER (ORDER BY person) - 1 AS person_id, person FROM names WHERE person <> ''),
+chosen AS (
+    SELECT name AS person, count(*) OVER (PARTITION BY name) AS n, picture, birth_date, birthplace
+    FROM ({DISTINCT_PROFILES_SQL})
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY birth_date IS NULL, first_seq) = 1)
+SELECT row_index AS work_id, row_number() OVER (PARTITION BY row_index ORDER BY seq) - 1 AS cast_pos, title,
+       person_id, person, role_name, coalesce(n, 0) AS n_profiles, picture, birth_date, birthplace
+FROM kept JOIN works USING (title, critic_score, box_office) JOIN persons USING (person) LEFT JOIN chosen USING (person)
+"""
+
 PERSON_CAREERS_SQL = f"""
 WITH {WORKS}
 SELECT person, count(*) AS n_works, min(title_year) AS first_year, max(title_year) AS last_year,

@@ -15,6 +15,8 @@ from screenlens.plans import (
     network_sql,
     pages,
     pages_sql,
+    prepared,
+    prepared_sql,
     sentiment,
     sentiment_sql,
     steps,
@@ -35,6 +37,9 @@ JOBS_AND_SQL = {
     collection.resume_review_run: collection_sql.RESUME_REVIEW_RUN_SQL,
     collection.cap_reviews: collection_sql.CAP_REVIEWS_SQL,
     collection.distinct_reviews: collection_sql.DISTINCT_REVIEWS_SQL,
+    prepared.store_pages: prepared_sql.STORED_PAGES_SQL,
+    prepared.index_titles: prepared_sql.BEST_HITS_SQL,
+    prepared.resolve_titles_indexed: collection_sql.RESOLVE_TITLES_SQL,
     catalog.title_catalog: catalog_sql.TITLE_CATALOG_SQL,
     catalog.cast_by_title: catalog_sql.CAST_BY_TITLE_SQL,
     catalog.typed_titles: catalog_sql.TYPED_TITLES_SQL,
@@ -44,6 +49,8 @@ JOBS_AND_SQL = {
     catalog.filter_roles: catalog_sql.FILTER_ROLES_SQL,
     catalog.validate_credits: catalog_sql.VALIDATE_CREDITS_SQL,
     catalog.title_identity_conflicts: catalog_sql.TITLE_IDENTITY_CONFLICTS_SQL,
+    catalog.merge_split_works: catalog_sql.MERGED_WORKS_SQL,
+    catalog.publish_linked_tables: catalog_sql.LINKED_ROLES_SQL,
     catalog.person_careers: catalog_sql.PERSON_CAREERS_SQL,
     catalog.top_titles_by_year: catalog_sql.TOP_TITLES_BY_YEAR_SQL,
     catalog.box_office_rollup: catalog_sql.BOX_OFFICE_ROLLUP_SQL,
@@ -69,6 +76,7 @@ JOBS_AND_SQL = {
     merges.upsert_title_catalog: merges_sql.UPSERT_TITLE_CATALOG_SQL,
     network.frequent_costars: network_sql.FREQUENT_COSTARS_SQL,
     network.similar_casts: network_sql.SIMILAR_CASTS_SQL,
+    streams.stream_first_credits: steps_sql.FIRST_CREDITS_SQL,
     streams.stream_title_catalog: streams_sql.MAINTAINED_CATALOG_SQL,
     streams.stream_review_sentiment: streams_sql.SCORED_REVIEWS_SQL,
     streams.stream_title_sentiment: streams_sql.WEEKLY_SENTIMENT_SQL,
