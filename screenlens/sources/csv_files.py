@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from screenlens.functions.text import missing_as_null
 from screenlens.operators.columns import fill_missing
+from screenlens.operators.joins import attach
 from screenlens.operators.ordering import number_rows
 from screenlens.sources.layouts import INDEX, Layout, data_columns
 from screenlens.sources.workspace import checkpoint
@@ -29,6 +30,9 @@ _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
 _ALL_CLOSED = rf"\A{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z"
 _REST_OF_RECORD = rf'\A{_INSIDE_QUOTES}"?+[^,\n]*+(?:,{_FIELD})*+(?:\r?\n|\z)'
 
+# The endings by which Spark knows that a file is compressed.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 _DIALECT = {
     "escape": '"',
     # By default this is NUL, which the parser then drops from quoted fields.
@@ -83,16 +87,22 @@ def scan_records(
     * ``pos``: its place among the file's sound records, from 0;
     * ``unparsed``: its whole text, if it has the wrong number of fields.
 
-    Files of more than ``max_whole_bytes`` are worked on in blocks of about ``block_bytes``, with the same results.
+    Files of more than ``max_whole_bytes``, and compressed ones of any size, are worked on in blocks of about
+    ``block_bytes``, with the same results.
     """
     in_text = records_of("value", header_of(layout)).alias("records")
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_large = (F.col("_metadata.file_size") > max_whole_bytes) | is_compressed
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     files = texts.where(~is_large).select(F.col(f"_metadata.{name_by}").alias("file_path"), in_text)
     blocks = files.selectExpr("*", "get(records, 0).shape AS opening", "0L AS first_no", "0L AS first_pos")
     if texts.where(is_large).rdd.getNumPartitions():
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-        large = _whole_records(_runs_of_lines(lines, block_bytes)).select("file", "block", in_text)
+        runs = _runs_of_lines(lines, block_bytes)
+        fields = spark.read.text(folder, lineSep=",", recursiveFileLookup=True).where(is_compressed)
+        if fields.rdd.getNumPartitions():
+            runs = _with_inflated_sizes(runs, fields)
+        large = _whole_records(runs).select("file", "block", in_text)
         blocks = blocks.union(_placed(large).withColumn("file_path", F.col("file")[name_by]).select(blocks.columns))
 
     sound_first = "filter(records, one -> one.shape = 'sound') || filter(records, one -> one.shape != 'sound')"
@@ -190,6 +200,21 @@ def _runs_of_lines(lines: DataFrame, run_bytes: int) -> DataFrame:
     )
 
 
+def _with_inflated_sizes(runs: DataFrame, fields: DataFrame) -> DataFrame:
+    """Give the compressed files the size of their text, which tells whether their last line really ends in an LF.
+
+    A reader cannot see whether a file ends in its separator, and counts one byte too many where it does not. No file
+    ends in both an LF and a comma, so it ends in an LF just if the count by lines is less than that by ``fields``.
+    """
+    by_lines = runs.groupBy("file.file_path").agg(F.expr("sum(octet_length(text)) AS size"))
+    by_fields = fields.groupBy("_metadata.file_path").agg(F.expr("sum(octet_length(value) + 1) AS size"))
+    counts = by_fields.toDF("path", "by_fields").join(by_lines.toDF("path", "by_lines"), "path")
+    sizes = counts.selectExpr("path", "by_lines - int(by_lines >= by_fields) AS size")
+    sized = attach(runs.withColumn("path", F.col("file.file_path")), sizes, ["path"], "left")
+    file = F.col("file").withField("file_size", F.coalesce("size", "file.file_size"))
+    return sized.select(file.alias("file"), "run", "text")
+
+
 def _whole_records(runs: DataFrame) -> DataFrame:
     """``file``, ``block`` and ``value``: the runs, with each cut that lies inside quotes moved to its record's end.
 

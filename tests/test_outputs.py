@@ -1,7 +1,10 @@
 """What the jobs leave in their output folder, as another tool would read it, also after running twice."""
 
+import gzip
 import json
 import random
+from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +15,7 @@ from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sentiment.word_list import read_word_list
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import read_csv_table, scan_records, sound_rows
+from screenlens.sources.tables import read_table
 from screenlens.sources.workspace import output_folder, shared_folder
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, csv_files_in, rows_of
@@ -137,6 +141,39 @@ def test_blocks_give_the_records_of_whole_files(spark, settings, tmp_path, block
     assert_same_rows(in_blocks, rows_of(whole))
 
 
+def test_compressed_files_give_the_records_of_plain_ones(spark, tmp_path):
+    # Files that break off in different places, made up for this test.
+    endings = ['"ann', '"ann\n', '"ann,', '"ann,\n', '"a,\n,', "ann\r", "ann\r\n", "ann", ""]
+    texts = ["", *(f"{start}{PEOPLE}\n1,{ending}" for start in ("", "\N{BOM}") for ending in endings)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    records = scan_records(spark, str(tmp_path), layouts.PEOPLE, "file_name").where("verdict = 'sound'")
+    slugs = dict(records.select("file_path", "slug").collect())
+    assert len(slugs) == 4 * len(endings)
+    assert slugs == {name: slugs[name.removesuffix(".gz")] for name in slugs}
+
+
+def test_work_lists_in_plain_files_are_raw_text(spark, make_tables, tmp_path):
+    tables = make_tables(title_index=[("None", "NA", 1, "found")])
+    for name, text in {"titles": f'{TITLES}\n0,None,"NA, Cy",,,,,\n1,short\n', "people": f"{PEOPLE}\n1,nan\n"}.items():
+        Path(tables.folder, f"{name}.parquet").unlink()
+        Path(tables.folder, f"{name}.csv").write_text(text)
+    assert collection.resolve_titles(spark, tables.folder).collect() == [(0, "None", "NA", "found")]
+    assert read_table(spark, tables.folder, "people").collect() == [(0, "nan")]
+    collection.reviews_from_search_pages(spark, tables.folder, tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/quarantine/titles").select("unparsed").collect() == [("1,short",)]
+
+
+def test_only_whole_dates_are_read_and_the_others_are_quarantined(spark, tmp_path):
+    days = dict.fromkeys(["2021-03-05", "5 March 2021"], date(2021, 3, 5)) | dict.fromkeys(["2021", "2021-02-30", ""])
+    (tmp_path / "reviews.csv").write_text("\n".join([REVIEWS, *(f"u,t,h,b,a,{day}" for day in days)]))
+    rows = sorted(read_table(spark, str(tmp_path), "reviews", str(tmp_path)).collect())
+    assert [row.review_date for row in rows] == list(days.values())
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/reviews").select("review_date", "verdict")
+    assert sorted(set_aside.collect()) == [("2021", "bad_date"), ("2021-02-30", "bad_date")]
+
+
 def test_a_record_of_any_width_does_not_stop_a_plain_read(spark, tmp_path):
     (tmp_path / "people.csv").write_bytes(f'{PEOPLE}\r\n{"," * 200_000}\r\n1,"kept\r"\r\n'.encode())
     assert [row.slug for row in read_csv_table(spark, str(tmp_path), layouts.PEOPLE).collect()] == ["kept\r"]
