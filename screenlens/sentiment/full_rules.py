@@ -1,13 +1,16 @@
 """The complete rule set: the standard rules, and the special cases that they leave out.
 
 * Whatever stands between white space is a token as written if the lexicon lists it, so emoticons have valences.
+  They also count before a full stop and glued to the end of a word.
 * A booster or dampener in capitals is stressed too.
-* "kind of", "sort of" and "just enough" dampen, and the "kind" of "kind of" is no praise.
+* Hedges such as "kind of" and "a bit" dampen, and their own words are no praise.
 * "never so" and "never this" stress a word instead of negating it, and so do "so" and "this" just before it.
 * "least" negates, except in "at least" and "very least".
-* A lexicon word inside an idiom takes the idiom's valence.
+* An idiom is one token with a valence of its own. Phrases are matched from the left, the longest first, before
+  one-letter words are dropped, and never across punctuation.
 """
 
+import string
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -35,9 +38,8 @@ EMOTICONS = {
 }
 
 _PIECE = f"{NON_SPACE}+"
-
-# Where an idiom may lie, as offsets from the word being valued; the first that matches counts.
-_IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+_WORD_BEFORE_FACE = r"\A\p{L}[\p{L}\x27]*+(?=[^)])"
+_STOPS = "'.,!?'"
 
 
 def with_phrases(lexicon: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
@@ -62,21 +64,71 @@ def score_texts_fully(
 
     Emoticons, idioms and hedges are looked up in the lexicon; see ``with_phrases``.
     """
-    expressions = [f"if({text} IS NULL, NULL, {_scores_sql(text)}) AS {name}" for name, text in results.items()]
+    expressions = [
+        f"if({text} IS NULL, NULL, {_scores_sql(text, lexicon.max_words)}) AS {name}" for name, text in results.items()
+    ]
     return lexicon.evaluate(rows, ids, _possible_entries(f"concat_ws(' ', {', '.join(results.values())})"), expressions)
 
 
-def _tokens(text: str) -> str:
-    token = f"if({valence_of('lower(piece)')} IS NULL, regexp_extract(piece, r'{TOKEN_PATTERN}', 0), piece)"
-    return f"array_remove(transform({tokens_of(text, _PIECE)}, piece -> {token}), '')"
+def _tokens(text: str, max_words: int) -> str:
+    """The text's tokens. An idiom is one, and a hedge is two: all but its last word, and that word."""
+
+    def phrase(n_words: int | str) -> str:
+        return _bare(f"array_join(slice(pieces, place + 1, {n_words}), ' ')")
+
+    def is_phrase(n_words: int) -> str:
+        listed = f"{valence_of('entry')} IS NOT NULL OR {modifier_of('entry')} <=> 'dampener'"
+        return f"place + {n_words} <= size(pieces) AND {let(listed, entry=f'lower({phrase(n_words)})')}"
+
+    unglued = let(
+        f"if(head != '' AND {_has_valence(_glued_face('piece', 'head'))},"
+        " array(head, substr(piece, length(head) + 1)), array(piece))",
+        head=_leading_word("piece"),
+    )
+    longest = "".join(f"if({is_phrase(n)}, {n}, " for n in range(max_words, 1, -1)) + "1" + ")" * (max_words - 1)
+    # With each piece written as the length of its longest phrase, a pattern walks through them from left to right.
+    strides = "(?s)" + "|".join(rf"\x{n:02x}.{{{n - 1}}}" for n in range(1, max_words + 1))
+    single = f"""CASE WHEN {_has_valence("pieces[place]")} THEN pieces[place]
+                      WHEN {_has_valence(_unstopped("pieces[place]"))} THEN {_unstopped("pieces[place]")}
+                      ELSE regexp_extract(pieces[place], r'{TOKEN_PATTERN}', 0) END"""
+    several = let(f"if({_has_valence('whole')}, array(whole), split(whole, ' (?=[^ ]*$)'))", whole=phrase("n"))
+    taken = f"CASE n WHEN 1 THEN array({single}) WHEN 0 THEN array() ELSE {several} END"
+    return let(
+        f"array_remove(flatten(transform(lengths, (n, place) -> {taken})), '')",
+        pieces=f"flatten(transform({tokens_of(text, _PIECE)}, piece -> {unglued}))",
+        steps=tokens_of(f"array_join(transform(pieces, (piece, place) -> chr({longest})), '')", strides),
+        lengths="flatten(transform(steps, step -> array(length(step)) || array_repeat(0, length(step) - 1)))",
+    )
 
 
 def _possible_entries(text: str) -> str:
     """Everything that scoring the text could look up, whichever pieces turn out to be listed; phrases by first word."""
-    return lowered(f"{tokens_of(text, _PIECE)} || {tokens_of(text)}")
+    word = _leading_word("piece")
+    forms = ", ".join(["piece", _bare("piece"), _unstopped("piece"), word, _glued_face("piece", word)])
+    return lowered(f"flatten(transform({tokens_of(text, _PIECE)}, piece -> array({forms})))")
+
+
+def _has_valence(written: str) -> str:
+    return f"{valence_of(f'lower({written})')} IS NOT NULL"
+
 
+def _bare(written: str) -> str:
+    return f"btrim({written}, {string.punctuation!r})"
 
-def _scores_sql(text: str) -> str:
+
+def _unstopped(piece: str) -> str:
+    return f"trim(TRAILING {_STOPS} FROM {piece})"
+
+
+def _leading_word(piece: str) -> str:
+    return f"regexp_extract({piece}, r'{_WORD_BEFORE_FACE}', 0)"
+
+
+def _glued_face(piece: str, word: str) -> str:
+    return _unstopped(f"substr({piece}, length({word}) + 1)")
+
+
+def _scores_sql(text: str, max_words: int) -> str:
     def total(term: str) -> str:
         return f"aggregate(units, 0L, (so_far, unit) -> so_far + {term})"
 
@@ -88,7 +140,7 @@ def _scores_sql(text: str) -> str:
     def share(part: str) -> str:
         return f"round(ifnull(try_divide({part}, positive + neutral + negative), 0), 3) AS {part}"
 
-    value = f"if({_is_any(['kind of'], 0, 1)}, 0D, {_word_value()})"
+    value = f"if({_is_any(['kind of'], 0, 1)} OR {_is_hedge(0, 1)} OR {_is_hedge(-1, 0)}, 0D, {_word_value()})"
     result = let(
         f"struct(score AS score, {share('positive')}, {share('neutral')}, {share('negative')})",
         units=f"array_remove({rules.token_units(value)}, 0L)",
@@ -97,16 +149,15 @@ def _scores_sql(text: str) -> str:
         negative=mass("<"),
         neutral="size(words) - size(units)",
     )
-    return rules.over_tokens(_tokens(text), result)
+    return rules.over_tokens(_tokens(text, max_words), result)
 
 
 def _word_value() -> str:
-    idioms = [valence_of(_phrase(*span)) for span in _IDIOM_SPANS]
-    dampened = " OR ".join(f"{modifier_of(_phrase(*span))} <=> 'dampener'" for span in ((-2, -1), (-3, -2)))
+    dampened = f"{_is_hedge(-2, -1)} OR {_is_hedge(-3, -2)}"
     after_least = f"{_is_any(['least'], -1, -1)} AND NOT {_is_any(['at', 'very'], -2, -2)}"
     return let(
         f"softened * if({after_least}, {NEGATION_FACTOR}D, 1D)",
-        plain=f"coalesce({', '.join(idioms)}, {rules.in_context(_after_preceding_token())})",
+        plain=rules.in_context(_after_preceding_token()),
         softened=f"plain - if({dampened}, signum(plain) * {MODIFIER_STEP}D, 0D)",
     )
 
@@ -134,6 +185,10 @@ def _phrase(first: int, last: int) -> str:
     return "(" + " || ' ' || ".join(word_at(offset) for offset in range(first, last + 1)) + ")"
 
 
+def _is_hedge(first: int, last: int) -> str:
+    return f"{modifier_of(_phrase(first, last))} <=> 'dampener'"
+
+
 def _is_any(phrases: Iterable[str], first: int, last: int) -> str:
     return f"ifnull({_phrase(first, last)} IN ({', '.join(map(repr, phrases))}), false)"
 

@@ -7,6 +7,7 @@ therefore an array of small maps, chosen by the token's hash.
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ class Lexicon:
         fits = len(entries) <= max_inline_entries
         self._inline = {lookup: _as_json(entries, lookup) for lookup in LOOKUPS} if fits else None
 
+    @cached_property
+    def max_words(self) -> int:
+        """The number of words in the longest entry."""
+        return self._entries.selectExpr("ifnull(max(size(split(token, ' '))), 1)").first()[0]
+
     def evaluate(self, rows: DataFrame, ids: Sequence[str], words: str, expressions: Sequence[str]) -> DataFrame:
         """Add SQL expressions that look tokens up; the SQL array ``words`` holds every token they ask for.
 

@@ -18,7 +18,12 @@ def full_sum(text: str, lexicon: list[tuple], keeps_listed: bool = True) -> floa
     """The text's sum of values, stressed by its punctuation. Only the complete rules keep listed single characters."""
     valences = EMOTICONS | {token: float(valence or 0) for token, kind, valence in lexicon if kind == "word"}
     kinds = {token: kind for token, kind, _ in lexicon}
-    chunks = [chunk if chunk.lower() in valences else chunk.strip(string.punctuation) for chunk in text.split()]
+    valences, pieces, chunks = IDIOMS | valences, text.split(), []
+    while pieces:
+        phrases = {n: " ".join(pieces[:n]).strip(string.punctuation) for n in (3, 2, 1)}
+        n_taken = next((n for n in (3, 2) if phrases[n].lower() in IDIOMS), 1)
+        chunks.append(pieces[0] if n_taken == 1 and pieces[0].lower() in valences else phrases[n_taken])
+        del pieces[:n_taken]
     tokens = [chunk for chunk in chunks if len(chunk) > 1 or chunk.lower() in valences and keeps_listed]
     words = [token.lower() for token in tokens]
     stress = [0.733 * (token.isupper() and not all(map(str.isupper, tokens))) for token in tokens]
@@ -38,8 +43,6 @@ def full_sum(text: str, lexicon: list[tuple], keeps_listed: bool = True) -> floa
                 if step := {"booster": 0.293, "dampener": -0.293}.get(kind):
                     value = away_from_zero(value, (step + stress[i - distance]) * weight)
                 value *= stressing.get(distance) or (-0.74 if kind == "negator" else 1)
-        around = [phrase(*span) for span in ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))]
-        value = next((IDIOMS[found] for found in around if found in IDIOMS), value)
         if {phrase(-2, -1), phrase(-3, -2)} & set(DAMPENING_PHRASES):
             value = away_from_zero(value, -0.293)
         if phrase(-1, -1) == "least" and phrase(-2, -2) not in ("at", "very"):

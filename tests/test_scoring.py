@@ -102,6 +102,32 @@ def test_stored_faces_idioms_and_hedges_count(spark, make_tables):
     assert_same_rows(score_casual_reviews(spark, tables.folder).select("seq", "text_score"), expected)
 
 
+def test_every_stored_phrase_counts_once_with_its_own_valence(spark, sample):
+    lexicon, phrases = read_tables(spark, sample.folder, "lexicon", "lexicon_phrases")
+    valences = {row["phrase"]: float(row["valence"]) for row in sample.rows("lexicon_phrases")}
+    cases = {}
+    for phrase, kind, valence in ((*row.values(),) for row in sample.rows("lexicon_phrases")):
+        if kind == "hedge":
+            cases[f"{phrase} :)"] = valences[":)"] - 0.293
+        else:
+            cases |= dict.fromkeys([phrase, f"zzz {phrase}.", f"{phrase} zzz"], float(valence))
+    scored = score_texts_fully(as_rows(spark, cases).dropna(), Lexicon(with_phrases(lexicon, phrases)), {"r": "text"})
+    assert dict(scored.select("text", "r.score").collect()) == {text: score_of(n) for text, n in cases.items()}
+
+
+@pytest.mark.parametrize("max_inline_entries", [1000, 0])
+def test_overlapping_phrases_and_glued_faces(spark, max_inline_entries):
+    entries = {"fine": 1.0, "mess": -1.5, "fine mess": 2.5, "a fine mess": -3.0, "mess of a wonder": 0.25, ":d": 2.0}
+    table = spark.createDataFrame([(entry, "word", entries[entry]) for entry in entries], ["token", "kind", "valence"])
+    cases = {
+        "(A fine mess)": -3, "one fine mess": 2.5, "fine. Mess": -0.5, "fine mess of a wonder": 2.5,
+        "mess of a wonder": 0.25, "mess of a": -1.5, "a fine mess a fine mess fine": -5,
+        "fine:d": 3, "zzz:d.": 2, "a fine mess:d": -1,
+    }
+    scored = score_texts_fully(as_rows(spark, cases).dropna(), Lexicon(table, max_inline_entries), {"result": "text"})
+    assert dict(scored.select("text", "result.score").collect()) == {text: score_of(n) for text, n in cases.items()}
+
+
 def test_the_kind_of_kind_of_is_no_praise(spark):
     lexicon = Lexicon(spark.createDataFrame([("kind", "word", 2.0)], ["token", "kind", "valence"]))
     scored = score_texts_fully(as_rows(spark, ["kind words", "kind of long"]).dropna(), lexicon, {"result": "text"})
