@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 
 from screenlens.llm.corpus import SCHEMAS
@@ -52,3 +53,11 @@ def as_labels(spark, labels: dict):
 
 def as_benchmark(spark, texts: list):
     return as_docs(spark, list(enumerate(texts))).withColumnRenamed("doc_id", "item_id")
+
+
+def query(tables, sql: str) -> list[dict]:
+    """Run SQL over the corpus tables in a folder of samples."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.register(name, tables.arrow(name))
+        return database.sql(sql).to_arrow_table().to_pylist()
