@@ -19,6 +19,8 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
 # Text that a task works on at once. Its arrays take some tens of times as much memory.
