@@ -1,9 +1,14 @@
 """The corpus jobs. Each reads its tables from ``data_dir``, applies one operator to all rows and returns a report."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlens.llm.backoff import score_with_backoff
+from screenlens.llm.chat_readback import format_and_read_back
+from screenlens.llm.clustering import assign_clusters, fit_centroids, quantise, with_inertia
+from screenlens.llm.collocations import best_collocations, find_collocations
 from screenlens.llm.compression_quality import score_quality, train_quality_model
 from screenlens.llm.corpus import read_corpus_table
 from screenlens.llm.decontamination import flag_contaminated
@@ -20,6 +25,7 @@ from screenlens.sources.workspace import output_folder
 
 STORAGE_TOKENIZER = TokenizerFile("byte_bpe_50k.json", end_id=2)
 PACKING_TOKENIZER = TokenizerFile("word_bpe_49k.json", end_id=1)
+CHAT_TOKENIZER = TokenizerFile("byte_bpe_50k.json", end_id=50256, special_as_text=True)
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
@@ -99,6 +105,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), PACKING_TOKENIZER).drop("ids")
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 frequent phrases of two to four words that hold together best."""
+    return best_collocations(find_collocations(read_corpus_table(spark, data_dir, "documents")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every embedding into one of 16 clusters, with its distance, the inertia and a digest of its centroid."""
+    vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    centroids = fit_centroids(vectors)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    digest = F.lit(digests).cast("array<string>")[F.col("cluster")]
+    return with_inertia(assign_clusters(vectors, centroids)).withColumn("centroid_sha256", digest)
+
+
+def chat_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all conversations as prefix trees of tokens, and report each one's counts and digests as read back."""
+    conversations = read_corpus_table(spark, data_dir, "conversations")
+    return format_and_read_back(conversations, f"{output_folder(spark, output_dir)}/chat_trees", CHAT_TOKENIZER)
+
+
 def _with_verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the parts of the corpus jobs' results that SQL can state, over a view named ``documents``."""
+"""DuckDB SQL for the parts of the corpus jobs' results that SQL can state, over views named after the tables."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -54,3 +54,81 @@ SELECT doc_id, count(share) AS n_words, count(*) FILTER (given_up > 0) AS n_back
 FROM split LEFT JOIN scored USING (row_no)
 GROUP BY row_no, doc_id
 """
+
+COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(body, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + extra] FOR i IN generate_series(1, len(words) - extra)]) AS words
+          FROM pieces, range(4) AS lengths(extra))
+    GROUP BY ALL HAVING f >= 30),
+nested AS (
+    SELECT part.lang, part.words
+    FROM (SELECT lang, f, words[i:j] AS words FROM counts, range(1, 4) AS starts(i), range(2, 5) AS ends(j)
+          WHERE i < j AND j <= len(counts.words) AND j - i + 1 < len(counts.words)) longer
+         JOIN counts part USING (lang, words)
+    WHERE 100 * longer.f::HUGEINT >= 80 * part.f::HUGEINT),
+scored AS (
+    SELECT cut.lang, array_to_string(cut.words, ' ') AS phrase, cut.f AS a, head.f AS l, tail.f AS r,
+           (2000000 * cut.f::HUGEINT // (head.f::HUGEINT + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN nested USING (lang, words)) cut
+         JOIN counts head ON head.lang = cut.lang AND head.words = cut.words[:k]
+         JOIN counts tail ON tail.lang = cut.lang AND tail.words = cut.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+
+def _assigned(round_no: int) -> str:
+    return f"""
+assigned_{round_no} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster,
+           list_sum([(vector[i] - centre[i]) * (vector[i] - centre[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM vectors, centroids_{round_no}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(round_no: int) -> str:
+    return f"""{_assigned(round_no)},
+centroids_{round_no + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centre) AS centre
+    FROM centroids_{round_no} LEFT JOIN (
+        SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS moved
+        FROM (SELECT cluster, i, sum(vector[i]) AS total, count(*) AS n
+              FROM assigned_{round_no}, range(1, 65) AS places(i) GROUP BY cluster, i)
+        GROUP BY cluster) USING (cluster)),"""
+
+
+CLUSTERS_SQL = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), vector) - 1)::INTEGER AS cluster, vector AS centre
+    FROM vectors QUALIFY cluster < 16),{_moved(0)}{_moved(1)}{_moved(2)}{_assigned(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM assigned_3 JOIN centroids_3 USING (cluster)
+"""
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS who, coalesce(text, '') AS said, who || chr(10) || said AS both_parts
+    FROM conversations)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(both_parts || chr(10), '' ORDER BY turn NULLS FIRST, who, said)) AS turns_sha256,
+       sum(if(who = 'assistant', length(said), 0))::BIGINT AS loss_chars,
+       sha256(string_agg(if(who = 'assistant', said, ''), '' ORDER BY turn NULLS FIRST, who, said)) AS loss_sha256,
+       sum(length('<turn>' || who || '<text>' || said || '</turn>')
+           + len(regexp_extract_all(both_parts, '\\|</?turn>|<text>|<\|endoftext\|>')))::BIGINT AS formatted_chars
+FROM turns GROUP BY conv_id
+"""

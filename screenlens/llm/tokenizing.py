@@ -37,6 +37,10 @@ class TokenizerFile:
         """The little-endian unsigned 32-bit ids of all texts, each followed by the end id, and their bounds by text."""
         return kept_between_tasks(_Encoder, self).encode(texts)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the ids spell, special tokens included."""
+        return kept_between_tasks(_Encoder, self).tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def n_ids(self) -> int:
         """One more than the greatest id that ``encode`` can give."""
         return max(*kept_between_tasks(_Encoder, self).tokenizer.get_vocab().values(), self.end_id) + 1
