@@ -223,11 +223,13 @@ class _TreeWithForeign(_Tree):
     def cut(self, html: str) -> Iterator[str | None]:
         """Like the plain cut, but each piece of markup is read only when the tree has taken in all before it."""
         done = 0
-        while found := self._next_foreign(html, done) if " " in self._open[-1] else _MARKUP.search(html, done):
-            start, end = found.span()
-            yield html[done:start]
+        while opening := _MARKUP_START.search(html, done):
+            yield html[done : (start := opening.start())]
+            innermost = self._open[-1]
+            is_foreign = " " in innermost and (innermost not in _HOLDS_HTML or html.startswith("<![CDATA[", start))
+            found = (_FOREIGN_MARKUP if is_foreign else _MARKUP).match(html, start)
             yield from found.groups()
-            done = end
+            done = found.end()
         yield html[done:]
 
     def start(self, tag: str, attributes: str = "") -> None:
@@ -259,12 +261,6 @@ class _TreeWithForeign(_Tree):
                 return
         super().end(tag)
 
-    def _next_foreign(self, html: str, start: int) -> re.Match | None:
-        if not (opening := _MARKUP_START.search(html, start)):
-            return None
-        is_html = self._open[-1] in _HOLDS_HTML and not html.startswith("<![CDATA[", opening.start())
-        return (_MARKUP if is_html else _FOREIGN_MARKUP).match(html, opening.start())
-
     def _language(self) -> str:
         """``svg`` or ``math`` if the innermost open element is foreign, and otherwise ``''``."""
         language, is_foreign, _ = self._open[-1].partition(" ")
