@@ -22,8 +22,10 @@ CONTEXT = 3
 # Most titles meet only once, so a mild preference for popular ones decides between them.
 POPULARITY_EXPONENT = 0.35
 
-# Beyond an author's latest titles, each older one counts for this share of the one after it.
-RECENCY_DECAY = 0.5
+# Beyond an author's latest titles, each older one counts half as much as the one after it. Strengths are binary
+# logarithms in fixed point, where halving is a subtraction, so that no title is too old to count.
+_HALVING = 1 << 32
+_UNRELATED = -(1 << 62)
 
 # A long stretch of a ranking is read in pieces of this many entries, so that a bot's do not fill one task.
 ENTRIES_PER_PIECE = 10_000
@@ -58,7 +60,7 @@ def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS, entries_per_piece: int =
 
     def read(stretches: DataFrame, first: str, last: str) -> DataFrame:
         entries = attach(_entries(stretches, first, f"least(tail, {last})", entries_per_piece), rankings, ["entry"])
-        return entries.selectExpr(*_PAIR, "n_authors", "strength * weight AS strength")
+        return entries.selectExpr(*_PAIR, "n_authors", "strength + weight AS strength")
 
     def best_unseen(candidates: DataFrame) -> DataFrame:
         scores = candidates.groupBy(*_PAIR, "n_authors").agg(F.expr("max(strength) AS strength"))
@@ -67,7 +69,7 @@ def recommend(pairs: DataFrame, n: int = N_SUGGESTIONS, entries_per_piece: int =
     so_far = checkpoint(best_unseen(read(sources, "head", "next - 1")))
     bars = so_far.where(f"place = {n}").selectExpr("review_author", "strength AS bar")
     unread = attach(sources.where("next <= tail"), rankings.selectExpr("entry AS next", "strength AS hope"), ["next"])
-    promising = attach(unread, bars, ["review_author"], "left").where("hope * weight >= ifnull(bar, 0)")
+    promising = attach(unread, bars, ["review_author"], "left").where("bar IS NULL OR hope + weight >= bar")
     further = read(promising, "next", f"greatest(next, head + n_titles + {n})")
     return best_unseen(further.unionByName(so_far.drop("place"))).select("review_author", "place", "url")
 
@@ -85,7 +87,8 @@ def _rankings(history: DataFrame, titles: DataFrame) -> DataFrame:
     title, following = "struct(url, n_authors)", f"sequence(step + 1, step + {CONTEXT})"
     earlier = history.selectExpr("review_author", f"{title} AS earlier", f"explode({following}) AS step")
     later = history.selectExpr("review_author", f"{title} AS later", "step")
-    strength = f"count / (source.n_authors + 5) * pow(other.n_authors, {POPULARITY_EXPONENT}) AS strength"
+    affinity = f"count / (source.n_authors + 5) * pow(other.n_authors, {POPULARITY_EXPONENT})"
+    strength = f"bigint(rint(log2({affinity}) * {_HALVING})) AS strength"
     related = (
         earlier.join(later, ["review_author", "step"])
         .selectExpr("stack(2, earlier, later, later, earlier) AS (source, other)")
@@ -93,7 +96,7 @@ def _rankings(history: DataFrame, titles: DataFrame) -> DataFrame:
         .count()
         .selectExpr("source.url AS source", "other.*", strength)
     )
-    unrelated = titles.selectExpr("string(NULL) AS source", "*", "0D AS strength")
+    unrelated = titles.selectExpr("string(NULL) AS source", "*", f"{_UNRELATED}L AS strength")
     return number_rows(related.union(unrelated), ["source", *_best_first()], "entry")
 
 
@@ -104,11 +107,11 @@ def _sources(history: DataFrame, rankings: DataFrame) -> DataFrame:
     sources = attach(regular, newest, ["review_author"]).selectExpr(
         "review_author",
         "n_titles",
-        f"pow({RECENCY_DECAY}D, greatest(newest - step - {CONTEXT - 1}, 0)) AS weight",
+        f"-{_HALVING}L * greatest(newest - step - {CONTEXT - 1}, 0) AS weight",
         "explode(if(step = newest, array(url, NULL), array(url))) AS source",
     )
     extents = rankings.groupBy("source").agg(F.expr("min(entry) AS head"), F.expr("max(entry) AS tail"))
-    return attach(sources.where("weight > 0"), extents, ["source"])
+    return attach(sources, extents, ["source"])
 
 
 def _entries(stretches: DataFrame, first: str, last: str, per_piece: int) -> DataFrame:

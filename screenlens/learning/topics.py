@@ -22,7 +22,7 @@ from screenlens.sources.workspace import checkpoint, share_library
 N_TOPICS = 16
 N_TOP_WORDS = 8
 
-# The model has this many rows at most. Further theme words share rows, so that none is left out.
+# Theme words are hashed into this many slots, however few they are. The model has a row for each slot in use.
 MAX_FEATURES = 1 << 18
 
 # A theme word is used for several titles, and two reviews of one title share it this many times as often as chance.
@@ -33,7 +33,9 @@ MIN_LIFT = 2.5
 MIN_GAIN = 1e-3
 MAX_PASSES = 200
 
-_MIX_STEPS = 12
+# A title's mix has settled when a step moves none of its shares by this much.
+MIN_MIX_CHANGE = 2e-3
+
 _SMOOTHING = 0.01
 _TITLES_PER_CHUNK = 256
 
@@ -51,15 +53,15 @@ def review_topics(
     """
     counts = checkpoint(_word_counts(reviews))
     titles = counts.where(_IS_TITLE_TOTAL).selectExpr("url", "n AS n_reviews")
-    vocabulary = number_rows(_theme_words(counts, titles), [F.desc("n_titles"), "word"], "number")
-    n_features = min(vocabulary.count(), max_features)
+    slotted = checkpoint(_theme_words(counts, titles).withColumn("slot", F.pmod(F.xxhash64("word"), max_features)))
+    features = number_rows(slotted.select("slot").distinct(), ["slot"], "feature")
+    n_features = features.count()
     if not n_features:
         return titles.selectExpr("url", "0 AS topic", "1D AS share", "'' AS top_words")
 
     # Counts are damped by a logarithm, so that one talk show does not define every topic.
-    uses = attach(counts, vocabulary, ["word"]).selectExpr(
-        "url", "word", f"number % {n_features} AS feature", "floor(log2(n)) + 1D AS weight"
-    )
+    vocabulary = slotted.join(features, "slot")
+    uses = attach(counts, vocabulary, ["word"]).selectExpr("url", "word", "feature", "floor(log2(n)) + 1D AS weight")
     mixes = checkpoint(_fitted_mixes(checkpoint(_documents(uses)), n_features, n_topics, seed))
     top_words = F.lit(_top_words(attach(uses, mixes, ["url"]), n_topics))
     mix = f"ifnull(mix, array_repeat(1D / {n_topics}, {n_topics}))"
@@ -84,7 +86,7 @@ def _theme_words(counts: DataFrame, titles: DataFrame) -> DataFrame:
         F.expr("sum(n / n_reviews * (n - 1)) AS shared"),
         F.expr(f"pow(sum(n) / {n_reviews}, 2) * {n_reviews - n_titles} AS by_chance"),
     )
-    return usage.where(f"n_titles >= {MIN_TITLES} AND shared >= {MIN_LIFT} * by_chance").select("word", "n_titles")
+    return usage.where(f"n_titles >= {MIN_TITLES} AND shared >= {MIN_LIFT} * by_chance").select("word")
 
 
 def _documents(uses: DataFrame) -> DataFrame:
@@ -140,16 +142,35 @@ def _explained(batches: Iterator[pa.RecordBatch], topics: np.ndarray) -> Iterato
             chunk = batch.slice(first, _TITLES_PER_CHUNK)
             features, weights = (chunk[name].flatten().to_numpy() for name in ("features", "weights"))
             sizes = chunk["features"].value_lengths().to_numpy()
-            mixes, in_topics = np.ones((len(chunk), topics.shape[1])), topics[features]
-            for _ in range(_MIX_STEPS):
-                parts = np.repeat(mixes, sizes, axis=0) * in_topics
-                chances = parts.sum(axis=1)
-                parts *= (weights / chances)[:, None]
-                mixes = np.add.reduceat(parts, np.cumsum(sizes) - sizes) + _SMOOTHING
-                mixes /= mixes.sum(axis=1, keepdims=True)
+            mixes = _settled_mixes(topics[features], weights, sizes)
+            parts, chances = _shared_out(mixes, topics[features], weights, sizes)
             yield chunk, mixes, features, np.column_stack([parts, weights * np.log(chances)])
 
 
+def _settled_mixes(in_topics: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each title takes steps until its own mix has settled. Every step raises its likelihood, so that must happen."""
+    mixes = np.full((len(sizes), in_topics.shape[1]), 1 / in_topics.shape[1])
+    moving = np.arange(len(sizes))
+    while len(moving):
+        parts, _ = _shared_out(mixes[moving], in_topics, weights, sizes)
+        stepped = np.add.reduceat(parts, np.cumsum(sizes) - sizes) + _SMOOTHING
+        stepped /= stepped.sum(axis=1, keepdims=True)
+        goes_on = np.abs(stepped - mixes[moving]).max(axis=1) >= MIN_MIX_CHANGE
+        mixes[moving] = stepped
+        kept = np.repeat(goes_on, sizes)
+        moving, sizes, in_topics, weights = moving[goes_on], sizes[goes_on], in_topics[kept], weights[kept]
+    return mixes
+
+
+def _shared_out(
+    mixes: np.ndarray, in_topics: np.ndarray, weights: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's weight divided among the topics, and its chance under its title's mix."""
+    parts = np.repeat(mixes, sizes, axis=0) * in_topics
+    chances = parts.sum(axis=1)
+    return parts * (weights / chances)[:, None], chances
+
+
 def _top_words(uses: DataFrame, n_topics: int) -> list[str]:
     """For each topic, the words used most by the titles that it dominates."""
     strengths = F.array(*(F.expr(f"sum(weight * pow(mix[{topic}], 2))") for topic in range(n_topics)))

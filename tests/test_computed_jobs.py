@@ -5,7 +5,9 @@ from collections import Counter
 from operator import itemgetter
 
 import numpy as np
+import pytest
 
+from screenlens.operators.graph import find_communities
 from screenlens.plans import collection, network, sentiment
 from screenlens.plans.collection_sql import RESOLVE_TITLES_SQL, REVIEW_WORKLIST_SQL
 from screenlens.plans.streams_sql import SCORED_REVIEWS_SQL
@@ -69,6 +71,15 @@ def test_communities_cover_everyone_and_stay_connected(spark, tables):
         assert len(names) == 1 or names <= distances_from(community, casts).keys()
 
 
+def test_communities_that_need_many_passes_get_them(spark):
+    # A made-up ring, in which each work has two neighbours: circles can grow only a little in a pass.
+    ring = spark.range(4000).selectExpr("(id + 1) DIV 2 % 2000 AS node", "id DIV 2 AS hub")
+    ring = ring.selectExpr("*", "2L AS node_degree", "2L AS hub_degree")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        find_communities(ring, max_passes=4)
+    assert sum(row.n_inside for row in find_communities(ring).collect()) > 0.95 * 4000
+
+
 def test_fuzzy_title_matches(spark, tables):
     def plain(title):
         return "".join(letter for letter in title.lower() if letter.isalpha() or letter in "0123456789")

@@ -135,6 +135,13 @@ class TestRecommendations:
             expected += [{"review_author": author, "place": n, "url": url} for n, (*_, url) in enumerate(best, 1)]
         assert_same_rows(recommend(pairs, entries_per_piece=entries_per_piece), expected)
 
+    def test_the_oldest_of_very_many_titles_still_counts(self, spark, make_tables):
+        pairs = [("bot", f"title {number:04d}") for number in range(1200)] + [("fan", "title 0000"), ("fan", "related")]
+        pairs += [(f"passer-by {number}", "popular") for number in range(5)]
+        tables = make_tables(reviews=[review(seq, "", url, author) for seq, (author, url) in enumerate(pairs)])
+        suggested = recommend(split_pairs(read_table(spark, tables.folder, "reviews")))
+        assert sorted(suggested.collect()) == [("bot", 1, "related"), ("bot", 2, "popular")]
+
     def test_it_beats_the_most_popular_titles(self, spark, sample, tmp_path):
         held_out, learned, counts = self.split(sample)
         popular = sorted(counts, key=lambda url: (-counts[url], url))
