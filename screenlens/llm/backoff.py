@@ -3,43 +3,60 @@
 The plan is relational: documents are exploded into n-grams, the n-grams are summed into a count table that is
 partitioned by hash, the two are joined within each partition, and the scores are summed per document.
 
-A row per n-gram would shuffle many times the corpus. So documents are dealt into blocks, each block counts its own
-n-grams first, and a row carries a whole sorted run of them: those of one block that fall into one partition. That also
-takes the heat out of common words, which reach their partition once per block.
+The count table has a row for each n-gram. Its key is a 64-bit hash of the words alone, so a table can be saved and
+used on any cluster, and two tables can be added up by key.
+
+On the exploded side, a row per n-gram would shuffle many times the corpus. So documents are dealt into blocks, each
+block counts its own n-grams first, and a row carries a sorted run of them: those of one block that fall into one
+partition, if there are any. That also takes the heat out of common words, which reach their partition once per block.
+Blocks and partitions have a bounded size, and each of the session's tasks works through its share one at a time.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from screenlens.llm.corpus import texts_of
-from screenlens.llm.ragged import equal_runs, owners_of, pack_numbers, ranges, stable_order, sums_of, unpack_numbers
+from screenlens.llm.corpus import SLICE_BYTES, slices, texts_of
+from screenlens.llm.ragged import (
+    binary_array, bounds_of, bytes_of, equal_runs, owners_of, pack_numbers, ranges, sums_of, unpack_numbers,
+)
 from screenlens.llm.words import Words, chain, replace_in_mixed_words
 from screenlens.sources.workspace import share_library
 
-# An n-gram's key is its partition and this many more bits of its hash. Partitions grow in number and not in size,
-# so at any scale about two n-grams in a million share their key, and thus their count, with another.
-_KEY_BITS = 40
-_KEY_MASK = np.uint64((1 << _KEY_BITS) - 1)
+BLOCK_BYTES = 8 << 20
 
 # The key of the n-gram without words, whose count is the number of all words.
 _EMPTY_NGRAM = np.zeros(1, np.uint64)
 
+# In a run, this many low bytes of each key are written as they are, and the rest as the step from the key before.
+_LOW_BYTES = 5
+
+_RUN_COLUMNS = "block INT, part INT, lows BINARY, steps BINARY, counts BINARY"
 _SCORE_COLUMNS = "doc_id BIGINT, n_words BIGINT, n_backed_off BIGINT, n_unseen BIGINT, log_score DOUBLE"
 
 
+def count_ngrams(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The count table of all texts: ``key`` and ``count`` of every n-gram of up to ``order`` words."""
+    n_blocks = _n_blocks(docs, block_bytes)
+    return _count_table(_exploded(_dealt_into_blocks(docs, n_blocks), order, _n_parts(docs, n_blocks)), min_count=1)
+
+
 def score_with_backoff(
     docs: DataFrame,
-    training_docs: DataFrame | None = None,
+    counts: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Score every row's ``text`` with the n-gram counts of all ``training_docs``, or else of all other rows.
+    """Score every row's ``text`` with a table from ``count_ngrams``, or else with the counts of all other rows.
 
     Words are lower-cased and lose their punctuation. A word scores the count of the longest known n-gram that ends
     with it, divided by the count of that n-gram's context, times ``backoff`` for each word of context given up. A
@@ -51,21 +68,21 @@ def score_with_backoff(
     scored whole. Repeated rows count as separate documents and get equal scores, null ids stay null, no rows give no
     rows, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    share_library(docs.sparkSession)
-    scores_itself = training_docs is None
-    n_parts = max(_n_blocks(corpus, block_bytes) for corpus in (docs, training_docs) if corpus is not None)
-    blocks = _dealt_into_blocks(docs, n_parts)
+    scores_itself, n_blocks = counts is None, _n_blocks(docs, block_bytes)
+    n_parts = _n_parts(docs, n_blocks if scores_itself else max(n_blocks, 4 * counts.count() // block_bytes))
+    blocks = _dealt_into_blocks(docs, n_blocks)
     ngrams = _exploded(blocks, order, n_parts)
-    counted = ngrams if scores_itself else _exploded(_dealt_into_blocks(training_docs, n_parts), order, n_parts)
 
     # An n-gram that occurs once is known to no other document, so a corpus that scores itself need not keep it.
-    counts = _count_table(counted, n_parts, min_count=2 if scores_itself else 1)
-    joined = ngrams.cogroup(counts).applyInArrow(_join_counts, "block INT, part INT, counts BINARY")
+    table = _count_table(ngrams, min_count=2) if scores_itself else counts
+    part = f"int(shiftright(shiftrightunsigned(key, 32) * {n_parts}, 32)) AS part"
+    joined = ngrams.cogroup(_grouped(table.selectExpr("key", "count", part), "part"))
+    found = joined.applyInArrow(_join_counts, "block INT, part INT, counts BINARY")
 
-    def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(block, found, order, backoff, n_parts, scores_itself)
+    def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
+        return _score_block(block, its_counts, order, backoff, scores_itself)
 
-    scored = blocks.cogroup(_grouped(joined, "block", n_parts)).applyInArrow(score, _SCORE_COLUMNS)
+    scored = blocks.cogroup(_grouped(found, "block")).applyInArrow(score, _SCORE_COLUMNS)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
@@ -74,14 +91,41 @@ def _n_blocks(docs: DataFrame, block_bytes: int) -> int:
     return max(n_bytes // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def _grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """One task for each value of a column that counts from 0."""
-    return rows.repartitionById(n_groups, number).groupBy(number)
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _n_parts(docs: DataFrame, fewest: int) -> int:
+    """At least that many, and as many for each task."""
+    return -(-fewest // _n_tasks(docs)) * _n_tasks(docs)
+
+
+def _grouped(rows: DataFrame, number: str) -> GroupedData:
+    """The values of a column that counts from 0, dealt to the tasks in turn."""
+    return rows.repartitionById(_n_tasks(rows), number).groupBy(number)
 
 
 def _dealt_into_blocks(docs: DataFrame, n_blocks: int) -> GroupedData:
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    return _grouped(texts_of(docs).withColumn("block", block), "block", n_blocks)
+    """The rows with compressed texts. Repeats of a row are told apart by their input partition and their number in it.
+
+    That spreads any number of them, and a repeated task deals them alike in whatever order it gets them.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, compressor, partition = Counter(), zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId()
+
+        def block_of(row: int) -> int:
+            seen[row] += 1
+            return xxhash.xxh3_64_intdigest(f"{row} {partition} {seen[row]}".encode()) % n_blocks
+
+        for batch in slices(batches, "text", SLICE_BYTES):
+            packed = pa.array(map(compressor.compress, batch["text"].to_pylist()), batch["text"].type)
+            blocks = pa.array(map(block_of, batch["row"].to_pylist()), pa.int32())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "packed": packed, "block": blocks})
+
+    share_library(docs.sparkSession)
+    rows = texts_of(docs).selectExpr("doc_id", "binary(text) AS text", "xxhash64(doc_id, text) AS row")
+    return _grouped(rows.mapInArrow(deal, "doc_id BIGINT, packed BINARY, block INT"), "block")
 
 
 def _exploded(blocks: GroupedData, order: int, n_parts: int) -> GroupedData:
@@ -89,53 +133,45 @@ def _exploded(blocks: GroupedData, order: int, n_parts: int) -> GroupedData:
 
     def explode(block: pa.Table) -> pa.Table:
         words = _words(block)
-        keys = np.sort(np.concatenate([_EMPTY_NGRAM, *(keys for _, keys in _ngrams(words, order, n_parts))]))
+        keys = np.sort(np.concatenate([_EMPTY_NGRAM, *(keys for _, keys in _ngrams(words, order))]))
         repeats = equal_runs(keys)
         keys, counts = keys[repeats[:-1]], np.diff(repeats)
         counts[0] = len(words.codes)
-        runs = equal_runs(keys >> _KEY_BITS)
-        return pa.table({
-            "block": pa.repeat(block["block"][0], len(runs) - 1),
-            "part": (keys[runs[:-1]] >> _KEY_BITS).astype(np.int32),
-            "keys": _pack_keys(keys & _KEY_MASK, runs),
-            "counts": pack_numbers(counts, runs),
-        })
+        runs = equal_runs(parts := (keys >> 32) * n_parts >> 32)
+        placed = {"block": pa.repeat(block["block"][0], len(runs) - 1), "part": parts[runs[:-1]].astype(np.int32)}
+        return pa.table(placed | _pack_runs(keys, counts, runs))
 
-    return _grouped(blocks.applyInArrow(explode, "block INT, part INT, keys BINARY, counts BINARY"), "part", n_parts)
+    return _grouped(blocks.applyInArrow(explode, _RUN_COLUMNS), "part")
 
 
-def _count_table(ngrams: GroupedData, n_parts: int, min_count: int) -> GroupedData:
-    """The counts over all blocks, in one sorted run per partition."""
+def _count_table(ngrams: GroupedData, min_count: int) -> DataFrame:
+    """The counts over all blocks."""
 
     def add_up(runs: pa.Table) -> pa.Table:
-        keys, counts = _unpack_keys(runs["keys"])[0], unpack_numbers(runs["counts"])[0]
+        keys, counts, _ = _unpack_runs(runs)
         by_key = np.argsort(keys, kind="stable")
         keys = keys[by_key]
         repeats = equal_runs(keys)
         totals = sums_of(counts[by_key], repeats)
         kept = np.flatnonzero(totals >= min_count)
-        one_run = np.array([0, len(kept)])
-        packed = {"keys": _pack_keys(keys[repeats[kept]], one_run), "counts": pack_numbers(totals[kept], one_run)}
-        return pa.table({"part": runs["part"][:1], **packed})
+        return pa.table({"key": keys[repeats[kept]].view(np.int64), "count": totals[kept]})
 
-    return _grouped(ngrams.applyInArrow(add_up, "part INT, keys BINARY, counts BINARY"), "part", n_parts)
+    return ngrams.applyInArrow(add_up, "key BIGINT, count BIGINT")
 
 
 def _join_counts(runs: pa.Table, table: pa.Table) -> pa.Table:
     """The table's count, or 0, for each key of each run. The keys need not travel back: their order is known."""
-    wanted, bounds = _unpack_keys(runs["keys"])
-    keys = np.append(_unpack_keys(table["keys"])[0], ~np.uint64(0))
-    counts = np.append(unpack_numbers(table["counts"])[0], np.uint64(0))
+    wanted, _, bounds = _unpack_runs(runs)
+    by_key = np.argsort(keys := table["key"].to_numpy().view(np.uint64), kind="stable")
+    keys, counts = np.append(keys[by_key], ~np.uint64(0)), np.append(table["count"].to_numpy()[by_key], 0)
     places = np.searchsorted(keys, wanted)
     found = pack_numbers(counts[places] * (keys[places] == wanted), bounds)
     return pa.table({"block": runs["block"], "part": runs["part"], "counts": found})
 
 
-def _score_block(
-    block: pa.Table, found: pa.Table, order: int, backoff: float, n_parts: int, scores_itself: bool
-) -> pa.Table:
+def _score_block(block: pa.Table, found: pa.Table, order: int, backoff: float, scores_itself: bool) -> pa.Table:
     words, in_key_order = _words(block), unpack_numbers(found.sort_by("part")["counts"])[0]
-    counts = _counts_at_each_word(words, in_key_order, order, n_parts, scores_itself)
+    counts = _counts_at_each_word(words, in_key_order, order, scores_itself)
     scores, used = (counts[1] + 1) / (counts[0] + 1), np.ones(len(words.codes), np.int64)
     for n in range(2, order + 1):
         known = np.flatnonzero(counts[n])
@@ -151,13 +187,13 @@ def _score_block(
     })
 
 
-def _counts_at_each_word(words: Words, found: np.ndarray, order: int, n_parts: int, without_own: bool) -> np.ndarray:
+def _counts_at_each_word(words: Words, found: np.ndarray, order: int, without_own: bool) -> np.ndarray:
     """``[n, i]`` is the count of the ``n`` words that end with word ``i``. ``found`` is in the order of the keys."""
     n_words, texts = len(words.codes), owners_of(words.bounds)
-    ends, keys = zip(*_ngrams(words, order, n_parts))
+    ends, keys = zip(*_ngrams(words, order))
     cells = np.concatenate([n * n_words + places for n, places in enumerate(ends, 1)])
     keys = np.concatenate([_EMPTY_NGRAM, *keys])
-    by_key = stable_order(keys)
+    by_key = _stable_order(keys)
     numbers, cells = owners_of(equal_runs(keys[by_key]))[1:], cells[by_key[1:] - 1]
 
     counts = np.zeros((order + 1, n_words), np.int64)
@@ -171,7 +207,8 @@ def _counts_at_each_word(words: Words, found: np.ndarray, order: int, n_parts: i
 
 
 def _words(block: pa.Table) -> Words:
-    words = Words.split(block["text"].combine_chunks())
+    texts = map(zstandard.ZstdDecompressor().decompress, block["packed"].to_pylist())
+    words = Words.split(pa.array(texts, pa.large_binary()).view(pa.large_string()))
     return words.respelled(replace_in_mixed_words(pc.utf8_lower(words.vocabulary), {r"\pP+": ""}))
 
 
@@ -179,26 +216,43 @@ def _places_in_text(words: Words) -> np.ndarray:
     return ranges(0 * words.bounds[:-1], np.diff(words.bounds))
 
 
-def _ngrams(words: Words, order: int, n_parts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1: the places where an n-gram ends, and its key."""
     hashes = unigrams = words.hashes()
     places = _places_in_text(words)
     for n in range(1, order + 1):
         ends = np.flatnonzero(places >= n - 1)
-        parts = (hashes >> 32) * np.uint64(n_parts) >> 32
-        yield ends, (parts << _KEY_BITS | hashes & _KEY_MASK)[ends]
+        yield ends, hashes[ends]
         hashes = chain(np.roll(hashes, 1), unigrams)
 
 
-def _pack_keys(keys: np.ndarray, runs: np.ndarray) -> pa.Array:
-    """Each sorted run as its first key and the steps from there."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    firsts = runs[:-1][np.diff(runs) > 0]
-    steps[firsts] = keys[firsts]
-    return pack_numbers(steps, runs)
-
-
-def _unpack_keys(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    steps, runs = unpack_numbers(packed)
-    reached = np.cumulative_sum(steps, include_initial=True)
-    return reached[1:] - np.repeat(reached[runs[:-1]], np.diff(runs)), runs
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of hashes. Sorting their high bits with their places packed in does nearly all of it."""
+    bits = len(keys).bit_length()
+    nearly = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
+def _pack_runs(keys: np.ndarray, counts: np.ndarray, runs: np.ndarray) -> dict[str, pa.Array]:
+    """Most counts are 1, so the last bit of a step says whether its key has a count of its own."""
+    highs, is_counted = keys >> 8 * _LOW_BYTES, counts != 1
+    steps = np.diff(highs, prepend=np.uint64(0))
+    steps[runs[:-1]] = highs[runs[:-1]]
+    lows = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES]
+    return {
+        "lows": binary_array(lows.ravel(), runs * _LOW_BYTES).cast(pa.binary()),
+        "steps": pack_numbers(steps << 1 | is_counted, runs),
+        "counts": pack_numbers(counts[is_counted], bounds_of(is_counted)[runs]),
+    }
+
+
+def _unpack_runs(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, their counts and the bounds of the runs."""
+    steps, runs = unpack_numbers(packed["steps"])
+    reached = np.cumulative_sum(steps >> 1, include_initial=True)
+    highs = reached[1:] - np.repeat(reached[runs[:-1]], np.diff(runs))
+    keys, lows = (highs << 8 * _LOW_BYTES).astype("<u8", copy=False), bytes_of(packed["lows"].combine_chunks())[0]
+    keys.view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES] = lows.reshape(-1, _LOW_BYTES)
+    counts = np.ones(len(keys), np.int64)
+    counts[steps & 1 == 1] = unpack_numbers(packed["counts"])[0]
+    return keys, counts, runs

@@ -37,14 +37,6 @@ def equal_runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of unsigned 64-bit keys. Sorting them with their places packed in is much faster."""
-    place_bits = max(len(keys).bit_length(), 1)
-    order = np.sort(keys << place_bits | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << place_bits) - 1
-    pushed_out = keys >> (64 - place_bits)
-    return order[np.argsort(pushed_out.astype(np.min_scalar_type(pushed_out.max(initial=0)))[order], kind="stable")]
-
-
 def even_cuts(bounds: np.ndarray, max_size: int) -> Iterator[tuple[int, int]]:
     """Half-open ranges of runs that hold at most ``max_size`` elements. A longer run stands alone."""
     first = 0

@@ -1,16 +1,21 @@
 """Stupid-backoff scores against row-by-row SQL and sums worked out by hand."""
 
 import math
+import unicodedata
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from screenlens.llm.backoff import score_with_backoff
+from screenlens.llm import jobs
+from screenlens.llm.backoff import count_ngrams, score_with_backoff
 from screenlens.llm.jobs_sql import BACKOFF_SCORES_SQL
 from screenlens.llm.ragged import bounds_of, pack_numbers, unpack_numbers
+from screenlens.sources.tables import write_table
 from tests.llm.documents import as_docs, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
@@ -25,8 +30,37 @@ def test_a_corpus_scores_itself_as_sql_does_and_is_exploded_once(spark, capsys):
     assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FlatMapGroupsInArrow") == 2
 
 
-def test_scores_from_another_corpus(spark):
-    training = as_docs(spark, [(1, "a b c"), (2, "A, b d. b c")])
+@pytest.mark.parametrize("n_partitions", [4, 8])
+def test_the_job_equals_a_plain_count_on_any_cluster(spark, sample, settings, n_partitions):
+    def words_of(text):
+        return "".join(c for c in text.lower() if not unicodedata.category(c).startswith("P")).encode().split()
+
+    texts = {row["doc_id"]: words_of(row["text"]) for row in sample.rows("documents")}
+    ngrams = {
+        doc_id: [tuple(words[end - n : end]) for end in range(1, len(words) + 1) for n in range(min(end, 3) + 1)]
+        for doc_id, words in texts.items()
+    }
+    everywhere, expected = Counter(ngram for own in ngrams.values() for ngram in own), []
+    for doc_id, words in texts.items():
+        others, log_score = {ngram: everywhere[ngram] - n for ngram, n in Counter(ngrams[doc_id]).items()}, 0.0
+        for end in range(1, len(words) + 1):
+            ngram = tuple(words[max(end - 3, 0) : end])
+            while len(ngram) > 1 and not others[ngram]:
+                ngram, log_score = ngram[1:], log_score + math.log(0.4)
+            log_score += math.log((others[ngram] + (len(ngram) == 1)) / (others[ngram[:-1]] + (len(ngram) == 1)))
+        expected.append({"doc_id": doc_id, "log_score": log_score})
+    settings({"spark.sql.shuffle.partitions": n_partitions})
+    assert_same_rows(jobs.backoff_scores(spark, sample.folder).select("doc_id", "log_score"), expected)
+
+
+def test_wholly_repeated_rows_are_shared_among_tasks(spark):
+    scored = score_with_backoff(as_docs(spark, [(1, "the same row")] * 4000))
+    by_task = Counter(task for (task,) in scored.selectExpr("spark_partition_id()").collect())
+    assert by_task.total() == 4000 and max(by_task.values()) < 8000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_scores_from_the_saved_counts_of_another_corpus(spark, tmp_path):
+    training = write_table(count_ngrams(as_docs(spark, [(1, "a b c"), (2, "A, b d. b c")])), str(tmp_path))
     scored = score_with_backoff(as_docs(spark, [(1, "a b c"), (2, "z b c"), (3, None)]), training)
     expected = [
         {"doc_id": 1, "n_backed_off": 0, "n_unseen": 0, "log_score": math.log(3 / 9 * 2 / 2 * 1 / 2)},
