@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,10 @@ import pyarrow.compute as pc
 
 from screenlens.llm.words import Words, chain, hash_strings, window_hashes
 
+# The minhashes from which signatures and long keys are made. Only sets that share a bucket need so many.
+FINE_HASHES = 1024
+
+_MAX_KEY_HASHES = 64
 _SHINGLES_PER_STEP = 1024
 
 
@@ -35,19 +39,43 @@ class Banding:
 
     def half_keys(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row per set: its left halves and then its right ones. A key also tells which half it is."""
-        minhashes = np.full((len(sets), len(self._multipliers)), np.iinfo(np.uint32).max, np.uint32)
-        for lowest, shingles in zip(minhashes, sets):
-            for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-                permuted = self._multipliers * (shingles[start : start + _SHINGLES_PER_STEP].astype(np.uint32) | 1)
-                np.minimum(lowest, permuted.min(axis=1), out=lowest)
-        grouped = minhashes.astype(np.uint64).reshape(len(sets), 2 * self.n_halves, self.hashes_per_half)
+        lowest = minhashes(sets, 2 * self.n_halves * self.hashes_per_half)
+        grouped = lowest.reshape(len(sets), 2 * self.n_halves, self.hashes_per_half)
         numbers = np.broadcast_to(np.arange(1, 2 * self.n_halves + 1, dtype=np.uint64), grouped.shape[:2])
         return reduce(chain, np.moveaxis(grouped, 2, 0), numbers)
 
-    @cached_property
-    def _multipliers(self) -> np.ndarray:
-        names = pa.array([f"minhash {number}" for number in range(2 * self.n_halves * self.hashes_per_half)])
-        return (hash_strings(names).astype(np.uint32) | 1)[:, None]
+
+def minhashes(sets: list[np.ndarray], n_hashes: int) -> np.ndarray:
+    """A row per set: its lowest shingle under each of ``n_hashes`` permutations."""
+    found, multipliers = np.full((len(sets), n_hashes), np.iinfo(np.uint32).max, np.uint32), _multipliers(n_hashes)
+    for lowest, shingles in zip(found, sets):
+        for start in range(0, len(shingles), _SHINGLES_PER_STEP):
+            permuted = multipliers * (shingles[start : start + _SHINGLES_PER_STEP].astype(np.uint32) | 1)
+            np.minimum(lowest, permuted.min(axis=1), out=lowest)
+    return found.astype(np.uint64)
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit words per set, with one bit of each of ``FINE_HASHES`` minhashes (Li and König, 2010)."""
+    return np.packbits(chain(minhashes(sets, FINE_HASHES), np.uint64(0)) >> 63 == 1, axis=1).view(np.int64)
+
+
+def max_differing_bits(similarity: float, miss_chance: float) -> int:
+    """The signatures of two sets of that similarity differ in more bits only with at most that chance."""
+    return int(np.sum(np.cumsum(_binomial((1 - similarity) / 2)[::-1]) > miss_chance)) - 1
+
+
+def long_keys(fine: np.ndarray, similarity: float, miss_chance: float, n_tables: int) -> np.ndarray:
+    """From each row of ``FINE_HASHES`` minhashes, a key per table that is as long as the miss chance allows.
+
+    As in tensored banding, all tables share one small collection of hashes. Here each draws its own choice from it,
+    which needs far fewer tables for long keys (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017).
+    """
+    chances, agreeing = _binomial(similarity), np.arange(FINE_HASHES + 1) / FINE_HASHES
+    fitting = (n for n in range(_MAX_KEY_HASHES, 0, -1) if chances @ (1 - agreeing**n) ** n_tables <= miss_chance)
+    choices = np.random.RandomState(n_tables).randint(FINE_HASHES, size=(next(fitting, 1), n_tables))
+    tables = np.broadcast_to(np.arange(n_tables, dtype=np.uint64), (len(fine), n_tables))
+    return reduce(chain, (fine[:, chosen] for chosen in choices), tables)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -64,3 +92,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         else:
             shingles = np.sort(windows[first : last - width + 1])
             yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
+
+
+@cache
+def _multipliers(n_hashes: int) -> np.ndarray:
+    return (hash_strings(pa.array([f"minhash {number}" for number in range(n_hashes)])).astype(np.uint32) | 1)[:, None]
+
+
+@cache
+def _binomial(chance: float) -> np.ndarray:
+    """The chances that none, one, two and so on of ``FINE_HASHES`` independent trials succeed."""
+    return reduce(np.convolve, [[1 - chance, chance]] * FINE_HASHES)

@@ -5,11 +5,17 @@ No bucket is ever paired up, because one may hold a third of the corpus:
 1. Documents with equal sets collapse into one.
 2. Each document is compared with the leaders of its buckets, their most central members. That links most of a large
    group at the cost of a few comparisons per member.
-3. Some buckets then still hold several groups. Among those groups, a prefix filter finds every remaining link
-   exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Where many of
-   them crowd one shingle, they are compared with the most typical one first, which leaves few for the filter.
+3. Some buckets then still hold several groups. Where many of their sets crowd one rare shingle, they are compared with
+   the most typical one first.
+4. A set whose rarest shingles few sets of other groups have meets all of those, which finds its remaining links
+   exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+5. The sets with many such rivals, like pages from one template, are banded again with longer keys. The more rivals,
+   the more tables and the longer the keys, so the work for a set grows about as the root of their number.
+
+After step 2, short signatures reject most pairs before their full sets move.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import map_texts, texts_of
-from screenlens.llm.minhash import Banding, shingle_sets
+from screenlens.llm.minhash import (
+    FINE_HASHES, Banding, long_keys, max_differing_bits, minhashes, shingle_sets, signatures,
+)
 from screenlens.llm.ragged import bounds_of, list_array, row_lists
 from screenlens.operators.graph import connected_components, renamed
 from screenlens.operators.joins import attach
@@ -28,12 +36,19 @@ from screenlens.sources.workspace import Scratch, checkpoint
 _DOCUMENTS_PER_TASK = 100_000
 _CROWD = 32
 
+# A set with up to this many rivals is in tier 0. Each further tier takes sixteen times the rivals, and has four times
+# the tables of the one before.
+_FEW_RIVALS = 256
+_FIRST_TIER_TABLES = 128
+_SETS_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Documents are linked if their sets of ``shingle_words``-word shingles overlap in ``min_percent`` of their union.
 
     ``miss_chance`` bounds the chance that a pair right at that limit shares no bucket; it falls fast above the limit.
+    It also bounds the chance that signatures, or longer keys, part such a pair.
     """
 
     shingle_words: int = 5
@@ -60,11 +75,21 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         sets = scratch.save(_sets(texts, candidates, similarity.shingle_words))
 
         groups = _merged(scratch, None, _confirmed(_leader_pairs(members), sets, min_percent))
-        unsettled = scratch.save(sets.join(_unsettled(members, groups), "node", "left_semi"))
-        prefixes = scratch.save(_prefixes(unsettled, min_percent))
-        for find_pairs in (_crowd_pairs, _prefix_pairs):
-            pairs = find_pairs(renamed(prefixes.withColumn("label", F.col("node")), "label", groups), min_percent)
-            groups = _merged(scratch, groups, _confirmed(pairs, unsettled, min_percent))
+        unsettled = scratch.save(_signed(sets.join(_unsettled(members, groups), "node", "left_semi")))
+        prefixes = scratch.save(_prefixes(unsettled, min_percent)).withColumn("label", F.col("node"))
+
+        def linked(pairs: DataFrame) -> DataFrame:
+            close = _with_close_signatures(pairs, unsettled, similarity)
+            return _confirmed(close, unsettled.drop("signature"), min_percent)
+
+        groups = _merged(scratch, groups, linked(_crowd_pairs(renamed(prefixes, "label", groups), min_percent)))
+        contested, n_crowded = scratch.save_counted(_contested(renamed(prefixes, "label", groups)), "tier > 0")
+        few, many = contested.where("tier = 0"), contested.where("tier > 0")
+        pairs = _prefix_pairs(few, contested, min_percent)
+        if n_crowded:
+            entries = scratch.save(_mixed_buckets(scratch.save(_banded_again(many, unsettled, similarity))))
+            pairs = pairs.union(_prefix_pairs(many, few, min_percent)).union(_bucket_pairs(entries))
+        groups = _merged(scratch, groups, linked(pairs.distinct()))
         return checkpoint(scratch.save(_labelled(sketches, distinct, groups)))
 
 
@@ -179,20 +204,80 @@ def _crowd_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
     return attach(prefixes, crowds, ["shingle"]).where(hopeful).selectExpr("node AS a", "centre.node AS b").distinct()
 
 
-def _prefix_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs with different labels whose rarest shared shingle leaves room for enough overlap.
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The prefix rows whose shingle other labels have too. A node's ``tier`` follows from how often they have."""
+    own = prefixes.groupBy("shingle", "label").count()
+    holders = own.groupBy("shingle").agg(F.sum("count").alias("n"), F.count("*").alias("labels")).where("labels > 1")
+    cells = attach(own, holders, ["shingle"]).selectExpr("shingle", "label", "n - count AS n_rivals")
+    tier = f"greatest(ceil(log(16, sum(n_rivals) OVER (PARTITION BY node) / {_FEW_RIVALS})), 0) AS tier"
+    return attach(prefixes, cells, ["shingle", "label"]).selectExpr(*prefixes.columns, tier)
+
+
+def _prefix_pairs(prefixes: DataFrame, others: DataFrame, min_percent: int) -> DataFrame:
+    """Nodes paired with ``others``, no larger and of another label, if their rarest shared shingle leaves enough room.
 
     Nodes first meet the distinct sizes and labels that a shingle occurs with, and only then the nodes behind them, so
     the members of one large group are never set against each other.
     """
-    smaller = prefixes.where(_has_room("size", "rank", "size", min_percent)).selectExpr(
+    smaller = others.where(_has_room("size", "rank", "size", min_percent)).selectExpr(
         "shingle", "node AS b", "label AS b_label", "size AS b_size", "rank AS b_rank"
     )
     cell = ["shingle", "b_size", "b_label"]
     offers = attach(prefixes, smaller.select(cell).distinct(), ["shingle"])
     offers = offers.where(f"label != b_label AND b_size <= size AND {_has_room('size', 'rank', 'b_size', min_percent)}")
     pairs = attach(offers, smaller, cell).where(_has_room("b_size", "b_rank", "size", min_percent))
-    return pairs.selectExpr("least(node, b) AS a", "greatest(node, b) AS b").distinct()
+    return pairs.selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
+
+
+def _banded_again(crowded: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's buckets in its own tier and all below, so that two nodes meet in the lower of their tiers."""
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, shingles in _chunks_of_sets(batches):
+            fine, tiers = minhashes(shingles, FINE_HASHES), chunk["tier"].to_numpy()
+            for tier in range(1, tiers.max() + 1):
+                rows, n_tables = np.flatnonzero(tiers >= tier), _FIRST_TIER_TABLES * 4 ** (tier - 1)
+                keys = long_keys(fine[rows], similarity.min_percent / 100, similarity.miss_chance, n_tables)
+                rows = np.repeat(rows, n_tables)
+                placed = {"bucket": keys.ravel().view(np.int64), "is_own": tiers[rows] == tier}
+                yield pa.record_batch({name: chunk[name].take(rows) for name in ("node", "label")} | placed)
+
+    tiered = sets.select("node", "shingles").join(crowded.select("node", "label", "tier").distinct(), "node")
+    return tiered.mapInArrow(band, "node BIGINT, label BIGINT, bucket BIGINT, is_own BOOLEAN")
+
+
+def _mixed_buckets(entries: DataFrame) -> DataFrame:
+    mixed = entries.groupBy("bucket").agg(F.expr("any(is_own) AND min(label) < max(label) AS is_mixed"))
+    return attach(entries, mixed.where("is_mixed"), ["bucket"], "left_semi")
+
+
+def _bucket_pairs(entries: DataFrame) -> DataFrame:
+    """Nodes paired with those of other labels in the buckets of their own tier. As above, they meet labels first."""
+    others = entries.selectExpr("bucket", "label AS b_label", "node AS b")
+    offers = attach(entries.where("is_own"), others.drop("b").distinct(), ["bucket"]).where("label != b_label")
+    return attach(offers, others, ["bucket", "b_label"]).selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
+
+
+def _signed(sets: DataFrame) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, shingles in _chunks_of_sets(batches):
+            yield chunk.append_column("signature", row_lists(signatures(shingles)))
+
+    return sets.mapInArrow(sign, "node BIGINT, shingles ARRAY<BIGINT>, signature ARRAY<BIGINT>")
+
+
+def _with_close_signatures(pairs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    short = signed.select("node", "signature")
+    both = attach(attach(pairs, short.toDF("a", "of_a"), ["a"]), short.toDF("b", "of_b"), ["b"])
+    differing = " + ".join(f"bit_count(of_a[{word}] ^ of_b[{word}])" for word in range(FINE_HASHES // 64))
+    limit = max_differing_bits(similarity.min_percent / 100, similarity.miss_chance)
+    return both.where(f"{differing} <= {limit}").select("a", "b")
+
+
+def _chunks_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    for batch in batches:
+        for chunk in (batch.slice(first, _SETS_AT_ONCE) for first in range(0, len(batch), _SETS_AT_ONCE)):
+            yield chunk, [shingles.values.to_numpy() for shingles in chunk["shingles"]]
 
 
 def _has_room(size: str, rank: str, partner_size: str, min_percent: int) -> str:

@@ -6,9 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from screenlens.llm.minhash import Banding, shingle_sets
+from screenlens.llm import jobs, near_duplicates
+from screenlens.llm.minhash import (
+    FINE_HASHES, Banding, long_keys, max_differing_bits, minhashes, shingle_sets, signatures,
+)
 from screenlens.llm.near_duplicates import Similarity, find_near_duplicates
+from screenlens.sources.workspace import checkpoint
 from tests.llm.documents import as_docs, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
@@ -18,10 +23,10 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
-def by_comparing_all(rows, similarity):
+def by_comparing_all(rows, similarity, pairs=None):
     sets = {doc_id: shingles(text, similarity.shingle_words) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations([doc_id for doc_id in sets if doc_id is not None and sets[doc_id]], 2):
+    for a, b in pairs or combinations([doc_id for doc_id in sets if doc_id is not None and sets[doc_id]], 2):
         is_link = 100 * len(sets[a] & sets[b]) >= similarity.min_percent * len(sets[a] | sets[b])
         if is_link and groups[a] is not groups[b]:
             groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
@@ -52,6 +57,43 @@ def test_groups_equal_those_from_comparing_every_pair(spark):
     assert_same_rows(find_near_duplicates(as_docs(spark, rows), similarity), by_comparing_all(rows, similarity))
 
 
+@pytest.mark.parametrize("n_pages", [2000, 8000])
+def test_pages_from_one_template_are_not_paired_up(spark, monkeypatch, record_property, n_pages):
+    """Twenty slots take one of four values each. Two pages are linked just if they differ in five slots at most."""
+    values = np.random.default_rng(1).integers(4, size=(n_pages, 20), dtype=np.int8)
+    rows = [
+        (page, " ".join(f"w{n}-{own[n // 10]}" if n % 10 == 5 else f"w{n}" for n in range(200)))
+        for page, own in enumerate(values.tolist())
+    ]
+    close = [(a, int(b)) for a in range(n_pages) for b in np.flatnonzero((values[:a] != values[a]).sum(axis=1) < 8)]
+    similarity, confirm, n_compared = Similarity(shingle_words=3, min_percent=85), near_duplicates._confirmed, []
+
+    def counting(pairs, *arguments):
+        n_compared.append((pairs := checkpoint(pairs)).count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    expected = by_comparing_all(rows, similarity, close)
+    assert_same_rows(find_near_duplicates(as_docs(spark, rows), similarity), expected)
+    record_property("pairs_compared", n_compared)
+    assert not all(row["kept"] for row in expected) and sum(n_compared) < 0.02 * n_pages**2 / 2
+
+
+def test_the_job_equals_comparing_every_pair(spark, sample):
+    rows = [(row["doc_id"], row["text"]) for row in sample.rows("documents")]
+    result = jobs.near_duplicates(spark, sample.folder)
+    assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
+    assert_same_rows(result, by_comparing_all(rows, Similarity(shingle_words=3, min_percent=85)))
+
+
+def test_pairs_right_at_the_limit_pass_signatures_and_long_keys_as_often_as_assumed():
+    texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair in range(2000) for size in (100, 85)]
+    sets = list(shingle_sets(pa.array(texts), 1))
+    bits, keys = signatures(sets).view(np.uint64), long_keys(minhashes(sets, FINE_HASHES), 0.85, 0.02, 128)
+    assert 0.005 < np.mean(np.bitwise_count(bits[::2] ^ bits[1::2]).sum(axis=1) > max_differing_bits(0.85, 0.02)) < 0.03
+    assert 0.005 < np.mean((keys[::2] != keys[1::2]).all(axis=1)) < 0.03
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(as_docs(spark, [])).collect() == []
 
