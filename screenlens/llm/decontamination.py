@@ -4,10 +4,14 @@ Texts are read in two views. The template view has a typed placeholder for each
 a question that was given other values. The literal view has plain lower-case words, and so matches a copy whose
 capitals were changed. Windows of both views are joined by hash. A match in the template view only counts if its slots
 are consistent: what was one name or number in the item must be one name or number in the document.
+
+Evidence has to be specific to the item. Windows that many items share, such as an instruction, never make a document
+a candidate, and are looked up only for the items that it is a candidate for.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import map_texts, texts_of
-from screenlens.llm.ragged import equal_runs, row_lists, sums_of
-from screenlens.llm.words import Words, hash_strings, replace_in_mixed_words, window_hashes
+from screenlens.llm.ragged import bounds_of, equal_runs, ranges, row_lists, sums_of
+from screenlens.llm.words import Words, chain, hash_strings, replace_in_mixed_words, window_hashes
+from screenlens.operators.groups import keep_first
 from screenlens.operators.joins import attach
 from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import fresh_folder
@@ -45,6 +50,8 @@ SENTENCE_OPENERS = (
     "which while who why with you"
 ).split()
 
+# In the third view, a text of only a few words is one token, which matches nothing but the same text.
+_LITERAL_VIEW, _TEMPLATE_VIEW, _WHOLE_VIEW = range(3)
 _LITERAL, _NUMBER, _UNIT, _PRONOUN, _NAME = range(5)
 _PLACEHOLDERS = hash_strings(pa.array(["", "<number>", "<unit>", "<pronoun>", "<name>"]))
 _WINDOW_COLUMNS = "doc_id BIGINT, view INT, window BIGINT, place BIGINT, n_tokens BIGINT, slots ARRAY<BIGINT>"
@@ -59,14 +66,33 @@ class Matching:
     """What it takes for a document to hold an item.
 
     Shared windows of ``window_tokens`` must cover ``min_matched_tokens`` of the item, or all of a shorter item, with
-    at least ``min_consistency`` of their slots in agreement. An item shorter than a window is matched as a whole, but
-    one with fewer than ``min_item_tokens`` is too short to be evidence of anything.
+    at least ``min_consistency`` of their slots in agreement. An item shorter than a window is matched as a whole.
+
+    Tokens in a window that more than ``max_sharing_items`` items have are not an item's own, and do not count towards
+    that. An item with less than a window of its own tokens must be matched whole.
+
+    An item of fewer than ``min_item_tokens`` always matches a document that consists of it. Inside other text it counts
+    only if it has ``min_phrase_chars`` characters and no more than ``max_phrase_documents`` documents hold it.
     """
 
     window_tokens: int = 8
     min_matched_tokens: int = 13
     min_item_tokens: int = 5
     min_consistency: float = 0.75
+    max_sharing_items: int = 4
+    min_phrase_chars: int = 16
+    max_phrase_documents: int = 10
+
+
+class Contamination(NamedTuple):
+    """``matches`` as in ``find_contamination``, and for all ``items`` the ``evidence`` by which each was judged.
+
+    That is ``own_windows``, ``whole_item`` or ``rare_phrase``; ``whole_document`` for an item that is too short or too
+    common to be judged inside other text; and ``none`` for one without words.
+    """
+
+    matches: DataFrame
+    items: DataFrame
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -74,47 +100,62 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (the share of the item's tokens matched) and ``n_changed_slots``.
 
-    Null and empty texts match nothing on either side, and long ones are read whole. Items with equal texts stand under
-    their least id. Rows that share a ``doc_id``, null included, count as one document. If either table is empty, so is
-    the result. Other columns are ignored. Only windows that pass a filter of bounded size are shuffled, never texts.
+    Null and empty texts match nothing on either side, and long ones are read whole. Items that are equal in a view
+    stand there under their least id. Rows that share a ``doc_id``, null included, count as one document. If either
+    table is empty, so is the result. Other columns are ignored. Only windows that pass a filter of bounded size are
+    shuffled, never texts.
     """
-    spark = docs.sparkSession
+    return search_benchmark(docs, benchmark, matching).matches
+
+
+def search_benchmark(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> Contamination:
+    """``find_contamination``, with an account of every item."""
+    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "benchmark")
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    items = items.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    every_width = range(matching.min_item_tokens, matching.window_tokens + 1)
-    item_windows = _windows(items, every_width, lambda hashes: np.arange(len(hashes)))
-    item_windows = item_windows.where(F.size("slots") == F.least("n_tokens", F.lit(matching.window_tokens)))
-    item_windows = write_table(item_windows, fresh_folder(spark, "benchmark-windows"))
-
-    per_width = dict(item_windows.groupBy(F.size("slots")).count().collect())
-    known = spark.sparkContext.broadcast(_window_filter(item_windows, sum(per_width.values())))
-    doc_windows = _windows(texts_of(docs), [*per_width] or every_width, lambda hashes: _passing(known.value, hashes))
-
-    hits = attach(
-        doc_windows.selectExpr("doc_id", "view", "window", "place AS doc_place", "slots AS doc_slots"),
-        item_windows.withColumnRenamed("doc_id", "item_id"),
-        ["view", "window"],
-    )
-    consistent = _alignments(hits).where(F.col("consistency") >= matching.min_consistency)
-    covered = consistent.groupBy("doc_id", "item_id", "view", "n_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_matched"),
-        F.max("n_changed_slots").alias("n_changed_slots"),
-    )
-    held = covered.where(F.col("n_matched") >= F.least("n_tokens", F.lit(matching.min_matched_tokens)))
-    return held.groupBy("doc_id", "item_id").agg(
+    items = items.selectExpr("doc_id AS item_id", "xxhash64(text) AS item", "text")
+    windows = write_table(_item_windows(items, matching), f"{folder}/windows")
+    windows = write_table(_with_sharing(windows), f"{folder}/shared")
+    demands = write_table(_demands(windows, matching), f"{folder}/demands")
+    forms = keep_first(demands, ["view", "form"], ["item_id", "item"]).select("item", "view", "anchor")
+    index = windows.drop("item_id").join(forms, ["item", "view"])
+
+    shapes = windows.groupBy("view", F.size("slots").alias("width")).agg(F.count("*"), F.max("n_items")).collect()
+    known = spark.sparkContext.broadcast(_window_filter(windows, sum(shape[2] for shape in shapes)))
+    wanted = {shape[:2] for shape in shapes} or {(_WHOLE_VIEW, 1)}
+    in_docs = _windows(texts_of(docs), wanted, matching, lambda hashes: _passing(known.value, hashes))
+    in_docs = in_docs.selectExpr("doc_id", "view", "window", "place AS doc_place", "slots AS doc_slots")
+    if any(shape[3] > matching.max_sharing_items for shape in shapes):
+        hits = _hits_by_way_of_leads(write_table(in_docs, f"{folder}/in_documents"), index, matching)
+    else:
+        hits = attach(in_docs, index, ["view", "window"])
+    held = write_table(_held(hits, demands, matching), f"{folder}/held")
+
+    is_phrase = f"view = {_LITERAL_VIEW} AND n_tokens < {matching.min_item_tokens}"
+    holders = held.where(is_phrase).groupBy("view", "form").agg(F.count("*").alias("n_documents"))
+    common = holders.where(F.col("n_documents") > matching.max_phrase_documents)
+    matches = attach(held, common, ["view", "form"], "left_anti").groupBy("doc_id", "item_id").agg(
         F.max(F.col("n_matched") / F.col("n_tokens")).alias("coverage"),
         F.max("n_changed_slots").alias("n_changed_slots"),
     )
+    evidence = f"""CASE WHEN view IS NULL THEN 'none' WHEN view = {_WHOLE_VIEW} THEN 'whole_document'
+                        WHEN {is_phrase} THEN 'rare_phrase' WHEN needs_whole THEN 'whole_item' ELSE 'own_windows' END"""
+    judged = keep_first(demands.join(common, ["view", "form"], "left_anti").drop("item_id"), ["item"], ["view"])
+    accounted = attach(items, judged, ["item"], "left").selectExpr("item_id", f"{evidence} AS evidence")
+    return Contamination(matches, accounted)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for every row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the item that it covers best.
 
     That item's ``item_id`` is null, and its ``coverage`` and ``n_changed_slots`` are 0, for a clean document. Ties go
-    to the least id. See ``find_contamination`` for odd rows.
+    to the fewest changed slots, and then to the least id. See ``find_contamination`` for odd rows.
     """
-    best = F.min_by(F.struct("item_id", "coverage", "n_changed_slots"), F.struct(-F.col("coverage"), "item_id"))
-    matches = find_contamination(docs, benchmark, matching)
+    return flag_matches(docs, find_contamination(docs, benchmark, matching))
+
+
+def flag_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """``flag_contaminated`` for matches that have been found already."""
+    best = F.expr("min_by(struct(item_id, coverage, n_changed_slots), struct(-coverage, n_changed_slots, item_id))")
     found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
     return attach(texts_of(docs).select("doc_id"), found, ["doc_id"], "left").selectExpr(
         "doc_id",
@@ -126,31 +167,102 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
 
 
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The widest windows of each distinct text. Too few tokens make no template, and may be no phrase."""
+    distinct = items.groupBy("item", "text").agg(F.min("item_id").alias("item_id"))
+    widths = range(1, matching.window_tokens + 1)
+    shapes = {(view, width) for view in (_LITERAL_VIEW, _TEMPLATE_VIEW) for width in widths} | {(_WHOLE_VIEW, 1)}
+    windows = _windows(distinct.selectExpr("item AS doc_id", "text"), shapes, matching)
+    is_phrase = f"view = {_LITERAL_VIEW} AND n_chars >= {matching.min_phrase_chars}"
+    return (
+        windows.withColumnRenamed("doc_id", "item")
+        .join(distinct.selectExpr("item", "item_id", "length(text) AS n_chars"), "item")
+        .where(f"n_tokens >= {matching.min_item_tokens} OR view = {_WHOLE_VIEW} OR {is_phrase}")
+        .drop("n_chars")
+    )
+
+
+def _with_sharing(windows: DataFrame) -> DataFrame:
+    sharing = windows.groupBy("view", "window").agg(F.count_distinct("item").alias("n_items"))
+    return attach(windows, sharing, ["view", "window"])
+
+
+def _demands(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Per item and view: a hash of its ``form``, its rarest window as ``anchor``, and what a match has to cover.
+
+    That is ``n_needed`` of its ``telling`` places.
+    """
+    places = "sequence(place, place + size(slots) - 1)"
+    shared = f"collect_list(if(n_items > {matching.max_sharing_items}, {places}, NULL))"
+    gathered = windows.groupBy("item", "item_id", "view", "n_tokens").agg(
+        F.expr("bit_xor(xxhash64(place, window)) AS form"),
+        F.expr("min_by(place, struct(n_items, -place)) AS anchor"),
+        F.expr(f"array_distinct(flatten(collect_list({places}))) AS covered"),
+        F.expr(f"array_distinct(flatten({shared})) AS shared"),
+    )
+    usual = f"least(n_tokens - if(needs_whole, 0, size(shared)), {matching.min_matched_tokens})"
+    return gathered.selectExpr(
+        "* EXCEPT (covered, shared)",
+        f"size(shared) > 0 AND size(covered) - size(shared) < {matching.window_tokens} AS needs_whole",
+        "if(needs_whole, covered, array_except(covered, shared)) AS telling",
+        f"greatest({usual}, if(needs_whole, size(covered), 0)) AS n_needed",
+    )
+
+
+def _hits_by_way_of_leads(in_docs: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """The hits on windows that lead to few items, and then those on the other windows of just these items."""
+    is_lead = F.expr(f"n_items <= {matching.max_sharing_items} OR place = anchor")
+    on_leads = attach(in_docs, index.where(is_lead), ["view", "window"])
+    further = attach(on_leads.select("doc_id", "item", "view").distinct(), index.where(~is_lead), ["item", "view"])
+    return on_leads.unionByName(attach(in_docs, further, ["doc_id", "view", "window"]))
+
+
+def _held(hits: DataFrame, demands: DataFrame, matching: Matching) -> DataFrame:
+    """The documents, items and views whose consistent hits meet the demands."""
+    consistent = _alignments(hits).where(F.col("consistency") >= matching.min_consistency)
+    covered = consistent.groupBy("doc_id", "item", "view").agg(
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
+        F.max("n_changed_slots").alias("n_changed_slots"),
+    )
+    enough = attach(covered, demands, ["item", "view"]).where("size(array_intersect(places, telling)) >= n_needed")
+    kept = ["doc_id", "item_id", "view", "form", "n_tokens", "n_changed_slots"]
+    return enough.selectExpr(*kept, "size(places) AS n_matched")
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Hits with the same shift between document and item belong together. The item's length bounds each group."""
     cells = "transform(slots, (was, i) -> struct(place + i AS place, was, doc_slots[i] AS now))"
-    aligned = hits.groupBy("doc_id", "item_id", "view", "n_tokens", F.expr("doc_place - place AS shift")).agg(
+    aligned = hits.groupBy("doc_id", "item", "view", F.expr("doc_place - place AS shift")).agg(
         F.expr(f"array_distinct(flatten(collect_set({cells}))) AS cells")
     )
     pairs = "transform(filter(cells, cell -> cell.was != 0), cell -> struct(cell.was AS was, cell.now AS now))"
     n_values = "least(size(array_distinct(pairs.was)), size(array_distinct(pairs.now)))"
     return aligned.selectExpr("*", f"{pairs} AS pairs").selectExpr(
-        "doc_id", "item_id", "view", "n_tokens",
+        "doc_id", "item", "view",
         "cells.place AS places",
         f"1 - (size(array_distinct(pairs)) - {n_values}) / greatest(size(pairs), 1) AS consistency",
         "size(filter(pairs, pair -> pair.was != pair.now)) AS n_changed_slots",
     )
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The windows whose hashes ``pick`` chooses, except those so full of placeholders that they match anything."""
+def _windows(
+    texts: DataFrame,
+    shapes: Collection[tuple[int, int]],
+    matching: Matching,
+    pick: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """Windows of the given views and widths, except those so full of placeholders that they match anything.
+
+    ``pick`` chooses among their hashes. Without it, each text gives all its widest windows.
+    """
 
     def cut(batch: pa.RecordBatch) -> list:
         found = []
-        for view, (tokens, values, bounds) in enumerate(_views(batch["text"])):
-            for width in widths:
-                hashes = window_hashes(tokens, width)
-                starts = pick(hashes)
+        for view, (tokens, values, bounds) in enumerate(_views(batch["text"], matching.min_item_tokens)):
+            for width in (width for wanted, width in shapes if wanted == view):
+                hashes, sizes = window_hashes(tokens, width), np.diff(bounds)
+                is_widest = np.minimum(sizes, matching.window_tokens) == width
+                starts = pick(hashes) if pick else ranges(bounds[:-1], (sizes - width + 1) * is_widest)
                 rows = np.searchsorted(bounds, starts, side="right") - 1
                 slots = values[starts[:, None] + np.arange(width)]
                 usable = (starts + width <= bounds[rows + 1]) & (3 * np.count_nonzero(slots, axis=1) <= 2 * width)
@@ -160,7 +272,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], pick: Callable[[np.ndarray
                     pa.array(np.full(len(rows), view)),
                     pa.array(hashes[starts].view(np.int64)),
                     pa.array(starts - bounds[rows]),
-                    pa.array(np.diff(bounds)[rows]),
+                    pa.array(sizes[rows]),
                     row_lists(slots[usable].view(np.int64)),
                 ])
         return [pa.concat_arrays(column) for column in zip(*found)]
@@ -168,8 +280,8 @@ def _windows(texts: DataFrame, widths: Sequence[int], pick: Callable[[np.ndarray
     return map_texts(texts, cut, _WINDOW_COLUMNS)
 
 
-def _views(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The literal and the template view: each token's hash, the hash of a slot's value or else 0, and text bounds."""
+def _views(texts: pa.Array, min_item_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The three views, as each token's hash, the hash of a slot's value or else 0, and text bounds."""
     words = Words.split(texts)
     words = words.respelled(replace_in_mixed_words(words.vocabulary, {r"[^\pL\pM\pN]+": " ", "[0-9]+": r" \0 "}))
     lowered = pc.utf8_lower(words.vocabulary)
@@ -185,6 +297,11 @@ def _views(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
     tokens = np.where(kinds == _LITERAL, values, _PLACEHOLDERS[kinds])
     yield tokens, values * ((kinds != _LITERAL) & (kinds != _PRONOUN)), np.searchsorted(runs, words.bounds)
 
+    is_short = (np.diff(words.bounds) > 0) & (np.diff(words.bounds) < min_item_tokens)
+    firsts, sizes = words.bounds[:-1][is_short], np.diff(words.bounds)[is_short]
+    placed = chain(literal[ranges(firsts, sizes)] + ranges(0 * sizes, sizes).astype(np.uint64), np.uint64(0))
+    yield sums_of(placed, bounds_of(sizes)), np.zeros(len(sizes), np.uint64), bounds_of(is_short)
+
 
 def _kinds(written: pa.Array, lowered: pa.Array) -> np.ndarray:
     def among(*listed: str) -> pa.Array:

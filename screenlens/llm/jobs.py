@@ -11,7 +11,7 @@ from screenlens.llm.clustering import assign_clusters, fit_centroids, quantise,
 from screenlens.llm.collocations import best_collocations, find_collocations
 from screenlens.llm.compression_quality import score_quality, train_quality_model
 from screenlens.llm.corpus import read_corpus_table
-from screenlens.llm.decontamination import flag_contaminated
+from screenlens.llm.decontamination import flag_matches, search_benchmark
 from screenlens.llm.labelled import is_held_out, training_labels
 from screenlens.llm.line_rules import clean_lines
 from screenlens.llm.main_text import extract_main_text, train_block_labeller
@@ -21,6 +21,7 @@ from screenlens.llm.secret_scan import find_secrets
 from screenlens.llm.token_files import read_token_files, write_token_files
 from screenlens.llm.tokenizing import TokenizerFile
 from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
+from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import output_folder
 
 STORAGE_TOKENIZER = TokenizerFile("byte_bpe_50k.json", end_id=2)
@@ -87,10 +88,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the documents that hold a benchmark item, word for word or with other numbers, names and units."""
+def benchmark_leaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag the documents that hold a benchmark item, word for word or with other numbers, names and units.
+
+    Writes ``items``, which says for every item by what evidence it could be judged.
+    """
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_contaminated(docs, benchmark)
+    matches, items = search_benchmark(docs, benchmark)
+    write_table(items, f"{output_folder(spark, output_dir)}/items")
+    return flag_matches(docs, matches)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 
 from screenlens.llm import decontamination, jobs
-from screenlens.llm.decontamination import find_contamination, flag_contaminated
+from screenlens.llm.decontamination import find_contamination, flag_contaminated, flag_matches, search_benchmark
 from tests.llm.documents import as_benchmark, as_docs, odd_rows, prose
 from tests.support.compare import rows_of
 
@@ -42,6 +42,34 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, monkey
     assert [(flagged[doc_id]["coverage"], flagged[doc_id]["n_changed_slots"]) for doc_id in (0, 2)] == [(1, 0), (1, 10)]
 
 
+def test_a_shared_instruction_is_no_evidence_and_is_not_joined_with_every_item(spark, monkeypatch):
+    instruction = "read the following question with care and then write the single best answer on the line below it"
+    own = [f"{instruction} {prose(3 + n % 20, n)}" for n in range(200)]
+    sums = [f"{instruction} how much is {n} times {n + 1}" for n in range(100)]
+    texts = [f"{instruction} {prose(30, 1000 + n)}" for n in range(300)]
+    texts += [own[0], own[19], prose(22, 39), sums[57], f"{instruction} how much is 900 times 7", own[0][:-9]]
+    held, n_hits = decontamination._held, []
+    monkeypatch.setattr(decontamination, "_held", lambda hits, *rest: n_hits.append(hits.count()) or held(hits, *rest))
+    flagged = flag_contaminated(as_docs(spark, list(enumerate(texts))), as_benchmark(spark, own + sums))
+    found = dict(flagged.where("contaminated").select("doc_id", "item_id").collect())
+    assert found == {300: 0, 301: 19, 302: 39, 303: 257, 304: 200}
+    assert n_hits[0] < len(texts) * len(own + sums) / 10
+
+
+def test_short_items_count_where_they_are_rare_and_all_items_are_accounted_for(spark):
+    items = {
+        "capital of upper volta": "rare_phrase", "thanks for your time": "whole_document", "Yes, sir": "whole_document",
+        "?!": "none", SHORT: "own_windows", "name the smallest red star": "own_windows",
+    }
+    texts = ["The Capital of Upper Volta was small.", "Thanks for your time!", "yes sir", "sir yes", "yes sir, I will"]
+    texts += [f"Name the smallest red star and {SHORT}.", *(f"{n} thanks for your time" for n in range(10))]
+    docs = as_docs(spark, list(enumerate(texts)))
+    matches, accounted = search_benchmark(docs, as_benchmark(spark, list(items)))
+    assert sorted(accounted.collect()) == list(enumerate(items.values()))
+    flagged = flag_matches(docs, matches).where("contaminated").select("doc_id", "item_id", "n_items")
+    assert sorted(flagged.collect()) == [(0, 0, 1), (1, 1, 1), (2, 2, 1), (5, 4, 2)]
+
+
 def test_an_empty_table_on_either_side_gives_no_matches(spark):
     assert find_contamination(as_docs(spark, []), as_benchmark(spark, ITEMS)).collect() == []
     assert find_contamination(as_docs(spark, [(1, ORIGINAL)]), as_benchmark(spark, [])).collect() == []
