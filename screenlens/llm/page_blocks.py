@@ -29,6 +29,12 @@ PART_NAMES = {
     "comments": "comment comments discussion disqus replies reply respond responses".split(),
 }
 
+# The elements that HTML provides for those parts.
+PART_TAGS = {
+    "article": ("article", "main"), "menu": ("nav",), "header": ("header",), "footer": ("footer",),
+    "sidebar": ("aside",), "form": ("form",),
+}
+
 _BLOCK_TAGS = "p div li td th dd dt pre blockquote figcaption h1 h2 h3 h4 button label".split()
 _PATH_WORDS = list(dict.fromkeys([
     *(f"<{tag}" for tag in [*_BLOCK_TAGS, *"a span ul ol table figure section".split()]),
@@ -36,7 +42,10 @@ _PATH_WORDS = list(dict.fromkeys([
     *(name for names in PART_NAMES.values() for name in names),
 ]))
 _OTHER_NAME_BITS = 16
-_PATH_BYTES = -(-(len(_PATH_WORDS) + _OTHER_NAME_BITS) // 8)
+
+# A path's last bits tell which parts its innermost element with any hint stands for, by its tag and by its names.
+_NEAREST_SHIFT = len(_PATH_WORDS) + _OTHER_NAME_BITS
+_PATH_BYTES = -(-(_NEAREST_SHIFT + len(PART_TAGS) + len(PART_NAMES)) // 8)
 _WORD_BUCKETS = 64
 _N_SHAPE_FIGURES = 8
 N_FEATURES = 8 * _PATH_BYTES + len(PART_NAMES) + len(_BLOCK_TAGS) + 1 + _WORD_BUCKETS + _N_SHAPE_FIGURES
@@ -51,14 +60,17 @@ _UNSHOWN_TAGS = set("title textarea noscript select datalist svg iframe object c
 _ODD_SPACE = f"{markup.LINE_BREAK}\t-\r\x85\xa0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 _SPACE_TO_MEND = re.compile(f"[{_ODD_SPACE}][ {_ODD_SPACE}]*| [ {_ODD_SPACE}]+")
 _VISIBLE = re.compile(f"[^ {_ODD_SPACE}]")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+# A name such as "has-sidebar" says what lies beside an element and not what it is, so it stays one word.
+_NAME_PART = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no)[-_A-Z]\S*|[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
     """Text between two block boundaries.
 
-    ``path`` is the bit set of the tags and names around it, and ``tag`` that of the innermost block element.
-    ``n_closed`` and ``n_opened`` count the block elements left and entered since the block before.
+    ``path`` is the bit set of the tags and names around it and of the nearest hint among them, and ``tag`` is that of
+    the innermost block element. ``n_closed`` and ``n_opened`` count the block elements left and entered since the
+    block before.
     """
 
     text: str
@@ -130,7 +142,9 @@ def _texts_and_boundaries(root) -> Iterator[tuple[str | None, int, str, int]]:
             if child.tag not in _INLINE_TAGS:
                 yield None, path, tag, depth
                 tag, depth = child.tag, depth + 1
-            open_elements.append((child, iter(child), path | _element_bits(child), tag, depth))
+            if (own := _element_bits(child)) >> _NEAREST_SHIFT:
+                path &= (1 << _NEAREST_SHIFT) - 1
+            open_elements.append((child, iter(child), path | own, tag, depth))
             text = child.text
         if text:
             yield text, *open_elements[-1][2:]
@@ -147,7 +161,9 @@ def _element_bits(element) -> int:
 
 @lru_cache(maxsize=1 << 14)
 def _named_bits(tag: str, names: str) -> int:
-    return path_bits(f"<{tag}", *map(str.lower, _NAME_PART.findall(names)))
+    words = set(map(str.lower, _NAME_PART.findall(names)))
+    hints = [tag in tags for tags in PART_TAGS.values()] + [not words.isdisjoint(part) for part in PART_NAMES.values()]
+    return path_bits(f"<{tag}", *words) | sum(hint << place for place, hint in enumerate(hints, _NEAREST_SHIFT))
 
 
 def _path_bit(word: str) -> int:

@@ -1,20 +1,15 @@
 """Training pages for the block labeller: text set in randomly drawn layouts, so that the right labels are known.
 
 The pages of one crawl show few layouts, and only those with plain markup can be labelled by rule. These pages add
-the rest: menus, adverts and reader comments under telling tags, under telling names, or under no hint at all.
+the rest: menus, adverts and reader comments under telling tags, under telling names, or under no hint at all, and
+articles inside wrappers whose tag or name suggests anything else.
 """
 
 import random
 from collections.abc import Sequence
 from html import escape
 
-from screenlens.llm.page_blocks import PART_NAMES
-
-# The element that HTML provides for a part of a page.
-_PART_TAGS = {
-    "article": ("article", "article", "main"), "menu": ("nav",), "header": ("header",), "footer": ("footer",),
-    "sidebar": ("aside",), "form": ("form",),
-}
+from screenlens.llm.page_blocks import PART_NAMES, PART_TAGS
 
 # Wording that is typical of a part, mixed in among the drawn words.
 _PART_WORDING = {
@@ -37,21 +32,24 @@ class PageDesigner:
         self._random = random.Random(seed)
         self._main_texts: set[str] = set()
         self._hints = (1, 1, 1)
+        self._is_misleading = False
 
     def draw(self) -> tuple[str, set[str]]:
         """A page, and the texts of the blocks that make up its article."""
         self._main_texts = set()
         self._hints = self._random.choice([(8, 2, 0), (8, 2, 1), (0, 1, 0), (1, 6, 1), (0, 0, 1), (1, 1, 1)])
+        self._is_misleading = self._chance(0.3)
         before = self._some(notice=0.3, header=0.6, menu=0.8, form=0.1, advert=0.4)
         beside = self._some(sidebar=0.25, menu=0.15)
         after = self._some(share=0.2, advert=0.2, comments=0.45, form=0.2, sidebar=0.5)
         closing = self._some(menu=0.15, footer=0.85, notice=0.2)
-        columns = [beside, self._wrapped(self._article()), after]
+        columns = [beside, self._misleading(self._wrapped(self._article())), after]
         if self._chance(0.1):
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             middle = self._part("article", "".join(columns)) if self._chance(0.25) else self._wrapped("".join(columns))
-        body = columns[1] if self._chance(0.06) else self._wrapped(before + middle + closing)
+        body = columns[1] if self._chance(0.06) else self._wrapped(before + self._misleading(middle) + closing)
+        body = self._misleading(body)
         return (f"<html><body>{body}</body></html>" if self._chance(0.9) else body), self._main_texts
 
     def _article(self) -> str:
@@ -67,6 +65,10 @@ class PageDesigner:
         if self._chance(0.25):
             body = "".join(parts[1:])
             parts[1:] = [self._part("article", body) if self._chance(0.6) else self._wrapped(body)]
+        if self._is_misleading:
+            names = f"{self._article_name() * self._chance(0.5)} {self._other_name() * self._chance(0.3)}"
+            tagged = f'<article class="{names}">{"".join(parts)}</article>'
+            return tagged if self._chance(0.7) else f'<div class="{self._article_name()}">{"".join(parts)}</div>'
         return self._part("article", "".join(parts)) if self._chance(0.95) else "".join(parts)
 
     def _inset(self) -> str:
@@ -126,11 +128,11 @@ class PageDesigner:
         """Enclose a part under its own tag, under a telling name, or under a name that tells nothing."""
         by_tag, by_name, by_nothing = self._hints
         hint = self._random.choices(["tag", "name", "none"], [by_tag, by_name, 0 if hinted else by_nothing])[0]
-        if hint == "tag" and part in _PART_TAGS:
-            tag, names = self._random.choice(_PART_TAGS[part]), self._any_name() * self._chance(0.3)
+        if hint == "tag" and part in PART_TAGS:
+            tag, names = self._random.choice(PART_TAGS[part]), self._any_name() * self._chance(0.3)
         else:
             telling = "" if hint == "none" else self._random.choice(PART_NAMES[part])
-            misleading = self._random.choice(PART_NAMES["article"]) * (bool(telling) and self._chance(0.15))
+            misleading = self._article_name() * (bool(telling) and self._chance(0.15))
             tag = self._random.choices(["div", "section"], [5, 1])[0]
             names = f"{telling} {misleading} {self._any_name() * self._chance(0.5)}"
         return f'<{tag} class="{names}">{inner}</{tag}>'
@@ -141,6 +143,20 @@ class PageDesigner:
     def _wrapped(self, inner: str) -> str:
         return f'<div class="{self._any_name()}">{inner}</div>' if self._chance(0.35) else inner
 
+    def _misleading(self, inner: str) -> str:
+        """Perhaps enclose the article in a page-wide form, or in a wrapper that is named after another part."""
+        if not (self._is_misleading and self._chance(0.4)):
+            return inner
+        if self._chance(0.3):
+            return f"<form>{inner}</form>"
+        return f'<div class="{self._other_name()} {self._any_name() * self._chance(0.7)}">{inner}</div>'
+
+    def _article_name(self) -> str:
+        return self._random.choice(PART_NAMES["article"])
+
+    def _other_name(self) -> str:
+        return self._random.choice(PART_NAMES[self._random.choice([*_PART_WORDING])])
+
     def _label(self, part: str, most: int) -> str:
         typical = part in _PART_WORDING and self._chance(0.3)
         return escape(self._random.choice(_PART_WORDING[part]) if typical else self._phrase(1, most, full_stop=0.1))
