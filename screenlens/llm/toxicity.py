@@ -2,10 +2,12 @@
 
 The kernel between two sentences is the sum of the kernels between their words (Gärtner et al., "Multi-instance
 kernels", 2002). A sentence's margin is therefore a sum of one figure per word, and the costly kernel is worked out
-once per distinct word. A document's score comes from the margins of all its sentences.
+once per distinct word. It also reads the windows across spaces that could hide an insult. A document's score comes
+from the margins of all its sentences.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 from string import ascii_lowercase
 
 import numpy as np
@@ -17,6 +19,7 @@ from screenlens.llm.corpus import map_texts, texts_of
 from screenlens.llm.labelled import MAX_TEXT_SHARE, Calibration, Sample, draw_sample
 from screenlens.llm.ragged import bounds_of, equal_runs, owners_of, ranges, sums_of
 from screenlens.llm.string_kernel import Landmarks, SubsequenceKernel, marked_characters
+from screenlens.llm.word_windows import windows_near
 from screenlens.llm.words import WordMemo, Words, replace_in_mixed_words, window_hashes, window_starts
 from screenlens.llm.worker_memory import kept_between_tasks
 
@@ -39,6 +42,7 @@ _PASSAGE_WORDS = 200
 FIT_SENTENCES = 4000
 
 _FIT_PASSES = 3
+_POINTS_AT_ONCE = 3000
 _N_FIGURES = 2
 
 
@@ -75,24 +79,34 @@ class Sentences:
         """For each sentence, the sum of a figure given per vocabulary entry."""
         return sums_of(per_word[self.words.codes], self.bounds)
 
-    def margins(self, pulls: np.ndarray, bias: float) -> np.ndarray:
-        """Each sentence's margin, or that of its worst word alone, so that harmless words cannot hide an insult."""
-        return np.maximum(self.sums(pulls), np.maximum.reduceat(pulls[self.words.codes], self.bounds[:-1])) + bias
-
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """The trained machine. A sentence is toxic where ``bias`` and the pulls of its words add up to more than 0."""
+    """The trained machine. A sentence is toxic where ``bias`` and the pulls of its words add up to more than 0.
+
+    ``insults`` are the words that it has learned to find toxic on their own.
+    """
 
     landmarks: Landmarks
     coefficients: tuple[float, ...]
     bias: float
+    insults: tuple[str, ...] = ()
 
     def pulls(self, words: pa.Array) -> np.ndarray:
         """What each word adds to a sentence's margin."""
         coefficients = np.array(self.coefficients)
         return np.concatenate([[], *(rows @ coefficients for rows in self.landmarks.similarities(words))])
 
+    def margins(self, sentences: Sentences, pulls: np.ndarray) -> np.ndarray:
+        """Each sentence's margin, given the pulls of the vocabulary, or that of its worst word or window alone.
+
+        So neither harmless words around an insult nor spaces inside it can hide it.
+        """
+        at_word = pulls[sentences.words.codes]
+        places, windows = windows_near(sentences.words, self.insults)
+        np.maximum.at(at_word, places, self.pulls(windows))
+        return np.maximum(sentences.sums(pulls), np.maximum.reduceat(at_word, sentences.bounds[:-1])) + self.bias
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -107,7 +121,7 @@ class ToxicityModel:
             return self.calibration(np.zeros((len(texts), _N_FIGURES)))
         sentences = Sentences.split(texts)
         pulls = kept_between_tasks(_remembered_pulls, self.machine)(sentences.words.vocabulary).to_numpy()
-        return self.calibration(_evidence(sentences, sentences.margins(pulls, self.machine.bias)))
+        return self.calibration(_evidence(sentences, self.machine.margins(sentences, pulls)))
 
 
 def train_toxicity_model(
@@ -115,7 +129,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_rows: int = 3000,
     max_bytes: int = 4 << 20,
-    n_landmarks: int = 384,
+    n_landmarks: int = 512,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     max_text_share: float = MAX_TEXT_SHARE,
     fit_sentences: int = FIT_SENTENCES,
@@ -128,7 +142,7 @@ def train_toxicity_model(
     nothing to learn from, every score is the smoothed share of toxic labels, and below one half without any labels.
 
     No text of more than ``max_text_share`` of ``max_bytes`` is used (256 KB by default). The machine starts from at
-    most ``fit_sentences`` toxic sentences, as many clean ones and an eighth as many disguised words. Each pass adds up
+    most ``fit_sentences`` toxic sentences, as many clean ones and as many disguised words. Each pass adds up
     to half as many of the hardest clean sentences, and of the hardest clean words. Raise it along with ``max_rows``.
     """
     sample = draw_sample(docs, labels, max_rows, max_bytes, max_text_share)
@@ -177,9 +191,10 @@ def _fit_machine(
 ) -> tuple[SentenceMachine, np.ndarray]:
     """The machine, and the margins that it gives all sentences.
 
-    Half of the landmarks are the commonest suspects. After each pass, the clean words and sentences that the machine
-    finds most toxic join the landmarks and the training rows, because they are the ones that decide the margin.
-    Suspects with a letter slipped in are among the toxic rows, so that the margin leaves room for such spellings.
+    A quarter of the landmarks are the commonest suspects, and half are suspects with letters slipped in. Such spellings
+    are among the toxic rows too, and the windows across spaces that clean texts hold by chance are among the clean
+    ones. After each pass, the clean words and sentences that the machine finds most toxic join the landmarks and the
+    training rows, because they are the ones that decide the margin.
     """
     vocabulary, codes, sizes = sentences.words.vocabulary, sentences.words.codes, np.diff(sentences.bounds)
     n_toxic, n_clean = (
@@ -188,32 +203,40 @@ def _fit_machine(
     )
     random = np.random.default_rng(0)
     positives, negatives = (random.permutation(rows)[:fit_sentences] for rows in (toxic, clean))
-    disguised = _disguised(vocabulary, n_toxic * is_suspect, fit_sentences // 8, random)
-    chosen, lookalikes = _greatest(n_toxic * is_suspect, n_landmarks // 2), np.empty(0, np.int64)
+    disguised = _disguised(vocabulary, n_toxic * is_suspect, fit_sentences, random)
+    chosen, lookalikes = _greatest(n_toxic * is_suspect, n_landmarks // 4), np.empty(0, np.int64)
+    suspects, misspelled = vocabulary.take(chosen), disguised.unique()[: n_landmarks // 2].to_pylist()
+    places, windows = windows_near(sentences.words, suspects.to_pylist())
+    by_chance = windows.filter(np.isin(owners_of(sentences.bounds)[places], clean)).unique()[:fit_sentences]
     for _ in range(_FIT_PASSES):
-        landmarks = Landmarks(kernel, tuple(vocabulary.take(chosen).to_pylist()))
-        whitening = landmarks.whitening()
+        landmarks = Landmarks(kernel, (*vocabulary.take(chosen).to_pylist(), *misspelled))
+        whitening, harmless = landmarks.whitening(), pa.concat_arrays([vocabulary.take(lookalikes), by_chance])
         weights, bias = _maximum_margin(
             _points(sentences, positives, disguised, landmarks, whitening),
-            _points(sentences, negatives, vocabulary.take(lookalikes), landmarks, whitening),
+            _points(sentences, negatives, harmless, landmarks, whitening),
         )
         machine = SentenceMachine(landmarks, tuple(whitening @ weights), bias)
+        machine = replace(machine, insults=tuple(suspects.filter(machine.pulls(suspects) + bias > 0).to_pylist()))
 
         pulls = machine.pulls(vocabulary)
-        margins = sentences.margins(pulls, bias)
+        margins = machine.margins(sentences, pulls)
         harm = n_clean * np.maximum(pulls, 0) ** 2
         lookalikes = np.union1d(lookalikes, _greatest(harm, fit_sentences // 2))
         harm[chosen] = 0
-        chosen = np.append(chosen, _greatest(harm, n_landmarks // 2 // (_FIT_PASSES - 1)))
+        chosen = np.append(chosen, _greatest(harm, n_landmarks // 4 // (_FIT_PASSES - 1)))
         negatives = np.union1d(negatives, clean[_greatest(margins[clean] + 1, fit_sentences // 2)])
     return machine, margins
 
 
 def _disguised(vocabulary: pa.Array, counts: np.ndarray, n: int, random: np.random.Generator) -> pa.Array:
-    """``n`` words drawn by their counts, each with one letter inserted."""
-    words = vocabulary.take(random.choice(len(counts), n, p=counts / counts.sum())).to_pylist()
-    places, letters = random.integers([len(word) + 1 for word in words]), random.choice([*ascii_lowercase], n)
-    return pa.array([word[:place] + letter + word[place:] for word, place, letter in zip(words, places, letters)])
+    """``n`` words drawn by their counts, each with one letter inserted, and two in three with a second."""
+
+    def with_letter(word: str) -> str:
+        place = random.integers(len(word) + 1)
+        return word[:place] + ascii_lowercase[random.integers(len(ascii_lowercase))] + word[place:]
+
+    words = map(with_letter, vocabulary.take(random.choice(len(counts), n, p=counts / counts.sum())).to_pylist())
+    return pa.array([with_letter(word) if number % 3 else word for number, word in enumerate(words)])
 
 
 def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
@@ -244,16 +267,21 @@ def _points(
 ) -> np.ndarray:
     """The Nyström coordinates of the chosen sentences, and then of some words that stand as sentences of their own."""
 
-    def coordinates(words: pa.Array) -> list[np.ndarray]:
-        return [chunk.astype(np.float32) @ whitening.astype(np.float32) for chunk in landmarks.similarities(words)]
-
-    starts, sizes, codes = sentences.bounds[rows], np.diff(sentences.bounds)[rows], sentences.words.codes
-    used = np.flatnonzero(np.bincount(codes[ranges(starts, sizes)]))
-    of_words = np.concatenate(coordinates(sentences.words.vocabulary.take(used)))
-    sums = np.zeros((len(rows), whitening.shape[1]), np.float32)
-    for place in range(sizes.max()):
-        sums[sizes > place] += of_words[np.searchsorted(used, codes[starts[sizes > place] + place])]
-    return np.concatenate([sums, *coordinates(lone_words)])
+    def similarities(words: pa.Array) -> np.ndarray:
+        by_word = chain.from_iterable(landmarks.similarities(words))
+        return np.fromiter(by_word, (np.float32, (len(landmarks.words),)), len(words))
+
+    def of_sentences(some: np.ndarray) -> np.ndarray:
+        sizes = np.diff(sentences.bounds)[some]
+        used, codes = np.unique_inverse(sentences.words.codes[ranges(sentences.bounds[some], sizes)])
+        of_words, starts = similarities(sentences.words.vocabulary.take(used)), bounds_of(sizes)[:-1]
+        sums = np.zeros((len(some), len(landmarks.words)), np.float32)
+        for place in range(sizes.max()):
+            sums[sizes > place] += of_words[codes[starts[sizes > place] + place]]
+        return sums
+
+    parts = [of_sentences(rows[first : first + _POINTS_AT_ONCE]) for first in range(0, len(rows), _POINTS_AT_ONCE)]
+    return np.concatenate([*parts, similarities(lone_words)]) @ whitening.astype(np.float32)
 
 
 def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
