@@ -1,6 +1,8 @@
 """A quality classifier that asks which compresses a text better: a dictionary of good texts or one of bad texts."""
 
+import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,58 @@ _LEVEL = 3
 # beginning, and the dictionaries stop making a difference.
 _PIECE_BYTES = 3 << 10
 
-# Added to each piece's sizes before dividing, so that a text of a few words cannot look decisive.
-_DAMPING_BYTES = 24
+# Every text counts as having this many further bytes of usual text, so that a few words cannot look decisive.
+_PRIOR_BYTES = 128
 
 # One in this many texts of each label is kept out of the dictionaries, to calibrate on texts that they do not hold.
 _CALIBRATION_STRIDE = 2
 
+# Labelled samples seldom hold random characters, so calibration adds some as bad, with this share of its weight.
+_NOISE_WEIGHT = 0.05
+_NOISE_ALPHABETS = (string.digits, string.hexdigits, string.ascii_lowercase + " ", string.ascii_letters + string.digits)
+
+
+class _Sizes(NamedTuple):
+    """Per text: its bytes, those of its pieces under each dictionary, and those of the uncut text under the good."""
+
+    plain: np.ndarray
+    with_good: np.ndarray
+    with_bad: np.ndarray
+    uncut: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, good: bytes, bad: bytes) -> "_Sizes":
+        pieces, by_text = _pieces(texts)
+        with_good, with_bad = (sums_of(_compressed_sizes(pieces, dictionary), by_text) for dictionary in (good, bad))
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        uncut, long_rows = with_good.copy(), np.flatnonzero(np.diff(by_text) > 1)
+        uncut[long_rows] = _compressed_sizes([encoded[row] for row in long_rows], good)
+        return cls(np.array([len(text) for text in encoded]), with_good, with_bad, uncut)
+
+
+class _Usual(NamedTuple):
+    """What good text has as a whole: the good dictionary's ``saving`` over the bad, and the compression ``ratio``."""
+
+    saving: float = 0.0
+    ratio: float = 1.0
+
+    @classmethod
+    def of(cls, sizes: _Sizes, is_good: np.ndarray) -> "_Usual":
+        plain, with_good, with_bad, uncut = (values[is_good].sum() for values in sizes)
+        return cls((with_bad - with_good) / (with_bad + with_good), uncut / max(plain, 1))
+
+    def figures(self, sizes: _Sizes) -> np.ndarray:
+        """Each text's saving as a share of both sizes, and how far its ratio lies below and above the usual one.
+
+        Below lie the texts that mostly repeat themselves, whose few distinct words may suit the good dictionary. Above
+        lies noise.
+        """
+        saved = sizes.with_bad - sizes.with_good + _PRIOR_BYTES * self.saving
+        ratio = (sizes.uncut + _PRIOR_BYTES * self.ratio) / (sizes.plain + _PRIOR_BYTES)
+        straying = np.log(ratio / self.ratio)
+        saving = saved / (sizes.with_bad + sizes.with_good + _PRIOR_BYTES)
+        return np.column_stack([saving, np.minimum(straying, 0), np.maximum(straying, 0)])
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -31,10 +79,12 @@ class QualityModel:
     good: bytes
     bad: bytes
     calibration: Calibration
+    usual: _Usual = _Usual()
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is good."""
-        return self.calibration(_size_figures(texts, self.good, self.bad))
+        sizes = _Sizes.of(texts, self.good, self.bad)
+        return self.calibration(self.usual.figures(sizes)) * (sizes.plain > 0 if self.good else 1)
 
 
 def train_quality_model(
@@ -54,29 +104,37 @@ def train_quality_model(
     sample = draw_sample(docs, labels, max_rows, max_bytes, max_text_share)
     bad_rows, good_rows = (np.flatnonzero(sample.labels == label) for label in (0, 1))
     if min(len(bad_rows), len(good_rows)) < _CALIBRATION_STRIDE:
-        return QualityModel(b"", b"", Calibration(np.zeros(2), np.log((len(good_rows) + 1) / (len(bad_rows) + 1))))
+        return QualityModel(b"", b"", Calibration(np.zeros(3), np.log((len(good_rows) + 1) / (len(bad_rows) + 1))))
 
     unseen = np.concatenate([bad_rows[::_CALIBRATION_STRIDE], good_rows[::_CALIBRATION_STRIDE]])
     good, bad = (
         _dictionary(sample.texts.take(np.setdiff1d(rows, unseen)), dictionary_bytes) for rows in (good_rows, bad_rows)
     )
-    figures = _size_figures(sample.texts.take(unseen), good, bad)
-    return QualityModel(good, bad, Calibration.fit(figures, sample.labels[unseen], sample.weights[unseen]))
+    noise = _noise().cast(sample.texts.type)
+    sizes = _Sizes.of(pa.concat_arrays([sample.texts.take(unseen), noise]), good, bad)
+    known = np.append(sample.labels[unseen], np.zeros(len(noise)))
+    weights = np.append(sample.weights[unseen], np.full(len(noise), _NOISE_WEIGHT * len(unseen) / len(noise)))
+    usual = _Usual.of(sizes, known == 1)
+    return QualityModel(good, bad, Calibration.fit(usual.figures(sizes), known, weights), usual)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row: from 0 to 1, the chance that its text is good.
 
-    A null text is empty, and gets the score of a text that both dictionaries compress alike. A long text is
-    compressed in consecutive pieces that cover all of it, and equal texts get equal scores. Repeated rows and null ids
-    are scored like any other, no rows give no rows, and columns other than ``doc_id`` and ``text`` are ignored.
-    Nothing is shuffled.
+    A null or empty text scores 0, unless the model had nothing to learn from. A long text is compressed in consecutive
+    pieces that cover all of it, and equal texts get equal scores. Repeated rows and null ids are scored like any other,
+    no rows give no rows, and columns other than ``doc_id`` and ``text`` are ignored. Nothing is shuffled.
     """
     return map_texts(
         texts_of(docs), lambda batch: [batch["doc_id"], model.scores(batch["text"])], "doc_id BIGINT, score DOUBLE"
     )
 
 
+def _noise() -> pa.Array:
+    draw, sizes = np.random.default_rng(0).choice, range(500, 5000, 500)
+    return pa.array(["".join(draw(list(alphabet), size)) for alphabet in _NOISE_ALPHABETS for size in sizes])
+
+
 def _dictionary(texts: pa.Array, size: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -86,23 +144,6 @@ def _dictionary(texts: pa.Array, size: int) -> bytes:
         return b"\n".join(encoded)[-size:]
 
 
-def _size_figures(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
-    """The bytes that the good dictionary saves over the bad one as a share of both sizes, and the compression ratio.
-
-    The saving is summed over all of a text's pieces. The ratio is there for texts that mostly repeat themselves, whose
-    few distinct words may suit the good dictionary. It is that of the uncut text, as repeats may lie pieces apart.
-    """
-    pieces, by_text = _pieces(texts)
-    with_good, with_bad = (
-        sums_of(_compressed_sizes(pieces, dictionary) + _DAMPING_BYTES, by_text) for dictionary in (good, bad)
-    )
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    uncut, long_rows = with_good.copy(), np.flatnonzero(np.diff(by_text) > 1)
-    uncut[long_rows] = _compressed_sizes([encoded[row] for row in long_rows], good) + _DAMPING_BYTES
-    plain = np.array([len(text) for text in encoded]) + _DAMPING_BYTES
-    return np.column_stack([(with_bad - with_good) / (with_bad + with_good), np.log(uncut / plain)])
-
-
 def _pieces(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     """All bytes of each text in pieces of even size, and the bounds of each text's pieces. An empty text has one."""
     data, bounds = bytes_of(texts)

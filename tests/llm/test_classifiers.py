@@ -1,7 +1,10 @@
 """The toxicity and quality classifiers. The insults and the junk here are made up for the tests."""
 
+import base64
 import math
 import random
+import re
+import string
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -9,9 +12,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from screenlens.llm import jobs
 from screenlens.llm.compression_quality import score_quality, train_quality_model
+from screenlens.llm.corpus import read_corpus_table
 from screenlens.llm.labelled import draw_sample, training_labels
 from screenlens.llm.string_kernel import Landmarks, SubsequenceKernel
 from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
@@ -64,6 +69,7 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark):
     labels = as_labels(spark, {n: int(n % 4 == 0) for n, _ in training} | {9000: 1, 9001: 0, 9003: None, None: 1})
     model = train_toxicity_model(as_docs(spark, training + odd_rows()), labels)
     spellings = ["dimwit", "DIMWIT!!", "diimwit", "dimxwit", "d.i.m.w.i.t", "d i m w i t", "block-head", "nincoompoop"]
+    spellings += ["dim wit", "b lockhead", "nin com poop", "block hexad", "blxockheyad", "niqncomzpoop"]
     toxic = [(n, insulting(spelling, 500 + n)) for n, spelling in enumerate(spellings)]
     toxic.append((99, prose(3000, 9) + " ".join(insulting("dimwit", seed) for seed in range(40))))
     rows = toxic + odd_rows()
@@ -71,6 +77,48 @@ def test_insults_are_found_through_gaps_and_inserted_characters(spark):
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(odd_rows())
 
 
+def trained_on(spark, sample, train, label):
+    docs, labels = (read_corpus_table(spark, sample.folder, name) for name in ("documents", "labels"))
+    return train(docs, training_labels(labels, label))
+
+
+def test_disguising_every_insult_hides_few_toxic_documents(spark, sample):
+    model, draw = trained_on(spark, sample, train_toxicity_model, "toxic"), random.Random(1)
+    toxic_ids = {row["doc_id"] for row in sample.rows("labels") if row["toxic"]}
+    texts = [row["text"] for row in sample.rows("documents") if row["doc_id"] in toxic_ids]
+
+    def n_found(*insertions):
+        def disguised(insult):
+            letters = list(insult[0])
+            for choices in insertions:
+                letters.insert(draw.randrange(1, len(letters)), draw.choice(choices))
+            return "".join(letters)
+
+        changed = [re.sub(rf"(?i)\b({'|'.join(model.machine.insults)})\b", disguised, text) for text in texts]
+        return np.sum(model.scores(pa.array(changed)) >= jobs.TOXIC_FROM)
+
+    letter = string.ascii_lowercase
+    assert min(n_found(" "), n_found(letter), n_found(letter, letter), n_found(letter, " ")) >= 0.85 * n_found() > 0
+
+
+def test_quality_scores_follow_from_plain_compressed_sizes_and_reject_noise(spark, sample):
+    model, draw = trained_on(spark, sample, train_quality_model, "quality"), random.Random(1)
+    texts = [row["text"] for row in sample.rows("documents") if 0 < len(row["text"].encode()) <= 3072]
+
+    def sizes(dictionary):
+        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return np.array([len(compressor.compress(text.encode())) for text in texts])
+
+    good, bad, plain = sizes(model.good), sizes(model.bad), np.array([len(text.encode()) for text in texts])
+    saving = (bad - good + 128 * model.usual.saving) / (bad + good + 128)
+    straying = np.log((good / model.usual.ratio + 128) / (plain + 128))
+    figures = [saving, straying.clip(max=0), straying.clip(min=0)]
+    odds = np.exp(model.calibration.slopes @ figures + model.calibration.intercept)
+    assert model.scores(pa.array(texts)) == pytest.approx(odds / (1 + odds))
+    noise = ["".join(draw.choices(symbols, k=2000)) for symbols in (string.digits, string.ascii_lowercase + "    ")]
+    assert model.scores(pa.array([*noise, base64.b64encode(draw.randbytes(1500)).decode()])).max() < jobs.GOOD_FROM
+
+
 def test_clean_text_does_not_dilute_a_toxic_passage(spark):
     training = [(n, prose(100 + n, n) + f" ba {INSULTS[n % 3]} ke." * 3 * (n % 4 == 0)) for n in range(1, 241)]
     labels = as_labels(spark, {n: int(n % 4 == 0) for n, _ in training})
@@ -89,7 +137,7 @@ def test_junk_compresses_like_junk(spark):
     model = train_quality_model(as_docs(spark, training + odd_rows()), labels, dictionary_bytes=8192)
     rows = [(1, shouting(500)), (2, prose(150, 501)), (3, None), (4, ""), *odd_rows()]
     junk, good, missing, empty, *_ = scores_in_order(score_quality(as_docs(spark, rows), model), rows)
-    assert junk < 0.1 and good > 0.9 and missing == pytest.approx(empty)
+    assert junk < 0.1 and good > 0.9 and missing == empty == 0
 
 
 def test_junk_stays_junk_at_any_length(spark):
