@@ -21,6 +21,9 @@ Span = tuple[str, int, int]
 class SecretRule:
     """A secret is a match of ``lead`` and then ``value``, in which the value has at least ``min_length`` bytes.
 
+    A ``tail`` that follows belongs to the secret too. It has no say in where one starts, so it may be intricate
+    without enlarging the combined automaton.
+
     Patterns are Python regular expressions over bytes, without anchors, look-arounds, back references or lazy
     repeats. The longest match wins, for the lead as for the whole.
     """
@@ -29,15 +32,25 @@ class SecretRule:
     value: str
     lead: str = ""
     min_length: int = 1
+    tail: str = ""
+
+
+_ASSIGNED_TO = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *"""
+_PLAIN = "A-Za-z0-9+/_.=-"
 
+# A key runs to its end line, however it is laid out. One that was cut off runs as far as headers and base64 follow.
+_WHOLE_KEY = r"(-{0,4}[^-])*-----END [A-Z ]+-----"
+_CUT_OFF_KEY = r"((\r|\n|\\r|\\n)[ \t]*([A-Za-z-]+: [A-Za-z0-9,-]+|[A-Za-z0-9+/=]*)| ?[A-Za-z0-9+/=]{16,})*"
 
-# Three general shapes, then the published formats of common keys and tokens.
+# Three general shapes; values with further characters in them, up to the next space or their closing quote; and the
+# published formats of common keys and tokens.
 SECRET_RULES = (
-    SecretRule(
-        "assign", r"[A-Za-z0-9+/_.=-]+", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", 6
-    ),
+    SecretRule("assign", f"[{_PLAIN}]+", _ASSIGNED_TO + """["']?""", 6),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
+    SecretRule("assign_whole", rf"""[{_PLAIN}]*([^\s"',;{_PLAIN}]|[,;][^\s"'])""", _ASSIGNED_TO, 6, r"""[^\s"']*"""),
+    SecretRule("assign_whole", rf'"[{_PLAIN}]*[^\n"{_PLAIN}]', _ASSIGNED_TO, 8, r'[^\n"]*"|[^\s"]*'),
+    SecretRule("assign_whole", rf"'[{_PLAIN}]*[^\n'{_PLAIN}]", _ASSIGNED_TO, 8, r"[^\n']*'|[^\s']*"),
     SecretRule("github", r"(gh[pousr]|github_pat)_[A-Za-z0-9_]+", min_length=40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=20),
     SecretRule("google", r"AIza[A-Za-z0-9_-]+", min_length=39),
@@ -45,9 +58,7 @@ SECRET_RULES = (
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", min_length=30),
     SecretRule("bearer", r"[A-Za-z0-9+/_.=~-]+", r"Bearer +", 24),
     SecretRule("url_login", r"://[A-Za-z0-9_.%-]+:[A-Za-z0-9_.%!$&*+=~-]+@"),
-    SecretRule(
-        "private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(\r?\n[A-Za-z0-9+/=]+)*(\r?\n-----END [A-Z ]+-----)?"
-    ),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----", tail=f"{_WHOLE_KEY}|{_CUT_OFF_KEY}"),
 )
 
 
@@ -99,7 +110,7 @@ class SecretScanner:
         patterns = [f"(?:{rule.lead})(?:{rule.value})" for rule in rules]
         self._rules = rules
         self._start_finder = compile_start_finder(patterns)
-        self._wholes = [compile_anchored(pattern) for pattern in patterns]
+        self._wholes = [compile_anchored(f"{pattern}(?:{rule.tail})?") for pattern, rule in zip(patterns, rules)]
         self._leads = [compile_anchored(rule.lead) for rule in rules]
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
