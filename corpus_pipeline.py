@@ -32,7 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and one of repeated rows. Empty texts and null ids stay."""
+    """Keep the least id of each group of near copies. Empty texts and null ids stay.
+
+    Of several rows with one id, that with the least text stays.
+    """
     return one_of_each(docs, find_near_duplicates(docs))
 
 
@@ -42,12 +45,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a mask in place of each secret and ``n_chars`` brought up to date."""
+    """Keep every row, repeated ones too, with a mask in place of each secret and ``n_chars`` brought up to date."""
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces, with their ids and their places in sequences of 2,048 tokens."""
+    """Tokenize every row and return its pieces, with their ids and their places in sequences of 2,048 tokens.
+
+    Each repeated row is packed as a document of its own.
+    """
     return pack_documents(docs, PACKING_TOKENIZER, slice_bytes=_PACKING_SLICE_BYTES)
 
 

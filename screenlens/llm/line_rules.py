@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import texts_of
+from screenlens.operators.partitions import spread_in_place
 
 # In Java's patterns, white space is the space and the control characters from tab to carriage return.
 _WORD = r"\S+"
@@ -68,7 +69,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     no rows give no rows, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     split = _computed_once(
-        texts_of(docs),
+        spread_in_place(texts_of(docs), "doc_id"),
         words=F.regexp_extract_all("text", F.lit(_WORD), 0),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
     )

@@ -45,6 +45,23 @@ def test_each_rule_removes_its_lines_and_heavy_losses_reject(spark):
     assert not missing["kept"] and missing["lost_share"] == missing["n_words"] == 0
 
 
+def test_verdicts_follow_from_the_lines_that_a_document_is_made_of(spark):
+    draw, rows, expected = random.Random(2), [], []
+    for doc_id in range(200):
+        good = prose(draw.randint(30, 70), doc_id).replace("\n", " ")
+        lines = [*draw.choices(list(LINES), k=draw.randrange(14)), good]
+        draw.shuffle(lines)
+        left = [line for line in lines if not LINES.get(line)]
+        rows.append((doc_id, "\n".join(lines)))
+        expected.append({"clean_text": "\n".join(left), "lost_share": 1 - len("".join(left)) / len("".join(lines))})
+    docs = as_docs(spark, rows)
+    counted = duckdb.connect().register("documents", docs.toArrow()).sql(TEXT_COUNTS_SQL).to_arrow_table()
+    for counts in counted.to_pylist():
+        own = expected[counts["doc_id"]]
+        own |= counts | {"kept": not counts["base_failed"] and own["lost_share"] <= 0.4}
+    assert_same_rows(clean_lines(docs).select("doc_id", "kept", "lost_share", "clean_text"), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert clean_lines(as_docs(spark, [])).collect() == []
 

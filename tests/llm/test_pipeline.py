@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from screenlens.llm.selection import one_of_each
 from tests.llm.documents import as_benchmark, as_docs, as_labels, odd_rows, prose
 from tests.support.compare import rows_of
 
@@ -42,6 +43,12 @@ def test_each_stage_takes_out_what_it_should_and_leaves_the_rest(spark, folder,
     assert Counter(row["doc_id"] for row in pieces if row["start"] == 0) == ids
 
 
+def test_of_different_texts_with_one_id_the_least_stays(spark):
+    docs = as_docs(spark, [(1, "b"), (1, "a"), (1, "c"), (2, "d")])
+    kept = one_of_each(docs, docs.selectExpr("doc_id", "true AS kept"))
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, "a"), (2, "d")]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     as_docs(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     as_labels(spark, {}).write.parquet(f"{tmp_path}/labels.parquet")
