@@ -3,12 +3,12 @@
 The plan is relational: documents are exploded into n-grams, the n-grams are summed into a count table that is
 partitioned by hash, the two are joined within each partition, and the scores are summed per document.
 
-The count table has a row for each n-gram. Its key is a 64-bit hash of the words alone, so a table can be saved and
-used on any cluster, and two tables can be added up by key.
+An n-gram's key is a 64-bit hash of its words alone. So ``count_ngrams`` gives a plain table of keys and counts that
+can be saved, added to another by key, and used on any cluster.
 
-On the exploded side, a row per n-gram would shuffle many times the corpus. So documents are dealt into blocks, each
-block counts its own n-grams first, and a row carries a sorted run of them: those of one block that fall into one
-partition, if there are any. That also takes the heat out of common words, which reach their partition once per block.
+A row per n-gram would shuffle many times the corpus. So documents are dealt into blocks, each block counts its own
+n-grams first, and on its way a row carries a sorted run of them: those of one block that fall into one partition, if
+there are any. That also takes the heat out of common words, which reach their partition once per block.
 Blocks and partitions have a bounded size, and each of the session's tasks works through its share one at a time.
 """
 
@@ -39,14 +39,20 @@ _EMPTY_NGRAM = np.zeros(1, np.uint64)
 # In a run, this many low bytes of each key are written as they are, and the rest as the step from the key before.
 _LOW_BYTES = 5
 
-_RUN_COLUMNS = "block INT, part INT, lows BINARY, steps BINARY, counts BINARY"
+_RUN_COLUMNS = "part INT, lows BINARY, steps BINARY, counts BINARY"
 _SCORE_COLUMNS = "doc_id BIGINT, n_words BIGINT, n_backed_off BIGINT, n_unseen BIGINT, log_score DOUBLE"
 
 
 def count_ngrams(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The count table of all texts: ``key`` and ``count`` of every n-gram of up to ``order`` words."""
+
+    def as_rows(runs: pa.Table) -> pa.Table:
+        keys, counts = _totals(runs)
+        return pa.table({"key": keys.view(np.int64), "count": counts})
+
     n_blocks = _n_blocks(docs, block_bytes)
-    return _count_table(_exploded(_dealt_into_blocks(docs, n_blocks), order, _n_parts(docs, n_blocks)), min_count=1)
+    ngrams = _exploded(_dealt_into_blocks(docs, n_blocks), order, _n_parts(docs, n_blocks))
+    return ngrams.applyInArrow(as_rows, "key BIGINT, count BIGINT")
 
 
 def score_with_backoff(
@@ -72,12 +78,8 @@ def score_with_backoff(
     n_parts = _n_parts(docs, n_blocks if scores_itself else max(n_blocks, 4 * counts.count() // block_bytes))
     blocks = _dealt_into_blocks(docs, n_blocks)
     ngrams = _exploded(blocks, order, n_parts)
-
-    # An n-gram that occurs once is known to no other document, so a corpus that scores itself need not keep it.
-    table = _count_table(ngrams, min_count=2) if scores_itself else counts
-    part = f"int(shiftright(shiftrightunsigned(key, 32) * {n_parts}, 32)) AS part"
-    joined = ngrams.cogroup(_grouped(table.selectExpr("key", "count", part), "part"))
-    found = joined.applyInArrow(_join_counts, "block INT, part INT, counts BINARY")
+    table = _own_count_table(ngrams) if scores_itself else _partitioned(counts, n_parts)
+    found = ngrams.cogroup(_grouped(table, "part")).applyInArrow(_join_counts, "block INT, part INT, counts BINARY")
 
     def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
         return _score_block(block, its_counts, order, backoff, scores_itself)
@@ -141,36 +143,53 @@ def _exploded(blocks: GroupedData, order: int, n_parts: int) -> GroupedData:
         placed = {"block": pa.repeat(block["block"][0], len(runs) - 1), "part": parts[runs[:-1]].astype(np.int32)}
         return pa.table(placed | _pack_runs(keys, counts, runs))
 
-    return _grouped(blocks.applyInArrow(explode, _RUN_COLUMNS), "part")
+    return _grouped(blocks.applyInArrow(explode, f"block INT, {_RUN_COLUMNS}"), "part")
 
 
-def _count_table(ngrams: GroupedData, min_count: int) -> DataFrame:
-    """The counts over all blocks."""
+def _own_count_table(ngrams: GroupedData) -> DataFrame:
+    """The counts over all blocks, in one run per partition. An n-gram that occurs once is known to no other text."""
 
     def add_up(runs: pa.Table) -> pa.Table:
-        keys, counts, _ = _unpack_runs(runs)
-        by_key = np.argsort(keys, kind="stable")
-        keys = keys[by_key]
-        repeats = equal_runs(keys)
-        totals = sums_of(counts[by_key], repeats)
-        kept = np.flatnonzero(totals >= min_count)
-        return pa.table({"key": keys[repeats[kept]].view(np.int64), "count": totals[kept]})
+        keys, counts = _totals(runs)
+        return _as_one_run(runs["part"][:1], keys[counts > 1], counts[counts > 1])
+
+    return ngrams.applyInArrow(add_up, _RUN_COLUMNS)
+
+
+def _partitioned(counts: DataFrame, n_parts: int) -> DataFrame:
+    """A table of keys and counts, in one run per partition."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        by_key = np.argsort(keys := rows["key"].to_numpy().view(np.uint64))
+        return _as_one_run(rows["part"][:1], keys[by_key], rows["count"].to_numpy()[by_key])
 
-    return ngrams.applyInArrow(add_up, "key BIGINT, count BIGINT")
+    part = f"int(shiftright(shiftrightunsigned(key, 32) * {n_parts}, 32)) AS part"
+    return _grouped(counts.selectExpr("key", "count", part), "part").applyInArrow(pack, _RUN_COLUMNS)
+
+
+def _totals(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts, _ = _unpack_runs(runs)
+    by_key = np.argsort(keys, kind="stable")
+    repeats = equal_runs(keys[by_key])
+    return keys[by_key[repeats[:-1]]], sums_of(counts[by_key], repeats)
+
+
+def _as_one_run(part: pa.ChunkedArray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    bounds = np.unique([0, len(keys)])
+    return pa.table({"part": part[: len(bounds) - 1]} | _pack_runs(keys, counts, bounds))
 
 
 def _join_counts(runs: pa.Table, table: pa.Table) -> pa.Table:
     """The table's count, or 0, for each key of each run. The keys need not travel back: their order is known."""
-    wanted, _, bounds = _unpack_runs(runs)
-    by_key = np.argsort(keys := table["key"].to_numpy().view(np.uint64), kind="stable")
-    keys, counts = np.append(keys[by_key], ~np.uint64(0)), np.append(table["count"].to_numpy()[by_key], 0)
+    (wanted, _, bounds), (keys, counts, _) = _unpack_runs(runs), _unpack_runs(table)
+    keys, counts = np.append(keys, ~np.uint64(0)), np.append(counts, 0)
     places = np.searchsorted(keys, wanted)
-    found = pack_numbers(counts[places] * (keys[places] == wanted), bounds)
+    found = _squeezed(counts[places] * (keys[places] == wanted), bounds)
     return pa.table({"block": runs["block"], "part": runs["part"], "counts": found})
 
 
 def _score_block(block: pa.Table, found: pa.Table, order: int, backoff: float, scores_itself: bool) -> pa.Table:
-    words, in_key_order = _words(block), unpack_numbers(found.sort_by("part")["counts"])[0]
+    words, in_key_order = _words(block), _expanded(found.sort_by("part")["counts"])[0]
     counts = _counts_at_each_word(words, in_key_order, order, scores_itself)
     scores, used = (counts[1] + 1) / (counts[0] + 1), np.ones(len(words.codes), np.int64)
     for n in range(2, order + 1):
@@ -241,18 +260,29 @@ def _pack_runs(keys: np.ndarray, counts: np.ndarray, runs: np.ndarray) -> dict[s
     lows = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES]
     return {
         "lows": binary_array(lows.ravel(), runs * _LOW_BYTES).cast(pa.binary()),
-        "steps": pack_numbers(steps << 1 | is_counted, runs),
-        "counts": pack_numbers(counts[is_counted], bounds_of(is_counted)[runs]),
+        "steps": _squeezed(steps << 1 | is_counted, runs),
+        "counts": _squeezed(counts[is_counted], bounds_of(is_counted)[runs]),
     }
 
 
 def _unpack_runs(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys, their counts and the bounds of the runs."""
-    steps, runs = unpack_numbers(packed["steps"])
+    steps, runs = _expanded(packed["steps"])
     reached = np.cumulative_sum(steps >> 1, include_initial=True)
     highs = reached[1:] - np.repeat(reached[runs[:-1]], np.diff(runs))
     keys, lows = (highs << 8 * _LOW_BYTES).astype("<u8", copy=False), bytes_of(packed["lows"].combine_chunks())[0]
     keys.view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES] = lows.reshape(-1, _LOW_BYTES)
     counts = np.ones(len(keys), np.int64)
-    counts[steps & 1 == 1] = unpack_numbers(packed["counts"])[0]
+    counts[steps & 1 == 1] = _expanded(packed["counts"])[0]
     return keys, counts, runs
+
+
+def _squeezed(numbers: np.ndarray, runs: np.ndarray) -> pa.Array:
+    """Each run of mostly tiny numbers as one entropy-coded value. The shuffle's own codec only finds repeats."""
+    packed = pack_numbers(numbers, runs).to_pylist()
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, packed), pa.binary())
+
+
+def _expanded(squeezed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    packed = list(map(zstandard.ZstdDecompressor().decompress, squeezed.to_pylist()))
+    return unpack_numbers(pa.chunked_array([packed], pa.large_binary()))
