@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 _MAX_READINGS = 8
+_MIN_BYTES_PER_READING = 512 << 10
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -27,7 +28,9 @@ def spread_in_place(scanned: DataFrame, key: str) -> DataFrame:
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
         return scanned
-    n_readings = min(cores, _MAX_READINGS)
+    n_readings = min(cores, _MAX_READINGS, estimated_bytes(scanned) // _MIN_BYTES_PER_READING)
+    if n_readings < 2:
+        return scanned
     shares = [scanned.where(f"pmod(hash(`{key}`), {n_readings}) = {share}") for share in range(n_readings)]
     return reduce(DataFrame.union, shares)
 

@@ -24,6 +24,9 @@ FILTER_WORDS_SETTING = "spark.screenlens.pageFilter.maxWords"
 # Parsing a page takes about as long as shuffling this many.
 _PARSING_COST = 5
 
+# Ids are counted only in a table that is large enough to overfill the filter at this size of a row.
+_LEAST_BYTES_PER_CAPTURE = 16
+
 _LATEST = "struct(fetched_at, page_id)"
 
 
@@ -55,29 +58,32 @@ def current_page_ids(captures: Captures) -> DataFrame:
     return _fetches(captures).where("status = 200").groupBy("url").agg(*latest)
 
 
-def candidate_pages(captures: Captures, page_ids: DataFrame, *kinds: str) -> DataFrame:
-    """The successful captures of the given kinds whose ``page_id`` is listed, each once, and perhaps some more.
+def pages_with_ids(captures: Captures, page_ids: DataFrame, *kinds: str) -> Pages:
+    """The successful captures of the given kinds whose ``page_id`` is listed, at most once, in ``page_ids``.
 
-    No markup is shuffled, except where the ids overfill the filter and are yet so few of the pages that parsing all
-    that pass would take longer than joining them first.
+    The ids must be those of captures, or null. No markup is shuffled, except where the ids overfill the filter and are
+    yet so few of the pages that parsing all that pass would take longer than joining them first.
     """
+    page_ids = page_ids.select("page_id")
     max_words = int(page_ids.sparkSession.conf.get(FILTER_WORDS_SETTING, str(MAX_FILTER_WORDS)))
     is_stored = isinstance(captures, PageStore)
     scanned = captures.pages_near(page_ids, *kinds) if is_stored else usable_captures(captures, *kinds)
+    # A table has more bytes than rows, so the ids of one this small take less room than a full filter.
+    if (n_bytes := estimated_bytes(_fetches(captures))) <= max_words:
+        return scanned.join(F.broadcast(page_ids), "page_id")
     candidates = possibly_in(scanned, page_ids, ["page_id"], max_words)
-    # A table has more bytes than rows, so a small one needs no count.
-    if estimated_bytes(_fetches(captures)) > max_words * KEYS_PER_WORD and _too_many_unwanted(candidates, page_ids):
-        return candidates.join(page_ids.distinct(), "page_id", "left_semi")
-    return candidates
+    if n_bytes > max_words * KEYS_PER_WORD * _LEAST_BYTES_PER_CAPTURE and _too_many_unwanted(candidates, page_ids):
+        return candidates.join(page_ids, "page_id", "left_semi")
+    return WantedPages(candidates, page_ids)
 
 
-def pages_with_ids(captures: Captures, page_ids: DataFrame, *kinds: str) -> WantedPages:
-    """The successful captures of the given kinds whose ``page_id`` is listed, at most once, in ``page_ids``."""
-    page_ids = page_ids.select("page_id")
-    return WantedPages(candidate_pages(captures, page_ids, *kinds), page_ids)
+def candidate_pages(captures: Captures, page_ids: DataFrame, *kinds: str) -> DataFrame:
+    """For a caller that joins on ``page_id`` anyway: the listed pages, each once, and perhaps some more."""
+    pages = pages_with_ids(captures, page_ids.distinct(), *kinds)
+    return pages.candidates if isinstance(pages, WantedPages) else pages
 
 
-def current_pages(captures: Captures, *kinds: str) -> WantedPages:
+def current_pages(captures: Captures, *kinds: str) -> Pages:
     """The current pages of the given kinds."""
     return pages_with_ids(captures, current_page_ids(captures).where(F.col("page_kind").isin(*kinds)), *kinds)
 
@@ -114,6 +120,6 @@ def _fetches(captures: Captures) -> DataFrame:
 
 def _too_many_unwanted(candidates: DataFrame, page_ids: DataFrame) -> bool:
     """Whether parsing the unwanted candidates costs more than shuffling all of them. Only ids are read."""
-    wanted = page_ids.selectExpr("page_id", "true AS is_wanted").distinct()
+    wanted = page_ids.selectExpr("page_id", "true AS is_wanted")
     marked = candidates.select("page_id").join(wanted, "page_id", "left")
     return marked.selectExpr(f"{_PARSING_COST} * count_if(is_wanted IS NULL) > count(*)").first()[0]

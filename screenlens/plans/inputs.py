@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenlens.collection.search import SearchIndex, TitleIndex
 from screenlens.operators.partitions import spread
-from screenlens.pages.captures import Captures, WantedPages, current_pages
+from screenlens.pages.captures import Captures, Pages, current_pages
 from screenlens.pages.store import PageStore
 from screenlens.sentiment.lexicon import Lexicon
 from screenlens.sources.prepared import PREPARED_DIR_SETTING, prepared_copy
@@ -25,7 +25,7 @@ def read_title_index(spark: SparkSession, data_dir: str, prepared_dir: str | Non
     return read_table(spark, data_dir, "title_index")
 
 
-def read_current_pages(spark: SparkSession, data_dir: str, *kinds: str) -> WantedPages:
+def read_current_pages(spark: SparkSession, data_dir: str, *kinds: str) -> Pages:
     """The latest successful capture of each address, for the given kinds of page."""
     return current_pages(read_table(spark, data_dir, "captured_pages"), *kinds)
 

@@ -7,7 +7,7 @@ import pytest
 
 from screenlens.collection import profiles, reviews
 from screenlens.collection.search import SearchIndex, resolve_titles, review_worklist
-from screenlens.operators.membership import KEYS_PER_WORD, possibly_in, surely_not_in
+from screenlens.operators.membership import KEYS_PER_WORD, MAX_FILTER_WORDS, possibly_in, surely_not_in
 from screenlens.pages.captures import FILTER_WORDS_SETTING, candidate_pages, pages_with_ids
 from screenlens.pages.extraction import locate
 from screenlens.pages.store import PageStore
@@ -24,6 +24,14 @@ from tests.support.plans import exchanged_columns, scanned
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(params=[MAX_FILTER_WORDS, 64], ids=["by ids", "by filter"])
+def either_way(request, spark):
+    """The tables are small, so it takes a small bound to bring the filter into play."""
+    spark.conf.set(FILTER_WORDS_SETTING, request.param)
+    yield
+    spark.conf.unset(FILTER_WORDS_SETTING)
+
+
 @pytest.fixture
 def checkpointed(monkeypatch):
     """All that the collection runs compute on their way."""
@@ -50,7 +58,7 @@ def test_the_filter_passes_every_wanted_key_once(spark, max_words, most_others):
     assert sorted(passed + stopped) == list(range(100_000))
 
 
-def test_no_exchange_carries_markup(spark, built, settings, checkpointed):
+def test_no_exchange_carries_markup(spark, built, settings, checkpointed, either_way):
     settings(NO_BROADCASTS)
     assert_same_rows(collection.profiles_and_credits(spark, built.folder), by_hand.profile_run(built)[1])
     assert_same_rows(collection.review_dataset(spark, built.folder), by_hand.review_run(built)[0])
@@ -73,7 +81,7 @@ def test_runs_from_the_store_give_the_same_rows(spark, tables, tmp_path):
     assert_same_rows(prepared.reviews_from_store(spark, tables.folder, tmp_path), by_hand.review_run(tables)[0])
 
 
-def test_a_small_work_list_opens_few_page_files(spark, sample, tmp_path, settings, checkpointed):
+def test_a_small_work_list_opens_few_page_files(spark, sample, tmp_path, settings, checkpointed, either_way):
     settings(NO_BROADCASTS)
     listed = sorted(tuple(row.values()) for row in sample.rows("titles"))
     title = next(row for row, visit in zip(listed, by_hand.review_run(sample)[1]) if visit[0] == "completed")
