@@ -98,12 +98,16 @@ class StreamJob(ABC):
         writers |= {f"progress_of_{name}": writer for name, writer in self.later_writers()}
         small_state = self.n_state_partitions and {"spark.sql.shuffle.partitions": str(self.n_state_partitions)}
         running = RunningStream()
-        for progress, writer in writers.items():
-            if not every:
-                running.awaitTermination()
-            timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-            with _settings(self.spark, small_state or _LARGE_STATE):
-                running.queries.append(timed.start(checkpointLocation=f"{self.folder}/{progress}"))
+        try:
+            for progress, writer in writers.items():
+                if not every:
+                    running.awaitTermination()
+                timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+                with _settings(self.spark, small_state or _LARGE_STATE):
+                    running.queries.append(timed.start(checkpointLocation=f"{self.folder}/{progress}"))
+        except BaseException:
+            running.stop()
+            raise
         return running
 
     def backfill(self, data_dir: str) -> DataFrame:
