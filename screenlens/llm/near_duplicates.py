@@ -40,6 +40,7 @@ _CROWD = 32
 # the tables of the one before.
 _FEW_RIVALS = 256
 _FIRST_TIER_TABLES = 128
+_RIVAL_LANES = 16
 _SETS_AT_ONCE = 128
 
 
@@ -83,12 +84,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
             return _confirmed(close, unsettled.drop("signature"), min_percent)
 
         groups = _merged(scratch, groups, linked(_crowd_pairs(renamed(prefixes, "label", groups), min_percent)))
-        contested, n_crowded = scratch.save_counted(_contested(renamed(prefixes, "label", groups)), "tier > 0")
+        contested = _contested(renamed(prefixes, "label", groups), min_percent)
+        contested, n_crowded = scratch.save_counted(contested, "tier > 0")
         few, many = contested.where("tier = 0"), contested.where("tier > 0")
         pairs = _prefix_pairs(few, contested, min_percent)
         if n_crowded:
             entries = scratch.save(_mixed_buckets(scratch.save(_banded_again(many, unsettled, similarity))))
-            pairs = pairs.union(_prefix_pairs(many, few, min_percent)).union(_bucket_pairs(entries))
+            pairs = pairs.union(_prefix_pairs(many, few, min_percent)).union(_bucket_pairs(entries, min_percent))
         groups = _merged(scratch, groups, linked(pairs.distinct()))
         return checkpoint(scratch.save(_labelled(sketches, distinct, groups)))
 
@@ -204,13 +206,24 @@ def _crowd_pairs(prefixes: DataFrame, min_percent: int) -> DataFrame:
     return attach(prefixes, crowds, ["shingle"]).where(hopeful).selectExpr("node AS a", "centre.node AS b").distinct()
 
 
-def _contested(prefixes: DataFrame) -> DataFrame:
-    """The prefix rows whose shingle other labels have too. A node's ``tier`` follows from how often they have."""
-    own = prefixes.groupBy("shingle", "label").count()
-    holders = own.groupBy("shingle").agg(F.sum("count").alias("n"), F.count("*").alias("labels")).where("labels > 1")
-    cells = attach(own, holders, ["shingle"]).selectExpr("shingle", "label", "n - count AS n_rivals")
+def _contested(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """The prefix rows whose shingle other labels have too, with the ``tier`` that their node's rivals put it in.
+
+    Rivals are the holders that the prefix filter would pair it with. A shingle's holders are dealt into a few lanes and
+    one stands for each, which is exact enough for choosing a way.
+    """
+    lane = F.pmod(F.xxhash64("shingle", "node"), F.lit(_RIVAL_LANES))
+    drawn = F.min_by(F.struct("label", "size", "rank"), F.xxhash64("node", "shingle"))
+    lanes = prefixes.groupBy("shingle", lane).agg(
+        drawn.withField("n", F.count("*")).alias("lane"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    is_mixed = F.min("low") < F.max("high")
+    holders = lanes.groupBy("shingle").agg(F.collect_list("lane").alias("lanes"), is_mixed.alias("mixed"))
+    rooms = _has_room("size", "rank", "one.size", min_percent), _has_room("one.size", "one.rank", "size", min_percent)
+    n_rivals = f"aggregate(lanes, 0L, (n, one) -> n + if(one.label != label AND {' AND '.join(rooms)}, one.n, 0))"
+    counted = attach(prefixes, holders.where("mixed"), ["shingle"]).withColumn("n_rivals", F.expr(n_rivals))
     tier = f"greatest(ceil(log(16, sum(n_rivals) OVER (PARTITION BY node) / {_FEW_RIVALS})), 0) AS tier"
-    return attach(prefixes, cells, ["shingle", "label"]).selectExpr(*prefixes.columns, tier)
+    return counted.selectExpr(*prefixes.columns, tier)
 
 
 def _prefix_pairs(prefixes: DataFrame, others: DataFrame, min_percent: int) -> DataFrame:
@@ -240,10 +253,12 @@ def _banded_again(crowded: DataFrame, sets: DataFrame, similarity: Similarity) -
                 keys = long_keys(fine[rows], similarity.min_percent / 100, similarity.miss_chance, n_tables)
                 rows = np.repeat(rows, n_tables)
                 placed = {"bucket": keys.ravel().view(np.int64), "is_own": tiers[rows] == tier}
-                yield pa.record_batch({name: chunk[name].take(rows) for name in ("node", "label")} | placed)
+                carried = {name: chunk[name].take(rows) for name in ("node", "label", "size", "rank")}
+                yield pa.record_batch(carried | placed)
 
-    tiered = sets.select("node", "shingles").join(crowded.select("node", "label", "tier").distinct(), "node")
-    return tiered.mapInArrow(band, "node BIGINT, label BIGINT, bucket BIGINT, is_own BOOLEAN")
+    nodes = crowded.groupBy("node", "label", "size", "tier").agg(F.min("rank").alias("rank"))
+    schema = "node BIGINT, label BIGINT, size INT, rank INT, bucket BIGINT, is_own BOOLEAN"
+    return sets.select("node", "shingles").join(nodes, "node").mapInArrow(band, schema)
 
 
 def _mixed_buckets(entries: DataFrame) -> DataFrame:
@@ -251,11 +266,16 @@ def _mixed_buckets(entries: DataFrame) -> DataFrame:
     return attach(entries, mixed.where("is_mixed"), ["bucket"], "left_semi")
 
 
-def _bucket_pairs(entries: DataFrame) -> DataFrame:
-    """Nodes paired with those of other labels in the buckets of their own tier. As above, they meet labels first."""
-    others = entries.selectExpr("bucket", "label AS b_label", "node AS b")
-    offers = attach(entries.where("is_own"), others.drop("b").distinct(), ["bucket"]).where("label != b_label")
-    return attach(offers, others, ["bucket", "b_label"]).selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
+def _bucket_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
+    """Nodes paired with those of other labels in the buckets of their own tier. As above, they meet cells first.
+
+    No link shares a shingle before a node's first contested ``rank``, so both must have room enough from there on.
+    """
+    others = entries.selectExpr("bucket", "label AS b_label", "size AS b_size", "rank AS b_rank", "node AS b")
+    cells = others.drop("b").distinct()
+    rooms = _has_room("size", "rank", "b_size", min_percent), _has_room("b_size", "b_rank", "size", min_percent)
+    offers = attach(entries.where("is_own"), cells, ["bucket"]).where(" AND ".join(["label != b_label", *rooms]))
+    return attach(offers, others, cells.columns).selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
 
 
 def _signed(sets: DataFrame) -> DataFrame:
