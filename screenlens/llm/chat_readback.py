@@ -27,6 +27,9 @@ _DIGEST_SCHEMA = """
 """
 _DIGEST_BYTES = 200
 
+# Position ids count up in long runs, which shrink to almost nothing unless a dictionary hides them.
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary#position_ids.list.element": "false"}
+
 
 def read_segments(trees: DataFrame, tokenizer: TokenizerFile, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Each member of each tree: its ``turns``, all its text under the loss, unescaped, and its ``formatted_chars``.
@@ -72,7 +75,7 @@ def conversation_digests(
 
 def format_and_read_back(conversations: DataFrame, folder: str, tokenizer: TokenizerFile) -> DataFrame:
     """Save the conversations' trees in the folder, and return the digests of what the saved trees hold."""
-    return conversation_digests(write_table(build_chat_trees(conversations, tokenizer), folder), tokenizer)
+    return conversation_digests(write_table(build_chat_trees(conversations, tokenizer), folder, **_COMPACT), tokenizer)
 
 
 def _digested(segments: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from screenlens.llm.ragged import binary_array, bounds_of, bytes_of, even_cuts
 from screenlens.llm.words import WordMemo
@@ -39,7 +40,7 @@ class TokenizerFile:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids spell, special tokens included."""
-        return kept_between_tasks(_Encoder, self).tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return kept_between_tasks(_Encoder, self).decode(ids)
 
     def n_ids(self) -> int:
         """One more than the greatest id that ``encode`` can give."""
@@ -77,6 +78,23 @@ class _Encoder:
         ids, byte_bounds = bytes_of(pa.concat_arrays([encoded, self._end]).take(codes))
         return ids.view(_ID), byte_bounds[part_bounds + np.arange(len(part_bounds))] // _ID.itemsize
 
+    def decode(self, ids: np.ndarray) -> str:
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return bytes_of(self._token_bytes.take(ids))[0].tobytes().decode(errors="replace")
+
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        """A byte-level vocabulary writes visible Latin-1 bytes as themselves, and the others in turn from U+0100 on."""
+        byte_of = {letter: ord(letter) for letter in pre_tokenizers.ByteLevel.alphabet() if ord(letter) < 256}
+        byte_of |= {chr(code): byte for code, byte in enumerate(sorted({*range(256)} - {*byte_of.values()}), 256)}
+        added = self.tokenizer.get_added_tokens_decoder()
+        spelled = {
+            number: token.encode() if number in added else bytes(map(byte_of.get, token))
+            for token, number in self.tokenizer.get_vocab().items()
+        }
+        return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words of Latin letters need no normalising or splitting, which is most of the tokenizer's work."""
         is_plain = pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)

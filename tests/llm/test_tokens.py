@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, pre_tokenizers
 
+from screenlens.llm import jobs
 from screenlens.llm.jobs import PACKING_TOKENIZER, STORAGE_TOKENIZER
 from screenlens.llm.packing import assemble_sequences, pack_documents, plan_patterns
 from screenlens.llm.rans import FrequencyTable
@@ -88,7 +89,28 @@ class TestCoder:
             decode_block(FrequencyTable.from_counts(np.ones(8, int)), block)
 
 
+def checksum(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+@pytest.mark.parametrize("tokenizer", [STORAGE_TOKENIZER, PACKING_TOKENIZER], ids=lambda tokenizer: tokenizer.path)
+def test_any_ids_decode_as_in_the_library(tokenizer):
+    ids = np.random.default_rng(1).permutation(tokenizer.n_ids())
+    published = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer.path))
+    assert tokenizer.decode(ids) == published.decode(ids.tolist(), skip_special_tokens=False)
+
+
 class TestTokenFiles:
+    def test_the_job_reports_the_place_and_checksum_of_every_document(self, spark, sample, tmp_path):
+        expected, start = [], 0
+        for row in sorted(sample.rows("documents"), key=itemgetter("doc_id")):
+            ids = ids_of(STORAGE_TOKENIZER, row["text"])
+            expected.append((row["doc_id"], start, len(ids), checksum(ids)))
+            start += len(ids)
+        result = jobs.token_files(spark, sample.folder, tmp_path)
+        assert result.dtypes == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
+        assert sorted(result.collect()) == expected
+
     def test_files_give_back_every_document_in_order(self, spark, tmp_path):
         rows = odd_rows() + [(number * 37 % 101, prose(300, number)) for number in range(101)]
         folder = tmp_path / "some tokens"
@@ -149,5 +171,14 @@ class TestPacking:
             assert unpacked(sequence["ids"]) == unpacked(b"".join(row["ids"] for row in own)) + padding
         assert not by_sequence
 
+    def test_the_job_reports_every_piece_of_every_document(self, spark, sample):
+        columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+        whole = {row["doc_id"]: ids_of(PACKING_TOKENIZER, row["text"]) for row in sample.rows("documents")}
+        pieces = [(key, at, ids[at : at + 2048]) for key, ids in whole.items() for at in range(0, len(ids), 2048)]
+        result = jobs.packed_pieces(spark, sample.folder)
+        assert result.dtypes == [(name, "bigint") for name in columns]
+        expected = [(key, at, len(ids), checksum(ids), len(whole[key])) for key, at, ids in pieces]
+        assert sorted(result.select(columns[:5]).collect()) == sorted(expected)
+
     def test_no_rows_give_no_pieces(self, spark):
         assert pack_documents(as_docs(spark, []), PACKING_TOKENIZER).collect() == []
