@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included. I
 empty, long texts are read whole and no rows give no rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
 from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import fresh_folder
 
-# By the last stage, Python workers still hold what the earlier ones cached, so they tokenize little at a time.
+# By the last stage the executors' heaps have grown to their limit, so Python workers hold little text and few words.
 _PACKING_SLICE_BYTES = 2 << 20
+_LEAN_TOKENIZER = replace(PACKING_TOKENIZER, max_known_words=300_000)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each repeated row is packed as a document of its own.
     """
-    return pack_documents(docs, PACKING_TOKENIZER, slice_bytes=_PACKING_SLICE_BYTES)
+    return pack_documents(docs, _LEAN_TOKENIZER, slice_bytes=_PACKING_SLICE_BYTES)
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from screenlens.llm.words import Words, chain, hash_strings, window_hashes
 
 # The minhashes from which signatures and long keys are made. Only sets that share a bucket need so many.
 FINE_HASHES = 1024
+SETS_AT_ONCE = 128
 
 _MAX_KEY_HASHES = 64
 _SHINGLES_PER_STEP = 1024
@@ -57,7 +58,8 @@ def minhashes(sets: list[np.ndarray], n_hashes: int) -> np.ndarray:
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """A row of 64-bit words per set, with one bit of each of ``FINE_HASHES`` minhashes (Li and König, 2010)."""
-    return np.packbits(chain(minhashes(sets, FINE_HASHES), np.uint64(0)) >> 63 == 1, axis=1).view(np.int64)
+    fine = (minhashes(sets[first : first + SETS_AT_ONCE], FINE_HASHES) for first in range(0, len(sets), SETS_AT_ONCE))
+    return np.concatenate([np.packbits(chain(rows, np.uint64(0)) >> 63 == 1, axis=1) for rows in fine]).view(np.int64)
 
 
 def max_differing_bits(similarity: float, miss_chance: float) -> int:

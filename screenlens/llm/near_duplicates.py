@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from screenlens.llm.corpus import map_texts, texts_of
 from screenlens.llm.minhash import (
-    FINE_HASHES, Banding, long_keys, max_differing_bits, minhashes, shingle_sets, signatures,
+    FINE_HASHES, SETS_AT_ONCE, Banding, long_keys, max_differing_bits, minhashes, shingle_sets, signatures,
 )
 from screenlens.llm.ragged import bounds_of, list_array, row_lists
+from screenlens.llm.worker_memory import kept_between_tasks
 from screenlens.operators.graph import connected_components, renamed
 from screenlens.operators.joins import attach
 from screenlens.sources.workspace import Scratch, checkpoint
@@ -41,7 +42,6 @@ _CROWD = 32
 _FEW_RIVALS = 256
 _FIRST_TIER_TABLES = 128
 _RIVAL_LANES = 16
-_SETS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         sets = scratch.save(_sets(texts, candidates, similarity.shingle_words))
 
         groups = _merged(scratch, None, _confirmed(_leader_pairs(members), sets, min_percent))
-        unsettled = scratch.save(_signed(sets.join(_unsettled(members, groups), "node", "left_semi")))
+        unsettled = scratch.save(sets.join(_unsettled(members, groups), "node", "left_semi"))
         prefixes = scratch.save(_prefixes(unsettled, min_percent)).withColumn("label", F.col("node"))
 
         def linked(pairs: DataFrame) -> DataFrame:
-            close = _with_close_signatures(pairs, unsettled, similarity)
-            return _confirmed(close, unsettled.drop("signature"), min_percent)
+            return _confirmed(_with_close_signatures(pairs, unsettled, similarity), unsettled, min_percent)
 
         groups = _merged(scratch, groups, linked(_crowd_pairs(renamed(prefixes, "label", groups), min_percent)))
         contested = _contested(renamed(prefixes, "label", groups), min_percent)
@@ -108,6 +107,8 @@ def _merged(scratch: Scratch, groups: DataFrame | None, links: DataFrame) -> Dat
 
 def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> list:
+        # The shuffles to come fill the executors' memory, so an earlier operator's cache must not linger beside them.
+        kept_between_tasks.cache_clear()
         sets = list(shingle_sets(batch["text"], shingle_words))
         halves = row_lists(banding.half_keys(sets).view(np.int64))
         return [batch["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), halves]
@@ -148,14 +149,16 @@ def _bucket_members(halves: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The full ``shingles`` of the nodes that share a bucket."""
+    """The full ``shingles`` and the ``signature`` of the nodes that share a bucket."""
 
     def shingle(batch: pa.RecordBatch) -> list:
         sets = list(shingle_sets(batch["text"], shingle_words))
-        return [batch["node"], list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))]
+        shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+        return [batch["node"], shingles, row_lists(signatures(sets))]
 
     wanted = texts.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi").distinct()
-    return map_texts(wanted, shingle, "node BIGINT, shingles ARRAY<BIGINT>", spread_first=False)
+    schema = "node BIGINT, shingles ARRAY<BIGINT>, signature ARRAY<BIGINT>"
+    return map_texts(wanted, shingle, schema, spread_first=False)
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
@@ -172,11 +175,15 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    both = attach(attach(pairs, sets.toDF("a", "of_a"), ["a"]), sets.toDF("b", "of_b"), ["b"])
+    both = _with_both(pairs, sets.select("node", "shingles"))
     overlap = f"{100 + min_percent}L * size(array_intersect(of_a, of_b))"
     return both.where(f"{overlap} >= {min_percent}L * (size(of_a) + size(of_b))").select("a", "b")
 
 
+def _with_both(pairs: DataFrame, of_node: DataFrame) -> DataFrame:
+    return attach(attach(pairs, of_node.toDF("a", "of_a"), ["a"]), of_node.toDF("b", "of_b"), ["b"])
+
+
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Each ``node`` of the groups that meet another in a bucket, and may not have been compared with it.
 
@@ -278,17 +285,8 @@ def _bucket_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
     return attach(offers, others, cells.columns).selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
 
 
-def _signed(sets: DataFrame) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, shingles in _chunks_of_sets(batches):
-            yield chunk.append_column("signature", row_lists(signatures(shingles)))
-
-    return sets.mapInArrow(sign, "node BIGINT, shingles ARRAY<BIGINT>, signature ARRAY<BIGINT>")
-
-
-def _with_close_signatures(pairs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    short = signed.select("node", "signature")
-    both = attach(attach(pairs, short.toDF("a", "of_a"), ["a"]), short.toDF("b", "of_b"), ["b"])
+def _with_close_signatures(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    both = _with_both(pairs, sets.select("node", "signature"))
     differing = " + ".join(f"bit_count(of_a[{word}] ^ of_b[{word}])" for word in range(FINE_HASHES // 64))
     limit = max_differing_bits(similarity.min_percent / 100, similarity.miss_chance)
     return both.where(f"{differing} <= {limit}").select("a", "b")
@@ -296,7 +294,7 @@ def _with_close_signatures(pairs: DataFrame, signed: DataFrame, similarity: Simi
 
 def _chunks_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
-        for chunk in (batch.slice(first, _SETS_AT_ONCE) for first in range(0, len(batch), _SETS_AT_ONCE)):
+        for chunk in (batch.slice(first, SETS_AT_ONCE) for first in range(0, len(batch), SETS_AT_ONCE)):
             yield chunk, [shingles.values.to_numpy() for shingles in chunk["shingles"]]
 
 

@@ -28,11 +28,13 @@ class TokenizerFile:
 
     A relative ``path`` is looked up in the folder that ``TOKENIZER_DIR`` names where the file is read. The spelling
     of a special token in a text gives that token's id, as it does in the library, unless ``special_as_text`` is set.
+    A worker remembers the ids of up to ``max_known_words`` words, which take about 80 bytes each at their peak.
     """
 
     path: str
     end_id: int
     special_as_text: bool = False
+    max_known_words: int = 1_500_000
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The little-endian unsigned 32-bit ids of all texts, each followed by the end id, and their bounds by text."""
@@ -57,7 +59,7 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = file.special_as_text
         self._end = binary_array(np.array([file.end_id], _ID), np.array([0, 1]))
         self._spelling = {ord(character): self._as_model_sees(character) for character in f" {_LATIN_LETTERS}"}
-        self._ids_of_words = WordMemo(self._encode_words)
+        self._ids_of_words = WordMemo(self._encode_words, file.max_known_words)
 
         probe = _PROBE + "x".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self._by_word = True
