@@ -1,25 +1,21 @@
 """Regular expressions as minimal deterministic automata over bytes, and a vectorised way to run them."""
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
-from re import _parser as syntax
 from typing import NamedTuple
 
 import numpy as np
 
+from screenlens.llm.patterns import Choice, Node, Repeat, read_pattern
+
 # UTF-8 never uses this byte and no pattern matches it, so it can keep texts apart in one buffer.
 TEXT_BREAK = 0xFF
 
 _MAX_STATES = 50_000
 _MAX_PATTERNS = 64
 _LANE_BYTES = 512
-_CATEGORIES = {
-    syntax.CATEGORY_DIGIT: rb"\d", syntax.CATEGORY_NOT_DIGIT: rb"\D", syntax.CATEGORY_SPACE: rb"\s",
-    syntax.CATEGORY_NOT_SPACE: rb"\S", syntax.CATEGORY_WORD: rb"\w", syntax.CATEGORY_NOT_WORD: rb"\W",
-}
 
 
 @dataclass(frozen=True)
@@ -94,32 +90,28 @@ class _Positions:
         self.entered_by = [0] * 256
         self.finals = []
         for pattern in patterns:
-            parsed = syntax.parse(pattern.encode())
-            whole = self._sequence(parsed, parsed.state.flags)
+            whole = self._node(read_pattern(pattern))
             self.follow[0] |= whole.first
             self.finals.append(whole.last)
 
-    def _sequence(self, nodes, flags: int) -> _Fragment:
-        parts = [self._node(kind, argument, flags) for kind, argument in nodes]
+    def _sequence(self, nodes: list[Node]) -> _Fragment:
+        parts = [self._node(node) for node in nodes]
         return reduce(self._joined, reversed(parts) if self._backwards else parts, _Fragment())
 
-    def _node(self, kind, argument, flags: int) -> _Fragment:
-        if kind is syntax.SUBPATTERN:
-            _, added, removed, body = argument
-            return self._sequence(body, (flags | added) & ~removed)
-        if kind is syntax.BRANCH:
-            choices = [self._sequence(choice, flags) for choice in argument[1]]
+    def _node(self, node: Node) -> _Fragment:
+        if isinstance(node, Choice):
+            choices = [self._sequence(sequence) for sequence in node.sequences]
             return _Fragment(*(reduce(or_, values) for values in zip(*choices)))
-        if kind is syntax.MAX_REPEAT:
-            least, most, body = argument
-            copies = [self._sequence(body, flags) for _ in range(max(least, 1) if most is syntax.MAXREPEAT else most)]
-            if most is syntax.MAXREPEAT:
+        if isinstance(node, Repeat):
+            body, least, most = node
+            copies = [self._node(body) for _ in range(max(least, 1) if most is None else most)]
+            if most is None:
                 self._joined(copies[-1], copies[-1])
             copies[least:] = [copy._replace(optional=True) for copy in copies[least:]]
             return reduce(self._joined, copies, _Fragment())
         position = 1 << len(self.follow)
         self.follow.append(0)
-        for byte in _byte_set(kind, argument, flags) - {TEXT_BREAK}:
+        for byte in node - {TEXT_BREAK}:
             self.entered_by[byte] |= position
         return _Fragment(False, position, position)
 
@@ -131,23 +123,6 @@ class _Positions:
         return _Fragment(left.optional and right.optional, first, last)
 
 
-def _byte_set(kind, argument, flags: int) -> set[int]:
-    every_byte = set(range(256))
-    if kind is syntax.LITERAL or kind is syntax.RANGE:
-        chosen = bytes([argument] if kind is syntax.LITERAL else range(argument[0], argument[1] + 1))
-        return set(chosen + chosen.swapcase() if flags & re.IGNORECASE else chosen)
-    if kind is syntax.NOT_LITERAL:
-        return every_byte - _byte_set(syntax.LITERAL, argument, flags)
-    if kind is syntax.ANY:
-        return every_byte if flags & re.DOTALL else every_byte - {ord("\n")}
-    if kind is syntax.CATEGORY:
-        return set(b"".join(re.findall(_CATEGORIES[argument], bytes(every_byte))))
-    if kind is syntax.IN:
-        listed = set().union(*(_byte_set(*item, flags) for item in argument if item[0] is not syntax.NEGATE))
-        return every_byte - listed if argument[0][0] is syntax.NEGATE else listed
-    raise ValueError(f"Anchors, look-arounds, back references and lazy repeats are not supported: {kind}")
-
-
 def _determinised(positions: _Positions, anywhere: bool) -> Automaton:
     """Subset construction. With ``anywhere``, the start position stays in every subset."""
     byte_classes = list(dict.fromkeys(positions.entered_by))
