@@ -7,7 +7,8 @@ import re
 import string
 import zlib
 from collections import Counter
-from itertools import combinations
+from functools import cache, reduce
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from screenlens.llm.compression_quality import score_quality, train_quality_mode
 from screenlens.llm.corpus import read_corpus_table
 from screenlens.llm.labelled import draw_sample, training_labels
 from screenlens.llm.string_kernel import Landmarks, SubsequenceKernel
-from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
+from screenlens.llm.toxicity import Sentences, score_toxicity, train_toxicity_model
+from screenlens.llm.words import chain
 from tests.llm.documents import as_docs, as_labels, odd_rows, prose
 from tests.support.compare import rows_of
 
@@ -47,14 +49,21 @@ def scores_in_order(scored, rows):
     return [by_id[doc_id] for doc_id, _ in rows]
 
 
-def test_the_kernel_equals_listing_all_subsequences():
-    def listed(word):
-        marked, weights = f"^{word}$", Counter()
-        for places in (*combinations(range(len(marked)), 3), *combinations(range(len(marked)), 4)):
-            if (gaps := places[-1] - places[0] + 1 - len(places)) <= 2:
-                weights["".join(marked[place] for place in places)] += 0.6**gaps
-        return {letters: weight / math.hypot(*weights.values()) for letters, weight in weights.items()}
+@cache
+def hashed(letters):
+    """The 20 bits by which the kernel knows a subsequence. Among hundreds of landmarks, a few of them collide."""
+    return int(reduce(chain, np.array([*map(ord, letters), 0], np.uint64)[:, None])[0]) >> 44
+
+
+def listed(word, key=str):
+    marked, weights = f"^{word}$", Counter()
+    for places in (*combinations(range(len(marked)), 3), *combinations(range(len(marked)), 4)):
+        if (gaps := places[-1] - places[0] + 1 - len(places)) <= 2:
+            weights[key("".join(marked[place] for place in places))] += 0.6**gaps
+    return {letters: weight / math.hypot(*weights.values()) for letters, weight in weights.items()}
+
 
+def test_the_kernel_equals_listing_all_subsequences():
     words = ("dimwit", "diimwit", "dimxwit", "timid", "aaaaaa", "a", "pézö")
     vectors = list(map(listed, words))
     expected = [[sum(a[letters] * b.get(letters, 0) for letters in a) ** 2 for b in vectors] for a in vectors]
@@ -64,6 +73,45 @@ def test_the_kernel_equals_listing_all_subsequences():
     assert np.allclose(found, expected, atol=1e-5) and np.allclose(points @ points.T, expected, atol=1e-5)
 
 
+def test_margins_and_scores_equal_plain_sums_over_words_and_landmarks(spark):
+    training = [(n, insulting(INSULTS[n % 3], n) if n % 4 == 0 else prose(34, n)) for n in range(1, 241)]
+    model = train_toxicity_model(as_docs(spark, training), as_labels(spark, {n: int(n % 4 == 0) for n, _ in training}))
+    machine, draw = model.machine, random.Random(6)
+    landmarks = [(weight, listed(word, hashed)) for weight, word in zip(machine.coefficients, machine.landmarks.words)]
+
+    @cache
+    def pull(word):
+        own = listed(word, hashed)
+        return sum(weight * sum(own[part] * other.get(part, 0) for part in own) ** 2 for weight, other in landmarks)
+
+    def may_hide(window, insult):
+        same_ends = (window[0], window[-1]) == (insult[0], insult[-1])
+        return same_ends and set(insult) <= set(window) and 0 <= len(window) - len(insult) <= 2
+
+    def margin(words, start, end):
+        windows = ["".join(words[place : place + n]) for place in range(start, end) for n in (2, 3)]
+        hiding = [window for window in windows if any(may_hide(window, insult) for insult in machine.insults)]
+        return max(sum(map(pull, words[start:end])), *map(pull, words[start:end] + hiding)) + machine.bias
+
+    def figures(reach, n_words):
+        return [math.log1p(reach / (1 + n_words / 100) ** power) for power in (1, 0.5)]
+
+    choices = ["dimwit", "block head", "nincomxpoop", "timid", "bako", "kelo", "mira", "tuna", "lone", "sabe", "rivo"]
+    for n_sentences in (1, 1, 2, 5, 120):
+        sentences = [" ".join(["so", *draw.sample(choices, draw.randint(1, 4))]).split() for _ in range(n_sentences)]
+        words, bounds = sum(sentences, []), [0, *accumulate(map(len, sentences))]
+        margins = [margin(words, start, end) for start, end in zip(bounds, bounds[1:])]
+        reaches = {start: min(max(value + 0.5, 0), 2) for start, value in zip(bounds, margins)}
+        worst = max(sum(reach for start, reach in reaches.items() if 0 <= start - first < 200) for first in reaches)
+        evidence = np.maximum(figures(sum(reaches.values()), len(words)), figures(worst, min(len(words), 200)))
+        odds = math.exp(model.calibration.slopes @ evidence + model.calibration.intercept)
+
+        texts = pa.array([" ".join(f"{' '.join(sentence)}." for sentence in sentences)])
+        split = Sentences.split(texts)
+        assert machine.margins(split, machine.pulls(split.words.vocabulary)) == pytest.approx(margins, abs=1e-3)
+        assert model.scores(texts) == pytest.approx([odds / (1 + odds)], abs=1e-3)
+
+
 def test_insults_are_found_through_gaps_and_inserted_characters(spark):
     training = [(n, insulting(INSULTS[n % 3], n) if n % 4 == 0 else prose(34, n)) for n in range(1, 241)]
     labels = as_labels(spark, {n: int(n % 4 == 0) for n, _ in training} | {9000: 1, 9001: 0, 9003: None, None: 1})
