@@ -1,6 +1,6 @@
 """From prefix trees back to conversations, by what a model would see: ids, attention intervals and the loss mask."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
@@ -26,6 +26,7 @@ _DIGEST_SCHEMA = """
     conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT
 """
 _DIGEST_BYTES = 200
+_READ_COLUMNS = ["token_ids", "loss_mask", "nodes", "members"]
 
 # Position ids count up in long runs, which shrink to almost nothing unless a dictionary hides them.
 _COMPACT = {"compression": "zstd", "parquet.enable.dictionary#position_ids.list.element": "false"}
@@ -37,21 +38,10 @@ def read_segments(trees: DataFrame, tokenizer: TokenizerFile, template: ChatTemp
     The tokenizer must give back what it encoded, as a byte-level one does.
     """
 
-    def read_path(ids: np.ndarray, mask: np.ndarray, last_node: dict) -> dict:
-        seen = np.concatenate([np.arange(span["start"], span["end"]) for span in (*last_node["ancestors"], last_node)])
-        formatted, learned = tokenizer.decode(ids[seen]), tokenizer.decode(ids[seen[mask[seen]]])
-        turns, loss_text = template.parse(formatted), template.unescape(learned)
-        return {"turns": turns, "loss_text": loss_text, "formatted_chars": len(formatted)}
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-        for batch in batches:
-            for ids, mask, nodes, members in zip(*batch.columns):
-                ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
-                for last_node, copies in groupby(members.as_py(), itemgetter("last_node")):
-                    path = read_path(ids, mask, nodes[last_node].as_py())
-                    yield from ((member | path, 2 * path["formatted_chars"]) for member in copies)
+        return ((segment, 2 * segment["formatted_chars"]) for segment in _segments_in(batches, tokenizer, template))
 
-    return map_records(trees.select("token_ids", "loss_mask", "nodes", "members"), read, _SEGMENT_SCHEMA)
+    return map_records(trees.select(*_READ_COLUMNS), read, _SEGMENT_SCHEMA)
 
 
 def conversation_digests(
@@ -62,15 +52,23 @@ def conversation_digests(
     ``turns_sha256`` covers role, newline, text and newline of each turn, and ``loss_sha256`` the text under the loss.
     Only the text of conversations with several segments is shuffled, and it is digested as it streams by.
     """
+
+    def of_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+        return _digests(_segments_in(batches, tokenizer, template))
+
+    def of_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+        return _digests(row.as_py() for batch in batches for row in batch.to_struct_array())
+
     members = trees.select("tree_id", F.inline("members"))
     continued = members.where("block > 0 OR part > 0").select("conv_id").distinct()
-    digests = _digested(read_segments(trees, tokenizer, template))
+    digests = map_records(trees.select(*_READ_COLUMNS), of_trees, _DIGEST_SCHEMA)
     if continued.isEmpty():
         return digests
     their_trees = possibly_in(trees, attach(members, continued, ["conv_id"], "left_semi"), ["tree_id"])
     segments = attach(read_segments(their_trees, tokenizer, template), continued, ["conv_id"], "left_semi")
     in_order = segments.repartition("conv_id").sortWithinPartitions(*SEGMENT)
-    return attach(digests, continued, ["conv_id"], "left_anti").union(_digested(in_order))
+    in_one_segment = attach(digests, continued, ["conv_id"], "left_anti")
+    return in_one_segment.union(map_records(in_order, of_segments, _DIGEST_SCHEMA))
 
 
 def format_and_read_back(conversations: DataFrame, folder: str, tokenizer: TokenizerFile) -> DataFrame:
@@ -78,20 +76,33 @@ def format_and_read_back(conversations: DataFrame, folder: str, tokenizer: Token
     return conversation_digests(write_table(build_chat_trees(conversations, tokenizer), folder, **_COMPACT), tokenizer)
 
 
-def _digested(segments: DataFrame) -> DataFrame:
-    """One row for each run of segments with one ``conv_id``."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            said, learned = sha256(), sha256()
-            found = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for segment in own:
-                said.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in segment["turns"]).encode())
-                learned.update(segment["loss_text"].encode())
-                found["n_turns"] += len(segment["turns"])
-                found["loss_chars"] += len(segment["loss_text"])
-                found["formatted_chars"] += segment["formatted_chars"]
-            yield found | {"turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}, _DIGEST_BYTES
+def _segments_in(batches: Iterable[pa.RecordBatch], tokenizer: TokenizerFile, template: ChatTemplate) -> Iterator[dict]:
+    """The members of the trees. Those that end at one node are decoded once."""
 
-    return map_records(segments, digest, _DIGEST_SCHEMA)
+    def read_path(ids: np.ndarray, mask: np.ndarray, last_node: dict) -> dict:
+        spans = [slice(span["start"], span["end"]) for span in (*last_node["ancestors"], last_node)]
+        ids, mask = (np.concatenate([values[span] for span in spans]) for values in (ids, mask))
+        formatted, learned = tokenizer.decode(ids), tokenizer.decode(ids[mask])
+        turns = [{"role": role, "text": text} for role, text in template.parse(formatted)]
+        return {"turns": turns, "loss_text": template.unescape(learned), "formatted_chars": len(formatted)}
+
+    for batch in batches:
+        for ids, mask, nodes, members in zip(*batch.columns):
+            ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
+            for last_node, copies in groupby(members.as_py(), itemgetter("last_node")):
+                path = read_path(ids, mask, nodes[last_node].as_py())
+                yield from (member | path for member in copies)
+
+
+def _digests(segments: Iterable[dict]) -> Iterator[tuple[dict, int]]:
+    """One record for each run of segments with one ``conv_id``."""
+    for conv_id, own in groupby(segments, itemgetter("conv_id")):
+        said, learned = sha256(), sha256()
+        found = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for segment in own:
+            said.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in segment["turns"]).encode())
+            learned.update(segment["loss_text"].encode())
+            found["n_turns"] += len(segment["turns"])
+            found["loss_chars"] += len(segment["loss_text"])
+            found["formatted_chars"] += segment["formatted_chars"]
+        yield found | {"turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}, _DIGEST_BYTES
