@@ -11,7 +11,7 @@ from screenlens.functions.text import flatten_newlines
 from screenlens.functions.urls import canonical_title_url
 from screenlens.operators.groups import BLOCK_BITS, keep_first, running_total, top_per_group
 from screenlens.operators.joins import attach
-from screenlens.pages.captures import Captures, Pages, candidate_pages, current_page_ids, pages_with_ids
+from screenlens.pages.captures import Captures, Pages, attach_current_ids, candidate_pages, pages_with_ids
 from screenlens.pages.extraction import extract_reviews, link_target, locate
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
@@ -155,12 +155,8 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
 
 def _follow_to_reviews_pages(resolved: DataFrame, captures: Captures) -> DataFrame:
     """Add each title's ``title_page_id``, the ``page_url`` that page links to, and that reviews page's ``page_id``."""
-    current = current_page_ids(captures)
-    title_ids = current.selectExpr("url AS title_url", "page_id AS title_page_id")
-    review_ids = current.where("page_kind = 'reviews'").selectExpr("url AS page_url", "page_id")
-
-    visits = checkpoint(attach(resolved, title_ids, ["title_url"], "left"))
+    visits = checkpoint(attach_current_ids(resolved, captures, "title_url", "title_page_id"))
     title_pages = candidate_pages(captures, visits.selectExpr("title_page_id AS page_id"), "title")
     links = locate(title_pages, ["page_id", "url"], ["reviews"]).select("page_id", link_target("reviews"))
-    targets = attach(links.toDF("title_page_id", "page_url"), review_ids, ["page_url"], "left")
+    targets = attach_current_ids(links.toDF("title_page_id", "page_url"), captures, "page_url", "page_id", "reviews")
     return checkpoint(attach(visits, targets, ["title_page_id"], "left"))

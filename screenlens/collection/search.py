@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,11 @@ from screenlens.operators.groups import keep_first
 from screenlens.operators.joins import attach, edit_distance_join
 from screenlens.operators.ordering import number_rows
 from screenlens.operators.partitions import estimated_bytes
-from screenlens.sources.workspace import checkpoint, qualified_path, read_json, write_json
+from screenlens.sources.bucketed import BucketedTable, buckets_for
+from screenlens.sources.workspace import checkpoint
 
 MAX_TITLE_EDITS = 2
 
-# A bucket of the search index is read by one task.
-BYTES_PER_BUCKET = 256 << 20
-
 _SEARCH = ["title", "lead_name"]
 _BEST_HIT = ["hit_rank IS NULL", "hit_rank", "title_url"]
 
@@ -31,37 +28,38 @@ class SearchIndex:
     The hits are ranked and shuffled once, when it is written. After that a work list is dealt to the buckets.
     """
 
-    best_hits: DataFrame
-    n_buckets: int
+    table: BucketedTable
 
     @classmethod
-    def write(cls, title_index: DataFrame, folder: str, n_buckets: int | None = None) -> None:
-        """Write the index, one sorted file per bucket. By default the buckets follow the size of the hits."""
-        spark = title_index.sparkSession
-        wanted = max(estimated_bytes(title_index) // BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism)
-        n_buckets = n_buckets or min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        writer = _best_hits(title_index).repartition(n_buckets, *_SEARCH).write
-        bucketed = writer.bucketBy(n_buckets, *_SEARCH).sortBy(*_SEARCH)
-        location = qualified_path(spark, f"{folder}/best_hits")
-        bucketed.saveAsTable(_table_name(location), "parquet", "overwrite", path=location)
-        write_json(spark, f"{folder}/layout.json", {"n_buckets": n_buckets})
+    def write(
+        cls, title_index: DataFrame, folder: str, earlier: str | None = None, n_buckets: int | None = None
+    ) -> None:
+        """Write the index of these hits and of those behind the index in the ``earlier`` folder, if any.
+
+        A best hit keeps its rank, so it can stand for all the hits that it beat. By default the buckets follow the
+        size of the hits.
+        """
+        spark, hits, n_bytes = title_index.sparkSession, _hits(title_index), estimated_bytes(title_index)
+        hits = hits.select(*_SEARCH, "hit_rank", "title_url")
+        if earlier:
+            best_so_far = BucketedTable.open(spark, earlier).rows
+            hits, n_bytes = hits.unionByName(best_so_far), n_bytes + estimated_bytes(best_so_far)
+        best = keep_first(hits, _SEARCH, _BEST_HIT)
+        BucketedTable.write(best, _SEARCH, folder, n_buckets or buckets_for(spark, n_bytes))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "SearchIndex":
-        """The index in the folder. It is declared to the session's catalog if need be, so no metastore is required."""
-        n_buckets = int(read_json(spark, f"{folder}/layout.json")["n_buckets"])
-        location = qualified_path(spark, f"{folder}/best_hits")
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {_table_name(location)} (title STRING, lead_name STRING, title_url STRING)
-                USING parquet CLUSTERED BY (title, lead_name) SORTED BY (title, lead_name) INTO {n_buckets} BUCKETS
-                LOCATION '{quoted}'"""
-        )
-        return cls(spark.table(_table_name(location)), n_buckets)
+        """The index that ``write`` left in the folder."""
+        return cls(BucketedTable.open(spark, folder))
+
+    @property
+    def best_hits(self) -> DataFrame:
+        """Every search with the ``title_url`` of its best hit."""
+        return self.table.rows.drop("hit_rank")
 
     def hits_for(self, searches: DataFrame) -> DataFrame:
-        """The best hits of the given distinct searches."""
-        return self.best_hits.join(searches.repartition(self.n_buckets, *_SEARCH), _SEARCH, "left_semi")
+        """The best hits of the given searches."""
+        return self.table.rows_for(searches).drop("hit_rank")
 
 
 TitleIndex = DataFrame | SearchIndex
@@ -79,9 +77,9 @@ def resolve_titles(worklist: DataFrame, title_index: TitleIndex, how: str = "inn
     of hits, Spark moves the semi-join down to the scan if the work list is small; otherwise hits are reduced to the
     best before they are shuffled.
     """
-    searches = worklist.select(*_SEARCH).distinct()
     if isinstance(title_index, SearchIndex):
-        return attach(worklist, title_index.hits_for(searches), _SEARCH, how)
+        return attach(worklist, title_index.hits_for(worklist), _SEARCH, how)
+    searches = worklist.select(*_SEARCH).distinct()
     return attach(worklist, _best_hits(title_index).join(searches, _SEARCH, "left_semi"), _SEARCH, how)
 
 
@@ -118,9 +116,5 @@ def _best_hits(title_index: DataFrame) -> DataFrame:
     return keep_first(_hits(title_index), _SEARCH, _BEST_HIT).select(*_SEARCH, "title_url")
 
 
-def _table_name(location: str) -> str:
-    return f"screenlens_search_{sha256(location.encode()).hexdigest()[:16]}"
-
-
 def _plain_form(title: str) -> Column:
     return F.regexp_replace(F.lower(title), r"[^\p{L}0-9]+", "")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from screenlens.operators.joins import attach
 from screenlens.operators.membership import KEYS_PER_WORD, MAX_FILTER_WORDS, possibly_in
 from screenlens.operators.partitions import estimated_bytes, spread_in_place
+from screenlens.pages.history import address_histories
 from screenlens.pages.store import PageStore
+from screenlens.sources.workspace import checkpoint
 
 OUTCOME = "CASE status WHEN 200 THEN 'ok' WHEN 404 THEN 'missing' ELSE 'failed' END"
 CAPTURE_ORDER = ["fetched_at", "page_id"]
@@ -54,8 +56,24 @@ def usable_captures(captures: DataFrame, *kinds: str) -> DataFrame:
 
 def current_page_ids(captures: Captures) -> DataFrame:
     """``url``, ``page_id`` and ``page_kind`` of every current page."""
+    if isinstance(captures, PageStore):
+        return _current_in(captures.addresses.rows)
     latest = [F.expr(f"max_by({name}, {_LATEST}) AS {name}") for name in ("page_id", "page_kind")]
-    return _fetches(captures).where("status = 200").groupBy("url").agg(*latest)
+    return captures.where("status = 200").groupBy("url").agg(*latest)
+
+
+def attach_current_ids(rows: DataFrame, captures: Captures, url: str, name: str, kind: str | None = None) -> DataFrame:
+    """Add as ``name`` the id of the current page of the address in the ``url`` column, if it is of the given kind.
+
+    A store is asked for just those addresses. That reads the rows twice, so they are checkpointed first.
+    """
+    if isinstance(captures, PageStore):
+        rows = checkpoint(rows)
+        current = _current_in(captures.addresses.rows_for(rows.select(F.col(url).alias("url"))))
+    else:
+        current = current_page_ids(captures)
+    of_kind = current.where(F.col("page_kind") == kind) if kind else current
+    return attach(rows, of_kind.select("url", "page_id").toDF(url, name), [url], "left")
 
 
 def pages_with_ids(captures: Captures, page_ids: DataFrame, *kinds: str) -> Pages:
@@ -66,10 +84,12 @@ def pages_with_ids(captures: Captures, page_ids: DataFrame, *kinds: str) -> Page
     """
     page_ids = page_ids.select("page_id")
     max_words = int(page_ids.sparkSession.conf.get(FILTER_WORDS_SETTING, str(MAX_FILTER_WORDS)))
-    is_stored = isinstance(captures, PageStore)
-    scanned = captures.pages_near(page_ids, *kinds) if is_stored else usable_captures(captures, *kinds)
+    if isinstance(captures, PageStore):
+        scanned, n_bytes = captures.pages_near(page_ids, *kinds), captures.n_captures * _LEAST_BYTES_PER_CAPTURE
+    else:
+        scanned, n_bytes = usable_captures(captures, *kinds), estimated_bytes(captures)
     # A table has more bytes than rows, so the ids of one this small take less room than a full filter.
-    if (n_bytes := estimated_bytes(_fetches(captures))) <= max_words:
+    if n_bytes <= max_words:
         return scanned.join(F.broadcast(page_ids), "page_id")
     candidates = possibly_in(scanned, page_ids, ["page_id"], max_words)
     if n_bytes > max_words * KEYS_PER_WORD * _LEAST_BYTES_PER_CAPTURE and _too_many_unwanted(candidates, page_ids):
@@ -98,24 +118,32 @@ def route_by_status(captures: DataFrame) -> DataFrame:
 
 def fetch_history(captures: Captures) -> DataFrame:
     """Per address: its current page if any, the best outcome so far, and its attempts."""
-    return _fetches(captures).groupBy("url").agg(
-        F.expr(f"max_by(page_id, {_LATEST}) FILTER (WHERE status = 200) AS page_id"),
-        F.expr("CASE WHEN any(status = 200) THEN 'ok' WHEN any(status = 404) THEN 'missing' ELSE 'failed' END")
-        .alias("outcome"),
-        F.expr("count(*) AS attempts"),
-        F.expr("max(fetched_at) AS last_tried_at"),
-        F.expr(f"max_by(status, {_LATEST}) AS last_status"),
-    )
+    return _spelled_out(captures.addresses.rows if isinstance(captures, PageStore) else address_histories(captures))
 
 
 def attach_pages(worklist: DataFrame, captures: Captures) -> DataFrame:
-    """Add the fetch history of each work-list ``url``; one that was never tried is ``uncaptured``."""
-    attached = attach(worklist, fetch_history(captures), ["url"], "left")
-    return attached.fillna({"outcome": "uncaptured", "attempts": 0})
+    """Add the fetch history of each work-list ``url``; one that was never tried is ``uncaptured``.
+
+    Of a store's histories, only those of the listed addresses are shuffled.
+    """
+    is_stored = isinstance(captures, PageStore)
+    history = _spelled_out(captures.addresses.rows_for(worklist)) if is_stored else fetch_history(captures)
+    return attach(worklist, history, ["url"], "left").fillna({"outcome": "uncaptured", "attempts": 0})
 
 
-def _fetches(captures: Captures) -> DataFrame:
-    return captures.fetches if isinstance(captures, PageStore) else captures
+def _current_in(histories: DataFrame) -> DataFrame:
+    return histories.where("current IS NOT NULL").select("url", "current.page_id", "current.page_kind")
+
+
+def _spelled_out(histories: DataFrame) -> DataFrame:
+    return histories.selectExpr(
+        "url",
+        "current.page_id",
+        "CASE WHEN current IS NOT NULL THEN 'ok' WHEN was_missing THEN 'missing' ELSE 'failed' END AS outcome",
+        "attempts",
+        "last.fetched_at AS last_tried_at",
+        "last.status AS last_status",
+    )
 
 
 def _too_many_unwanted(candidates: DataFrame, page_ids: DataFrame) -> bool:

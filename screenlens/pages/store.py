@@ -1,63 +1,118 @@
 """Captures laid out for work lists, which want a few pages out of very many."""
 
+import posixpath
 from dataclasses import dataclass
+from functools import reduce
 from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.sources.workspace import read_json, write_json
+from screenlens.pages.history import address_histories
+from screenlens.sources.bucketed import BucketedTable, buckets_for
+from screenlens.sources.workspace import qualified_path, read_json, write_json
 
 MAX_ID_RANGES = 1 << 14
 
-_FETCH_SCHEMA = "page_id BIGINT, url STRING, status INT, page_kind STRING, fetched_at TIMESTAMP"
+# Each part of a store has over this many times as many pages as the next.
+_PART_RATIO = 2
+
+_BYTES_PER_HISTORY = 100
+_PAGE_COLUMNS = ["page_id", "url", "html", "fetched_at", "page_kind"]
 _PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING, fetched_at TIMESTAMP, page_kind STRING, id_range BIGINT"
 
 
 @dataclass(frozen=True)
 class PageStore:
-    """A log of all ``fetches`` without their markup, and the successful ``pages`` in a folder per kind and id range.
+    """The history of all ``addresses``, bucketed by address, and the successful pages in a few ``parts``.
 
-    The log alone tells which pages a work list needs. An id's range is the id without its ``range_bits`` lowest bits.
+    The histories alone tell which pages a work list needs, and only the files that may hold those are opened.
     """
 
-    fetches: DataFrame
+    addresses: BucketedTable
+    parts: list["RangedPages"]
+    n_captures: int
+
+    @classmethod
+    def write(
+        cls, captures: DataFrame, folder: str, earlier: str | None = None, max_ranges: int = MAX_ID_RANGES
+    ) -> None:
+        """Lay the captures out in the folder, together with those of the store in the ``earlier`` folder, if any.
+
+        That store stays as it is. Its large parts are shared, not copied; its small ones are laid out again with the
+        new pages. Both the number of parts and the times that a page is ever copied thus grow as a logarithm.
+        """
+        spark = captures.sparkSession
+        base = cls.open(spark, earlier) if earlier else None
+        n_captures, n_pages = captures.selectExpr("count(*)", "count_if(status = 200)").first()
+        pages, shared = captures.where("status = 200").select(*_PAGE_COLUMNS), list(base.parts) if base else []
+        while shared and shared[-1].n_pages <= _PART_RATIO * n_pages:
+            small = shared.pop()
+            pages, n_pages = pages.union(small.pages.select(*_PAGE_COLUMNS)), n_pages + small.n_pages
+        RangedPages.write(pages, folder, max_ranges)
+
+        n_captures += base.n_captures if base else 0
+        histories = address_histories(captures, base.addresses.rows if base else None)
+        n_buckets = buckets_for(spark, n_captures * _BYTES_PER_HISTORY)
+        BucketedTable.write(histories, ["url"], f"{folder}/addresses", n_buckets)
+        builds_on = [posixpath.relpath(part.folder, qualified_path(spark, folder)) for part in shared]
+        write_json(spark, f"{folder}/layout.json", {"builds_on": builds_on, "n_captures": n_captures})
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "PageStore":
+        """The store that ``write`` left in the folder."""
+        layout = read_json(spark, f"{folder}/layout.json")
+        folders = [*(f"{folder}/{relative}" for relative in layout["builds_on"]), folder]
+        parts = [RangedPages.open(spark, qualified_path(spark, part)) for part in folders]
+        return cls(BucketedTable.open(spark, f"{folder}/addresses"), parts, layout["n_captures"])
+
+    @property
+    def pages(self) -> DataFrame:
+        """Every successful capture."""
+        return reduce(DataFrame.union, (part.pages.select(*_PAGE_COLUMNS) for part in self.parts))
+
+    def pages_near(self, page_ids: DataFrame, *kinds: str) -> DataFrame:
+        """The pages of the given kinds that share a range with a listed ``page_id``. No other file is opened."""
+        return reduce(DataFrame.union, (part.near(page_ids, *kinds) for part in self.parts))
+
+
+@dataclass(frozen=True)
+class RangedPages:
+    """``pages`` in a folder per kind and id range. An id's range is the id without its ``range_bits`` lowest bits."""
+
+    folder: str
     pages: DataFrame
+    n_pages: int
     range_bits: int
-    first_range: int
-    last_range: int
+    first_id: int
+    last_id: int
 
     @classmethod
-    def write(cls, captures: DataFrame, folder: str, max_ranges: int = MAX_ID_RANGES) -> None:
-        """Lay the captures out in the folder. The number of ranges and their size both grow as the root of the rows."""
-        low, high, n_captures = captures.selectExpr("min(page_id)", "max(page_id)", "count(*)").fillna(0).first()
-        n_ranges = max(min(isqrt(n_captures) // 2, max_ranges), 2)
+    def write(cls, pages: DataFrame, folder: str, max_ranges: int) -> None:
+        """Lay the pages out in the folder. The number of ranges and their size both grow as the root of the rows."""
+        low, high, n_pages = pages.selectExpr("min(page_id)", "max(page_id)", "count(*)").fillna(0).first()
+        n_ranges = max(min(isqrt(n_pages) // 2, max_ranges), 2)
         bits = ((high - low) // n_ranges).bit_length()
-
-        pages = captures.where("status = 200").selectExpr(
-            "page_id", "url", "html", "fetched_at", "page_kind", f"shiftright(page_id, {bits}) AS id_range"
-        )
+        ranged = pages.withColumn("id_range", F.shiftright("page_id", bits))
         # Rebalancing gives a small range one file, and shares a crowded one among tasks.
-        by_range = pages.hint("rebalance", "page_kind", "id_range").write.partitionBy("page_kind", "id_range")
+        by_range = ranged.hint("rebalance", "page_kind", "id_range").write.partitionBy("page_kind", "id_range")
         by_range.parquet(f"{folder}/pages", mode="overwrite")
-        captures.drop("html").write.parquet(f"{folder}/fetches", mode="overwrite")
-        layout = {"range_bits": bits, "first_range": low >> bits, "last_range": high >> bits}
-        write_json(captures.sparkSession, f"{folder}/layout.json", layout)
+        ranges = {"n_pages": n_pages, "range_bits": bits, "first_id": low, "last_id": high}
+        write_json(pages.sparkSession, f"{folder}/ranges.json", ranges)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "PageStore":
-        """The store that ``write`` left in the folder."""
-        fetches = spark.read.schema(_FETCH_SCHEMA).parquet(f"{folder}/fetches")
+    def open(cls, spark: SparkSession, folder: str) -> "RangedPages":
+        """The pages that ``write`` left in the folder."""
         pages = spark.read.schema(_PAGE_SCHEMA).parquet(f"{folder}/pages")
-        return cls(fetches, pages, **read_json(spark, f"{folder}/layout.json"))
+        return cls(folder, pages, **read_json(spark, f"{folder}/ranges.json"))
 
-    def pages_near(self, page_ids: DataFrame, *kinds: str) -> DataFrame:
-        """The pages of the given kinds that share a range with a listed ``page_id``. No other file is opened.
+    def near(self, page_ids: DataFrame, *kinds: str) -> DataFrame:
+        """The pages of the given kinds that share a range with a listed ``page_id``.
 
         Spark hands the joined ranges to the scan as it runs (dynamic partition pruning). It does so only for a side
         with a filter of its own, and the one here also bounds what is broadcast by the number of ranges.
         """
-        ranges = page_ids.select(F.shiftright("page_id", self.range_bits).alias("id_range"))
-        stored = ranges.where(F.col("id_range").between(self.first_range, self.last_range)).distinct()
+        held = page_ids.where(F.col("page_id").between(self.first_id, self.last_id))
+        ranges = held.select(F.shiftright("page_id", self.range_bits).alias("id_range")).distinct()
         of_kinds = self.pages.where(F.col("page_kind").isin(*kinds))
-        return of_kinds.join(F.broadcast(stored), "id_range", "left_semi").drop("id_range")
+        return of_kinds.join(F.broadcast(ranges), "id_range", "left_semi").select(*_PAGE_COLUMNS)

@@ -8,7 +8,7 @@ from screenlens.plans.inputs import read_captures, read_title_index
 from screenlens.plans.pages import extract_listing_names, extract_search_hits
 from screenlens.sources import layouts
 from screenlens.sources.csv_files import write_csv
-from screenlens.sources.tables import read_table, read_tables, write_table
+from screenlens.sources.tables import read_table, write_table
 from screenlens.sources.workspace import output_folder
 
 N_WORKLIST_SHARDS = 16
@@ -23,7 +23,7 @@ def people_directory(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def profile_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed person's profile address, its current page and the outcome of fetching it."""
-    return profiles.profile_worklist(*read_tables(spark, data_dir, "people", "captured_pages"))
+    return profiles.profile_worklist(read_table(spark, data_dir, "people"), read_captures(spark, data_dir))
 
 
 def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def split_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def resume_profile_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profile addresses that still need fetching, in work-list order. Writes them to ``remaining``."""
-    queue = profiles.remaining_profiles(*read_tables(spark, data_dir, "people", "captured_pages"))
+    queue = profiles.remaining_profiles(read_table(spark, data_dir, "people"), read_captures(spark, data_dir))
     return write_table(queue, f"{output_folder(spark, output_dir)}/remaining")
 
 

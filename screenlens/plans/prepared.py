@@ -1,7 +1,7 @@
 """Jobs that build the page store and the search index, and that collect from them.
 
 The copies lie under ``spark.screenlens.prepared.dir``, where the other collection jobs find them too, or without
-that setting in ``prepared`` under ``output_dir``. A copy is built again only when its table has changed.
+that setting in ``prepared`` under ``output_dir``. When a table gains files, its copy takes in just those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenlens.collection import search
 from screenlens.collection.profiles import ProfileRun
 from screenlens.collection.reviews import ReviewRun
+from screenlens.pages.captures import fetch_history
 from screenlens.plans.inputs import read_captures, read_title_index
 from screenlens.sources.prepared import PREPARED_DIR_SETTING
 from screenlens.sources.tables import read_table
@@ -23,6 +24,11 @@ def store_pages(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+def index_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every address's current page, outcome and attempts in the page store's bucketed table, and return them."""
+    return fetch_history(read_captures(spark, data_dir, _prepared_dir(spark, output_folder(spark, output_dir))))
+
+
 def index_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the best hit of every search in a bucketed table, and return that table."""
     return read_title_index(spark, data_dir, _prepared_dir(spark, output_folder(spark, output_dir))).best_hits

@@ -4,29 +4,65 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from screenlens.sources.tables import read_table
-from screenlens.sources.workspace import is_finished, mark_finished
+from screenlens.sources.tables import read_table, write_table
+from screenlens.sources.workspace import finished_subfolders, is_finished, mark_finished
 
 PREPARED_DIR_SETTING = "spark.screenlens.prepared.dir"
 
+# What tells one state of a file from another.
+_FILE = ["file_path", "file_size", "file_modification_time"]
 
-def prepared_copy(
-    spark: SparkSession, data_dir: str, name: str, prepared_dir: str, write: Callable[[DataFrame, str], None]
-) -> str:
+# Takes rows, the folder to write to, and the folder of the copy that the rows add to, if there is one.
+WriteCopy = Callable[[DataFrame, str, str | None], None]
+
+
+def prepared_copy(spark: SparkSession, data_dir: str, name: str, prepared_dir: str, write: WriteCopy) -> str:
     """The folder with the finished copy of a Parquet table as it is now. If there is none, ``write`` makes it.
 
     The folder is named after the paths, sizes and times of the table's files. A table that has changed thus gets a
-    new copy, and runs that still read the earlier one are not disturbed.
+    new copy, and runs that still read an earlier one are not disturbed. If the table still has all the files that an
+    earlier copy was made from, the new one builds on that, and only the other files are read. A copy that was left
+    unfinished is never built on.
     """
-    folder = f"{prepared_dir}/{name}-{_fingerprint(spark, f'{data_dir}/{name}.parquet')}"
-    if not is_finished(spark, folder):
-        logging.getLogger(__name__).info("Preparing %s", folder)
-        write(read_table(spark, data_dir, name), folder)
-        mark_finished(spark, folder)
+    root = f"{prepared_dir}/{name}"
+    listed = _files_of(spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile", recursiveFileLookup=True))
+    version = listed.selectExpr(f"lower(hex(ifnull(bit_xor(xxhash64({', '.join(_FILE)})), 0)))").first()[0]
+    if is_finished(spark, folder := f"{root}/{version}"):
+        return folder
+
+    logging.getLogger(__name__).info("Preparing %s", folder)
+    rows, known = read_table(spark, data_dir, name), listed.limit(0)
+    if earlier := _fullest_copy_within(listed, root):
+        known = spark.read.parquet(f"{earlier}/files").select(*_FILE)
+        rows = _in_files(rows, listed.subtract(known))
+    write(rows, folder, earlier)
+    # The files that were read, not those that were listed: one that came in between must not be taken in twice.
+    write_table(_files_of(rows).distinct().union(known).withColumn("version", F.lit(version)), f"{folder}/files")
+    mark_finished(spark, folder)
     return folder
 
 
-def _fingerprint(spark: SparkSession, location: str) -> str:
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("lower(hex(ifnull(bit_xor(xxhash64(path, length, modificationTime)), 0)))").first()[0]
+def _fullest_copy_within(listed: DataFrame, root: str) -> str | None:
+    """Of the finished copies that were made from listed files alone, the one that covers the most bytes."""
+    spark = listed.sparkSession
+    if not (versions := finished_subfolders(spark, root)):
+        return None
+    held = spark.read.parquet(*(f"{root}/{version}/files" for version in versions))
+    marked = held.join(listed.withColumn("is_listed", F.lit(True)), _FILE, "left")
+    copies = marked.groupBy("version").agg(
+        F.expr("count(is_listed) = count(*) AS is_within"), F.expr("sum(file_size) AS n_bytes")
+    )
+    fullest = copies.where("is_within").orderBy(F.desc("n_bytes"), "version").first()
+    return f"{root}/{fullest.version}" if fullest else None
+
+
+def _files_of(scanned: DataFrame) -> DataFrame:
+    return scanned.select(*(f"_metadata.{field}" for field in _FILE))
+
+
+def _in_files(scanned: DataFrame, files: DataFrame) -> DataFrame:
+    """Spark tests the condition on its list of the table's files, so the others are not opened."""
+    digests = [f"'{digest}'" for (digest,) in files.select(F.md5("file_path")).collect()]
+    return scanned.where(f"md5(_metadata.file_path) IN ({', '.join(digests)})" if digests else "false")

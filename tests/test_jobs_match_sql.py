@@ -38,6 +38,7 @@ JOBS_AND_SQL = {
     collection.cap_reviews: collection_sql.CAP_REVIEWS_SQL,
     collection.distinct_reviews: collection_sql.DISTINCT_REVIEWS_SQL,
     prepared.store_pages: prepared_sql.STORED_PAGES_SQL,
+    prepared.index_addresses: prepared_sql.ADDRESS_HISTORIES_SQL,
     prepared.index_titles: prepared_sql.BEST_HITS_SQL,
     prepared.resolve_titles_indexed: collection_sql.RESOLVE_TITLES_SQL,
     catalog.title_catalog: catalog_sql.TITLE_CATALOG_SQL,

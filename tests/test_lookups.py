@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from screenlens.collection import profiles, reviews
+from screenlens.collection import reviews
 from screenlens.collection.search import SearchIndex, resolve_titles, review_worklist
 from screenlens.operators.membership import KEYS_PER_WORD, MAX_FILTER_WORDS, possibly_in, surely_not_in
 from screenlens.pages.captures import FILTER_WORDS_SETTING, candidate_pages, pages_with_ids
@@ -36,8 +36,8 @@ def either_way(request, spark):
 def checkpointed(monkeypatch):
     """All that the collection runs compute on their way."""
     seen = []
-    for module in (profiles, reviews):
-        monkeypatch.setattr(module, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
+    for module in ("collection.profiles", "collection.reviews", "pages.captures"):
+        monkeypatch.setattr(f"screenlens.{module}.checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
     return seen
 
 
@@ -90,7 +90,7 @@ def test_a_small_work_list_opens_few_page_files(spark, sample, tmp_path, setting
     run = reviews.ReviewRun(titles.where(f"seq = {title[0]}"), title_index, store)
     assert_same_rows(run.reviews, by_hand.review_run(sample, titles=[title])[0])
     assert sum(scanned(step.select("*"), "numFiles", "html") for step in checkpointed) == 2
-    assert len(list(tmp_path.glob("*/pages/*/*/*.parquet"))) > 30
+    assert len(list(tmp_path.glob("*/*/pages/*/*/*.parquet"))) > 30
 
 
 def test_the_store_holds_the_most_distant_ids(spark, tmp_path):
@@ -103,7 +103,7 @@ def test_the_store_holds_the_most_distant_ids(spark, tmp_path):
 @pytest.mark.parametrize("n_buckets", [3, 20])
 def test_a_later_run_joins_the_index_without_moving_it(spark, built, tmp_path, settings, n_buckets):
     settings(NO_BROADCASTS)
-    SearchIndex.write(read_table(spark, built.folder, "title_index"), f"{tmp_path}/it's here", n_buckets)
+    SearchIndex.write(read_table(spark, built.folder, "title_index"), f"{tmp_path}/it's here", n_buckets=n_buckets)
     for table in spark.catalog.listTables():
         spark.sql(f"DROP TABLE {table.name}")
     index = SearchIndex.open(spark, f"{tmp_path}/it's here")
