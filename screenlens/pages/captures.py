@@ -2,10 +2,11 @@
 
 An address's *current page* is its latest capture with status 200; a later failure does not displace it. That is
 decided on the narrow columns by an aggregate, so an address fetched a million times costs one row per task. Markup is
-parsed where it is scanned, behind a Bloom filter of the wanted ids, and only what was found in it is joined.
+parsed where it is scanned, behind a Bloom filter of the wanted ids, and only what was found in it is joined. Ids
+that are too many for one filter are taken a span at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from screenlens.operators.joins import attach
 from screenlens.operators.membership import KEYS_PER_WORD, MAX_FILTER_WORDS, possibly_in
 from screenlens.operators.partitions import estimated_bytes, spread_in_place
+from screenlens.operators.spans import Spans
 from screenlens.pages.history import address_histories
 from screenlens.pages.store import PageStore
-from screenlens.sources.workspace import checkpoint
+from screenlens.sources.tables import write_table
+from screenlens.sources.workspace import checkpoint, fresh_folder
 
 OUTCOME = "CASE status WHEN 200 THEN 'ok' WHEN 404 THEN 'missing' ELSE 'failed' END"
 CAPTURE_ORDER = ["fetched_at", "page_id"]
@@ -26,6 +29,9 @@ FILTER_WORDS_SETTING = "spark.screenlens.pageFilter.maxWords"
 # Parsing a page takes about as long as shuffling this many.
 _PARSING_COST = 5
 
+# Shuffling a page takes about as long as reading it this many times.
+_SHUFFLING_COST = 3
+
 # Ids are counted only in a table that is large enough to overfill the filter at this size of a row.
 _LEAST_BYTES_PER_CAPTURE = 16
 
@@ -34,14 +40,17 @@ _LATEST = "struct(fetched_at, page_id)"
 
 @dataclass(frozen=True)
 class WantedPages:
-    """Pages chosen by id. The ``candidates`` may include others, which extraction drops once it has parsed them."""
+    """Pages chosen by id, as the ``candidates`` of each span of ids.
+
+    The candidates may include other pages, which extraction drops once it has parsed them.
+    """
 
-    candidates: DataFrame
+    candidates: Sequence[DataFrame]
     page_ids: DataFrame
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "WantedPages":
         """Filter the pages or add columns, as ``DataFrame.transform`` does."""
-        return WantedPages(step(self.candidates), self.page_ids)
+        return WantedPages([step(pages) for pages in self.candidates], self.page_ids)
 
 
 Captures = DataFrame | PageStore
@@ -79,28 +88,37 @@ def attach_current_ids(rows: DataFrame, captures: Captures, url: str, name: str,
 def pages_with_ids(captures: Captures, page_ids: DataFrame, *kinds: str) -> Pages:
     """The successful captures of the given kinds whose ``page_id`` is listed, at most once, in ``page_ids``.
 
-    The ids must be those of captures, or null. No markup is shuffled, except where the ids overfill the filter and are
-    yet so few of the pages that parsing all that pass would take longer than joining them first.
+    The ids must be those of captures, or null. However many they are, no markup is shuffled if the captures come from
+    a store, or from files in about the order of their ids. Other captures are shuffled only where the ids overfill the
+    filter and are yet so few of the pages that parsing all that pass would take longer than joining them first.
     """
-    page_ids = page_ids.select("page_id")
-    max_words = int(page_ids.sparkSession.conf.get(FILTER_WORDS_SETTING, str(MAX_FILTER_WORDS)))
-    if isinstance(captures, PageStore):
-        scanned, n_bytes = captures.pages_near(page_ids, *kinds), captures.n_captures * _LEAST_BYTES_PER_CAPTURE
-    else:
-        scanned, n_bytes = usable_captures(captures, *kinds), estimated_bytes(captures)
-    # A table has more bytes than rows, so the ids of one this small take less room than a full filter.
-    if n_bytes <= max_words:
-        return scanned.join(F.broadcast(page_ids), "page_id")
-    candidates = possibly_in(scanned, page_ids, ["page_id"], max_words)
-    if n_bytes > max_words * KEYS_PER_WORD * _LEAST_BYTES_PER_CAPTURE and _too_many_unwanted(candidates, page_ids):
-        return candidates.join(page_ids, "page_id", "left_semi")
-    return WantedPages(candidates, page_ids)
+    page_ids, spark, is_stored = page_ids.select("page_id"), page_ids.sparkSession, isinstance(captures, PageStore)
+    max_words = int(spark.conf.get(FILTER_WORDS_SETTING, str(MAX_FILTER_WORDS)))
+    n_bytes = captures.n_captures * _LEAST_BYTES_PER_CAPTURE if is_stored else estimated_bytes(captures)
+
+    def near(ids: DataFrame) -> DataFrame:
+        return captures.pages_near(ids, *kinds) if is_stored else usable_captures(captures, *kinds)
 
+    def passing(ids: DataFrame) -> DataFrame:
+        return possibly_in(near(ids), ids, ["page_id"], max_words)
 
-def candidate_pages(captures: Captures, page_ids: DataFrame, *kinds: str) -> DataFrame:
+    # A table has more bytes than rows, so the ids of one this small take less room than a full filter.
+    if n_bytes <= max_words:
+        return near(page_ids).join(F.broadcast(page_ids), "page_id")
+    max_ids = max_words * KEYS_PER_WORD
+    if n_bytes > max_ids * _LEAST_BYTES_PER_CAPTURE and (spans := Spans.holding(page_ids, "page_id", max_ids)).cuts:
+        if is_stored or spans.readings_of(captures) <= _SHUFFLING_COST:
+            in_order = write_table(page_ids.dropna().orderBy("page_id"), fresh_folder(spark, "page-ids"))
+            return WantedPages([passing(in_order.where(span)).where(span) for span in spans.conditions()], in_order)
+        if _too_many_unwanted(passing(page_ids), page_ids):
+            return passing(page_ids).join(page_ids, "page_id", "left_semi")
+    return WantedPages([passing(page_ids)], page_ids)
+
+
+def candidate_pages(captures: Captures, page_ids: DataFrame, *kinds: str) -> Pages:
     """For a caller that joins on ``page_id`` anyway: the listed pages, each once, and perhaps some more."""
     pages = pages_with_ids(captures, page_ids.distinct(), *kinds)
-    return pages.candidates if isinstance(pages, WantedPages) else pages
+    return pages.candidates[0] if isinstance(pages, WantedPages) and len(pages.candidates) == 1 else pages
 
 
 def current_pages(captures: Captures, *kinds: str) -> Pages:

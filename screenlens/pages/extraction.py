@@ -13,6 +13,7 @@ from screenlens.functions.numbers import parse_range_end, parse_review_count
 from screenlens.functions.text import clean_field_text, trim_space
 from screenlens.functions.urls import absolute_url
 from screenlens.operators.columns import zip_by_position
+from screenlens.operators.spans import in_turn
 from screenlens.pages.captures import Pages, WantedPages
 from screenlens.pages.fields import locate_fields, raw_text, shown_text
 
@@ -26,7 +27,7 @@ _REVIEW_LISTS = {"headlines": "review_title", "bodies": "review_text", "authors"
 def locate(pages: Pages, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The key columns and the named fields of each page, uncleaned."""
     if isinstance(pages, WantedPages):
-        located = locate(pages.candidates, list(dict.fromkeys([*keys, "page_id"])), fields)
+        located = in_turn([locate(span, list(dict.fromkeys([*keys, "page_id"])), fields) for span in pages.candidates])
         return located.join(pages.page_ids, "page_id", "left_semi").select(*keys, *fields)
     return locate_fields(pages.select(*keys, "page_kind", "html"), fields).drop("page_kind")
 
