@@ -11,8 +11,7 @@ from screenlens.operators.columns import fill_missing
 from screenlens.operators.groups import keep_first
 from screenlens.operators.joins import attach, edit_distance_join
 from screenlens.operators.ordering import number_rows
-from screenlens.operators.partitions import estimated_bytes
-from screenlens.sources.bucketed import BucketedTable, buckets_for
+from screenlens.sources.bucketed import LayeredTable
 from screenlens.sources.workspace import checkpoint
 
 MAX_TITLE_EDITS = 2
@@ -28,7 +27,7 @@ class SearchIndex:
     The hits are ranked and shuffled once, when it is written. After that a work list is dealt to the buckets.
     """
 
-    table: BucketedTable
+    table: LayeredTable
 
     @classmethod
     def write(
@@ -36,21 +35,17 @@ class SearchIndex:
     ) -> None:
         """Write the index of these hits and of those behind the index in the ``earlier`` folder, if any.
 
-        A best hit keeps its rank, so it can stand for all the hits that it beat. By default the buckets follow the
-        size of the hits.
+        A best hit keeps its rank, so it can stand for all the hits that it beat, and a few new hits need only a small
+        layer of their own. By default the buckets follow the number of hits.
         """
-        spark, hits, n_bytes = title_index.sparkSession, _hits(title_index), estimated_bytes(title_index)
-        hits = hits.select(*_SEARCH, "hit_rank", "title_url")
-        if earlier:
-            best_so_far = BucketedTable.open(spark, earlier).rows
-            hits, n_bytes = hits.unionByName(best_so_far), n_bytes + estimated_bytes(best_so_far)
-        best = keep_first(hits, _SEARCH, _BEST_HIT)
-        BucketedTable.write(best, _SEARCH, folder, n_buckets or buckets_for(spark, n_bytes))
+        hits = _hits(title_index).select(*_SEARCH, "hit_rank", "title_url")
+        known = cls.open(title_index.sparkSession, earlier).table if earlier else None
+        LayeredTable.write(hits, _SEARCH, _best_of, folder, known, n_buckets)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "SearchIndex":
         """The index that ``write`` left in the folder."""
-        return cls(BucketedTable.open(spark, folder))
+        return cls(LayeredTable.open(spark, folder, _best_of))
 
     @property
     def best_hits(self) -> DataFrame:
@@ -113,7 +108,11 @@ def _hits(title_index: DataFrame) -> DataFrame:
 
 
 def _best_hits(title_index: DataFrame) -> DataFrame:
-    return keep_first(_hits(title_index), _SEARCH, _BEST_HIT).select(*_SEARCH, "title_url")
+    return _best_of(_hits(title_index)).select(*_SEARCH, "title_url")
+
+
+def _best_of(hits: DataFrame) -> DataFrame:
+    return keep_first(hits, _SEARCH, _BEST_HIT)
 
 
 def _plain_form(title: str) -> Column:

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def address_histories(captures: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per ``url``: its ``current`` page or null, its ``last`` attempt, whether it ``was_missing``, and ``attempts``.
+def address_histories(captures: DataFrame) -> DataFrame:
+    """Per ``url``: its ``current`` page or null, its ``last`` attempt, whether it ``was_missing``, and ``attempts``."""
+    return merge_histories(single_attempts(captures))
 
-    ``earlier`` holds the histories of other captures. The result does not depend on which captures came first, so one
-    that arrives late displaces no newer page.
-    """
-    single = captures.selectExpr(
+
+def single_attempts(captures: DataFrame) -> DataFrame:
+    """Each capture as the history of an address that was tried only once."""
+    return captures.selectExpr(
         "url",
         "if(status = 200, struct(fetched_at, page_id, page_kind), NULL) AS current",
         "struct(fetched_at, page_id, status) AS last",
         "status <=> 404 AS was_missing",
         "1L AS attempts",
     )
-    return (single if earlier is None else single.unionByName(earlier)).groupBy("url").agg(
+
+
+def merge_histories(histories: DataFrame) -> DataFrame:
+    """One history per ``url``. Their order does not matter, so a capture that arrives late displaces no newer page."""
+    return histories.groupBy("url").agg(
         *(F.max(name).alias(name) for name in ("current", "last", "was_missing")), F.sum("attempts").alias("attempts")
     )

@@ -8,8 +8,8 @@ from math import isqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlens.pages.history import address_histories
-from screenlens.sources.bucketed import BucketedTable, buckets_for
+from screenlens.pages.history import merge_histories, single_attempts
+from screenlens.sources.bucketed import LayeredTable
 from screenlens.sources.workspace import qualified_path, read_json, write_json
 
 MAX_ID_RANGES = 1 << 14
@@ -17,7 +17,6 @@ MAX_ID_RANGES = 1 << 14
 # Each part of a store has over this many times as many pages as the next.
 _PART_RATIO = 2
 
-_BYTES_PER_HISTORY = 100
 _PAGE_COLUMNS = ["page_id", "url", "html", "fetched_at", "page_kind"]
 _PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING, fetched_at TIMESTAMP, page_kind STRING, id_range BIGINT"
 
@@ -29,7 +28,7 @@ class PageStore:
     The histories alone tell which pages a work list needs, and only the files that may hold those are opened.
     """
 
-    addresses: BucketedTable
+    addresses: LayeredTable
     parts: list["RangedPages"]
     n_captures: int
 
@@ -52,9 +51,8 @@ class PageStore:
         RangedPages.write(pages, folder, max_ranges)
 
         n_captures += base.n_captures if base else 0
-        histories = address_histories(captures, base.addresses.rows if base else None)
-        n_buckets = buckets_for(spark, n_captures * _BYTES_PER_HISTORY)
-        BucketedTable.write(histories, ["url"], f"{folder}/addresses", n_buckets)
+        known = base.addresses if base else None
+        LayeredTable.write(single_attempts(captures), ["url"], merge_histories, f"{folder}/addresses", known)
         builds_on = [posixpath.relpath(part.folder, qualified_path(spark, folder)) for part in shared]
         write_json(spark, f"{folder}/layout.json", {"builds_on": builds_on, "n_captures": n_captures})
 
@@ -64,7 +62,7 @@ class PageStore:
         layout = read_json(spark, f"{folder}/layout.json")
         folders = [*(f"{folder}/{relative}" for relative in layout["builds_on"]), folder]
         parts = [RangedPages.open(spark, qualified_path(spark, part)) for part in folders]
-        return cls(BucketedTable.open(spark, f"{folder}/addresses"), parts, layout["n_captures"])
+        return cls(LayeredTable.open(spark, f"{folder}/addresses", merge_histories), parts, layout["n_captures"])
 
     @property
     def pages(self) -> DataFrame:

@@ -1,8 +1,11 @@
 """Tables that are shuffled once, when they are written. Whoever looks keys up in one moves only those keys."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,14 @@ from screenlens.sources.workspace import qualified_path, read_json, write_json
 # A bucket is read by one task.
 BYTES_PER_BUCKET = 256 << 20
 
+# Each layer of a table has taken in over this many times as many rows as the next.
+_LAYER_RATIO = 2
+
+_BYTES_PER_ROW = 100
+
+# Reduces rows to one per key. It must give the same whether it gets them all at once or some already reduced.
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -48,6 +59,69 @@ class BucketedTable:
         return self.rows.join(distinct.repartition(self.n_buckets, *self.keys), list(self.keys), "left_semi")
 
 
+class Layer(NamedTuple):
+    """The ``table`` in a ``folder``, and how many rows it has taken in."""
+
+    folder: str
+    n_taken: int
+    table: BucketedTable
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table of narrow rows that grows without being written again. A key may have a row in each of a few layers."""
+
+    layers: list[Layer]
+    merge: Merge
+
+    @classmethod
+    def write(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        merge: Merge,
+        folder: str,
+        earlier: "LayeredTable | None" = None,
+        n_buckets: int | None = None,
+    ) -> None:
+        """Write the table of these rows and of the ``earlier`` one, which stays as it is.
+
+        Its large layers are shared, not copied, and its small ones are merged with the new rows. Both the number of
+        layers and the times that a row is ever written thus grow as a logarithm. By default the new layer's buckets
+        follow its size.
+        """
+        spark, n_taken, shared = rows.sparkSession, rows.count(), list(earlier.layers) if earlier else []
+        while shared and shared[-1].n_taken <= _LAYER_RATIO * n_taken:
+            small = shared.pop()
+            rows, n_taken = rows.unionByName(small.table.rows), n_taken + small.n_taken
+        BucketedTable.write(merge(rows), keys, folder, n_buckets or buckets_for(spark, n_taken * _BYTES_PER_ROW))
+        sizes = {posixpath.relpath(layer.folder, qualified_path(spark, folder)): layer.n_taken for layer in shared}
+        write_json(spark, f"{folder}/layers.json", sizes | {".": n_taken})
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, merge: Merge) -> "LayeredTable":
+        """The table that ``write`` left in the folder."""
+        listed = read_json(spark, f"{folder}/layers.json")
+        sizes = {qualified_path(spark, f"{folder}/{relative}"): n_taken for relative, n_taken in listed.items()}
+        return cls([Layer(place, n_taken, BucketedTable.open(spark, place)) for place, n_taken in sizes.items()], merge)
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row for every key."""
+        return self._merged([layer.table.rows for layer in self.layers])
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """One row for each wanted key that the table has. Only those keys and the rows found for them are shuffled."""
+        return self._merged([layer.table.rows_for(wanted) for layer in self.layers])
+
+    def _merged(self, by_layer: list[DataFrame]) -> DataFrame:
+        if len(by_layer) == 1:
+            return by_layer[0]
+        # Spark 4.1 takes a union of equally bucketed scans for bucketed too, yet reads them one after the other.
+        # Without a shuffle that it cannot leave out, a key's rows would never meet.
+        return self.merge(reduce(DataFrame.unionByName, by_layer).hint("rebalance", *self.layers[0].table.keys))
+
+
 def buckets_for(spark: SparkSession, n_bytes: int) -> int:
     """How many buckets suit a table of at most that size. Every core gets one at least."""
     wanted = max(n_bytes // BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism)

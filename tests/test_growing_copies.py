@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from screenlens.collection.search import SearchIndex, resolve_titles
 from screenlens.pages.captures import attach_current_ids, attach_pages, candidate_pages, current_page_ids, fetch_history
 from screenlens.pages.store import PageStore
 from screenlens.plans import prepared
@@ -49,7 +50,7 @@ def test_copies_that_grew_in_any_order_give_the_same_results(spark, built, tmp_p
             deliver(data, name, f"day [{day}]", rows)
             read(spark, str(data), copies)
     store, plain = read_captures(spark, str(data), copies), read_table(spark, built.folder, "captured_pages")
-    assert len(store.parts) == 2
+    assert len(store.parts) == len(store.addresses.layers) == 2
     assert_same_rows(current_page_ids(store), rows_of(current_page_ids(plain)))
     for job, sql in [
         (prepared.store_pages, STORED_PAGES_SQL),
@@ -102,6 +103,26 @@ def test_parts_stay_few_and_earlier_stores_stay_whole(spark, tmp_path):
     assert scanned(found, "numFiles", "html") == 2 and sorted(row.page_id for row in found.collect()) == [3, 1023]
 
 
+def test_a_few_new_hits_are_written_alone_and_compete_with_the_stored_ones(spark, tmp_path, settings):
+    def ranked(first, end, rank):
+        columns = ["string(id) AS title", "'Cy' AS person", f"{rank} AS hit_rank", f"'rank {rank}' AS title_url"]
+        return spark.range(first, end).selectExpr(*columns)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    days = [ranked(0, 20_000, 5), ranked(0, 10, 1), ranked(5, 15, 9), ranked(19_999, 20_002, 3)]
+    for day, rows in enumerate(days):
+        SearchIndex.write(rows, f"{tmp_path}/{day}", f"{tmp_path}/{day - 1}" if day else None)
+    indexes = [SearchIndex.open(spark, f"{tmp_path}/{day}") for day in range(len(days))]
+    sizes = [[layer.table.rows.count() for layer in index.table.layers] for index in indexes]
+    assert sizes == [[20_000], [20_000, 10], [20_000, 15], [20_000, 15, 3]]
+    assert [len(rows_of(index.best_hits)) for index in indexes] == [20_000, 20_000, 20_000, 20_002]
+
+    best = {"7": "rank 1", "12": "rank 5", "19999": "rank 3", "20001": "rank 3", "unknown": None}
+    worklist = spark.createDataFrame([(title, "Cy") for title in best], "title STRING, lead_name STRING")
+    resolved = resolve_titles(worklist, indexes[-1], "left").select("title", "title_url")
+    assert shuffled_rows(resolved) < 50 and sorted(map(tuple, resolved.collect())) == sorted(best.items())
+
+
 def test_a_work_list_shuffles_only_its_own_addresses(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     PageStore.write(captures := title_pages(spark, 0, 20_000), str(tmp_path), max_ranges=2)
