@@ -24,7 +24,11 @@ from screenlens.llm.ragged import bounds_of, even_cuts
 from screenlens.llm.records import map_records
 from screenlens.llm.tokenizing import TokenizerFile
 from screenlens.operators.groups import heavy_groups
+from screenlens.operators.joins import attach
 from screenlens.operators.membership import possibly_in, surely_not_in
+from screenlens.operators.ordering import number_rows
+from screenlens.sources.tables import write_table
+from screenlens.sources.workspace import fresh_folder
 
 SEGMENT = ["conv_id", "block", "part"]
 
@@ -50,7 +54,7 @@ class TreeLimits:
     conversations or more have in common is shared among tasks by their later turns, each with trees of its own.
 
     An endless conversation is cut between turns into segments, each of which starts a new context: a ``block`` for
-    every ``turns_per_block`` turn numbers, which go to different tasks, and a ``part`` of it for every ``part_bytes``.
+    every ``turns_per_block`` turns, which go to different tasks, and a ``part`` of it for every ``part_bytes``.
     """
 
     max_tokens: int = 1 << 16
@@ -72,15 +76,15 @@ def build_chat_trees(
     that attend to it. ``loss_mask`` marks the texts of the learned roles; weighting each node's loss by its
     ``n_conversations`` gives that of the unmerged conversations. ``members`` says at which node each one ends.
 
-    Rows are ordered by ``turn`` with nulls first, and ties by role and text. Each repeated row is a turn of its own. A
-    null role or text is empty, rows without an id form one conversation, and other columns are ignored. Texts are never
-    cut, and no rows give no trees.
+    Rows are ordered by ``turn`` with nulls first, and ties by role and text. Only that order counts, so the numbers may
+    be times. Each repeated row is a turn of its own. A null role or text is empty, rows without an id form one
+    conversation, and other columns are ignored. Texts are never cut, and no rows give no trees.
     """
     turns = conversations.select(
         *(F.col(name).cast("long") for name in ("conv_id", "turn")),
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
-    segments = _segments(turns, limits)
+    segments = _segments(_in_blocks(turns, limits.turns_per_block), limits.part_bytes)
     roots = turns.select(F.xxhash64("role", "text").alias("root"))
 
     # A conversation whose first turn occurs nowhere else is a tree by itself, and needs no second shuffle.
@@ -97,16 +101,31 @@ def build_chat_trees(
     return map_records(in_order.drop("root", "path"), grow, TREE_SCHEMA)
 
 
-def _segments(turns: DataFrame, limits: TreeLimits) -> DataFrame:
+def _in_blocks(turns: DataFrame, turns_per_block: int) -> DataFrame:
+    """Add each turn's ``block``, from its place in its conversation.
+
+    A count on the ids alone finds the conversations of several blocks. Only their turns are numbered, by a range sort
+    in which even equal rows are shared among tasks.
+    """
+    sizes = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_block)
+    endless = write_table(sizes.select("conv_id"), fresh_folder(turns.sparkSession, "endless-conversations"))
+    in_one_block = turns.withColumn("block", F.lit(0).cast("long"))
+    if endless.isEmpty():
+        return in_one_block
+    their_turns = attach(turns.withColumn("lane", F.spark_partition_id()), endless, ["conv_id"], "left_semi")
+    placed = number_rows(their_turns, ["conv_id", "turn", "role", "text", "lane"], "place")
+    firsts = placed.groupBy("conv_id").agg(F.min("place").alias("first_place"))
+    block = f"(place - first_place) DIV {turns_per_block} AS block"
+    cut = attach(placed, firsts, ["conv_id"]).selectExpr(*turns.columns, block)
+    return attach(in_one_block, endless, ["conv_id"], "left_anti").unionByName(cut)
+
+
+def _segments(turns: DataFrame, part_bytes: int) -> DataFrame:
     """Each segment's ``turns`` in order, their ``n_bytes``, their hashes as ``path``, and the first as ``root``."""
-    sized = turns.selectExpr(
-        "*",
-        f"greatest(turn, 0) DIV {limits.turns_per_block} AS block",
-        f"octet_length(role) + octet_length(text) + {_MARKER_BYTES}L AS n_bytes",
-    )
+    sized = turns.selectExpr("*", f"octet_length(role) + octet_length(text) + {_MARKER_BYTES}L AS n_bytes")
     earlier = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     bytes_before = F.sum("n_bytes").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_bytes")
-    cut = sized.withColumn("part", F.floor(bytes_before / limits.part_bytes))
+    cut = sized.withColumn("part", F.floor(bytes_before / part_bytes))
     gathered = cut.groupBy(*SEGMENT).agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"), F.sum("n_bytes").alias("n_bytes")
     )

@@ -126,6 +126,24 @@ def test_a_common_first_turn_and_an_endless_conversation_are_shared_among_tasks(
     assert sum(by_task) == 9000 and max(by_task) < 1500
 
 
+def test_only_the_order_of_the_turn_numbers_counts(spark):
+    def trees_of(rows):
+        return sorted(rows_of(build_chat_trees(as_conversations(spark, rows), CHAT_TOKENIZER)), key=str)
+
+    timed = [(conv_id, 1_700_000_000_000 + 90_000 * turn, *said) for conv_id, turn, *said in branching_rows()]
+    assert trees_of(timed) == trees_of(branching_rows())
+
+
+@pytest.mark.parametrize(("conv_id", "turn", "n_texts"), [(None, None, 3000), (4, 7, 1)], ids=["nulls", "repeats"])
+def test_an_endless_conversation_is_cut_though_its_turns_tie(spark, tmp_path, conv_id, turn, n_texts):
+    rows = [(conv_id, turn, "assistant", str(number % n_texts)) for number in range(3000)] + [(5, 9000, "user", "hi")]
+    trees = build_chat_trees(as_conversations(spark, rows), CHAT_TOKENIZER, limits=TreeLimits(turns_per_block=50))
+    trees = write_table(trees, str(tmp_path))
+    segments = {tuple(member[:3]) for member in trees.selectExpr("inline(members)").collect()}
+    assert segments == {(5, 0, 0), *((conv_id, block, 0) for block in range(60))}
+    assert_same_rows(conversation_digests(trees, CHAT_TOKENIZER), plain_digests(rows))
+
+
 def test_no_rows_give_no_trees(spark):
     assert conversation_digests(build_chat_trees(as_conversations(spark, []), CHAT_TOKENIZER), CHAT_TOKENIZER).isEmpty()
 
