@@ -12,12 +12,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from screenlens.llm.ragged import bounds_of, equal_runs, owners_of, ranges
+from screenlens.llm.ragged import bounds_of, equal_runs, even_cuts, owners_of, ranges
 from screenlens.llm.words import chain
 
 # A subsequence found in a word is one 32-bit key: the word's number, the subsequence's hash and the gaps it skips.
 _WORD_BITS, _FEATURE_BITS, _GAP_BITS = 10, 20, 2
 
+# Spellings of one word share most features with one another, so 1,024 of them can match landmarks millions of times.
+_MATCHES_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -69,11 +72,16 @@ class Landmarks:
             starts = feature_bounds[features]
             sizes = feature_bounds[features + 1] - starts
             shared = np.flatnonzero(sizes)
-            entries, sizes = ranges(starts[shared], sizes[shared]), sizes[shared]
-            cells = np.repeat(owners[shared] * len(self.words), sizes) + holders[entries]
-            products = np.repeat(weights[shared], sizes) * held_weights[entries]
-            sums = np.bincount(cells, products, len(chunk) * len(self.words))
-            yield sums.reshape(len(chunk), -1) ** self.kernel.degree
+            by_word = np.searchsorted(owners[shared], np.arange(len(chunk) + 1))
+            sums = np.empty((len(chunk), len(self.words)))
+            for low, high in even_cuts(bounds_of(sizes[shared])[by_word], _MATCHES_AT_ONCE):
+                some = shared[by_word[low] : by_word[high]]
+                entries = ranges(starts[some], sizes[some])
+                cells = np.repeat((owners[some] - low) * len(self.words), sizes[some]) + holders[entries]
+                products = np.repeat(weights[some], sizes[some]) * held_weights[entries]
+                sums[low:high] = np.bincount(cells, products, (high - low) * len(self.words)).reshape(high - low, -1)
+            sums **= self.kernel.degree
+            yield sums
 
     def whitening(self) -> np.ndarray:
         """Turns similarities into coordinates whose dot products approximate the kernel."""

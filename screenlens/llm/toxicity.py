@@ -6,6 +6,7 @@ once per distinct word. It also reads the windows across spaces that could hide
 from the margins of all its sentences.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
 from string import ascii_lowercase
@@ -21,7 +22,7 @@ from screenlens.llm.ragged import bounds_of, equal_runs, owners_of, ranges, sums
 from screenlens.llm.string_kernel import Landmarks, SubsequenceKernel, marked_characters
 from screenlens.llm.word_windows import windows_near
 from screenlens.llm.words import WordMemo, Words, replace_in_mixed_words, window_hashes, window_starts
-from screenlens.llm.worker_memory import kept_between_tasks
+from screenlens.llm.worker_memory import kept_between_tasks, release_freed_memory
 
 # Longer words and sentences are cut into pieces of this size, all of which are scored.
 _WORD_CHARS = 48
@@ -42,9 +43,12 @@ _PASSAGE_WORDS = 200
 FIT_SENTENCES = 4000
 
 _FIT_PASSES = 3
-_POINTS_AT_ONCE = 3000
 _N_FIGURES = 2
 
+# Training works on this many sentences, and on one of this many shares of the fragments, at a time. All are used.
+_POINTS_AT_ONCE = 1000
+_FRAGMENT_SHARES = 8
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -146,7 +150,9 @@ def train_toxicity_model(
     to half as many of the hardest clean sentences, and of the hardest clean words. Raise it along with ``max_rows``.
     """
     sample = draw_sample(docs, labels, max_rows, max_bytes, max_text_share)
-    return fit_toxicity_model(sample, n_landmarks, kernel, fit_sentences)
+    model = fit_toxicity_model(sample, n_landmarks, kernel, fit_sentences)
+    release_freed_memory()
+    return model
 
 
 def fit_toxicity_model(
@@ -154,6 +160,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """``train_toxicity_model`` for a sample that has been drawn already."""
     sentences = Sentences.split(sample.texts)
+    release_freed_memory()
     in_toxic_text = sample.labels[owners_of(sentences.by_text())] == 1
     is_suspect = _suspect_words(sentences.words, sample.labels)
     toxic = np.flatnonzero(in_toxic_text & (sentences.sums(is_suspect.astype(int)) > 0))
@@ -209,12 +216,11 @@ def _fit_machine(
     places, windows = windows_near(sentences.words, suspects.to_pylist())
     by_chance = windows.filter(np.isin(owners_of(sentences.bounds)[places], clean)).unique()[:fit_sentences]
     for _ in range(_FIT_PASSES):
+        release_freed_memory()
         landmarks = Landmarks(kernel, (*vocabulary.take(chosen).to_pylist(), *misspelled))
         whitening, harmless = landmarks.whitening(), pa.concat_arrays([vocabulary.take(lookalikes), by_chance])
-        weights, bias = _maximum_margin(
-            _points(sentences, positives, disguised, landmarks, whitening),
-            _points(sentences, negatives, harmless, landmarks, whitening),
-        )
+        sides = (positives, disguised), (negatives, harmless)
+        weights, bias = _maximum_margin(_signed_points(sentences, *sides, landmarks, whitening))
         machine = SentenceMachine(landmarks, tuple(whitening @ weights), bias)
         machine = replace(machine, insults=tuple(suspects.filter(machine.pulls(suspects) + bias > 0).to_pylist()))
 
@@ -239,11 +245,8 @@ def _disguised(vocabulary: pa.Array, counts: np.ndarray, n: int, random: np.rand
     return pa.array([with_letter(word) if number % 3 else word for number, word in enumerate(words)])
 
 
-def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
+def _maximum_margin(signed: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
-    signed = np.ones((len(toxic) + len(clean), toxic.shape[1] + 1), np.float32)
-    signed[: len(toxic), :-1], signed[len(toxic) :, :-1] = toxic, clean
-    signed[len(toxic) :] *= -1
     solution = np.zeros(signed.shape[1])
     step = np.ones_like(solution)
 
@@ -253,19 +256,38 @@ def _maximum_margin(toxic: np.ndarray, clean: np.ndarray, cost: float = 10.0) ->
     def loss(candidate: np.ndarray) -> float:
         return candidate @ candidate + cost * np.sum(shortfalls(candidate) ** 2)
 
+    def optimum(is_support: np.ndarray) -> np.ndarray:
+        support = signed if is_support.all() else signed[is_support]
+        return np.linalg.solve(support.T @ support + np.eye(len(solution)) / cost, support.sum(axis=0))
+
     while np.abs(step).max() > 1e-3:
-        support = signed[shortfalls(solution) > 0]
-        step = np.linalg.solve(support.T @ support + np.eye(len(solution)) / cost, support.sum(axis=0)) - solution
+        step = optimum(shortfalls(solution) > 0) - solution
         while loss(solution + step) > loss(solution):
             step /= 2
         solution += step
     return solution[:-1], float(solution[-1])
 
 
-def _points(
-    sentences: Sentences, rows: np.ndarray, lone_words: pa.Array, landmarks: Landmarks, whitening: np.ndarray
+def _signed_points(
+    sentences: Sentences,
+    toxic: tuple[np.ndarray, pa.Array],
+    clean: tuple[np.ndarray, pa.Array],
+    landmarks: Landmarks,
+    whitening: np.ndarray,
 ) -> np.ndarray:
-    """The Nyström coordinates of the chosen sentences, and then of some words that stand as sentences of their own."""
+    """The Nyström coordinates of each side's sentences and lone words, and a 1 for the bias; clean rows are negated."""
+    n_toxic, n_clean = (len(rows) + len(lone_words) for rows, lone_words in (toxic, clean))
+    signed = np.empty((n_toxic + n_clean, whitening.shape[1] + 1), np.float32)
+    for side, points in ((toxic, signed[:n_toxic, :-1]), (clean, signed[n_toxic:, :-1])):
+        np.matmul(_kernel_rows(sentences, *side, landmarks), whitening.astype(np.float32), out=points)
+    signed[:, -1] = 1
+    signed[n_toxic:] *= -1
+    release_freed_memory()
+    return signed
+
+
+def _kernel_rows(sentences: Sentences, rows: np.ndarray, lone_words: pa.Array, landmarks: Landmarks) -> np.ndarray:
+    """The kernel with each landmark of the chosen sentences, and then of words that stand as sentences of their own."""
 
     def similarities(words: pa.Array) -> np.ndarray:
         by_word = chain.from_iterable(landmarks.similarities(words))
@@ -280,8 +302,13 @@ def _points(
             sums[sizes > place] += of_words[codes[starts[sizes > place] + place]]
         return sums
 
-    parts = [of_sentences(rows[first : first + _POINTS_AT_ONCE]) for first in range(0, len(rows), _POINTS_AT_ONCE)]
-    return np.concatenate([*parts, similarities(lone_words)]) @ whitening.astype(np.float32)
+    found = np.empty((len(rows) + len(lone_words), len(landmarks.words)), np.float32)
+    for first in range(0, len(rows), _POINTS_AT_ONCE):
+        some = rows[first : first + _POINTS_AT_ONCE]
+        found[first : first + len(some)] = of_sentences(some)
+    found[len(rows) :] = similarities(lone_words)
+    release_freed_memory()
+    return found
 
 
 def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
@@ -292,16 +319,9 @@ def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
     gains, in_toxic_text = np.zeros(len(words.vocabulary)), np.repeat(labels == 1, np.diff(words.bounds))
     if in_toxic_text.all() or not in_toxic_text.any():
         return gains > 0
-    settings = window_hashes(np.pad(words.hashes(), (2, 1)), 4)
-    per_word = [
-        np.bincount(words.codes[side][np.unique(settings[side], return_index=True)[1]], minlength=len(gains))
-        for side in (in_toxic_text, ~in_toxic_text)
-    ]
+    per_word = _distinct_settings(words, in_toxic_text, ~in_toxic_text)
     share = per_word[0].sum() / (per_word[0].sum() + per_word[1].sum())
-    characters, bounds = marked_characters(words.vocabulary)
-    for width in _FRAGMENT_CHARS:
-        starts, by_word = window_starts(bounds, width)
-        holders, fragments = owners_of(by_word), np.unique_inverse(window_hashes(characters, width)[starts])[1]
+    for holders, fragments in _fragments(words.vocabulary):
         toxic, clean = (np.bincount(fragments, counts[holders]) + 1e-9 for counts in per_word)
         lift, drop = toxic / (toxic + clean) / share, clean / (toxic + clean) / (1 - share)
         gain = (toxic * np.log(lift) + clean * np.log(drop)) * (lift >= _MIN_ODDS_RATIO * drop)
@@ -309,6 +329,26 @@ def _suspect_words(words: Words, labels: np.ndarray) -> np.ndarray:
     return gains > min(_MIN_GAIN, gains.max() / 2)
 
 
+def _distinct_settings(words: Words, *sides: np.ndarray) -> list[np.ndarray]:
+    """For each mask over the words, among how many different sets of neighbours each vocabulary entry stands there."""
+    settings = window_hashes(np.pad(words.hashes(), (2, 1)), 4)
+    return [
+        np.bincount(words.codes[side][np.unique(settings[side], return_index=True)[1]], minlength=len(words.vocabulary))
+        for side in sides
+    ]
+
+
+def _fragments(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In shares, each fragment's word and its number within the share. Equal fragments lie in the same share."""
+    characters, bounds = marked_characters(vocabulary)
+    for width in _FRAGMENT_CHARS:
+        starts, by_word = window_starts(bounds, width)
+        hashes = window_hashes(characters, width)[starts]
+        for share in range(_FRAGMENT_SHARES):
+            places = np.flatnonzero(hashes % _FRAGMENT_SHARES == share)
+            yield np.searchsorted(by_word, places, side="right") - 1, np.unique_inverse(hashes[places])[1]
+
+
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
     """Per text, how far its sentences reach towards the toxic side, against its length and the root of its length.
 

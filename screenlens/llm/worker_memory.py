@@ -1,5 +1,7 @@
 """Python workers outlive their tasks. These helpers keep one job's leftovers from adding to the next one's peak."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Hashable
 from functools import lru_cache
 from typing import TypeVar
@@ -18,4 +20,11 @@ def kept_between_tasks(build: Callable[..., _State], *arguments: Hashable) -> _S
 def release_freed_memory() -> None:
     """Hand back what Arrow's allocator and the C library's hold in reserve. Neither can use the other's reserve."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    _heap_trimmer()(0)
+
+
+@lru_cache(maxsize=1)
+def _heap_trimmer() -> Callable[[int], object]:
+    """``malloc_trim`` where the C library has it. Releasing Arrow's system pool leaves freed numpy arrays resident."""
+    library = ctypes.CDLL(None) if sys.platform == "linux" else None
+    return getattr(library, "malloc_trim", lambda padding: None)

@@ -1,10 +1,33 @@
-"""What a Python worker keeps from one task to the next."""
+"""What a Python process keeps from one step to the next. The insult here is made up for the test."""
 
+import subprocess
+import sys
+import tracemalloc
 import weakref
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
+from screenlens.llm.labelled import Sample
+from screenlens.llm.string_kernel import SubsequenceKernel
+from screenlens.llm.toxicity import fit_toxicity_model
 from screenlens.llm.worker_memory import kept_between_tasks
+from tests.llm.documents import prose
+
+# The last array stays and so pins the top of the heap, as a trained model does.
+FREEING = """
+import numpy as np
+from screenlens.llm.worker_memory import release_freed_memory
+
+def resident():
+    return int(open("/proc/self/status").read().split("RssAnon:")[1].split()[0]) >> 10
+
+before = resident()
+last = [np.ones(8192) for _ in range(1600)][-1]
+release_freed_memory()
+print(resident() - before)
+"""
 
 
 def test_state_is_reused_until_another_operator_needs_the_room():
@@ -12,3 +35,22 @@ def test_state_is_reused_until_another_operator_needs_the_room():
     assert kept_between_tasks(np.zeros, 8) is state()
     assert kept_between_tasks(np.ones, 8).sum() == 8
     assert state() is None
+
+
+def test_a_hundred_megabytes_of_freed_arrays_go_back_to_the_system():
+    kept_megabytes = subprocess.check_output([sys.executable, "-c", FREEING], cwd=Path(__file__).parents[2])
+    assert int(kept_megabytes) < 20
+
+
+def test_toxicity_training_stays_small_when_all_landmarks_spell_one_insult():
+    labels = np.arange(240) % 2
+    texts = [prose(400, seed).replace(".", " blockhead." if toxic else ".") for seed, toxic in enumerate(labels)]
+    sample = Sample(pa.array(texts), labels, np.ones(len(labels)))
+    tracemalloc.start()
+    try:
+        model = fit_toxicity_model(sample, 512, SubsequenceKernel())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ((model.scores(sample.texts) >= 0.5) == labels).all()
+    assert peak < 150 << 20
