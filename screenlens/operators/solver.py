@@ -1,32 +1,47 @@
 """Sparse linear systems whose unknowns influence one another through shared hubs, such as people through works."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlens.operators.joins import attach
+from screenlens.sources.bucketed import BucketedTable, buckets_for
 from screenlens.sources.workspace import Scratch, checkpoint
 
+# About what a link can cost in the hash tables of the task that reads its bucket.
+_BYTES_PER_LINK = 100
+
+# A node or hub with more links than one such part of a bucket holds is spread over several buckets.
+_PARTS_PER_BUCKET = 16
+
 
 def solve_two_sided(nodes: DataFrame, links: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Add ``solution`` to the nodes: the x for which ``diagonal * x - received(x) = target`` at every node.
 
     Each hub gathers ``weight * x`` over its links, multiplies the sum by its ``hub_factor`` and sends it back
     along the same links, again times ``weight``; ``received`` is what arrives at a node. Nodes are never paired,
-    so a pass costs two joins and two aggregates over the links, however large a hub is.
+    however large a hub is. The links are put in buckets once for each direction, so a pass neither shuffles nor sorts
+    them: only the values and each bucket's sums travel.
 
-    ``nodes`` has ``node``, ``diagonal``, ``target`` and ``allowed``; ``links`` has ``node``, ``hub``, ``weight``
-    and ``hub_factor``. The system must be positive definite. It is solved by conjugate gradients, scaled by the
-    diagonal, until no node's residual exceeds what it is ``allowed``.
+    ``nodes`` has one row per ``node``, with ``diagonal``, ``target`` and ``allowed``; ``links`` has ``node``, ``hub``,
+    ``weight`` and ``hub_factor``. The system must be positive definite. It is solved by conjugate gradients, scaled by
+    the diagonal, until no node's residual exceeds what it is ``allowed``.
     """
-    with Scratch(nodes.sparkSession) as scratch:
-        links = scratch.save(links.select("node", "hub", "weight", "hub_factor"))
-        state = scratch.save(
-            nodes.selectExpr("*", "0D AS solution", "target AS residual", "target / diagonal AS direction")
+    with Scratch(nodes.sparkSession) as scratch, ExitStack() as tables:
+        links, n_links = scratch.save_counted(links.select("node", "hub", "weight", "hub_factor"))
+        to_hubs = tables.enter_context(_flow(links, n_links, "node", "hub", "weight * hub_factor"))
+        to_nodes = tables.enter_context(_flow(links, n_links, "hub", "node", "weight"))
+        nodes = scratch.save(nodes)
+        state = nodes.selectExpr(
+            "node", "diagonal", "allowed", "0D AS solution", "target AS residual", "target / diagonal AS direction"
         )
         for _ in range(max_iterations):
             if state.where("abs(residual) > allowed").isEmpty():
-                return checkpoint(state.select(*nodes.columns, "solution"))
-            probed = state.join(_received(links, state.select("node", "direction")), "node", "left")
+                return checkpoint(attach(nodes, state.select("node", "solution"), ["node"]))
+            received = to_nodes(to_hubs(state.selectExpr("node", "direction AS value")))
+            probed = state.join(received.withColumnRenamed("value", "received"), "node", "left")
             saved, sums = scratch.save_measured(
                 probed.selectExpr("* EXCEPT (received)", "diagonal * direction - ifnull(received, 0) AS effect"),
                 size=F.expr("sum(residual * residual / diagonal)"),
@@ -38,10 +53,30 @@ def solve_two_sided(nodes: DataFrame, links: DataFrame, max_iterations: int = 10
     raise ArithmeticError(f"The system did not settle within {max_iterations} iterations.")
 
 
-def _received(links: DataFrame, directions: DataFrame) -> DataFrame:
-    gathered = attach(links, directions, ["node"]).groupBy("hub")
-    hubs = gathered.agg(F.expr("sum(weight * direction * hub_factor) AS sent"))
-    return attach(links, hubs, ["hub"]).groupBy("node").agg(F.expr("sum(weight * sent) AS received"))
+@contextmanager
+def _flow(
+    links: DataFrame, n_links: int, sender: str, receiver: str, factor: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from each sender's ``value`` to each receiver's: the sum of ``factor * value`` over its links."""
+    n_buckets = buckets_for(links.sparkSession, n_links * _BYTES_PER_LINK)
+    part_size = n_links // (n_buckets * _PARTS_PER_BUCKET) + 1
+    sizes = links.groupBy(sender).agg(F.expr(f"int(ceil(count(*) / {part_size})) AS n_parts"))
+    # There are fewer of these senders than parts in all buckets, so they can always be broadcast.
+    heavy = F.broadcast(checkpoint(sizes.where("n_parts > 1")))
+
+    def in_parts(rows: DataFrame, part: str, *columns: str) -> DataFrame:
+        parts = attach(rows, heavy, [sender], "left").fillna({"n_parts": 1}).selectExpr("*", f"{part} AS part")
+        # Inside a struct, null equals null without a comparison that would hide the buckets from the join.
+        return parts.selectExpr(f"struct({sender}, part) AS key", *columns)
+
+    placed = in_parts(links, f"pmod(hash({receiver}), n_parts)", receiver, f"{factor} AS factor")
+    with BucketedTable.temporary(placed, ["key"], n_buckets) as table:
+
+        def send(values: DataFrame) -> DataFrame:
+            offered = in_parts(values, "explode(sequence(0, n_parts - 1))", "value").hint("shuffle_hash")
+            return table.rows.join(offered, "key").groupBy(receiver).agg(F.expr("sum(factor * value) AS value"))
+
+        yield send
 
 
 def _advance(state: DataFrame, sums: dict) -> DataFrame:
