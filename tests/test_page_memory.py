@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from screenlens.collection.people import people_directory
+from screenlens.collection.profiles import ProfileRun
 from screenlens.pages.extraction import extract_listing_names
 from screenlens.pages.fields import locate_fields, text
 from screenlens.session import BATCH_BYTES_SETTING, changed_settings, small_batches
@@ -59,3 +60,10 @@ def test_listings_reach_python_in_small_batches(spark, tmp_path, batch_bytes):
 def test_a_batch_size_that_the_session_chose_holds(spark):
     with changed_settings(spark, {BATCH_BYTES_SETTING: "12345"}), small_batches(spark):
         assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
+
+
+def test_profiles_reach_python_in_small_batches(spark, tmp_path, batch_bytes):
+    captures = long_captures(spark, tmp_path, "profile", "<h1 class='celebrity-bio__h1'>Al Bo</h1>")
+    run = ProfileRun(spark.range(N_PAGES).selectExpr("id AS seq", "'p' || id AS slug"), captures, "site/")
+    assert [row.reason for row in run.rejected_people().collect()] == ["no_picture"] * N_PAGES
+    assert max(batch_bytes("in")) < 3 << 20
