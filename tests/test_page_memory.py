@@ -8,6 +8,7 @@ from screenlens.collection.people import people_directory
 from screenlens.collection.profiles import ProfileRun
 from screenlens.pages.extraction import extract_listing_names
 from screenlens.pages.fields import locate_fields, text
+from screenlens.plans.streams import ingest_incremental
 from screenlens.session import BATCH_BYTES_SETTING, changed_settings, small_batches
 from screenlens.sources.tables import SCHEMAS, write_table
 
@@ -67,3 +68,15 @@ def test_profiles_reach_python_in_small_batches(spark, tmp_path, batch_bytes):
     run = ProfileRun(spark.range(N_PAGES).selectExpr("id AS seq", "'p' || id AS slug"), captures, "site/")
     assert [row.reason for row in run.rejected_people().collect()] == ["no_picture"] * N_PAGES
     assert max(batch_bytes("in")) < 3 << 20
+
+
+def test_arriving_reviews_reach_python_in_small_batches(spark, tmp_path, batch_bytes):
+    html = (
+        "<div class='parent'><h3><a>Orbit</a></h3></div><a class='title'>Fine</a><div class='content'>Good.</div>"
+        "<span class='display-name-link'><a>al</a></span><span class='review-date'>1 May 2020</span>"
+    )
+    long_captures(spark, tmp_path, "reviews", html)
+    reviews = ingest_incremental(spark, str(tmp_path), str(tmp_path / "ingested"))
+    assert sorted(reviews.select("page_id", "review_text").collect()) == [(n, "Good.") for n in range(N_PAGES)]
+    assert max(batch_bytes("in")) < 3 << 20
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
