@@ -3,6 +3,10 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``documents``, ``labels`` and ``benchmark`` tables.
 All but the last return the columns that they were given, extra ones included. In every stage a null text counts as
 empty, long texts are read whole and no rows give no rows.
+
+Every stage sends its texts to Python in small batches. A large batch is held several times outside an executor's heap,
+and part of that memory stays with the executor afterwards. The batch size only holds for work that runs before the
+stage returns, so no stage leaves a Python step to its caller.
 """
 
 from dataclasses import replace
@@ -19,6 +23,7 @@ from screenlens.llm.packing import pack_documents
 from screenlens.llm.secret_scan import redact_secrets
 from screenlens.llm.selection import one_of_each, without_documents
 from screenlens.llm.toxicity import score_toxicity, train_toxicity_model
+from screenlens.session import small_batches
 from screenlens.sources.tables import write_table
 from screenlens.sources.workspace import fresh_folder
 
@@ -31,7 +36,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Empty texts stay, and rows that share an id go together."""
     labels = training_labels(read_corpus_table(spark, sf_dir, "labels"), "toxic")
     model = train_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), labels)
-    return without_documents(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
+    with small_batches(spark):
+        return without_documents(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,17 +45,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of several rows with one id, that with the least text stays.
     """
-    return one_of_each(docs, find_near_duplicates(docs))
+    with small_batches(spark):
+        return one_of_each(docs, find_near_duplicates(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Empty texts stay, and rows that share an id go together."""
-    return without_documents(docs, find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    with small_batches(spark):
+        return without_documents(docs, find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, repeated ones too, with a mask in place of each secret and ``n_chars`` brought up to date."""
-    return redact_secrets(docs)
+    with small_batches(spark):
+        return write_table(redact_secrets(docs), fresh_folder(spark, "masked"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +66,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each repeated row is packed as a document of its own.
     """
-    return pack_documents(docs, _LEAN_TOKENIZER, slice_bytes=_PACKING_SLICE_BYTES)
+    with small_batches(spark):
+        return pack_documents(docs, _LEAN_TOKENIZER, slice_bytes=_PACKING_SLICE_BYTES)
 
 
 STAGES = [

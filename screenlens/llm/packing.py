@@ -123,12 +123,16 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add ``rank``, which counts the pieces of each length from 0 without gaps."""
+    """Add ``rank``, which counts the pieces of each length from 0 without gaps.
+
+    The lane leads the sort, so that short and long pieces leave it mixed. Parquet sizes a page by the rows that it has
+    seen; after a run of short ones it puts thousands of long ones in one page, and its compressor keeps that buffer.
+    """
     in_lanes = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_N_LANES)))
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lanes = in_lanes.groupBy("length", "lane").count().withColumn("before", through_lane - F.col("count"))
-    within_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start", "ids_crc32"))
-    return in_lanes.join(lanes, ["length", "lane"]).withColumn("rank", F.col("before") + within_lane - 1)
+    within_lane = F.row_number().over(Window.partitionBy("lane", "length").orderBy("doc_id", "start", "ids_crc32"))
+    return in_lanes.join(lanes, ["lane", "length"]).withColumn("rank", F.col("before") + within_lane - 1)
 
 
 def _cut_into_pieces(batch: pa.RecordBatch, tokenizer: TokenizerFile, max_length: int) -> list:

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from screenlens.llm.selection import one_of_each
+from screenlens.session import BATCH_BYTES_SETTING
 from tests.llm.documents import as_benchmark, as_docs, as_labels, odd_rows, prose
 from tests.support.compare import rows_of
 
@@ -43,6 +45,26 @@ def test_each_stage_takes_out_what_it_should_and_leaves_the_rest(spark, folder,
     assert Counter(row["doc_id"] for row in pieces if row["start"] == 0) == ids
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_large_partition_reaches_python_in_small_batches(spark, folder, tmp_path, batch_bytes, name):
+    rows = [(number, f"{prose(200, number)} " * 80) for number in range(70)]
+    in_one_task = as_docs(spark, rows).repartition(spark.sparkContext.defaultParallelism, "source")
+    dict(corpus_pipeline.STAGES)[name](spark, in_one_task, folder).write.parquet(f"{tmp_path}/result")
+    assert sum(batch_bytes("in")) > sum(len(text) for _, text in rows) > 5 << 20
+    assert max(batch_bytes("in")) < 3 << 20
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_parquet_can_keep_to_its_sizes_when_it_writes_short_and_long_pieces(spark, folder, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    docs = as_docs(spark, [(number, "word " * (2000 if number % 2 else 1)) for number in range(1200)])
+    corpus_pipeline.pack(spark, docs, folder).write.option("parquet.block.size", 1 << 18).parquet(f"{tmp_path}/pieces")
+    (file,) = map(pq.ParquetFile, tmp_path.glob("pieces/*.parquet"))
+    sizes = [file.read_row_group(group)["ids"].nbytes for group in range(file.num_row_groups)]
+    assert sum(sizes) > 4 << 20
+    assert max(sizes) < 1 << 20
+
+
 def test_of_different_texts_with_one_id_the_least_stays(spark):
     docs = as_docs(spark, [(1, "b"), (1, "a"), (1, "c"), (2, "d")])
     kept = one_of_each(docs, docs.selectExpr("doc_id", "true AS kept"))

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from screenlens.collection.people import people_directory
 from screenlens.collection.profiles import ProfileRun
 from screenlens.pages.extraction import extract_listing_names
@@ -16,25 +14,6 @@ N_PAGES = 120
 FILLER = "x" * 100_000
 
 
-@pytest.fixture
-def batch_bytes(spark, monkeypatch, tmp_path):
-    """The sizes of the batches that have gone ``in`` to Python workers, or come ``out`` of them."""
-    frame = type(spark.range(0))
-    map_in_arrow = frame.mapInArrow
-
-    def noted(batches, side):
-        for batch in batches:
-            with open(tmp_path / side, "a") as sizes:
-                sizes.write(f"{batch.nbytes}\n")
-            yield batch
-
-    def watched(rows, step, schema):
-        return map_in_arrow(rows, lambda batches: noted(step(noted(batches, "in")), "out"), schema)
-
-    monkeypatch.setattr(frame, "mapInArrow", watched)
-    return lambda side: list(map(int, (tmp_path / side).read_text().split()))
-
-
 def long_captures(spark, folder, page_kind, html):
     rows = [(n, f"site/p{n}", 200, html + FILLER, page_kind, datetime(2024, 1, 1)) for n in range(N_PAGES)]
     captures = spark.createDataFrame(rows, SCHEMAS["captured_pages"]).coalesce(1)
