@@ -89,6 +89,22 @@ class KeyedTable(AppendedTable):
         self.write(merged.where("merge_action IN ('inserted', 'updated')"), self.next_version())
         return merged
 
+    def read_versions(self) -> DataFrame:
+        """The current rows and the replaced ones that a read still goes through. This takes no shuffle."""
+        return self._scan(self._live_steps()).drop(_VERSION)
+
+    def read_by_group(self, group: Sequence[str], heavy: str) -> tuple[DataFrame, DataFrame]:
+        """The current rows of the ordinary and of the ``heavy`` groups, where ``group`` names some of the keys.
+
+        The shuffle that drops replaced rows also gathers each ordinary group, so aggregating those needs no other.
+        The groups that meet ``heavy``, an SQL condition on ``group``, stay shared between tasks.
+        """
+        current = self.read()
+        # Both parts come from the same steps, even if the writer finishes another one meanwhile.
+        steps = sorted({file.split("/")[-2] for file in current.inputFiles()})
+        gathered = self._scan(steps).where(f"NOT ({heavy})").repartition(*group)
+        return self._current(gathered).drop(_VERSION), current.where(heavy)
+
     def _commit(self, rows: DataFrame, step: str) -> None:
         steps = self._live_steps()
         if len(steps) >= self._max_steps:

@@ -8,7 +8,7 @@ from screenlens.catalog.works import CATALOG_COLUMNS, WORK, cut_to_single_values
 from screenlens.collection.credits import CREDIT_COLUMNS
 from screenlens.functions.text import LIST_SEPARATOR
 from screenlens.operators.columns import fill_missing
-from screenlens.operators.groups import concat_by_group
+from screenlens.operators.groups import HEAVY_ROWS, concat_by_group, heavy_groups
 from screenlens.sources.stored_tables import KeyedTable
 from screenlens.sources.tables import SCHEMAS
 from screenlens.streaming.first_rows import FirstRowStream
@@ -72,8 +72,15 @@ class TitleCatalog(_CreditStream):
         )
         return updates_into(self._blocks, joined)
 
-    def result(self) -> DataFrame:
-        lists = {name: name for name in ("cast_list", "role_list")}
-        blocks = self._blocks.read().where("seq IS NOT NULL")
-        works = concat_by_group(blocks, WORK, "seq", lists, ["audience_score", "release_year"])
+    def result(self, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+        """Blocks cross one shuffle. Only works with about ``heavy_rows`` stored names or more take the longer way."""
+        names = self._blocks.read_versions().select(*WORK, F.explode_outer(F.split("cast_list", LIST_SEPARATOR)))
+        ordinary, heavy = self._blocks.read_by_group(WORK, heavy_groups(names, WORK, heavy_rows))
+        works = _join_blocks(ordinary, heavy="false").unionByName(_join_blocks(heavy, heavy="true"))
         return cut_to_single_values(works).selectExpr("seq AS first_seq", *CATALOG_COLUMNS)
+
+
+def _join_blocks(blocks: DataFrame, heavy: str) -> DataFrame:
+    lists = {name: name for name in ("cast_list", "role_list")}
+    firsts = ["audience_score", "release_year"]
+    return concat_by_group(blocks.where("seq IS NOT NULL"), WORK, "seq", lists, firsts, heavy=heavy)
