frequent_costars: shuffle candidate pairs once instead of three times

Symptom: The job wrote 463 MB of shuffle and read 487 MB for 15 MB of credits.
Evidence: About six million candidate pairs were shuffled to be counted (62 MB), to fetch a work to look up (66 MB) and for that look-up (82 MB), which drops nine in ten of them.
Fix: Pairs carry that work from the start and are counted in the look-up's own shuffle and sort, so only the survivors move again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 834 s, shuffle 5.62 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 352 MB; at 6 GB of input CPU 3982 -> 3042 s, shuffle 35.75 -> 24.12 GB, spill 3.89 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1544 -> 470 MB; with hot keys, at 1 GB of input CPU 4181 -> 4088 s, shuffle 24.59 -> 17.12 GB, spill 3.34 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 75 -> 24 s, peak JVM execution memory of a task 2198 -> 672 MB.

@@ -8,7 +8,7 @@ Data Cleaning", ICDE 2006). Only prefixes meet; common items are looked up after
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlens.operators.graph import connected_components, renamed
@@ -30,6 +30,9 @@ def pairs_sharing(members: DataFrame, min_shared: int) -> DataFrame:
     A set's prefix is all but its ``min_shared - 1`` commonest items, its tail. Of two sets, let ``a`` be the one
     whose tail starts at the rarer item: all that they share lies in both prefixes or in the tail of ``a``.
     A common item thus brings together only sets that also hold ``min_shared - 1`` still commoner ones.
+
+    Most pairs meet once and fail the look-up of the first tail item, so meetings are counted in the shuffle of that
+    look-up, and only the pairs that pass it move again.
     """
     tail_size = min_shared - 1
     members = members.where(f"set_size >= {min_shared} AND item_count > 1").selectExpr(
@@ -38,17 +41,19 @@ def pairs_sharing(members: DataFrame, min_shared: int) -> DataFrame:
     commonest = top_per_group(members, ["set_id"], [F.desc("rarity")], tail_size)
     tails = commonest.groupBy("set_id").agg(F.expr("sort_array(collect_list(rarity)) AS tail"))
     prefixes = attach(members, tails, ["set_id"]).where("rarity < tail[0]")
-    pairs = (
-        _meetings(prefixes.selectExpr("item", "struct(tail[0] AS tail_start, set_id) AS owner"))
-        .groupBy(F.expr("a.set_id AS a"), F.expr("b.set_id AS set_id"))
-        .agg(F.expr("count(*) AS n_shared"))
-    )
-    pairs = attach(pairs, tails.selectExpr("set_id AS a", "tail.item AS tail"), ["a"])
     held = members.selectExpr("set_id", "item", "1 AS is_held")
-    for place in range(tail_size):
-        probed = attach(pairs.selectExpr("*", f"tail[{place}] AS item"), held, ["set_id", "item"], "left")
-        counted = probed.selectExpr("a", "set_id", "tail", "n_shared + ifnull(is_held, 0) AS n_shared")
-        pairs = counted.where(f"n_shared > {place + 1}")
+
+    def looked_up(pairs: DataFrame, place: int) -> DataFrame:
+        probed = pairs.join(held, ["set_id", "item"], "left")
+        counted = probed.withColumn("n_shared", F.expr("n_shared + ifnull(is_held, 0)")).drop("item", "is_held")
+        return counted.where(f"n_shared > {place + 1}")
+
+    meetings = _meetings(prefixes.selectExpr("item", "struct(tail[0] AS tail_start, set_id) AS owner"))
+    meetings = meetings.selectExpr("a.set_id AS a", "b.set_id AS set_id", "a.tail_start.item AS item")
+    pairs = looked_up(_count_meetings(meetings), 0)
+    pairs = attach(pairs, tails.selectExpr("set_id AS a", "tail.item AS tail"), ["a"])
+    for place in range(1, tail_size):
+        pairs = looked_up(pairs.selectExpr("*", f"tail[{place}] AS item"), place)
     return pairs.selectExpr("a", "set_id AS b", "n_shared")
 
 
@@ -116,6 +121,17 @@ def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     return shared.groupBy(*candidates.columns).agg(F.expr("count(*) AS n_shared"))
 
 
+def _count_meetings(meetings: DataFrame) -> DataFrame:
+    """The distinct rows with their number as ``n_shared``, placed and sorted for a join on ``set_id`` and ``item``.
+
+    A window shares its sort with that join, whereas an aggregate would also hold every pair in a hash table.
+    """
+    pair = Window.partitionBy("set_id", "item", "a").orderBy("a")
+    whole_pair = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"n_shared": F.count("*").over(whole_pair), "_place": F.row_number().over(pair)}
+    return meetings.repartition("set_id", "item").withColumns(counts).where("_place = 1").drop("_place")
+
+
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """Owners ``a`` below ``b``, once for each item that is in both of their prefixes."""
     prefixes = checkpoint(prefixes)
