@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from screenlens.catalog.reports import DECADE
 from screenlens.catalog.works import WORK, cast_members, number_works, typed_works
 from screenlens.collection.search import resolve_titles
+from screenlens.operators.columns import fill_missing
 from screenlens.operators.joins import attach
 from screenlens.sources.workspace import checkpoint
 
@@ -38,12 +39,19 @@ def score_correlations(credits: DataFrame, title_index: DataFrame, summary: Data
 
 
 def person_sentiment(credits: DataFrame, title_index: DataFrame, summary: DataFrame) -> DataFrame:
-    """How the reviewed titles of each person are received; every title weighs the same in the mean."""
+    """How the reviewed titles of each person are received; every title weighs the same in the mean.
+
+    Works get their reviews' figures before they meet the credits. So credits cross one join, and repeats are dropped
+    once, by address and only among the reviewed ones.
+    """
+    counts = ["n_reviews", "n_positive", "n_negative"]
     addresses = resolve_titles(checkpoint(typed_works(credits).select(*WORK, "lead_name")), title_index)
-    titles = attach(cast_members(credits), addresses, WORK).select("person", "title_url").distinct()
-    return _with_summary(titles, summary).groupBy("person").agg(
+    # This side has one row per work, so hashing it stays even, and the credits of a huge work pass without a sort.
+    works = _with_summary(addresses, summary).hint("shuffle_hash")
+    reviewed = attach(fill_missing(credits), works, WORK)
+    return cast_members(reviewed, ["title_url", *counts, "mean_score"]).groupBy("person").agg(
         F.expr("count(*) AS n_titles"),
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_reviews", "n_positive", "n_negative")),
+        *(F.expr(f"sum({name}) AS {name}") for name in counts),
         F.expr("avg(mean_score) AS mean_title_score"),
     )
 
